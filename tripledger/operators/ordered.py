@@ -1,0 +1,118 @@
+"""Running totals and positions that never send a hot key, or a whole table, through one task.
+
+A window puts all rows of a key into one task. Where a key is too large for that, the rows are
+range-partitioned into blocks instead. Each block gets its own window, and the totals of the
+blocks before it are added on: a parallel prefix scan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripledger.frames import exprs
+from tripledger.operators.skew import hot_keys
+from tripledger.sources.scratch import materialize
+
+# How each aggregate combines the total of the earlier blocks with the total inside a block.
+_COMBINE = {
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+}
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by a non-null key, each group in ascending order of the ``order`` columns.
+
+    Totals are given as ``name=(aggregate, expression)`` with "sum", "min" or "max". Like SQL's
+    they skip nulls, and they are null without terms.
+    """
+
+    frame: DataFrame
+    key: str
+    order: tuple[str, ...]
+    in_blocks: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], *, has_ties: bool = False) -> OrderedGroups:
+        """Group ``rows``. Set ``has_ties`` if rows can be equal in ``order``; those line up anyhow."""
+        if hot_keys(rows, key).isEmpty():
+            return cls(rows, key, tuple(order), in_blocks=False)
+        if has_ties:
+            # Stored first, so that a repeated task cannot number the copies differently.
+            rows, order = materialize(rows.withColumn("tie", F.monotonically_increasing_id())), [*order, "tie"]
+        n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = rows.repartitionByRange(n_blocks, key, *order).withColumn("block", F.spark_partition_id())
+        return cls(blocks, key, tuple(order), in_blocks=True)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the totals added so far."""
+        return self.frame.drop("block", "tie") if self.in_blocks else self.frame
+
+    def where(self, condition: str) -> OrderedGroups:
+        return replace(self, frame=self.frame.where(condition))
+
+    def so_far(self, **totals: tuple[str, str]) -> OrderedGroups:
+        """Add totals over each row and the earlier rows of its group."""
+        return self._scan(totals, "ASC", "CURRENT ROW")
+
+    def earlier(self, **totals: tuple[str, str]) -> OrderedGroups:
+        """Add totals over the rows before each row in its group."""
+        return self._scan(totals, "ASC", "1 PRECEDING")
+
+    def later(self, **totals: tuple[str, str]) -> OrderedGroups:
+        """Add totals over the rows after each row in its group."""
+        return self._scan(totals, "DESC", "1 PRECEDING")
+
+    def _scan(self, totals: dict[str, tuple[str, str]], direction: str, last_row: str) -> OrderedGroups:
+        def over(partition: str, order: Sequence[str], end: str) -> str:
+            ordering = ", ".join(f"{column} {direction}" for column in order)
+            return f"OVER (PARTITION BY {partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+        calls = {name: f"{aggregate}({term})" for name, (aggregate, term) in totals.items()}
+        if not self.in_blocks:
+            window = over(self.key, self.order, last_row)
+            return replace(self, frame=self.frame.selectExpr("*", *(f"{calls[n]} {window} AS {n}" for n in totals)))
+
+        rows = materialize(self.frame)
+        other_blocks = over(self.key, ["block"], "1 PRECEDING")
+        carried = (
+            rows.groupBy(self.key, "block")
+            .agg(*exprs(*(f"{call} AS {name}" for name, call in calls.items())))
+            .selectExpr(self.key, "block", *(f"{totals[n][0]}({n}) {other_blocks} AS carried_{n}" for n in totals))
+            .where(" OR ".join(f"carried_{name} IS NOT NULL" for name in totals))
+        )
+        own_block = over(f"{self.key}, block", self.order, last_row)
+        combined = (
+            _COMBINE[aggregate].format(f"carried_{name}", f"{calls[name]} {own_block}") + f" AS {name}"
+            for name, (aggregate, _) in totals.items()
+        )
+        # Only one key per block continues from a neighbouring block, which bounds this broadcast.
+        joined = rows.join(F.broadcast(carried), [self.key, "block"], "left")
+        return replace(self, frame=joined.selectExpr(*rows.columns, *combined))
+
+
+def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``position``, from 1 without gaps, in an order that has no ties.
+
+    The rows are sorted into ranges and numbered inside each. Only the size of each range is
+    collected, one number per partition, to offset those numbers.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS serial")
+    )
+    blocks = sorted(ranges.groupBy("block").agg(*exprs("count(*) AS size", "min(serial) AS start")).collect())
+    shifts = [0] * (blocks[-1].block + 1 if blocks else 1)
+    for block, first in zip(blocks, accumulate((block.size for block in blocks), initial=1), strict=False):
+        shifts[block.block] = first - block.start
+    shift = "array(" + ", ".join(f"{value}L" for value in shifts) + ")[block]"
+    return ranges.selectExpr(f"serial + {shift} AS position", *rows.columns)

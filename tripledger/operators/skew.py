@@ -1,0 +1,53 @@
+"""Building blocks that keep working when one key holds a large share of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripledger.frames import exprs
+
+MAX_GROUP_ROWS = "spark.tripledger.maxGroupRows"
+_DEFAULT_MAX_GROUP_ROWS = 250_000
+# A group at the limit shows up this often in the sample that looks for hot keys.
+_SAMPLED_ROWS_AT_LIMIT = 1000
+_SALTS = 65_536
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """About the most rows of one key that a task takes. It changes plans, never results."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with more than about ``max_group_rows`` rows, counted on a sample."""
+    limit = max_group_rows(rows.sparkSession)
+    share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    return rows.select(key).sample(share, seed=1).groupBy(key).count().where(f"count > {limit * share}").select(key)
+
+
+def per_key(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per key, for joining to a table in which some keys are hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
+    plain aggregate would hand its own partitioning to the join and so rule that out. Passing the
+    key through an expression that leaves its value alone makes the join shuffle it again.
+    """
+    grouped = rows.groupBy(*key).agg(*exprs(*aggregates)) if aggregates else rows.select(*key).distinct()
+    return grouped.selectExpr(*(f"greatest({c}, {c}) AS {c}" if c in key else c for c in grouped.columns))
+
+
+def flag_first_arrivals(rows: DataFrame, key: str, eligible: str) -> DataFrame:
+    """Add ``is_first``: true for the eligible row with the lowest ``seq`` of each key.
+
+    Rows first compete within a salted share of their key, and only the winners then meet. Rows
+    that are out of the race are spread by ``seq``, so neither window sees a whole hot key.
+    """
+    salt = f"if({eligible}, pmod(xxhash64(seq), {_SALTS}), seq)"
+    in_heat = f"row_number() OVER (PARTITION BY {key}, {eligible}, {salt} ORDER BY seq) = 1"
+    in_final = f"row_number() OVER (PARTITION BY {key}, if(won_heat, NULL, seq) ORDER BY seq) = 1"
+    return (
+        rows.selectExpr("*", f"({eligible}) AND {in_heat} AS won_heat")
+        .selectExpr("* EXCEPT (won_heat)", f"won_heat AND {in_final} AS is_first")
+    )

@@ -1,0 +1,97 @@
+"""The sequential step of provider consolidation: walking one trip's events in order.
+
+Spark groups and sorts the events and hands them over as Arrow batches. This module imports
+nothing from the package, so it can travel to the executors inside the task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from heapq import heappop, heappush
+
+import pyarrow as pa
+
+# The mask of a provider with null services: it passes the capability test but is never chosen.
+UNKNOWN_SERVICES = 1 << 30
+
+
+class Trip:
+    """Who serves each booking of a trip. Every operation takes logarithmic time, amortised."""
+
+    __slots__ = ("provider_of", "sells", "held", "offers")
+
+    def __init__(self):
+        self.provider_of = {}
+        self.sells = {}  # provider -> mask of kinds
+        self.held = {}  # provider -> heap of its bookings; only the top is sure to be current
+        self.offers = {}  # kind -> heap of (a seller's lowest booking, seller), built on first use
+
+    def assign(self, booking: int, provider: int) -> None:
+        """Give a new or existing booking to ``provider``."""
+        previous = self.provider_of.get(booking)
+        self.provider_of[booking] = provider
+        if previous is not None and self.held[previous][0] == booking:
+            left = self.held[previous]
+            while left and self.provider_of[left[0]] != previous:
+                heappop(left)
+            if left:
+                self._offer(left[0], previous)
+        held = self.held.setdefault(provider, [])
+        heappush(held, booking)
+        if self.offers and held[0] == booking:
+            self._offer(booking, provider)
+
+    def alternative(self, current: int, kind: int) -> int:
+        """The other seller of ``kind`` that holds the lowest booking, or ``current`` if none does."""
+        if kind not in self.offers:
+            self.offers[kind] = sorted((held[0], p) for p, held in self.held.items() if held and self.sells[p] & kind)
+        offers, own_offer, chosen = self.offers[kind], None, current
+        while offers and chosen == current:
+            booking, provider = offers[0]
+            held = self.held[provider]
+            if not held or held[0] != booking:
+                heappop(offers)
+            elif provider == current:
+                own_offer = heappop(offers)
+            else:
+                chosen = provider
+        if own_offer:
+            heappush(offers, own_offer)
+        return chosen
+
+    def _offer(self, booking: int, provider: int) -> None:
+        for kind, offers in self.offers.items():
+            if self.sells[provider] & kind:
+                heappush(offers, (booking, provider))
+
+
+def walk_trips(batches: Iterator[pa.RecordBatch], test_capability: bool) -> Iterator[pa.RecordBatch]:
+    """Answer the requests among events sorted by trip, shard and turn. Kind 0 adds a booking."""
+    trip, open_trip, open_shard = None, None, None
+    for batch in batches:
+        names = ("trip_id", "shard", "booking_id", "kind", "provider_id", "sells")
+        events = zip(*(batch[name].to_numpy().tolist() for name in names), strict=True)
+        answers = []
+        for row, (trip_id, shard, booking, kind, provider, sells) in enumerate(events):
+            if trip_id != open_trip or shard != open_shard:
+                trip, open_trip, open_shard = Trip(), trip_id, shard
+            if not kind:
+                trip.sells[provider] = sells
+                trip.assign(booking, provider)
+                continue
+            before = trip.provider_of[booking]
+            capable = not test_capability or trip.sells[before] & (kind | UNKNOWN_SERVICES) > 0
+            after = trip.alternative(before, kind) if capable else before
+            if after != before:
+                trip.assign(booking, after)
+            answers.append((row, capable, before, after, trip.sells[after]))
+        if answers:
+            rows, capable, before, after, sells = zip(*answers, strict=True)
+            yield (
+                batch.select(["trip_id", "turn", "booking_id", "is_copy"])
+                .take(pa.array(rows, pa.int64()))
+                .append_column("capable", pa.array(capable, pa.bool_()))
+                .append_column("provider_before", pa.array(before, pa.int64()))
+                .append_column("provider_after", pa.array(after, pa.int64()))
+                .append_column("sells", pa.array(sells, pa.int32()))
+            )
