@@ -1,8 +1,4 @@
-"""The sequential step of provider consolidation: walking one trip's events in order.
-
-Spark groups and sorts the events and hands them over as Arrow batches. This module imports
-nothing from the package, so it can travel to the executors inside the task.
-"""
+"""The sequential step of provider consolidation: walking each trip's events in order."""
 
 from __future__ import annotations
 

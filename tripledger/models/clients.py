@@ -1,0 +1,124 @@
+"""Models with one row per client: who will earn a tier this year, and which segment they are in."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripledger.database import Database
+from tripledger.frames import exprs
+from tripledger.functions.money import TIER_THRESHOLDS, amount
+from tripledger.functions.times import month_number, wall_clock
+from tripledger.models.features import with_features
+from tripledger.operators.spend import client_spend
+from tripledger.session import in_parallel
+from tripledger.sources.scratch import materialize
+
+_FIRST_TIER = min(TIER_THRESHOLDS.values())
+# Half-years that a prediction looks back on, besides the current one.
+_LOOKBACK = 4
+
+_MEASURES = ("n_trips", "n_bookings", "spend")
+# Clients this close together, in standard deviations, train as one weighted point.
+_CELL_SIZE = 0.1
+_RESTARTS = 3
+
+
+def predict_year_end_tier(db: Database, year: int) -> DataFrame:
+    """Each client's chance, as seen on 1 July, of spending enough in ``year`` for a higher tier.
+
+    A logistic regression learns from the same question one year earlier, whose answer is known by
+    then. ``reached`` is the true outcome, for comparison; nothing is learned from it.
+    """
+    halves = materialize(_half_years(db, year))
+    examples = _mid_year_view(halves, -2).where(f"half_year_spend <= {_FIRST_TIER}").selectExpr("features", "double(reached) AS label")
+    clients = _mid_year_view(halves, 0)
+    n_examples, n_reached = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    if 0 < n_reached < n_examples:
+        model = LogisticRegression(regParam=1e-4, tol=1e-4, probabilityCol="chances").fit(examples)
+        clients = model.transform(clients).withColumn("chance", vector_to_array("chances")[1])
+    else:
+        clients = clients.withColumn("chance", F.lit((n_reached + 0.5) / (n_examples + 1)))
+    return clients.selectExpr(
+        "client_id", "half_year_spend", "reached", f"if(half_year_spend > {_FIRST_TIER}, 1, chance) AS probability"
+    )
+
+
+def segment_clients(db: Database, n_segments: int = 5) -> DataFrame:
+    """Each booking client's trips, bookings, spend and k-means ``segment``, 0 spending the least.
+
+    The clients are first summed into cells of a fine grid. K-means then iterates on those weighted
+    cells, which hardly grow with the data, and so can afford several starts.
+    """
+    clients = materialize(
+        client_spend(db["bookings"], db["trips"])
+        .join(db["travellers"], "client_id", "left_semi")
+        .selectExpr("client_id", "n_trips", "n_bookings", f"{amount('spend')} AS spend")
+    )
+    moments = clients.selectExpr(*(f"struct(avg(ln(1 + {m})), stddev_pop(ln(1 + {m})))" for m in _MEASURES)).first()
+    axes = [
+        f"(ln(1 + {measure}) - {mean}D) / {spread}D" if spread else "0D"
+        for measure, (mean, spread) in zip(_MEASURES, moments, strict=True)
+    ]
+    distances = (
+        " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(axes, centre, strict=True))
+        for centre in _centres(clients, axes, n_segments)
+    )
+    options = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
+    return clients.selectExpr("*", f"array_min(array({options})).segment AS segment")
+
+
+def _half_years(db: Database, year: int) -> DataFrame:
+    """Every client's spend and trips per half-year; half 0 is January to June of ``year``."""
+    first, last = -2 - _LOOKBACK, 1
+    period = f"booked_at >= {wall_clock(date(year + first // 2, 1, 1))} AND booked_at < {wall_clock(date(year + 1, 1, 1))}"
+    per_half = client_spend(db["bookings"].where(period), db["trips"], half=f"{month_number()} DIV 6 - {2 * year}")
+    columns = (
+        f"sum(if(half = {half}, {measure}, NULL)) AS `{measure} {half}`"
+        for measure in ("spend", "n_trips")
+        for half in range(first, last + 1)
+    )
+    return db["travellers"].select("client_id").join(per_half.groupBy("client_id").agg(*exprs(*columns)), "client_id", "left")
+
+
+def _mid_year_view(halves: DataFrame, now: int) -> DataFrame:
+    """The ``features`` known at the end of the half ``now``, and whether that year ``reached`` a tier."""
+
+    def total(measure: str, first: int, last: int) -> str:
+        return "(" + " + ".join(f"coalesce(`{measure} {half}`, 0)" for half in range(first, last + 1)) + ")"
+
+    so_far = total("spend", now, now)
+    features = (
+        f"{so_far} / {_FIRST_TIER}",
+        f"pow({so_far} / {_FIRST_TIER}, 3)",
+        f"ln(1 + {total('spend', now - _LOOKBACK, now - 1)} / {_FIRST_TIER})",
+        f"ln(1 + {total('n_trips', now - _LOOKBACK, now)})",
+        f"ln(1 + {total('n_trips', now, now)})",
+    )
+    return with_features(halves, features).selectExpr(
+        "client_id",
+        "features",
+        f"{amount(so_far)} AS half_year_spend",
+        f"{total('spend', now, now + 1)} > {_FIRST_TIER} AS reached",
+    )
+
+
+def _centres(clients: DataFrame, axes: list[str], k: int) -> list[list[float]]:
+    """The best of several k-means solutions, ordered by the last axis."""
+    cell = ", ".join(f"floor({axis} / {_CELL_SIZE})" for axis in axes)
+    means = [f"avg({axis}) AS x{n}" for n, axis in enumerate(axes)]
+    cells = materialize(clients.groupBy(*exprs(f"array({cell}) AS cell")).agg(*exprs("count(*) AS weight", *means)))
+    if cells.isEmpty():
+        return [[0.0] * len(axes)]
+    points = with_features(cells, (f"x{n}" for n in range(len(axes))))
+
+    def fit(seed: int):
+        return KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=5e-3).fit(points)
+
+    best = min(in_parallel(clients.sparkSession, fit, range(_RESTARTS)), key=lambda model: model.summary.trainingCost)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[-1])

@@ -1,0 +1,56 @@
+"""Connected components by randomised contraction.
+
+Every node joins the neighbour with the lowest hash, and the edges are rewritten between those
+representatives. A constant share of the nodes disappears per level whatever the graph's shape, so
+long chains and huge stars both need only logarithmically many (Bögeholz, Brand and Todor,
+"In-database connected component analysis", ICDE 2020). Once a count shows that the remaining edges
+fit one task, that task finishes them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tripledger.frames import exprs
+from tripledger.kernels.union_find import label_nodes
+from tripledger.operators.skew import max_group_rows, per_key
+from tripledger.sources.scratch import materialize
+
+
+def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
+    """Edges from ``a`` to ``b`` that connect each group: one per member, to the group's lowest."""
+    hubs = per_key(members, group, f"min({node}) AS b", "count(*) AS n_members").where("n_members > 1")
+    return members.join(hubs, list(group)).where(f"{node} <> b").selectExpr(*group, f"{node} AS a", "b")
+
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component``, equal for exactly those rows whose ``node`` values the edges connect."""
+    labels = _labels(edges, level=0).withColumnRenamed("node", node)
+    return rows.join(labels, node, "left").selectExpr(*rows.columns, f"coalesce(label, {node}) AS component")
+
+
+def _labels(edges: DataFrame, level: int) -> DataFrame:
+    """A ``label`` for each ``node`` that has an edge. It is always a node of the same component."""
+    edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    if edges.count() <= max_group_rows(edges.sparkSession):
+        node_type = dict(edges.dtypes)["a"]
+        return edges.coalesce(1).mapInArrow(label_nodes, f"node {node_type}, label {node_type}")
+
+    picks = materialize(
+        edges.selectExpr("explode(array(a, b)) AS node", f"least({_ranked('a', level)}, {_ranked('b', level)}) AS best")
+        .groupBy("node")
+        .agg(*exprs("min(best).node AS pick"))
+    )
+    contracted = (
+        edges.join(picks.selectExpr("node AS a", "pick AS pick_a"), "a")
+        .join(picks.selectExpr("node AS b", "pick AS pick_b"), "b")
+        .selectExpr("pick_a AS a", "pick_b AS b")
+    )
+    above = _labels(contracted, level + 1).withColumnRenamed("node", "pick")
+    return materialize(picks.join(above, "pick", "left").selectExpr("node", "coalesce(label, pick) AS label"))
+
+
+def _ranked(node: str, level: int) -> str:
+    return f"struct(xxhash64({level}, {node}) AS rank, {node} AS node)"

@@ -21,19 +21,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tripledger.database import Database
 from tripledger.frames import exprs, union_all
 from tripledger.functions.services import KIND_BITS, can_serve, kind_mask
-from tripledger.operators import trip_walk
+from tripledger.kernels import trip_walk
 from tripledger.operators.keyed import update_by_key
 from tripledger.operators.skew import hot_keys, max_group_rows, per_key
 from tripledger.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(trip_walk)
-
 _MOVE_COLUMNS = ("turn", "booking_id", "capable", "provider_before", "provider_after")
 _NO_HORIZON = 2**63 - 1
 # A cut in time is placed at this many sampled events, which sizes a pass to within about an eighth.
