@@ -9,8 +9,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.row_model import Agency
+from tripledger import Database
 from tripledger.queries.sql import statement
-from tripledger.schema import FEEDS, TABLES
+from tripledger.schema import FEEDS, TABLES, quarantine_of
 
 
 def records(frame: DataFrame) -> list[dict]:
@@ -49,3 +51,12 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -
     expected = connect(data_dir).sql(statement(name)).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], actual.schema
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def assert_same_tables(db: Database, agency: Agency) -> None:
+    """The eight tables and the quarantine hold what the row-at-a-time model ends up with."""
+    for name, table in TABLES.items():
+        assert_same_rows(records(db[name]), [tuple(row[c] for c in table.columns) for row in agency.tables[name]])
+    for name, seqs in agency.rejected.items():
+        if seqs:
+            assert tuples(db[quarantine_of(FEEDS[name])], "seq") == [(seq,) for seq in sorted(seqs)]

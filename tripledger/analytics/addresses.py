@@ -25,6 +25,8 @@ from tripledger.sources.scratch import materialize
 # A variant has at most this many rows, plus this share of the rows of the spelling it joins.
 STRAY_ROWS = 2
 STRAY_SHARE = 0.02
+# In a spelling shorter than this, one letter is too much of the whole to be a slip.
+MIN_SLIP_CHARS = 8
 # Fewer words than this do not name a place that a note could follow.
 MIN_PLACE_WORDS = 3
 
@@ -68,7 +70,7 @@ def _variant_links(spellings: DataFrame) -> DataFrame:
         "substr(spelling, at + 1, 1) AS letter",
         "substr(spelling, at + 2) AS tail",
     )
-    slips = cuts.where("letter NOT BETWEEN '0' AND '9'").selectExpr(
+    slips = cuts.where(f"letter = '' OR n_chars >= {MIN_SLIP_CHARS} AND letter NOT BETWEEN '0' AND '9'").selectExpr(
         "spelling_id", "n_rows", "n_chars", "xxhash64(head || tail) AS form"
     )
     stems = cuts.where(f"letter = ' ' AND size(split(head, ' ')) >= {MIN_PLACE_WORDS}").selectExpr(

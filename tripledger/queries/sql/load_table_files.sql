@@ -1,11 +1,26 @@
-WITH cells AS (
-    SELECT 'subscription_plans' AS table_name, unnest([*COLUMNS(*)]) AS cell FROM (SELECT {{column_figures}} FROM subscription_plans)
-    UNION ALL SELECT 'travellers', unnest([*COLUMNS(*)]) FROM (SELECT {{column_figures}} FROM travellers)
-    UNION ALL SELECT 'providers', unnest([*COLUMNS(*)]) FROM (SELECT {{column_figures}} FROM providers)
-    UNION ALL SELECT 'trips', unnest([*COLUMNS(*)]) FROM (SELECT {{column_figures}} FROM trips)
-    UNION ALL SELECT 'bookings', unnest([*COLUMNS(*)]) FROM (SELECT {{column_figures}} FROM bookings)
-    UNION ALL SELECT 'activity_bookings', unnest([*COLUMNS(*)]) FROM (SELECT {{column_figures}} FROM activity_bookings)
-    UNION ALL SELECT 'hotel_bookings', unnest([*COLUMNS(*)]) FROM (SELECT {{column_figures}} FROM hotel_bookings)
-    UNION ALL SELECT 'transport_bookings', unnest([*COLUMNS(*)]) FROM (SELECT {{column_figures}} FROM transport_bookings)
+WITH columns AS (
+    SELECT 'subscription_plans' AS table_name, *
+    FROM (UNPIVOT (SELECT {{column_figures}} FROM subscription_plans) ON COLUMNS(*))
+    UNION ALL
+    SELECT 'travellers' AS table_name, *
+    FROM (UNPIVOT (SELECT {{column_figures}} FROM travellers) ON COLUMNS(*))
+    UNION ALL
+    SELECT 'providers' AS table_name, *
+    FROM (UNPIVOT (SELECT {{column_figures}} FROM providers) ON COLUMNS(*))
+    UNION ALL
+    SELECT 'trips' AS table_name, *
+    FROM (UNPIVOT (SELECT {{column_figures}} FROM trips) ON COLUMNS(*))
+    UNION ALL
+    SELECT 'bookings' AS table_name, *
+    FROM (UNPIVOT (SELECT {{column_figures}} FROM bookings) ON COLUMNS(*))
+    UNION ALL
+    SELECT 'activity_bookings' AS table_name, *
+    FROM (UNPIVOT (SELECT {{column_figures}} FROM activity_bookings) ON COLUMNS(*))
+    UNION ALL
+    SELECT 'hotel_bookings' AS table_name, *
+    FROM (UNPIVOT (SELECT {{column_figures}} FROM hotel_bookings) ON COLUMNS(*))
+    UNION ALL
+    SELECT 'transport_bookings' AS table_name, *
+    FROM (UNPIVOT (SELECT {{column_figures}} FROM transport_bookings) ON COLUMNS(*))
 )
-SELECT unnest(['csv', 'json', 'parquet']) AS file_format, table_name, cell.* FROM cells
+SELECT unnest(['csv', 'json', 'parquet']) AS file_format, table_name, name AS column_name, value.* FROM columns

@@ -1,4 +1,4 @@
-"""Tables as Parquet, ORC, JSON lines or CSV files, always read under their declared schemas."""
+"""Tables as Parquet, JSON lines or CSV files, always read under their declared schemas."""
 
 from __future__ import annotations
 
@@ -19,10 +19,9 @@ _CSV_LAYOUT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"parquet": {}, "orc": {}, "json": _TIME_FORMAT, "csv": _CSV_LAYOUT | _TIME_FORMAT}
+_WRITE_OPTIONS = {"parquet": {}, "json": _TIME_FORMAT, "csv": _CSV_LAYOUT | _TIME_FORMAT}
 _READ_OPTIONS = {
     "parquet": {},
-    "orc": {},
     "json": {"mode": "FAILFAST"},
     # A bare empty field is null and a quoted one is empty text. Spark tells the two apart only
     # if its marker for null is something else, so it gets one that no text contains.
