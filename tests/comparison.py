@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,13 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as ``explain`` prints it; after an action on ``frame``, the one that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table and feed of a data folder."""
     connection = duckdb.connect()
@@ -37,7 +46,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_same_rows(actual: list, expected: list) -> None:
     """Both hold the same rows equally often. Rows are tuples or dictionaries."""
-    got, wanted = (Counter(tuple(r.values()) if isinstance(r, dict) else r for r in rows) for rows in (actual, expected))
+    got, wanted = _multiset(actual), _multiset(expected)
     unexpected, missing = got - wanted, wanted - got
     assert not unexpected and not missing, (
         f"{unexpected.total()} unexpected, such as {list(unexpected)[:3]}; "
@@ -60,3 +69,7 @@ def assert_same_tables(db: Database, agency: Agency) -> None:
     for name, seqs in agency.rejected.items():
         if seqs:
             assert tuples(db[quarantine_of(FEEDS[name])], "seq") == [(seq,) for seq in sorted(seqs)]
+
+
+def _multiset(rows: list) -> Counter:
+    return Counter(tuple(row.values()) if isinstance(row, dict) else row for row in rows)

@@ -12,7 +12,14 @@ from tripledger.schema import FEEDS, TABLES, Field, Table
 CAP = Decimal("999.99")
 CENT = Decimal("0.01")
 LARGEST = {"int": Decimal(999), "decimal(5,2)": CAP, "decimal(8,2)": Decimal("999999.99")}
-IN_RANGE = {"> 0": lambda x: x > 0, ">= 0": lambda x: x >= 0, "BETWEEN 0 AND 100": lambda x: 0 <= x <= 100}
+IN_RANGE = {
+    "fee": lambda value: value > 0,
+    "cashback_pct": lambda value: 0 <= value <= 100,
+    "wallet": lambda value: value >= 0,
+    "price": lambda value: value >= 0,
+    "adults": lambda value: value > 0,
+    "children": lambda value: value >= 0,
+}
 
 
 def convert(field: Field, raw):
@@ -33,7 +40,7 @@ def convert(field: Field, raw):
     if field.type in shape:
         return (date if field.type == "date" else datetime).fromisoformat(raw)
     number = Decimal(raw).quantize(LARGEST[field.type], ROUND_HALF_UP, Context(prec=len(raw) + 3))
-    if abs(number) > LARGEST[field.type] or not IN_RANGE[field.bounds](number):
+    if abs(number) > LARGEST[field.type] or not IN_RANGE[field.name](number):
         raise ValueError("too wide or out of range")
     return int(number) if field.type == "int" else number
 
@@ -99,7 +106,8 @@ class Agency:
 
 
 def target_of(feed: str, raw: dict) -> Table | None:
-    return next((table for table in FEEDS[feed].targets if table.tag == raw.get(FEEDS[feed].selector)), None)
+    tag = raw.get(FEEDS[feed].selector) if FEEDS[feed].selector else "booking"
+    return next((table for table in FEEDS[feed].targets if table.tag == tag), None)
 
 
 def replayed(tables: dict[str, list[dict]], feeds=("master_feed", "booking_feed", "detail_feed")) -> Agency:

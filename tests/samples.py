@@ -134,8 +134,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     def moment() -> datetime:
         usual = datetime(2020, 1, 1) + timedelta(hours=random.randrange(35_000))
-        edges = (datetime(2023, 1, 1), datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 3, 12, 2, 30), datetime(2031, 1, 1))
-        return mostly(usual, *edges, datetime(1990, 5, 15), chance=0.3)
+        edges = (datetime(2023, 1, 1), datetime(2022, 12, 31, 23, 59, 59), datetime(2023, 3, 12, 2, 30))
+        return mostly(usual, *edges, datetime(2031, 1, 1), datetime(1990, 5, 15), chance=0.3)
 
     def price() -> str | None:
         return mostly(f"{random.randrange(200_000) / 100:.2f}", None, "0", "0.25", "5000", "999999.99")
@@ -174,7 +174,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return booking(booking_id, key(44), key(13), price(), booked_at=moment(), **party)
 
     def master_row() -> dict:
-        entity = mostly(random.choice(("plan", "client", "client", "provider", "trip", "trip")), None, "Trip", chance=0.04)
+        known = random.choice(("plan", "client", "client", "provider", "trip", "trip"))
+        entity = mostly(known, None, "Trip", chance=0.04)
         row = person(key(30)) | seller(key(15)) | {"entity": entity, "trip_id": key(50)}
         return row | {
             "tier": mostly(row["tier"], "", "elite", "ELITE INTERNATIONAL"),
@@ -190,15 +191,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     def booking_row() -> dict:
         row = purchase(mostly(mostly(random.randint(130, 300), 200, chance=0.3), None, -5))
-        return row | {name: bad_number(row[name]) for name in ("price", "adults", "children")} | {
-            "booked_at": bad_time(row["booked_at"])
-        }
+        numbers = {name: bad_number(row[name]) for name in ("price", "adults", "children")}
+        return row | numbers | {"booked_at": bad_time(row["booked_at"])}
 
     def detail_row() -> dict:
         kind = mostly(random.choice("AHT"), None, "", "h", "AH", "%", chance=0.05)
         booking_id = mostly(random.randint(-5, 220), 1, 2, 200, None, chance=0.3)
         address = bad_text(random.choice(AWKWARD_TEXTS), 200)
-        return detail_request(kind, booking_id, first_date=bad_time(day()), second_date=bad_time(day()), first_address=address)
+        dates = {"first_date": bad_time(day()), "second_date": bad_time(day())}
+        return detail_request(kind, booking_id, first_address=address, **dates)
 
     def update_row() -> dict:
         return {
@@ -217,7 +218,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     def arrivals(make_row, n: int) -> list[dict]:
         seqs = random.sample(range(-20, 500), n)
-        return feed(*(make_row() | {"seq": seq, "received_at": RECEIVED + timedelta(hours=seq // 2 * 8)} for seq in seqs))
+        stamps = ({"seq": seq, "received_at": RECEIVED + timedelta(hours=seq // 2 * 8)} for seq in seqs)
+        return feed(*(make_row() | stamp for stamp in stamps))
 
     updates = arrivals(update_row, 150)
     return {

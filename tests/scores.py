@@ -31,8 +31,8 @@ def with_result(data_dir: str, result: pa.Table) -> duckdb.DuckDBPyConnection:
 def price_error_ratio(db: duckdb.DuckDBPyConnection) -> float:
     """The median error, relative to always answering the median training price."""
     return db.sql("""
-        SELECT median(abs(estimate - price)) / median(abs(price - (SELECT median(price) FROM bookings WHERE booked_at < '2023-01-01')))
-        FROM result WHERE role = 'test'
+        WITH usual AS (SELECT median(price) FROM bookings WHERE booked_at < '2023-01-01')
+        SELECT median(abs(estimate - price)) / median(abs(price - (FROM usual))) FROM result WHERE role = 'test'
     """).fetchall()[0][0]
 
 
@@ -49,7 +49,8 @@ def tier_prediction_scores(db: duckdb.DuckDBPyConnection) -> tuple[float, float]
     brier = db.sql("SELECT avg((probability - reached::INT) ** 2) / var_pop(reached::INT) FROM result").fetchall()[0][0]
     auc = db.sql("""
         WITH undecided AS (FROM result WHERE half_year_spend <= 5000)
-        SELECT avg((sign(a.probability - b.probability) + 1) / 2) FROM undecided a JOIN undecided b ON a.reached > b.reached
+        SELECT avg((sign(a.probability - b.probability) + 1) / 2)
+        FROM undecided a JOIN undecided b ON a.reached > b.reached
     """).fetchall()[0][0]
     return brier, auc
 
@@ -70,7 +71,9 @@ def recommendation_lift(db: duckdb.DuckDBPyConnection) -> float:
     return db.sql("""
         WITH known AS (FROM uses WHERE training),
         fresh AS (FROM uses ANTI JOIN known USING (client_id, provider_id)),
-        ranked AS (SELECT provider_id, row_number() OVER (ORDER BY count(*) DESC, provider_id) AS place FROM known GROUP BY 1),
+        ranked AS (
+            SELECT provider_id, row_number() OVER (ORDER BY count(*) DESC, provider_id) AS place FROM known GROUP BY 1
+        ),
         popular AS (
             SELECT client_id, provider_id
             FROM (SELECT client_id, count(*) AS n FROM known GROUP BY 1) JOIN ranked ON place <= n + 5

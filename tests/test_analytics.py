@@ -53,7 +53,9 @@ def test_address_variants_join_their_place_and_neighbours_stay_apart(database):
     rows = [detail("H", 1, address) for usual, n, variants in places for address in [usual] * n + variants]
     found = records(addresses.match_address_variants(database(hotel_bookings=rows)))
     assert {row["address"]: (row["place"], row["place_rows"], row["n_variants"]) for row in found} == {
-        address: (usual, n + len(variants), 1 + len(variants)) for usual, n, variants in places for address in [usual, *variants]
+        address: (usual, n + len(variants), 1 + len(variants))
+        for usual, n, variants in places
+        for address in [usual, *variants]
     }
 
 
@@ -83,16 +85,18 @@ def test_clients_per_provider_are_close(spark, data_dir):
 def test_active_clients_are_close_in_every_period(spark, configure, data_dir):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     exact = connect(data_dir).sql(f"""
-        SELECT period, count(*), count(DISTINCT client_id)
-        FROM (SELECT client_id, unnest([strftime(booked_at, '%Y-%m'), strftime(booked_at, '%Y'), 'all']) AS period FROM {OWNED})
-        GROUP BY ALL
+        SELECT period, count(*), count(DISTINCT client_id) FROM (
+            SELECT client_id, unnest([strftime(booked_at, '%Y-%m'), strftime(booked_at, '%Y'), 'all']) AS period
+            FROM {OWNED}
+        ) GROUP BY ALL
     """)
     assert_close_counts(tuples(analytics.approx_active_clients(spark, data_dir)), exact.fetchall())
 
 
 def test_spend_percentiles_are_real_spends_at_the_right_rank(spark, data_dir):
     per_client = f"SELECT year(booked_at) AS y, coalesce(sum(price), 0) AS spend FROM {OWNED} GROUP BY y, client_id"
-    spends = dict(connect(data_dir).sql(f"SELECT y, list(spend ORDER BY spend) FROM ({per_client}) GROUP BY y").fetchall())
+    per_year = f"SELECT y, list(spend ORDER BY spend) FROM ({per_client}) GROUP BY y"
+    spends = dict(connect(data_dir).sql(per_year).fetchall())
     rows = tuples(analytics.approx_spend_quantiles(spark, data_dir))
     assert [row[:2] for row in rows] == [(year, p) for year in sorted(spends) for p in (25, 50, 75, 90, 95, 99)]
     for year, percentile, n, spend in rows:

@@ -13,9 +13,9 @@ from tripledger.kernels.trip_walk import Trip
 from tripledger.operators import consolidation
 from tripledger.operators.admission import screen_details
 from tripledger.operators.providers import before_and_after, consolidate_providers
-from tripledger.operators.skew import MAX_GROUP_ROWS
 from tripledger.plans.loads import replay_log
 from tripledger.schema import SERVICE_CODES
+from tripledger.settings import MAX_GROUP_ROWS
 
 SELLERS = [provider(n, services) for n, services in enumerate((*SERVICE_CODES, "T", "T", None))]
 A, H, T, AH, AT, HT, AHT, T2, T3, UNKNOWN = range(10)
@@ -39,8 +39,9 @@ def test_worked_examples(database):
         detail_feed=feed(*(detail_request(kind, 10 * t + n) for t, case in enumerate(cases) for kind, n in case[1])),
     )
     screening = screen_details(db, db["detail_feed"])
-    assert [outcome for _, outcome in tuples(screening.rows, "seq", "outcome")] == [o for case in cases for o in case[2]]
-    after = tuples(before_and_after(db["bookings"], screening.moves), "booking_id", "new_provider_id")
+    outcomes = [outcome for _, outcome in tuples(screening.rows, "seq", "outcome")]
+    assert outcomes == [outcome for case in cases for outcome in case[2]]
+    after = tuples(before_and_after(db["bookings"], screening.rows), "booking_id", "new_provider_id")
     assert [seller for _, seller in after] == [seller for case in cases for seller in case[3]]
 
 
@@ -114,4 +115,5 @@ def test_a_split_trip_whose_bookings_arrive_between_the_requests(database, confi
     db = database(**tables)
     after = db.apply(replay_log(db, {name: db[name] for name in ("booking_feed", "detail_feed")}))
     expected = replayed(tables, ("booking_feed", "detail_feed")).tables["bookings"]
-    assert tuples(after["bookings"], "booking_id", "provider_id") == sorted((b["booking_id"], b["provider_id"]) for b in expected)
+    providers = sorted((row["booking_id"], row["provider_id"]) for row in expected)
+    assert tuples(after["bookings"], "booking_id", "provider_id") == providers

@@ -29,7 +29,8 @@ def test_every_value_survives_a_file(spark, database, configure, tmp_path, file_
         configure({"spark.sql.session.timeZone": "Europe/Paris"})
         save_table(db[table.name], str(tmp_path / table.name), file_format)
         configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
-        assert_same_rows(records(load_table(spark, table, str(tmp_path / table.name), file_format)), records(db[table.name]))
+        copy = load_table(spark, table, str(tmp_path / table.name), file_format)
+        assert_same_rows(records(copy), records(db[table.name]))
 
 
 def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path):

@@ -1,36 +1,50 @@
 """The building blocks for skewed data give the plain answer, and really do spread the work."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import tuples
+from tests.comparison import physical_plan, tuples
 from tripledger.frames import local_frame
 from tripledger.operators.components import with_component
 from tripledger.operators.ordered import OrderedGroups, with_position
-from tripledger.operators.skew import MAX_GROUP_ROWS, flag_first_arrivals, hot_keys, per_key
+from tripledger.operators.skew import flag_first_arrivals, has_hot_keys, large_keys, per_key
+from tripledger.settings import MAX_GROUP_ROWS
 
 
 @pytest.fixture
 def skewed(spark):
     """3,000 rows of which key 0 holds a third. Some amounts are null, among them the first ones."""
     return spark.range(3000).selectExpr(
-        "id AS seq", "if(id % 3 = 0, 0, 1 + id % 200) AS owner", "if(id < 600 OR id % 5 = 0, NULL, hash(id) % 100) AS amount"
+        "id AS seq",
+        "if(id % 3 = 0, 0, 1 + id % 200) AS owner",
+        "if(id < 600 OR id % 5 = 0, NULL, hash(id) % 100) AS amount",
     )
 
 
 def test_hot_keys_are_found_on_a_sample(spark, configure):
     configure({MAX_GROUP_ROWS: 20_000})
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 20) AS owner")
-    assert tuples(hot_keys(rows, "owner")) == [(-1,)]
+    assert tuples(large_keys(rows, "owner")) == [(-1,)]
+    assert has_hot_keys(rows, "owner")
+    assert not has_hot_keys(rows.replace(-1, None), "owner")
+
+
+def test_a_large_key_is_hot_only_if_it_outgrows_the_other_partitions(spark, configure):
+    rows = spark.range(300_000).selectExpr("id % 10 AS owner")
+    configure({MAX_GROUP_ROWS: 20_000})
+    assert not has_hot_keys(rows, "owner")
+    configure({"spark.sql.shuffle.partitions": 100})
+    assert has_hot_keys(rows, "owner")
 
 
 def test_totals_in_blocks_equal_plain_windows(skewed, configure):
     configure({MAX_GROUP_ROWS: 100})
     groups = OrderedGroups.of(skewed, "owner", ["seq"])
     assert groups.frame.where("owner = 0").select("block").distinct().count() >= 3
-    result = groups.so_far(total=("sum", "amount")).earlier(peak=("max", "amount")).later(next=("min", "seq")).rows
+    result = groups.so_far(total=(F.sum, "amount")).earlier(peak=(F.max, "amount")).later(next=(F.min, "seq")).rows
     window = "OVER (PARTITION BY owner ORDER BY seq ROWS BETWEEN {} AND {})".format
     assert tuples(result) == tuples(
         skewed,
@@ -43,9 +57,10 @@ def test_totals_in_blocks_equal_plain_windows(skewed, configure):
 
 def test_copies_of_one_row_are_numbered_across_blocks(spark, configure):
     configure({MAX_GROUP_ROWS: 100})
-    groups = OrderedGroups.of(spark.range(500).selectExpr("id DIV 500 AS owner", "'same' AS text"), "owner", ["text"], has_ties=True)
+    copies = spark.range(500).selectExpr("id DIV 500 AS owner", "'same' AS text")
+    groups = OrderedGroups.of(copies, "owner", ["text"], has_ties=True)
     assert groups.frame.select("block").distinct().count() > 1
-    assert tuples(groups.so_far(position=("sum", "1")).rows) == [(0, "same", n) for n in range(1, 501)]
+    assert tuples(groups.so_far(position=(F.sum, F.lit(1))).rows) == [(0, "same", n) for n in range(1, 501)]
 
 
 def test_positions_run_on_across_partitions(skewed, configure):
@@ -55,8 +70,11 @@ def test_positions_run_on_across_partitions(skewed, configure):
     assert tuples(with_position(skewed, order), "position", "seq") == expected
 
 
-def test_first_arrivals(skewed):
-    flagged = flag_first_arrivals(skewed, "owner", "amount IS NOT NULL")
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_first_arrivals(skewed, monkeypatch, hot_keys):
+    monkeypatch.setattr("tripledger.operators.skew._SALTS", 16)
+    flagged = flag_first_arrivals(skewed, "owner", F.isnotnull("amount"), hot_keys=hot_keys)
+    assert (flagged.where("claim = 0").count() < 20) == hot_keys
     assert flagged.count() == 3000
     assert tuples(flagged.where("is_first"), "owner", "seq") == tuples(skewed.dropna().groupBy("owner").min("seq"))
 
@@ -71,17 +89,18 @@ def test_a_join_with_per_key_totals_can_be_split_by_adaptive_execution(spark, co
         }
     )
     rows = spark.range(0, 20_000, 1, 8).selectExpr("id", "if(id % 10 > 0, 0, id) AS owner")
-    joined = rows.join(per_key(rows, ["owner"], "count(*) AS n"), "owner")
+    joined = rows.join(per_key(rows, ["owner"], F.count("*").alias("n")), "owner")
     assert len(joined.collect()) == 20_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(joined)
 
 
 @pytest.mark.parametrize("limit", [100, 100_000])
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, configure, limit):
     configure({MAX_GROUP_ROWS: limit})
     chain = Random(1).sample(range(600), 600)
-    edges = [*zip(chain, chain[1:], strict=False), *((600, n) for n in range(600, 900)), *((n, n + 1) for n in range(900, 990, 2))]
-    labelled = with_component(spark.range(1000), "id", local_frame(spark, edges, "a bigint, b bigint"))
-    found = sorted(row[0] for row in labelled.groupBy("component").agg(F.sort_array(F.collect_list("id"))).drop("component").collect())
-    pairs, loose = [[n, n + 1] for n in range(900, 990, 2)], [[n] for n in range(990, 1000)]
-    assert found == [list(range(600)), list(range(600, 900)), *pairs, *loose]
+    star, pairs = [(600, n) for n in range(600, 900)], [[n, n + 1] for n in range(900, 990, 2)]
+    edges = local_frame(spark, [*pairwise(chain), *star, *pairs], "a bigint, b bigint")
+    members = F.sort_array(F.collect_list("id")).alias("members")
+    components = with_component(spark.range(1000), "id", edges).groupBy("component").agg(members)
+    found = sorted(row.members for row in components.collect())
+    assert found == [list(range(600)), list(range(600, 900)), *pairs, *([n] for n in range(990, 1000))]

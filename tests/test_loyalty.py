@@ -12,7 +12,7 @@ def test_the_ledger_rounds_each_booking_caps_and_stays_unknown_after_a_null(data
     prices = {1: ["0.25", "0.25"], 2: ["0.50", "0.50", "0"], 3: ["100", None, "100"], 4: ["100"], 5: ["99999", None]}
     db = database(
         subscription_plans=PLANS,
-        travellers=[client(1), client(2, wallet="999.98"), client(3), client(4, wallet=None), client(5), client(6, wallet="7")],
+        travellers=[client(n, wallet=wallet) for n, wallet in enumerate(["0", "999.98", "0", None, "0", "7"], start=1)],
         trips=[trip(n, n) for n in prices],
         bookings=[booking(10 * n + i, n, price=price) for n in prices for i, price in enumerate(prices[n])],
     )
@@ -65,4 +65,5 @@ def test_a_tier_change_counts_only_for_bookings_with_a_higher_seq(database):
         update_feed=feed(change | {"tier": "ELITE"}, change | {"tier": "gold"}, change | {"tier": ""}, first_seq=2),
     )
     priced = loyalty.cashback_at_insert_tier(db, db["booking_feed"], db["update_feed"])
-    assert tuples(priced, "seq", "change_seq", "cashback") == [(1, None, 2), (2, None, 2), (3, 2, 10), (4, 2, 10), (5, 4, None)]
+    expected = [(1, None, 2), (2, None, 2), (3, 2, 10), (4, 2, 10), (5, 4, None)]
+    assert tuples(priced, "seq", "change_seq", "cashback") == expected

@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, records, tuples
 from tripledger import open_folder
-from tripledger.plans import amendments, retention
+from tripledger.plans import accounts, amendments, retention
 from tripledger.plans.loyalty import refresh_tiers
 from tripledger.schema import TABLES, TEARDOWN_ORDER
 
@@ -21,7 +21,9 @@ from tripledger.schema import TABLES, TEARDOWN_ORDER
         (amendments.upsert_clients, "master_feed", "travellers", None),
     ],
 )
-def test_applying_changes_twice_leaves_the_same_table_and_quarantine(spark, odd_dir, warehouse_of, job, feed, table, changed):
+def test_applying_changes_twice_leaves_the_same_table_and_quarantine(
+    spark, odd_dir, warehouse_of, job, feed, table, changed
+):
     source, warehouse, states = open_folder(spark, odd_dir), warehouse_of(odd_dir), []
     for _ in range(2):
         warehouse.run(lambda db: job(db, source[feed]))
@@ -33,6 +35,14 @@ def test_applying_changes_twice_leaves_the_same_table_and_quarantine(spark, odd_
         assert tuples(db[table].drop(*changed)) == tuples(source[table].drop(*changed))
 
 
+def test_every_update_is_either_accepted_or_quarantined_once(spark, odd_dir, warehouse_of):
+    rows, warehouse = open_folder(spark, odd_dir)["update_feed"], warehouse_of(odd_dir)
+    load = warehouse.run(partial(amendments.apply_updates, update_rows=rows))
+    accepted = tuples(accounts.row_outcomes(load).where("outcome = 'accepted'"), "seq")
+    quarantined = tuples(warehouse.snapshot()["quarantine_update_feed"], "seq")
+    assert sorted(accepted + quarantined) == tuples(rows.distinct(), "seq")
+
+
 def test_a_tier_refresh_touches_nothing_else_and_a_second_one_changes_nothing(spark, odd_dir, warehouse_of):
     warehouse = warehouse_of(odd_dir)
     for _ in range(2):
@@ -74,7 +84,8 @@ def test_a_purge_leaves_a_table_whole_while_rows_point_to_it(spark, odd_dir, war
 
 def test_a_teardown_stopped_while_dropping_is_finished_by_the_next(odd_dir, warehouse_of):
     warehouse = warehouse_of(odd_dir)
-    assert [step.status for step in islice(retention.teardown_steps(warehouse), 10)] == ["emptied"] * 8 + ["dropped"] * 2
+    first = islice(retention.teardown_steps(warehouse), 10)
+    assert [step.status for step in first] == ["emptied"] * 8 + ["dropped"] * 2
     second = list(retention.teardown_steps(warehouse))
     assert [step.status for step in second] == ["absent"] * 2 + ["emptied"] * 6 + ["dropped"] * 6
     assert sum(step.rows_deleted for step in second) == 0

@@ -30,7 +30,8 @@ SHAPES = {
         "probability",
         lambda value: 0 <= value <= 1,
         """SELECT client_id, coalesce(sum(price) FILTER (month(booked_at) <= 6), 0), coalesce(sum(price), 0) > 5000
-           FROM travellers LEFT JOIN (FROM bookings JOIN trips USING (trip_id) WHERE year(booked_at) = 2022) USING (client_id)
+           FROM travellers
+           LEFT JOIN (FROM bookings JOIN trips USING (trip_id) WHERE year(booked_at) = 2022) USING (client_id)
            GROUP BY client_id""",
     ),
     models.segment_clients: (
@@ -41,8 +42,9 @@ SHAPES = {
     models.recommend_providers: (
         "provider_id",
         lambda value: value is not None,
-        f"""WITH known AS (FROM ({scores.USES}) WHERE training)
-            SELECT client_id, unnest(generate_series(1, least(5, (SELECT count(DISTINCT provider_id) FROM known) - count(*))))
+        f"""WITH known AS (FROM ({scores.USES}) WHERE training),
+            n_providers AS (SELECT count(DISTINCT provider_id) FROM known)
+            SELECT client_id, unnest(generate_series(1, least(5, (FROM n_providers) - count(*))))
             FROM known GROUP BY client_id""",
     ),
     models.forecast_monthly_revenue: (
@@ -50,7 +52,8 @@ SHAPES = {
         lambda value: math.isfinite(value) and value >= 0,
         """SELECT p.provider_id, make_date(2023, m, 1), coalesce(sum(price), 0)
            FROM (SELECT DISTINCT provider_id, unnest(range(1, 10)) AS m FROM bookings WHERE year(booked_at) = 2022) p
-           LEFT JOIN bookings b ON b.provider_id = p.provider_id AND date_trunc('month', booked_at) = make_date(2023, m, 1)
+           LEFT JOIN bookings b
+               ON b.provider_id = p.provider_id AND date_trunc('month', booked_at) = make_date(2023, m, 1)
            WHERE p.provider_id IS NOT NULL GROUP BY ALL""",
     ),
 }
@@ -100,7 +103,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, medium_dir):
 
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_dir):
-    relative_error, error_of_totals = scores.forecast_scores(checked_run(spark, models.forecast_monthly_revenue, medium_dir))
+    db = checked_run(spark, models.forecast_monthly_revenue, medium_dir)
+    relative_error, error_of_totals = scores.forecast_scores(db)
     assert relative_error < 0.9 and error_of_totals < 0.2
 
 
@@ -118,7 +122,8 @@ def test_held_out_bookings_do_not_reach_the_model(spark, write_folder, odd_dir,
     for row in tables["bookings"]:
         if row["booked_at"] >= held_out_from:
             row.update(price=samples.money(7777), trip_id=5)
-    original, altered = (tuples(model(spark, folder), *key, SHAPES[model][0]) for folder in (odd_dir, write_folder(**tables)))
+    learned = SHAPES[model][0]
+    original, altered = (tuples(model(spark, folder), *key, learned) for folder in (odd_dir, write_folder(**tables)))
     assert [row[:-1] for row in altered] == [row[:-1] for row in original]
     assert [row[-1] for row in altered] == pytest.approx([row[-1] for row in original])
 

@@ -63,7 +63,8 @@ def test_the_provider_cover_is_as_small_as_an_exhaustive_search_finds(database,
 def test_publishing_again_replaces_every_report_even_by_an_empty_one(spark, odd_dir, empty_dir, tmp_path):
     output = Warehouse(spark, tmp_path)
     assert publish_reports(open_folder(spark, odd_dir), output).where("n_rows > 0").count() == 7
-    assert tuples(publish_reports(open_folder(spark, empty_dir), output)) == [(name, 0, None) for name in sorted(STANDARD_REPORTS)]
+    manifest = publish_reports(open_folder(spark, empty_dir), output)
+    assert tuples(manifest) == [(name, 0, None) for name in sorted(STANDARD_REPORTS)]
     for name in STANDARD_REPORTS:
         (folder,) = output.manifest().tables[name].parts
         assert spark.read.parquet(output.folder.locate(folder)).columns == output.snapshot()[name].columns

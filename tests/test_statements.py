@@ -1,26 +1,47 @@
 """Every exact query against its DuckDB statement: names, types and all rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparison import assert_matches_sql
-from tripledger.operators.skew import MAX_GROUP_ROWS
+from tests.comparison import assert_matches_sql, physical_plan
 from tripledger.queries.catalog import QUERIES
 from tripledger.queries.sql import statement_names
-
-every_statement = pytest.mark.parametrize("name", statement_names())
-
-
-@every_statement
-def test_on_generated_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), name, small_dir)
-
-
-@every_statement
-def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, configure, odd_dir, name):
-    configure({"spark.sql.session.timeZone": "America/New_York", MAX_GROUP_ROWS: 60})
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
-
-
-@every_statement
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+from tripledger.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+
+# The session settings for each data folder. The odd rows take the paths that are meant for large
+# batches and hot keys, and do so in a time zone with daylight saving.
+SETTINGS = {
+    "small_dir": {},
+    "odd_dir": {"spark.sql.session.timeZone": "America/New_York", MAX_GROUP_ROWS: 60, MAX_BROADCAST_ROWS: 0},
+    "empty_dir": {},
+}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """A data folder, and the selected queries running on it. Each is too small to fill the cores alone."""
+    session, data_dir = spark.newSession(), request.getfixturevalue(request.param)
+    for key, value in SETTINGS[request.param].items():
+        session.conf.set(key, value)
+
+    def run(name: str):
+        result = QUERIES[name](session, data_dir)
+        return result, result.toArrow()
+
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [case["name"] for case in cases if case["runs"] == request.param]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr("tripledger.operators.skew._TOLERATED_PARTITIONS", 0)
+        yield data_dir, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", statement_names())
+def test_query_matches_its_statement(runs, name):
+    data_dir, futures = runs
+    result, rows = futures.pop(name).result()
+    assert_matches_sql(rows, name, data_dir)
+    plan = physical_plan(result)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []

@@ -12,7 +12,7 @@ from tests.samples import RECEIVED, client, feed
 from tripledger import Warehouse, open_folder
 from tripledger.queries import streams
 from tripledger.schema import BOOKING_FEED, DETAIL_FEED, UPDATE_FEED
-from tripledger.streaming import awaiting, loads
+from tripledger.streaming import awaiting, loads, revenue
 from tripledger.streaming.inbox import Inbox
 
 
@@ -28,8 +28,12 @@ def fail_once_after(monkeypatch, method: str) -> None:
     monkeypatch.setattr(Warehouse, method, crashing)
 
 
-@pytest.mark.parametrize(("start", "source"), [(loads.stream_bookings, BOOKING_FEED), (loads.stream_details, DETAIL_FEED)])
-def test_crashes_before_and_after_a_commit_have_no_effect(spark, write_folder, warehouse_of, tmp_path, monkeypatch, start, source):
+@pytest.mark.parametrize(
+    ("start", "source"), [(loads.stream_bookings, BOOKING_FEED), (loads.stream_details, DETAIL_FEED)]
+)
+def test_crashes_before_and_after_a_commit_have_no_effect(
+    spark, write_folder, warehouse_of, tmp_path, monkeypatch, start, source
+):
     tables = samples.odd_tables(seed=6)
     data_dir = write_folder(**tables)
     warehouse, inbox = warehouse_of(data_dir, rewrite_bytes=0), Inbox(spark, tmp_path, source.ddl)
@@ -43,9 +47,22 @@ def test_crashes_before_and_after_a_commit_have_no_effect(spark, write_folder, w
     assert_same_tables(warehouse.snapshot(), row_model.replayed(tables, [source.name]))
 
 
+def test_the_revenue_stream_keeps_its_state_in_step_with_its_totals_across_crashes(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    warehouse, inbox = Warehouse(spark, tmp_path / "warehouse"), Inbox(spark, tmp_path / "inbox", BOOKING_FEED.ddl)
+    for rows, crash_after in (("seq < 100", "run"), ("seq >= 100", "stage")):
+        inbox.deliver(open_folder(spark, odd_dir)["booking_feed"].where(rows).repartition(3))
+        fail_once_after(monkeypatch, crash_after)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            revenue.stream_daily_revenue(warehouse, inbox.stream()).awaitTermination()
+        revenue.stream_daily_revenue(warehouse, inbox.stream()).awaitTermination()
+    assert_matches_sql(warehouse.snapshot()[revenue.DAILY_REVENUE], "stream_daily_revenue", odd_dir)
+
+
 def test_a_running_stream_ignores_stale_and_repeated_updates(spark, write_folder, warehouse_of, tmp_path):
-    update = {"client_id": 1, "column_name": "wallet"}
-    rows = feed(update | {"wallet": "1"}, update | {"column_name": "tier"}, update | {"wallet": "3"}, update | {"wallet": "x"})
+    updates = [{"wallet": "1"}, {"column_name": "tier"}, {"wallet": "3"}, {"wallet": "x"}]
+    rows = feed(*({"client_id": 1, "column_name": "wallet"} | update for update in updates))
     data_dir = write_folder(travellers=[client(1)], update_feed=rows)
     warehouse, inbox = warehouse_of(data_dir), Inbox(spark, tmp_path, UPDATE_FEED.ddl)
     query = loads.stream_client_updates(warehouse, inbox.stream(), interval="50 milliseconds")
@@ -75,7 +92,8 @@ def test_waits_are_judged_alike_whichever_stream_runs_ahead(spark, database, tmp
     (behind,) = inboxes.keys() - {ahead}
     for name, rows in ((ahead, "true"), (behind, "seq <= 3"), (behind, "seq > 3")):
         inboxes[name].deliver(source[name].where(rows))
-        awaiting.stream_bookings_awaiting_details(warehouse, *(box.stream() for box in inboxes.values())).awaitTermination()
+        sources = [inbox.stream() for inbox in inboxes.values()]
+        awaiting.stream_bookings_awaiting_details(warehouse, *sources).awaitTermination()
 
     assert tuples(warehouse.snapshot()[awaiting.OPEN_ROWS], "booking_id") == [(4,), (9,)]
     for _ in range(2):
@@ -84,6 +102,8 @@ def test_waits_are_judged_alike_whichever_stream_runs_ahead(spark, database, tmp
     assert verdicts == [(1, 3, False), (2, 0, True), (3, 2, False), (4, 1, False), (5, 0, True)]
 
 
-@pytest.mark.parametrize(("query", "n_batches"), [(streams.stream_daily_revenue, 5), (streams.stream_tier_crossings, 1)])
+@pytest.mark.parametrize(
+    ("query", "n_batches"), [(streams.stream_daily_revenue, 5), (streams.stream_tier_crossings, 1)]
+)
 def test_the_number_of_batches_changes_nothing(spark, odd_dir, query, n_batches):
     assert_matches_sql(query(spark, odd_dir, n_batches), query.__name__, odd_dir)

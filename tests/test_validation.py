@@ -9,16 +9,18 @@ from hypothesis import strategies as st
 
 from tests import row_model
 from tests.comparison import assert_same_rows, records, tuples
-from tests.samples import booking, client, feed, provider
-from tripledger.operators import checks
+from tests.samples import PLANS, booking, client, detail, feed, provider, trip
+from tripledger.operators import audits, checks
 from tripledger.operators.validation import coerce_rows, valid_rows, validate
 from tripledger.schema import BOOKINGS, MASTER_TABLES, TABLES
 
 
 def test_the_schema_declares_every_constraint():
     fields = [field for table in TABLES.values() for field in table.fields]
-    counted = {rule: sum(bool(getattr(f, rule)) for f in fields) for rule in ("required", "allowed", "bounds", "is_key", "parent")}
-    assert counted == {"required": 15, "allowed": 2, "bounds": 6, "is_key": 5, "parent": 7}
+    flags = ("required", "allowed", "is_key", "parent")
+    counted = {rule: sum(bool(getattr(field, rule)) for field in fields) for rule in flags}
+    counted["range"] = sum(field.minimum is not None for field in fields)
+    assert counted == {"required": 15, "allowed": 2, "range": 6, "is_key": 5, "parent": 7}
 
 
 def test_each_rule_names_its_column(database):
@@ -71,7 +73,8 @@ times = (
 @settings(max_examples=3, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(numbers, min_size=60, unique=True), st.lists(times, min_size=60, unique=True))
 def test_arbitrary_text_converts_as_it_does_in_plain_python(database, number_texts, time_texts):
-    cells = [{name: text} for name in ("price", "adults") for text in number_texts] + [{"booked_at": t} for t in time_texts]
+    cells = [{name: text} for name in ("price", "adults") for text in number_texts]
+    cells += [{"booked_at": text} for text in time_texts]
     rows = feed(*(booking(n, 1) | cell for n, cell in enumerate(cells)))
     expected = []
     for row in rows:
@@ -82,6 +85,28 @@ def test_arbitrary_text_converts_as_it_does_in_plain_python(database, number_tex
     assert_same_rows(records(valid_rows(database(booking_feed=rows)["booking_feed"], BOOKINGS)), expected)
 
 
+def test_an_audit_counts_the_stored_rows_that_break_each_rule(database):
+    db = database(
+        subscription_plans=[PLANS[0], PLANS[1] | {"tier": "GOLD", "cashback_pct": 101}],
+        travellers=[client(1), client(1), client(1, city="x" * 16), client(None, "PLUS")],
+        trips=[trip(1, 1), trip(None, 1), trip(2, None)],
+        bookings=[booking(1, 1, adults=1000), booking(2, 3), booking(3, 3, price=None)],
+        hotel_bookings=[detail("H", None, address=None)] * 2,
+    )
+    assert tuples(audits.audit_tables(db).where("n_violations > 0")) == [
+        ("bookings", "adults", "width", 1),
+        ("bookings", "trip_id", "foreign_key", 2),
+        ("hotel_bookings", "address", "required", 2),
+        ("subscription_plans", "cashback_pct", "range", 1),
+        ("subscription_plans", "tier", "list", 1),
+        ("travellers", "city", "width", 1),
+        ("travellers", "client_id", "null_key", 1),
+        ("travellers", "client_id", "unique", 2),
+        ("travellers", "tier", "foreign_key", 1),
+        ("trips", "trip_id", "null_key", 1),
+    ]
+
+
 def test_a_check_can_be_run_on_a_single_feed(database):
     feeds = {"booking_feed": database(booking_feed=feed(booking(1, 1, adults="0.4", price="-0.004")))["booking_feed"]}
     assert tuples(checks.check_ranges(feeds)) == [("bookings", 1, "adults", 0)]

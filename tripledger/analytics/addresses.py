@@ -5,21 +5,23 @@ of another if it is one slip away from it (a letter dropped, added, changed or s
 digit), or is the other followed by a note such as a floor or directions. Neighbouring places can
 differ by one letter too, so a variant must also be rare next to the spelling it joins.
 
-Nothing is compared pairwise. Spellings meet on hashes of themselves with one letter deleted, only
-the commonest spelling under each hash is on offer, and each variant joins a single spelling, so a
-slip that lies between two real places cannot merge them.
+Nothing is compared pairwise. Spellings meet on *forms*, the hashes of themselves with one letter
+deleted. Only the commonest spelling under each form is on offer, and each variant joins a single
+spelling, so a slip that lies between two real places cannot merge them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
+from tripledger.frames import union_all
 from tripledger.functions.text import plain_words
 from tripledger.operators.components import with_component
 from tripledger.operators.details import detail_rows
 from tripledger.operators.skew import per_key
+from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
 
 # A variant has at most this many rows, plus this share of the rows of the spelling it joins.
@@ -30,6 +32,9 @@ MIN_SLIP_CHARS = 8
 # Fewer words than this do not name a place that a note could follow.
 MIN_PLACE_WORDS = 3
 
+# A spelling as it travels with its forms. In this order, the greatest is the commonest.
+_SPELLING = ("n_rows", "n_chars", "spelling_id")
+
 
 def match_address_variants(db: Database) -> DataFrame:
     """One row per distinct address in the detail tables, with the place it stands for.
@@ -39,48 +44,71 @@ def match_address_variants(db: Database) -> DataFrame:
     """
     addresses = materialize(
         detail_rows(db)
-        .selectExpr("explode(array(first_address, second_address)) AS address")
-        .where("address IS NOT NULL")
+        .select(F.explode(F.array("first_address", "second_address")).alias("address"))
+        .dropna()
         .groupBy("address")
-        .agg(*exprs("count(*) AS n_rows"))
-        .selectExpr("*", f"{plain_words('address')} AS words")
-        .selectExpr("address", "n_rows", "if(words = '', address, words) AS spelling")
-    ).selectExpr("*", "xxhash64(spelling) AS spelling_id")
-    spellings = addresses.groupBy("spelling_id", "spelling").agg(*exprs("sum(n_rows) AS n_rows"))
-    members = materialize(with_component(addresses.drop("spelling"), "spelling_id", _variant_links(spellings)))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("spelling", F.coalesce(F.nullif(plain_words("address"), F.lit("")), "address"))
+    ).withColumn("spelling_id", F.xxhash64("spelling"))
+    members = materialize(with_component(addresses.drop("spelling"), "spelling_id", _variant_links(addresses)))
     places = per_key(
         members,
         ["component"],
-        "max_by(address, struct(n_rows, -length(address), address)) AS place",
-        "sum(n_rows) AS place_rows",
-        "count(*) AS n_variants",
+        F.max_by("address", F.struct("n_rows", -F.length("address"), "address")).alias("place"),
+        F.sum("n_rows").alias("place_rows"),
+        F.count("*").alias("n_variants"),
     )
-    return members.join(places, "component").selectExpr(
-        "address", "xxhash64(place) AS place_id", "place", "n_rows", "place_rows", "n_variants"
+    return members.join(places, "component").select(
+        "address", F.xxhash64("place").alias("place_id"), "place", "n_rows", "place_rows", "n_variants"
     )
 
 
-def _variant_links(spellings: DataFrame) -> DataFrame:
+def _variant_links(addresses: DataFrame) -> DataFrame:
     """Edges from each variant ``a`` to the spelling ``b`` that it joins."""
-    cuts = spellings.selectExpr("*", "explode(sequence(0, length(spelling))) AS at").selectExpr(
-        "spelling_id",
-        "n_rows",
-        "length(spelling) AS n_chars",
-        "left(spelling, at) AS head",
-        "substr(spelling, at + 1, 1) AS letter",
-        "substr(spelling, at + 2) AS tail",
+    spellings = (
+        addresses.groupBy("spelling_id", "spelling")
+        .agg(F.sum("n_rows").alias("n_rows"), F.length("spelling").alias("n_chars"))
+        # Each row is about to become one per letter, which adaptive execution cannot foresee.
+        .repartition(shuffle_partitions(addresses.sparkSession), "spelling_id")
     )
-    slips = cuts.where(f"letter = '' OR n_chars >= {MIN_SLIP_CHARS} AND letter NOT BETWEEN '0' AND '9'").selectExpr(
-        "spelling_id", "n_rows", "n_chars", "xxhash64(head || tail) AS form"
+    stems = _stems(spellings)
+
+    # Few spellings can be one letter longer than a given text, so these windows stay small. A stem
+    # may be shared by any number, so it asks once, without a spelling, and the answer is joined back.
+    commonest = F.max(F.struct(*_SPELLING)).over(Window.partitionBy("form"))
+    answered = materialize(
+        union_all([_slips(spellings), stems.select("form").distinct()])
+        .withColumn("usual", commonest)
+        .where(~F.equal_null("spelling_id", "usual.spelling_id"))
     )
-    stems = cuts.where(f"letter = ' ' AND size(split(head, ' ')) >= {MIN_PLACE_WORDS}").selectExpr(
-        "spelling_id", "n_rows", "n_chars", "xxhash64(head) AS form"
+    by_slip = answered.where(F.isnotnull("spelling_id"))
+    by_note = stems.join(answered.where(F.isnull("spelling_id")).select("form", "usual"), "form")
+    return (
+        union_all([by_slip, by_note])
+        .where(F.col("n_rows") <= STRAY_ROWS + STRAY_SHARE * F.col("usual.n_rows"))
+        .groupBy(F.col("spelling_id").alias("a"))
+        .agg(F.max("usual")["spelling_id"].alias("b"))
     )
-    offers = per_key(slips, ["form"], "max(struct(n_rows, n_chars, spelling_id)) AS usual")
+
+
+def _slips(spellings: DataFrame) -> DataFrame:
+    """The ``form`` of each spelling as it is, and of it without each of its letters."""
+    at, n_chars = F.col("at"), F.col("n_chars")
+    is_digit = F.substr("spelling", at + 1, F.lit(1)).between("0", "9")
+    shortened = F.concat(F.left("spelling", at), F.substr("spelling", at + 2))
+    return (
+        spellings.withColumn("at", F.explode(F.sequence(F.lit(0), n_chars)))
+        .where((at == n_chars) | ((n_chars >= MIN_SLIP_CHARS) & ~is_digit))
+        .select(*_SPELLING, F.xxhash64(shortened).alias("form"))
+    )
+
+
+def _stems(spellings: DataFrame) -> DataFrame:
+    """The ``form`` of each spelling without its last word, without its last two, and so on."""
+    stem = F.array_join(F.slice("words", 1, "n_kept"), " ")
     return (
-        slips.union(stems)
-        .join(offers, "form")
-        .where(f"spelling_id <> usual.spelling_id AND n_rows <= {STRAY_ROWS} + {STRAY_SHARE} * usual.n_rows")
-        .groupBy(*exprs("spelling_id AS a"))
-        .agg(*exprs("max(usual).spelling_id AS b"))
+        spellings.withColumn("words", F.split("spelling", " "))
+        .where(F.size("words") > MIN_PLACE_WORDS)
+        .withColumn("n_kept", F.explode(F.sequence(F.lit(MIN_PLACE_WORDS), F.size("words") - 1)))
+        .select(*_SPELLING, F.xxhash64(stem).alias("form"))
     )

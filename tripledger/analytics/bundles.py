@@ -11,7 +11,8 @@ propose no pairs, and are only searched for the pairs that other baskets propose
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
 from tripledger.frames import union_all
@@ -23,23 +24,24 @@ MAX_WIDTH = 32
 
 def provider_bundles(db: Database, min_trips: int = 5) -> DataFrame:
     """The sets of two or three providers, ids ascending, that at least ``min_trips`` trips use."""
-    uses = db["bookings"].selectExpr("trip_id", "provider_id AS item").dropna().distinct()
-    uses = materialize(uses.join(_frequent(uses, ["item"], min_trips), "item", "left_semi"))
+    uses = db["bookings"].select("trip_id", F.col("provider_id").alias("item")).dropna()
+    # A provider with too few bookings has too few trips, and bookings can be counted without a distinct.
+    uses = materialize(uses.join(_frequent(uses, ["item"], min_trips), "item", "left_semi").distinct())
 
     pair_uses = materialize(_pairs(uses, [], min_trips))
     pairs = materialize(_frequent(pair_uses, ["low", "high"], min_trips))
-    stems = pair_uses.join(pairs, ["low", "high"], "left_semi").selectExpr("trip_id", "low AS stem", "high AS item")
+    stems = pair_uses.join(pairs, ["low", "high"], "left_semi").withColumnsRenamed({"low": "stem", "high": "item"})
     triples = _frequent(_pairs(materialize(stems), ["stem"], min_trips), ["stem", "low", "high"], min_trips)
     return union_all(
         [
-            triples.selectExpr("stem AS provider_1", "low AS provider_2", "high AS provider_3", "n_trips"),
-            pairs.selectExpr("low AS provider_1", "high AS provider_2", "n_trips"),
+            triples.withColumnsRenamed({"stem": "provider_1", "low": "provider_2", "high": "provider_3"}),
+            pairs.withColumnsRenamed({"low": "provider_1", "high": "provider_2"}),
         ]
     )
 
 
 def _frequent(uses: DataFrame, itemset: list[str], min_trips: int) -> DataFrame:
-    return per_key(uses, itemset, "count(*) AS n_trips").where(f"n_trips >= {min_trips}")
+    return per_key(uses, itemset, F.count("*").alias("n_trips")).where(F.col("n_trips") >= min_trips)
 
 
 def _pairs(uses: DataFrame, stem: list[str], min_trips: int) -> DataFrame:
@@ -48,18 +50,17 @@ def _pairs(uses: DataFrame, stem: list[str], min_trips: int) -> DataFrame:
     A basket is a trip together with the ``stem`` columns.
     """
     basket = ["trip_id", *stem]
-    wide = per_key(uses, basket, "count(*) AS width").where(f"width > {MAX_WIDTH}")
+    wide = materialize(uses.groupBy(*basket).agg(F.count("*").alias("width")).where(F.col("width") > MAX_WIDTH))
     if wide.isEmpty():
         return _as(uses, "low").join(_as(uses, "high"), basket).where("low < high")
 
-    item, pair = [*stem, "item"], [*stem, "low", "high"]
-    widest_first = f"row_number() OVER (PARTITION BY {', '.join(item)} ORDER BY width DESC, trip_id)"
-    ranked = uses.join(wide, basket).selectExpr(*uses.columns, f"{widest_first} AS place")
-    aside = materialize(ranked.where(f"place < {min_trips}").drop("place"))
+    place = F.row_number().over(Window.partitionBy(*stem, "item").orderBy(F.desc("width"), "trip_id"))
+    widest = uses.join(wide, basket).withColumn("place", place).where(F.col("place") < min_trips)
+    aside = materialize(widest.select(*uses.columns))
     kept = materialize(uses.join(aside, uses.columns, "left_anti"))
 
-    proposed = materialize(_pairs_in_slices(kept, basket))
-    candidates = materialize(proposed.select(*pair).distinct())
+    proposed = materialize(_pairs_in_slices(kept, basket, wide))
+    candidates = materialize(proposed.select(*stem, "low", "high").distinct())
     found = (
         candidates.join(_as(aside, one), [*stem, one]).join(_as(searched, other), [*basket, other], "left_semi")
         for one, other, searched in (("low", "high", uses), ("high", "low", kept))
@@ -67,12 +68,13 @@ def _pairs(uses: DataFrame, stem: list[str], min_trips: int) -> DataFrame:
     return union_all([proposed, *found])
 
 
-def _pairs_in_slices(uses: DataFrame, basket: list[str]) -> DataFrame:
-    """Pair a basket that is still wide slice by slice, so that many tasks share it."""
-    sliced = uses.join(per_key(uses, basket, f"ceil(count(*) / {MAX_WIDTH}) AS n_slices"), basket)
-    lows = sliced.selectExpr(*basket, "item AS low", "pmod(xxhash64(item), n_slices) AS slice")
-    highs = sliced.selectExpr(*basket, "item AS high", "explode(sequence(0L, n_slices - 1)) AS slice")
-    return lows.join(highs, [*basket, "slice"]).where("low < high").drop("slice")
+def _pairs_in_slices(uses: DataFrame, basket: list[str], wide: DataFrame) -> DataFrame:
+    """Pair the items of each basket; of one that is still wide slice by slice, so that many tasks share it."""
+    slices = per_key(uses.join(wide, basket, "left_semi"), basket, F.ceil(F.count("*") / MAX_WIDTH).alias("n_slices"))
+    sliced = uses.join(slices, basket, "left").fillna({"n_slices": 1})
+    lows = _as(sliced, "low").withColumn("slice", F.pmod(F.xxhash64("low"), "n_slices"))
+    highs = _as(sliced, "high").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    return lows.join(highs, [*basket, "slice"]).where("low < high").select(*basket, "low", "high")
 
 
 def _as(uses: DataFrame, name: str) -> DataFrame:

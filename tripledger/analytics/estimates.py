@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
+from tripledger.frames import local_frame
+from tripledger.functions.money import amount
 from tripledger.functions.times import month_start
 from tripledger.operators.spend import owned_bookings, yearly_spend
 
@@ -16,19 +18,26 @@ from tripledger.operators.spend import owned_bookings, yearly_spend
 SKETCH_BITS = 14
 # Percentiles are off by at most one rank in this many.
 RANK_ACCURACY = 10_000
+_ROUTE = ("departure_address", "return_address")
 
 
 def clients_per_provider(db: Database) -> DataFrame:
     """Each provider's exact number of owned bookings and estimated number of different clients."""
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(client_id, {SKETCH_BITS}))"
-    served = owned_bookings(db).where("provider_id IS NOT NULL")
-    return served.groupBy("provider_id").agg(*exprs("count(*) AS n_bookings", f"{estimate} AS approx_clients"))
+    return (
+        owned_bookings(db)
+        .where(F.isnotnull("provider_id"))
+        .groupBy("provider_id")
+        .agg(F.count("*").alias("n_bookings"), F.hll_sketch_estimate(_client_sketch()).alias("approx_clients"))
+    )
 
 
 def monthly_client_sketches(db: Database) -> DataFrame:
     """One small row per ``month``: its ``n_bookings`` and a sketch of its ``clients``."""
-    summary = exprs("count(*) AS n_bookings", f"hll_sketch_agg(client_id, {SKETCH_BITS}) AS clients")
-    return owned_bookings(db).groupBy(*exprs(f"{month_start()} AS month")).agg(*summary)
+    return (
+        owned_bookings(db)
+        .groupBy(month_start("booked_at").alias("month"))
+        .agg(F.count("*").alias("n_bookings"), _client_sketch().alias("clients"))
+    )
 
 
 def active_clients(sketches: DataFrame) -> DataFrame:
@@ -36,36 +45,52 @@ def active_clients(sketches: DataFrame) -> DataFrame:
 
     A month may have several rows, so sketches of later loads can simply be appended.
     """
-    periods = "explode(array(left(string(month), 7), left(string(month), 4), 'all')) AS period"
-    merged = exprs("sum(n_bookings) AS n_bookings", "hll_sketch_estimate(hll_union_agg(clients)) AS approx_clients")
-    return sketches.selectExpr(periods, "n_bookings", "clients").groupBy("period").agg(*merged)
+    month = F.format_string("%04d-%02d", F.year("month"), F.month("month"))
+    year = F.format_string("%04d", F.year("month"))
+    return (
+        sketches.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
+        .groupBy("period")
+        .agg(
+            F.sum("n_bookings").alias("n_bookings"),
+            F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("approx_clients"),
+        )
+    )
 
 
 def spend_quantiles(db: Database, percentiles: Sequence[int] = (25, 50, 75, 90, 95, 99)) -> DataFrame:
-    """Percentiles of the yearly spend of the clients who booked in each year."""
-    shares = ", ".join(f"{percentile / 100}" for percentile in percentiles)
-    labels = ", ".join(map(str, percentiles))
+    """Percentiles of the yearly spend of the clients who booked in each year.
+
+    The sketch holds doubles, so it is given whole cents, which come back exactly.
+    """
+    cents = (F.col("spend") * 100).cast("bigint")
+    estimates = F.percentile_approx(cents, [percentile / 100 for percentile in percentiles], RANK_ACCURACY)
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
     return (
         yearly_spend(db)
         .groupBy("year")
-        .agg(*exprs("count(*) AS n_clients", f"percentile_approx(bigint(spend * 100), array({shares}), {RANK_ACCURACY}) AS at"))
-        .selectExpr("year", "n_clients", f"explode(map_from_arrays(array({labels}), at)) AS (percentile, cents)")
-        .selectExpr("year", "percentile", "n_clients", "CAST(cents * 0.01 AS decimal(18,2)) AS spend")
+        .agg(F.count("*").alias("n_clients"), estimates.alias("estimates"))
+        .select("year", "n_clients", by_percentile.alias("percentile", "cents"))
+        .select("year", "percentile", "n_clients", amount(F.col("cents") * Decimal("0.01")).alias("spend"))
     )
 
 
 def frequent_routes(transports: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The routes that make up more than ``min_share`` of all transport rows.
+    """The routes that make up at least ``min_share`` of all transport rows.
 
     Most routes are rare, and grouping by them would shuffle nearly all address text. Instead a
     fixed-size heavy-hitters summary finds at most ``2 / min_share`` candidates, among them every
     frequent route, and a second scan counts only those.
     """
-    routes = transports.selectExpr("departure_address", "return_address", "xxhash64(departure_address, return_address) AS route")
-    candidates = routes.freqItems(["route"], min_share / 2).first()[0]
+    routes = transports.withColumn("route", F.xxhash64(*_ROUTE))
+    (candidates,) = routes.freqItems(["route"], min_share / 2).first()
+    listed = local_frame(transports.sparkSession, [(route,) for route in candidates], "route bigint")
     return (
-        routes.where(f"route IN ({', '.join(f'{route}L' for route in candidates)})" if candidates else "false")
-        .groupBy("departure_address", "return_address")
-        .agg(*exprs("count(*) AS approx_rows"))
+        routes.join(F.broadcast(listed), "route", "left_semi")
+        .groupBy(*_ROUTE)
+        .agg(F.count("*").alias("approx_rows"))
         .where(F.col("approx_rows") >= transports.agg(F.count("*") * min_share).scalar())
     )
+
+
+def _client_sketch() -> Column:
+    return F.hll_sketch_agg("client_id", SKETCH_BITS)

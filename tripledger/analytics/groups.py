@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
+from tripledger.frames import union_all
 from tripledger.functions.money import amount
+from tripledger.functions.text import mailbox
 from tripledger.operators.components import star_edges, with_component
 from tripledger.operators.skew import per_key
 from tripledger.operators.spend import qualifying_spend
@@ -20,31 +22,36 @@ def duplicate_client_groups(db: Database, as_of: date) -> DataFrame:
     """Each client's group of accounts, with its size and the spend that would count towards a tier.
 
     Accounts are linked by their mail address, ignoring outer spaces and the case of ASCII letters,
-    or by name and date of birth. Links chain.
+    or by name and a known date of birth. Links chain.
     """
     clients = db["travellers"]
-    mailboxes = clients.selectExpr("client_id", f"translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}') AS mail")
-    by_mail = star_edges(mailboxes, ["mail"], "client_id")
-    by_person = star_edges(clients.where("birth_date IS NOT NULL"), ["last_name", "first_name", "birth_date"], "client_id")
+    by_mail = star_edges(clients.withColumn("mailbox", mailbox("email")), ["mailbox"], "client_id")
+    by_person = star_edges(clients, ["last_name", "first_name", "birth_date"], "client_id")
     accounts = clients.select("client_id").join(qualifying_spend(db, as_of), "client_id", "left")
-    members = materialize(with_component(accounts, "client_id", by_mail.select("a", "b").union(by_person.select("a", "b"))))
-    groups = per_key(
-        members, ["component"], "min(client_id) AS group_id", "count(*) AS group_size", f"{amount('sum(spend)')} AS group_spend"
-    )
-    return members.join(groups, "component").select("client_id", "group_id", "group_size", "group_spend")
+    members = with_component(accounts, "client_id", union_all([by_mail, by_person]))
+    described = _with_group_figures(members, "client_id", amount(F.sum("spend")).alias("group_spend"))
+    return described.select("client_id", "group_id", "group_size", "group_spend")
 
 
 def provider_substitution_groups(db: Database) -> DataFrame:
-    """Per kind, the markets of sellers that shared trips connect. All kinds are solved as one graph."""
-    kinds = ", ".join(f"'{kind}'" for kind in KINDS)
+    """Per kind, the markets of sellers that shared trips connect.
+
+    All kinds are solved as one graph, whose nodes are a kind's letter followed by a provider id.
+    """
     sellers = (
         db["providers"]
-        .selectExpr(f"explode(array({kinds})) AS kind", "provider_id", "services")
-        .where("contains(services, kind)")
-        .drop("services")
+        .withColumn("kind", F.explode(F.lit(list(KINDS))))
+        .where(F.contains("services", "kind"))
+        .select("kind", "provider_id")
     )
-    on_trips = db["bookings"].where("trip_id IS NOT NULL").join(sellers, "provider_id")
-    edges = star_edges(on_trips, ["trip_id", "kind"], "provider_id").selectExpr("kind || a AS a", "kind || b AS b")
-    members = materialize(with_component(sellers.selectExpr("*", "kind || provider_id AS seller"), "seller", edges))
-    groups = per_key(members, ["component"], "min(provider_id) AS group_id", "count(*) AS group_size")
-    return members.join(groups, "component").select("kind", "provider_id", "group_id", "group_size")
+    links = star_edges(db["bookings"].join(sellers, "provider_id"), ["trip_id", "kind"], "provider_id")
+    edges = links.select(*(F.concat("kind", end).alias(end) for end in "ab"))
+    members = with_component(sellers.withColumn("seller", F.concat("kind", "provider_id")), "seller", edges)
+    return _with_group_figures(members, "provider_id").select("kind", "provider_id", "group_id", "group_size")
+
+
+def _with_group_figures(members: DataFrame, member_id: str, *figures: Column) -> DataFrame:
+    """Add each component's lowest id as ``group_id``, its ``group_size`` and any further aggregates."""
+    members = materialize(members)
+    basics = (F.min(member_id).alias("group_id"), F.count("*").alias("group_size"))
+    return members.join(per_key(members, ["component"], *basics, *figures), "component")

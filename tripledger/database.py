@@ -48,8 +48,14 @@ class Changes:
     def __add__(self, other: Iterable[Change]) -> Changes:
         return Changes((*self, *other))
 
+    @classmethod
+    def replacing(cls, tables: Mapping[str, DataFrame]) -> Changes:
+        """Changes that give each of ``tables`` a whole new content."""
+        return cls(Change(name, "replace", rows) for name, rows in tables.items())
+
     @property
     def tables(self) -> list[str]:
+        """The names of the tables that change."""
         return list(dict.fromkeys(change.table for change in self))
 
     def of(self, table: str) -> Changes:
@@ -104,6 +110,11 @@ class Database(Mapping[str, DataFrame]):
         """A table that a job creates on its first run, or no rows of ``schema`` before that."""
         return self[name] if name in self else local_frame(self.spark, [], schema)
 
+    def create_views(self) -> None:
+        """Make every table known to ``spark.sql`` as a temporary view of its name."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(name)
+
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Database:
         """This database with some tables added or exchanged."""
         return Database(self.spark, [*self, *tables], lambda name: tables[name] if name in tables else self[name])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,18 +14,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def exprs(*texts: str) -> list[Column]:
-    """Columns from SQL expression texts, for calls such as ``agg`` that take no text."""
-    return [F.expr(text) for text in texts]
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
+def constants(**values: object) -> list[Column]:
+    """A literal column for each keyword, to mark where the rows of a union came from."""
+    return [F.lit(value).alias(name) for name, value in values.items()]
+
+
+def stacked(names: Sequence[str], *rows: Sequence[Column | str]) -> Column:
+    """For ``select``: unfold every input row into ``rows``, whose columns are called ``names``."""
+    return F.stack(F.lit(len(rows)), *chain(*rows)).alias(*names)
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of literal rows, such as a job's log, as a relation whose size Spark knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def count_rows(frames: Mapping[str, DataFrame]) -> Counter[str]:
+    """The row counts of a few named DataFrames, from one Spark job."""
+    if not frames:
+        return Counter()
+    named = union_all(rows.select(*constants(name=name)) for name, rows in frames.items())
+    return Counter(dict(named.groupBy("name").count().collect()))

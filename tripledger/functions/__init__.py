@@ -1 +1 @@
-"""Scalar rules, as Spark SQL expression text that nests and compiles to JVM code."""
+"""Scalar rules as Column expressions. All are built from Spark's own functions and run in the JVM."""

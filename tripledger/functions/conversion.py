@@ -7,7 +7,10 @@ zone, and none raises an error in ANSI mode.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tripledger.schema import Field
 
@@ -20,51 +23,71 @@ _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 _TEMPORAL_SHAPES = {"date": _DAY, "timestamp_ntz": f"{_DAY}(?: {_TIME})?"}
 
 
-def one_of(value: str, words: Iterable[str]) -> str:
-    """Whether ``value`` is exactly one of the given plain words."""
-    listed = ", ".join(f"'{word}'" for word in words)
-    return f"{value} IN ({listed})"
+def needs_parsing(field: Field) -> bool:
+    """Whether a field is a date or a number, which feeds carry as text. Ids arrive typed."""
+    return field.type not in ("string", "bigint")
 
 
-def converted(field: Field) -> str:
+@cache
+def converted(field: Field) -> Column:
     """The typed value of a field's feed column; null if it is empty, malformed or overflows."""
-    raw = field.source
+    raw = F.col(field.source)
     if field.type == "bigint":
         return raw
     if field.type == "string":
-        return f"CASE WHEN {raw} <> '' THEN {raw} END"
+        return F.when(raw != "", raw)
     if field.type == "int":
         # A direct cast would truncate; going through a decimal rounds half away from zero.
-        return f"CASE WHEN {_well_formed(field)} THEN int(try_cast({raw} AS decimal({field.width},0))) END"
-    return f"CASE WHEN {_well_formed(field)} THEN try_cast({raw} AS {field.type}) END"
+        return F.when(_well_formed(field), raw.try_cast(f"decimal({field.width},0)").cast("int"))
+    return F.when(_well_formed(field), raw.try_cast(field.type))
 
 
-def violations(field: Field, value: str | None = None) -> dict[str, str]:
-    """For each rule on ``field``, a predicate that is true where the feed's value breaks it.
+@cache
+def feed_violations(field: Field, typed_column: str | None = None) -> dict[str, Column]:
+    """For each rule on ``field``, a condition that is true where the feed's value breaks it.
 
-    ``value`` names a column that already holds the converted value. A malformed value breaks no
-    other rule, and a number that is too wide is not tested against its range.
+    ``typed_column`` names a column that already holds the converted value. A malformed value breaks
+    no other rule, and a number that is too wide is not tested against its range.
     """
-    raw, value = field.source, value or converted(field)
-    missing = f"({raw} IS NULL)" if field.type == "bigint" else f"({raw} IS NULL OR {raw} = '')"
+    raw = F.col(field.source)
+    value = F.col(typed_column) if typed_column else converted(field)
+    missing = raw.isNull() if field.type == "bigint" else raw.isNull() | (raw == "")
+    broken = _declared_rules(field, value, missing)
+    if field.type in _TEMPORAL_SHAPES:
+        broken["malformed"] = ~missing & value.isNull()
+    elif needs_parsing(field):
+        broken["malformed"] = ~missing & value.isNull() & ~_well_formed(field)
+        broken["width"] = value.isNull() & _well_formed(field)
+    return broken
+
+
+def stored_violations(field: Field) -> dict[str, Column]:
+    """For each rule on ``field``, a condition that is true where a stored value breaks it."""
+    value = F.col(field.name)
+    broken = _declared_rules(field, value, value.isNull())
+    if field.type == "int":
+        largest = 10**field.width - 1
+        broken["width"] = ~value.between(-largest, largest)
+    return broken
+
+
+def _declared_rules(field: Field, value: Column, missing: Column) -> dict[str, Column]:
     broken = {}
     if field.is_key:
         broken["null_key"] = missing
     if field.required:
         broken["required"] = missing
     if field.type == "string":
-        broken["width"] = f"(char_length({raw}) > {field.width})"
-    elif field.type in _TEMPORAL_SHAPES:
-        broken["malformed"] = f"({raw} <> '' AND {value} IS NULL)"
-    elif field.type != "bigint":
-        broken["malformed"] = f"({raw} <> '' AND {value} IS NULL AND NOT {_well_formed(field)})"
-        broken["width"] = f"({value} IS NULL AND {_well_formed(field)})"
-    if field.bounds:
-        broken["range"] = f"(NOT {value} {field.bounds})"
+        broken["width"] = F.char_length(value) > field.width
+    if field.maximum is not None:
+        broken["range"] = ~value.between(field.minimum, field.maximum)
+    elif field.minimum is not None:
+        broken["range"] = value < field.minimum
     if field.allowed:
-        broken["list"] = f"(NOT {one_of(value, field.allowed)})"
+        broken["list"] = ~value.isin(*field.allowed)
     return broken
 
 
-def _well_formed(field: Field) -> str:
-    return rf"{field.source} RLIKE r'\A{_TEMPORAL_SHAPES.get(field.type, _NUMBER)}\z'"
+@cache
+def _well_formed(field: Field) -> Column:
+    return F.col(field.source).rlike(rf"\A{_TEMPORAL_SHAPES.get(field.type, _NUMBER)}\z")

@@ -5,36 +5,43 @@ from __future__ import annotations
 from collections.abc import Mapping
 from decimal import Decimal
 
-from tripledger.schema import TIERS
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripledger.functions.logic import first_true
+from tripledger.schema import BOOKINGS, CLIENTS, TIERS
 
 # The largest balance that a wallet can hold.
 WALLET_CAP = Decimal("999.99")
 # The yearly spend that a client must exceed to earn each tier above the lowest.
 TIER_THRESHOLDS = {"PLUS": 5000, "ELITE": 10000}
+LOWEST_TIER = TIERS[0]
+# The type of every sum of money in a report.
+AMOUNT = "decimal(18,2)"
 
 
-def cashback(price: str = "price", percent: str = "cashback_pct") -> str:
+def cashback(price: Column, percent: Column) -> Column:
     """One booking's cashback, rounded half up to cents; null if the price or the rate is."""
-    return f"CAST(round({price} * {percent} * 0.01, 2) AS decimal(8,2))"
+    rate = percent.cast("decimal(3,0)") * Decimal("0.01")
+    return F.round(price * rate, 2).cast(BOOKINGS["price"].type)
 
 
-def capped(balance: str, cap: Decimal = WALLET_CAP) -> str:
+def capped(balance: Column, cap: Decimal = WALLET_CAP) -> Column:
     """A balance as the wallet holds it. Unlike ``least``, this keeps an unknown balance null."""
-    return f"CAST(CASE WHEN {balance} > {cap} THEN {cap} ELSE {balance} END AS decimal(5,2))"
+    return F.when(balance > cap, cap).otherwise(balance).cast(CLIENTS["wallet"].type)
 
 
-def strict_sum(term: str) -> str:
-    """A sum that is unknown as soon as one of its terms is."""
-    return f"CASE WHEN count({term}) = count(*) THEN sum({term}) END"
+def strict_sum(term: Column | str) -> Column:
+    """An aggregate sum that is unknown as soon as one of its terms is."""
+    return F.when(F.count(term) == F.count("*"), F.sum(term))
 
 
-def amount(total: str) -> str:
+def amount(total: Column | str) -> Column:
     """A total in the type that reports use, with 0.00 for none."""
-    return f"CAST(coalesce({total}, 0) AS decimal(18,2))"
+    return F.coalesce(total, F.lit(0)).cast(AMOUNT)
 
 
-def earned_tier(spend: str, thresholds: Mapping[str, int] = TIER_THRESHOLDS) -> str:
+def earned_tier(spend: Column, thresholds: Mapping[str, int] = TIER_THRESHOLDS) -> Column:
     """The tier that a yearly spend earns. Thresholds are strict, and null earns the lowest."""
     highest_first = sorted(thresholds, key=thresholds.get, reverse=True)
-    branches = " ".join(f"WHEN {spend} > {thresholds[tier]} THEN '{tier}'" for tier in highest_first)
-    return f"CASE {branches} ELSE '{TIERS[0]}' END"
+    return F.coalesce(first_true({tier: spend > thresholds[tier] for tier in highest_first}), F.lit(LOWEST_TIER))

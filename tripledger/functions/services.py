@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripledger.functions.logic import sum_of
 from tripledger.schema import KINDS
 
 KIND_BITS = {kind: 1 << position for position, kind in enumerate(KINDS)}
@@ -13,16 +17,16 @@ def mask_of(letters: str) -> int:
     return sum(KIND_BITS[letter] for letter in letters)
 
 
-def kind_mask(letters: str) -> str:
+def kind_mask(letters: Column) -> Column:
     """The mask of a column of kind letters; 0 for null."""
-    return "(" + " + ".join(f"if(contains({letters}, '{kind}'), {bit}, 0)" for kind, bit in KIND_BITS.items()) + ")"
+    return sum_of(F.when(letters.contains(kind), bit).otherwise(0) for kind, bit in KIND_BITS.items())
 
 
-def kind_letters(mask: str) -> str:
-    """The letters of a mask column in their usual order; empty for 0 and null."""
-    return "concat(" + ", ".join(f"if({mask} & {bit} > 0, '{kind}', '')" for kind, bit in KIND_BITS.items()) + ")"
+def kind_letters(mask: Column) -> Column:
+    """The letters of a mask in their usual order; empty for 0 and null."""
+    return F.concat_ws("", *(F.when(overlaps(mask, bit), kind) for kind, bit in KIND_BITS.items()))
 
 
-def can_serve(services: str = "services", kind: str = "kind") -> str:
-    """Whether a provider may take a detail row of that kind. Unknown services are no objection."""
-    return f"coalesce(contains({services}, {kind}), true)"
+def overlaps(mask: Column, other: Column | int) -> Column:
+    """Whether two masks have a kind in common."""
+    return mask.bitwiseAND(other) != 0

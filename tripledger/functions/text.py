@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Lower-case Latin letters that are a plain letter plus accents, and that plain letter.
 _UNACCENTED = {
@@ -12,8 +16,13 @@ _UNACCENTED = {
 }
 
 
-def plain_words(text: str) -> str:
+def plain_words(text: Column | str) -> Column:
     """The words of a text in lower case without accents, one space apart. Hyphens stay in words."""
-    folded = f"translate(lower({text}), '{''.join(_UNACCENTED)}', '{''.join(_UNACCENTED.values())}')"
-    unmarked = rf"regexp_replace({folded}, r'\p{{InCombiningDiacriticalMarks}}', '')"
-    return rf"trim(regexp_replace({unmarked}, r'[^\p{{L}}\p{{M}}\p{{N}}-]+', ' '))"
+    folded = F.translate(F.lower(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    unmarked = F.regexp_replace(folded, r"[̀-ͯ]", "")
+    return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}-]+", " "))
+
+
+def mailbox(email: Column | str) -> Column:
+    """A mail address without outer spaces and with A to Z in lower case. Other letters keep their case."""
+    return F.translate(F.trim(email), ascii_uppercase, ascii_lowercase)

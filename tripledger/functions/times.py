@@ -4,22 +4,30 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def wall_clock(moment: date) -> str:
+
+def wall_clock(moment: date) -> Column:
     """A literal for a naive datetime, or for midnight of a date."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def booked_before(moment: date) -> Column:
+    """Whether a booking was made before ``moment``."""
+    return F.col("booked_at") < wall_clock(moment)
 
 
-def booked_since_new_year(as_of: date) -> str:
-    """Bookings that count towards a tier. There is no upper bound, so future ones count too."""
-    return f"booked_at >= {wall_clock(date(as_of.year, 1, 1))}"
+def booked_since_new_year(as_of: date) -> Column:
+    """Whether a booking counts towards a tier. There is no upper bound, so future ones count too."""
+    return ~booked_before(date(as_of.year, 1, 1))
 
 
-def month_start(moment: str = "booked_at") -> str:
+def month_start(moment: str) -> Column:
     """The first day of the month, as a date."""
-    return f"trunc(date({moment}), 'month')"
+    return F.trunc(F.col(moment).cast("date"), "month")
 
 
-def month_number(moment: str = "booked_at") -> str:
-    """Months since January of the year 0, so that consecutive months differ by one."""
-    return f"(year({moment}) * 12 + month({moment}) - 1)"
+def months_since(start: date, moment: str) -> Column:
+    """Calendar months from the month of ``start`` to that of a column; negative before it."""
+    return (F.year(moment) - start.year) * 12 + F.month(moment) - start.month

@@ -84,7 +84,7 @@ def walk_trips(batches: Iterator[pa.RecordBatch], test_capability: bool) -> Iter
         if answers:
             rows, capable, before, after, sells = zip(*answers, strict=True)
             yield (
-                batch.select(["trip_id", "turn", "booking_id", "is_copy"])
+                batch.select(["turn", "booking_id", "is_copy"])
                 .take(pa.array(rows, pa.int64()))
                 .append_column("capable", pa.array(capable, pa.bool_()))
                 .append_column("provider_before", pa.array(before, pa.int64()))

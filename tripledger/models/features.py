@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
@@ -20,17 +20,17 @@ def described_bookings(db: Database) -> DataFrame:
     return materialize(
         db["bookings"]
         .join(booking_kinds(db), "booking_id", "left")
-        .join(db["providers"], "provider_id", "left")
-        .selectExpr(*BOOKINGS.columns, "coalesce(kinds, 0) AS kinds", f"{kind_mask('services')} AS sells")
+        .join(db["providers"].withColumn("sells", kind_mask(F.col("services"))), "provider_id", "left")
+        .select(*BOOKINGS.columns, "kinds", "sells")
+        .fillna(0, ["kinds", "sells"])
     )
 
 
-def one_hot(expression: str, values: Iterable[int]) -> list[str]:
+def one_hot(category: Column, values: Iterable[int]) -> list[Column]:
     """One indicator per value."""
-    return [f"{expression} = {value}" for value in values]
+    return [(category == value).cast("double") for value in values]
 
 
-def with_features(rows: DataFrame, features: Iterable[str]) -> DataFrame:
-    """Add the vector ``features`` for MLlib. A null counts as 0."""
-    numbers = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({numbers})")))
+def with_features(rows: DataFrame, features: Iterable[Column | str]) -> DataFrame:
+    """Add the vector ``features`` for MLlib, from numbers that are never null."""
+    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))

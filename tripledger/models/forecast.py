@@ -3,6 +3,8 @@
 Most providers have too few bookings a month to show a season or a trend of their own. So the
 agency's total is forecast first, from its season and growth, and is then shared out by each
 provider's recent share of revenue. Only the agency's monthly totals are collected.
+
+Months are counted from the first one to forecast, so those of the history are negative.
 """
 
 from __future__ import annotations
@@ -11,11 +13,12 @@ from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
+from tripledger.frames import stacked
 from tripledger.functions.money import amount
-from tripledger.functions.times import month_number, wall_clock
+from tripledger.functions.times import months_since
 
 HISTORY_YEARS = 4
 # Each year further back counts this much of the one after it.
@@ -30,30 +33,35 @@ def forecast_monthly_revenue(db: Database, start: date, n_months: int = 9) -> Da
 
     The providers are those with a booking in the twelve months before.
     """
-    start = start.replace(day=1)
+    ahead, price = F.col("ahead"), F.col("price")
     bookings = (
         db["bookings"]
-        .where(f"provider_id IS NOT NULL AND booked_at >= {wall_clock(start.replace(year=start.year - HISTORY_YEARS))}")
-        .selectExpr("provider_id", "price", f"{month_number()} - {start.year * 12 + start.month - 1} AS ahead")
+        .withColumn("ahead", months_since(start, "booked_at"))
+        .where(F.isnotnull("provider_id") & (ahead >= -12 * HISTORY_YEARS))
     )
-    history = bookings.where("ahead < 0")
-    ceiling = history.selectExpr(f"percentile_approx(double(price), {_PRICE_PERCENTILE})").first()[0] or 0.0
-    counted = f"least(coalesce(double(price), 0), {ceiling}D)"
-    totals = Counter(dict(history.groupBy("ahead").agg(*exprs(f"sum({counted})")).collect()))
+    history = bookings.where(ahead < 0)
+    (ceiling,) = history.agg(F.percentile_approx(price.cast("double"), _PRICE_PERCENTILE)).first()
+    counted = F.least(F.zeroifnull(price).cast("double"), F.lit(ceiling or 0.0))
+    totals = Counter(dict(history.groupBy(ahead).agg(F.sum(counted)).collect()))
 
     weighted_total = sum(revenue * _DECAY ** _years_back(month) for month, revenue in totals.items()) or 1.0
-    per_provider = bookings.groupBy("provider_id").agg(
-        *exprs(
-            "any(ahead BETWEEN -12 AND -1) AS is_active",
-            f"sum(if(ahead < 0, {counted} * pow({_DECAY}, (-ahead - 1) DIV 12), 0)) / {weighted_total}D AS share",
-            *(f"sum(if(ahead = {month}, price, NULL)) AS actual_{month}" for month in range(n_months)),
-        )
+    weighted = F.when(ahead < 0, counted * _DECAY ** F.floor((-ahead - 1) / 12))
+    providers = bookings.groupBy("provider_id").agg(
+        F.bool_or(ahead.between(-12, -1)).alias("is_active"),
+        (F.sum(weighted) / weighted_total).alias("share"),
+        *(F.sum(F.when(ahead == month, price)).alias(f"actual_{month}") for month in range(n_months)),
     )
-    months = ", ".join(
-        f"add_months(DATE '{start}', {month}), {amount(f'actual_{month}')}, share * {_agency_forecast(totals, month)}D"
-        for month in range(n_months)
+    months = ((F.lit(month), f"actual_{month}", F.lit(_agency_forecast(totals, month))) for month in range(n_months))
+    return (
+        providers.where("is_active")
+        .select("provider_id", "share", stacked(["ahead", "actual", "agency_total"], *months))
+        .select(
+            "provider_id",
+            F.add_months(F.lit(start.replace(day=1).isoformat()), ahead).alias("month"),
+            amount("actual").alias("actual"),
+            (F.col("share") * F.col("agency_total")).alias("forecast"),
+        )
     )
-    return per_provider.where("is_active").selectExpr("provider_id", f"stack({n_months}, {months}) AS (month, actual, forecast)")
 
 
 def _years_back(month: int) -> int:
@@ -63,7 +71,10 @@ def _years_back(month: int) -> int:
 
 def _agency_forecast(totals: Counter, month: int) -> float:
     """Last year's total, grown at half the last growth rate, times the calendar month's usual share."""
-    last, before = (sum(v for past, v in totals.items() if _years_back(past) == back) for back in (0, 1))
+    by_year = Counter()
+    for past, revenue in totals.items():
+        by_year[_years_back(past)] += revenue
+    last, before = by_year[0], by_year[1]
     if not last:
         return 0.0
     low, high = _GROWTH_LIMITS

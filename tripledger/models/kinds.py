@@ -10,77 +10,97 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
+from tripledger.frames import constants
+from tripledger.functions.logic import choose
 from tripledger.functions.services import ALL_KINDS, KIND_BITS, kind_letters
-from tripledger.functions.times import wall_clock
+from tripledger.functions.times import booked_before
 from tripledger.models.features import described_bookings
 from tripledger.schema import KINDS
 from tripledger.sources.scratch import materialize
 
 # How many bookings' worth of belief a provider inherits from others with the same services.
 _PRIOR_BOOKINGS = 10
+# Before any booking is seen, a kind that a provider does not sell counts this much of one that it does.
+_UNSOLD_WEIGHT = 0.1
 _MIN_VARIANCE = 0.01
 
+# Training figures by kind and service mask. A kind's figures over all services are under the mask None.
+KindFigures = dict[tuple[str, int | None], Row]
+
 
 def infer_booking_kind(db: Database, test_from: date) -> DataFrame:
     """A ``predicted_kind`` for bookings without details, and for held-out ones from ``test_from`` on.
 
     Bookings that have rows of several kinds are left out.
     """
-    bookings = (
-        described_bookings(db)
-        .where("bit_count(kinds) <= 1")
-        .selectExpr(
-            "*",
-            f"nullif({kind_letters('kinds')}, '') AS actual_kind",
-            "ln(price) AS log_price",
-            "coalesce(ln(coalesce(adults, 2) + coalesce(children, 0) / 2), 0) AS party",
-            f"kinds > 0 AND booked_at < {wall_clock(test_from)} AS is_training",
-        )
-    )
-    training = bookings.where("is_training")
-    residuals, shares = _fit_kinds(training)
-    own_residual = "CASE actual_kind " + " ".join(f"WHEN '{kind}' THEN {residuals[kind]}" for kind in KINDS) + " END"
-    providers = materialize(
-        training.selectExpr("*", f"{own_residual} AS residual")
-        .groupBy("provider_id")
-        .agg(
-            *exprs(*(f"count_if(actual_kind = '{kind}') AS n_{kind}" for kind in KINDS)),
-            *exprs("sum(residual) / (count(residual) + 1) AS level", "var_samp(residual) AS own_variance"),
-        )
-    )
-    variance = providers.agg(F.expr(f"greatest(coalesce(avg(own_variance), 1), {_MIN_VARIANCE})")).scalar()
-    scores = ", ".join(
-        f"struct(ln(coalesce(n_{kind}, 0) + {_PRIOR_BOOKINGS} * {shares[kind]})"
-        f" - coalesce(pow({residuals[kind]} - coalesce(level, 0), 2) / (2 * variance), 0) AS score, '{kind}' AS kind)"
-        for kind in KINDS
-    )
+    kinds = F.col("kinds")
+    inputs = {
+        "actual_kind": F.when(kinds > 0, kind_letters(kinds)),
+        "log_price": F.ln("price"),
+        # A child counts half, and a party of unknown size as a couple.
+        "party": F.zeroifnull(F.ln(F.coalesce("adults", F.lit(2)) + F.zeroifnull("children") / 2)),
+    }
+    bookings = described_bookings(db).where(F.bit_count(kinds) <= 1).withColumns(inputs)
+    is_training = (kinds > 0) & booked_before(test_from)
+
+    figures = _kind_figures(bookings.where(is_training))
+    residuals = {kind: _price_residual(figures.get((kind, None))) for kind in KINDS}
+    providers = _provider_figures(bookings.where(is_training), residuals)
+    variance = F.greatest(F.coalesce(F.avg("own_variance"), F.lit(1)), F.lit(_MIN_VARIANCE))
+
+    def scored(kind: str) -> Column:
+        prior = F.zeroifnull(f"n_{kind}") + _PRIOR_BOOKINGS * _share_under_services(kind, figures)
+        misfit = (residuals[kind] - F.zeroifnull("level")) ** 2 / (2 * F.col("variance"))
+        return F.struct((F.ln(prior) - F.zeroifnull(misfit)).alias("score"), *constants(kind=kind))
+
     return (
-        bookings.where("NOT is_training")
+        bookings.where(~is_training)
         .join(providers, "provider_id", "left")
-        .withColumn("variance", variance)
-        .selectExpr("booking_id", "actual_kind", f"greatest({scores}).kind AS predicted_kind")
+        .withColumn("variance", providers.agg(variance).scalar())
+        .select("booking_id", "actual_kind", F.greatest(*map(scored, KINDS))["kind"].alias("predicted_kind"))
     )
 
 
-def _fit_kinds(training: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
-    """Per kind, expressions for a booking's price residual and for the kind's share under its services."""
-    fitted = exprs("count(*) AS n", "regr_slope(log_price, party) AS slope", "avg(log_price) AS price", "avg(party) AS party")
-    # At most one row per kind and service mask, and one per kind.
-    cells = training.rollup("actual_kind", "sells").agg(*fitted).collect()
-    counts = Counter({(cell.actual_kind, cell.sells): cell.n for cell in cells})
-    residuals = dict.fromkeys(KINDS, "log_price")
-    for cell in cells:
-        if cell.actual_kind and cell.sells is None and cell.price is not None:
-            residuals[cell.actual_kind] = f"(log_price - {cell.price}D - {cell.slope or 0}D * (party - {cell.party}D))"
+def _kind_figures(training: DataFrame) -> KindFigures:
+    """Counts, and the line of log price over party size. Three kinds and eight masks bound the result."""
+    figures = training.rollup("actual_kind", "sells").agg(
+        F.count("*").alias("n_bookings"),
+        F.avg("log_price").alias("mean_price"),
+        F.avg("party").alias("mean_party"),
+        F.zeroifnull(F.regr_slope("log_price", "party")).alias("slope"),
+    )
+    return {(row.actual_kind, row.sells): row for row in figures.collect()}
+
+
+def _price_residual(line: Row | None) -> Column:
+    """How far a booking's log price lies above what a kind costs for its party."""
+    if line is None or line.mean_price is None:
+        return F.col("log_price")
+    return F.col("log_price") - line.mean_price - line.slope * (F.col("party") - line.mean_party)
+
 
-    def share(kind: str, sells: int) -> float:
-        weights = {other: counts[other, sells] + (1 if sells & bit else 0.1) for other, bit in KIND_BITS.items()}
-        return weights[kind] / sum(weights.values())
+def _share_under_services(kind: str, figures: KindFigures) -> Column:
+    """The share of a kind among the bookings of providers that sell what a booking's provider ``sells``."""
+    counts = Counter({cell: row.n_bookings for cell, row in figures.items()})
+    shares = []
+    for sells in range(ALL_KINDS + 1):
+        weights = {k: counts[k, sells] + (1 if sells & bit else _UNSOLD_WEIGHT) for k, bit in KIND_BITS.items()}
+        shares.append(weights[kind] / sum(weights.values()))
+    return F.lit(shares)[F.col("sells")]
 
-    tables = {kind: ", ".join(f"{share(kind, sells)}D" for sells in range(ALL_KINDS + 1)) for kind in KINDS}
-    return residuals, {kind: f"array({tables[kind]})[sells]" for kind in KINDS}
+
+def _provider_figures(training: DataFrame, residuals: dict[str, Column]) -> DataFrame:
+    """Per provider: its bookings of each kind, its price ``level`` and its ``own_variance`` around that."""
+    return materialize(
+        training.withColumn("residual", choose(F.col("actual_kind"), residuals))
+        .groupBy("provider_id")
+        .agg(
+            *(F.count_if(F.col("kinds") == bit).alias(f"n_{kind}") for kind, bit in KIND_BITS.items()),
+            (F.sum("residual") / (F.count("residual") + 1)).alias("level"),
+            F.var_samp("residual").alias("own_variance"),
+        )
+    )

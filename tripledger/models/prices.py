@@ -1,8 +1,10 @@
 """What a booking should cost: for filling in missing prices and for spotting implausible ones.
 
-Prices are multiplicative, so the model works on their logarithm. A linear regression, solved in one
-pass, learns the effects of kind, party size and month. Each provider's own level is the mean of its
-residuals, shrunk towards zero; those levels stay in a table and are joined, however many there are.
+Prices are multiplicative, so the model works on their logarithm. A linear regression learns the
+effects of kind, party size and month. These inputs take few values, so the bookings are first
+averaged per *profile* of equal inputs, and least squares on those weighted means has the same
+solution as on all bookings. Each provider's own level is the mean of its residuals, shrunk
+towards zero; those levels stay in a table and are joined, however many there are.
 """
 
 from __future__ import annotations
@@ -10,27 +12,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
+from tripledger.functions.logic import first_true
 from tripledger.functions.services import ALL_KINDS
-from tripledger.functions.times import wall_clock
+from tripledger.functions.times import booked_before
 from tripledger.models.features import described_bookings, one_hot, with_features
-from tripledger.operators.skew import per_key
 from tripledger.sources.scratch import materialize
 
-_MASKS = range(1, ALL_KINDS + 1)
-_FEATURES = (
-    *one_hot("kinds", _MASKS),
-    *one_hot("if(kinds = 0, sells, 0)", _MASKS),
-    *one_hot("month(booked_at)", range(2, 13)),
-    "ln(adults)",
-    "ln(1 + try_divide(children, adults))",
-    "adults IS NULL",
-    "children IS NULL",
-)
+# Stands for a head count that is not known.
+_UNKNOWN = -1
 # A provider's level is judged as if it also had this many perfectly ordinary bookings.
 _PRIOR_BOOKINGS = 1.0
 # No booking pulls its provider's level by more than this, in log units, so slips do little harm.
@@ -41,27 +34,38 @@ _NORMAL_MAD = 0.6745
 _MIN_SPREAD = 0.1
 
 
-def with_expected_price(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``expected_price``, learned from ``training``. Both come from ``described_bookings``."""
-    examples = with_features(training.where("price > 0"), _FEATURES).selectExpr("*", "ln(price) AS label")
-    if examples.isEmpty():
-        return rows.selectExpr("*", "0D AS expected_price")
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-    pull = f"greatest(-{_MAX_PULL}, least({_MAX_PULL}, label - prediction))"
-    levels = per_key(model.transform(examples), ["provider_id"], f"sum({pull}) / (count(*) + {_PRIOR_BOOKINGS}) AS level")
-    return (
-        model.transform(with_features(rows, _FEATURES))
-        .join(levels, "provider_id", "left")
-        .selectExpr(*rows.columns, "exp(prediction + coalesce(level, 0)) AS expected_price")
-    )
+def with_expected_price(bookings: DataFrame, is_training: Column) -> DataFrame:
+    """Add ``expected_price`` to ``described_bookings``, learned from the prices of the training rows."""
+    profile = {
+        "mix": F.col("kinds"),
+        "likely_mix": F.when(F.col("kinds") == 0, F.col("sells")).otherwise(0),
+        "month": F.month("booked_at"),
+        "n_adults": F.coalesce("adults", F.lit(_UNKNOWN)),
+        "n_children": F.coalesce("children", F.lit(_UNKNOWN)),
+    }
+    # The logarithm of a zero price is null, which keeps it out of the training too.
+    rows = bookings.withColumns({**profile, "label": F.when(is_training, F.ln("price"))})
+    profiles = materialize(rows.groupBy(*profile).agg(F.count("label").alias("weight"), F.avg("label").alias("label")))
+    if profiles.where("weight > 0").isEmpty():
+        return bookings.withColumn("expected_price", F.lit(0.0))
+
+    rows = rows.join(materialize(_predict(profiles).select(*profile, "prediction")), list(profile))
+    pull = F.greatest(F.lit(-_MAX_PULL), F.least(F.lit(_MAX_PULL), F.col("label") - F.col("prediction")))
+    level = F.sum(pull) / (F.count("*") + _PRIOR_BOOKINGS)
+    levels = materialize(rows.where(F.isnotnull("label")).groupBy("provider_id").agg(level.alias("level")))
+    expected = F.exp(F.col("prediction") + F.zeroifnull("level"))
+    return rows.join(levels, "provider_id", "left").select(*bookings.columns, expected.alias("expected_price"))
 
 
 def estimate_missing_prices(db: Database, test_from: date) -> DataFrame:
     """Estimates for unpriced bookings, and for the bookings from ``test_from`` on, which are held out."""
-    bookings = described_bookings(db)
-    is_test = f"booked_at >= {wall_clock(test_from)}"
-    scored = with_expected_price(bookings.where(f"price IS NULL OR {is_test}"), bookings.where(f"NOT {is_test}"))
-    return scored.selectExpr("booking_id", "if(price IS NULL, 'missing', 'test') AS role", "price", "expected_price AS estimate")
+    is_training, is_missing = booked_before(test_from), F.isnull("price")
+    role = F.when(is_missing, "missing").otherwise("test")
+    return (
+        with_expected_price(described_bookings(db), is_training)
+        .where(is_missing | ~is_training)
+        .select("booking_id", role.alias("role"), "price", F.col("expected_price").alias("estimate"))
+    )
 
 
 def flag_unusual_bookings(db: Database, threshold: float = 5.0) -> DataFrame:
@@ -71,36 +75,52 @@ def flag_unusual_bookings(db: Database, threshold: float = 5.0) -> DataFrame:
     accordingly is a group and passes. One that pays as a small party would has a slip in its head
     count, and without a price the size of the party is all there is to score.
     """
-    bookings = described_bookings(db)
-    measured = materialize(
-        with_expected_price(bookings, bookings).selectExpr(
-            "*",
-            "ln((price + 0.01) / (expected_price + 0.01)) AS price_gap",
-            "ln(coalesce(adults, 1) + coalesce(children, 0)) AS party",
-            "bit_count(kinds) = 1 AS has_one_kind",
-        )
+    measured = with_expected_price(described_bookings(db), is_training=F.lit(True)).withColumns(
+        {
+            "price_gap": F.ln((F.col("price") + 0.01) / (F.col("expected_price") + 0.01)),
+            "party": F.ln(F.coalesce("adults", F.lit(1)) + F.zeroifnull("children")),
+            "has_one_kind": F.bit_count("kinds") == 1,
+        }
     )
     # Prices are less predictable where the kind is unclear. This table has two rows at most.
+    typical_gap = F.percentile_approx(F.abs("price_gap"), 0.5, 1000) / _NORMAL_MAD
     norms = measured.groupBy("has_one_kind").agg(
-        *exprs(
-            f"greatest(percentile_approx(abs(price_gap), 0.5, 1000) / {_NORMAL_MAD}, {_MIN_SPREAD}) AS price_spread",
-            "avg(party) AS usual_party",
-            f"greatest(stddev_pop(party), {_MIN_SPREAD}) AS party_spread",
-        )
+        F.greatest(typical_gap, F.lit(_MIN_SPREAD)).alias("price_spread"),
+        F.avg("party").alias("usual_party"),
+        F.greatest(F.stddev_pop("party"), F.lit(_MIN_SPREAD)).alias("party_spread"),
+    )
+    party_score = F.greatest(F.col("party") - F.col("usual_party"), F.lit(0)) / F.col("party_spread")
+    score = F.coalesce(F.abs("price_gap") / F.col("price_spread"), party_score)
+    reason = first_true(
+        {
+            "zero_price": F.col("price") == 0,
+            "price_too_high": F.col("price_gap") > 0,
+            "head_count": party_score >= threshold,
+            "price_too_low": F.lit(True),
+        }
     )
-    reason = f"""CASE WHEN score < {threshold} THEN NULL WHEN price = 0 THEN 'zero_price'
-                      WHEN price_gap > 0 THEN 'price_too_high' WHEN party_score >= {threshold} THEN 'head_count'
-                      ELSE 'price_too_low' END"""
+    verdict = {"score": score, "flagged": score >= threshold, "reason": F.when(score >= threshold, reason)}
     return (
         measured.join(F.broadcast(norms), "has_one_kind")
-        .selectExpr("*", "greatest(party - usual_party, 0) / party_spread AS party_score")
-        .selectExpr("*", "coalesce(abs(price_gap) / price_spread, party_score) AS score")
+        .withColumns(verdict)
         .join(db["trips"], "trip_id", "left")
-        .selectExpr(
-            *("booking_id", "client_id", "provider_id", "price", "adults", "children"),
-            "round(expected_price, 2) AS expected_price",
-            "round(score, 3) AS score",
-            f"score >= {threshold} AS flagged",
-            f"{reason} AS reason",
-        )
+        .select("booking_id", "client_id", "provider_id", "price", "adults", "children", "expected_price", *verdict)
     )
+
+
+def _predict(profiles: DataFrame) -> DataFrame:
+    """Add each profile's ``prediction`` of the log price, also for those without training rows."""
+    adults, children = F.col("n_adults"), F.col("n_children")
+    masks = range(1, ALL_KINDS + 1)
+    features = [
+        *one_hot(F.col("mix"), masks),
+        *one_hot(F.col("likely_mix"), masks),
+        *one_hot(F.col("month"), range(2, 13)),
+        *one_hot(adults, [_UNKNOWN]),
+        *one_hot(children, [_UNKNOWN]),
+        F.when(adults > 0, F.ln(adults)).otherwise(0),
+        F.when((adults > 0) & (children > 0), F.log1p(children / adults)).otherwise(0),
+    ]
+    examples = with_features(profiles, features)
+    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(examples.where("weight > 0"))
+    return model.transform(examples)

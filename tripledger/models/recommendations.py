@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
-from tripledger.functions.times import wall_clock
+from tripledger.frames import stacked
+from tripledger.functions.times import booked_before
 from tripledger.operators.components import with_component
 from tripledger.operators.ordered import OrderedGroups
 from tripledger.operators.skew import per_key
@@ -31,69 +32,85 @@ from tripledger.sources.scratch import materialize
 # Two providers belong together if they share trips this many times more often than by chance.
 _MIN_LIFT = 3
 # The name of the ranking of all providers, beside those of the destinations.
-_EVERYWHERE = "everywhere"
+_EVERYWHERE = "all"
+# A client who knows very many providers reads a ranking in pages of this length, in different tasks.
+_PAGE = 10_000
 
 
 def recommend_providers(db: Database, train_before: date, n: int = 5) -> DataFrame:
     """For each client with bookings before ``train_before``, ``n`` new providers by ``position``."""
     uses = materialize(
         owned_bookings(db)
-        .where(f"provider_id IS NOT NULL AND booked_at < {wall_clock(train_before)}")
+        .where(F.isnotnull("provider_id") & booked_before(train_before))
         .select("client_id", "trip_id", "provider_id")
         .distinct()
     )
-    providers = materialize(uses.groupBy("provider_id").agg(*exprs("count(*) AS n_trips")))
-    located = with_component(providers, "provider_id", _closest_partners(uses, providers))
-    listed = located.selectExpr(
-        "provider_id", "n_trips", "-n_trips AS fewer", f"explode(array(string(component), '{_EVERYWHERE}')) AS ranking"
-    )
-    rankings = materialize(
-        OrderedGroups.of(materialize(listed), "ranking", ["fewer", "provider_id"]).so_far(place=("sum", "1")).rows
-    )
-    best_first = "row_number() OVER (PARTITION BY client_id ORDER BY score DESC, provider_id)"
+    rankings = _rankings(uses)
+    depth, page_start = F.col("n_known") + n, F.col("page_start")
+    best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "provider_id")
     return (
         _habits(uses, rankings)
-        .selectExpr("client_id", "ranking", "weight", f"explode(sequence(1L, n_known + {n})) AS place")
+        .withColumn("page_start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
+        .repartition("client_id", "ranking", "page_start")
+        .withColumn("place", F.explode(F.sequence(page_start, F.least(page_start + _PAGE - 1, depth))))
         .join(rankings, ["ranking", "place"])
         .groupBy("client_id", "provider_id")
-        .agg(*exprs("max(weight * n_trips) AS score"))
+        .agg(F.max(F.col("weight") * F.col("n_trips")).alias("score"))
         .join(uses, ["client_id", "provider_id"], "left_anti")
-        .selectExpr("client_id", f"{best_first} AS position", "provider_id")
-        .where(f"position <= {n}")
+        .select("client_id", F.row_number().over(best_first).alias("position"), "provider_id")
+        .where(F.col("position") <= n)
+    )
+
+
+def _rankings(uses: DataFrame) -> DataFrame:
+    """Each provider's ``n_trips``, and its ``place`` in the overall ``ranking`` and in its destination's."""
+    providers = materialize(uses.groupBy("provider_id").agg(F.count("*").alias("n_trips")))
+    listed = with_component(providers, "provider_id", _closest_partners(uses, providers)).select(
+        F.explode(F.array(F.col("component").cast("string"), F.lit(_EVERYWHERE))).alias("ranking"),
+        (-F.col("n_trips")).alias("fewer_trips"),
+        *providers.columns,
     )
+    ranked = OrderedGroups.of(materialize(listed), "ranking", ["fewer_trips", "provider_id"])
+    return materialize(ranked.so_far(place=(F.sum, F.lit(1))).rows.drop("fewer_trips"))
 
 
 def _closest_partners(uses: DataFrame, providers: DataFrame) -> DataFrame:
     """An edge from each provider ``a`` to its closest partner ``b``.
 
     A trip is not expanded into all its pairs. One of its providers, chosen by hash, is paired with
-    the others, which samples shared trips at a cost linear in the bookings.
+    each of the others, so every booking takes part at a cost that is linear in the bookings.
     """
-    trips = materialize(uses.groupBy("trip_id").agg(*exprs("min_by(provider_id, xxhash64(trip_id, provider_id)) AS hub")))
+    hub = F.min_by("provider_id", F.xxhash64("trip_id", "provider_id"))
+    trips = materialize(uses.groupBy("trip_id").agg(hub.alias("hub")))
+    shared = F.col("count")
+    lift = shared / F.col("trips_a") / F.col("trips_b") * trips.count()
     return (
         uses.join(trips, "trip_id")
         .where("provider_id <> hub")
-        .selectExpr("stack(2, provider_id, hub, hub, provider_id) AS (a, b)")
+        .select(stacked(["a", "b"], ("provider_id", "hub"), ("hub", "provider_id")))
         .groupBy("a", "b")
-        .agg(*exprs("count(*) AS shared"))
-        .join(providers.selectExpr("provider_id AS a", "n_trips AS trips_a"), "a")
-        .join(providers.selectExpr("provider_id AS b", "n_trips AS trips_b"), "b")
-        .where(f"shared / trips_a / trips_b * {trips.count()} >= {_MIN_LIFT}")
+        .count()
+        .join(providers.toDF("a", "trips_a"), "a")
+        .join(providers.toDF("b", "trips_b"), "b")
+        .where(lift >= _MIN_LIFT)
         .groupBy("a")
-        .agg(*exprs("max(struct(shared / sqrt(trips_b), b)).b AS b"))
+        .agg(F.max(F.struct(shared / F.sqrt("trips_b"), "b"))["b"].alias("b"))
     )
 
 
 def _habits(uses: DataFrame, rankings: DataFrame) -> DataFrame:
     """Per client and ranking: ``n_known`` providers, and the ``weight`` that turns trips into a score."""
     visits = materialize(
-        uses.join(rankings, "provider_id")
+        uses.groupBy("client_id", "provider_id")
+        .count()
+        .join(rankings, "provider_id")
         .groupBy("client_id", "ranking")
-        .agg(*exprs("count(*) AS n_uses", "count(DISTINCT provider_id) AS n_known"))
+        .agg(F.sum("count").alias("n_uses"), F.count("*").alias("n_known"))
     )
-    overall = visits.where(f"ranking = '{_EVERYWHERE}'").selectExpr("client_id", "n_uses AS client_uses")
+    overall = visits.where(F.col("ranking") == _EVERYWHERE).select("client_id", F.col("n_uses").alias("client_uses"))
+    weight = F.col("n_uses") / F.col("client_uses") / F.col("ranking_uses")
     return (
         visits.join(overall, "client_id")
-        .join(per_key(rankings, ["ranking"], "sum(n_trips) AS ranking_uses"), "ranking")
-        .selectExpr("client_id", "ranking", "n_known", "n_uses / client_uses / ranking_uses AS weight")
+        .join(per_key(rankings, ["ranking"], F.sum("n_trips").alias("ranking_uses")), "ranking")
+        .select("client_id", "ranking", "n_known", weight.alias("weight"))
     )

@@ -4,154 +4,165 @@ The outcomes are those of offering the rows one at a time in ``seq`` order, but
 out with joins: only the claim on a key depends on other rows of the same table, and the first row
 that passes every other test wins it.
 
-A parent table may carry a ``since`` column, the ``seq`` at which a row came in (null for rows
-that were always there). A child then sees only the parents that arrived before it.
-
 Each screening is stored once, because the accepted rows, the quarantine and the side effects are
 all read from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
+from tripledger.frames import union_all
+from tripledger.functions.conversion import converted
+from tripledger.functions.logic import first_true, is_true
 from tripledger.functions.money import cashback
 from tripledger.operators.consolidation import consolidate
-from tripledger.operators.skew import flag_first_arrivals
-from tripledger.operators.validation import quarantine_rows, rows_for, table_rows, validate, value_of
+from tripledger.operators.lookups import (
+    found,
+    is_small,
+    look_up,
+    look_up_owner,
+    look_up_provider,
+    tables_for,
+    working_set,
+)
+from tripledger.operators.skew import flag_first_arrivals, has_hot_keys
+from tripledger.operators.validation import NO_TARGET, quarantine_rows, rows_for, table_rows, validate, value_of
 from tripledger.schema import (
     BOOKING_FEED,
     BOOKINGS,
-    CLIENTS,
     DETAIL_FEED,
     DETAIL_TABLES,
     MASTER_FEED,
     PLANS,
     PROVIDERS,
     TABLES,
-    TRIPS,
     Feed,
     Table,
 )
 from tripledger.sources.scratch import materialize
 
+ACCEPTED = "accepted"
+
+# Looks up the parents of validated rows. Returns those rows and, by name, the reasons to refuse one.
+ParentCheck = Callable[[DataFrame, Database], tuple[DataFrame, dict[str, Column]]]
+
+
+def is_accepted() -> Column:
+    """Whether a screened row got in."""
+    return F.col("outcome") == ACCEPTED
+
+
+def outcome_of(refusals: dict[str, Column]) -> Column:
+    """The first reason for refusing a row that applies, else 'accepted'."""
+    return F.coalesce(first_true(refusals), F.lit(ACCEPTED))
+
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Screening:
     """Validated feed rows, each with its ``outcome``: 'accepted' or the reason for refusing it."""
 
     feed: Feed
     rows: DataFrame
 
-    def accepted(self, table: Table, *also: str) -> DataFrame:
-        """The rows that ``table`` accepts, typed, followed by the expressions in ``also``."""
-        return table_rows(self.rows.where(f"outcome = 'accepted' AND target = '{table.name}'"), table, *also)
+    def accepted(self, table: Table, *also: Column | str) -> DataFrame:
+        """The rows that ``table`` accepts, typed, followed by the columns in ``also``."""
+        return table_rows(rows_for(self.rows.where(is_accepted()), table), table, *also)
 
     def rejected(self) -> DataFrame:
         """The other rows, raw and with their reasons."""
-        return quarantine_rows(self.rows.where("outcome <> 'accepted'"), self.feed)
+        return quarantine_rows(self.rows.where(~is_accepted()), self.feed, F.col("outcome"))
 
 
-@dataclass(frozen=True)
-class DetailScreening(Screening):
-    """Screened detail rows, and the result of ``consolidate`` for those that got that far."""
-
-    moves: DataFrame
+def screen_master(db: Database, feed_rows: DataFrame, table: Table) -> Screening:
+    """Screen the master feed's rows for one table: plans, clients, providers or trips."""
 
-    def with_providers(self) -> Screening:
-        """Add each accepted row's ``provider_before`` and ``provider_after``."""
-        granted = self.moves.where("capable").select("turn", "provider_before", "provider_after")
-        return Screening(self.feed, self.rows.join(granted, "turn", "left"))
+    def check_parents(rows: DataFrame, stored: Database) -> tuple[DataFrame, dict[str, Column]]:
+        refusals = {}
+        for field in table.foreign_keys:
+            parent = TABLES[field.parent]
+            rows = look_up(rows, stored, parent)
+            refusals[f"unknown_{field.name.removesuffix('_id')}"] = converted(field).isNotNull() & ~found(parent)
+        return rows, refusals
 
+    return Screening(MASTER_FEED, materialize(_screen_keyed(db, rows_for(feed_rows, table), table, check_parents)))
 
-def look_up(rows: DataFrame, db: Database, parent: Table, *columns: str, on: str | None = None) -> DataFrame:
-    """Add expressions over the ``parent`` row whose key is ``on``; they are null without one."""
-    stored = db[parent.name]
-    columns, condition = (f"{parent.key} AS parent_key", *columns), f"{on or parent.key} = parent_key"
-    if "since" in stored.columns:
-        columns, condition = (*columns, "since"), f"{condition} AND (since IS NULL OR since <= seq)"
-    found = stored.selectExpr(*columns)
-    if parent is PLANS:
-        # The key of a plan is one of three listed tiers.
-        found = F.broadcast(found)
-    return rows.join(found, F.expr(condition), "left").drop("parent_key", "since")
 
+def screen_bookings(db: Database, feed_rows: DataFrame) -> Screening:
+    """Screen bookings. Accepted rows get their ``client_id``, ``opening_wallet`` and ``cashback``."""
 
-def look_up_owner(rows: DataFrame, db: Database) -> DataFrame:
-    """Follow ``trip_id`` to the trip, its client and the client's plan, marking each that exists."""
-    rows = look_up(rows, db, TRIPS, "true AS has_trip", "client_id")
-    rows = look_up(rows, db, CLIENTS, "true AS has_client", "wallet AS opening_wallet", "tier")
-    return look_up(rows, db, PLANS, "true AS has_plan", "cashback_pct")
+    def check_parents(rows: DataFrame, stored: Database) -> tuple[DataFrame, dict[str, Column]]:
+        refusals = {"unknown_provider": F.isnotnull("provider_id") & ~found(PROVIDERS), "no_owner": ~found(PLANS)}
+        return look_up_owner(look_up(rows, stored, PROVIDERS), stored).drop("tier"), refusals
 
+    accepted = is_accepted()
+    credit = {
+        "client_id": F.when(accepted, F.col("client_id")),
+        "cashback": F.when(accepted, cashback(value_of(BOOKINGS["price"]), F.col("cashback_pct"))),
+    }
+    screened = _screen_keyed(db, feed_rows, BOOKINGS, check_parents).withColumns(credit).drop("cashback_pct")
+    return Screening(BOOKING_FEED, materialize(screened))
 
-def look_up_provider(rows: DataFrame, db: Database) -> DataFrame:
-    """Follow ``booking_id`` to the booking and its provider, marking each that exists."""
-    rows = look_up(rows, db, BOOKINGS, "true AS has_booking", "trip_id", "provider_id")
-    return look_up(rows, db, PROVIDERS, "true AS has_provider", "services")
 
+def screen_details(db: Database, feed_rows: DataFrame, turn: Column | None = None) -> Screening:
+    """Screen activity, hotel and transport rows, and add the columns of ``judge_details``."""
+    verdicts = judge_details(db, feed_rows, turn).drop("booking_id")
+    rows = validate(_with_turn(feed_rows, turn), *DETAIL_TABLES)
+    return Screening(DETAIL_FEED, materialize(rows.join(verdicts, "turn")))
 
-def first_that_applies(reasons: Mapping[str, str]) -> str:
-    """The name of the first true condition, or null."""
-    return "CASE " + " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in reasons.items()) + " END"
 
+def judge_details(db: Database, feed_rows: DataFrame, turn: Column | None = None) -> DataFrame:
+    """Per detail row its ``turn``, ``booking_id``, ``outcome``, ``provider_before`` and ``provider_after``.
 
-def screen_master(db: Database, feed_rows: DataFrame, table: Table) -> Screening:
-    """Screen the master feed's rows for one table: plans, clients, providers or trips."""
-    rows = validate(rows_for(feed_rows, table), table)
-    columns, refusals = rows.columns, {}
-    for field in table.foreign_keys:
-        thing, value = field.name.removesuffix("_id"), value_of(field)
-        rows = look_up(rows, db, TABLES[field.parent], f"true AS has_{thing}", on=value)
-        refusals[f"unknown_{thing}"] = f"{value} IS NOT NULL AND has_{thing} IS NULL"
-    return Screening(MASTER_FEED, materialize(_claim_keys(rows, db, table, refusals).select(*columns, "outcome")))
+    Rows are taken in the order of the unique expression ``turn``, by default ``seq``. Whether the
+    provider sells a row's kind depends on the moves that earlier rows caused, so that test is part
+    of the consolidation. The providers are null for a refused row. No address is shuffled here.
+    """
+    refusal = first_true(
+        {"invalid": F.col("faults") != "", "no_booking": ~found(BOOKINGS), "no_provider": ~found(PROVIDERS)}
+    )
+    rows = look_up_provider(validate(_with_turn(feed_rows, turn), *DETAIL_TABLES), tables_for(db, feed_rows))
+    located = materialize(
+        rows.select("turn", "kind", "booking_id", "trip_id", "provider_id", "services", refusal.alias("outcome"))
+    )
+    capable = F.col("capable")
+    answered = consolidate(db, located.where(F.isnull("outcome")), test_capability=True).select(
+        "turn",
+        "booking_id",
+        F.when(capable, ACCEPTED).otherwise("not_capable").alias("outcome"),
+        *(F.when(capable, F.col(provider)).alias(provider) for provider in ("provider_before", "provider_after")),
+    )
+    return union_all([answered, located.where(F.isnotnull("outcome")).select("turn", "booking_id", "outcome")])
 
 
-def screen_bookings(db: Database, feed_rows: DataFrame) -> Screening:
-    """Screen bookings. Accepted rows get their ``client_id``, ``opening_wallet`` and ``cashback``."""
-    validated = validate(feed_rows, BOOKINGS)
-    rows = look_up_owner(look_up(validated, db, PROVIDERS, "true AS has_provider"), db)
-    refusals = {
-        "unknown_provider": "provider_id IS NOT NULL AND has_provider IS NULL",
-        "no_owner": "has_plan IS NULL",
-    }
-    screened = _claim_keys(rows, db, BOOKINGS, refusals).selectExpr(
-        *validated.columns,
-        "outcome",
-        "if(outcome = 'accepted', client_id, NULL) AS client_id",
-        "if(outcome = 'accepted', opening_wallet, NULL) AS opening_wallet",
-        f"if(outcome = 'accepted', {cashback(value_of(BOOKINGS['price']))}, NULL) AS cashback",
-    )
-    return Screening(BOOKING_FEED, materialize(screened))
+def screen_strays(feed: Feed, feed_rows: DataFrame, has_target: Column) -> Screening:
+    """Refuse the rows that are meant for no table, so that they reach the quarantine too."""
+    verdict = {"target": F.lit(None).cast("string"), "faults": F.lit(NO_TARGET), "outcome": F.lit("invalid")}
+    return Screening(feed, feed_rows.where(~is_true(has_target)).withColumns(verdict))
 
 
-def screen_details(db: Database, feed_rows: DataFrame, turn: str = "seq") -> DetailScreening:
-    """Screen activity, hotel and transport rows in the order of the unique expression ``turn``.
+def _with_turn(feed_rows: DataFrame, turn: Column | None) -> DataFrame:
+    return feed_rows.withColumn("turn", F.col("seq") if turn is None else turn)
 
-    Whether the provider sells a row's kind depends on the moves that earlier rows caused, so that
-    test is part of the consolidation.
-    """
-    refusal = first_that_applies(
-        {"invalid": "faults <> ''", "no_booking": "has_booking IS NULL", "no_provider": "has_provider IS NULL"}
-    )
-    rows = look_up_provider(validate(feed_rows, *DETAIL_TABLES), db)
-    located = materialize(rows.selectExpr("*", f"{refusal} AS refusal", f"{turn} AS turn"))
-    moves = consolidate(located.where("refusal IS NULL"), db, test_capability=True)
-    incapable = moves.where("NOT capable").selectExpr("turn", "'not_capable' AS verdict")
-    screened = located.join(incapable, "turn", "left").selectExpr(
-        "* EXCEPT (refusal, verdict)", "coalesce(refusal, verdict, 'accepted') AS outcome"
-    )
-    return DetailScreening(DETAIL_FEED, screened, moves)
 
+def _screen_keyed(db: Database, feed_rows: DataFrame, table: Table, check_parents: ParentCheck) -> DataFrame:
+    """Validate rows for a table with a key, and add their ``outcome``.
 
-def _claim_keys(rows: DataFrame, db: Database, table: Table, refusals: Mapping[str, str]) -> DataFrame:
-    """Add ``outcome``. A refused row claims no key, so a later correction of it gets in."""
-    refusal = first_that_applies({"invalid": "faults <> ''", **refusals})
-    rows = flag_first_arrivals(rows.selectExpr("*", f"{refusal} AS refusal"), table.key, "refusal IS NULL")
-    return look_up(rows, db, table, "true AS is_stored").selectExpr(
-        "*", "coalesce(refusal, if(is_first AND is_stored IS NULL, 'accepted', 'duplicate')) AS outcome"
-    )
+    A refused row claims no key, so a later correction of it gets in.
+    """
+    small = is_small(feed_rows)
+    stored = working_set(db, feed_rows) if small else db
+    hot_keys = not small and has_hot_keys(feed_rows, table.key)
+
+    rows, refusals = check_parents(validate(feed_rows, table), stored)
+    rows = rows.withColumn("outcome", outcome_of({"invalid": F.col("faults") != "", **refusals}))
+    rows = flag_first_arrivals(rows, table.key, is_accepted(), hot_keys=hot_keys)
+    rows = look_up(rows, stored, table, on="claim")
+    is_duplicate = is_accepted() & (found(table) | ~F.col("is_first"))
+    rows = rows.withColumn("outcome", F.when(is_duplicate, "duplicate").otherwise(F.col("outcome")))
+    return rows.drop("claim", "is_first", *(f"has_{parent.tag}" for parent in TABLES.values()))

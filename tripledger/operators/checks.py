@@ -1,4 +1,4 @@
-"""Data-quality reports: which incoming or stored rows break which rule. They change nothing.
+"""Data-quality reports on incoming rows: which of them break which rule. They change nothing.
 
 Unlike a load, a check reports a fault whatever else is wrong with the row.
 """
@@ -7,101 +7,91 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs, union_all
-from tripledger.functions.conversion import RULES, converted, violations
-from tripledger.functions.services import can_serve
-from tripledger.operators.admission import first_that_applies, look_up, look_up_owner, look_up_provider
-from tripledger.operators.details import detail_rows
+from tripledger.frames import constants, stacked, union_all
+from tripledger.functions.conversion import RULES, converted, feed_violations
+from tripledger.functions.logic import any_of, first_true
+from tripledger.operators.lookups import found, look_up, look_up_owner, tables_for
 from tripledger.operators.skew import per_key
-from tripledger.operators.validation import is_for, rows_for, validate, value_of
-from tripledger.schema import INSERT_FEEDS, TABLES, Feed, Field, Table
+from tripledger.operators.validation import is_for, rows_for, validate
+from tripledger.schema import CLIENTS, INSERT_FEEDS, PLANS, TABLES, TRIPS, Feed, Field, Table
 
+# Any of the insert feeds, by name.
 Feeds = Mapping[str, DataFrame]
 
 
 def check_required(feeds: Feeds) -> DataFrame:
     """One row per required value that is missing; ``was_empty`` tells empty text from null."""
-    return _broken_cells(feeds, "required", "was_empty", lambda field: f"{field.source} IS NOT NULL")
+    return _broken_cells(feeds, "required", "was_empty", lambda field: F.isnotnull(field.source))
 
 
 def check_domains(feeds: Feeds) -> DataFrame:
     """One row per tier name or service code that is not in its list."""
-    return _broken_cells(feeds, "list", "raw_value", lambda field: field.source)
+    return _broken_cells(feeds, "list", "raw_value", lambda field: F.col(field.source))
 
 
 def check_ranges(feeds: Feeds) -> DataFrame:
     """One row per number that lies outside its range once it is rounded to its column."""
-    return _broken_cells(feeds, "range", "rounded_value", lambda field: f"CAST({converted(field)} AS decimal(8,2))")
+    return _broken_cells(feeds, "range", "rounded_value", lambda field: converted(field).cast("decimal(8,2)"))
 
 
 def check_widths(feeds: Feeds) -> DataFrame:
     """One row per text that is too long and per number that overflows its column."""
-    return _broken_cells(feeds, "width", "n_chars", lambda field: f"char_length({field.source})")
+    return _broken_cells(feeds, "width", "n_chars", lambda field: F.char_length(field.source))
 
 
 def check_primary_keys(db: Database, feeds: Feeds) -> DataFrame:
     """Rows whose key is null, and valid rows whose key is stored or came with an earlier one."""
-    keyed = ((table, rows) for feed, rows in _given(feeds) for table in feed.targets if table.key)
-    return union_all(_key_conflicts(db, rows_for(rows, table), table) for table, rows in keyed)
+    findings = []
+    for feed, rows in _given(feeds):
+        if keyed := [table for table in feed.targets if table.key]:
+            stored = tables_for(db, rows)
+            findings += [_key_conflicts(stored, rows_for(rows, table), table) for table in keyed]
+    return union_all(findings)
 
 
 def check_foreign_keys(db: Database, feeds: Feeds) -> DataFrame:
     """One row per incoming foreign key that the stored parent table lacks. Null passes."""
-    return union_all(
-        rows_for(rows, table)
-        .selectExpr("seq", f"{converted(field)} AS parent_key")
-        .where("parent_key IS NOT NULL")
-        .join(db[field.parent].selectExpr(f"{TABLES[field.parent].key} AS parent_key"), "parent_key", "left_anti")
-        .selectExpr(
-            f"'{table.name}' AS table_name", "seq", f"'{field.name}' AS column_name", "string(parent_key) AS missing_value"
-        )
-        for feed, rows in _given(feeds)
-        for table in feed.targets
-        for field in table.foreign_keys
-    )
+    findings = []
+    for feed, rows in _given(feeds):
+        stored = tables_for(db, rows)
+        # The three detail tables declare the same foreign key, and share one lookup for it.
+        for field in dict.fromkeys(field for table in feed.targets for field in table.foreign_keys):
+            parent = TABLES[field.parent]
+            target = first_true({table.name: is_for(table) for table in feed.targets if field in table.fields})
+            keys = rows.select(target.alias("table_name"), "seq", converted(field).alias("value")).dropna()
+            dangling = look_up(keys, stored, parent, on="value").where(~found(parent))
+            value = F.col("value").cast("string").alias("missing_value")
+            findings.append(dangling.select("table_name", "seq", *constants(column_name=field.name), value))
+    return union_all(findings)
 
 
 def check_booking_owner(db: Database, booking_rows: DataFrame) -> DataFrame:
     """Incoming bookings that cannot earn cashback, with the first link that is missing."""
-    reason = first_that_applies({f"no_{link}": f"has_{link} IS NULL" for link in ("trip", "client", "plan")})
-    return (
-        look_up_owner(booking_rows, db)
-        .where("has_plan IS NULL")
-        .selectExpr("seq", "booking_id", "trip_id", "client_id", f"{reason} AS reason")
-    )
-
-
-def check_provider_capability(db: Database) -> DataFrame:
-    """Stored detail rows, by kind and booking, that their booking's provider could not supply."""
-    reason = first_that_applies(
-        {
-            "no_booking": "has_booking IS NULL",
-            "no_provider": "has_provider IS NULL",
-            "not_capable": f"NOT {can_serve()}",
-        }
-    )
-    groups = detail_rows(db).groupBy("kind", "booking_id").agg(*exprs("count(*) AS n_rows"))
+    reason = first_true({f"no_{link.tag}": ~found(link) for link in (TRIPS, CLIENTS, PLANS)})
     return (
-        look_up_provider(groups, db)
-        .selectExpr("kind", "booking_id", f"{reason} AS reason", "provider_id", "services", "n_rows")
-        .where("reason IS NOT NULL")
+        look_up_owner(booking_rows, tables_for(db, booking_rows))
+        .where(~found(PLANS))
+        .select("seq", "booking_id", "trip_id", "client_id", reason.alias("reason"))
     )
 
 
 def quality_scorecard(feeds: Feeds) -> DataFrame:
     """Per day of arrival and target table, how many rows break each sort of rule."""
-    rows = union_all(
-        validate(rows, *feed.targets).selectExpr(
-            "date(received_at) AS received_on", "coalesce(target, 'none') AS table_name", "faults"
-        )
-        for feed, rows in _given(feeds)
+    validated = union_all(
+        validate(rows, *feed.targets).select("received_at", "target", "faults") for feed, rows in _given(feeds)
     )
-    by_rule = (f"count_if(contains(faults, '{rule}:')) AS n_{rule}" for rule in RULES)
-    return rows.groupBy("received_on", "table_name").agg(
-        *exprs("count(*) AS n_rows", *by_rule, "count_if(faults = '') AS n_valid")
+    faults = F.col("faults")
+    return validated.groupBy(
+        F.col("received_at").cast("date").alias("received_on"),
+        F.coalesce("target", F.lit("none")).alias("table_name"),
+    ).agg(
+        F.count("*").alias("n_rows"),
+        *(F.count_if(faults.contains(f"{rule}:")).alias(f"n_{rule}") for rule in RULES),
+        F.count_if(faults == "").alias("n_valid"),
     )
 
 
@@ -109,39 +99,48 @@ def _given(feeds: Feeds) -> list[tuple[Feed, DataFrame]]:
     return [(feed, feeds[feed.name]) for feed in INSERT_FEEDS if feed.name in feeds]
 
 
-def _broken_cells(feeds: Feeds, rule: str, detail_name: str, detail: Callable[[Field], str]) -> DataFrame:
+def _broken_cells(feeds: Feeds, rule: str, detail_name: str, detail: Callable[[Field], Column]) -> DataFrame:
     """One scan per feed; only rows that break the rule somewhere are unfolded into cells."""
     findings = []
     for feed, rows in _given(feeds):
-        tests = {
-            (table.name, field): f"{is_for(table)} AND {broken}"
+        cells = [
+            (is_for(table) & feed_violations(field)[rule], F.lit(table.name), F.lit(field.name), detail(field))
             for table in feed.targets
             for field in table.fields
-            if (broken := violations(field).get(rule))
-        }
-        if not tests:
-            continue
-        cells = ", ".join(f"'{name}', '{field.name}', {detail(field)}, {test}" for (name, field), test in tests.items())
-        findings.append(
-            rows.where(" OR ".join(tests.values()))
-            .selectExpr("seq", f"stack({len(tests)}, {cells}) AS (table_name, column_name, {detail_name}, broken)")
-            .where("broken")
-        )
+            if rule in feed_violations(field)
+        ]
+        if cells:
+            faulty_rows = rows.where(any_of(broken for broken, *_ in cells))
+            unfolded = faulty_rows.select("seq", stacked(["broken", "table_name", "column_name", detail_name], *cells))
+            findings.append(unfolded.where("broken"))
     if not findings:
         raise ValueError(f"none of the given feeds has a {rule} rule")
     return union_all(findings).select("table_name", "seq", "column_name", detail_name)
 
 
-def _key_conflicts(db: Database, rows: DataFrame, table: Table) -> DataFrame:
-    claims = validate(rows, table).selectExpr("seq", f"{value_of(table[table.key])} AS claim", "faults = '' AS valid")
-    contested = per_key(claims.where("valid"), ["claim"], "min(seq) AS first_seq", "count(*) AS n").where("n > 1")
-    reason = first_that_applies(
-        {"null_key": "claim IS NULL", "stored": "valid AND is_stored", "repeated": "valid AND seq > first_seq"}
+def _key_conflicts(stored: Database, rows: DataFrame, table: Table) -> DataFrame:
+    claims = validate(rows, table).select(
+        "seq",
+        converted(table[table.key]).alias("claim"),
+        F.when(F.col("faults") == "", F.col("seq")).alias("valid_seq"),
+    )
+    contested = per_key(claims, ["claim"], F.min("valid_seq").alias("first_seq"), F.count("valid_seq").alias("n"))
+    reason = first_true(
+        {
+            "null_key": F.isnull("claim"),
+            "stored": F.isnotnull("valid_seq") & found(table),
+            "repeated": F.col("valid_seq") > F.col("first_seq"),
+        }
     )
     return (
-        look_up(claims, db, table, "true AS is_stored", on="claim")
-        .join(contested, "claim", "left")
-        .selectExpr(f"'{table.name}' AS table_name", "seq", "string(claim) AS key_value", f"{reason} AS reason", "first_seq")
-        .where("reason IS NOT NULL")
-        .selectExpr("* EXCEPT (first_seq)", "if(reason = 'repeated', first_seq, NULL) AS first_seq")
+        look_up(claims, stored, table, on="claim")
+        .join(contested.where("n > 1"), "claim", "left")
+        .where(reason.isNotNull())
+        .select(
+            *constants(table_name=table.name),
+            "seq",
+            F.col("claim").cast("string").alias("key_value"),
+            reason.alias("reason"),
+            F.when(reason == "repeated", F.col("first_seq")).alias("first_seq"),
+        )
     )

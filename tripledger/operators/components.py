@@ -12,45 +12,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripledger.frames import exprs
 from tripledger.kernels.union_find import label_nodes
-from tripledger.operators.skew import max_group_rows, per_key
+from tripledger.operators.skew import per_key
+from tripledger.settings import max_group_rows
 from tripledger.sources.scratch import materialize
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
-    """Edges from ``a`` to ``b`` that connect each group: one per member, to the group's lowest."""
-    hubs = per_key(members, group, f"min({node}) AS b", "count(*) AS n_members").where("n_members > 1")
-    return members.join(hubs, list(group)).where(f"{node} <> b").selectExpr(*group, f"{node} AS a", "b")
+    """Edges from ``a`` to ``b`` that connect each group: one per member, to the group's lowest.
+
+    A member with a null in one of the ``group`` columns belongs to no group.
+    """
+    hubs = per_key(members, group, F.min(node).alias("b"), F.max(node).alias("highest")).where("b < highest")
+    return members.join(hubs, list(group)).select(*group, F.col(node).alias("a"), "b").where("a <> b")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, equal for exactly those rows whose ``node`` values the edges connect."""
     labels = _labels(edges, level=0).withColumnRenamed("node", node)
-    return rows.join(labels, node, "left").selectExpr(*rows.columns, f"coalesce(label, {node}) AS component")
+    return rows.join(labels, node, "left").select(*rows.columns, F.coalesce("label", node).alias("component"))
 
 
 def _labels(edges: DataFrame, level: int) -> DataFrame:
     """A ``label`` for each ``node`` that has an edge. It is always a node of the same component."""
-    edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    undirected = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    edges = materialize(undirected.distinct())
     if edges.count() <= max_group_rows(edges.sparkSession):
         node_type = dict(edges.dtypes)["a"]
         return edges.coalesce(1).mapInArrow(label_nodes, f"node {node_type}, label {node_type}")
 
+    ranked_ends = (F.struct(F.xxhash64(F.lit(level), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
     picks = materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({_ranked('a', level)}, {_ranked('b', level)}) AS best")
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("best"))
         .groupBy("node")
-        .agg(*exprs("min(best).node AS pick"))
+        .agg(F.min_by("best.node", "best.rank").alias("pick"))
     )
     contracted = (
-        edges.join(picks.selectExpr("node AS a", "pick AS pick_a"), "a")
-        .join(picks.selectExpr("node AS b", "pick AS pick_b"), "b")
-        .selectExpr("pick_a AS a", "pick_b AS b")
+        edges.join(picks.toDF("a", "pick_a"), "a")
+        .join(picks.toDF("b", "pick_b"), "b")
+        .select("pick_a", "pick_b")
+        .toDF("a", "b")
     )
     above = _labels(contracted, level + 1).withColumnRenamed("node", "pick")
-    return materialize(picks.join(above, "pick", "left").selectExpr("node", "coalesce(label, pick) AS label"))
-
-
-def _ranked(node: str, level: int) -> str:
-    return f"struct(xxhash64({level}, {node}) AS rank, {node} AS node)"
+    return materialize(picks.join(above, "pick", "left").select("node", F.coalesce("label", "pick").alias("label")))

@@ -2,66 +2,76 @@
 
 A request for a booking and a kind takes the provider of the trip's lowest booking whose provider
 differs and sells the kind. Each request sees the moves before it, so a trip has to be walked in
-order, while different trips are independent. Bookings and requests become one table of events
-that Spark shuffles by trip and sorts, and ``trip_walk`` streams over it.
-
-A trip that is too large for one task is split, with exactly the same result:
-
-* Of the bookings that have no event, only the *anchors* can ever be chosen: per kind, the lowest
-  bookings of two different sellers. The others are aggregated away.
-* A booking above the second anchor of every kind, the *horizon*, is never chosen either. Such
-  bookings only follow, so they are spread over shards. Each shard gets a copy of the anchors and
-  of the few *leading* bookings below the horizon.
-* If the leading bookings, or a single booking, still have too many events, the trip is cut in
-  time, and a further pass continues from the providers that the first one left.
+order, while different trips are independent. Bookings and requests become one table of *events*
+that Spark shuffles by trip and sorts, and ``trip_walk`` streams over it. An event has
+
+* ``trip_id``, ``booking_id``, that booking's ``provider_id`` and the mask of what it ``sells``,
+* ``kind``: the bit of the requested kind, or 0 for the booking itself, and
+* ``turn``: when it happens, null for a booking that is there from the start.
+
+Trips that are too large for one task are split by ``large_trips``, with exactly the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs, union_all
-from tripledger.functions.services import KIND_BITS, can_serve, kind_mask
-from tripledger.kernels import trip_walk
-from tripledger.operators.keyed import update_by_key
-from tripledger.operators.skew import hot_keys, max_group_rows, per_key
+from tripledger.frames import constants, union_all
+from tripledger.functions.services import kind_mask, overlaps
+from tripledger.kernels.trip_walk import UNKNOWN_SERVICES, walk_trips
+from tripledger.operators.large_trips import walk_in_passes
+from tripledger.operators.lookups import SINCE
+from tripledger.operators.skew import large_keys, per_key
 from tripledger.sources.scratch import materialize
 
 _MOVE_COLUMNS = ("turn", "booking_id", "capable", "provider_before", "provider_after")
-_NO_HORIZON = 2**63 - 1
-# A cut in time is placed at this many sampled events, which sizes a pass to within about an eighth.
-_SAMPLES_PER_PASS = 64
 
 
-def consolidate(requests: DataFrame, db: Database, *, test_capability: bool) -> DataFrame:
+def consolidate(db: Database, requests: DataFrame, *, test_capability: bool) -> DataFrame:
     """Apply requests to the bookings of ``db`` in the order of their unique ``turn``.
 
     ``requests`` has ``turn``, ``kind``, ``booking_id`` and that booking's ``trip_id``, non-null
-    ``provider_id`` and ``services``. The result has one row per request: ``turn``, ``booking_id``,
-    ``capable``, ``provider_before`` and ``provider_after``. With ``test_capability``, a request
-    whose current provider does not sell its kind is not capable and moves nothing.
+    ``provider_id`` and ``services``. Only their trips are walked. See ``answer_requests`` for the result.
+    """
+    providers = db["providers"].withColumnRenamed(SINCE, "provider_since")
+    is_touched = F.col("trip_id").isin(per_key(requests, ["trip_id"]))
+    bookings = db["bookings"].where(is_touched).join(providers, "provider_id", "left")
+    # A booking that arrives along the way is a candidate once both it and its provider are there.
+    arrivals = (name if name in bookings.columns else F.lit(None) for name in (SINCE, "provider_since"))
+    events = trip_events(bookings, requests, arrival=F.greatest(*arrivals))
+    return answer_requests(materialize(events), test_capability=test_capability)
+
+
+def trip_events(bookings: DataFrame, requests: DataFrame, arrival: Column | None = None) -> DataFrame:
+    """The events for requests and for bookings, which also carry their provider's ``services``."""
+    services = F.col("services")
+    sells = F.when(services.isNull(), UNKNOWN_SERVICES).otherwise(kind_mask(services))
+    shared = ("trip_id", "booking_id", "provider_id", sells.alias("sells"))
+    turn = F.lit(None) if arrival is None else arrival
+    placed = bookings.dropna(subset=["trip_id", "provider_id"]).select(*shared, turn.alias("turn"), *constants(kind=0))
+    return requests.select(*shared, "turn", kind_mask(F.col("kind")).alias("kind")).unionByName(placed)
+
+
+def answer_requests(events: DataFrame, *, test_capability: bool) -> DataFrame:
+    """Per request its ``turn``, ``booking_id``, ``capable``, ``provider_before`` and ``provider_after``.
+
+    With ``test_capability``, a request whose current provider does not sell its kind is not capable
+    and moves nothing. The events are read more than once, so they should come from a stored table.
     """
-    on_trips = requests.where("trip_id IS NOT NULL")
-    events = materialize(_events(on_trips, db))
-    large_trips = hot_keys(events, "trip_id")
-    moves = []
+    walk = partial(_walk, test_capability=test_capability)
+    moves = [_stay_put(events.where(F.isnull("trip_id")), test_capability)]
+    events = events.where(F.isnotnull("trip_id"))
+    large_trips = large_keys(events, "trip_id")
     if not large_trips.isEmpty():
         large_trips = materialize(large_trips)
-        moves += _walk_in_passes(events.join(large_trips, "trip_id", "left_semi"), test_capability)
+        moves.extend(walk_in_passes(events.join(large_trips, "trip_id", "left_semi"), walk))
         events = events.join(large_trips, "trip_id", "left_anti")
-    moves.append(_walk(events.selectExpr("*", "0L AS shard", "false AS is_copy"), test_capability))
-    without_trip = requests.where("trip_id IS NULL").selectExpr(
-        "turn",
-        "booking_id",
-        f"{can_serve() if test_capability else 'true'} AS capable",
-        "provider_id AS provider_before",
-        "provider_id AS provider_after",
-    )
-    return materialize(union_all(part.select(*_MOVE_COLUMNS) for part in [*moves, without_trip]))
+    moves.append(walk(events.select("*", *constants(shard=0, is_copy=False))))
+    return union_all(part.select(*_MOVE_COLUMNS) for part in moves)
 
 
 def final_providers(moves: DataFrame) -> DataFrame:
@@ -69,123 +79,26 @@ def final_providers(moves: DataFrame) -> DataFrame:
     return (
         moves.where("provider_after <> provider_before")
         .groupBy("booking_id")
-        .agg(*exprs("max_by(provider_after, turn) AS provider_id", "count(*) AS n_moves"))
-    )
-
-
-def _events(requests: DataFrame, db: Database) -> DataFrame:
-    """The requests, and the bookings of their trips as events of kind 0.
-
-    A booking's turn is null unless it or its provider arrives along the way (see ``admission``).
-    """
-    bookings = db["bookings"].where("provider_id IS NOT NULL")
-    providers = db["providers"].withColumnRenamed("since", "provider_since")
-    placed = bookings.join(per_key(requests, ["trip_id"]), "trip_id", "left_semi").join(providers, "provider_id", "left")
-    arrivals = [name if name in placed.columns else "NULL" for name in ("since", "provider_since")]
-    shared = ("trip_id", "booking_id", "provider_id")
-    sells = f"if(services IS NULL, {trip_walk.UNKNOWN_SERVICES}, {kind_mask('services')})"
-    return requests.selectExpr(*shared, "turn", f"{kind_mask('kind')} AS kind", "0 AS sells").unionByName(
-        placed.selectExpr(*shared, f"greatest({', '.join(arrivals)}) AS turn", "0 AS kind", f"{sells} AS sells")
+        .agg(F.max_by("provider_after", "turn").alias("provider_id"), F.count("*").alias("n_moves"))
     )
 
 
 def _walk(events: DataFrame, test_capability: bool) -> DataFrame:
-    schema = (
-        f"trip_id bigint, turn {dict(events.dtypes)['turn']}, booking_id bigint, is_copy boolean, "
+    """Walk each ``shard`` of each trip. A request that several shards hold is answered once."""
+    answers = (
+        f"turn {dict(events.dtypes)['turn']}, booking_id bigint, is_copy boolean, "
         "capable boolean, provider_before bigint, provider_after bigint, sells int"
     )
     return (
         events.repartition("trip_id", "shard")
         .sortWithinPartitions("trip_id", "shard", "turn", "kind")
-        .mapInArrow(partial(trip_walk.walk_trips, test_capability=test_capability), schema)
+        .mapInArrow(partial(walk_trips, test_capability=test_capability), answers)
         .where("NOT is_copy")
     )
 
 
-def _walk_in_passes(events: DataFrame, test_capability: bool) -> Iterator[DataFrame]:
-    """The moves of large trips, pass by pass. Most need only one."""
-    while True:
-        events = materialize(events)
-        horizons = materialize(_horizons(events))
-        cuts = materialize(_cuts(events, horizons))
-        if cuts.isEmpty():
-            yield _walk(_shards(events, horizons), test_capability)
-            return
-        timed = events.join(cuts, "trip_id", "left")
-        now = materialize(timed.where("(turn > cut) IS NOT TRUE").drop("cut"))
-        moves = materialize(_walk(_shards(now, materialize(_horizons(now))), test_capability))
-        yield moves
-        reached = moves.groupBy("booking_id").agg(
-            *exprs("max_by(provider_after, turn) AS provider_id", "max_by(sells, turn) AS sells")
-        )
-        settled = now.where("kind = 0").drop("turn").join(cuts, "trip_id", "left_semi")
-        events = union_all([timed.where("turn > cut").drop("cut"), update_by_key(settled, reached, ["booking_id"])])
-
-
-def _horizons(events: DataFrame) -> DataFrame:
-    """Per trip with requests: its ``horizon``, the ids of its ``anchors``, and ``n_shards``.
-
-    A kind with fewer than two anchors leaves no horizon, unless its only seller has one. Then, as
-    for a kind that nobody sells, no booking can change another's outcome, and it sets no bound.
-    """
-    timed = events.where("turn IS NOT NULL")
-    demand = per_key(timed, ["trip_id"], "bit_or(kind) AS wanted", "count(*) AS n_events").where("wanted > 0")
-    bits = ", ".join(map(str, KIND_BITS.values()))
-    two_sellers = (
-        _bookings(events)
-        .groupBy("trip_id", "provider_id", "sells")
-        .agg(*exprs("min(if(has_events, NULL, booking_id)) AS anchor"))
-        .selectExpr("*", f"explode(array({bits})) AS kind")
-        .where("sells & kind > 0")
-        .selectExpr("*", "row_number() OVER (PARTITION BY trip_id, kind ORDER BY anchor NULLS LAST) AS place")
-        .where("place <= 2")
-    )
-    horizon = f"CASE WHEN count(anchor) < count(*) THEN {_NO_HORIZON} WHEN count(*) = 2 THEN max(anchor) END"
-    per_kind = two_sellers.groupBy("trip_id", "kind").agg(
-        *exprs(f"{horizon} AS horizon", "collect_list(anchor) AS anchors")
-    )
-    return (
-        demand.join(per_kind, "trip_id", "left")
-        .groupBy("trip_id")
-        .agg(
-            *exprs(
-                "max(if(wanted & kind > 0, horizon, NULL)) AS horizon",
-                "flatten(collect_list(anchors)) AS anchors",
-                f"ceil(max(n_events) / {max_group_rows(events.sparkSession)}) AS n_shards",
-            )
-        )
-    )
-
-
-def _bookings(events: DataFrame) -> DataFrame:
-    """The booking events, marked by whether anything happens to the booking after the start."""
-    eventful = events.where("turn IS NOT NULL").selectExpr("booking_id", "true AS has_events").distinct()
-    return events.where("kind = 0").join(eventful, "booking_id", "left")
-
-
-def _cuts(events: DataFrame, horizons: DataFrame) -> DataFrame:
-    """The last turn of this pass, for trips with too many events that must share a task."""
-    limit = max_group_rows(events.sparkSession)
-    n_samples = min(limit, _SAMPLES_PER_PASS)
-    lane = "if(booking_id <= horizon, NULL, booking_id)"
-    return (
-        events.where(f"turn IS NOT NULL AND pmod(xxhash64(turn), {limit // n_samples}) = 0")
-        .join(horizons, "trip_id")
-        .selectExpr("trip_id", "turn", f"row_number() OVER (PARTITION BY trip_id, {lane} ORDER BY turn) AS place")
-        .where(f"place = {n_samples}")
-        .groupBy("trip_id")
-        .agg(*exprs("min(turn) AS cut"))
-    )
-
-
-def _shards(events: DataFrame, horizons: DataFrame) -> DataFrame:
-    """The events that matter, each in its shard; those of anchors and leading bookings in all."""
-    everywhere = "(booking_id <= horizon OR array_contains(anchors, booking_id)) IS TRUE"
-    shards = f"if({everywhere}, sequence(0L, n_shards - 1), array(pmod(xxhash64(booking_id), n_shards)))"
-    return (
-        union_all([_bookings(events), events.where("kind > 0").selectExpr("*", "true AS has_events")])
-        .join(horizons, "trip_id")
-        .where("has_events OR array_contains(anchors, booking_id)")
-        .selectExpr(*events.columns, f"posexplode({shards}) AS (copy, shard)")
-        .selectExpr(*events.columns, "shard", "copy > 0 AS is_copy")
-    )
+def _stay_put(requests: DataFrame, test_capability: bool) -> DataFrame:
+    """The answers for bookings without a trip, which have nowhere to move."""
+    capable = overlaps(F.col("sells"), F.col("kind") + UNKNOWN_SERVICES) if test_capability else F.lit(True)
+    provider = F.col("provider_id")
+    return requests.withColumns({"capable": capable, "provider_before": provider, "provider_after": provider})

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs, union_all
+from tripledger.frames import constants, union_all
 from tripledger.functions.services import KIND_BITS
 from tripledger.schema import DETAIL_TABLES
 
@@ -13,11 +14,9 @@ from tripledger.schema import DETAIL_TABLES
 def detail_rows(db: Database) -> DataFrame:
     """All detail rows with their ``kind`` and ``kind_bit``, under the detail feed's column names."""
     return union_all(
-        db[table.name].selectExpr(
-            f"'{table.tag}' AS kind",
-            f"{KIND_BITS[table.tag]} AS kind_bit",
-            *(f"{field.name} AS {field.source}" for field in table.fields),
-        )
+        db[table.name]
+        .withColumnsRenamed({field.name: field.source for field in table.fields})
+        .select("*", *constants(kind=table.tag, kind_bit=KIND_BITS[table.tag]))
         for table in DETAIL_TABLES
     )
 
@@ -26,7 +25,7 @@ def booking_kinds(db: Database) -> DataFrame:
     """Per booking that has detail rows: the mask of its ``kinds``, and ``n_detail_rows``."""
     return (
         detail_rows(db)
-        .where("booking_id IS NOT NULL")
+        .where(F.isnotnull("booking_id"))
         .groupBy("booking_id")
-        .agg(*exprs("bit_or(kind_bit) AS kinds", "count(*) AS n_detail_rows"))
+        .agg(F.bit_or("kind_bit").alias("kinds"), F.count("*").alias("n_detail_rows"))
     )

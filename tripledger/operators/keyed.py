@@ -1,4 +1,8 @@
-"""Changing rows by key. Both sides hold each key at most once, so these joins have no hot keys."""
+"""Changing rows by key. Both sides hold each key at most once, so these joins have no hot keys.
+
+A key of one column is never null. A key of several columns names a group, such as a provider and
+a year, and null is a value like any other there.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +11,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.logic import all_of
 
-def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join and keep the key columns of ``rows``.
 
-    A key of several columns names a group, such as a provider and a year, and null is a value
-    like any other there. A key of one column is never null.
-    """
-    equals = "=" if len(key) == 1 else "<=>"
+def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on ``key`` and keep one copy of its columns."""
+    if len(key) == 1:
+        return rows.join(other, list(key), how)
     aliases = {column: f"other_{column}" for column in key}
-    condition = " AND ".join(f"{column} {equals} {alias}" for column, alias in aliases.items())
-    return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    same_key = all_of(F.equal_null(column, alias) for column, alias in aliases.items())
+    return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def update_by_key(rows: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
     """Set the columns of ``cells`` on the rows with a matching key. Null is a legal new value."""
-    changed = [column for column in cells.columns if column not in key]
-    new = cells.selectExpr(*key, "true AS matched", *(f"{column} AS new_{column}" for column in changed))
-    return join_on_key(rows, new, key, "left").selectExpr(
-        *(f"if(matched, new_{name}, {name}) AS {name}" if name in changed else name for name in rows.columns)
-    )
+    new_names = {column: f"new_{column}" for column in cells.columns if column not in key}
+    new_cells = cells.withColumnsRenamed(new_names).withColumn("matched", F.lit(True))
+    values = {old: F.when(F.col("matched"), F.col(new)).otherwise(F.col(old)) for old, new in new_names.items()}
+    return join_on_key(rows, new_cells, key, "left").withColumns(values).select(*rows.columns)
+
+
+def updated_rows(rows: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Only those rows of ``update_by_key`` that had a matching key."""
+    unchanged = rows.drop(*(column for column in cells.columns if column not in key))
+    return join_on_key(unchanged, cells, key, "inner").select(*rows.columns)
 
 
 def upsert_by_key(rows: DataFrame, new_rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``new_rows``, and the rows whose key is not among them."""
-    return join_on_key(rows, new_rows.select(*key), key, "left_anti").unionByName(new_rows)
+    return without_keys(rows, new_rows, key).unionByName(new_rows)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``others``."""
+    return join_on_key(rows, others.select(*key), key, "left_anti").select(*rows.columns)

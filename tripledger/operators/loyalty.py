@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs, union_all
-from tripledger.functions.conversion import one_of
+from tripledger.frames import constants, union_all
+from tripledger.functions.logic import choose, is_true
 from tripledger.functions.money import WALLET_CAP, amount, capped, cashback, earned_tier, strict_sum
 from tripledger.functions.times import month_start
 from tripledger.operators.ordered import OrderedGroups
+from tripledger.operators.skew import has_hot_keys
 from tripledger.operators.tiers import tier_changes
 from tripledger.operators.validation import valid_rows
 from tripledger.schema import BOOKINGS, TIERS
+from tripledger.sources.scratch import materialize
 
 
 def rates(db: Database) -> DataFrame:
@@ -29,71 +31,87 @@ def rates(db: Database) -> DataFrame:
 
 
 def trip_owners(db: Database) -> DataFrame:
-    """The trips that lead to a client with a plan, with that client's wallet and rate."""
-    clients = db["travellers"].join(rates(db), "tier")
-    return db["trips"].join(clients.selectExpr("client_id", "wallet AS opening_wallet", "cashback_pct"), "client_id")
+    """The trips that lead to a client with a plan, with that client's ``opening_wallet`` and rate."""
+    clients = db["travellers"].join(rates(db), "tier").withColumnRenamed("wallet", "opening_wallet")
+    return db["trips"].join(clients.select("client_id", "opening_wallet", "cashback_pct"), "client_id")
+
+
+def with_cashback(bookings: DataFrame) -> DataFrame:
+    """Add the ``cashback`` of bookings that carry their ``cashback_pct``."""
+    return bookings.withColumn("cashback", cashback(F.col("price"), F.col("cashback_pct")))
 
 
 def booking_cashback(db: Database, bookings: DataFrame) -> DataFrame:
-    """The bookings that have an owner, with the columns of ``trip_owners`` and their ``cashback``."""
-    return bookings.join(trip_owners(db), "trip_id").selectExpr("*", f"{cashback()} AS cashback")
+    """The *credits* of the bookings that have an owner: the columns of ``trip_owners`` and ``cashback``."""
+    return with_cashback(bookings.join(trip_owners(db), "trip_id"))
 
 
 def closing_wallets(credits: DataFrame, cap: Decimal = WALLET_CAP) -> DataFrame:
-    """The new ``wallet`` of each client in ``credits``, which carry their ``opening_wallet``."""
-    balance = capped(f"max(opening_wallet) + {strict_sum('cashback')}", cap)
-    return credits.groupBy("client_id").agg(*exprs(f"{balance} AS wallet"))
+    """The new ``wallet`` of each client in ``credits``."""
+    balance = F.max("opening_wallet") + strict_sum("cashback")
+    return credits.groupBy("client_id").agg(capped(balance, cap).alias("wallet"))
 
 
 def accrue_wallets(clients: DataFrame, credits: DataFrame, cap: Decimal = WALLET_CAP) -> DataFrame:
     """Every client's ``tier``, ``n_credited``, ``earned`` cashback, and wallet before and after."""
-    totals = credits.groupBy("client_id").agg(*exprs("count(*) AS n", f"{strict_sum('cashback')} AS total"))
-    earned = "if(n IS NULL, 0, total)"
-    return clients.join(totals, "client_id", "left").selectExpr(
+    totals = credits.groupBy("client_id").agg(F.count("*").alias("n_credited"), strict_sum("cashback").alias("total"))
+    earned = F.when(F.isnull("n_credited"), 0).otherwise(F.col("total"))
+    return clients.join(totals, "client_id", "left").select(
         "client_id",
         "tier",
-        "coalesce(n, 0) AS n_credited",
-        f"{earned} AS earned",
-        "wallet AS opening_wallet",
-        f"{capped(f'wallet + {earned}', cap)} AS wallet",
+        F.zeroifnull("n_credited").alias("n_credited"),
+        earned.alias("earned"),
+        F.col("wallet").alias("opening_wallet"),
+        capped(F.col("wallet") + earned, cap).alias("wallet"),
     )
 
 
-def wallet_ledger(credits: DataFrame, order: str, cap: Decimal = WALLET_CAP) -> DataFrame:
+def wallet_ledger(
+    credits: DataFrame, order: str, cap: Decimal = WALLET_CAP, *, hot_keys: bool | None = None
+) -> DataFrame:
     """Add the ``balance`` after each credit, taken by ``order``, and whether the cap cut it."""
-    running = OrderedGroups.of(credits, "client_id", [order]).so_far(
-        earned=("sum", "cashback"), unknown=("max", "cashback IS NULL")
-    )
-    uncapped = "if(`unknown`, NULL, opening_wallet + earned)"
-    return running.rows.selectExpr(
-        *credits.columns,
-        f"{capped(uncapped, cap)} AS balance",
-        f"({uncapped} > {cap} AND cashback > 0) IS TRUE AS capped",
+    running = OrderedGroups.of(credits, "client_id", [order], hot_keys=hot_keys).so_far(
+        earned=(F.sum, "cashback"), all_known=(F.min, F.isnotnull("cashback"))
     )
+    uncapped = F.when(F.col("all_known"), F.col("opening_wallet") + F.col("earned"))
+    was_cut = is_true((uncapped > cap) & (F.col("cashback") > 0))
+    return running.rows.select(*credits.columns, capped(uncapped, cap).alias("balance"), was_cut.alias("capped"))
+
+
+def stored_ledger(db: Database, cap: Decimal = WALLET_CAP) -> DataFrame:
+    """The ledger of all stored bookings, credited in id order on top of the stored wallets."""
+    credits = booking_cashback(db, db["bookings"]).select("client_id", "booking_id", "cashback", "opening_wallet")
+    hot_clients = has_hot_keys(db["bookings"], "client_id", lambda sample: sample.join(db["trips"], "trip_id"))
+    return wallet_ledger(credits, "booking_id", cap, hot_keys=hot_clients).drop("opening_wallet")
 
 
 def cashback_lost_to_cap(db: Database, cap: Decimal = WALLET_CAP) -> DataFrame:
-    """Per plan, the cashback that all bookings earn, and how much of it fits into the wallets."""
-    wallets = accrue_wallets(db["travellers"], booking_cashback(db, db["bookings"]), cap)
+    """Per plan, the cashback that all bookings earn, and how much of it fits into the wallets.
+
+    Clients whose balance is unknown are counted in ``n_unknown`` and left out of the sums.
+    """
+    excess = F.col("opening_wallet") + F.col("earned") - cap
     per_tier = (
-        wallets.selectExpr("tier", "earned", f"opening_wallet + earned - {cap} AS excess")
+        accrue_wallets(db["travellers"], booking_cashback(db, db["bookings"]), cap)
         .groupBy("tier")
         .agg(
-            *exprs(
-                "count(*) AS n_clients",
-                "count_if(excess IS NULL) AS n_unknown",
-                "count_if(excess > 0) AS n_capped",
-                "sum(if(excess IS NULL, 0, earned)) AS earned",
-                "sum(if(excess > 0, excess, 0)) AS forfeited",
-            )
+            F.count("*").alias("n_clients"),
+            F.count_if(excess.isNull()).alias("n_unknown"),
+            F.count_if(excess > 0).alias("n_capped"),
+            amount(F.sum(F.when(excess.isNotNull(), F.col("earned")))).alias("earned"),
+            amount(F.sum(F.when(excess > 0, excess))).alias("forfeited"),
         )
     )
-    return db["subscription_plans"].join(per_tier, "tier", "left").selectExpr(
-        "tier",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("n_clients", "n_unknown", "n_capped")),
-        f"{amount('earned')} AS earned",
-        f"{amount('earned - forfeited')} AS credited",
-        f"{amount('forfeited')} AS forfeited",
+    return (
+        db["subscription_plans"]
+        .join(per_tier, "tier", "left")
+        .select(
+            "tier",
+            *(F.zeroifnull(count).alias(count) for count in ("n_clients", "n_unknown", "n_capped")),
+            amount("earned").alias("earned"),
+            amount(F.col("earned") - F.col("forfeited")).alias("credited"),
+            amount("forfeited").alias("forfeited"),
+        )
     )
 
 
@@ -107,17 +125,18 @@ def cashback_at_insert_tier(db: Database, booking_rows: DataFrame, update_rows:
         valid_rows(booking_rows, BOOKINGS, "seq")
         .join(db["trips"], "trip_id")
         .join(db["travellers"], "client_id")
-        .selectExpr("client_id", "seq", "false AS is_change", "tier", "booking_id", "price")
+        .select("client_id", "seq", "tier", "booking_id", "price", *constants(is_change=False))
     )
-    changes = tier_changes(db, update_rows).selectExpr("client_id", "seq", "true AS is_change", "tier")
-    merged = OrderedGroups.of(union_all([arrivals, changes]), "client_id", ["seq", "is_change"])
-    return (
-        merged.so_far(latest=("max", "if(is_change, struct(seq, tier), NULL)"))
+    changes = tier_changes(db, update_rows).select("client_id", "seq", "tier", *constants(is_change=True))
+    timeline = OrderedGroups.of(materialize(union_all([arrivals, changes])), "client_id", ["seq", "is_change"])
+    held_tier = F.when(F.isnull("latest"), F.col("tier")).otherwise(F.col("latest.tier"))
+    bookings = (
+        timeline.so_far(latest=(F.max, F.when(F.col("is_change"), F.struct("seq", "tier"))))
         .rows.where("NOT is_change")
-        .withColumns({"tier": F.expr("if(latest IS NULL, tier, latest.tier)"), "change_seq": F.expr("latest.seq")})
+        .withColumns({"tier": held_tier, "change_seq": F.col("latest.seq")})
         .join(rates(db), "tier", "left")
-        .selectExpr("seq", "booking_id", "client_id", "tier", "change_seq", f"{cashback()} AS cashback")
     )
+    return with_cashback(bookings).select("seq", "booking_id", "client_id", "tier", "change_seq", "cashback")
 
 
 def monthly_loyalty(db: Database, cap: Decimal = WALLET_CAP) -> DataFrame:
@@ -127,23 +146,23 @@ def monthly_loyalty(db: Database, cap: Decimal = WALLET_CAP) -> DataFrame:
     one pass over the bookings sums the cashback at every tier's rate, and the tier then picks one.
     The windows hold one row per calendar month, however many bookings a client has.
     """
-    stored_rates = dict(rates(db).where(f"{one_of('tier', TIERS)} AND cashback_pct IS NOT NULL").collect())
-    at_rate = {tier: cashback(percent=f"int({stored_rates.get(tier, 'NULL')})") for tier in TIERS}
+    percent = dict(db["subscription_plans"].where(F.col("tier").isin(*TIERS)).select("tier", "cashback_pct").collect())
+    at_each_rate = (strict_sum(cashback(F.col("price"), F.lit(percent.get(tier)))).alias(tier) for tier in TIERS)
     months = (
         db["bookings"]
         .join(db["trips"].join(db["travellers"], "client_id", "left_semi"), "trip_id")
-        .groupBy("client_id", *exprs(f"{month_start()} AS month"))
-        .agg(*exprs(f"{amount('sum(price)')} AS spend", *(f"{strict_sum(at_rate[t])} AS at_{t}" for t in TIERS)))
+        .groupBy("client_id", month_start("booked_at").alias("month"))
+        .agg(amount(F.sum("price")).alias("spend"), *at_each_rate)
     )
-    before = "ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    spent_this_year = f"sum(spend) OVER (PARTITION BY client_id, year(month) {before} 1 PRECEDING)"
-    so_far = f"OVER (PARTITION BY client_id {before} CURRENT ROW)"
-    paid = "CASE tier " + " ".join(f"WHEN '{tier}' THEN at_{tier}" for tier in TIERS) + " END"
+    this_year = Window.partitionBy("client_id", F.year("month")).orderBy("month")
+    earlier_this_year = this_year.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("client_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earned = F.when(F.min(F.isnotnull("cashback")).over(so_far), F.sum("cashback").over(so_far))
     return (
         months.repartition("client_id")
-        .selectExpr("*", f"{spent_this_year} AS spent_this_year")
-        .selectExpr("*", f"{earned_tier('spent_this_year')} AS tier")
-        .selectExpr("client_id", "month", "tier", "spend", f"{paid} AS cashback")
-        .selectExpr("*", f"if(max(cashback IS NULL) {so_far}, NULL, sum(cashback) {so_far}) AS earned")
-        .selectExpr("* EXCEPT (earned)", f"{capped('earned', cap)} AS wallet")
+        .withColumn("spent", F.sum("spend").over(earlier_this_year))
+        .withColumn("tier", earned_tier(F.col("spent")))
+        .withColumn("cashback", choose(F.col("tier"), {tier: F.col(tier) for tier in TIERS}))
+        .withColumn("earned", earned)
+        .select("client_id", "month", "tier", "spend", "cashback", capped(F.col("earned"), cap).alias("wallet"))
     )

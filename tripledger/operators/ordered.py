@@ -7,31 +7,33 @@ blocks before it are added on: a parallel prefix scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tripledger.frames import exprs
-from tripledger.operators.skew import hot_keys
+from tripledger.frames import local_frame
+from tripledger.functions.logic import add_known, any_of
+from tripledger.operators.skew import has_hot_keys
+from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
 
-# How each aggregate combines the total of the earlier blocks with the total inside a block.
-_COMBINE = {
-    "sum": "coalesce({0} + {1}, {0}, {1})",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
+# One of F.sum, F.min and F.max, and what it is taken over.
+Total = tuple[Callable[[Column | str], Column], Column | str]
+
+# How each aggregate combines the total of the other blocks with the total inside a block.
+_COMBINE = {F.sum: add_known, F.min: F.least, F.max: F.greatest}
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by a non-null key, each group in ascending order of the ``order`` columns.
 
-    Totals are given as ``name=(aggregate, expression)`` with "sum", "min" or "max". Like SQL's
-    they skip nulls, and they are null without terms.
+    Totals are given as ``name=(F.sum, "price")``. Like SQL's they skip nulls, and they are null
+    without terms.
     """
 
     frame: DataFrame
@@ -40,79 +42,93 @@ class OrderedGroups:
     in_blocks: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], *, has_ties: bool = False) -> OrderedGroups:
-        """Group ``rows``. Set ``has_ties`` if rows can be equal in ``order``; those line up anyhow."""
-        if hot_keys(rows, key).isEmpty():
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[str], *, has_ties: bool = False, hot_keys: bool | None = None
+    ) -> OrderedGroups:
+        """Group ``rows``. Set ``has_ties`` if rows can be equal in ``order``; those line up anyhow.
+
+        Unless ``hot_keys`` says whether there are any, the rows are computed once more to find out.
+        """
+        if hot_keys is None:
+            hot_keys = has_hot_keys(rows, key)
+        if not hot_keys:
             return cls(rows, key, tuple(order), in_blocks=False)
         if has_ties:
             # Stored first, so that a repeated task cannot number the copies differently.
-            rows, order = materialize(rows.withColumn("tie", F.monotonically_increasing_id())), [*order, "tie"]
-        n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = rows.repartitionByRange(n_blocks, key, *order).withColumn("block", F.spark_partition_id())
-        return cls(blocks, key, tuple(order), in_blocks=True)
+            rows = materialize(rows.withColumn("tie", F.monotonically_increasing_id()))
+            order = [*order, "tie"]
+        blocks = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+        return cls(blocks.withColumn("block", F.spark_partition_id()), key, tuple(order), in_blocks=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the totals added so far."""
         return self.frame.drop("block", "tie") if self.in_blocks else self.frame
 
-    def where(self, condition: str) -> OrderedGroups:
+    def where(self, condition: Column) -> OrderedGroups:
+        """Keep only some rows; later totals do not see the others."""
         return replace(self, frame=self.frame.where(condition))
 
-    def so_far(self, **totals: tuple[str, str]) -> OrderedGroups:
+    def so_far(self, **totals: Total) -> OrderedGroups:
         """Add totals over each row and the earlier rows of its group."""
-        return self._scan(totals, "ASC", "CURRENT ROW")
+        return self._scan(totals, F.asc, last_row=Window.currentRow)
 
-    def earlier(self, **totals: tuple[str, str]) -> OrderedGroups:
+    def earlier(self, **totals: Total) -> OrderedGroups:
         """Add totals over the rows before each row in its group."""
-        return self._scan(totals, "ASC", "1 PRECEDING")
+        return self._scan(totals, F.asc, last_row=-1)
 
-    def later(self, **totals: tuple[str, str]) -> OrderedGroups:
+    def later(self, **totals: Total) -> OrderedGroups:
         """Add totals over the rows after each row in its group."""
-        return self._scan(totals, "DESC", "1 PRECEDING")
+        return self._scan(totals, F.desc, last_row=-1)
+
+    def _scan(self, totals: Mapping[str, Total], direction: Callable[[str], Column], last_row: int) -> OrderedGroups:
+        def running(partition: Sequence[str], order: Sequence[str], end: int) -> WindowSpec:
+            ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+            return ordered.rowsBetween(Window.unboundedPreceding, end)
 
-    def _scan(self, totals: dict[str, tuple[str, str]], direction: str, last_row: str) -> OrderedGroups:
-        def over(partition: str, order: Sequence[str], end: str) -> str:
-            ordering = ", ".join(f"{column} {direction}" for column in order)
-            return f"OVER (PARTITION BY {partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        def over(window: WindowSpec) -> dict[str, Column]:
+            return {name: aggregate(term).over(window) for name, (aggregate, term) in totals.items()}
 
-        calls = {name: f"{aggregate}({term})" for name, (aggregate, term) in totals.items()}
         if not self.in_blocks:
-            window = over(self.key, self.order, last_row)
-            return replace(self, frame=self.frame.selectExpr("*", *(f"{calls[n]} {window} AS {n}" for n in totals)))
+            return replace(self, frame=self.frame.withColumns(over(running([self.key], self.order, last_row))))
 
-        rows = materialize(self.frame)
-        other_blocks = over(self.key, ["block"], "1 PRECEDING")
+        rows, block = materialize(self.frame), [self.key, "block"]
+        other_blocks = running([self.key], ["block"], -1)
         carried = (
-            rows.groupBy(self.key, "block")
-            .agg(*exprs(*(f"{call} AS {name}" for name, call in calls.items())))
-            .selectExpr(self.key, "block", *(f"{totals[n][0]}({n}) {other_blocks} AS carried_{n}" for n in totals))
-            .where(" OR ".join(f"carried_{name} IS NOT NULL" for name in totals))
-        )
-        own_block = over(f"{self.key}, block", self.order, last_row)
-        combined = (
-            _COMBINE[aggregate].format(f"carried_{name}", f"{calls[name]} {own_block}") + f" AS {name}"
-            for name, (aggregate, _) in totals.items()
+            rows.groupBy(*block)
+            .agg(*(agg(agg(term)).over(other_blocks).alias(f"carried_{name}") for name, (agg, term) in totals.items()))
+            .where(any_of(F.isnotnull(f"carried_{name}") for name in totals))
         )
+        in_block = over(running(block, self.order, last_row))
+        combined = {name: _COMBINE[agg](F.col(f"carried_{name}"), in_block[name]) for name, (agg, _) in totals.items()}
         # Only one key per block continues from a neighbouring block, which bounds this broadcast.
-        joined = rows.join(F.broadcast(carried), [self.key, "block"], "left")
-        return replace(self, frame=joined.selectExpr(*rows.columns, *combined))
+        joined = rows.join(F.broadcast(carried), block, "left")
+        return replace(self, frame=joined.withColumns(combined).select(*rows.columns, *totals))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``position``, from 1 without gaps, in an order that has no ties.
-
-    The rows are sorted into ranges and numbered inside each. Only the size of each range is
-    collected, one number per partition, to offset those numbers.
-    """
+    """Add ``position``, from 1 without gaps, in an order that has no ties. No task sees all rows."""
     ranges = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS serial")
+        .withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    return number_blocks(ranges, ["block"], "position").select("position", *rows.columns)
+
+
+def number_blocks(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
+    """Number stored rows from 1, block after block, given a ``serial`` that counts up within each.
+
+    There must be only about one block per task, as their sizes are collected and broadcast. Each
+    row also gets its block's ``first_serial``.
+    """
+    sizes = rows.groupBy(*block).agg(F.min("serial").alias("first_serial"), F.count("*").alias("block_size"))
+    blocks = sorted(sizes.collect())
+    starts = accumulate((entry.block_size for entry in blocks), initial=1)
+    offsets = local_frame(
+        rows.sparkSession,
+        [(*entry, start - entry.first_serial) for entry, start in zip(blocks, starts, strict=False)],
+        StructType([*sizes.schema, StructField("shift", LongType())]),
     )
-    blocks = sorted(ranges.groupBy("block").agg(*exprs("count(*) AS size", "min(serial) AS start")).collect())
-    shifts = [0] * (blocks[-1].block + 1 if blocks else 1)
-    for block, first in zip(blocks, accumulate((block.size for block in blocks), initial=1), strict=False):
-        shifts[block.block] = first - block.start
-    shift = "array(" + ", ".join(f"{value}L" for value in shifts) + ")[block]"
-    return ranges.selectExpr(f"serial + {shift} AS position", *rows.columns)
+    numbered = rows.join(F.broadcast(offsets), list(block)).withColumn(name, F.col("serial") + F.col("shift"))
+    return numbered.drop("block_size", "shift")

@@ -3,60 +3,78 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs, local_frame, union_all
-from tripledger.schema import TABLES, Field
+from tripledger.frames import constants, local_frame, stacked, union_all
+from tripledger.functions.times import wall_clock
+from tripledger.schema import TABLES, Field, Table
 
-# Values of every type but text as whole numbers, equal exactly where the values are.
-_AS_NUMBER = {
-    "date": "unix_date({})",
-    "timestamp_ntz": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {})",
-    "decimal": "{} * 100",
-}
+# Every column of every table. Cells travel under their position in this list instead of two names.
+_COLUMNS = [(table, field) for table in TABLES.values() for field in table.fields]
 
 
 def profile_columns(copies: Mapping[str, Database]) -> DataFrame:
     """Per ``copy``, table and column: rows, nulls, exact distinct values and characters of text.
 
-    All cells go through one aggregation under a small column number, so every file is parsed once.
+    The cells of all columns go through one aggregation, so every file is parsed once.
     """
-    columns, cells = [], []
-    for copy, db in copies.items():
-        for table in TABLES.values():
-            entries = ", ".join(_cell(len(columns) + n, field) for n, field in enumerate(table.fields))
-            cells.append(db[table.name].selectExpr(f"stack({len(table.fields)}, {entries}) AS (column_no, number, text)"))
-            columns += [(len(columns) + n, copy, table.name, f.name, f.type) for n, f in enumerate(table.fields)]
+    unfolded = {table: _cells(table) for table in TABLES.values()}
+    cells = union_all(
+        db[table.name].select(*constants(copy_no=copy_no), unfolded[table])
+        for copy_no, db in enumerate(copies.values())
+        for table in TABLES.values()
+    )
+    n_cells, is_null = F.col("count"), F.isnull("number") & F.isnull("text")
     figures = (
-        union_all(cells)
-        .groupBy("column_no", "number", "text")
+        cells.groupBy("copy_no", "column_no", "number", "text")
         .count()
-        .groupBy("column_no")
+        .groupBy("copy_no", "column_no")
         .agg(
-            *exprs(
-                "sum(count) AS n_rows",
-                "sum(if(number IS NULL AND text IS NULL, count, 0)) AS n_null",
-                "count(number) + count(text) AS n_distinct",
-                "sum(char_length(text) * count) AS n_chars",
-            )
+            F.sum(n_cells).alias("n_rows"),
+            F.sum(F.when(is_null, n_cells)).alias("n_null"),
+            F.count_if(~is_null).alias("n_distinct"),
+            F.sum(F.char_length("text") * n_cells).alias("n_chars"),
         )
     )
-    names = local_frame(figures.sparkSession, columns, "column_no int, copy string, table_name string, column_name string, type string")
+    names = local_frame(
+        cells.sparkSession,
+        (
+            (copy_no, column_no, copy, table.name, field.name, field.type == "string")
+            for copy_no, copy in enumerate(copies)
+            for column_no, (table, field) in enumerate(_COLUMNS)
+        ),
+        "copy_no int, column_no int, copy string, table_name string, column_name string, is_text boolean",
+    )
     # The figures have one row per declared column at most.
-    return names.join(F.broadcast(figures), "column_no", "left").selectExpr(
+    return names.join(F.broadcast(figures), ["copy_no", "column_no"], "left").select(
         "copy",
         "table_name",
         "column_name",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("n_rows", "n_null", "n_distinct")),
-        "if(type = 'string', coalesce(n_chars, 0), NULL) AS n_chars",
+        *(F.zeroifnull(count).alias(count) for count in ("n_rows", "n_null", "n_distinct")),
+        F.when(F.col("is_text"), F.zeroifnull("n_chars")).alias("n_chars"),
     )
 
 
-def _cell(column_no: int, field: Field) -> str:
-    if field.type == "string":
-        return f"{column_no}, bigint(NULL), {field.name}"
-    number = _AS_NUMBER.get(field.type.partition("(")[0], "{}").format(field.name)
-    return f"{column_no}, bigint({number}), string(NULL)"
+def _cells(table: Table) -> Column:
+    """Unfold a row into one ``column_no`` per column, with its value as either ``number`` or ``text``."""
+    no_number, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    cells = []
+    for field in table.fields:
+        value = (no_number, field.name) if field.type == "string" else (_as_number(field).cast("bigint"), no_text)
+        cells.append((F.lit(_COLUMNS.index((table, field))), *value))
+    return stacked(["column_no", "number", "text"], *cells)
+
+
+def _as_number(field: Field) -> Column:
+    """A whole number that is equal exactly where the field's values are."""
+    if field.type == "date":
+        return F.unix_date(field.name)
+    if field.type == "timestamp_ntz":
+        return F.timestamp_diff("MICROSECOND", wall_clock(date(1970, 1, 1)), field.name)
+    if field.type.startswith("decimal"):
+        return F.col(field.name) * 100
+    return F.col(field.name)

@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
+from tripledger.frames import union_all
 from tripledger.functions.services import ALL_KINDS, kind_letters
 from tripledger.operators.details import booking_kinds, detail_rows
 from tripledger.operators.ordered import OrderedGroups, with_position
-from tripledger.operators.skew import per_key
+from tripledger.operators.skew import has_hot_keys, per_key
 from tripledger.operators.spend import client_spend
-from tripledger.schema import BOOKINGS, CLIENTS
+from tripledger.operators.totals import revenue_totals
+from tripledger.schema import BOOKINGS
 
 
 def clients_per_tier(db: Database) -> DataFrame:
     """Clients by tier. Only non-null tiers are counted, so clients without one give a row with 0."""
-    return db["travellers"].groupBy("tier").agg(*exprs("count(tier) AS n_clients"))
+    return db["travellers"].groupBy("tier").agg(F.count("tier").alias("n_clients"))
 
 
 def clients_with_all_kinds(db: Database) -> DataFrame:
     """Clients who have booked an activity, a hotel and a transport, on any of their trips."""
-    complete = _roll_up_to_clients(db, booking_kinds(db), "bit_or", "kinds").where(f"kinds = {ALL_KINDS}")
-    return db["travellers"].join(complete, "client_id", "left_semi")
+    booked = _roll_up_to_clients(db, booking_kinds(db), F.bit_or("kinds").alias("kinds"))
+    return db["travellers"].join(booked.where(F.col("kinds") == ALL_KINDS), "client_id", "left_semi")
 
 
 def clients_with_every_activity(db: Database) -> DataFrame:
@@ -35,24 +36,24 @@ def clients_with_every_activity(db: Database) -> DataFrame:
     A null booking id counts as one activity that nobody owns.
     """
     activities = db["activity_bookings"].select("booking_id").distinct()
-    owned = _roll_up_to_clients(db, activities.selectExpr("*", "1 AS n_owned"), "sum", "n_owned")
+    owned = _roll_up_to_clients(db, activities.withColumn("n_owned", F.lit(1)), F.sum("n_owned").alias("n_owned"))
     return (
         db["travellers"]
         .join(owned, "client_id", "left")
-        .selectExpr(*CLIENTS.columns, "coalesce(n_owned, 0) AS n_owned")
+        .fillna({"n_owned": 0})
         .withColumn("n_required", activities.agg(F.count("*")).scalar())
-        .selectExpr("*", "n_owned = n_required AS qualifies")
+        .withColumn("qualifies", F.col("n_owned") == F.col("n_required"))
     )
 
 
 def revenue_by_year(db: Database) -> DataFrame:
     """Revenue by the year of booking, not of the service."""
-    return db["bookings"].groupBy(*exprs("year(booked_at) AS year")).agg(*exprs("sum(price) AS revenue"))
+    return revenue_totals(db["bookings"], F.year("booked_at").alias("year")).select("year", "revenue")
 
 
 def provider_revenue(db: Database) -> DataFrame:
     """Priced bookings and revenue per provider. Bookings without a provider form one group."""
-    return db["bookings"].groupBy("provider_id").agg(*exprs("count(price) AS n_bookings", "sum(price) AS revenue"))
+    return revenue_totals(db["bookings"], "provider_id")
 
 
 def revenue_by_kind_mix(db: Database) -> DataFrame:
@@ -60,9 +61,13 @@ def revenue_by_kind_mix(db: Database) -> DataFrame:
     return (
         db["bookings"]
         .join(booking_kinds(db), "booking_id", "left")
-        .groupBy(*exprs("year(booked_at) AS year"), "kinds")
-        .agg(*exprs("count(*) AS n_bookings", "coalesce(sum(n_detail_rows), 0) AS n_detail_rows", "sum(price) AS revenue"))
-        .withColumn("kinds", F.expr(f"if(kinds IS NULL, 'none', {kind_letters('kinds')})"))
+        .groupBy(F.year("booked_at").alias("year"), "kinds")
+        .agg(
+            F.count("*").alias("n_bookings"),
+            F.zeroifnull(F.sum("n_detail_rows")).alias("n_detail_rows"),
+            F.sum("price").alias("revenue"),
+        )
+        .withColumn("kinds", F.when(F.isnull("kinds"), "none").otherwise(kind_letters(F.col("kinds"))))
     )
 
 
@@ -88,61 +93,59 @@ def client_spend_ranking(db: Database) -> DataFrame:
     totals = (
         client_spend(db["bookings"], db["trips"])
         .join(db["travellers"], "client_id")
-        .selectExpr("client_id", "last_name", "first_name", "spend AS total_spent")
+        .select("client_id", "last_name", "first_name", F.col("spend").alias("total_spent"))
     )
     return with_position(totals, [F.desc_nulls_first("total_spent"), F.asc("client_id")])
 
 
 def trip_itineraries(db: Database) -> DataFrame:
-    """Each trip's activities, hotels and transports, numbered in date order."""
-    served = db["bookings"].join(db["providers"].selectExpr("provider_id", "name AS provider_name"), "provider_id", "left")
-    columns = ("booking_id", "kind", "starts_on", "ends_on", "address", "provider_name", "client_name")
-    stops = (
-        detail_rows(db)
-        .selectExpr(
-            "booking_id",
-            "kind",
-            "least(first_date, second_date) AS starts_on",
-            "greatest(first_date, second_date) AS ends_on",
-            "first_address AS address",
-        )
-        .join(served, "booking_id")
-        .join(_named_trips(db), "trip_id")
-        .select("trip_id", *columns)
+    """Each trip's activities, hotels and transports, numbered in date order.
+
+    A row's two dates may be stored either way round, so the earlier one is taken as its start.
+    """
+    details = detail_rows(db).select(
+        "booking_id",
+        "kind",
+        F.least("first_date", "second_date").alias("starts_on"),
+        F.greatest("first_date", "second_date").alias("ends_on"),
+        F.col("first_address").alias("address"),
+    )
+    bookings = db["bookings"].join(db["providers"].withColumnRenamed("name", "provider_name"), "provider_id", "left")
+    columns = (*details.columns, "provider_name", "client_name")
+    stops = OrderedGroups.of(
+        details.join(bookings, "booking_id").join(_named_trips(db), "trip_id").select("trip_id", *columns),
+        key="trip_id",
+        order=["starts_on", "ends_on", "booking_id", "kind", "address"],
+        has_ties=True,
+        hot_keys=has_hot_keys(details, "trip_id", lambda sample: sample.join(db["bookings"], "booking_id")),
     )
-    order = ["starts_on", "ends_on", "booking_id", "kind", "address"]
-    numbered = OrderedGroups.of(stops, "trip_id", order, has_ties=True).so_far(position=("sum", "1"))
-    return numbered.rows.select("trip_id", "position", *columns)
+    return stops.so_far(position=(F.sum, F.lit(1))).rows.select("trip_id", "position", *columns)
 
 
 def client_portfolios(db: Database) -> DataFrame:
     """Every client's wallet, and how many trips, bookings, detail rows and providers they have."""
-    per_trip = (
-        db["bookings"]
-        .join(booking_kinds(db), "booking_id", "left")
-        .groupBy("trip_id", "provider_id")
-        .agg(*exprs("count(*) AS n_bookings", "sum(n_detail_rows) AS n_details"))
-        .join(db["trips"], "trip_id")
-        .unionByName(db["trips"].selectExpr("*", "1 AS n_trips"), allowMissingColumns=True)
-    )
-    counts = ("n_trips", "n_bookings", "n_details")
-    totals = per_trip.groupBy("client_id").agg(
-        *exprs(*(f"sum({count}) AS {count}" for count in counts), "count(DISTINCT provider_id) AS n_providers")
-    )
-    return (
-        db["travellers"]
-        .join(totals, "client_id", "left")
-        .selectExpr("client_id", "wallet", *(f"coalesce({count}, 0) AS {count}" for count in (*counts, "n_providers")))
+    bookings = db["bookings"].join(booking_kinds(db), "booking_id", "left").join(db["trips"], "trip_id")
+    # Each trip adds one row without a booking, so that one aggregation also counts the empty trips.
+    totals = (
+        union_all([bookings, db["trips"]])
+        .groupBy("client_id")
+        .agg(
+            F.count_if(F.isnull("booking_id")).alias("n_trips"),
+            F.count("booking_id").alias("n_bookings"),
+            F.sum("n_detail_rows").alias("n_details"),
+            F.count_distinct("provider_id").alias("n_providers"),
+        )
     )
+    return db["travellers"].select("client_id", "wallet").join(totals, "client_id", "left").fillna(0, totals.columns)
 
 
 def trip_bookings(db: Database, trips: int | DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The bookings of one trip id, or of all trips in a DataFrame's ``trip_id`` column."""
     if isinstance(trips, DataFrame):
-        found = db["bookings"].join(per_key(trips, ["trip_id"]), "trip_id", "left_semi")
+        bookings = db["bookings"].join(per_key(trips, ["trip_id"]), "trip_id", "left_semi")
     else:
-        found = db["bookings"].where(F.col("trip_id") == trips)
-    return found.select(*(columns or BOOKINGS.columns))
+        bookings = db["bookings"].where(F.col("trip_id") == trips)
+    return bookings.select(*(columns or BOOKINGS.columns))
 
 
 def client_status(db: Database, client_id: int | None = None) -> DataFrame:
@@ -152,12 +155,11 @@ def client_status(db: Database, client_id: int | None = None) -> DataFrame:
 
 
 def _named_trips(db: Database) -> DataFrame:
-    names = db["travellers"].selectExpr("client_id", "concat_ws('', last_name, ' ', first_name) AS client_name")
-    return db["trips"].join(names, "client_id", "left")
+    name = F.concat_ws("", "last_name", F.lit(" "), "first_name")
+    return db["trips"].join(db["travellers"].select("client_id", name.alias("client_name")), "client_id", "left")
 
 
-def _roll_up_to_clients(db: Database, per_booking: DataFrame, aggregate: str, column: str) -> DataFrame:
-    """Combine a column from bookings to trips to clients. Each join sees a key once per side."""
-    combined = F.expr(f"{aggregate}({column}) AS {column}")
-    per_trip = per_booking.join(db["bookings"], "booking_id").groupBy("trip_id").agg(combined)
-    return per_trip.join(db["trips"], "trip_id").groupBy("client_id").agg(combined)
+def _roll_up_to_clients(db: Database, per_booking: DataFrame, combine: Column) -> DataFrame:
+    """Aggregate a column from bookings to trips to clients, so that each join sees a key once per side."""
+    per_trip = per_booking.join(db["bookings"], "booking_id").groupBy("trip_id").agg(combine)
+    return per_trip.join(db["trips"], "trip_id").groupBy("client_id").agg(combine)

@@ -1,53 +1,76 @@
-"""Building blocks that keep working when one key holds a large share of all rows."""
+"""Building blocks that keep working when one key holds a large share of all rows.
+
+Hot keys are looked for on a sample. That only chooses a plan: every row is processed either way.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripledger.frames import exprs
+from tripledger.settings import max_group_rows, shuffle_partitions
 
-MAX_GROUP_ROWS = "spark.tripledger.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 250_000
-# A group at the limit shows up this often in the sample that looks for hot keys.
+# A key with exactly ``max_group_rows`` rows shows up about this often in the sample.
 _SAMPLED_ROWS_AT_LIMIT = 1000
+# A key is not worth splitting while it is no larger than this many ordinary shuffle partitions.
+_TOLERATED_PARTITIONS = 2
 _SALTS = 65_536
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """About the most rows of one key that a task takes. It changes plans, never results."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+def large_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with more than about ``max_group_rows`` rows."""
+    sample, limit = _sample(rows)
+    return sample.groupBy(key).count().where(F.col("count") > limit).select(key)
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with more than about ``max_group_rows`` rows, counted on a sample."""
-    limit = max_group_rows(rows.sparkSession)
-    share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    return rows.select(key).sample(share, seed=1).groupBy(key).count().where(f"count > {limit * share}").select(key)
+def has_hot_keys(rows: DataFrame, key: str, find_key: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+    """Whether some non-null key is large, and would also hold up a shuffle by that key.
+
+    If the key comes from a join, pass the rows before it and let ``find_key`` join just the sample.
+    """
+    sample, limit = _sample(rows)
+    counts = (find_key(sample) if find_key else sample).groupBy(key).agg(F.count(key).alias("n_rows"))
+    largest, total = counts.agg(F.max("n_rows"), F.sum("n_rows")).first()
+    if not total:
+        return False
+    return largest > max(limit, _TOLERATED_PARTITIONS * total / shuffle_partitions(rows.sparkSession))
 
 
-def per_key(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
+def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, for joining to a table in which some keys are hot.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
     plain aggregate would hand its own partitioning to the join and so rule that out. Passing the
     key through an expression that leaves its value alone makes the join shuffle it again.
     """
-    grouped = rows.groupBy(*key).agg(*exprs(*aggregates)) if aggregates else rows.select(*key).distinct()
-    return grouped.selectExpr(*(f"greatest({c}, {c}) AS {c}" if c in key else c for c in grouped.columns))
+    grouped = rows.groupBy(*key).agg(*aggregates) if aggregates else rows.select(*key).distinct()
+    return grouped.withColumns({column: F.greatest(column, column) for column in key})
 
 
-def flag_first_arrivals(rows: DataFrame, key: str, eligible: str) -> DataFrame:
+def flag_first_arrivals(rows: DataFrame, key: str, eligible: Column, *, hot_keys: bool) -> DataFrame:
     """Add ``is_first``: true for the eligible row with the lowest ``seq`` of each key.
 
-    Rows first compete within a salted share of their key, and only the winners then meet. Rows
-    that are out of the race are spread by ``seq``, so neither window sees a whole hot key.
+    The result is partitioned by a new column ``claim``, which is the key wherever ``is_first``
+    holds, so a join on it needs no further shuffle. Rows that are out of the race are spread by
+    their ``seq`` instead. With ``hot_keys``, rows first compete within a salted share of their key
+    and only the winners stay in the race, so no task sees a whole key.
     """
-    salt = f"if({eligible}, pmod(xxhash64(seq), {_SALTS}), seq)"
-    in_heat = f"row_number() OVER (PARTITION BY {key}, {eligible}, {salt} ORDER BY seq) = 1"
-    in_final = f"row_number() OVER (PARTITION BY {key}, if(won_heat, NULL, seq) ORDER BY seq) = 1"
-    return (
-        rows.selectExpr("*", f"({eligible}) AND {in_heat} AS won_heat")
-        .selectExpr("* EXCEPT (won_heat)", f"won_heat AND {in_final} AS is_first")
-    )
+    seq, in_race = F.col("seq"), F.col("in_race")
+
+    def leads(*group: Column | str) -> Column:
+        return in_race & (seq == F.min(F.when(in_race, seq)).over(Window.partitionBy(*group)))
+
+    rows = rows.withColumn("in_race", eligible)
+    if hot_keys:
+        rows = rows.withColumn("in_race", leads(key, F.pmod(F.xxhash64(seq), _SALTS)))
+    claim = F.when(in_race, F.col(key)).otherwise(seq.cast(rows.schema[key].dataType))
+    return rows.withColumn("claim", claim).withColumn("is_first", leads("claim")).drop("in_race")
+
+
+def _sample(rows: DataFrame) -> tuple[DataFrame, float]:
+    """A sample of the rows, and the count in it that corresponds to ``max_group_rows``."""
+    limit = max_group_rows(rows.sparkSession)
+    share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    return rows.sample(share, seed=1), limit * share

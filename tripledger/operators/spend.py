@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
+from tripledger.functions.money import AMOUNT, amount
 from tripledger.functions.times import booked_since_new_year
 
 
-def client_spend(bookings: DataFrame, trips: DataFrame, **periods: str) -> DataFrame:
+def client_spend(bookings: DataFrame, trips: DataFrame, **periods: Column) -> DataFrame:
     """``spend``, ``n_bookings`` and ``n_trips`` per client and per named expression in ``periods``.
 
     The spend is null if none of the bookings has a price. Bookings without a client are left out.
     """
     return (
-        bookings.groupBy("trip_id", *exprs(*(f"{expression} AS {name}" for name, expression in periods.items())))
-        .agg(*exprs("sum(price) AS spend", "count(*) AS n_bookings"))
-        .join(trips.where("client_id IS NOT NULL"), "trip_id")
+        bookings.groupBy("trip_id", *(period.alias(name) for name, period in periods.items()))
+        .agg(F.sum("price").alias("spend"), F.count("*").alias("n_bookings"))
+        .join(trips.where(F.isnotnull("client_id")), "trip_id")
         .groupBy("client_id", *periods)
         .agg(
-            *exprs("CAST(sum(spend) AS decimal(18,2)) AS spend", "sum(n_bookings) AS n_bookings", "count(*) AS n_trips")
+            F.sum("spend").cast(AMOUNT).alias("spend"),
+            F.sum("n_bookings").alias("n_bookings"),
+            F.count("*").alias("n_trips"),
         )
     )
 
@@ -33,11 +36,11 @@ def qualifying_spend(db: Database, as_of: date) -> DataFrame:
 
 
 def yearly_spend(db: Database) -> DataFrame:
-    """Each client's ``spend`` in every calendar year in which they booked, nulls counting 0."""
-    per_year = client_spend(db["bookings"], db["trips"], year="year(booked_at)")
-    return per_year.selectExpr("client_id", "year", "coalesce(spend, 0) AS spend")
+    """Each client's ``spend`` in every calendar ``year`` in which they booked, nulls counting 0."""
+    per_year = client_spend(db["bookings"], db["trips"], year=F.year("booked_at"))
+    return per_year.select("client_id", "year", amount("spend").alias("spend"))
 
 
 def owned_bookings(db: Database) -> DataFrame:
     """The bookings whose trip names a client, with that ``client_id``."""
-    return db["bookings"].join(db["trips"].where("client_id IS NOT NULL"), "trip_id")
+    return db["bookings"].join(db["trips"].where(F.isnotnull("client_id")), "trip_id")

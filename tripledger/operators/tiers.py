@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
+from tripledger.frames import stacked, union_all
 from tripledger.functions.conversion import converted
 from tripledger.functions.money import TIER_THRESHOLDS, amount, earned_tier
-from tripledger.operators.admission import look_up
+from tripledger.operators.lookups import found, look_up
 from tripledger.operators.ordered import OrderedGroups
 from tripledger.operators.spend import qualifying_spend, yearly_spend
-from tripledger.schema import CLIENTS, PLANS, TIERS
+from tripledger.schema import CLIENTS, PLANS
 
 
 def refreshed_tiers(db: Database, as_of: date, thresholds: Mapping[str, int] = TIER_THRESHOLDS) -> DataFrame:
@@ -23,41 +23,40 @@ def refreshed_tiers(db: Database, as_of: date, thresholds: Mapping[str, int] = T
     return (
         db["travellers"]
         .join(qualifying_spend(db, as_of), "client_id", "left")
-        .selectExpr(
-            *(f"{earned_tier('spend', thresholds)} AS tier" if name == "tier" else name for name in CLIENTS.columns),
-            f"{amount('spend')} AS spend",
-            "tier AS old_tier",
-        )
+        .withColumnRenamed("tier", "old_tier")
+        .withColumns({"tier": earned_tier(F.col("spend"), thresholds), "spend": amount("spend")})
     )
 
 
 def tier_changes(db: Database, update_rows: DataFrame) -> DataFrame:
     """The update rows that set a client's tier to a stored plan or to null, copies once."""
-    changes = update_rows.where("column_name = 'tier' AND client_id IS NOT NULL").selectExpr(
-        "client_id", "seq", "received_at", f"{converted(CLIENTS['tier'])} AS tier"
+    changes = update_rows.where("column_name = 'tier' AND client_id IS NOT NULL").select(
+        "client_id", "seq", "received_at", converted(CLIENTS["tier"]).alias("tier")
     )
-    return look_up(changes, db, PLANS, "true AS has_plan").where("tier IS NULL OR has_plan").drop("has_plan").distinct()
+    return look_up(changes, db, PLANS).where(F.isnull("tier") | found(PLANS)).select(*changes.columns).distinct()
 
 
 def tier_history(db: Database, update_rows: DataFrame) -> DataFrame:
-    """Each client's tiers as numbered validity periods, starting from the stored tier."""
-    clients = db["travellers"]
-    stored = clients.selectExpr("client_id", "bigint(NULL) AS seq", "NULL AS received_at", "tier")
-    settings = tier_changes(db, update_rows).join(clients, "client_id", "left_semi").unionByName(stored)
+    """Each client's tiers as numbered validity periods, starting from the stored tier.
+
+    The stored tier takes part as a setting without a ``seq``, which sorts first.
+    """
+    stored = db["travellers"].select("client_id", "tier")
+    settings = union_all([stored, tier_changes(db, update_rows).join(stored, "client_id", "left_semi")])
     periods = (
         OrderedGroups.of(settings, "client_id", ["seq"])
-        .earlier(previous=("max", "struct(seq, tier)"))
-        .where("previous IS NULL OR tier IS DISTINCT FROM previous.tier")
-        .so_far(version=("sum", "1"))
-        .later(successor=("min", "struct(seq, received_at)"))
+        .earlier(previous=(F.max, F.struct("seq", "tier")))
+        .where(F.isnull("previous") | ~F.equal_null("tier", "previous.tier"))
+        .so_far(version=(F.sum, F.lit(1)))
+        .later(successor=(F.min, F.struct("seq", "received_at")))
     )
-    return periods.rows.selectExpr(
+    return periods.rows.select(
         "client_id",
         "version",
         "tier",
-        "received_at AS valid_from",
-        "successor.received_at AS valid_to",
-        "successor IS NULL AS is_current",
+        F.col("received_at").alias("valid_from"),
+        F.col("successor.received_at").alias("valid_to"),
+        F.isnull("successor").alias("is_current"),
     )
 
 
@@ -67,12 +66,10 @@ def tier_crossings(purchases: DataFrame, thresholds: Mapping[str, int] = TIER_TH
     ``purchases`` has ``client_id``, ``seq``, ``booking_id``, ``price`` and the client's
     ``opening_spend`` before all of them.
     """
-    running = OrderedGroups.of(purchases.where("price > 0"), "client_id", ["seq"]).so_far(added=("sum", "price"))
-    levels = ", ".join(f"'{tier}', {threshold}" for tier, threshold in thresholds.items())
+    running = OrderedGroups.of(purchases.where("price > 0"), "client_id", ["seq"]).so_far(added=(F.sum, "price"))
+    levels = stacked(["tier", "level"], *((F.lit(tier), F.lit(level)) for tier, level in thresholds.items()))
     return (
-        running.rows.selectExpr(
-            "*", f"{amount('opening_spend + added')} AS spend", f"stack({len(thresholds)}, {levels}) AS (tier, level)"
-        )
+        running.rows.select("*", amount(F.col("opening_spend") + F.col("added")).alias("spend"), levels)
         .where("spend > level AND spend - price <= level")
         .select("client_id", "tier", "seq", "booking_id", "spend")
     )
@@ -82,27 +79,38 @@ def tier_migration_by_year(db: Database) -> DataFrame:
     """How many clients go from each earned tier to each other one, for every year with bookings.
 
     Clients with no spend in either year stay in the lowest tier. They are counted as the remainder
-    instead of being paired with every year.
+    instead of being paired with every year. For that, each year with bookings gets one row without
+    a client, which lands in their group.
     """
-    clients = db["travellers"]
-    years = db["bookings"].selectExpr("year(booked_at) AS year").distinct()
+    clients, nothing = db["travellers"], F.lit(None)
+    this_and_next_year = stacked(
+        ["year", "spend_before", "spend"], ("year", nothing, "spend"), (F.col("year") + 1, "spend", nothing)
+    )
     active = (
         yearly_spend(db)
         .join(clients, "client_id", "left_semi")
-        .selectExpr("client_id", "stack(2, year, NULL, spend, year + 1, spend, NULL) AS (year, earlier, spend)")
+        .select("client_id", this_and_next_year)
         .groupBy("client_id", "year")
-        .agg(*exprs("max(earlier) AS earlier", "max(spend) AS spend"))
+        .agg(F.max("spend_before").alias("spend_before"), F.max("spend").alias("spend"))
     )
+    booked_years = db["bookings"].select(F.year("booked_at").alias("year")).distinct()
     moves = (
-        active.unionByName(years, allowMissingColumns=True)
-        .groupBy("year", *exprs(f"{earned_tier('earlier')} AS from_tier", f"{earned_tier('spend')} AS to_tier"))
-        .agg(*exprs("count(client_id) AS n", f"{amount('sum(spend)')} AS spend", "any(client_id IS NULL) AS booked"))
+        union_all([active, booked_years])
+        .withColumns({"from_tier": earned_tier(F.col("spend_before")), "to_tier": earned_tier(F.col("spend"))})
+        .groupBy("year", "from_tier", "to_tier")
+        .agg(
+            F.count("client_id").alias("n_active"),
+            amount(F.sum("spend")).alias("spend"),
+            F.bool_or(F.isnull("client_id")).alias("takes_remainder"),
+        )
+        .withColumn("n_all", clients.agg(F.count("*")).scalar())
     )
-    stays_lowest = f"from_tier = '{TIERS[0]}' AND to_tier = '{TIERS[0]}'"
+    # A year has nine rows at most by now.
+    whole_year = Window.partitionBy("year")
+    remainder = F.when(F.col("takes_remainder"), F.col("n_all") - F.sum("n_active").over(whole_year)).otherwise(0)
     return (
-        moves.withColumn("n_all", clients.agg(F.count("*")).scalar())
-        .selectExpr("*", "n_all - sum(n) OVER (PARTITION BY year) AS idle", "any(booked) OVER (PARTITION BY year) AS due")
-        .where("due")
-        .selectExpr("year", "from_tier", "to_tier", f"n + if({stays_lowest}, idle, 0) AS n_clients", "spend")
-        .where("n_clients > 0")
+        moves.withColumn("n_clients", F.col("n_active") + remainder)
+        .withColumn("has_bookings", F.bool_or("takes_remainder").over(whole_year))
+        .where("has_bookings AND n_clients > 0")
+        .select("year", "from_tier", "to_tier", "n_clients", "spend")
     )

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripledger.frames import exprs
+from tripledger.functions.logic import add_known
+from tripledger.functions.money import AMOUNT
 from tripledger.operators.keyed import join_on_key
 
 
-def revenue_totals(bookings: DataFrame, groups: Mapping[str, str]) -> DataFrame:
-    """``n_bookings`` with a price and their ``revenue``, per named expression in ``groups``."""
-    keys = exprs(*(f"{expression} AS {name}" for name, expression in groups.items()))
-    return bookings.groupBy(*keys).agg(*exprs("count(price) AS n_bookings", "sum(price) AS revenue"))
+def revenue_totals(bookings: DataFrame, *groups: Column | str) -> DataFrame:
+    """Per group, ``n_bookings`` with a price and their ``revenue``, which is null without any."""
+    return bookings.groupBy(*groups).agg(F.count("price").alias("n_bookings"), F.sum("price").alias("revenue"))
 
 
 def merge_totals(stored: DataFrame, increment: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of just the groups in ``increment``, with ``action`` 'inserted' or 'updated'."""
-    known = stored.selectExpr(*key, "n_bookings AS stored_bookings", "revenue AS stored_revenue")
-    return join_on_key(increment, known, key, "left").selectExpr(
+    known = stored.withColumnsRenamed({"n_bookings": "stored_bookings", "revenue": "stored_revenue"})
+    return join_on_key(increment, known, key, "left").select(
         *key,
-        "n_bookings + coalesce(stored_bookings, 0) AS n_bookings",
-        "CAST(coalesce(revenue + stored_revenue, revenue, stored_revenue) AS decimal(18,2)) AS revenue",
-        "if(stored_bookings IS NULL, 'inserted', 'updated') AS action",
+        add_known(F.col("n_bookings"), F.col("stored_bookings")).alias("n_bookings"),
+        add_known(F.col("revenue"), F.col("stored_revenue")).cast(AMOUNT).alias("revenue"),
+        F.when(F.isnull("stored_bookings"), "inserted").otherwise("updated").alias("action"),
     )

@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import exprs
-from tripledger.functions.conversion import converted, one_of, violations
-from tripledger.operators.admission import Screening, first_that_applies, look_up
-from tripledger.operators.validation import rows_for, validate, value_of
+from tripledger.frames import constants
+from tripledger.functions.conversion import converted, feed_violations
+from tripledger.functions.logic import true_names
+from tripledger.operators.admission import Screening, is_accepted, outcome_of
+from tripledger.operators.lookups import found, look_up, tables_for
+from tripledger.operators.validation import rows_for, validate
 from tripledger.schema import BOOKINGS, CLIENTS, MASTER_FEED, PLANS, PROVIDERS, UPDATE_FEED
 from tripledger.sources.scratch import materialize
 
+# The columns that an update may name.
 CLIENT_CELLS = ("wallet", "tier")
+BOOKING_CELL = "provider_id"
 
 
 def screen_client_updates(db: Database, update_rows: DataFrame) -> Screening:
     """Screen the wallet and tier updates, copies once, adding ``new_wallet`` and ``new_tier``."""
-    broken = {f"{rule}:wallet": test for rule, test in violations(CLIENTS["wallet"], "new_wallet").items()}
+    cell = F.col("column_name")
+    updates = update_rows.where(cell.isin(*CLIENT_CELLS))
+    stored = tables_for(db, updates)
+    wallet_rules = feed_violations(CLIENTS["wallet"], "new_wallet")
+    wallet_faults = true_names({f"{rule}:wallet": broken for rule, broken in wallet_rules.items()})
     rows = (
-        update_rows.where(one_of("column_name", CLIENT_CELLS))
-        .distinct()
-        .selectExpr("*", *(f"{converted(CLIENTS[cell])} AS new_{cell}" for cell in CLIENT_CELLS))
-        .selectExpr("*", f"coalesce(if(column_name = 'wallet', {first_that_applies(broken)}, NULL), '') AS faults")
+        updates.distinct()
+        .withColumns({f"new_{name}": converted(CLIENTS[name]) for name in CLIENT_CELLS})
+        .withColumn("faults", F.when(cell == "wallet", wallet_faults).otherwise(""))
     )
-    rows = look_up(look_up(rows, db, PLANS, "true AS has_plan"), db, CLIENTS, "true AS has_client")
-    refusal = first_that_applies(
+    outcome = outcome_of(
         {
-            "unknown_client": "has_client IS NULL",
-            "invalid": "faults <> ''",
-            "unknown_tier": "column_name = 'tier' AND new_tier IS NOT NULL AND has_plan IS NULL",
+            "unknown_client": ~found(CLIENTS),
+            "invalid": F.col("faults") != "",
+            "unknown_tier": (cell == "tier") & F.isnotnull("new_tier") & ~found(PLANS),
         }
     )
-    screened = rows.selectExpr("*", f"'{CLIENTS.name}' AS target", f"coalesce({refusal}, 'accepted') AS outcome")
+    rows = look_up(look_up(rows, stored, PLANS), stored, CLIENTS)
+    screened = rows.select("*", outcome.alias("outcome"), *constants(target=CLIENTS.name))
     return Screening(UPDATE_FEED, materialize(screened))
 
 
@@ -42,64 +50,54 @@ def merge_client_updates(clients: DataFrame, versions: DataFrame, screening: Scr
     ``versions`` holds the ``wallet_seq`` and ``tier_seq`` of earlier winners. An update that is not
     newer changes nothing, so updates may arrive in any order and any number of times.
     """
-    winners = (
-        screening.rows.where("outcome = 'accepted'")
-        .selectExpr("*", *(f"if(column_name = '{cell}', seq, NULL) AS new_{cell}_seq" for cell in CLIENT_CELLS))
-        .groupBy("client_id")
-        .agg(
-            *exprs(*(f"max_by(new_{cell}, new_{cell}_seq) AS new_{cell}" for cell in CLIENT_CELLS)),
-            *exprs(*(f"max(new_{cell}_seq) AS new_{cell}_seq" for cell in CLIENT_CELLS)),
-        )
-    )
-    newer = "new_{0}_seq IS NOT NULL AND ({0}_seq IS NULL OR new_{0}_seq > {0}_seq)".format
+    latest, merged = [], []
+    for cell in CLIENT_CELLS:
+        seq = F.when(F.col("column_name") == cell, F.col("seq"))
+        latest += [F.max_by(f"new_{cell}", seq).alias(f"new_{cell}"), F.max(seq).alias(f"new_{cell}_seq")]
+        winning_seq = F.greatest(f"new_{cell}_seq", f"{cell}_seq")
+        value = F.when(F.equal_null(winning_seq, f"{cell}_seq"), F.col(cell)).otherwise(F.col(f"new_{cell}"))
+        merged += [value.alias(cell), winning_seq.alias(f"{cell}_seq")]
     return (
-        winners.join(clients, "client_id")
+        screening.rows.where(is_accepted())
+        .groupBy("client_id")
+        .agg(*latest)
+        .join(clients, "client_id")
         .join(versions, "client_id", "left")
-        .selectExpr(
-            "client_id",
-            *(f"if({newer(cell)}, new_{cell}, {cell}) AS {cell}" for cell in CLIENT_CELLS),
-            *(f"greatest(new_{cell}_seq, {cell}_seq) AS {cell}_seq" for cell in CLIENT_CELLS),
-        )
+        .select("client_id", *merged)
     )
 
 
 def screen_provider_updates(db: Database, update_rows: DataFrame) -> Screening:
     """Screen the updates of a booking's provider, copies once. No capability is tested."""
-    rows = look_up(update_rows.where("column_name = 'provider_id'").distinct(), db, BOOKINGS, "true AS has_booking")
-    refusal = first_that_applies(
-        {
-            "unknown_booking": "has_booking IS NULL",
-            "unknown_provider": "provider_id IS NOT NULL AND has_provider IS NULL",
-        }
-    )
-    screened = look_up(rows, db, PROVIDERS, "true AS has_provider").selectExpr(
-        "*", f"'{BOOKINGS.name}' AS target", "'' AS faults", f"coalesce({refusal}, 'accepted') AS outcome"
+    updates = update_rows.where(F.col("column_name") == BOOKING_CELL)
+    stored = tables_for(db, updates)
+    outcome = outcome_of(
+        {"unknown_booking": ~found(BOOKINGS), "unknown_provider": F.isnotnull("provider_id") & ~found(PROVIDERS)}
     )
+    rows = look_up(look_up(updates.distinct(), stored, BOOKINGS), stored, PROVIDERS)
+    screened = rows.select("*", outcome.alias("outcome"), *constants(target=BOOKINGS.name, faults=""))
     return Screening(UPDATE_FEED, materialize(screened))
 
 
 def winning_providers(screening: Screening) -> DataFrame:
     """The new ``provider_id`` and the ``winning_seq`` of each booking with an accepted update."""
     return (
-        screening.rows.where("outcome = 'accepted'")
+        screening.rows.where(is_accepted())
         .groupBy("booking_id")
-        .agg(*exprs("max_by(provider_id, seq) AS provider_id", "max(seq) AS winning_seq"))
+        .agg(F.max_by("provider_id", "seq").alias("provider_id"), F.max("seq").alias("winning_seq"))
     )
 
 
 def screen_client_upserts(db: Database, master_rows: DataFrame) -> Screening:
     """Screen whole client rows that may replace stored ones, so a taken key is no objection."""
-    rows = look_up(validate(rows_for(master_rows, CLIENTS), CLIENTS), db, PLANS, "true AS has_plan")
-    refusal = first_that_applies(
-        {"invalid": "faults <> ''", "unknown_tier": f"{value_of(CLIENTS['tier'])} IS NOT NULL AND has_plan IS NULL"}
+    outcome = outcome_of(
+        {"invalid": F.col("faults") != "", "unknown_tier": converted(CLIENTS["tier"]).isNotNull() & ~found(PLANS)}
     )
-    return Screening(MASTER_FEED, materialize(rows.selectExpr("*", f"coalesce({refusal}, 'accepted') AS outcome")))
+    rows = look_up(validate(rows_for(master_rows, CLIENTS), CLIENTS), db, PLANS)
+    return Screening(MASTER_FEED, materialize(rows.withColumn("outcome", outcome)))
 
 
 def latest_clients(screening: Screening) -> DataFrame:
     """The last accepted row of each client. Spark keeps only that row on the map side, too."""
-    return (
-        screening.accepted(CLIENTS, "row_number() OVER (PARTITION BY client_id ORDER BY seq DESC) AS age")
-        .where("age = 1")
-        .drop("age")
-    )
+    age = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("seq")))
+    return screening.accepted(CLIENTS, "seq").withColumn("age", age).where("age = 1").drop("seq", "age")

@@ -1,18 +1,27 @@
-"""Converting raw feed rows and testing them against the column rules: one pass, no shuffle."""
+"""Converting raw feed rows and testing them against the column rules: one pass, no shuffle.
+
+The expressions follow from the schema alone and take many calls to build, so they are cached.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripledger.functions.conversion import converted, violations
+from tripledger.functions.conversion import converted, feed_violations, needs_parsing
+from tripledger.functions.logic import first_true, true_names
 from tripledger.schema import Feed, Field, Table, feed_of
 
+NO_TARGET = "no_target"
 
-def value_of(field: Field) -> str:
-    """A field's typed value on a validated row. Only dates and numbers need a column of their own."""
-    return f"typed_{field.source}" if _needs_parsing(field) else converted(field)
+
+@cache
+def is_for(table: Table) -> Column:
+    """Whether a feed row's target is ``table``."""
+    selector = feed_of(table).selector
+    return F.col(selector) == table.tag if selector else F.lit(True)
 
 
 def rows_for(rows: DataFrame, table: Table) -> DataFrame:
@@ -20,39 +29,37 @@ def rows_for(rows: DataFrame, table: Table) -> DataFrame:
     return rows.where(is_for(table))
 
 
-def is_for(table: Table) -> str:
-    """Whether a feed row's target is ``table``."""
-    selector = feed_of(table).selector
-    return f"{selector} = '{table.tag}'" if selector else "true"
-
-
 def validate(rows: DataFrame, *tables: Table) -> DataFrame:
     """Test the rows of a feed against those of its target tables that are given.
 
-    Adds the values that ``value_of`` names, ``target`` (null for a row that is for none of the
-    tables) and ``faults``: comma-separated ``rule:column`` entries, empty for a valid row.
+    Adds the typed values that ``value_of`` reads, ``target`` (null for a row that is for none of
+    the tables) and ``faults``: comma-separated ``rule:column`` entries, empty for a valid row.
     """
-    parsed = {value_of(field): converted(field) for table in tables for field in table.fields if _needs_parsing(field)}
-    target = _by_target(tables, lambda table: f"'{table.name}'", "NULL")
-    faults = _by_target(tables, _faults, "'no_target'")
-    typed = rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in parsed.items()))
-    return typed.selectExpr("*", f"{target} AS target", f"{faults} AS faults")
+    parsed = [field for table in tables for field in table.fields if needs_parsing(field)]
+    typed = rows.withColumns({_typed_column(field): converted(field) for field in parsed})
+    return typed.withColumns(_verdict_columns(tables))
+
 
+@cache
+def value_of(field: Field) -> Column:
+    """A field's typed value on a validated row, under the field's name."""
+    return (F.col(_typed_column(field)) if needs_parsing(field) else converted(field)).alias(field.name)
 
-def table_rows(validated: DataFrame, table: Table, *also: str) -> DataFrame:
-    """Validated rows in the layout of their stored table, followed by the expressions in ``also``."""
-    return validated.selectExpr(*(f"{value_of(field)} AS {field.name}" for field in table.fields), *also)
 
+def table_rows(validated: DataFrame, table: Table, *also: Column | str) -> DataFrame:
+    """Validated rows in the layout of their stored table, followed by the columns in ``also``."""
+    return validated.select(*map(value_of, table.fields), *also)
 
-def valid_rows(rows: DataFrame, table: Table, *also: str) -> DataFrame:
+
+def valid_rows(rows: DataFrame, table: Table, *also: Column | str) -> DataFrame:
     """The feed rows for ``table`` that break no column rule, typed."""
     return table_rows(validate(rows_for(rows, table), table).where("faults = ''"), table, *also)
 
 
-def quarantine_rows(rejected: DataFrame, feed: Feed, reason: str = "outcome") -> DataFrame:
+def quarantine_rows(rejected: DataFrame, feed: Feed, reason: Column) -> DataFrame:
     """Rejected rows exactly as they arrived, with their target, the reason and the broken rules."""
-    listed = "if(faults = '', array(), split(faults, ','))"
-    return rejected.selectExpr(*feed.columns, "target", f"{reason} AS reason", f"{listed} AS violations")
+    violations = F.array_remove(F.split("faults", ","), "")
+    return rejected.select(*feed.columns, "target", reason.alias("reason"), violations.alias("violations"))
 
 
 def coerce_rows(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
@@ -62,34 +69,34 @@ def coerce_rows(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     malformed or overflows becomes null; ``failed`` names such columns in alphabetical order.
     """
     failures = {
-        field.name: f"{field.source} <> '' AND {value_of(field)} IS NULL"
-        for field in table.fields
-        if _needs_parsing(field)
+        field.name: (F.col(field.source) != "") & F.isnull(_typed_column(field))
+        for field in sorted(table.fields, key=lambda field: field.name)
+        if needs_parsing(field)
     }
-    failed = _names_where({name: failures[name] for name in sorted(failures)})
-    marked = validate(rows_for(rows, table), table).selectExpr("*", f"{failed} AS failed")
-    typed = table_rows(marked, table, "seq", "nullif(failed, '') AS failed").select("seq", *table.columns, "failed")
-    return typed, quarantine_rows(marked.where("failed <> ''"), feed_of(table), "'not_convertible'")
+    marked = validate(rows_for(rows, table), table).withColumn("failed", true_names(failures))
+    typed = marked.select("seq", *map(value_of, table.fields), F.nullif("failed", F.lit("")).alias("failed"))
+    return typed, quarantine_rows(marked.where("failed <> ''"), feed_of(table), F.lit("not_convertible"))
+
 
+def _typed_column(field: Field) -> str | None:
+    """Dates and numbers get a column of their own, so that each is parsed only once."""
+    return f"typed_{field.source}" if needs_parsing(field) else None
 
-def _needs_parsing(field: Field) -> bool:
-    return field.type not in ("string", "bigint")
+
+@cache
+def _verdict_columns(tables: tuple[Table, ...]) -> dict[str, Column]:
+    return {
+        "target": first_true({table.name: is_for(table) for table in tables}),
+        "faults": F.coalesce(*(F.when(is_for(table), _faults(table)) for table in tables), F.lit(NO_TARGET)),
+    }
 
 
-def _faults(table: Table) -> str:
-    return _names_where(
+@cache
+def _faults(table: Table) -> Column:
+    return true_names(
         {
             f"{rule}:{field.name}": broken
             for field in table.fields
-            for rule, broken in violations(field, value_of(field)).items()
+            for rule, broken in feed_violations(field, _typed_column(field)).items()
         }
     )
-
-
-def _names_where(conditions: dict[str, str]) -> str:
-    return "concat_ws(','" + "".join(f", if({test}, '{name}', NULL)" for name, test in conditions.items()) + ")"
-
-
-def _by_target(tables: Sequence[Table], expression: Callable[[Table], str], otherwise: str) -> str:
-    branches = " ".join(f"WHEN {is_for(table)} THEN {expression(table)}" for table in tables)
-    return f"CASE {branches} ELSE {otherwise} END"

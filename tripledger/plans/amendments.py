@@ -1,20 +1,31 @@
-"""Jobs that change rows which are already stored: keyed updates and merges."""
+"""Jobs that change rows which are already stored: keyed updates and merges. All are safe to repeat."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Changes, Database
 from tripledger.operators import updates
-from tripledger.operators.admission import Screening
+from tripledger.operators.admission import Screening, screen_strays
 from tripledger.plans.loads import Load
-from tripledger.schema import BOOKINGS, CLIENTS, quarantine_of
+from tripledger.schema import BOOKINGS, CLIENTS, UPDATE_FEED, quarantine_of
+from tripledger.session import in_parallel
 from tripledger.sources.scratch import materialize
 
 # The seq of the update that last set each client's wallet and tier.
 CLIENT_VERSIONS = "client_versions"
 
 
+def apply_updates(db: Database, update_rows: DataFrame) -> Load:
+    """Apply a whole delivery of the update feed. Rows that name no known column are quarantined."""
+    jobs = (update_clients, update_booking_providers)
+    clients, bookings = in_parallel(db.spark, lambda job: job(db, update_rows), jobs)
+    is_known = F.col("column_name").isin(*updates.CLIENT_CELLS, updates.BOOKING_CELL)
+    strays = screen_strays(UPDATE_FEED, update_rows.distinct(), is_known)
+    return clients.then(bookings).then(Load(_quarantine_once(db, strays), {None: strays}))
+
+
 def update_clients(db: Database, update_rows: DataFrame) -> Load:
     """Apply wallet and tier updates. One that is older than what a cell has seen is ignored."""
     screening = updates.screen_client_updates(db, update_rows)
@@ -29,7 +40,7 @@ def update_clients(db: Database, update_rows: DataFrame) -> Load:
 
 
 def update_booking_providers(db: Database, update_rows: DataFrame) -> Load:
-    """Set the provider of the bookings that the rows name. This pays no cashback."""
+    """Set the provider of the bookings that the rows name. Deliveries must be applied in ``seq`` order."""
     screening = updates.screen_provider_updates(db, update_rows)
     providers = updates.winning_providers(screening).select("booking_id", "provider_id")
     return Load(_quarantine_once(db, screening).update(BOOKINGS.name, providers), {BOOKINGS: screening})
@@ -43,6 +54,6 @@ def upsert_clients(db: Database, master_rows: DataFrame) -> Load:
 
 
 def _quarantine_once(db: Database, screening: Screening) -> Changes:
-    """These jobs are safe to repeat, so a row that is already in quarantine is not added again."""
+    """Quarantine the rejected rows, unless an earlier run already has."""
     name, rejected = quarantine_of(screening.feed), screening.rejected()
     return Changes().append(name, rejected.join(db[name], "seq", "left_anti") if name in db else rejected)

@@ -9,15 +9,24 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Change, Changes, Database
-from tripledger.frames import exprs, local_frame, union_all
-from tripledger.functions.conversion import one_of
-from tripledger.operators.admission import Screening, screen_bookings, screen_details, screen_master
+from tripledger.frames import union_all
+from tripledger.functions.logic import choose
+from tripledger.operators.admission import (
+    Screening,
+    is_accepted,
+    screen_bookings,
+    screen_details,
+    screen_master,
+    screen_strays,
+)
 from tripledger.operators.consolidation import final_providers
-from tripledger.operators.loyalty import closing_wallets, wallet_ledger
-from tripledger.operators.validation import quarantine_rows, rows_for
+from tripledger.operators.lookups import SINCE
+from tripledger.operators.loyalty import closing_wallets
+from tripledger.operators.validation import rows_for
 from tripledger.schema import (
     BOOKING_FEED,
     BOOKINGS,
@@ -29,29 +38,28 @@ from tripledger.schema import (
     MASTER_TABLES,
     PLANS,
     PROVIDERS,
-    TABLES,
     TRIPS,
     Table,
     quarantine_of,
 )
 from tripledger.session import in_parallel
+from tripledger.sources.warehouse import Warehouse
 
 # Tables of one wave do not depend on each other and are screened side by side.
 _MASTER_WAVES = ((PLANS, PROVIDERS), (CLIENTS,), (TRIPS,))
 # A later delivery of parents can lift these objections to a booking.
 RETRYABLE = ("unknown_provider", "no_owner")
-# A detail row's place when the detail tables are loaded one after the other.
-DETAIL_PHASE = "find_in_set(kind, '" + ",".join(table.tag for table in DETAIL_LOAD_ORDER) + "')"
 
 
 class Load(Changes):
-    """The changes of a load, with the screening behind them by target table."""
+    """The changes of a load, with the screening behind them by target table; None for rows without one."""
 
-    def __init__(self, changes: Iterable[Change] = (), screenings: Mapping[Table, Screening] | None = None):
+    def __init__(self, changes: Iterable[Change] = (), screenings: Mapping[Table | None, Screening] | None = None):
         super().__init__(changes)
         self.screenings = dict(screenings or {})
 
     def then(self, later: Load) -> Load:
+        """This load followed by another, as one."""
         return Load(self + later, self.screenings | later.screenings)
 
 
@@ -67,24 +75,23 @@ def append_rows(db: Database, table: Table, feed_rows: DataFrame) -> Load:
 def ingest_bookings(db: Database, feed_rows: DataFrame) -> Load:
     """Append the acceptable bookings and credit their cashback at each owner's present tier."""
     screening = screen_bookings(db, feed_rows)
-    load = _admit(screening, [BOOKINGS])
-    wallets = closing_wallets(screening.rows.where("outcome = 'accepted'"))
-    return Load(load.update(CLIENTS.name, wallets), load.screenings)
+    wallets = closing_wallets(screening.rows.where(is_accepted()))
+    return _admit(screening, [BOOKINGS], side_effects=Changes().update(CLIENTS.name, wallets))
 
 
 def ingest_details(
-    db: Database, feed_rows: DataFrame, *, turn: str = "seq", tables: Sequence[Table] = DETAIL_TABLES
+    db: Database, feed_rows: DataFrame, *, turn: Column | None = None, tables: Sequence[Table] = DETAIL_TABLES
 ) -> Load:
     """Append the acceptable activity, hotel and transport rows and consolidate their trips."""
     screening = screen_details(db, feed_rows, turn)
-    load = _admit(screening, tables)
-    providers = final_providers(screening.moves).select("booking_id", "provider_id")
-    return Load(load.update(BOOKINGS.name, providers), load.screenings)
+    providers = final_providers(screening.rows).select("booking_id", "provider_id")
+    return _admit(screening, tables, side_effects=Changes().update(BOOKINGS.name, providers))
 
 
 def load_feeds(db: Database, feeds: Mapping[str, DataFrame]) -> Load:
     """Load a delivery of any of the three insert feeds table by table, parents first."""
-    return _deliver(db, feeds, in_arrival_order=False)
+    phase = choose(F.col("kind"), {table.tag: F.lit(place) for place, table in enumerate(DETAIL_LOAD_ORDER)})
+    return _deliver(db, feeds, stamps=[], detail_turn=F.struct(F.zeroifnull(phase).alias("phase"), "seq"))
 
 
 def replay_log(db: Database, feeds: Mapping[str, DataFrame]) -> Load:
@@ -93,7 +100,16 @@ def replay_log(db: Database, feeds: Mapping[str, DataFrame]) -> Load:
     The tables are still screened one after the other. Each accepted row is stamped with its
     ``seq`` and is invisible to children with a lower one, which gives the effect of interleaving.
     """
-    return _deliver(db, feeds, in_arrival_order=True)
+    return _deliver(db, feeds, stamps=[F.col("seq").alias(SINCE)], detail_turn=F.col("seq"))
+
+
+def load_booking_batches(warehouse: Warehouse, batches: Mapping[str, DataFrame]) -> dict[str, Load | None]:
+    """Commit labelled batches of bookings in their order, and return the load of each.
+
+    A batch whose label is already committed is skipped and has None. After a stop, the same call
+    therefore carries on where the last one left off.
+    """
+    return {label: warehouse.run(partial(ingest_bookings, feed_rows=rows), label) for label, rows in batches.items()}
 
 
 def retry_rejected_bookings(db: Database) -> Load:
@@ -101,99 +117,36 @@ def retry_rejected_bookings(db: Database) -> Load:
     name = quarantine_of(BOOKING_FEED)
     if name not in db:
         return Load()
-    retryable = one_of("reason", RETRYABLE)
+    retryable = F.col("reason").isin(*RETRYABLE)
     retry = ingest_bookings(db, db[name].where(retryable).select(*BOOKING_FEED.columns).distinct())
-    return Load(Changes().replace(name, db[name].where(f"NOT {retryable}"))).then(retry)
-
-
-def load_summary(before: Database, after: Database, load: Load) -> DataFrame:
-    """Per table: its rows before, those accepted, rejected and changed, and its closing money."""
-    money = {CLIENTS.name: "wallet", BOOKINGS.name: "price"}
-    facts = [local_frame(before.spark, [(name,) for name in TABLES], "table_name string")]
-    facts += [before[name].selectExpr(f"'{name}' AS table_name", "'before' AS fact") for name in TABLES]
-    facts += [after[name].selectExpr(f"'{name}' AS table_name", f"{money[name]} AS amount") for name in money]
-    facts += [
-        screening.rows.selectExpr("target AS table_name", "if(outcome = 'accepted', outcome, 'rejected') AS fact")
-        for screening in _distinct_screenings(load)
-    ]
-    facts += [
-        _differing_rows(before[change.table], change).selectExpr(f"'{change.table}' AS table_name", "'changed' AS fact")
-        for change in load
-        if change.mode == "update"
-    ]
-    counts = (f"count_if(fact = '{fact}') AS n_{fact}" for fact in ("before", "accepted", "rejected", "changed"))
-    return (
-        union_all(facts)
-        .where("table_name IS NOT NULL")
-        .groupBy("table_name")
-        .agg(*exprs(*counts, "sum(amount) AS amount"))
-        .selectExpr("* EXCEPT (n_changed, amount)", "n_before + n_accepted AS n_after", "n_changed", "amount")
-    )
-
-
-def replay_effects(load: Load, master_rows: DataFrame) -> DataFrame:
-    """Per row of a replayed log: whether it got in, and the wallet or provider just after it."""
-    verdict = ("seq", "outcome = 'accepted' AS accepted")
-    masters = [load.screenings[table].rows.selectExpr(*verdict) for table in MASTER_TABLES]
-    masters.append(_without_target(master_rows).selectExpr("seq", "false AS accepted"))
-    bookings = load.screenings[BOOKINGS].rows.selectExpr(*verdict, "client_id", "opening_wallet", "cashback")
-    ledger = wallet_ledger(bookings.where("accepted"), "seq").withColumnRenamed("balance", "wallet")
-    details = load.screenings[DETAIL_TABLES[0]].with_providers().rows
-    by_feed = {
-        MASTER_FEED.name: union_all(masters),
-        BOOKING_FEED.name: union_all([ledger, bookings.where("NOT accepted")]),
-        DETAIL_FEED.name: details.selectExpr(*verdict, "provider_after AS provider_id"),
-    }
-    effects = union_all(rows.selectExpr(f"'{feed}' AS feed", "*") for feed, rows in by_feed.items())
-    return effects.select("feed", "seq", "accepted", "wallet", "provider_id")
-
-
-def _admit(screening: Screening, tables: Sequence[Table]) -> Load:
+    return Load(Changes().replace(name, db[name].where(~retryable))).then(retry)
+
+
+def _admit(screening: Screening, tables: Sequence[Table], side_effects: Iterable[Change] = ()) -> Load:
     changes = Changes().append(quarantine_of(screening.feed), screening.rejected())
     for table in tables:
         changes = changes.append(table.name, screening.accepted(table))
-    return Load(changes, dict.fromkeys(tables, screening))
+    return Load(changes + side_effects, dict.fromkeys(tables or [None], screening))
 
 
-def _deliver(db: Database, feeds: Mapping[str, DataFrame], in_arrival_order: bool) -> Load:
-    stamp = ["seq AS since"] if in_arrival_order else []
+def _deliver(db: Database, feeds: Mapping[str, DataFrame], stamps: list[Column], detail_turn: Column) -> Load:
     whole = Load()
-
-    def record(step: Load) -> None:
-        """Later steps see the new rows. They read no wallets, so credits need not be applied."""
-        nonlocal db, whole
-        new = {table.name: screening.accepted(table, *stamp) for table, screening in step.screenings.items()}
-        db = db.with_tables({name: union_all([db[name], rows]) for name, rows in new.items()})
-        whole = whole.then(step)
-
     if MASTER_FEED.name in feeds:
         rows = feeds[MASTER_FEED.name]
-        whole = Load(Changes().append(quarantine_of(MASTER_FEED), _without_target(rows)))
+        has_target = F.col(MASTER_FEED.selector).isin(*(table.tag for table in MASTER_TABLES))
+        whole = _admit(screen_strays(MASTER_FEED, rows, has_target), tables=[])
         for wave in _MASTER_WAVES:
             for step in in_parallel(db.spark, partial(append_rows, db, feed_rows=rows), wave):
-                record(step)
+                db, whole = _with_new_rows(db, step, stamps), whole.then(step)
     if BOOKING_FEED.name in feeds:
-        record(ingest_bookings(db, feeds[BOOKING_FEED.name]))
+        step = ingest_bookings(db, feeds[BOOKING_FEED.name])
+        db, whole = _with_new_rows(db, step, stamps), whole.then(step)
     if DETAIL_FEED.name in feeds:
-        turn = "seq" if in_arrival_order else f"struct({DETAIL_PHASE} AS phase, seq)"
-        whole = whole.then(ingest_details(db, feeds[DETAIL_FEED.name], turn=turn))
+        whole = whole.then(ingest_details(db, feeds[DETAIL_FEED.name], turn=detail_turn))
     return whole
 
 
-def _without_target(master_rows: DataFrame) -> DataFrame:
-    known = one_of(MASTER_FEED.selector, (table.tag for table in MASTER_TABLES))
-    strays = master_rows.where(f"({known}) IS NOT TRUE")
-    return quarantine_rows(
-        strays.selectExpr("*", "string(NULL) AS target", "'no_target' AS faults"), MASTER_FEED, "'invalid'"
-    )
-
-
-def _distinct_screenings(load: Load) -> list[Screening]:
-    """The three detail tables share one screening."""
-    return list({id(screening): screening for screening in load.screenings.values()}.values())
-
-
-def _differing_rows(stored: DataFrame, update: Change) -> DataFrame:
-    cells = ", ".join(column for column in update.rows.columns if column not in update.key)
-    new = update.rows.selectExpr(*update.key, f"struct({cells}) AS new_cells")
-    return stored.join(new, list(update.key)).where(f"struct({cells}) IS DISTINCT FROM new_cells")
+def _with_new_rows(db: Database, step: Load, stamps: list[Column]) -> Database:
+    """The tables as later steps must see them. Those read no wallets, so credits need not be applied."""
+    new_rows = {table.name: screening.accepted(table, *stamps) for table, screening in step.screenings.items()}
+    return db.with_tables({name: union_all([db[name], rows]) for name, rows in new_rows.items()})

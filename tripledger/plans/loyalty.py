@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Changes, Database
 from tripledger.operators.loyalty import monthly_loyalty
@@ -27,11 +28,8 @@ def refresh_tiers(db: Database, as_of: date) -> Changes:
     The spend and both tiers are kept in a table of their own, to explain each client's change.
     """
     clients = materialize(refreshed_tiers(db, as_of))
-    return (
-        Changes()
-        .replace(CLIENTS.name, clients.select(*CLIENTS.columns))
-        .replace(LAST_TIER_REFRESH, clients.selectExpr("client_id", "spend", "old_tier", "tier AS new_tier"))
-    )
+    explanation = clients.select("client_id", "spend", "old_tier", F.col("tier").alias("new_tier"))
+    return Changes.replacing({CLIENTS.name: clients.select(*CLIENTS.columns), LAST_TIER_REFRESH: explanation})
 
 
 def run_loyalty_cycle(warehouse: Warehouse, deliveries: Mapping[str, DataFrame], as_of: date) -> dict[str, Load | None]:

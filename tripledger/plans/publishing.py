@@ -6,9 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Changes, Database
-from tripledger.frames import exprs, local_frame, union_all
+from tripledger.frames import constants, local_frame, union_all
+from tripledger.functions.money import AMOUNT
 from tripledger.operators import reports
 from tripledger.session import in_parallel
 from tripledger.sources.warehouse import Warehouse
@@ -21,7 +23,7 @@ class Report:
     """A standard report, and the column whose sum serves as its control total."""
 
     compute: Callable[[Database], DataFrame]
-    control_total: str = "NULL"
+    control_total: str | None = None
 
 
 STANDARD_REPORTS = {
@@ -38,23 +40,20 @@ STANDARD_REPORTS = {
 
 def publish_reports(db: Database, output: Warehouse) -> DataFrame:
     """Replace the reports in ``output``, all at once, and return the manifest of what was written."""
-
-    def prepare(name: str) -> Changes:
-        return Changes().replace(name, STANDARD_REPORTS[name].compute(db))
-
-    output.run(lambda _: sum(in_parallel(db.spark, prepare, STANDARD_REPORTS), Changes()))
+    results = in_parallel(db.spark, lambda report: report.compute(db), STANDARD_REPORTS.values())
+    output.run(lambda _: Changes.replacing(dict(zip(STANDARD_REPORTS, results, strict=True))))
     output.run(lambda published: Changes().replace(REPORT_MANIFEST, report_manifest(published)))
     return output.snapshot()[REPORT_MANIFEST]
 
 
 def report_manifest(published: Database) -> DataFrame:
     """The row count and control total of each published report, empty ones included."""
-    names = local_frame(published.spark, [(name,) for name in STANDARD_REPORTS], "report string")
-    lines = (
-        published[name].selectExpr(
-            f"'{name}' AS report", "true AS is_row", f"CAST({report.control_total} AS decimal(18,2)) AS term"
-        )
-        for name, report in STANDARD_REPORTS.items()
+    lines = [local_frame(published.spark, [(name,) for name in STANDARD_REPORTS], "report string")]
+    for name, report in STANDARD_REPORTS.items():
+        term = F.col(report.control_total) if report.control_total else F.lit(None)
+        lines.append(published[name].select(*constants(report=name, is_row=True), term.cast(AMOUNT).alias("term")))
+    return (
+        union_all(lines)
+        .groupBy("report")
+        .agg(F.count("is_row").alias("n_rows"), F.sum("term").cast(AMOUNT).alias("total"))
     )
-    totals = exprs("count(is_row) AS n_rows", "CAST(sum(term) AS decimal(18,2)) AS total")
-    return union_all([names, *lines]).groupBy("report").agg(*totals)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.database import Changes, Database
+from tripledger.operators.keyed import join_on_key
 from tripledger.operators.totals import merge_totals, revenue_totals
 from tripledger.plans.loads import ingest_bookings
 from tripledger.schema import BOOKINGS
@@ -13,12 +15,12 @@ from tripledger.sources.scratch import materialize
 REVENUE_SUMMARY = "revenue_summary"
 # The groups that the latest merge inserted or updated, for consumers that follow changes.
 LAST_REVENUE_MERGE = "last_revenue_merge"
-SUMMARY_GROUPS = {"provider_id": "provider_id", "year": "year(booked_at)"}
+_KEY = ("provider_id", "year")
 
 
 def summarise_revenue(db: Database) -> Changes:
     """Compute the summary afresh from all stored bookings."""
-    return Changes().replace(REVENUE_SUMMARY, revenue_totals(db["bookings"], SUMMARY_GROUPS))
+    return Changes().replace(REVENUE_SUMMARY, _totals(db["bookings"]))
 
 
 def ingest_and_merge_revenue(db: Database, feed_rows: DataFrame) -> Changes:
@@ -27,8 +29,17 @@ def ingest_and_merge_revenue(db: Database, feed_rows: DataFrame) -> Changes:
     Bookings and summary change in one commit. Rows that come again are refused as duplicates, so
     they cannot count twice.
     """
-    key = list(SUMMARY_GROUPS)
     load = ingest_bookings(db, feed_rows)
-    increment = revenue_totals(load.screenings[BOOKINGS].accepted(BOOKINGS), SUMMARY_GROUPS)
-    merged = materialize(merge_totals(db[REVENUE_SUMMARY], increment, key))
-    return load.upsert(REVENUE_SUMMARY, merged.drop("action"), key).replace(LAST_REVENUE_MERGE, merged)
+    increment = _totals(load.screenings[BOOKINGS].accepted(BOOKINGS))
+    merged = materialize(merge_totals(db[REVENUE_SUMMARY], increment, _KEY))
+    return load.upsert(REVENUE_SUMMARY, merged.drop("action"), _KEY).replace(LAST_REVENUE_MERGE, merged)
+
+
+def summary_with_actions(db: Database) -> DataFrame:
+    """The summary, each group with what the latest merge did to it: 'inserted', 'updated' or 'kept'."""
+    actions = db[LAST_REVENUE_MERGE].select(*_KEY, "action")
+    return join_on_key(db[REVENUE_SUMMARY], actions, _KEY, "left").fillna({"action": "kept"})
+
+
+def _totals(bookings: DataFrame) -> DataFrame:
+    return revenue_totals(bookings, "provider_id", F.year("booked_at").alias("year"))

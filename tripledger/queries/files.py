@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators.profile import profile_columns
 from tripledger.session import in_parallel
-from tripledger.sources.files import export_tables, open_folder
+from tripledger.sources.files import FORMATS, export_tables, open_folder
 from tripledger.sources.scratch import new_folder
 
 
-def load_table_files(spark: SparkSession, data_dir: str, formats: Sequence[str] = ("csv", "json", "parquet")) -> DataFrame:
+def load_table(spark: SparkSession, data_dir: str, table: str = "bookings", file_format: str = "parquet") -> DataFrame:
+    """Scan one table or feed under its declared schema."""
+    return open_folder(spark, data_dir, file_format)[table]
+
+
+def load_table_files(spark: SparkSession, data_dir: str, formats: Sequence[str] = FORMATS) -> DataFrame:
     """Export the eight tables in each format, read them back, and profile every column of each copy."""
     source, folder = open_folder(spark, data_dir), new_folder(spark, "export")
     in_parallel(spark, lambda file_format: export_tables(source, folder, file_format), formats)

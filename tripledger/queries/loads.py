@@ -7,13 +7,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripledger.frames import exprs, local_frame, union_all
-from tripledger.functions.money import WALLET_CAP, amount
-from tripledger.operators.admission import Screening
-from tripledger.operators.keyed import join_on_key
+from tripledger.operators.admission import Screening, is_accepted
 from tripledger.operators.validation import value_of
-from tripledger.plans import build, loads, revenue
+from tripledger.plans import accounts, build, loads, revenue
 from tripledger.queries.workspace import cut_by_arrival, empty_warehouse, private_warehouse
 from tripledger.schema import (
     ACTIVITIES,
@@ -35,10 +33,10 @@ MONTHLY_CUTS = (date(2023, 11, 1), date(2023, 12, 1))
 
 
 def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty warehouse from the stored rows, with cashback and consolidation, per client."""
-    source, warehouse = open_folder(spark, data_dir), empty_warehouse(spark)
-    build.build_database(warehouse, source)
-    return build.build_report(source, warehouse.snapshot())
+    """Fill an empty warehouse from the stored rows, with cashback and consolidation, and report per client."""
+    warehouse = empty_warehouse(spark)
+    build.build_database(warehouse, open_folder(spark, data_dir))
+    return build.build_report(warehouse.snapshot())
 
 
 def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,65 +44,65 @@ def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = private_warehouse(spark, data_dir)
     before = warehouse.snapshot()
     load = warehouse.run(partial(loads.load_feeds, feeds=open_folder(spark, data_dir)), f"load {data_dir}")
-    return loads.load_summary(before, warehouse.snapshot(), load)
+    return accounts.load_summary(before, warehouse.snapshot(), load)
 
 
 def replay_insert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all three insert feeds in arrival order and show what each row did."""
-    feeds = open_folder(spark, data_dir)
-    load = private_warehouse(spark, data_dir).run(partial(loads.replay_log, feeds=feeds), f"replay {data_dir}")
-    return loads.replay_effects(load, feeds["master_feed"])
+    job = partial(loads.replay_log, feeds=open_folder(spark, data_dir))
+    return accounts.row_effects(private_warehouse(spark, data_dir).run(job, f"replay {data_dir}"))
+
+
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the master feed's plans, clients, providers and trips together, and show each row's outcome."""
+    job = partial(loads.load_feeds, feeds={"master_feed": open_folder(spark, data_dir)["master_feed"]})
+    return accounts.row_outcomes(private_warehouse(spark, data_dir).run(job, f"master rows {data_dir}"))
 
 
 def ingest_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the master feed's clients and show each row's outcome and stored values."""
-    return _outcomes(_append(spark, data_dir, CLIENTS), CLIENTS)
+    return _outcomes_and_values(_load_one_table(spark, data_dir, CLIENTS), CLIENTS)
 
 
 def ingest_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the master feed's providers and show each row's outcome and stored values."""
-    return _outcomes(_append(spark, data_dir, PROVIDERS), PROVIDERS)
+    return _outcomes_and_values(_load_one_table(spark, data_dir, PROVIDERS), PROVIDERS)
 
 
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the master feed's trips and show each row's outcome."""
-    return _outcomes(_append(spark, data_dir, TRIPS), TRIPS)
+    return _outcomes_and_values(_load_one_table(spark, data_dir, TRIPS), TRIPS)
 
 
 def ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the booking feed and show each row's outcome, its cashback and the closing wallet."""
     warehouse = private_warehouse(spark, data_dir)
-    feed_rows = open_folder(spark, data_dir)["booking_feed"]
-    load = warehouse.run(partial(loads.ingest_bookings, feed_rows=feed_rows), f"bookings {data_dir}")
-    return (
-        load.screenings[BOOKINGS]
-        .rows.join(warehouse.snapshot()["travellers"], "client_id", "left")
-        .select("seq", "booking_id", "outcome", "client_id", "cashback", "wallet")
-    )
+    job = partial(loads.ingest_bookings, feed_rows=open_folder(spark, data_dir)["booking_feed"])
+    screening = warehouse.run(job, f"bookings {data_dir}").screenings[BOOKINGS]
+    with_wallets = screening.rows.join(warehouse.snapshot()["travellers"], "client_id", "left")
+    return with_wallets.select("seq", "booking_id", "outcome", "client_id", "cashback", "wallet")
 
 
 def ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the detail feed and show each row's outcome and the move it caused."""
     job = partial(loads.ingest_details, feed_rows=open_folder(spark, data_dir)["detail_feed"])
     screening = private_warehouse(spark, data_dir).run(job, f"details {data_dir}").screenings[HOTELS]
-    return screening.with_providers().rows.select(
-        "seq", "kind", "booking_id", "outcome", "provider_before", "provider_after"
-    )
+    return screening.rows.select("seq", "kind", "booking_id", "outcome", "provider_before", "provider_after")
 
 
 def ingest_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the hotel rows and show the accepted ones with their provider."""
-    return _accepted_details(spark, data_dir, HOTELS)
+    return _accepted_details(_load_one_table(spark, data_dir, HOTELS), HOTELS)
 
 
 def ingest_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the activity rows and show the accepted ones with their provider."""
-    return _accepted_details(spark, data_dir, ACTIVITIES)
+    return _accepted_details(_load_one_table(spark, data_dir, ACTIVITIES), ACTIVITIES)
 
 
 def ingest_transports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the transport rows and show the accepted ones with their provider."""
-    return _accepted_details(spark, data_dir, TRANSPORTS)
+    return _accepted_details(_load_one_table(spark, data_dir, TRANSPORTS), TRANSPORTS)
 
 
 def retry_rejected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +110,12 @@ def retry_rejected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = open_folder(spark, data_dir), private_warehouse(spark, data_dir)
     for name in ("booking_feed", "master_feed"):
         warehouse.run(partial(loads.load_feeds, feeds={name: feeds[name]}), name)
-    first = warehouse.snapshot()[quarantine_of(BOOKING_FEED)].selectExpr("seq", "reason AS first_outcome")
+    first = warehouse.snapshot()[quarantine_of(BOOKING_FEED)].select("seq", "reason")
     second = warehouse.run(loads.retry_rejected_bookings).screenings[BOOKINGS].rows
-    return second.join(first, "seq").selectExpr(
-        "seq", "booking_id", "first_outcome", "outcome AS second_outcome", "client_id", "cashback"
+    return (
+        second.join(first, "seq")
+        .withColumnsRenamed({"reason": "first_outcome", "outcome": "second_outcome"})
+        .select("seq", "booking_id", "first_outcome", "second_outcome", "client_id", "cashback")
     )
 
 
@@ -125,72 +125,41 @@ def merge_revenue_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_rows = open_folder(spark, data_dir)["booking_feed"]
     warehouse.run(revenue.summarise_revenue)
     warehouse.run(partial(revenue.ingest_and_merge_revenue, feed_rows=feed_rows), f"bookings {data_dir}")
-    db, key = warehouse.snapshot(), list(revenue.SUMMARY_GROUPS)
-    actions = db[revenue.LAST_REVENUE_MERGE].select(*key, "action")
-    return join_on_key(db[revenue.REVENUE_SUMMARY], actions, key, "left").fillna({"action": "kept"})
+    return revenue.summary_with_actions(warehouse.snapshot())
 
 
 def resume_booking_loads(spark: SparkSession, data_dir: str, cuts: Sequence[date] = MONTHLY_CUTS) -> DataFrame:
     """Rehearse recovery: load bookings in batches, with a stop in the second and a repeat of the first."""
-    batches = cut_by_arrival(open_folder(spark, data_dir)["booking_feed"], cuts)
-    jobs = {f"batch {n}": partial(loads.ingest_bookings, feed_rows=rows) for n, rows in enumerate(batches, start=1)}
-    first, second, *_ = jobs
+    parts = cut_by_arrival(open_folder(spark, data_dir)["booking_feed"], cuts)
+    batches = {f"batch {number}": rows for number, rows in enumerate(parts, start=1)}
+    first_batch = {"batch 1": batches["batch 1"]}
 
     stopped = private_warehouse(spark, data_dir)
-    stopped.run(jobs[first], first)
-    # This run gets as far as writing the bookings, but neither their credits nor a manifest.
-    stopped.stage(jobs[second](stopped.snapshot()).of(BOOKINGS.name), stopped.manifest())
+    loads.load_booking_batches(stopped, first_batch)
+    # This run gets as far as writing the second batch's bookings, but neither their credits nor a manifest.
+    unfinished = loads.ingest_bookings(stopped.snapshot(), batches["batch 2"])
+    stopped.stage(unfinished.of(BOOKINGS.name), stopped.manifest())
 
     restarted = Warehouse(spark, stopped.folder.path)
-    for label in (*jobs, first):
-        restarted.run(jobs[label], label)
-    return _batch_figures(restarted)
-
-
-def _batch_figures(warehouse: Warehouse) -> DataFrame:
-    """Per commit after the first, what it added to bookings and quarantine and the wallets it left."""
-    states = [warehouse.snapshot(manifest.version) for manifest in warehouse.history()]
-    counted = {"booking": BOOKINGS.name, "reject": quarantine_of(BOOKING_FEED), "client": CLIENTS.name}
-    facts = union_all(
-        db[name].selectExpr(f"{n} AS state", f"'{fact}' AS fact", "wallet" if fact == "client" else "NULL AS wallet")
-        for n, db in enumerate(states)
-        for fact, name in counted.items()
-        if name in db
-    )
-    every_state = local_frame(warehouse.spark, [(n,) for n in range(len(states))], "state int")
-    figures = exprs(
-        "count_if(fact = 'reject') AS n_rejects",
-        "count_if(fact = 'booking') AS n_bookings",
-        f"{amount('sum(wallet)')} AS wallet_total",
-        f"count_if(wallet = {WALLET_CAP}) AS n_full",
-        "count_if(fact = 'client' AND wallet IS NULL) AS n_null",
-    )
-    per_state = sorted(union_all([every_state, facts]).groupBy("state").agg(*figures).collect())
-    return local_frame(
-        warehouse.spark,
-        [
-            (now.state, now.n_bookings - before.n_bookings, now.n_rejects - before.n_rejects, *now[2:])
-            for before, now in zip(per_state, per_state[1:], strict=False)
-        ],
-        "batch int, n_accepted bigint, n_rejected bigint, n_bookings bigint, "
-        "wallet_total decimal(18,2), n_full bigint, n_null bigint",
-    )
+    loads.load_booking_batches(restarted, batches)
+    loads.load_booking_batches(restarted, first_batch)
+    return accounts.booking_batch_figures(restarted)
 
 
-def _append(spark: SparkSession, data_dir: str, table: Table) -> Screening:
+def _load_one_table(spark: SparkSession, data_dir: str, table: Table) -> Screening:
     job = partial(loads.append_rows, table=table, feed_rows=open_folder(spark, data_dir)[feed_of(table).name])
     return private_warehouse(spark, data_dir).run(job, f"{table.name} {data_dir}").screenings[table]
 
 
-def _outcomes(screening: Screening, table: Table) -> DataFrame:
+def _outcomes_and_values(screening: Screening, table: Table) -> DataFrame:
     """Every row's outcome and ids, and the other values of accepted rows."""
     values = (
-        field.name if field.type == "bigint" else f"if(outcome = 'accepted', {value_of(field)}, NULL) AS {field.name}"
+        field.name if field.type == "bigint" else F.when(is_accepted(), value_of(field)).alias(field.name)
         for field in table.fields
     )
-    return screening.rows.selectExpr("seq", "outcome", *values)
+    return screening.rows.select("seq", "outcome", *values)
 
 
-def _accepted_details(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    accepted = _append(spark, data_dir, table).with_providers().accepted(table, "seq", "provider_after AS provider_id")
+def _accepted_details(screening: Screening, table: Table) -> DataFrame:
+    accepted = screening.accepted(table, "seq", F.col("provider_after").alias("provider_id"))
     return accepted.select("seq", *table.columns, "provider_id")

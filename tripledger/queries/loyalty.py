@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripledger.frames import exprs, union_all
+from tripledger.frames import constants, union_all
 from tripledger.operators import loyalty, tiers
 from tripledger.plans import loyalty as jobs
 from tripledger.queries.workspace import AS_OF, cut_by_arrival, private_warehouse
@@ -29,9 +30,7 @@ def accrue_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit the stored bookings in id order and show the balance after each."""
-    db = open_folder(spark, data_dir)
-    credits = loyalty.booking_cashback(db, db["bookings"]).select("client_id", "booking_id", "cashback", "opening_wallet")
-    return loyalty.wallet_ledger(credits, "booking_id").drop("opening_wallet")
+    return loyalty.stored_ledger(open_folder(spark, data_dir))
 
 
 def cashback_lost_to_cap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +58,19 @@ def ingest_across_tier_refresh(spark: SparkSession, data_dir: str, as_of: date =
     loads = jobs.run_loyalty_cycle(warehouse, {"first": first, "second": second}, as_of)
 
     credited = union_all(
-        load.screenings[BOOKINGS].accepted(BOOKINGS, "client_id", f"'{label}' AS delivery") for label, load in loads.items()
+        load.screenings[BOOKINGS].accepted(BOOKINGS, "client_id", *constants(delivery=label))
+        for label, load in loads.items()
+    )
+    counts = credited.groupBy("client_id").agg(
+        *(F.count_if(F.col("delivery") == label).alias(f"n_{label}") for label in loads)
     )
-    counts = credited.groupBy("client_id").agg(*exprs(*(f"count_if(delivery = '{d}') AS n_{d}" for d in loads)))
     midway = warehouse.snapshot_after(jobs.refresh_label("first"))["travellers"]
     return (
         warehouse.snapshot()["travellers"]
-        .join(midway.selectExpr("client_id", "tier AS mid_tier"), "client_id")
+        .join(midway.select("client_id", F.col("tier").alias("mid_tier")), "client_id")
         .join(counts, "client_id", "left")
-        .selectExpr("client_id", *(f"coalesce(n_{d}, 0) AS n_{d}" for d in loads), "mid_tier", "tier AS final_tier", "wallet")
+        .fillna(0, counts.columns)
+        .select(*counts.columns, "mid_tier", F.col("tier").alias("final_tier"), "wallet")
     )
 
 

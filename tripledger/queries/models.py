@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.models import clients, forecast, kinds, prices, recommendations
+from tripledger.models import forecast, kinds, prices, recommendations, segments, tiers
 from tripledger.sources.files import open_folder
 
 HELD_OUT_FROM = date(2023, 1, 1)
@@ -29,12 +29,12 @@ def infer_booking_kind(spark: SparkSession, data_dir: str, held_out_from: date =
 
 def predict_year_end_tier(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """Give each client's chance at mid-year of earning more than the lowest tier by December."""
-    return clients.predict_year_end_tier(open_folder(spark, data_dir), year)
+    return tiers.predict_year_end_tier(open_folder(spark, data_dir), year)
 
 
 def segment_clients(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
     """Cluster the clients by how much they travel, book and spend."""
-    return clients.segment_clients(open_folder(spark, data_dir), n_segments)
+    return segments.segment_clients(open_folder(spark, data_dir), n_segments)
 
 
 def recommend_providers(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators import providers
-from tripledger.operators.admission import screen_details
+from tripledger.operators.admission import judge_details
 from tripledger.sources.files import open_folder
 
 
@@ -30,7 +30,7 @@ def consolidate_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidation_revenue_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what loading the detail feed would take from or give to each provider."""
     db = open_folder(spark, data_dir)
-    return providers.revenue_shift(db["bookings"], screen_details(db, db["detail_feed"]).moves)
+    return providers.revenue_shift(db["bookings"], judge_details(db, db["detail_feed"]))
 
 
 def minimum_provider_cover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.database import Changes
-from tripledger.operators import checks, validation
+from tripledger.operators import audits, checks, validation
 from tripledger.queries.workspace import empty_warehouse
 from tripledger.schema import BOOKING_FEED, BOOKINGS, quarantine_of
 from tripledger.sources.files import open_folder
@@ -58,7 +58,12 @@ def check_booking_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_provider_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report stored detail rows of a kind that their provider does not sell."""
-    return checks.check_provider_capability(open_folder(spark, data_dir))
+    return audits.check_provider_capability(open_folder(spark, data_dir))
+
+
+def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each declared rule of the eight tables."""
+    return audits.audit_tables(open_folder(spark, data_dir))
 
 
 def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Database
-from tripledger.frames import exprs, union_all
+from tripledger.frames import constants, union_all
 from tripledger.functions.money import amount
 from tripledger.operators.details import detail_rows
-from tripledger.operators.reports import client_portfolios
+from tripledger.operators.reports import client_portfolios, client_status
 from tripledger.operators.spend import client_spend
 from tripledger.plans.amendments import CLIENT_VERSIONS
 from tripledger.queries.workspace import AS_OF, empty_warehouse, private_warehouse
@@ -30,7 +32,13 @@ from tripledger.streaming.inbox import Inbox, consecutive_parts, shuffled_parts
 
 N_BATCHES = 3
 
-Backlog = tuple[Feed, DataFrame, Column]
+
+class Backlog(NamedTuple):
+    """A feed's rows, and the number of the delivery in which each arrives."""
+
+    feed: Feed
+    rows: DataFrame
+    part: Column
 
 
 def stream_bookings(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
@@ -42,7 +50,7 @@ def stream_bookings(spark: SparkSession, data_dir: str, n_batches: int = N_BATCH
     return (
         db["travellers"]
         .join(added, "client_id", "left")
-        .selectExpr("client_id", "coalesce(n_bookings, 0) AS n_accepted", f"{amount('spend')} AS spent", "wallet")
+        .select("client_id", F.zeroifnull("n_bookings").alias("n_accepted"), amount("spend").alias("spent"), "wallet")
     )
 
 
@@ -51,17 +59,15 @@ def stream_details(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHE
     source = open_folder(spark, data_dir)
     backlog = _in_order(DETAIL_FEED, source["detail_feed"], "seq", n_batches)
     db = _catch_up(private_warehouse(spark, data_dir), loads.stream_details, n_batches, backlog)
+    # A booking's accepted rows are the detail rows that it has now, less those it had before.
     marks = [
-        detail_rows(db).selectExpr("booking_id", "1 AS accepted"),
-        detail_rows(source).selectExpr("booking_id", "-1 AS accepted"),
-        db[quarantine_of(DETAIL_FEED)].selectExpr("booking_id", "1 AS rejected"),
+        detail_rows(db).select("booking_id", *constants(n_accepted=1)),
+        detail_rows(source).select("booking_id", *constants(n_accepted=-1)),
+        db[quarantine_of(DETAIL_FEED)].select("booking_id", *constants(n_rejected=1)),
     ]
-    counts = union_all(marks).groupBy("booking_id").agg(*exprs("sum(accepted) AS added", "sum(rejected) AS refused"))
-    return (
-        db["bookings"]
-        .join(counts, "booking_id", "left")
-        .selectExpr("booking_id", "provider_id", "coalesce(added, 0) AS n_accepted", "coalesce(refused, 0) AS n_rejected")
-    )
+    counts = union_all(marks).groupBy("booking_id").agg(*(F.sum(n).alias(n) for n in ("n_accepted", "n_rejected")))
+    providers = db["bookings"].select("booking_id", "provider_id")
+    return providers.join(counts, "booking_id", "left").fillna(0, counts.columns)
 
 
 def stream_insert_log(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
@@ -72,9 +78,9 @@ def stream_insert_log(spark: SparkSession, data_dir: str, n_batches: int = N_BAT
 
 def stream_client_updates(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Stream the update feed in out of order, and show each client's values and who set them."""
-    backlog = (UPDATE_FEED, open_folder(spark, data_dir)["update_feed"], shuffled_parts("seq", n_batches))
+    backlog = Backlog(UPDATE_FEED, open_folder(spark, data_dir)["update_feed"], shuffled_parts("seq", n_batches))
     db = _catch_up(private_warehouse(spark, data_dir), loads.stream_client_updates, n_batches, backlog)
-    return db["travellers"].select("client_id", "wallet", "tier").join(db[CLIENT_VERSIONS], "client_id", "left")
+    return client_status(db).join(db[CLIENT_VERSIONS], "client_id", "left")
 
 
 def stream_tier_crossings(
@@ -102,7 +108,7 @@ def stream_bookings_awaiting_details(spark: SparkSession, data_dir: str, n_batch
 
 
 def _in_order(feed: Feed, rows: DataFrame, order: str, n_batches: int) -> Backlog:
-    return feed, rows, consecutive_parts(rows, order, n_batches)
+    return Backlog(feed, rows, consecutive_parts(rows, order, n_batches))
 
 
 def _catch_up(

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripledger.functions.times import wall_clock
 from tripledger.sources.scratch import new_folder
@@ -27,6 +29,5 @@ def private_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def cut_by_arrival(rows: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
     """Feed rows received before the first cut, between each two cuts, and from the last one on."""
-    starts = ["true", *(f"received_at >= {wall_clock(cut)}" for cut in cuts)]
-    ends = [*(f"received_at < {wall_clock(cut)}" for cut in cuts), "true"]
-    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends, strict=True)]
+    reached = [F.lit(True), *(F.col("received_at") >= wall_clock(cut) for cut in cuts), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(reached)]

@@ -7,6 +7,7 @@ declarations, so a rule is stated once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 # Subscription tiers, lowest first.
 TIERS = ("BASIC", "PLUS", "ELITE")
@@ -24,7 +25,8 @@ class Field:
     is_key: bool = False
     required: bool = False
     width: int | None = None  # characters of a string, digits of an int
-    bounds: str | None = None  # completes a SQL predicate on the value
+    minimum: int | Decimal | None = None  # both limits are inclusive
+    maximum: int | None = None
     allowed: tuple[str, ...] = ()
     parent: str | None = None  # the table whose key this column holds
     fed_by: str | None = None  # the feed column, where its name differs
@@ -37,10 +39,10 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``tag`` marks its rows in a feed that serves several tables."""
+    """A stored table. ``tag`` names one of its rows, and marks them in a feed that serves several tables."""
 
     name: str
-    tag: str | None
+    tag: str
     fields: tuple[Field, ...]
 
     def __getitem__(self, name: str) -> Field:
@@ -89,8 +91,8 @@ PLANS = Table(
     "plan",
     (
         Field("tier", "string", is_key=True, width=15, allowed=TIERS),
-        Field("fee", "decimal(5,2)", bounds="> 0"),
-        Field("cashback_pct", "int", width=3, bounds="BETWEEN 0 AND 100"),
+        Field("fee", "decimal(5,2)", minimum=Decimal("0.01")),
+        Field("cashback_pct", "int", width=3, minimum=0, maximum=100),
     ),
 )
 CLIENTS = Table(
@@ -103,7 +105,7 @@ CLIENTS = Table(
         Field("email", "string", required=True, width=50),
         Field("birth_date", "date"),
         Field("city", "string", width=15),
-        Field("wallet", "decimal(5,2)", bounds=">= 0"),
+        Field("wallet", "decimal(5,2)", minimum=0),
         Field("tier", "string", width=15, parent="subscription_plans"),
         Field("subscribed_on", "date", required=True),
     ),
@@ -127,13 +129,13 @@ TRIPS = Table(
 )
 BOOKINGS = Table(
     "bookings",
-    None,
+    "booking",
     (
         Field("booking_id", "bigint", is_key=True),
         Field("booked_at", "timestamp_ntz", required=True),
-        Field("price", "decimal(8,2)", bounds=">= 0"),
-        Field("adults", "int", width=3, bounds="> 0"),
-        Field("children", "int", width=3, bounds=">= 0"),
+        Field("price", "decimal(8,2)", minimum=0),
+        Field("adults", "int", width=3, minimum=1),
+        Field("children", "int", width=3, minimum=0),
         Field("trip_id", "bigint", parent="trips"),
         Field("provider_id", "bigint", parent="providers"),
     ),

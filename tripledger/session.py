@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,28 +13,46 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
-# Joins on hot keys rely on adaptive execution to split their oversized partitions.
-DEFAULT_SETTINGS = {
+RECOMMENDED_SETTINGS = {
+    # Joins on hot keys rely on adaptive execution to split their oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose partitions are measured to fit in memory need not sort them.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load generates more classes than the default cache holds, and every batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The revenue stream remembers every booking id, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. The master and sizing come from ``settings`` or ``spark-submit``."""
-    return SparkSession.builder.appName("tripledger").config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. The master and sizing come from ``settings`` or ``spark-submit``.
+
+    Every job also runs, with the same results, in a session that was made elsewhere.
+    """
+    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("tripledger").config(map=options).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``action`` on every item concurrently, so that small jobs do not leave the cluster idle."""
+    """Run ``action`` on every item concurrently, so that small jobs do not leave the cluster idle.
+
+    The threads keep the caller's job group and scratch scope.
+    """
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripledger.database import Database
 from tripledger.schema import FEEDS, TABLES, Feed, Table
 from tripledger.session import in_parallel
+from tripledger.sources.folders import Folder
 
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # CSV as in RFC 4180: a quote inside text is doubled, and a backslash means nothing special.
@@ -55,6 +56,16 @@ def open_folder(spark: SparkSession, folder: str, file_format: str = "parquet")
     return Database(spark, declared, open_table)
 
 
+def delivered_feeds(spark: SparkSession, folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
+    """The feeds that a data folder holds, by name."""
+    db, files = open_folder(spark, folder, file_format), Folder(spark, folder)
+    return {name: db[name] for name in FEEDS if files.exists(table_path(files.path, name, file_format))}
+
+
 def export_tables(db: Database, folder: str, file_format: str = "parquet") -> None:
     """Write the eight tables as a data folder."""
-    in_parallel(db.spark, lambda name: save_table(db[name], table_path(folder, name, file_format), file_format), TABLES)
+
+    def export(name: str) -> None:
+        save_table(db[name], table_path(folder, name, file_format), file_format)
+
+    in_parallel(db.spark, export, TABLES)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +13,7 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | PathLike):
         context = spark.sparkContext
         self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
@@ -22,6 +25,7 @@ class Folder:
         return name if ":/" in name else f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._fs.exists(self._path(name))
 
     def names(self, name: str) -> list[str]:
@@ -35,16 +39,28 @@ class Folder:
         return self._fs.getContentSummary(self._path(name)).getLength()
 
     def make(self, name: str = "") -> None:
+        """Make a subfolder, by default the folder itself, unless it exists."""
         self._fs.mkdirs(self._path(name))
 
     def make_transient(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self.make(name)
-        self._fs.deleteOnExit(self._path(name))
-        return self.locate(name)
+        path = self.locate(f"{prefix}-{uuid.uuid4().hex}")
+        self.make(path)
+        self._fs.deleteOnExit(self._path(path))
+        return path
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that goes away when the block ends."""
+        path = self.make_transient(prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+            self._fs.cancelDeleteOnExit(self._path(path))
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()

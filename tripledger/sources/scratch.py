@@ -8,13 +8,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.sources.folders import Folder
 
-_scratch_folders: WeakKeyDictionary = WeakKeyDictionary()
+# These tables are read a few times at most, so quick writing matters more than small files.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_application_folders: WeakKeyDictionary = WeakKeyDictionary()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripledger-"))
+    context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).make_transient("tripledger"))
     return context.getCheckpointDir()
 
 
@@ -34,12 +41,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tripledger/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them without their lineage, for this application's life."""
-    spark = rows.sparkSession
-    context = spark.sparkContext
-    if context not in _scratch_folders:
-        _scratch_folders[context] = Folder(spark, shared_root(spark)).make_transient("tripledger/scratch")
-    path = f"{_scratch_folders[context]}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them without their lineage, in ``spark`` or their own session.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that ``materialize`` makes in this block at its end, as a long-lived process must."""
+    with Folder(spark, shared_root(spark)).temporary("tripledger/scratch") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context not in _application_folders:
+        _application_folders[context] = Folder(spark, shared_root(spark)).make_transient("tripledger/scratch")
+    return _application_folders[context]

@@ -15,20 +15,25 @@ warehouse; any number may read.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
+from os import PathLike
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.database import Changes, Database
+from tripledger.database import Change, Changes, Database
 from tripledger.frames import local_frame, union_all
-from tripledger.operators.keyed import join_on_key, upsert_by_key
+from tripledger.operators.keyed import updated_rows, upsert_by_key, without_keys
 from tripledger.schema import TABLES
 from tripledger.session import in_parallel
 from tripledger.sources.files import table_path
 from tripledger.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 # Below this size a changed table is simply written again.
 REWRITE_BYTES = 32 * 2**20
 # A larger one is written again once its changed rows reach this share of its size.
@@ -36,6 +41,8 @@ MAX_CHANGED_SHARE = 0.25
 # Beyond this many appended folders, the smaller half is merged into the next append.
 MAX_PARTS = 32
 
+JobChanges = TypeVar("JobChanges", bound=Changes)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -56,11 +63,24 @@ class Manifest:
     done: dict[str, int] = field(default_factory=dict)
     tables: dict[str, StoredTable] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> Manifest:
+        content = json.loads(text)
+        tables = {name: StoredTable(**table) for name, table in content.pop("tables").items()}
+        return cls(**content, tables=tables)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=1)
+
+    def changed_since(self, earlier: Manifest) -> list[str]:
+        """The tables that were created, written to or dropped after an earlier state."""
+        return [name for name in earlier.tables | self.tables if earlier.tables.get(name) != self.tables.get(name)]
+
 
 class Warehouse:
     """Reads the committed tables under ``root`` and commits changes to them."""
 
-    def __init__(self, spark: SparkSession, root: str, rewrite_bytes: int = REWRITE_BYTES):
+    def __init__(self, spark: SparkSession, root: str | PathLike, rewrite_bytes: int = REWRITE_BYTES):
         self.spark = spark
         self.folder = Folder(spark, root)
         self._rewrite_bytes = rewrite_bytes
@@ -90,8 +110,7 @@ class Warehouse:
             return self._last_seen
         if version == self._last_seen.version:
             return self._last_seen
-        content = json.loads(self.folder.read_text(_manifest_name(version)))
-        return Manifest(**content | {"tables": {name: StoredTable(**t) for name, t in content["tables"].items()}})
+        return Manifest.from_json(self.folder.read_text(_manifest_name(version)))
 
     def history(self) -> list[Manifest]:
         """Every committed state, oldest first."""
@@ -108,7 +127,7 @@ class Warehouse:
                 return self.snapshot(version)
         raise KeyError(f"no commit has the label {label!r}")
 
-    def run(self, job: Callable[[Database], Changes], label: str | None = None, batch: int = 0) -> Changes | None:
+    def run(self, job: Callable[[Database], JobChanges], label: str | None = None, batch: int = 0) -> JobChanges | None:
         """Commit the changes that ``job`` derives from the current tables, and return them.
 
         A labelled job runs once per ``batch`` number: if that one or a later one is done, the job
@@ -116,6 +135,7 @@ class Warehouse:
         """
         base = self.manifest()
         if label in base.done and batch <= base.done[label]:
+            logger.info("Skipping %r, batch %d: it is already committed", label, batch)
             return None
         changes = job(self._database(base))
         self._publish(base, base.tables | self.stage(changes, base), label, batch)
@@ -128,7 +148,7 @@ class Warehouse:
 
     def compact(self, names: Iterable[str]) -> None:
         """Write each table as one folder of the warehouse's own, adopted files included."""
-        self.run(lambda db: sum((Changes().replace(name, db[name]) for name in names), Changes()))
+        self.run(lambda db: Changes.replacing({name: db[name] for name in names}))
 
     def truncate(self, name: str) -> None:
         """Leave a table with its schema but no rows."""
@@ -148,12 +168,16 @@ class Warehouse:
         return [self.folder.locate(path) for path in present if path not in used]
 
     def _database(self, manifest: Manifest) -> Database:
-        def open_table(name: str) -> DataFrame:
-            table = manifest.tables[name]
-            rows = self._scan(table, table.parts)
-            return upsert_by_key(rows, self._scan(table, [table.changed]), table.key) if table.changed else rows
+        return Database(self.spark, manifest.tables, lambda name: self._read(manifest.tables[name]))
+
+    def _read(self, table: StoredTable) -> DataFrame:
+        rows = self._scan(table, *table.parts)
+        return upsert_by_key(rows, self._scan(table, table.changed), table.key) if table.changed else rows
 
-        return Database(self.spark, manifest.tables, open_table)
+    def _scan(self, table: StoredTable, *folders: str) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], table.ddl)
+        return self.spark.read.schema(table.ddl).parquet(*map(self.folder.locate, folders))
 
     def _stage_table(self, name: str, changes: Changes, base: Manifest) -> StoredTable:
         """Write as little as will do: the new rows, the changed rows, or else the whole table."""
@@ -161,32 +185,35 @@ class Warehouse:
         modes = {change.mode for change in changes}
         if table and modes == {"append"}:
             return self._append(name, table, union_all(change.rows for change in changes))
-        rows = self._database(base).apply(changes)[name]
         if not table or "replace" in modes or self._worth_rewriting(table):
+            rows = self._database(base).apply(changes)[name]
             ddl = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
             return StoredTable(ddl, [self._write(name, rows)])
-        key = next(list(change.key) for change in changes if change.key)
-        touched = [change.rows for change in changes] + ([self._scan(table, [table.changed])] if table.changed else [])
-        keys = union_all(frame.select(*key) for frame in touched)
-        return replace(table, changed=self._write(name, join_on_key(rows, keys, key, "left_semi")), key=key)
+        for change in changes:
+            table = self._append(name, table, change.rows) if change.mode == "append" else self._amend(table, change)
+        return table
 
     def _append(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
         parts = table.parts
         if len(parts) >= MAX_PARTS:
             by_size = sorted(parts, key=self.folder.size, reverse=True)
-            parts = by_size[: MAX_PARTS // 2]
-            rows = self._scan(table, by_size[MAX_PARTS // 2 :]).unionByName(rows)
+            parts, smaller = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
+            rows = self._scan(table, *smaller).unionByName(rows)
         return replace(table, parts=[*parts, self._write(name, rows)])
 
+    def _amend(self, table: StoredTable, change: Change) -> StoredTable:
+        """Write the rows that an update or upsert touches, together with those changed earlier."""
+        earlier = self._scan(table, table.changed) if table.changed else self._scan(table)
+        rows = change.applied_to(earlier)
+        if change.mode == "update":
+            touched = updated_rows(self._scan(table, *table.parts), change.rows, change.key)
+            rows = rows.unionByName(without_keys(touched, earlier, change.key))
+        return replace(table, changed=self._write(change.table, rows), key=list(change.key))
+
     def _worth_rewriting(self, table: StoredTable) -> bool:
         changed_bytes = self.folder.size(table.changed) if table.changed else 0
         return sum(map(self.folder.size, table.parts)) <= max(self._rewrite_bytes, changed_bytes / MAX_CHANGED_SHARE)
 
-    def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*map(self.folder.locate, folders))
-
     def _write(self, name: str, rows: DataFrame) -> str:
         if name in TABLES and rows.dtypes != [(column.name, column.type) for column in TABLES[name].fields]:
             raise ValueError(f"{name} is declared as ({TABLES[name].ddl}), not as {rows.schema.simpleString()}")
@@ -194,11 +221,15 @@ class Warehouse:
         rows.write.parquet(self.folder.locate(path))
         return path
 
-    def _publish(self, base: Manifest, tables: dict[str, StoredTable], label: str | None = None, batch: int = 0):
+    def _publish(
+        self, base: Manifest, tables: dict[str, StoredTable], label: str | None = None, batch: int = 0
+    ) -> None:
         """The second half of a commit. It fails if another writer has committed since ``base``."""
         manifest = Manifest(base.version + 1, label, base.done | ({label: batch} if label else {}), tables)
-        self.folder.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest), indent=1))
+        self.folder.create_text(_manifest_name(manifest.version), manifest.to_json())
         self._last_seen = manifest
+        changed = ", ".join(manifest.changed_since(base))
+        logger.info("Committed version %d of %s: %s", manifest.version, self.folder.path, changed)
 
     def _current_version(self) -> int:
         """Versions have no gaps, so doubling steps find the last one without listing them all."""

@@ -7,6 +7,7 @@ table, and matches are counted with running totals instead of being listed.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,74 +15,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
-from tripledger.frames import exprs
+from tripledger.frames import constants, stacked, union_all
+from tripledger.functions.logic import is_true
 from tripledger.operators.ordered import OrderedGroups
-from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import start_job
 
 VERDICTS = "detail_verdicts"
 # Booking rows that are still waiting, and detail rows that a booking row could still match.
 OPEN_ROWS = "awaiting_details"
-WAIT_HOURS = 48
+WAIT = timedelta(hours=48)
 _EVENTS = "seq bigint, received_at timestamp_ntz, booking_id bigint, is_detail boolean"
+# The order of entries with the same time, which puts both ends of a wait inside it.
+_START, _DETAIL, _END = -1, 0, 1
 
 
 def stream_bookings_awaiting_details(
-    warehouse: Warehouse, bookings: DataFrame, details: DataFrame, interval: str | None = None, hours: int = WAIT_HOURS
+    warehouse: Warehouse, bookings: DataFrame, details: DataFrame, interval: str | None = None, wait: timedelta = WAIT
 ) -> StreamingQuery:
     """Append each booking row's verdict once its wait is over.
 
     Each stream must arrive in ``received_at`` order; either may run ahead of the other.
     """
-    shared = ("seq", "received_at", "booking_id")
-    events = bookings.selectExpr(*shared, "false AS is_detail").union(details.selectExpr(*shared, "true AS is_detail"))
-    job = partial(_settle_due_waits, hours=hours)
-    return start_job(warehouse, "awaiting_details", events.where("booking_id IS NOT NULL"), job, interval)
+    events = union_all(
+        stream.where(F.isnotnull("booking_id")).select("seq", "received_at", "booking_id", *constants(is_detail=flag))
+        for stream, flag in ((bookings, False), (details, True))
+    )
+    return start_job(warehouse, "awaiting_details", events, partial(_settle_due_waits, wait=wait), interval)
 
 
-def close_waits(db: Database, hours: int = WAIT_HOURS) -> Changes:
+def close_waits(db: Database, wait: timedelta = WAIT) -> Changes:
     """At the end of the input, give a verdict to every booking row that is still waiting."""
     events = db.or_empty(OPEN_ROWS, _EVENTS)
-    verdicts = match_details(events.where("NOT is_detail"), events.where("is_detail"), hours)
+    verdicts = match_details(events.where("NOT is_detail"), events.where("is_detail"), wait)
     return Changes().append(VERDICTS, verdicts).replace(OPEN_ROWS, events.limit(0))
 
 
-def match_details(bookings: DataFrame, details: DataFrame, hours: int = WAIT_HOURS) -> DataFrame:
-    """Per booking row, the detail rows of its id received from its own time to ``hours`` later.
+def match_details(bookings: DataFrame, details: DataFrame, wait: timedelta = WAIT) -> DataFrame:
+    """Per booking row, the detail rows of its id received from its own time to ``wait`` later.
 
     Both ends of each wait are merged into the id's detail rows by time. The details after the
     start, less those after the end, are the matches, and the first of them follows the start.
     """
-    ends = f"stack(2, received_at, -1, received_at + INTERVAL {hours} HOURS, 1) AS (moment, side)"
-    timeline = bookings.selectExpr("booking_id", "seq", ends).union(
-        details.selectExpr("booking_id", "seq", "received_at AS moment", "0 AS side")
+    received, side = F.col("received_at"), F.col("side")
+    both_ends = stacked(["moment", "side"], (received, F.lit(_START)), (received + F.lit(wait), F.lit(_END)))
+    timeline = bookings.select("booking_id", "seq", both_ends).unionByName(
+        details.select("booking_id", "seq", received.alias("moment"), *constants(side=_DETAIL))
     )
     counted = OrderedGroups.of(timeline, "booking_id", ["moment", "side", "seq"]).later(
-        n_after=("sum", "int(side = 0)"), next_detail_at=("min", "if(side = 0, moment, NULL)")
+        n_after=(F.sum, (side == _DETAIL).cast("int")),
+        next_detail_at=(F.min, F.when(side == _DETAIL, F.col("moment"))),
     )
+    n_details = F.sum(F.when(side == _START, F.col("n_after")).otherwise(-F.col("n_after")))
     return (
-        counted.rows.where("side <> 0")
+        counted.rows.where(side != _DETAIL)
         .groupBy("seq", "booking_id")
-        .agg(*exprs("sum(-side * n_after) AS n_details", "min(next_detail_at) AS next_detail_at"))
-        .selectExpr(
-            "seq",
-            "booking_id",
-            "n_details",
-            "if(n_details > 0, next_detail_at, NULL) AS first_detail_at",
-            "n_details = 0 AS overdue",
+        .agg(
+            n_details.alias("n_details"),
+            F.when(n_details > 0, F.min("next_detail_at")).alias("first_detail_at"),
+            (n_details == 0).alias("overdue"),
         )
     )
 
 
-def _settle_due_waits(db: Database, batch: DataFrame, hours: int) -> Changes:
-    """A wait is over once the detail stream has passed its end."""
-    events = materialize(db.or_empty(OPEN_ROWS, _EVENTS).unionByName(batch))
-    progress = events.selectExpr(
-        f"string(max(if(is_detail, received_at, NULL)) - INTERVAL {hours} HOURS)",
-        "string(max(if(is_detail, NULL, received_at)))",
-    ).first()
-    due, before_new_bookings = (F.col("received_at") < F.lit(moment).cast("timestamp_ntz") for moment in progress)
-    finished = due & (~F.col("is_detail") | before_new_bookings)
-    verdicts = match_details(events.where(due).where("NOT is_detail"), events.where("is_detail"), hours)
-    return Changes().append(VERDICTS, verdicts).replace(OPEN_ROWS, events.where(~finished.eqNullSafe(True)))
+def _settle_due_waits(db: Database, batch: DataFrame, wait: timedelta) -> Changes:
+    """A wait is over once the detail stream has passed its end.
+
+    A detail row is let go once all waits that started before it are over, and the booking stream
+    has passed it too.
+    """
+    events = db.or_empty(OPEN_ROWS, _EVENTS).unionByName(batch)
+    received, is_detail = F.col("received_at"), F.col("is_detail")
+    # How far each stream has come. As text, these times reach Python untouched by any time zone.
+    progress = events.agg(*(F.max(F.when(side, received)).cast("string") for side in (is_detail, ~is_detail))).first()
+    last_detail, last_booking = (F.lit(moment).cast("timestamp_ntz") for moment in progress)
+
+    is_due = received + F.lit(wait) < last_detail
+    is_finished = is_true(is_due & (~is_detail | (received < last_booking)))
+    verdicts = match_details(events.where(is_due & ~is_detail), events.where(is_detail), wait)
+    return Changes().append(VERDICTS, verdicts).replace(OPEN_ROWS, events.where(~is_finished))

@@ -6,16 +6,17 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
-from tripledger.frames import exprs
 from tripledger.functions.money import amount
 from tripledger.functions.times import booked_since_new_year
 from tripledger.operators.spend import qualifying_spend
 from tripledger.operators.tiers import tier_crossings
 from tripledger.plans.loads import ingest_bookings
 from tripledger.schema import BOOKINGS
+from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import start_job
 
@@ -37,17 +38,16 @@ def stream_tier_crossings(
 
 def signal_crossings(db: Database, feed_rows: DataFrame, as_of: date) -> Changes:
     """One batch: the load of its bookings, their signals and their owners' new spend."""
-    load = ingest_bookings(db, feed_rows)
-    purchases = (
+    load, spend_table = ingest_bookings(db, feed_rows), _spend_table(as_of)
+    purchases = materialize(
         load.screenings[BOOKINGS]
         .accepted(BOOKINGS, "seq", "client_id")
-        .where(booked_since_new_year(as_of))
-        .join(db[_spend_table(as_of)], "client_id", "left")
-        .selectExpr("client_id", "seq", "booking_id", "price", "coalesce(spend, 0) AS opening_spend")
+        .where(booked_since_new_year(as_of) & F.isnotnull("price"))
+        .join(db[spend_table], "client_id", "left")
+        .select("client_id", "seq", "booking_id", "price", amount("spend").alias("opening_spend"))
     )
-    closing = amount("max(opening_spend) + coalesce(sum(price), 0)")
-    spend = purchases.groupBy("client_id").agg(*exprs(f"{closing} AS spend"))
-    return load.append(TIER_SIGNALS, tier_crossings(purchases)).upsert(_spend_table(as_of), spend, ["client_id"])
+    spend = purchases.groupBy("client_id").agg(amount(F.max("opening_spend") + F.sum("price")).alias("spend"))
+    return load.append(TIER_SIGNALS, tier_crossings(purchases)).upsert(spend_table, spend, ["client_id"])
 
 
 def _spend_table(as_of: date) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tripledger.sources.folders import Folder
 class Inbox:
     """Deliveries of rows with the schema ``ddl`` under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
+    def __init__(self, spark: SparkSession, path: str | PathLike, ddl: str):
         self._spark, self._ddl = spark, ddl
         self._folder = Folder(spark, path)
         self._folder.make()
@@ -48,14 +49,12 @@ class Inbox:
 
 def consecutive_parts(rows: DataFrame, order: str, n_parts: int) -> Column:
     """A part number that cuts ``rows`` into about equal, consecutive ranges of the column ``order``."""
-    if n_parts == 1:
-        return F.lit(0)
-    shares = ", ".join(str(number / n_parts) for number in range(1, n_parts))
-    cuts = rows.selectExpr(f"CAST(percentile_approx({order}, array({shares}), 100) AS array<string>)").first()[0]
-    data_type = dict(rows.dtypes)[order]
-    return F.expr("0" + "".join(f" + int({order} > CAST('{cut}' AS {data_type}))" for cut in cuts or ()))
+    shares = [number / n_parts for number in range(1, n_parts)]
+    cuts = shares and rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0]
+    is_past = (F.col(order) > F.lit(cut).cast(rows.schema[order].dataType) for cut in cuts or ())
+    return sum((condition.cast("int") for condition in is_past), F.lit(0))
 
 
 def shuffled_parts(order: str, n_parts: int) -> Column:
     """A part number that has nothing to do with the order of the column, but is repeatable."""
-    return F.expr(f"pmod(xxhash64({order}), {n_parts})")
+    return F.pmod(F.xxhash64(order), n_parts)

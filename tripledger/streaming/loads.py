@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
-from tripledger.frames import union_all
+from tripledger.frames import constants, union_all
 from tripledger.plans.amendments import update_clients
 from tripledger.plans.loads import ingest_bookings, ingest_details, replay_log
 from tripledger.schema import INSERT_FEEDS, Feed
@@ -21,7 +22,7 @@ INSERT_LOG = Feed("insert_log", ("feed", *dict.fromkeys(column for feed in INSER
 
 def insert_log(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the three insert feeds in the layout of ``INSERT_LOG``."""
-    tagged = (feeds[feed.name].selectExpr(f"'{feed.name}' AS feed", "*") for feed in INSERT_FEEDS)
+    tagged = (feeds[feed.name].select("*", *constants(feed=feed.name)) for feed in INSERT_FEEDS)
     return union_all(tagged).select(*INSERT_LOG.columns)
 
 
@@ -46,4 +47,5 @@ def stream_client_updates(warehouse: Warehouse, stream: DataFrame, interval: str
 
 
 def _replay_batch(db: Database, log: DataFrame) -> Changes:
-    return replay_log(db, {feed.name: log.where(f"feed = '{feed.name}'").select(*feed.columns) for feed in INSERT_FEEDS})
+    feeds = {feed.name: log.where(F.col("feed") == feed.name).select(*feed.columns) for feed in INSERT_FEEDS}
+    return replay_log(db, feeds)

@@ -1,11 +1,17 @@
-"""Live revenue per provider and booking day, straight from the raw booking stream."""
+"""Live revenue per provider and booking day, straight from the raw booking stream.
+
+A booking can be sent again years later, so every id seen so far is kept in Spark's state store.
+Recognising a repeat then costs the same however long the stream has been running.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
+from tripledger.frames import constants, union_all
 from tripledger.operators.totals import merge_totals, revenue_totals
 from tripledger.operators.validation import valid_rows
 from tripledger.schema import BOOKINGS
@@ -14,29 +20,24 @@ from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import start_job
 
 DAILY_REVENUE = "daily_revenue"
-# The booking ids that the totals already include.
-COUNTED_BOOKINGS = "counted_bookings"
-_GROUPS = {"booked_on": "date(booked_at)", "provider_id": "provider_id"}
+_KEY = ("booked_on", "provider_id")
 
 
 def stream_daily_revenue(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the daily totals current from booking rows that arrive in ``seq`` order."""
-    return start_job(warehouse, "daily_revenue", stream, add_to_daily_revenue, interval)
-
-
-def add_to_daily_revenue(db: Database, feed_rows: DataFrame) -> Changes:
-    """One batch: each new booking id counts by its first valid row, on its own day however old."""
-    first_rows = (
-        valid_rows(feed_rows, BOOKINGS, "seq")
-        .selectExpr("*", "row_number() OVER (PARTITION BY booking_id ORDER BY seq) AS arrival")
-        .where("arrival = 1")
-        .select("booking_id", "booked_at", "provider_id", "price")
-    )
-    new = materialize(first_rows.join(db.or_empty(COUNTED_BOOKINGS, "booking_id bigint"), "booking_id", "left_anti"))
-    increment = revenue_totals(new, _GROUPS)
-    merged = merge_totals(db.or_empty(DAILY_REVENUE, increment.schema), increment, list(_GROUPS))
-    return (
-        Changes()
-        .append(COUNTED_BOOKINGS, new.select("booking_id"))
-        .upsert(DAILY_REVENUE, merged.drop("action"), list(_GROUPS))
-    )
+    """Keep the daily totals current from booking rows that arrive in ``seq`` order.
+
+    ``dropDuplicates`` would keep any one of a batch's rows for an id, not the first. So it only
+    announces the ids that are new, and the batch job picks their first valid row.
+    """
+    rows = valid_rows(stream, BOOKINGS, "seq").select("booking_id", "seq", "booked_at", "provider_id", "price")
+    new_ids = rows.select("booking_id").dropDuplicates().select("*", *constants(is_new=True))
+    return start_job(warehouse, "daily_revenue", union_all([rows, new_ids]), _add_new_bookings, interval)
+
+
+def _add_new_bookings(db: Database, batch: DataFrame) -> Changes:
+    """Count each new booking id once, on its own day however long ago that is."""
+    first_values = (F.min_by(column, "seq").alias(column) for column in ("booked_at", "provider_id", "price"))
+    new = batch.groupBy("booking_id").agg(F.bool_or("is_new").alias("is_new"), *first_values).where("is_new")
+    increment = revenue_totals(new, F.col("booked_at").cast("date").alias("booked_on"), "provider_id")
+    merged = merge_totals(db.or_empty(DAILY_REVENUE, increment.schema), increment, _KEY)
+    return Changes().upsert(DAILY_REVENUE, materialize(merged.drop("action")), _KEY)

@@ -2,8 +2,7 @@
 
 Spark repeats the last batch after a failure, and crediting or moving twice would be wrong. The
 batch number is therefore committed together with the batch's changes, and a repeat is skipped.
-State lives in warehouse tables, so it is as large and as durable as they are, and no watermark
-ever drops a late row.
+No job sets a watermark, so no row is ever dropped as late.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
+from tripledger.sources.scratch import materialize, scratch_scope
 from tripledger.sources.warehouse import Warehouse
 
 BatchJob = Callable[[Database, DataFrame], Changes]
@@ -29,8 +29,12 @@ def start_job(
     together with the commits that record them.
     """
 
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        warehouse.run(lambda db: job(db, rows), f"stream {name}", batch)
+    def apply_batch(arrived: DataFrame, batch: int) -> None:
+        with scratch_scope(warehouse.spark):
+            # Jobs read their batch many times, while the stream's source and state must be run
+            # exactly once per batch, even for one that is then skipped.
+            rows = materialize(arrived, warehouse.spark)
+            warehouse.run(lambda db: job(db, rows), f"stream {name}", batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
