@@ -8,6 +8,7 @@ import pytest
 
 from tests import samples
 from tripledger import Warehouse, build_session, open_folder
+from tripledger.settings import TINY_TABLE_BYTES
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # The tables of the tests stand in for large ones, so they get no shortcuts for being tiny.
+            TINY_TABLE_BYTES: "0",
             "spark.driver.memory": "4g",
             # The suite is thousands of tiny jobs, which gain nothing from the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn600m",

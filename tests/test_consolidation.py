@@ -1,7 +1,10 @@
 """Provider consolidation against brute force, on ordinary trips and on trips that must be split."""
 
+from operator import itemgetter
 from random import Random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +12,7 @@ from hypothesis import strategies as st
 from tests.comparison import tuples
 from tests.row_model import Agency, replayed
 from tests.samples import PLANS, booking, client, detail_request, feed, provider, trip
-from tripledger.kernels.trip_walk import Trip
+from tripledger.kernels import trip_walk
 from tripledger.operators import consolidation
 from tripledger.operators.admission import screen_details
 from tripledger.operators.providers import before_and_after, consolidate_providers
@@ -19,6 +22,7 @@ from tripledger.settings import MAX_GROUP_ROWS
 
 SELLERS = [provider(n, services) for n, services in enumerate((*SERVICE_CODES, "T", "T", None))]
 A, H, T, AH, AT, HT, AHT, T2, T3, UNKNOWN = range(10)
+EVENT_COLUMNS = ("trip_id", "shard", "turn", "booking_id", "kind", "provider_id", "sells", "is_copy")
 
 
 def test_worked_examples(database):
@@ -47,20 +51,34 @@ def test_worked_examples(database):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(
-    st.lists(st.integers(0, 7), min_size=5, max_size=5),
-    st.lists(st.tuples(st.integers(0, 11), st.integers(0, 4), st.sampled_from([1, 2, 4])), max_size=80),
+    masks=st.lists(st.sampled_from([*range(8), trip_walk.UNKNOWN_SERVICES]), min_size=5, max_size=5),
+    trips=st.lists(
+        st.lists(st.tuples(st.integers(0, 11), st.integers(0, 4), st.sampled_from([1, 2, 4])), max_size=80), max_size=4
+    ),
+    test_capability=st.booleans(),
+    batch_rows=st.integers(1, 100),
 )
-def test_the_heaps_agree_with_a_scan_of_the_trip(masks, steps):
-    fast, plain = Trip(), {}
-    fast.sells.update(enumerate(masks))
-    for booking_id, seller, kind in steps:
-        if booking_id in plain:
-            current = plain[booking_id]
-            seller = next((p for _, p in sorted(plain.items()) if p != current and masks[p] & kind), current)
-            assert fast.alternative(current, kind) == seller
-        if plain.get(booking_id) != seller:
-            fast.assign(booking_id, seller)
-        plain[booking_id] = seller
+@pytest.mark.parametrize("lockstep_events", [0, 6, 1000])
+def test_both_walks_agree_with_a_scan_of_the_trip(lockstep_events, masks, trips, test_capability, batch_rows):
+    events, expected = [], []
+    for number, steps in enumerate(trips):
+        plain = {}
+        for booking_id, seller, kind in steps:
+            if booking_id in plain:
+                current = plain[booking_id]
+                capable = not test_capability or masks[current] & (kind | trip_walk.UNKNOWN_SERVICES) > 0
+                others = (p for _, p in sorted(plain.items()) if capable and p != current and masks[p] & kind)
+                plain[booking_id] = next(others, current)
+                expected.append((len(events), capable, current, plain[booking_id]))
+            else:
+                plain[booking_id], kind = seller, 0
+            values = (*divmod(number, 2), len(events), booking_id, kind, seller, masks[seller], False)
+            events.append(dict(zip(EVENT_COLUMNS, values, strict=True)))
+
+    with patch.object(trip_walk, "MAX_LOCKSTEP_EVENTS", lockstep_events):
+        batches = trip_walk.walk_trips(pa.Table.from_pylist(events).to_batches(batch_rows), test_capability)
+        answers = [row for batch in batches for row in batch.to_pylist()]
+    assert list(map(itemgetter("turn", "capable", "provider_before", "provider_after"), answers)) == expected
 
 
 LARGE_TRIPS = {

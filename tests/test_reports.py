@@ -9,7 +9,7 @@ from tests.comparison import records, tuples
 from tests.samples import booking, client, detail, trip
 from tripledger import Warehouse, open_folder
 from tripledger.operators import providers, reports
-from tripledger.plans.publishing import STANDARD_REPORTS, publish_reports
+from tripledger.plans.publishing import REPORT_MANIFEST, publish_reports
 from tripledger.schema import DETAIL_TABLES
 
 TWO_CLIENTS = {
@@ -64,7 +64,9 @@ def test_publishing_again_replaces_every_report_even_by_an_empty_one(spark, odd_
     output = Warehouse(spark, tmp_path)
     assert publish_reports(open_folder(spark, odd_dir), output).where("n_rows > 0").count() == 7
     manifest = publish_reports(open_folder(spark, empty_dir), output)
-    assert tuples(manifest) == [(name, 0, None) for name in sorted(STANDARD_REPORTS)]
-    for name in STANDARD_REPORTS:
+    names = sorted(output.snapshot().keys() - {REPORT_MANIFEST})
+    assert len(names) == 8 and output.manifest().version == 2
+    assert tuples(manifest) == [(name, 0, None) for name in names]
+    for name in names:
         (folder,) = output.manifest().tables[name].parts
         assert spark.read.parquet(output.folder.locate(folder)).columns == output.snapshot()[name].columns

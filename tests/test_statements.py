@@ -7,23 +7,25 @@ import pytest
 from tests.comparison import assert_matches_sql, physical_plan
 from tripledger.queries.catalog import QUERIES
 from tripledger.queries.sql import statement_names
-from tripledger.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
-
-# The session settings for each data folder. The odd rows take the paths that are meant for large
-# batches and hot keys, and do so in a time zone with daylight saving.
-SETTINGS = {
-    "small_dir": {},
-    "odd_dir": {"spark.sql.session.timeZone": "America/New_York", MAX_GROUP_ROWS: 60, MAX_BROADCAST_ROWS: 0},
-    "empty_dir": {},
+from tripledger.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, TINY_TABLE_BYTES
+
+DAYLIGHT_SAVING = {"spark.sql.session.timeZone": "America/New_York"}
+# Each scenario's data folder, and the session settings that make the queries choose its plans.
+SCENARIOS = {
+    "small_batches": ("small_dir", {}),
+    "large_batches_and_hot_keys": ("odd_dir", DAYLIGHT_SAVING | {MAX_GROUP_ROWS: 60, MAX_BROADCAST_ROWS: 0}),
+    "tiny_tables": ("odd_dir", {TINY_TABLE_BYTES: 2**22}),
+    "no_rows": ("empty_dir", {}),
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module", params=SETTINGS)
+@pytest.fixture(scope="module", params=SCENARIOS)
 def runs(request, spark):
     """A data folder, and the selected queries running on it. Each is too small to fill the cores alone."""
-    session, data_dir = spark.newSession(), request.getfixturevalue(request.param)
-    for key, value in SETTINGS[request.param].items():
+    folder, settings = SCENARIOS[request.param]
+    session, data_dir = spark.newSession(), request.getfixturevalue(folder)
+    for key, value in settings.items():
         session.conf.set(key, value)
 
     def run(name: str):

@@ -36,9 +36,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def aggregate_each(frames: Mapping[object, DataFrame], name: str, *aggregates: Column) -> DataFrame:
+    """One row for each of a few DataFrames, even an empty one: its key in column ``name``, and its totals."""
+    return union_all(rows.agg(F.lit(key).alias(name), *aggregates) for key, rows in frames.items())
+
+
 def count_rows(frames: Mapping[str, DataFrame]) -> Counter[str]:
-    """The row counts of a few named DataFrames, from one Spark job."""
-    if not frames:
-        return Counter()
-    named = union_all(rows.select(*constants(name=name)) for name, rows in frames.items())
-    return Counter(dict(named.groupBy("name").count().collect()))
+    """The row counts of a few named DataFrames, from one query."""
+    return Counter(dict(aggregate_each(frames, "name", F.count("*")).collect()) if frames else {})

@@ -36,10 +36,16 @@ def converted(field: Field) -> Column:
         return raw
     if field.type == "string":
         return F.when(raw != "", raw)
+    return F.when(_well_formed(field), parsed(field))
+
+
+def parsed(field: Field) -> Column:
+    """The date or number in a feed column whose text is known to be well formed."""
+    raw = F.col(field.source)
     if field.type == "int":
         # A direct cast would truncate; going through a decimal rounds half away from zero.
-        return F.when(_well_formed(field), raw.try_cast(f"decimal({field.width},0)").cast("int"))
-    return F.when(_well_formed(field), raw.try_cast(field.type))
+        return raw.try_cast(f"decimal({field.width},0)").cast("int")
+    return raw.try_cast(field.type)
 
 
 @cache

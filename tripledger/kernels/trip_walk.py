@@ -1,14 +1,109 @@
-"""The sequential step of provider consolidation: walking each trip's events in order."""
+"""The sequential step of provider consolidation: walking each trip's events in order.
+
+Nearly all trips are short. NumPy walks those in lockstep: the first request of every trip at once,
+then the second, and so on. That compares a request with each booking of its trip, so the few long
+trips are walked one event at a time instead, with heaps.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 # The mask of a provider with null services: it passes the capability test but is never chosen.
 UNKNOWN_SERVICES = 1 << 30
+MAX_LOCKSTEP_EVENTS = 64
+_ANY_KIND = -1
+
+
+class Events(NamedTuple):
+    """Parallel arrays, by trip and turn. Kind 0 adds a booking, and comes before the requests for it."""
+
+    trip: np.ndarray
+    booking: np.ndarray
+    kind: np.ndarray
+    provider: np.ndarray
+
+
+class Providers(NamedTuple):
+    """By provider number: the kinds that it ``sells``, and those for which it ``accepts`` a request."""
+
+    sells: np.ndarray
+    accepts: np.ndarray
+
+
+def walk_trips(batches: Iterator[pa.RecordBatch], test_capability: bool) -> Iterator[pa.RecordBatch]:
+    """Answer the requests among events sorted by trip, shard and turn. ``step`` counts a shard's events."""
+    for rows in _whole_shards(batches):
+        trip = np.cumsum(_starts_shard(rows)) - 1
+        provider_ids, first_rows, provider = np.unique(rows["provider_id"], return_index=True, return_inverse=True)
+        events = Events(trip, rows["booking_id"].to_numpy(), rows["kind"].to_numpy(), provider)
+        sells = rows["sells"].to_numpy()[first_rows]
+        providers = Providers(sells, np.where(test_capability & (sells != UNKNOWN_SERVICES), sells, _ANY_KIND))
+
+        before, after = provider.copy(), provider.copy()
+        is_short = np.bincount(trip)[trip] <= MAX_LOCKSTEP_EVENTS
+        for walk, chosen in ((walk_in_lockstep, is_short), (walk_one_by_one, ~is_short)):
+            before[chosen], after[chosen] = walk(Events(*(column[chosen] for column in events)), providers)
+
+        answers = {name: rows[name] for name in ("turn", "booking_id", "is_copy")} | {
+            "step": _places(trip),
+            "capable": providers.accepts[before] & events.kind > 0,
+            "provider_before": provider_ids[before],
+            "provider_after": provider_ids[after],
+            "sells": sells[after],
+        }
+        yield from pa.table(answers).filter(events.kind > 0).to_batches()
+
+
+def walk_in_lockstep(events: Events, providers: Providers) -> tuple[np.ndarray, np.ndarray]:
+    """The provider of each event's booking before and after it, taking all trips a request at a time."""
+    # Every booking gets a slot. Those of a trip are adjacent, lowest booking first.
+    by_booking = np.lexsort((events.booking, events.trip))
+    adds_booking = events.kind[by_booking] == 0
+    slot = np.empty_like(by_booking)
+    slot[by_booking] = np.cumsum(adds_booking) - 1
+    added_at = by_booking[adds_booking]
+    holder = events.provider[added_at]
+    n_slots = np.bincount(events.trip[added_at])
+    first_slot = np.cumsum(n_slots) - n_slots
+
+    before, after = events.provider.copy(), events.provider.copy()
+    requests = np.flatnonzero(events.kind)
+    places = _places(events.trip[requests])
+    for place in range(places.max(initial=-1) + 1):
+        now = requests[places == place]
+        before[now] = holder[slot[now]]
+        capable = now[providers.accepts[before[now]] & events.kind[now] > 0]
+        asking = np.repeat(capable, n_slots[events.trip[capable]])
+        asked = first_slot[events.trip[asking]] + _places(asking)
+        offer = holder[asked]
+        sells_kind = providers.sells[offer] & events.kind[asking] > 0
+        fits = sells_kind & (offer != before[asking]) & (added_at[asked] < asking)
+        moved, first_fit = np.unique(asking[fits], return_index=True)
+        holder[slot[moved]] = offer[fits][first_fit]
+        after[now] = holder[slot[now]]
+    return before, after
+
+
+def walk_one_by_one(events: Events, providers: Providers) -> tuple[list[int], list[int]]:
+    """The same as ``walk_in_lockstep``, in time that does not grow with the square of a trip's length."""
+    sells, accepts = providers.sells.tolist(), providers.accepts.tolist()
+    before, after, trip, open_trip = [], [], None, None
+    for trip_no, booking, kind, provider in zip(*(column.tolist() for column in events), strict=True):
+        if trip_no != open_trip:
+            trip, open_trip = Trip(sells), trip_no
+        current = trip.provider_of[booking] if kind else provider
+        chosen = trip.alternative(current, kind) if accepts[current] & kind else current
+        if chosen != current or not kind:
+            trip.assign(booking, chosen)
+        before.append(current)
+        after.append(chosen)
+    return before, after
 
 
 class Trip:
@@ -16,9 +111,9 @@ class Trip:
 
     __slots__ = ("provider_of", "sells", "held", "offers")
 
-    def __init__(self):
+    def __init__(self, sells: Sequence[int]):
         self.provider_of = {}
-        self.sells = {}  # provider -> mask of kinds
+        self.sells = sells  # provider -> mask of kinds
         self.held = {}  # provider -> heap of its bookings; only the top is sure to be current
         self.offers = {}  # kind -> heap of (a seller's lowest booking, seller), built on first use
 
@@ -61,33 +156,26 @@ class Trip:
                 heappush(offers, (booking, provider))
 
 
-def walk_trips(batches: Iterator[pa.RecordBatch], test_capability: bool) -> Iterator[pa.RecordBatch]:
-    """Answer the requests among events sorted by trip, shard and turn. Kind 0 adds a booking."""
-    trip, open_trip, open_shard = None, None, None
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, regrouped so that no shard of a trip is cut in two."""
+    held_back = []
     for batch in batches:
-        names = ("trip_id", "shard", "booking_id", "kind", "provider_id", "sells")
-        events = zip(*(batch[name].to_numpy().tolist() for name in names), strict=True)
-        answers = []
-        for row, (trip_id, shard, booking, kind, provider, sells) in enumerate(events):
-            if trip_id != open_trip or shard != open_shard:
-                trip, open_trip, open_shard = Trip(), trip_id, shard
-            if not kind:
-                trip.sells[provider] = sells
-                trip.assign(booking, provider)
-                continue
-            before = trip.provider_of[booking]
-            capable = not test_capability or trip.sells[before] & (kind | UNKNOWN_SERVICES) > 0
-            after = trip.alternative(before, kind) if capable else before
-            if after != before:
-                trip.assign(booking, after)
-            answers.append((row, capable, before, after, trip.sells[after]))
-        if answers:
-            rows, capable, before, after, sells = zip(*answers, strict=True)
-            yield (
-                batch.select(["turn", "booking_id", "is_copy"])
-                .take(pa.array(rows, pa.int64()))
-                .append_column("capable", pa.array(capable, pa.bool_()))
-                .append_column("provider_before", pa.array(before, pa.int64()))
-                .append_column("provider_after", pa.array(after, pa.int64()))
-                .append_column("sells", pa.array(sells, pa.int32()))
-            )
+        last_start = np.flatnonzero(_starts_shard(batch)).max(initial=0)
+        if last_start:
+            yield pa.Table.from_batches([*held_back, batch.slice(0, last_start)]).combine_chunks()
+            held_back = []
+        held_back.append(batch.slice(last_start))
+    if held_back:
+        yield pa.Table.from_batches(held_back).combine_chunks()
+
+
+def _starts_shard(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    trip, shard = rows["trip_id"].to_numpy(), rows["shard"].to_numpy()
+    starts = np.ones(len(trip), dtype=bool)
+    starts[1:] = (trip[1:] != trip[:-1]) | (shard[1:] != shard[:-1])
+    return starts
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """For sorted group numbers, the place of each element in its group, from 0."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)

@@ -17,22 +17,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import union_all
+from tripledger.frames import constants, union_all
 from tripledger.functions.conversion import converted
 from tripledger.functions.logic import first_true, is_true
 from tripledger.functions.money import cashback
 from tripledger.operators.consolidation import consolidate
-from tripledger.operators.lookups import (
-    found,
-    is_small,
-    look_up,
-    look_up_owner,
-    look_up_provider,
-    tables_for,
-    working_set,
-)
+from tripledger.operators.lookups import found, look_up, look_up_owner, look_up_provider, working_set
+from tripledger.operators.sizes import is_small, spread
 from tripledger.operators.skew import flag_first_arrivals, has_hot_keys
-from tripledger.operators.validation import NO_TARGET, quarantine_rows, rows_for, table_rows, validate, value_of
+from tripledger.operators.validation import (
+    NO_TARGET,
+    complete_validation,
+    quarantine_rows,
+    rows_for,
+    table_rows,
+    validate,
+    value_of,
+)
 from tripledger.schema import (
     BOOKING_FEED,
     BOOKINGS,
@@ -112,12 +113,12 @@ def screen_bookings(db: Database, feed_rows: DataFrame) -> Screening:
 def screen_details(db: Database, feed_rows: DataFrame, turn: Column | None = None) -> Screening:
     """Screen activity, hotel and transport rows, and add the columns of ``judge_details``."""
     verdicts = judge_details(db, feed_rows, turn).drop("booking_id")
-    rows = validate(_with_turn(feed_rows, turn), *DETAIL_TABLES)
-    return Screening(DETAIL_FEED, materialize(rows.join(verdicts, "turn")))
+    rows = _with_turn(feed_rows, turn).join(verdicts, "turn")
+    return Screening(DETAIL_FEED, materialize(complete_validation(rows, *DETAIL_TABLES)))
 
 
 def judge_details(db: Database, feed_rows: DataFrame, turn: Column | None = None) -> DataFrame:
-    """Per detail row its ``turn``, ``booking_id``, ``outcome``, ``provider_before`` and ``provider_after``.
+    """Per detail row: ``turn``, ``booking_id``, ``faults``, ``outcome``, and ``step`` and providers of its move.
 
     Rows are taken in the order of the unique expression ``turn``, by default ``seq``. Whether the
     provider sells a row's kind depends on the moves that earlier rows caused, so that test is part
@@ -126,18 +127,20 @@ def judge_details(db: Database, feed_rows: DataFrame, turn: Column | None = None
     refusal = first_true(
         {"invalid": F.col("faults") != "", "no_booking": ~found(BOOKINGS), "no_provider": ~found(PROVIDERS)}
     )
-    rows = look_up_provider(validate(_with_turn(feed_rows, turn), *DETAIL_TABLES), tables_for(db, feed_rows))
-    located = materialize(
-        rows.select("turn", "kind", "booking_id", "trip_id", "provider_id", "services", refusal.alias("outcome"))
-    )
+    batch, stored = (spread(feed_rows), working_set(db, feed_rows)) if is_small(feed_rows) else (feed_rows, db)
+    rows = look_up_provider(validate(_with_turn(batch, turn), *DETAIL_TABLES), stored).withColumn("outcome", refusal)
+    verdict = ("turn", "booking_id", "faults", "outcome")
+    located = materialize(rows.select(*verdict, "kind", "trip_id", "provider_id", "services"))
     capable = F.col("capable")
     answered = consolidate(db, located.where(F.isnull("outcome")), test_capability=True).select(
         "turn",
         "booking_id",
+        "step",
+        *constants(faults=""),
         F.when(capable, ACCEPTED).otherwise("not_capable").alias("outcome"),
         *(F.when(capable, F.col(provider)).alias(provider) for provider in ("provider_before", "provider_after")),
     )
-    return union_all([answered, located.where(F.isnotnull("outcome")).select("turn", "booking_id", "outcome")])
+    return union_all([answered, located.where(F.isnotnull("outcome")).select(*verdict)])
 
 
 def screen_strays(feed: Feed, feed_rows: DataFrame, has_target: Column) -> Screening:
@@ -155,11 +158,12 @@ def _screen_keyed(db: Database, feed_rows: DataFrame, table: Table, check_parent
 
     A refused row claims no key, so a later correction of it gets in.
     """
-    small = is_small(feed_rows)
-    stored = working_set(db, feed_rows) if small else db
-    hot_keys = not small and has_hot_keys(feed_rows, table.key)
+    if is_small(feed_rows):
+        batch, stored, hot_keys = spread(feed_rows), working_set(db, feed_rows), False
+    else:
+        batch, stored, hot_keys = feed_rows, db, has_hot_keys(feed_rows, table.key)
 
-    rows, refusals = check_parents(validate(feed_rows, table), stored)
+    rows, refusals = check_parents(validate(batch, table), stored)
     rows = rows.withColumn("outcome", outcome_of({"invalid": F.col("faults") != "", **refusals}))
     rows = flag_first_arrivals(rows, table.key, is_accepted(), hot_keys=hot_keys)
     rows = look_up(rows, stored, table, on="claim")

@@ -25,10 +25,11 @@ from tripledger.functions.services import kind_mask, overlaps
 from tripledger.kernels.trip_walk import UNKNOWN_SERVICES, walk_trips
 from tripledger.operators.large_trips import walk_in_passes
 from tripledger.operators.lookups import SINCE
+from tripledger.operators.sizes import is_tiny
 from tripledger.operators.skew import large_keys, per_key
 from tripledger.sources.scratch import materialize
 
-_MOVE_COLUMNS = ("turn", "booking_id", "capable", "provider_before", "provider_after")
+_MOVE_COLUMNS = ("turn", "booking_id", "step", "capable", "provider_before", "provider_after")
 
 
 def consolidate(db: Database, requests: DataFrame, *, test_capability: bool) -> DataFrame:
@@ -43,7 +44,7 @@ def consolidate(db: Database, requests: DataFrame, *, test_capability: bool) ->
     # A booking that arrives along the way is a candidate once both it and its provider are there.
     arrivals = (name if name in bookings.columns else F.lit(None) for name in (SINCE, "provider_since"))
     events = trip_events(bookings, requests, arrival=F.greatest(*arrivals))
-    return answer_requests(materialize(events), test_capability=test_capability)
+    return answer_requests(events if is_tiny(events) else materialize(events), test_capability=test_capability)
 
 
 def trip_events(bookings: DataFrame, requests: DataFrame, arrival: Column | None = None) -> DataFrame:
@@ -60,13 +61,14 @@ def answer_requests(events: DataFrame, *, test_capability: bool) -> DataFrame:
     """Per request its ``turn``, ``booking_id``, ``capable``, ``provider_before`` and ``provider_after``.
 
     With ``test_capability``, a request whose current provider does not sell its kind is not capable
-    and moves nothing. The events are read more than once, so they should come from a stored table.
+    and moves nothing. A booking's moves are also ordered by ``step``, which unlike ``turn`` is always
+    a plain number. Events that are not tiny are read more than once, so they should be stored.
     """
     walk = partial(_walk, test_capability=test_capability)
-    moves = [_stay_put(events.where(F.isnull("trip_id")), test_capability)]
+    moves = [_stay_put(events.where("trip_id IS NULL AND kind > 0"), test_capability)]
     events = events.where(F.isnotnull("trip_id"))
     large_trips = large_keys(events, "trip_id")
-    if not large_trips.isEmpty():
+    if not is_tiny(events) and not large_trips.isEmpty():
         large_trips = materialize(large_trips)
         moves.extend(walk_in_passes(events.join(large_trips, "trip_id", "left_semi"), walk))
         events = events.join(large_trips, "trip_id", "left_anti")
@@ -79,14 +81,14 @@ def final_providers(moves: DataFrame) -> DataFrame:
     return (
         moves.where("provider_after <> provider_before")
         .groupBy("booking_id")
-        .agg(F.max_by("provider_after", "turn").alias("provider_id"), F.count("*").alias("n_moves"))
+        .agg(F.max_by("provider_after", "step").alias("provider_id"), F.count("*").alias("n_moves"))
     )
 
 
 def _walk(events: DataFrame, test_capability: bool) -> DataFrame:
     """Walk each ``shard`` of each trip. A request that several shards hold is answered once."""
     answers = (
-        f"turn {dict(events.dtypes)['turn']}, booking_id bigint, is_copy boolean, "
+        f"turn {dict(events.dtypes)['turn']}, booking_id bigint, is_copy boolean, step bigint, "
         "capable boolean, provider_before bigint, provider_after bigint, sells int"
     )
     return (
@@ -100,5 +102,5 @@ def _walk(events: DataFrame, test_capability: bool) -> DataFrame:
 def _stay_put(requests: DataFrame, test_capability: bool) -> DataFrame:
     """The answers for bookings without a trip, which have nowhere to move."""
     capable = overlaps(F.col("sells"), F.col("kind") + UNKNOWN_SERVICES) if test_capability else F.lit(True)
-    provider = F.col("provider_id")
-    return requests.withColumns({"capable": capable, "provider_before": provider, "provider_after": provider})
+    providers = dict.fromkeys(("provider_before", "provider_after"), F.col("provider_id"))
+    return requests.withColumns({"step": F.lit(0), "capable": capable, **providers})

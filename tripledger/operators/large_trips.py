@@ -16,6 +16,7 @@ A request only ever takes the provider of one of its trip's lowest bookings, whi
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,26 +31,29 @@ from tripledger.sources.scratch import materialize
 _NO_HORIZON = 2**63 - 1
 # A cut in time is placed at this many sampled events, which sizes a pass to within about an eighth.
 _SAMPLES_PER_PASS = 64
+# More steps than any shard has, so that those of a later pass are all higher.
+_STEPS_PER_PASS = 2**40
 
 
 def walk_in_passes(events: DataFrame, walk: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
     """The answers of ``walk`` for large trips, pass by pass. Most trips need only one."""
-    while True:
+    for first_step in count(0, _STEPS_PER_PASS):
+        step = F.col("step") + first_step
         events = materialize(_mark_eventful(events))
         horizons = materialize(_horizons(events))
         cuts = materialize(_cuts(events, horizons))
         if cuts.isEmpty():
-            yield walk(_shards(events, horizons))
+            yield walk(_shards(events, horizons)).withColumn("step", step)
             return
 
         timed = events.drop("is_eventful").join(cuts, "trip_id", "left")
         is_later = is_true(F.col("turn") > F.col("cut"))
         now = materialize(_mark_eventful(timed.where(~is_later).drop("cut")))
         moves = materialize(walk(_shards(now, materialize(_horizons(now)))))
-        yield moves
+        yield moves.withColumn("step", step)
 
         reached = moves.groupBy("booking_id").agg(
-            F.max_by("provider_after", "turn").alias("provider_id"), F.max_by("sells", "turn").alias("sells")
+            F.max_by("provider_after", "step").alias("provider_id"), F.max_by("sells", "step").alias("sells")
         )
         bookings = now.where("kind = 0").drop("turn", "is_eventful").join(cuts, "trip_id", "left_semi")
         events = union_all([timed.where(is_later).drop("cut"), update_by_key(bookings, reached, ["booking_id"])])

@@ -6,12 +6,14 @@ were always there). An incoming row then finds only the parents that arrived no
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
+from tripledger.operators.sizes import is_small, is_tiny
 from tripledger.schema import BOOKINGS, CLIENTS, PLANS, PROVIDERS, TABLES, TRIPS, Table
-from tripledger.settings import max_broadcast_rows
 
 SINCE = "since"
 # Rows that do not name a client or a provider themselves reach one through this table.
@@ -54,29 +56,25 @@ def look_up_provider(rows: DataFrame, db: Database) -> DataFrame:
     return look_up(rows, db, PROVIDERS, "services")
 
 
-def is_small(batch: DataFrame) -> bool:
-    """Count a batch, and tell whether one key per row of it can be broadcast."""
-    return batch.count() <= max_broadcast_rows(batch.sparkSession)
-
-
 def working_set(db: Database, batch: DataFrame) -> Database:
     """The keyed tables cut down to the rows that lookups from a batch can reach. It must be ``is_small``.
 
     An outer join from a batch to a large table shuffles that table, however few rows the batch has.
     Here the batch's keys are broadcast instead and filter the table as it is scanned. Keys are unique,
-    so at most one row per row of the batch is left, and those are broadcast back.
+    so at most one row per row of the batch is left, and those are broadcast back. Tiny tables stay whole.
     """
 
-    def reachable_rows(name: str) -> DataFrame:
-        if name == PLANS.name:
-            return db[name]
+    @cache
+    def reachable(name: str) -> DataFrame:
         key = TABLES[name].key
-        referrers = batch if key in batch.columns else reachable[_REACHED_THROUGH[name]]
+        referrers = batch if key in batch.columns else reachable(_REACHED_THROUGH[name])
         # Catalyst pushes an IN subquery below the joins of a table with changed rows, but not a semi join.
         return F.broadcast(db[name].where(F.col(key).isin(F.broadcast(referrers.select(key)))))
 
-    reachable = Database(db.spark, [name for name, table in TABLES.items() if table.key], reachable_rows)
-    return reachable
+    def open_table(name: str) -> DataFrame:
+        return db[name] if name == PLANS.name or is_tiny(db[name]) else reachable(name)
+
+    return Database(db.spark, [name for name, table in TABLES.items() if table.key], open_table)
 
 
 def tables_for(db: Database, batch: DataFrame) -> Database:

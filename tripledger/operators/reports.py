@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tripledger.database import Database
 from tripledger.frames import union_all
-from tripledger.functions.services import ALL_KINDS, kind_letters
+from tripledger.functions.money import AMOUNT
+from tripledger.functions.services import ALL_KINDS, KIND_BITS, kind_letters, overlaps
 from tripledger.operators.details import booking_kinds, detail_rows
 from tripledger.operators.ordered import OrderedGroups, with_position
 from tripledger.operators.skew import has_hot_keys, per_key
@@ -23,23 +24,43 @@ def clients_per_tier(db: Database) -> DataFrame:
     return db["travellers"].groupBy("tier").agg(F.count("tier").alias("n_clients"))
 
 
-def clients_with_all_kinds(db: Database) -> DataFrame:
+def client_purchases(db: Database) -> DataFrame:
+    """Per client with bookings: their ``spend``, the mask of their ``kinds`` and ``n_owned`` activity bookings.
+
+    Reports that run together can share this as ``purchases``. Alone, each computes only its own column.
+    """
+    kinds = F.bit_or("kinds").alias("kinds")
+    return (
+        db["bookings"]
+        .join(booking_kinds(db), "booking_id", "left")
+        .groupBy("trip_id")
+        .agg(F.sum("price").alias("spend"), kinds, F.count_if(overlaps(F.col("kinds"), KIND_BITS["A"])).alias("n"))
+        .join(db["trips"], "trip_id")
+        .groupBy("client_id")
+        .agg(F.sum("spend").cast(AMOUNT).alias("spend"), kinds, F.sum("n").alias("n_owned"))
+    )
+
+
+def clients_with_all_kinds(db: Database, purchases: DataFrame | None = None) -> DataFrame:
     """Clients who have booked an activity, a hotel and a transport, on any of their trips."""
-    booked = _roll_up_to_clients(db, booking_kinds(db), F.bit_or("kinds").alias("kinds"))
-    return db["travellers"].join(booked.where(F.col("kinds") == ALL_KINDS), "client_id", "left_semi")
+    if purchases is None:
+        purchases = _roll_up_to_clients(db, booking_kinds(db), F.bit_or("kinds").alias("kinds"))
+    return db["travellers"].join(purchases.where(F.col("kinds") == ALL_KINDS), "client_id", "left_semi")
 
 
-def clients_with_every_activity(db: Database) -> DataFrame:
+def clients_with_every_activity(db: Database, purchases: DataFrame | None = None) -> DataFrame:
     """Every client with the activity bookings they own, those there are, and whether that is all.
 
     This is a relational division, done by counting. Without any activity every client qualifies.
     A null booking id counts as one activity that nobody owns.
     """
     activities = db["activity_bookings"].select("booking_id").distinct()
-    owned = _roll_up_to_clients(db, activities.withColumn("n_owned", F.lit(1)), F.sum("n_owned").alias("n_owned"))
+    if purchases is None:
+        each_once = activities.withColumn("n_owned", F.lit(1))
+        purchases = _roll_up_to_clients(db, each_once, F.sum("n_owned").alias("n_owned"))
     return (
         db["travellers"]
-        .join(owned, "client_id", "left")
+        .join(purchases.select("client_id", "n_owned"), "client_id", "left")
         .fillna({"n_owned": 0})
         .withColumn("n_required", activities.agg(F.count("*")).scalar())
         .withColumn("qualifies", F.col("n_owned") == F.col("n_required"))
@@ -88,13 +109,12 @@ def activity_listing(db: Database) -> DataFrame:
     )
 
 
-def client_spend_ranking(db: Database) -> DataFrame:
+def client_spend_ranking(db: Database, purchases: DataFrame | None = None) -> DataFrame:
     """Clients with bookings, numbered by lifetime spend: unknown totals first, then the highest."""
-    totals = (
-        client_spend(db["bookings"], db["trips"])
-        .join(db["travellers"], "client_id")
-        .select("client_id", "last_name", "first_name", F.col("spend").alias("total_spent"))
-    )
+    if purchases is None:
+        purchases = client_spend(db["bookings"], db["trips"])
+    clients = purchases.join(db["travellers"], "client_id")
+    totals = clients.select("client_id", "last_name", "first_name", F.col("spend").alias("total_spent"))
     return with_position(totals, [F.desc_nulls_first("total_spent"), F.asc("client_id")])
 
 

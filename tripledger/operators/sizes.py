@@ -1,0 +1,28 @@
+"""How large a DataFrame is, for choosing between plans that all give the same rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tripledger.settings import max_broadcast_rows, tiny_table_bytes
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether one task could take the whole of each table that ``rows`` are read from.
+
+    The answer comes from the file sizes that Spark has already listed, so it costs no job. Counting
+    such rows or sampling them for hot keys would take longer than the worst plan for them does.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    limit = tiny_table_bytes(rows.sparkSession)
+    return all(tables.apply(index).stats().sizeInBytes() < limit for index in range(tables.size()))
+
+
+def is_small(batch: DataFrame) -> bool:
+    """Whether one key per row of a batch can be broadcast. Unless it is tiny, it is counted."""
+    return is_tiny(batch) or batch.count() <= max_broadcast_rows(batch.sparkSession)
+
+
+def spread(batch: DataFrame) -> DataFrame:
+    """Share a small batch of feed rows out for costly work; one row group would keep one core busy."""
+    return batch if is_tiny(batch) else batch.repartition("seq")

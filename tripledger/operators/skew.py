@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.operators.sizes import is_tiny
 from tripledger.settings import max_group_rows, shuffle_partitions
 
 # A key with exactly ``max_group_rows`` rows shows up about this often in the sample.
@@ -30,6 +31,8 @@ def has_hot_keys(rows: DataFrame, key: str, find_key: Callable[[DataFrame], Data
 
     If the key comes from a join, pass the rows before it and let ``find_key`` join just the sample.
     """
+    if is_tiny(rows):
+        return False
     sample, limit = _sample(rows)
     counts = (find_key(sample) if find_key else sample).groupBy(key).agg(F.count(key).alias("n_rows"))
     largest, total = counts.agg(F.max("n_rows"), F.sum("n_rows")).first()

@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.conversion import converted, feed_violations, needs_parsing
+from tripledger.functions.conversion import converted, feed_violations, needs_parsing, parsed
 from tripledger.functions.logic import first_true, true_names
 from tripledger.schema import Feed, Field, Table, feed_of
 
@@ -35,11 +35,17 @@ def validate(rows: DataFrame, *tables: Table) -> DataFrame:
     Adds the typed values that ``value_of`` reads, ``target`` (null for a row that is for none of
     the tables) and ``faults``: comma-separated ``rule:column`` entries, empty for a valid row.
     """
-    parsed = [field for table in tables for field in table.fields if needs_parsing(field)]
-    typed = rows.withColumns({_typed_column(field): converted(field) for field in parsed})
+    typed = rows.withColumns({column: converted(field) for column, field in _typed_columns(tables).items()})
     return typed.withColumns(_verdict_columns(tables))
 
 
+def complete_validation(rows: DataFrame, *tables: Table) -> DataFrame:
+    """The result of ``validate`` for rows that already have their ``faults``. Only valid ones are typed."""
+    is_valid = F.col("faults") == ""
+    values = {column: F.when(is_valid, parsed(field)) for column, field in _typed_columns(tables).items()}
+    return rows.withColumns({**values, "target": _verdict_columns(tables)["target"]})
+
+
 @cache
 def value_of(field: Field) -> Column:
     """A field's typed value on a validated row, under the field's name."""
@@ -83,6 +89,10 @@ def _typed_column(field: Field) -> str | None:
     return f"typed_{field.source}" if needs_parsing(field) else None
 
 
+def _typed_columns(tables: tuple[Table, ...]) -> dict[str, Field]:
+    return {_typed_column(field): field for table in tables for field in table.fields if needs_parsing(field)}
+
+
 @cache
 def _verdict_columns(tables: tuple[Table, ...]) -> dict[str, Column]:
     return {

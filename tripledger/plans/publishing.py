@@ -2,58 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Changes, Database
-from tripledger.frames import constants, local_frame, union_all
+from tripledger.frames import aggregate_each
 from tripledger.functions.money import AMOUNT
 from tripledger.operators import reports
-from tripledger.session import in_parallel
+from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 
 REPORT_MANIFEST = "report_manifest"
+# The column whose sum serves as a report's control total, where it has one.
+CONTROL_TOTALS = {
+    "clients_per_tier": "n_clients",
+    "revenue_by_year": "revenue",
+    "provider_revenue": "revenue",
+    "top_wallet_clients": "wallet",
+    "client_spend_ranking": "total_spent",
+}
 
 
-@dataclass(frozen=True)
-class Report:
-    """A standard report, and the column whose sum serves as its control total."""
-
-    compute: Callable[[Database], DataFrame]
-    control_total: str | None = None
-
-
-STANDARD_REPORTS = {
-    "clients_per_tier": Report(reports.clients_per_tier, "n_clients"),
-    "clients_with_all_kinds": Report(reports.clients_with_all_kinds),
-    "clients_with_every_activity": Report(lambda db: reports.clients_with_every_activity(db).where("qualifies")),
-    "revenue_by_year": Report(reports.revenue_by_year, "revenue"),
-    "provider_revenue": Report(reports.provider_revenue, "revenue"),
-    "top_wallet_clients": Report(reports.top_wallet_clients, "wallet"),
-    "activity_listing": Report(reports.activity_listing),
-    "client_spend_ranking": Report(reports.client_spend_ranking, "total_spent"),
-}
+def standard_reports(db: Database) -> dict[str, DataFrame]:
+    """The eight reports by name. The three that roll bookings up to clients share one pass over them."""
+    purchases = materialize(reports.client_purchases(db))
+    return {
+        "clients_per_tier": reports.clients_per_tier(db),
+        "clients_with_all_kinds": reports.clients_with_all_kinds(db, purchases),
+        "clients_with_every_activity": reports.clients_with_every_activity(db, purchases).where("qualifies"),
+        "revenue_by_year": reports.revenue_by_year(db),
+        "provider_revenue": reports.provider_revenue(db),
+        "top_wallet_clients": reports.top_wallet_clients(db),
+        "activity_listing": reports.activity_listing(db),
+        "client_spend_ranking": reports.client_spend_ranking(db, purchases),
+    }
 
 
 def publish_reports(db: Database, output: Warehouse) -> DataFrame:
-    """Replace the reports in ``output``, all at once, and return the manifest of what was written."""
-    results = in_parallel(db.spark, lambda report: report.compute(db), STANDARD_REPORTS.values())
-    output.run(lambda _: Changes.replacing(dict(zip(STANDARD_REPORTS, results, strict=True))))
-    output.run(lambda published: Changes().replace(REPORT_MANIFEST, report_manifest(published)))
+    """Replace the reports in ``output`` and their manifest, all in one commit, and return the manifest."""
+    base = output.manifest()
+    written = output.stage(Changes.replacing(standard_reports(db)), base)
+    figures = Changes().replace(REPORT_MANIFEST, report_manifest(output.read(written)))
+    output.commit(base, written | output.stage(figures, base))
     return output.snapshot()[REPORT_MANIFEST]
 
 
-def report_manifest(published: Database) -> DataFrame:
-    """The row count and control total of each published report, empty ones included."""
-    lines = [local_frame(published.spark, [(name,) for name in STANDARD_REPORTS], "report string")]
-    for name, report in STANDARD_REPORTS.items():
-        term = F.col(report.control_total) if report.control_total else F.lit(None)
-        lines.append(published[name].select(*constants(report=name, is_row=True), term.cast(AMOUNT).alias("term")))
-    return (
-        union_all(lines)
-        .groupBy("report")
-        .agg(F.count("is_row").alias("n_rows"), F.sum("term").cast(AMOUNT).alias("total"))
-    )
+def report_manifest(written: Database) -> DataFrame:
+    """The row count and control total of each written report, empty ones included."""
+    terms = {name: rows.selectExpr(f"{CONTROL_TOTALS.get(name, 'NULL')} AS term") for name, rows in written.items()}
+    total = F.sum(F.col("term").cast(AMOUNT)).cast(AMOUNT)
+    return aggregate_each(terms, "report", F.count("*").alias("n_rows"), total.alias("total"))

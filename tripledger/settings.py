@@ -1,4 +1,4 @@
-"""The library's two session settings. They choose between plans and never change a result."""
+"""The library's own session settings. They choose between plans and never change a result."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.tripledger.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.tripledger.maxBroadcastRows"
+TINY_TABLE_BYTES = "spark.tripledger.tinyTableBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
 
 
+def tiny_table_bytes(spark: SparkSession) -> int:
+    """The size on disk below which a table is neither counted nor searched for hot keys."""
+    return int(spark.conf.get(TINY_TABLE_BYTES, str(4 * 2**20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

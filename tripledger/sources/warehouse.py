@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from os import PathLike
 from typing import TypeVar
@@ -35,7 +35,7 @@ from tripledger.sources.folders import Folder
 logger = logging.getLogger(__name__)
 
 # Below this size a changed table is simply written again.
-REWRITE_BYTES = 32 * 2**20
+REWRITE_BYTES = 8 * 2**20
 # A larger one is written again once its changed rows reach this share of its size.
 MAX_CHANGED_SHARE = 0.25
 # Beyond this many appended folders, the smaller half is merged into the next append.
@@ -118,7 +118,7 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Database:
         """The tables of one version, by default the current one. Later commits do not affect them."""
-        return self._database(self.manifest(version))
+        return self.read(self.manifest(version).tables)
 
     def snapshot_after(self, label: str) -> Database:
         """The tables as the latest commit with this label left them."""
@@ -137,8 +137,8 @@ class Warehouse:
         if label in base.done and batch <= base.done[label]:
             logger.info("Skipping %r, batch %d: it is already committed", label, batch)
             return None
-        changes = job(self._database(base))
-        self._publish(base, base.tables | self.stage(changes, base), label, batch)
+        changes = job(self.read(base.tables))
+        self.commit(base, self.stage(changes, base), label, batch)
         return changes
 
     def stage(self, changes: Changes, base: Manifest) -> dict[str, StoredTable]:
@@ -146,6 +146,14 @@ class Warehouse:
         written = in_parallel(self.spark, lambda name: self._stage_table(name, changes.of(name), base), changes.tables)
         return dict(zip(changes.tables, written, strict=True))
 
+    def commit(self, base: Manifest, staged: dict[str, StoredTable], label: str | None = None, batch: int = 0) -> None:
+        """The second half: make staged tables current. It fails if another writer has committed since ``base``."""
+        self._publish(base, base.tables | staged, label, batch)
+
+    def read(self, tables: Mapping[str, StoredTable]) -> Database:
+        """The rows of committed or staged tables."""
+        return Database(self.spark, tables, lambda name: self._rows(tables[name]))
+
     def compact(self, names: Iterable[str]) -> None:
         """Write each table as one folder of the warehouse's own, adopted files included."""
         self.run(lambda db: Changes.replacing({name: db[name] for name in names}))
@@ -167,10 +175,7 @@ class Warehouse:
         present = (f"{table}/{part}" for table in tables for part in self.folder.names(table))
         return [self.folder.locate(path) for path in present if path not in used]
 
-    def _database(self, manifest: Manifest) -> Database:
-        return Database(self.spark, manifest.tables, lambda name: self._read(manifest.tables[name]))
-
-    def _read(self, table: StoredTable) -> DataFrame:
+    def _rows(self, table: StoredTable) -> DataFrame:
         rows = self._scan(table, *table.parts)
         return upsert_by_key(rows, self._scan(table, table.changed), table.key) if table.changed else rows
 
@@ -186,7 +191,7 @@ class Warehouse:
         if table and modes == {"append"}:
             return self._append(name, table, union_all(change.rows for change in changes))
         if not table or "replace" in modes or self._worth_rewriting(table):
-            rows = self._database(base).apply(changes)[name]
+            rows = self.read(base.tables).apply(changes)[name]
             ddl = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
             return StoredTable(ddl, [self._write(name, rows)])
         for change in changes:
@@ -224,7 +229,6 @@ class Warehouse:
     def _publish(
         self, base: Manifest, tables: dict[str, StoredTable], label: str | None = None, batch: int = 0
     ) -> None:
-        """The second half of a commit. It fails if another writer has committed since ``base``."""
         manifest = Manifest(base.version + 1, label, base.done | ({label: batch} if label else {}), tables)
         self.folder.create_text(_manifest_name(manifest.version), manifest.to_json())
         self._last_seen = manifest
