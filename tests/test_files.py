@@ -88,7 +88,7 @@ def test_running_scripts_applies_every_rule_in_file_and_line_order(spark, tmp_pa
         "INSERT INTO subscription_plans VALUES ('PLUS', 12.5, 4);\n"
         "INSERT INTO Guests VALUES (1, 'D''Or', 'Aël', 'a@mail.example', NULL, '', 1.00, 'PLUS', '2021-03-04');\n"
         "INSERT INTO providers VALUES (1, 'Rail', 'T');\n"
-        "INSERT INTO providers VALUES (2, 'Bed and bus', 'HT');\n"
+        "INSERT INTO PRESTATAIRE VALUES (2, 'Bed and bus', 'HT');\n"
         "INSERT INTO bookings VALUES (9, '2021-03-05', 10, 1, 0, 1, 1);\n"
         "INSERT INTO trips VALUES (1, 1);\n"
     )

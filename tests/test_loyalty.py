@@ -3,11 +3,21 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.comparison import tuples
 from tests.samples import PLANS, booking, client, feed, trip
+from tripledger.functions.money import cashback
 from tripledger.operators import loyalty, tiers
 
 
+def test_cashback_in_cents_equals_rounding_the_exact_decimal(spark):
+    cents = spark.range(-500, 500).union(spark.range(99_999_900, 100_000_000))
+    cases = cents.selectExpr("CAST(id * 0.01 AS decimal(8,2)) AS price", "explode(sequence(0, 100)) AS percent")
+    exact = F.expr("round(price * percent * 0.01, 2)")
+    assert cases.where(cashback(F.col("price"), F.col("percent")) == exact).count() == 1100 * 101
+
+
 def test_the_ledger_rounds_each_booking_caps_and_stays_unknown_after_a_null(database):
     prices = {1: ["0.25", "0.25"], 2: ["0.50", "0.50", "0"], 3: ["100", None, "100"], 4: ["100"], 5: ["99999", None]}
     db = database(
@@ -30,7 +40,7 @@ def test_the_ledger_rounds_each_booking_caps_and_stays_unknown_after_a_null(data
         (50, "999.99", True),
         (51, None, False),
     ]
-    closing = tuples(loyalty.accrue_wallets(db["travellers"], credits), "client_id", "string(wallet)")
+    closing = tuples(loyalty.accrue_wallets(db, db["bookings"]), "client_id", "string(wallet)")
     assert [wallet for _, wallet in closing] == ["0.02", "999.99", None, None, None, "7.00"]
     assert tuples(loyalty.closing_wallets(credits, cap=Decimal("0.01")))[0] == (1, Decimal("0.01"))
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
 from tripledger.frames import local_frame
-from tripledger.functions.money import amount
+from tripledger.functions.money import from_cents, to_cents
 from tripledger.functions.times import month_start
 from tripledger.operators.spend import owned_bookings, yearly_spend
 
@@ -62,7 +61,7 @@ def spend_quantiles(db: Database, percentiles: Sequence[int] = (25, 50, 75, 90,
 
     The sketch holds doubles, so it is given whole cents, which come back exactly.
     """
-    cents = (F.col("spend") * 100).cast("bigint")
+    cents = to_cents(F.col("spend"))
     estimates = F.percentile_approx(cents, [percentile / 100 for percentile in percentiles], RANK_ACCURACY)
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
     return (
@@ -70,7 +69,7 @@ def spend_quantiles(db: Database, percentiles: Sequence[int] = (25, 50, 75, 90,
         .groupBy("year")
         .agg(F.count("*").alias("n_clients"), estimates.alias("estimates"))
         .select("year", "n_clients", by_percentile.alias("percentile", "cents"))
-        .select("year", "percentile", "n_clients", amount(F.col("cents") * Decimal("0.01")).alias("spend"))
+        .select("year", "percentile", "n_clients", from_cents(F.col("cents")).alias("spend"))
     )
 
 

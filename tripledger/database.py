@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 
 from tripledger.frames import local_frame
 from tripledger.operators.keyed import update_by_key, upsert_by_key
-from tripledger.schema import TABLES
+from tripledger.schema import PROVIDERS, TABLES
+
+# Spark plans a call as an outer join, so an unknown provider gives null.
+_SERVICES_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION services_of(wanted BIGINT) RETURNS STRING
+RETURN SELECT max(services) FROM providers WHERE provider_id = wanted
+"""
 
 
 @dataclass(frozen=True)
@@ -111,9 +117,11 @@ class Database(Mapping[str, DataFrame]):
         return self[name] if name in self else local_frame(self.spark, [], schema)
 
     def create_views(self) -> None:
-        """Make every table known to ``spark.sql`` as a temporary view of its name."""
+        """Make every table known to ``spark.sql`` by its name, and with them ``services_of(provider_id)``."""
         for name, rows in self.items():
             rows.createOrReplaceTempView(name)
+        if PROVIDERS.name in self:
+            self.spark.sql(_SERVICES_FUNCTION)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Database:
         """This database with some tables added or exchanged."""

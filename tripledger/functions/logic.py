@@ -47,4 +47,4 @@ def true_names(conditions: Mapping[str, Column]) -> Column:
 
 def choose(selector: Column, options: Mapping[str, Column]) -> Column:
     """The option whose name is the value of ``selector``, or null."""
-    return F.coalesce(*(F.when(selector == name, option) for name, option in options.items()))
+    return F.coalesce(*(F.when(selector == name, option) for name, option in options.items()), F.lit(None))

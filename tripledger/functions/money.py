@@ -1,4 +1,4 @@
-"""Cashback, wallet and tier arithmetic, in exact decimals."""
+"""Cashback, wallet and tier arithmetic. It is exact: no amount is ever a float."""
 
 from __future__ import annotations
 
@@ -20,10 +20,25 @@ LOWEST_TIER = TIERS[0]
 AMOUNT = "decimal(18,2)"
 
 
+def to_cents(money: Column) -> Column:
+    """An amount as a whole number, on which arithmetic is several times cheaper than on decimals."""
+    return (money * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """The amount that a number of cents stands for."""
+    return (cents * Decimal("0.01")).cast(AMOUNT)
+
+
+def cashback_cents(price_cents: Column, percent: Column) -> Column:
+    """One booking's cashback, rounded half away from zero to whole cents; null if the price or the rate is."""
+    hundredths = price_cents * percent
+    return F.call_function("div", hundredths + F.when(hundredths < 0, -50).otherwise(50), F.lit(100))
+
+
 def cashback(price: Column, percent: Column) -> Column:
-    """One booking's cashback, rounded half up to cents; null if the price or the rate is."""
-    rate = percent.cast("decimal(3,0)") * Decimal("0.01")
-    return F.round(price * rate, 2).cast(BOOKINGS["price"].type)
+    """One booking's cashback, in the type of its price."""
+    return from_cents(cashback_cents(to_cents(price), percent)).cast(BOOKINGS["price"].type)
 
 
 def capped(balance: Column, cap: Decimal = WALLET_CAP) -> Column:

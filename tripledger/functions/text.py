@@ -19,7 +19,7 @@ _UNACCENTED = {
 def plain_words(text: Column | str) -> Column:
     """The words of a text in lower case without accents, one space apart. Hyphens stay in words."""
     folded = F.translate(F.lower(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    unmarked = F.regexp_replace(folded, r"[̀-ͯ]", "")
+    unmarked = F.regexp_replace(folded, r"[\u0300-\u036f]", "")
     return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}-]+", " "))
 
 

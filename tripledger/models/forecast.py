@@ -2,13 +2,14 @@
 
 Most providers have too few bookings a month to show a season or a trend of their own. So the
 agency's total is forecast first, from its season and growth, and is then shared out by each
-provider's recent share of revenue. Only the agency's monthly totals are collected.
+provider's recent share of revenue. Only the agency's totals per month and price band are collected.
 
 Months are counted from the first one to forecast, so those of the history are negative.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from datetime import date
 
@@ -25,6 +26,8 @@ HISTORY_YEARS = 4
 _DECAY = 0.8
 # Prices above this percentile count as that, so that a typing slip does not become a forecast.
 _PRICE_PERCENTILE = 0.999
+# That percentile is found to within one band. Each spans this much log price, so there are under 300.
+_BAND_WIDTH = 0.05
 _GROWTH_LIMITS = (0.8, 1.25)
 
 
@@ -39,10 +42,8 @@ def forecast_monthly_revenue(db: Database, start: date, n_months: int = 9) -> Da
         .withColumn("ahead", months_since(start, "booked_at"))
         .where(F.isnotnull("provider_id") & (ahead >= -12 * HISTORY_YEARS))
     )
-    history = bookings.where(ahead < 0)
-    (ceiling,) = history.agg(F.percentile_approx(price.cast("double"), _PRICE_PERCENTILE)).first()
-    counted = F.least(F.zeroifnull(price).cast("double"), F.lit(ceiling or 0.0))
-    totals = Counter(dict(history.groupBy(ahead).agg(F.sum(counted)).collect()))
+    ceiling, totals = _capped_totals(bookings.where(ahead < 0))
+    counted = F.least(F.zeroifnull(price.cast("double")), F.lit(ceiling))
 
     weighted_total = sum(revenue * _DECAY ** _years_back(month) for month, revenue in totals.items()) or 1.0
     weighted = F.when(ahead < 0, counted * _DECAY ** F.floor((-ahead - 1) / 12))
@@ -64,6 +65,20 @@ def forecast_monthly_revenue(db: Database, start: date, n_months: int = 9) -> Da
     )
 
 
+def _capped_totals(history: DataFrame) -> tuple[float, Counter]:
+    """The ceiling on prices, and the revenue of each month with prices cut off at it, from one scan."""
+    price_band = F.ceil(F.log1p("price") / _BAND_WIDTH)
+    cells = history.where("price > 0").groupBy(price_band, "ahead").agg(F.count("*"), F.sum("price")).collect()
+    n_below = _PRICE_PERCENTILE * sum(n_bookings for _, _, n_bookings, _ in cells)
+    ceiling, totals = 0.0, Counter()
+    for band, month, n_bookings, revenue in sorted(cells):
+        if n_below > 0:
+            ceiling = math.expm1(band * _BAND_WIDTH)
+        n_below -= n_bookings
+        totals[month] += min(float(revenue), n_bookings * ceiling)
+    return ceiling, totals
+
+
 def _years_back(month: int) -> int:
     """0 for the last twelve months before the start, 1 for the twelve before those, and so on."""
     return (-month - 1) // 12

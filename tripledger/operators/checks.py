@@ -15,9 +15,11 @@ from tripledger.frames import constants, stacked, union_all
 from tripledger.functions.conversion import RULES, converted, feed_violations
 from tripledger.functions.logic import any_of, first_true
 from tripledger.operators.lookups import found, look_up, look_up_owner, tables_for
+from tripledger.operators.sizes import for_reuse
 from tripledger.operators.skew import per_key
 from tripledger.operators.validation import is_for, rows_for, validate
 from tripledger.schema import CLIENTS, INSERT_FEEDS, PLANS, TABLES, TRIPS, Feed, Field, Table
+from tripledger.session import in_parallel
 
 # Any of the insert feeds, by name.
 Feeds = Mapping[str, DataFrame]
@@ -45,12 +47,8 @@ def check_widths(feeds: Feeds) -> DataFrame:
 
 def check_primary_keys(db: Database, feeds: Feeds) -> DataFrame:
     """Rows whose key is null, and valid rows whose key is stored or came with an earlier one."""
-    findings = []
-    for feed, rows in _given(feeds):
-        if keyed := [table for table in feed.targets if table.key]:
-            stored = tables_for(db, rows)
-            findings += [_key_conflicts(stored, rows_for(rows, table), table) for table in keyed]
-    return union_all(findings)
+    batches = {table: rows_for(rows, table) for feed, rows in _given(feeds) for table in feed.targets if table.key}
+    return union_all(in_parallel(db.spark, lambda table: _key_conflicts(db, batches[table], table), batches))
 
 
 def check_foreign_keys(db: Database, feeds: Feeds) -> DataFrame:
@@ -118,12 +116,9 @@ def _broken_cells(feeds: Feeds, rule: str, detail_name: str, detail: Callable[[F
     return union_all(findings).select("table_name", "seq", "column_name", detail_name)
 
 
-def _key_conflicts(stored: Database, rows: DataFrame, table: Table) -> DataFrame:
-    claims = validate(rows, table).select(
-        "seq",
-        converted(table[table.key]).alias("claim"),
-        F.when(F.col("faults") == "", F.col("seq")).alias("valid_seq"),
-    )
+def _key_conflicts(db: Database, rows: DataFrame, table: Table) -> DataFrame:
+    valid_seq = F.when(F.col("faults") == "", F.col("seq")).alias("valid_seq")
+    claims = for_reuse(validate(rows, table).select("seq", converted(table[table.key]).alias("claim"), valid_seq))
     contested = per_key(claims, ["claim"], F.min("valid_seq").alias("first_seq"), F.count("valid_seq").alias("n"))
     reason = first_true(
         {
@@ -133,7 +128,7 @@ def _key_conflicts(stored: Database, rows: DataFrame, table: Table) -> DataFrame
         }
     )
     return (
-        look_up(claims, stored, table, on="claim")
+        look_up(claims, tables_for(db, rows), table, on="claim")
         .join(contested.where("n > 1"), "claim", "left")
         .where(reason.isNotNull())
         .select(

@@ -25,7 +25,7 @@ from tripledger.functions.services import kind_mask, overlaps
 from tripledger.kernels.trip_walk import UNKNOWN_SERVICES, walk_trips
 from tripledger.operators.large_trips import walk_in_passes
 from tripledger.operators.lookups import SINCE
-from tripledger.operators.sizes import is_tiny
+from tripledger.operators.sizes import for_reuse, is_tiny
 from tripledger.operators.skew import large_keys, per_key
 from tripledger.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def consolidate(db: Database, requests: DataFrame, *, test_capability: bool) ->
     # A booking that arrives along the way is a candidate once both it and its provider are there.
     arrivals = (name if name in bookings.columns else F.lit(None) for name in (SINCE, "provider_since"))
     events = trip_events(bookings, requests, arrival=F.greatest(*arrivals))
-    return answer_requests(events if is_tiny(events) else materialize(events), test_capability=test_capability)
+    return answer_requests(for_reuse(events), test_capability=test_capability)
 
 
 def trip_events(bookings: DataFrame, requests: DataFrame, arrival: Column | None = None) -> DataFrame:

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from tripledger.database import Database
 from tripledger.frames import constants, union_all
-from tripledger.functions.logic import choose, is_true
-from tripledger.functions.money import WALLET_CAP, amount, capped, cashback, earned_tier, strict_sum
+from tripledger.functions.logic import is_true
+from tripledger.functions.money import WALLET_CAP, amount, capped, cashback, earned_tier, from_cents, strict_sum
 from tripledger.functions.times import month_start
 from tripledger.operators.ordered import OrderedGroups
+from tripledger.operators.rate_card import RateCard
 from tripledger.operators.skew import has_hot_keys
 from tripledger.operators.tiers import tier_changes
 from tripledger.operators.validation import valid_rows
-from tripledger.schema import BOOKINGS, TIERS
+from tripledger.schema import BOOKINGS
 from tripledger.sources.scratch import materialize
 
 
@@ -52,17 +53,22 @@ def closing_wallets(credits: DataFrame, cap: Decimal = WALLET_CAP) -> DataFrame:
     return credits.groupBy("client_id").agg(capped(balance, cap).alias("wallet"))
 
 
-def accrue_wallets(clients: DataFrame, credits: DataFrame, cap: Decimal = WALLET_CAP) -> DataFrame:
-    """Every client's ``tier``, ``n_credited``, ``earned`` cashback, and wallet before and after."""
-    totals = credits.groupBy("client_id").agg(F.count("*").alias("n_credited"), strict_sum("cashback").alias("total"))
-    earned = F.when(F.isnull("n_credited"), 0).otherwise(F.col("total"))
-    return clients.join(totals, "client_id", "left").select(
-        "client_id",
-        "tier",
-        F.zeroifnull("n_credited").alias("n_credited"),
-        earned.alias("earned"),
-        F.col("wallet").alias("opening_wallet"),
-        capped(F.col("wallet") + earned, cap).alias("wallet"),
+def accrue_wallets(db: Database, bookings: DataFrame, cap: Decimal = WALLET_CAP) -> DataFrame:
+    """Every client's ``tier``, ``n_credited`` bookings, ``earned`` cashback, and wallet before and after."""
+    plans = RateCard.of(db)
+    is_credited = F.col("tier").isin(*plans.percent) & F.isnotnull("n_bookings")
+    earned = F.when(is_credited, plans.cashback_at(F.col("tier"))).otherwise(0)
+    return (
+        db["travellers"]
+        .join(plans.client_totals(bookings, db["trips"]), "client_id", "left")
+        .select(
+            "client_id",
+            "tier",
+            F.when(is_credited, F.col("n_bookings")).otherwise(0).alias("n_credited"),
+            earned.alias("earned"),
+            F.col("wallet").alias("opening_wallet"),
+            capped(F.col("wallet") + earned, cap).alias("wallet"),
+        )
     )
 
 
@@ -92,7 +98,7 @@ def cashback_lost_to_cap(db: Database, cap: Decimal = WALLET_CAP) -> DataFrame:
     """
     excess = F.col("opening_wallet") + F.col("earned") - cap
     per_tier = (
-        accrue_wallets(db["travellers"], booking_cashback(db, db["bookings"]), cap)
+        accrue_wallets(db, db["bookings"], cap)
         .groupBy("tier")
         .agg(
             F.count("*").alias("n_clients"),
@@ -142,27 +148,20 @@ def cashback_at_insert_tier(db: Database, booking_rows: DataFrame, update_rows:
 def monthly_loyalty(db: Database, cap: Decimal = WALLET_CAP) -> DataFrame:
     """Each client's tier, spend, cashback and wallet by month, had tiers been refreshed monthly.
 
-    A month's tier is known only after aggregating, while cashback is rounded per booking. So the
-    one pass over the bookings sums the cashback at every tier's rate, and the tier then picks one.
-    The windows hold one row per calendar month, however many bookings a client has.
+    The windows hold one row per calendar month, however many bookings a client has, and share one sort.
     """
-    percent = dict(db["subscription_plans"].where(F.col("tier").isin(*TIERS)).select("tier", "cashback_pct").collect())
-    at_each_rate = (strict_sum(cashback(F.col("price"), F.lit(percent.get(tier)))).alias(tier) for tier in TIERS)
-    months = (
-        db["bookings"]
-        .join(db["trips"].join(db["travellers"], "client_id", "left_semi"), "trip_id")
-        .groupBy("client_id", month_start("booked_at").alias("month"))
-        .agg(amount(F.sum("price")).alias("spend"), *at_each_rate)
-    )
-    this_year = Window.partitionBy("client_id", F.year("month")).orderBy("month")
+    plans = RateCard.of(db)
+    this_year = Window.partitionBy("client_id", "year").orderBy("month")
+    all_years = Window.partitionBy("client_id").orderBy("year", "month")
     earlier_this_year = this_year.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("client_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earned = F.when(F.min(F.isnotnull("cashback")).over(so_far), F.sum("cashback").over(so_far))
+    so_far = all_years.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        months.repartition("client_id")
-        .withColumn("spent", F.sum("spend").over(earlier_this_year))
+        plans.client_totals(db["bookings"], db["trips"], month=month_start("booked_at"))
+        .join(db["travellers"], "client_id", "left_semi")
+        .withColumn("year", F.year("month"))
+        .withColumn("spent", from_cents(F.sum("spend_cents").over(earlier_this_year)))
         .withColumn("tier", earned_tier(F.col("spent")))
-        .withColumn("cashback", choose(F.col("tier"), {tier: F.col(tier) for tier in TIERS}))
-        .withColumn("earned", earned)
+        .withColumns({"spend": amount(from_cents(F.col("spend_cents"))), "cashback": plans.cashback_at(F.col("tier"))})
+        .withColumn("earned", F.when(F.min(F.isnotnull("cashback")).over(so_far), F.sum("cashback").over(so_far)))
         .select("client_id", "month", "tier", "spend", "cashback", capped(F.col("earned"), cap).alias("wallet"))
     )

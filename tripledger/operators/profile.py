@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripledger.database import Database
 from tripledger.frames import constants, local_frame, stacked, union_all
+from tripledger.functions.money import to_cents
 from tripledger.functions.times import wall_clock
 from tripledger.schema import TABLES, Field, Table
 
@@ -76,5 +77,5 @@ def _as_number(field: Field) -> Column:
     if field.type == "timestamp_ntz":
         return F.timestamp_diff("MICROSECOND", wall_clock(date(1970, 1, 1)), field.name)
     if field.type.startswith("decimal"):
-        return F.col(field.name) * 100
+        return to_cents(F.col(field.name))
     return F.col(field.name)

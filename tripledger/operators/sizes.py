@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripledger.settings import max_broadcast_rows, tiny_table_bytes
+from tripledger.sources.scratch import materialize
 
 
 def is_tiny(rows: DataFrame) -> bool:
@@ -23,6 +24,11 @@ def is_small(batch: DataFrame) -> bool:
     return is_tiny(batch) or batch.count() <= max_broadcast_rows(batch.sparkSession)
 
 
+def for_reuse(rows: DataFrame) -> DataFrame:
+    """Rows that several steps read: stored once, unless they are so tiny that computing them again is quicker."""
+    return rows if is_tiny(rows) else materialize(rows)
+
+
 def spread(batch: DataFrame) -> DataFrame:
     """Share a small batch of feed rows out for costly work; one row group would keep one core busy."""
     return batch if is_tiny(batch) else batch.repartition("seq")

@@ -59,7 +59,9 @@ def table_rows(validated: DataFrame, table: Table, *also: Column | str) -> DataF
 
 def valid_rows(rows: DataFrame, table: Table, *also: Column | str) -> DataFrame:
     """The feed rows for ``table`` that break no column rule, typed."""
-    return table_rows(validate(rows_for(rows, table), table).where("faults = ''"), table, *also)
+    # A plain filter would be pushed below the conversions, and repeat each of them for every rule.
+    row_if_valid = F.when(F.col("faults") == "", F.array(F.struct(*map(value_of, table.fields), *also)))
+    return validate(rows_for(rows, table), table).select(F.inline(row_if_valid))
 
 
 def quarantine_rows(rejected: DataFrame, feed: Feed, reason: Column) -> DataFrame:

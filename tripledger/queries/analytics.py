@@ -13,42 +13,71 @@ from tripledger.sources.files import open_folder
 
 
 def duplicate_client_groups(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Link the accounts of one person, and show the spend they would have together."""
+    """Link the accounts of one person, and show the spend they would have together.
+
+    A person with several accounts may miss a tier that they have earned. Every client is listed with
+    their group, which is named after its lowest id.
+    """
     return groups.duplicate_client_groups(open_folder(spark, data_dir), as_of)
 
 
 def provider_substitution_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group, per kind, the providers between which consolidation could pass bookings."""
+    """Group, per kind, the providers between which consolidation could pass bookings.
+
+    Sellers of a kind are connected by sharing a trip, directly or through others. Every seller is
+    listed with its group's lowest id and size.
+    """
     return groups.provider_substitution_groups(open_folder(spark, data_dir))
 
 
 def provider_bundles(spark: SparkSession, data_dir: str, min_trips: int = 5) -> DataFrame:
-    """List the pairs and triples of providers that are often booked on one trip."""
+    """List the pairs and triples of providers that are often booked on one trip.
+
+    They are candidates for package deals. The counts are exact, and ``provider_3`` is null for a pair.
+    """
     return bundles.provider_bundles(open_folder(spark, data_dir), min_trips)
 
 
 def match_address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every address as typed to the place it means."""
+    """Map every address as typed to the place it means.
+
+    Joining a listing to this table groups it by place despite differences in case, accents, typing
+    slips and added notes.
+    """
     return addresses.match_address_variants(open_folder(spark, data_dir))
 
 
 def approx_clients_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each provider's number of different clients."""
+    """Estimate each provider's number of different clients.
+
+    The booking counts are exact; the client counts are typically within one percent.
+    """
     return estimates.clients_per_provider(open_folder(spark, data_dir))
 
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each month's clients, and estimate months, years and the total from those."""
+    """Store a sketch of each month's clients, and estimate months, years and the total from those.
+
+    Distinct counts cannot be added up, but their sketches can be merged. A ``period`` reads '2023-05',
+    '2023' or 'all'.
+    """
     warehouse, table = private_warehouse(spark, data_dir), "monthly_client_sketches"
     warehouse.run(lambda db: Changes().replace(table, estimates.monthly_client_sketches(db)))
     return estimates.active_clients(warehouse.snapshot()[table])
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how yearly spend is distributed over clients, to put the tier thresholds in context."""
+    """Estimate how yearly spend is distributed over clients, to put the tier thresholds in context.
+
+    Each year has six rows, from the 25th to the 99th percentile of the clients who booked in it.
+    """
     return estimates.spend_quantiles(open_folder(spark, data_dir))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Find the most travelled routes without grouping by every pair of addresses."""
+    """Find the most travelled routes without grouping by every pair of addresses.
+
+    A route is a departure and a return address exactly as typed. It is listed if it has ``min_share``
+    of all transports.
+    """
     return estimates.frequent_routes(open_folder(spark, data_dir)["transport_bookings"], min_share)

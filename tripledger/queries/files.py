@@ -18,7 +18,11 @@ def load_table(spark: SparkSession, data_dir: str, table: str = "bookings", file
 
 
 def load_table_files(spark: SparkSession, data_dir: str, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """Export the eight tables in each format, read them back, and profile every column of each copy."""
+    """Export the eight tables in each format, read them back, and profile every column of each copy.
+
+    The figures are rows, nulls, distinct values and characters. Equal figures in all formats show that
+    an export can be handed over without loss.
+    """
     source, folder = open_folder(spark, data_dir), new_folder(spark, "export")
     in_parallel(spark, lambda file_format: export_tables(source, folder, file_format), formats)
     copies = {file_format: open_folder(spark, folder, file_format) for file_format in formats}

@@ -33,14 +33,24 @@ MONTHLY_CUTS = (date(2023, 11, 1), date(2023, 12, 1))
 
 
 def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty warehouse from the stored rows, with cashback and consolidation, and report per client."""
+    """Fill an empty warehouse from the stored rows, with cashback and consolidation, and report per client.
+
+    This is the first load of a new installation. Every client gets a row with their closing wallet, the
+    bookings and detail rows that got in, the detail rows refused, the bookings that changed hands and
+    the providers they end up using.
+    """
     warehouse = empty_warehouse(spark)
     build.build_database(warehouse, open_folder(spark, data_dir))
     return build.build_report(warehouse.snapshot())
 
 
 def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all three insert feeds, parents first, and account for each table's rows."""
+    """Load all three insert feeds, parents first, and account for each table's rows.
+
+    Use this for a periodic delivery, in which a child may have been sent ahead of its parent. The
+    result reconciles each table: rows before, accepted, rejected, after and changed, and a control
+    total of wallets or prices.
+    """
     warehouse = private_warehouse(spark, data_dir)
     before = warehouse.snapshot()
     load = warehouse.run(partial(loads.load_feeds, feeds=open_folder(spark, data_dir)), f"load {data_dir}")
@@ -48,34 +58,58 @@ def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_insert_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all three insert feeds in arrival order and show what each row did."""
+    """Apply all three insert feeds in arrival order and show what each row did.
+
+    Use this to reproduce what live entry would have done: a row whose parent arrives later is refused.
+    Every feed row is listed. An accepted booking shows the wallet it left behind, an accepted detail
+    row the provider.
+    """
     job = partial(loads.replay_log, feeds=open_folder(spark, data_dir))
     return accounts.row_effects(private_warehouse(spark, data_dir).run(job, f"replay {data_dir}"))
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the master feed's plans, clients, providers and trips together, and show each row's outcome."""
+    """Append the master feed's plans, clients, providers and trips together, and show each row's outcome.
+
+    The four tables change in one commit, so a new trip may belong to a client of the same delivery.
+    """
     job = partial(loads.load_feeds, feeds={"master_feed": open_folder(spark, data_dir)["master_feed"]})
     return accounts.row_outcomes(private_warehouse(spark, data_dir).run(job, f"master rows {data_dir}"))
 
 
 def ingest_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the master feed's clients and show each row's outcome and stored values."""
+    """Load the master feed's clients and show each row's outcome and stored values.
+
+    A client is refused as 'invalid', for an 'unknown_tier' or as a 'duplicate' id, in that order of
+    precedence. Refused rows show only their id; their raw text is in the quarantine.
+    """
     return _outcomes_and_values(_load_one_table(spark, data_dir, CLIENTS), CLIENTS)
 
 
 def ingest_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the master feed's providers and show each row's outcome and stored values."""
+    """Load the master feed's providers and show each row's outcome and stored values.
+
+    A provider is refused as 'invalid' or as a 'duplicate' id. Two providers may have the same name.
+    """
     return _outcomes_and_values(_load_one_table(spark, data_dir, PROVIDERS), PROVIDERS)
 
 
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the master feed's trips and show each row's outcome."""
+    """Load the master feed's trips and show each row's outcome.
+
+    A trip is refused as 'invalid', for an 'unknown_client' or as a 'duplicate' id. It need not name a
+    client.
+    """
     return _outcomes_and_values(_load_one_table(spark, data_dir, TRIPS), TRIPS)
 
 
 def ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the booking feed and show each row's outcome, its cashback and the closing wallet."""
+    """Load the booking feed and show each row's outcome, its cashback and the closing wallet.
+
+    A booking is refused as 'invalid', for an 'unknown_provider', for having 'no_owner' to pay, or as a
+    'duplicate' id. Only accepted rows have a client, a cashback and a wallet, which is the balance
+    after the whole load.
+    """
     warehouse = private_warehouse(spark, data_dir)
     job = partial(loads.ingest_bookings, feed_rows=open_folder(spark, data_dir)["booking_feed"])
     screening = warehouse.run(job, f"bookings {data_dir}").screenings[BOOKINGS]
@@ -84,29 +118,50 @@ def ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the detail feed and show each row's outcome and the move it caused."""
+    """Load the detail feed and show each row's outcome and the move it caused.
+
+    A row is refused as 'invalid', for 'no_booking' or 'no_provider', or because the provider is
+    'not_capable' of its kind. An accepted row shows its booking's provider on both sides of it; the two
+    are equal if nothing moved.
+    """
     job = partial(loads.ingest_details, feed_rows=open_folder(spark, data_dir)["detail_feed"])
     screening = private_warehouse(spark, data_dir).run(job, f"details {data_dir}").screenings[HOTELS]
     return screening.rows.select("seq", "kind", "booking_id", "outcome", "provider_before", "provider_after")
 
 
 def ingest_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the hotel rows and show the accepted ones with their provider."""
+    """Load only the hotel rows and show the accepted ones with their provider.
+
+    For when hotels are delivered on their own. The provider is the one that the row left its booking
+    with.
+    """
     return _accepted_details(_load_one_table(spark, data_dir, HOTELS), HOTELS)
 
 
 def ingest_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the activity rows and show the accepted ones with their provider."""
+    """Load only the activity rows and show the accepted ones with their provider.
+
+    For when activities are delivered on their own. The provider is the one that the row left its
+    booking with.
+    """
     return _accepted_details(_load_one_table(spark, data_dir, ACTIVITIES), ACTIVITIES)
 
 
 def ingest_transports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the transport rows and show the accepted ones with their provider."""
+    """Load only the transport rows and show the accepted ones with their provider.
+
+    For when transports are delivered on their own. The provider is the one that the row left its
+    booking with.
+    """
     return _accepted_details(_load_one_table(spark, data_dir, TRANSPORTS), TRANSPORTS)
 
 
 def retry_rejected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bookings, then their late parents, then retry the quarantine; show both outcomes."""
+    """Load bookings, then their late parents, then retry the quarantine; show both outcomes.
+
+    Bookings often overtake their trip or provider, and this recovers them without asking the sender
+    again. Only retried rows are listed, with client and cashback if they got in this time.
+    """
     feeds, warehouse = open_folder(spark, data_dir), private_warehouse(spark, data_dir)
     for name in ("booking_feed", "master_feed"):
         warehouse.run(partial(loads.load_feeds, feeds={name: feeds[name]}), name)
@@ -120,7 +175,11 @@ def retry_rejected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_revenue_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise revenue per provider and year, then merge the booking feed into that summary."""
+    """Summarise revenue per provider and year, then merge the booking feed into that summary.
+
+    The merge reads only the new bookings, however far back they are dated. Every group of the summary
+    is listed with its priced bookings, its revenue and an ``action``: 'inserted', 'updated' or 'kept'.
+    """
     warehouse = private_warehouse(spark, data_dir)
     feed_rows = open_folder(spark, data_dir)["booking_feed"]
     warehouse.run(revenue.summarise_revenue)
@@ -129,7 +188,12 @@ def merge_revenue_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_booking_loads(spark: SparkSession, data_dir: str, cuts: Sequence[date] = MONTHLY_CUTS) -> DataFrame:
-    """Rehearse recovery: load bookings in batches, with a stop in the second and a repeat of the first."""
+    """Rehearse recovery: load bookings in batches, with a stop in the second and a repeat of the first.
+
+    The batches are split at ``cuts`` by time of arrival. Each gets a row with what it accepted and
+    rejected and how bookings and wallets stood after it. These are the figures that an undisturbed run
+    gives.
+    """
     parts = cut_by_arrival(open_folder(spark, data_dir)["booking_feed"], cuts)
     batches = {f"batch {number}": rows for number, rows in enumerate(parts, start=1)}
     first_batch = {"batch 1": batches["batch 1"]}

@@ -16,43 +16,69 @@ from tripledger.sources.files import open_folder
 
 
 def booking_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price the cashback of every stored booking at the rate its owner has now."""
+    """Price the cashback of every stored booking at the rate its owner has now.
+
+    Bookings that lead to no client with a plan are left out. The amounts are before the wallet cap.
+    """
     db = open_folder(spark, data_dir)
     return loyalty.booking_cashback(db, db["bookings"]).select("booking_id", "client_id", "cashback_pct", "cashback")
 
 
 def accrue_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit all stored bookings on top of the stored wallets."""
+    """Credit all stored bookings on top of the stored wallets.
+
+    Every client gets a row with the number of bookings credited and the wallet before and after. The
+    wallet stops at the cap, and is null if the opening balance or any credit is unknown.
+    """
     db = open_folder(spark, data_dir)
-    wallets = loyalty.accrue_wallets(db["travellers"], loyalty.booking_cashback(db, db["bookings"]))
-    return wallets.select("client_id", "n_credited", "opening_wallet", "wallet")
+    return loyalty.accrue_wallets(db, db["bookings"]).select("client_id", "n_credited", "opening_wallet", "wallet")
 
 
 def wallet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit the stored bookings in id order and show the balance after each."""
+    """Credit the stored bookings in id order and show the balance after each.
+
+    This is the statement that explains a wallet to its owner. ``capped`` marks the credits that did not
+    fit in full.
+    """
     return loyalty.stored_ledger(open_folder(spark, data_dir))
 
 
 def cashback_lost_to_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each tier's earned cashback into what wallets can hold and what the cap cuts off."""
+    """Split each tier's earned cashback into what wallets can hold and what the cap cuts off.
+
+    This measures what the cap costs clients. Every plan gets a row; clients whose balance is unknown
+    are only counted.
+    """
     return loyalty.cashback_lost_to_cap(open_folder(spark, data_dir))
 
 
 def cashback_at_insert_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price incoming bookings' cashback while the update feed changes tiers between them."""
+    """Price incoming bookings' cashback while the update feed changes tiers between them.
+
+    A booking earns at the tier in force when it arrives. Each valid booking with a client shows that
+    tier and the ``change_seq`` that set it, which is null while the stored tier still holds.
+    """
     db = open_folder(spark, data_dir)
     return loyalty.cashback_at_insert_tier(db, db["booking_feed"], db["update_feed"])
 
 
 def refresh_tiers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give every client the tier that this year's spend earns, and show the change."""
+    """Give every client the tier that this year's spend earns, and show the change.
+
+    Spend counts from 1 January of the year of ``as_of``, with no end. Tiers can fall as well as rise,
+    and a client without bookings drops to the lowest.
+    """
     warehouse = private_warehouse(spark, data_dir)
     warehouse.run(lambda db: jobs.refresh_tiers(db, as_of))
     return warehouse.snapshot()[jobs.LAST_TIER_REFRESH]
 
 
 def ingest_across_tier_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Load the bookings received before ``as_of`` and then the rest, refreshing tiers after each."""
+    """Load the bookings received before ``as_of`` and then the rest, refreshing tiers after each.
+
+    The second load pays at the refreshed tiers, while the first is never repriced. Every client gets a
+    row with their bookings of each load, their tier after each refresh and their closing wallet.
+    """
     warehouse = private_warehouse(spark, data_dir)
     first, second = cut_by_arrival(open_folder(spark, data_dir)["booking_feed"], [as_of])
     loads = jobs.run_loyalty_cycle(warehouse, {"first": first, "second": second}, as_of)
@@ -75,19 +101,31 @@ def ingest_across_tier_refresh(spark: SparkSession, data_dir: str, as_of: date =
 
 
 def client_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the update feed's tier changes into a stored history of validity periods."""
+    """Turn the update feed's tier changes into a stored history of validity periods.
+
+    The clients table keeps only the latest tier. Here version 1 is the stored one, every real change
+    opens the next, and the last is marked ``is_current``.
+    """
     warehouse = private_warehouse(spark, data_dir)
     warehouse.run(lambda db: jobs.write_tier_history(db, open_folder(spark, data_dir)["update_feed"]))
     return warehouse.snapshot()[jobs.TIER_HISTORY]
 
 
 def tier_migration_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clients by the tiers they earn in two consecutive years."""
+    """Count the clients by the tiers they earn in two consecutive years.
+
+    This shows how many clients the programme lifts or loses. Tiers are taken from spend alone, and each
+    year with bookings accounts for all clients.
+    """
     return tiers.tier_migration_by_year(open_folder(spark, data_dir))
 
 
 def backfill_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun the loyalty programme month by month over all bookings and store that history."""
+    """Rerun the loyalty programme month by month over all bookings and store that history.
+
+    It answers what clients would hold had tiers been refreshed on the first of every month, starting
+    from empty wallets. There is a row for each month in which a client booked.
+    """
     warehouse = private_warehouse(spark, data_dir)
     warehouse.run(jobs.backfill_loyalty)
     return warehouse.snapshot()[jobs.MONTHLY_LOYALTY]

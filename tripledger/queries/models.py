@@ -13,35 +13,61 @@ HELD_OUT_FROM = date(2023, 1, 1)
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """Estimate the prices that are missing, and the held-out ones to show how good the estimates are."""
+    """Estimate the prices that are missing, and the held-out ones to show how good the estimates are.
+
+    An unpriced booking is absent from revenue and makes a wallet unknown. ``role`` is 'missing' or
+    'test'.
+    """
     return prices.estimate_missing_prices(open_folder(spark, data_dir), held_out_from)
 
 
 def flag_unusual_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every booking by how implausible its price or head count is, and flag the worst."""
+    """Score every booking by how implausible its price or head count is, and flag the worst.
+
+    One mistyped price can fill a wallet or earn a tier. Flagged bookings get a ``reason`` for whoever
+    looks into them.
+    """
     return prices.flag_unusual_bookings(open_folder(spark, data_dir))
 
 
 def infer_booking_kind(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """Name the likely kind of bookings without detail rows, and of held-out ones for comparison."""
+    """Name the likely kind of bookings without detail rows, and of held-out ones for comparison.
+
+    This lets reports by kind cover such bookings too. ``actual_kind`` is known only for the held-out
+    ones.
+    """
     return kinds.infer_booking_kind(open_folder(spark, data_dir), held_out_from)
 
 
 def predict_year_end_tier(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    """Give each client's chance at mid-year of earning more than the lowest tier by December."""
+    """Give each client's chance at mid-year of earning more than the lowest tier by December.
+
+    It finds the clients for whom an offer could make the difference. ``reached`` is what then really
+    happened.
+    """
     return tiers.predict_year_end_tier(open_folder(spark, data_dir), year)
 
 
 def segment_clients(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
-    """Cluster the clients by how much they travel, book and spend."""
+    """Cluster the clients by how much they travel, book and spend.
+
+    Segments are numbered from the lowest spend up. Clients without bookings belong to none.
+    """
     return segments.segment_clients(open_folder(spark, data_dir), n_segments)
 
 
 def recommend_providers(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """Suggest five new providers to each client."""
+    """Suggest five new providers to each client.
+
+    Suggestions follow where the client and others have travelled; ``position`` 1 is the best.
+    """
     return recommendations.recommend_providers(open_folder(spark, data_dir), held_out_from)
 
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """Forecast nine months of each provider's revenue, next to what was actually booked."""
+    """Forecast nine months of each provider's revenue, next to what was actually booked.
+
+    The months start at ``held_out_from``, and the providers are those that were booked in the year
+    before.
+    """
     return forecast.forecast_monthly_revenue(open_folder(spark, data_dir), held_out_from)

@@ -10,7 +10,11 @@ from tripledger.sources.files import open_folder
 
 
 def provider_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the provider of each stored booking sells."""
+    """Show what the provider of each stored booking sells.
+
+    Every booking is listed once. ``provider_found`` tells a missing provider from one whose services
+    are unknown.
+    """
     db = open_folder(spark, data_dir)
     return providers.provider_services(db, db["bookings"].select("booking_id", "provider_id"))
 
@@ -21,18 +25,31 @@ def first_providers(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
 
 
 def consolidate_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Treat every detail feed row as a request to consolidate, and show where each booking ends."""
+    """Treat every detail feed row as a request to consolidate, and show where each booking ends.
+
+    Unlike a load, this neither validates the rows nor tests the present provider. Every booking is
+    listed with its first and last provider and ``n_moves``; moves can cancel out.
+    """
     db = open_folder(spark, data_dir)
     bookings = providers.before_and_after(db["bookings"], providers.consolidate_providers(db, db["detail_feed"]))
     return bookings.select("booking_id", "old_provider_id", "new_provider_id", "n_moves")
 
 
 def consolidation_revenue_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what loading the detail feed would take from or give to each provider."""
+    """Preview what loading the detail feed would take from or give to each provider.
+
+    Each provider with bookings is listed with its bookings, trips and revenue before and after. Moves
+    only redistribute, so the totals stay the same.
+    """
     db = open_folder(spark, data_dir)
     return providers.revenue_shift(db["bookings"], judge_details(db, db["detail_feed"]))
 
 
 def minimum_provider_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick a smallest team of each trip's providers that sells everything the trip needs."""
+    """Pick a smallest team of each trip's providers that sells everything the trip needs.
+
+    Consolidation is greedy, and this is the best it could reach. Each trip with detail rows shows the
+    kinds ``needed``, its providers now, and the size and ids of the team, which are null if there is
+    none.
+    """
     return providers.minimum_provider_cover(open_folder(spark, data_dir))

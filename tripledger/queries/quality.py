@@ -12,60 +12,103 @@ from tripledger.sources.files import open_folder
 
 
 def coerce_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the booking feed's text and name what fails; such rows are also quarantined raw."""
+    """Type the booking feed's text and name what fails; such rows are also quarantined raw.
+
+    Every row is kept. A date or number that cannot be read or does not fit becomes null, and ``failed``
+    lists those columns. Ranges, keys and parents are not looked at.
+    """
     typed, failures = validation.coerce_rows(open_folder(spark, data_dir)["booking_feed"], BOOKINGS)
     empty_warehouse(spark).run(lambda _: Changes().append(quarantine_of(BOOKING_FEED), failures))
     return typed
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report required values that incoming rows leave null or empty."""
+    """Report required values that incoming rows leave null or empty.
+
+    One row per missing value, by target table and column. ``was_empty`` tells a blank field from an
+    absent one.
+    """
     return checks.check_required(open_folder(spark, data_dir))
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report incoming tier names and service codes that are not on their lists."""
+    """Report incoming tier names and service codes that are not on their lists.
+
+    One row per offending plan or provider, with the text as it was sent. Spelling must match to the
+    letter.
+    """
     return checks.check_domains(open_folder(spark, data_dir)).select("seq", "table_name", "column_name", "raw_value")
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report incoming fees, rates, wallets, prices and head counts that are out of range."""
+    """Report incoming fees, rates, wallets, prices and head counts that are out of range.
+
+    One row per offending number. It is judged, and shown, as its column would store it after rounding.
+    """
     return checks.check_ranges(open_folder(spark, data_dir))
 
 
 def check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report incoming values that do not fit their column."""
+    """Report incoming values that do not fit their column.
+
+    One row per text that is too long or number that is too large, with the length of what was sent.
+    """
     return checks.check_widths(open_folder(spark, data_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report incoming rows whose key is missing or taken."""
+    """Report incoming rows whose key is missing or taken.
+
+    The ``reason`` is 'null_key', 'stored', or 'repeated' together with the ``first_seq`` that brought
+    the key. A row with other faults could never be loaded, so it neither takes a key nor conflicts with
+    one.
+    """
     db = open_folder(spark, data_dir)
     return checks.check_primary_keys(db, feeds=db)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report incoming rows that point to a parent which is not stored."""
+    """Report incoming rows that point to a parent which is not stored.
+
+    One row per dangling value. Parents that are still in a feed do not count, so this shows what
+    depends on them.
+    """
     db = open_folder(spark, data_dir)
     return checks.check_foreign_keys(db, feeds=db)
 
 
 def check_booking_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report incoming bookings for which there is no wallet or rate to credit."""
+    """Report incoming bookings for which there is no wallet or rate to credit.
+
+    The ``reason`` is the first missing link on the way to a cashback rate: 'no_trip', 'no_client' or
+    'no_plan'.
+    """
     db = open_folder(spark, data_dir)
     return checks.check_booking_owner(db, db["booking_feed"])
 
 
 def check_provider_capability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report stored detail rows of a kind that their provider does not sell."""
+    """Report stored detail rows of a kind that their provider does not sell.
+
+    Later moves and corrections can undo what was true at load time. Rows are counted per kind and
+    booking, with the ``reason`` 'no_booking', 'no_provider' or 'not_capable'.
+    """
     return audits.check_provider_capability(open_folder(spark, data_dir))
 
 
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored rows that break each declared rule of the eight tables."""
+    """Count the stored rows that break each declared rule of the eight tables.
+
+    Run it on tables that were adopted or restored without a load. Every rule gets a row, with 0 if it
+    holds.
+    """
     return audits.audit_tables(open_folder(spark, data_dir))
 
 
 def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each day's incoming rows per table by the sorts of rule they break."""
+    """Score each day's incoming rows per table by the sorts of rule they break.
+
+    This is the view for spotting a sender that has started to go wrong. A row may count under several
+    sorts of fault; ``n_valid`` counts those with none.
+    """
     return checks.quality_scorecard(open_folder(spark, data_dir))

@@ -11,57 +11,95 @@ from tripledger.sources.files import open_folder
 
 
 def clients_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clients of each subscription tier."""
+    """Count the clients of each subscription tier.
+
+    Clients without a tier make a row of their own, whose count is 0.
+    """
     return reports.clients_per_tier(open_folder(spark, data_dir))
 
 
 def clients_with_all_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clients who have bought all three kinds of service."""
+    """List the clients who have bought all three kinds of service.
+
+    The activity, the hotel and the transport may belong to different trips. The rows are those of the
+    clients table.
+    """
     return reports.clients_with_all_kinds(open_folder(spark, data_dir))
 
 
 def clients_with_every_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of all activity bookings each client owns, and whether that is all of them."""
+    """Show how many of all activity bookings each client owns, and whether that is all of them.
+
+    Every client's row is extended by ``n_owned``, ``n_required`` and ``qualifies``.
+    """
     return reports.clients_with_every_activity(open_folder(spark, data_dir))
 
 
 def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the prices of each booking year."""
+    """Total the prices of each booking year.
+
+    Revenue belongs to the year in which a booking was made, whenever the service takes place.
+    """
     return reports.revenue_by_year(open_folder(spark, data_dir))
 
 
 def provider_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each provider's priced bookings and revenue."""
+    """Total each provider's priced bookings and revenue.
+
+    Providers that were never booked are absent, and bookings without a provider share one row.
+    """
     return reports.provider_revenue(open_folder(spark, data_dir))
 
 
 def revenue_by_kind_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each year's revenue down by the combination of kinds that its bookings have."""
+    """Break each year's revenue down by the combination of kinds that its bookings have.
+
+    A booking of several kinds falls under one combination, such as 'HT', so the parts add up to the
+    year's revenue. Bookings that still lack details fall under 'none'.
+    """
     return reports.revenue_by_kind_mix(open_folder(spark, data_dir))
 
 
 def top_wallet_clients(spark: SparkSession, data_dir: str, tier: str = "ELITE") -> DataFrame:
-    """List the clients who share the fullest wallet of their tier."""
+    """List the clients who share the fullest wallet of their tier.
+
+    Wallets are capped, so many clients can tie; all of them are listed.
+    """
     return reports.top_wallet_clients(open_folder(spark, data_dir), tier)
 
 
 def activity_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List when and where each activity takes place, and for whom."""
+    """List when and where each activity takes place, and for whom.
+
+    Activities whose booking is on no stored trip are left out. The name is null for a trip without a
+    client.
+    """
     return reports.activity_listing(open_folder(spark, data_dir))
 
 
 def client_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the clients by what they have ever spent."""
+    """Number the clients by what they have ever spent.
+
+    Only clients with bookings appear. Those whose total is unknown come first, and equal totals go by
+    client id.
+    """
     return reports.client_spend_ranking(open_folder(spark, data_dir))
 
 
 def client_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each client's trips, bookings, detail rows and providers."""
+    """Count each client's trips, bookings, detail rows and providers.
+
+    This is the overview for support staff. Every client is listed, with their wallet.
+    """
     return reports.client_portfolios(open_folder(spark, data_dir))
 
 
 def trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out every trip day by day, with the names of its client and providers."""
+    """Lay out every trip day by day, with the names of its client and providers.
+
+    Each activity, hotel stay and transport is one line, and ``position`` numbers the lines of a trip by
+    date.
+    """
     return reports.trip_itineraries(open_folder(spark, data_dir))
 
 
@@ -77,5 +115,9 @@ def client_status(spark: SparkSession, data_dir: str, client_id: int | None = No
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the eight standard reports and return their row counts and control totals."""
+    """Write the eight standard reports and return their row counts and control totals.
+
+    The reports come from one state of the tables and appear together, so their totals can be checked
+    against each other.
+    """
     return publishing.publish_reports(open_folder(spark, data_dir), empty_warehouse(spark))

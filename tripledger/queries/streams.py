@@ -42,11 +42,15 @@ class Backlog(NamedTuple):
 
 
 def stream_bookings(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream the booking feed in, and show what each client added and their closing wallet."""
-    source = open_folder(spark, data_dir)
-    backlog = _in_order(BOOKING_FEED, source["booking_feed"], "seq", n_batches)
-    db = _catch_up(private_warehouse(spark, data_dir), loads.stream_bookings, n_batches, backlog)
-    added = client_spend(db["bookings"].join(source["bookings"], "booking_id", "left_anti"), db["trips"])
+    """Stream the booking feed in, and show what each client added and their closing wallet.
+
+    Wallets stay current between batch loads, and end as ``ingest_bookings`` would leave them.
+    """
+    warehouse = private_warehouse(spark, data_dir)
+    opening = warehouse.manifest().version
+    backlog = _in_order(BOOKING_FEED, open_folder(spark, data_dir)["booking_feed"], "seq", n_batches)
+    db = _catch_up(warehouse, loads.stream_bookings, n_batches, backlog)
+    added = client_spend(warehouse.added_since(opening)["bookings"], db["trips"])
     return (
         db["travellers"]
         .join(added, "client_id", "left")
@@ -55,14 +59,17 @@ def stream_bookings(spark: SparkSession, data_dir: str, n_batches: int = N_BATCH
 
 
 def stream_details(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream the detail feed in, and show each booking's last provider and its rows' verdicts."""
-    source = open_folder(spark, data_dir)
-    backlog = _in_order(DETAIL_FEED, source["detail_feed"], "seq", n_batches)
-    db = _catch_up(private_warehouse(spark, data_dir), loads.stream_details, n_batches, backlog)
-    # A booking's accepted rows are the detail rows that it has now, less those it had before.
+    """Stream the detail feed in, and show each booking's last provider and its rows' verdicts.
+
+    Every booking is listed with its accepted and rejected rows. Providers end as ``ingest_details``
+    would leave them.
+    """
+    warehouse = private_warehouse(spark, data_dir)
+    opening = warehouse.manifest().version
+    backlog = _in_order(DETAIL_FEED, open_folder(spark, data_dir)["detail_feed"], "seq", n_batches)
+    db = _catch_up(warehouse, loads.stream_details, n_batches, backlog)
     marks = [
-        detail_rows(db).select("booking_id", *constants(n_accepted=1)),
-        detail_rows(source).select("booking_id", *constants(n_accepted=-1)),
+        detail_rows(warehouse.added_since(opening)).select("booking_id", *constants(n_accepted=1)),
         db[quarantine_of(DETAIL_FEED)].select("booking_id", *constants(n_rejected=1)),
     ]
     counts = union_all(marks).groupBy("booking_id").agg(*(F.sum(n).alias(n) for n in ("n_accepted", "n_rejected")))
@@ -71,13 +78,21 @@ def stream_details(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHE
 
 
 def stream_insert_log(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream all three insert feeds in as one log, and show what each client has in the end."""
+    """Stream all three insert feeds in as one log, and show what each client has in the end.
+
+    The tables end as ``replay_insert_log`` would leave them, and the result is their
+    ``client_portfolios``.
+    """
     backlog = _in_order(loads.INSERT_LOG, loads.insert_log(open_folder(spark, data_dir)), "seq", n_batches)
     return client_portfolios(_catch_up(private_warehouse(spark, data_dir), loads.stream_insert_log, n_batches, backlog))
 
 
 def stream_client_updates(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream the update feed in out of order, and show each client's values and who set them."""
+    """Stream the update feed in out of order, and show each client's values and who set them.
+
+    Each cell remembers the ``seq`` that set it, so a late or repeated update cannot overwrite a newer
+    one.
+    """
     backlog = Backlog(UPDATE_FEED, open_folder(spark, data_dir)["update_feed"], shuffled_parts("seq", n_batches))
     db = _catch_up(private_warehouse(spark, data_dir), loads.stream_client_updates, n_batches, backlog)
     return client_status(db).join(db[CLIENT_VERSIONS], "client_id", "left")
@@ -86,20 +101,32 @@ def stream_client_updates(spark: SparkSession, data_dir: str, n_batches: int = N
 def stream_tier_crossings(
     spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES, as_of: date = AS_OF
 ) -> DataFrame:
-    """Stream the booking feed in, and list the bookings with which a client earned a higher tier."""
+    """Stream the booking feed in, and list the bookings with which a client earned a higher tier.
+
+    A client can be told at once instead of at the next refresh. There is at most one signal per client
+    and tier, with the spend that it was reached at.
+    """
     backlog = _in_order(BOOKING_FEED, open_folder(spark, data_dir)["booking_feed"], "seq", n_batches)
     start = partial(crossings.stream_tier_crossings, as_of=as_of)
     return _catch_up(private_warehouse(spark, data_dir), start, n_batches, backlog)[crossings.TIER_SIGNALS]
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream the booking feed into revenue totals per booking day and provider."""
+    """Stream the booking feed into revenue totals per booking day and provider.
+
+    This is a live figure that needs no stored table. A booking id counts once, and a late booking still
+    counts on the day it was made.
+    """
     backlog = _in_order(BOOKING_FEED, open_folder(spark, data_dir)["booking_feed"], "seq", n_batches)
     return _catch_up(empty_warehouse(spark), revenue.stream_daily_revenue, n_batches, backlog)[revenue.DAILY_REVENUE]
 
 
 def stream_bookings_awaiting_details(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream the booking and detail feeds side by side, and tell which bookings got details in time."""
+    """Stream the booking and detail feeds side by side, and tell which bookings got details in time.
+
+    A booking row is ``overdue`` if no detail row for its id arrives in the 48 hours from its own
+    arrival, so that staff can chase it. The others show how many came and when the first did.
+    """
     source, warehouse = open_folder(spark, data_dir), empty_warehouse(spark)
     backlogs = [_in_order(feed, source[feed.name], "received_at", n_batches) for feed in (BOOKING_FEED, DETAIL_FEED)]
     _catch_up(warehouse, awaiting.stream_bookings_awaiting_details, n_batches, *backlogs)

@@ -20,7 +20,12 @@ _CSV_LAYOUT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"parquet": {}, "json": _TIME_FORMAT, "csv": _CSV_LAYOUT | _TIME_FORMAT}
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "json": _TIME_FORMAT,
+    # A CSV file with line breaks in its text cannot be split, so each is kept to what one task should read.
+    "csv": _CSV_LAYOUT | _TIME_FORMAT | {"maxRecordsPerFile": "500000"},
+}
 _READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},

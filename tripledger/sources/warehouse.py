@@ -127,6 +127,22 @@ class Warehouse:
                 return self.snapshot(version)
         raise KeyError(f"no commit has the label {label!r}")
 
+    def added_since(self, version: int) -> Database:
+        """The rows that each table holds now and did not hold in an earlier version.
+
+        Of a table that has only been appended to, just the new folders are read.
+        """
+        earlier, current = self.manifest(version).tables, self.manifest().tables
+
+        def added_rows(name: str) -> DataFrame:
+            now = current[name]
+            then = earlier.get(name, StoredTable(now.ddl, []))
+            if now.changed is then.changed is None and set(then.parts) <= set(now.parts):
+                return self._scan(now, *(part for part in now.parts if part not in then.parts))
+            return self._rows(now).exceptAll(self._rows(then))
+
+        return Database(self.spark, current, added_rows)
+
     def run(self, job: Callable[[Database], JobChanges], label: str | None = None, batch: int = 0) -> JobChanges | None:
         """Commit the changes that ``job`` derives from the current tables, and return them.
 
