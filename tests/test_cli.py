@@ -66,6 +66,35 @@ def test_updates_and_merges(spark, run, root, write_folder):
     assert run("unused-folders", root).count("/tables/travellers/") == 2
 
 
+def test_the_revenue_summary_follows_its_loads_and_queries_see_them(run, root, write_folder):
+    data = write_folder(booking_feed=feed(booking(3, 1, 1, price=50)))
+    total = "SELECT sum(revenue) FROM revenue_summary"
+    for _ in range(2):
+        assert "2019 kept 1 2023 updated 1" in run("merge-revenue", root, data)
+    assert "250.00" in run("sql", root, total)
+    run("summarise-revenue", root)
+    assert "250.00" in run("sql", root, total)
+    assert "2023 150.00" in run("query", "revenue_by_year", root)
+    assert "1 150.00 BASIC BASIC" in run("query", "refresh_tiers", root)
+    assert "last_tier_refresh" not in run("history", root)
+
+
+def test_history_tables_are_stored(spark, run, root, write_folder):
+    run("tier-history", root, write_folder(update_feed=feed({"column_name": "tier", "client_id": 1, "tier": "PLUS"})))
+    run("backfill-loyalty", root)
+    db = Warehouse(spark, root).snapshot()
+    assert tuples(db["client_tier_history"].where("client_id = 1"), "version", "tier") == [(1, "BASIC"), (2, "PLUS")]
+    assert tuples(db["monthly_loyalty"], "client_id", "wallet") == [(1, 2), (2, 2)]
+
+
+def test_the_last_waits_are_ended_by_a_command(spark, run, root, database, tmp_path):
+    rows = database(booking_feed=feed(booking(3, 1)))["booking_feed"]
+    Inbox(spark, tmp_path / "inboxes" / "booking_feed", BOOKING_FEED.ddl).deliver(rows)
+    run("stream", root, "awaiting-details", tmp_path / "inboxes")
+    run("end-waits", root)
+    assert tuples(Warehouse(spark, root).snapshot()["detail_verdicts"], "booking_id", "overdue") == [(3, True)]
+
+
 def test_a_script_with_its_own_table_names_runs_once(spark, run, root, tmp_path):
     script = tmp_path / "sales.sql"
     script.write_text("INSERT INTO Sales VALUES (3, '2023-02-01', 50, 1, 0, 2, NULL);\n")

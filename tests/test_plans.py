@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.comparison import physical_plan, tuples
-from tripledger import Changes, open_folder
+from tripledger import Changes, Warehouse, open_folder
 from tripledger.operators import reports, spend
 from tripledger.operators.lookups import look_up_owner, look_up_provider, tables_for
 from tripledger.settings import MAX_BROADCAST_ROWS
@@ -40,6 +40,19 @@ def test_a_small_batch_filters_a_changed_table_before_its_changes_are_merged_in(
     assert "BroadcastHashJoin" in next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
 
 
+def test_recent_bookings_are_read_without_the_partitions_of_earlier_years(spark, db, odd_dir, warehouse_of, tmp_path):
+    warehouse = warehouse_of(odd_dir, rewrite_bytes=0)
+    warehouse.compact(["bookings"])
+    cells = db["bookings"].selectExpr("booking_id", "9 AS adults").limit(9)
+    warehouse.run(lambda _: Changes().update("bookings", cells))
+    expected = tuples(warehouse.snapshot()["bookings"].where("year(booked_at) >= 2023"))
+    for reader in (warehouse, Warehouse(spark, tmp_path).adopt(warehouse.folder.path)):
+        recent = reader.bookings_since(2023)
+        assert re.search(r"PartitionFilters: \[[^]]*booked_year#\d+ >= 2023", physical_plan(recent))
+        assert tuples(recent) == expected
+    assert 0 < len(expected) < db["bookings"].count()
+
+
 def test_lookups_by_id_reach_the_scan(db):
     assert "EqualTo(trip_id,7)" in physical_plan(reports.trip_bookings(db, 7))
     assert "EqualTo(client_id,7)" in physical_plan(reports.client_status(db, 7))

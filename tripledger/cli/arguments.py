@@ -36,7 +36,7 @@ def build_parser() -> ArgumentParser:
 
 def _add_loading_jobs(add_job: Callable[[Callable], ArgumentParser]) -> None:
     add_job(commands.init).add_argument("--adopt", metavar="DATA", help="start from this folder's Parquet tables")
-    for command in (commands.build, commands.update, commands.upsert_clients):
+    for command in (commands.build, commands.update, commands.upsert_clients, commands.merge_revenue):
         _add_data_folder(add_job(command))
 
     load = add_job(commands.load)
@@ -55,10 +55,14 @@ def _add_loading_jobs(add_job: Callable[[Callable], ArgumentParser]) -> None:
     stream.add_argument("inboxes", help="the folder with a subfolder of deliveries for each feed that the job reads")
     stream.add_argument("--interval", help="keep running at this pace, such as '1 minute' (default: catch up and stop)")
     _add_as_of(stream)
+    add_job(commands.end_waits)
 
 
 def _add_periodic_jobs(add_job: Callable[[Callable], ArgumentParser]) -> None:
     _add_as_of(add_job(commands.refresh_tiers))
+    _add_data_folder(add_job(commands.tier_history))
+    add_job(commands.backfill_loyalty)
+    add_job(commands.summarise_revenue)
     add_job(commands.publish).add_argument("output", help="the warehouse folder for the reports")
     _add_data_folder(add_job(commands.export))
     add_job(commands.archive).add_argument("--before", type=datetime.fromisoformat, required=True, metavar="DATE")
@@ -81,7 +85,7 @@ def _add_queries(parser: ArgumentParser) -> None:
     queries = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
     for name, function in QUERIES.items():
         query = _add_subcommand(queries, name, function)
-        query.add_argument("data", help="the data folder")
+        query.add_argument("data", help="the data folder, or a warehouse if the query reads no feed")
         _, _, *parameters = inspect.signature(function, eval_str=True).parameters.values()
         for parameter in parameters:
             _add_parameter(query, parameter)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators.audits import audit_tables
-from tripledger.plans import accounts, amendments, imports, loads, loyalty, retention
+from tripledger.plans import accounts, amendments, imports, loads, loyalty, retention, revenue
 from tripledger.plans.build import build_database
 from tripledger.plans.publishing import publish_reports
 from tripledger.queries.catalog import QUERIES
@@ -18,7 +18,7 @@ from tripledger.sources.files import delivered_feeds, export_tables, open_folder
 from tripledger.sources.folders import Folder
 from tripledger.sources.scripts import read_script
 from tripledger.sources.warehouse import Manifest, Warehouse
-from tripledger.streaming.awaiting import stream_bookings_awaiting_details
+from tripledger.streaming.awaiting import close_waits, stream_bookings_awaiting_details
 from tripledger.streaming.crossings import stream_tier_crossings
 from tripledger.streaming.inbox import Inbox
 from tripledger.streaming.loads import (
@@ -93,6 +93,15 @@ def upsert_clients(spark: SparkSession, warehouse: str, data: str, file_format:
     _show_outcomes(_open(spark, warehouse).run(partial(amendments.upsert_clients, master_rows=rows)))
 
 
+def merge_revenue(spark: SparkSession, warehouse: str, data: str, file_format: str) -> None:
+    """Load a data folder's booking feed and add it to the revenue summary, which is made on first use."""
+    target, rows = _open(spark, warehouse), open_folder(spark, data, file_format)[BOOKING_FEED.name]
+    if revenue.REVENUE_SUMMARY not in target.snapshot():
+        target.run(revenue.summarise_revenue)
+    target.run(partial(revenue.ingest_and_merge_revenue, feed_rows=rows), f"bookings {Folder(spark, data).path}")
+    _show_counts(revenue.summary_with_actions(target.snapshot()), "year", "action")
+
+
 def stream(spark: SparkSession, warehouse: str, job: str, inboxes: str, interval: str | None, as_of: date) -> None:
     """Start or resume a streaming job."""
     start, feeds = STREAMS[job]
@@ -102,13 +111,34 @@ def stream(spark: SparkSession, warehouse: str, job: str, inboxes: str, interval
     start(_open(spark, warehouse), *sources, interval=interval).awaitTermination()
 
 
+def end_waits(spark: SparkSession, warehouse: str) -> None:
+    """Once its feeds have ended, judge the bookings that the awaiting-details stream still waits for."""
+    _open(spark, warehouse).run(close_waits)
+
+
 def refresh_tiers(spark: SparkSession, warehouse: str, as_of: date) -> None:
     """Reset every client's tier from their spend since 1 January."""
     target = _open(spark, warehouse)
-    target.run(partial(loyalty.refresh_tiers, as_of=as_of))
+    loyalty.run_tier_refresh(target, as_of)
     _show_counts(target.snapshot()[loyalty.LAST_TIER_REFRESH], "old_tier", "new_tier")
 
 
+def tier_history(spark: SparkSession, warehouse: str, data: str, file_format: str) -> None:
+    """Store the tier periods that a data folder's update feed leads to. Run it before 'update'."""
+    rows = open_folder(spark, data, file_format)[UPDATE_FEED.name]
+    _open(spark, warehouse).run(partial(loyalty.write_tier_history, update_rows=rows))
+
+
+def backfill_loyalty(spark: SparkSession, warehouse: str) -> None:
+    """Store each client's tier, cashback and wallet month by month over all bookings."""
+    _open(spark, warehouse).run(loyalty.backfill_loyalty)
+
+
+def summarise_revenue(spark: SparkSession, warehouse: str) -> None:
+    """Compute the revenue summary afresh, after other jobs have added or moved bookings."""
+    _open(spark, warehouse).run(revenue.summarise_revenue)
+
+
 def publish(spark: SparkSession, warehouse: str, output: str) -> None:
     """Write the eight standard reports from one state of the tables."""
     _show(publish_reports(_open(spark, warehouse).snapshot(), Warehouse(spark, output)).orderBy("report"))
@@ -178,7 +208,7 @@ def sql(
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None, output_format: str, **parameters) -> None:
-    """Run a report, check or model on a data folder, or rehearse a job on it without changing it."""
+    """Run a report, check or model on a data folder or warehouse, or rehearse a job without changing it."""
     _deliver(QUERIES[name](spark, data, **parameters), output, output_format)
 
 

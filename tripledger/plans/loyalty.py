@@ -13,7 +13,7 @@ from tripledger.database import Changes, Database
 from tripledger.operators.loyalty import monthly_loyalty
 from tripledger.operators.tiers import refreshed_tiers, tier_history
 from tripledger.plans.loads import Load, ingest_bookings
-from tripledger.schema import CLIENTS
+from tripledger.schema import BOOKINGS, CLIENTS
 from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 
@@ -32,6 +32,15 @@ def refresh_tiers(db: Database, as_of: date) -> Changes:
     return Changes.replacing({CLIENTS.name: clients.select(*CLIENTS.columns), LAST_TIER_REFRESH: explanation})
 
 
+def run_tier_refresh(warehouse: Warehouse, as_of: date, label: str | None = None) -> None:
+    """Commit ``refresh_tiers``, reading only the years of bookings that count."""
+
+    def refresh(db: Database) -> Changes:
+        return refresh_tiers(db.with_tables({BOOKINGS.name: warehouse.bookings_since(as_of.year)}), as_of)
+
+    warehouse.run(refresh, label)
+
+
 def run_loyalty_cycle(warehouse: Warehouse, deliveries: Mapping[str, DataFrame], as_of: date) -> dict[str, Load | None]:
     """Load each labelled delivery of bookings and refresh the tiers after it.
 
@@ -41,7 +50,7 @@ def run_loyalty_cycle(warehouse: Warehouse, deliveries: Mapping[str, DataFrame],
     loads = {}
     for label, rows in deliveries.items():
         loads[label] = warehouse.run(partial(ingest_bookings, feed_rows=rows), label)
-        warehouse.run(partial(refresh_tiers, as_of=as_of), refresh_label(label))
+        run_tier_refresh(warehouse, as_of, refresh_label(label))
     return loads
 
 

@@ -1,6 +1,7 @@
 """Every job and report as one call on a data folder: ``query(spark, data_dir) -> DataFrame``.
 
-A data folder holds ``<name>.parquet`` for the stored tables and the feeds. It is only read. A query
-that changes tables does so in a new warehouse of its own under ``spark.checkpoint.dir``, which
-makes it a full rehearsal of the job, and returns an account of what happened.
+A data folder holds ``<name>.parquet`` for the stored tables and the feeds, and is only read. Queries
+that need no feed also take a warehouse in its place. A query that changes tables does so in a new
+warehouse of its own under ``spark.checkpoint.dir``, which makes it a full rehearsal of the job, and
+returns an account of what happened.
 """

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.analytics import addresses, bundles, estimates, groups
 from tripledger.database import Changes
-from tripledger.queries.workspace import AS_OF, private_warehouse
-from tripledger.sources.files import open_folder
+from tripledger.queries.workspace import AS_OF, open_data, private_warehouse
 
 
 def duplicate_client_groups(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -18,7 +17,7 @@ def duplicate_client_groups(spark: SparkSession, data_dir: str, as_of: date = AS
     A person with several accounts may miss a tier that they have earned. Every client is listed with
     their group, which is named after its lowest id.
     """
-    return groups.duplicate_client_groups(open_folder(spark, data_dir), as_of)
+    return groups.duplicate_client_groups(open_data(spark, data_dir), as_of)
 
 
 def provider_substitution_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def provider_substitution_groups(spark: SparkSession, data_dir: str) -> DataFram
     Sellers of a kind are connected by sharing a trip, directly or through others. Every seller is
     listed with its group's lowest id and size.
     """
-    return groups.provider_substitution_groups(open_folder(spark, data_dir))
+    return groups.provider_substitution_groups(open_data(spark, data_dir))
 
 
 def provider_bundles(spark: SparkSession, data_dir: str, min_trips: int = 5) -> DataFrame:
@@ -35,7 +34,7 @@ def provider_bundles(spark: SparkSession, data_dir: str, min_trips: int = 5) ->
 
     They are candidates for package deals. The counts are exact, and ``provider_3`` is null for a pair.
     """
-    return bundles.provider_bundles(open_folder(spark, data_dir), min_trips)
+    return bundles.provider_bundles(open_data(spark, data_dir), min_trips)
 
 
 def match_address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def match_address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     Joining a listing to this table groups it by place despite differences in case, accents, typing
     slips and added notes.
     """
-    return addresses.match_address_variants(open_folder(spark, data_dir))
+    return addresses.match_address_variants(open_data(spark, data_dir))
 
 
 def approx_clients_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def approx_clients_per_provider(spark: SparkSession, data_dir: str) -> DataFrame
 
     The booking counts are exact; the client counts are typically within one percent.
     """
-    return estimates.clients_per_provider(open_folder(spark, data_dir))
+    return estimates.clients_per_provider(open_data(spark, data_dir))
 
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each year has six rows, from the 25th to the 99th percentile of the clients who booked in it.
     """
-    return estimates.spend_quantiles(open_folder(spark, data_dir))
+    return estimates.spend_quantiles(open_data(spark, data_dir))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
@@ -80,4 +79,4 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, min_share: float
     A route is a departure and a return address exactly as typed. It is listed if it has ``min_share``
     of all transports.
     """
-    return estimates.frequent_routes(open_folder(spark, data_dir)["transport_bookings"], min_share)
+    return estimates.frequent_routes(open_data(spark, data_dir)["transport_bookings"], min_share)

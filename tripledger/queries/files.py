@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators.profile import profile_columns
+from tripledger.queries.workspace import open_data
 from tripledger.session import in_parallel
 from tripledger.sources.files import FORMATS, export_tables, open_folder
 from tripledger.sources.scratch import new_folder
@@ -14,7 +15,7 @@ from tripledger.sources.scratch import new_folder
 
 def load_table(spark: SparkSession, data_dir: str, table: str = "bookings", file_format: str = "parquet") -> DataFrame:
     """Scan one table or feed under its declared schema."""
-    return open_folder(spark, data_dir, file_format)[table]
+    return open_data(spark, data_dir, file_format)[table]
 
 
 def load_table_files(spark: SparkSession, data_dir: str, formats: Sequence[str] = FORMATS) -> DataFrame:
@@ -23,7 +24,7 @@ def load_table_files(spark: SparkSession, data_dir: str, formats: Sequence[str]
     The figures are rows, nulls, distinct values and characters. Equal figures in all formats show that
     an export can be handed over without loss.
     """
-    source, folder = open_folder(spark, data_dir), new_folder(spark, "export")
+    source, folder = open_data(spark, data_dir), new_folder(spark, "export")
     in_parallel(spark, lambda file_format: export_tables(source, folder, file_format), formats)
     copies = {file_format: open_folder(spark, folder, file_format) for file_format in formats}
     return profile_columns(copies).withColumnRenamed("copy", "file_format")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripledger.operators.admission import Screening, is_accepted
 from tripledger.operators.validation import value_of
 from tripledger.plans import accounts, build, loads, revenue
-from tripledger.queries.workspace import cut_by_arrival, empty_warehouse, private_warehouse
+from tripledger.queries.workspace import cut_by_arrival, empty_warehouse, open_data, private_warehouse
 from tripledger.schema import (
     ACTIVITIES,
     BOOKING_FEED,
@@ -26,7 +26,6 @@ from tripledger.schema import (
     feed_of,
     quarantine_of,
 )
-from tripledger.sources.files import open_folder
 from tripledger.sources.warehouse import Warehouse
 
 MONTHLY_CUTS = (date(2023, 11, 1), date(2023, 12, 1))
@@ -40,7 +39,7 @@ def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
     the providers they end up using.
     """
     warehouse = empty_warehouse(spark)
-    build.build_database(warehouse, open_folder(spark, data_dir))
+    build.build_database(warehouse, open_data(spark, data_dir))
     return build.build_report(warehouse.snapshot())
 
 
@@ -53,7 +52,7 @@ def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = private_warehouse(spark, data_dir)
     before = warehouse.snapshot()
-    load = warehouse.run(partial(loads.load_feeds, feeds=open_folder(spark, data_dir)), f"load {data_dir}")
+    load = warehouse.run(partial(loads.load_feeds, feeds=open_data(spark, data_dir)), f"load {data_dir}")
     return accounts.load_summary(before, warehouse.snapshot(), load)
 
 
@@ -64,7 +63,7 @@ def replay_insert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     Every feed row is listed. An accepted booking shows the wallet it left behind, an accepted detail
     row the provider.
     """
-    job = partial(loads.replay_log, feeds=open_folder(spark, data_dir))
+    job = partial(loads.replay_log, feeds=open_data(spark, data_dir))
     return accounts.row_effects(private_warehouse(spark, data_dir).run(job, f"replay {data_dir}"))
 
 
@@ -73,7 +72,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The four tables change in one commit, so a new trip may belong to a client of the same delivery.
     """
-    job = partial(loads.load_feeds, feeds={"master_feed": open_folder(spark, data_dir)["master_feed"]})
+    job = partial(loads.load_feeds, feeds={"master_feed": open_data(spark, data_dir)["master_feed"]})
     return accounts.row_outcomes(private_warehouse(spark, data_dir).run(job, f"master rows {data_dir}"))
 
 
@@ -111,7 +110,7 @@ def ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     after the whole load.
     """
     warehouse = private_warehouse(spark, data_dir)
-    job = partial(loads.ingest_bookings, feed_rows=open_folder(spark, data_dir)["booking_feed"])
+    job = partial(loads.ingest_bookings, feed_rows=open_data(spark, data_dir)["booking_feed"])
     screening = warehouse.run(job, f"bookings {data_dir}").screenings[BOOKINGS]
     with_wallets = screening.rows.join(warehouse.snapshot()["travellers"], "client_id", "left")
     return with_wallets.select("seq", "booking_id", "outcome", "client_id", "cashback", "wallet")
@@ -124,7 +123,7 @@ def ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     'not_capable' of its kind. An accepted row shows its booking's provider on both sides of it; the two
     are equal if nothing moved.
     """
-    job = partial(loads.ingest_details, feed_rows=open_folder(spark, data_dir)["detail_feed"])
+    job = partial(loads.ingest_details, feed_rows=open_data(spark, data_dir)["detail_feed"])
     screening = private_warehouse(spark, data_dir).run(job, f"details {data_dir}").screenings[HOTELS]
     return screening.rows.select("seq", "kind", "booking_id", "outcome", "provider_before", "provider_after")
 
@@ -162,7 +161,7 @@ def retry_rejected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     Bookings often overtake their trip or provider, and this recovers them without asking the sender
     again. Only retried rows are listed, with client and cashback if they got in this time.
     """
-    feeds, warehouse = open_folder(spark, data_dir), private_warehouse(spark, data_dir)
+    feeds, warehouse = open_data(spark, data_dir), private_warehouse(spark, data_dir)
     for name in ("booking_feed", "master_feed"):
         warehouse.run(partial(loads.load_feeds, feeds={name: feeds[name]}), name)
     first = warehouse.snapshot()[quarantine_of(BOOKING_FEED)].select("seq", "reason")
@@ -181,7 +180,7 @@ def merge_revenue_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     is listed with its priced bookings, its revenue and an ``action``: 'inserted', 'updated' or 'kept'.
     """
     warehouse = private_warehouse(spark, data_dir)
-    feed_rows = open_folder(spark, data_dir)["booking_feed"]
+    feed_rows = open_data(spark, data_dir)["booking_feed"]
     warehouse.run(revenue.summarise_revenue)
     warehouse.run(partial(revenue.ingest_and_merge_revenue, feed_rows=feed_rows), f"bookings {data_dir}")
     return revenue.summary_with_actions(warehouse.snapshot())
@@ -194,7 +193,7 @@ def resume_booking_loads(spark: SparkSession, data_dir: str, cuts: Sequence[date
     rejected and how bookings and wallets stood after it. These are the figures that an undisturbed run
     gives.
     """
-    parts = cut_by_arrival(open_folder(spark, data_dir)["booking_feed"], cuts)
+    parts = cut_by_arrival(open_data(spark, data_dir)["booking_feed"], cuts)
     batches = {f"batch {number}": rows for number, rows in enumerate(parts, start=1)}
     first_batch = {"batch 1": batches["batch 1"]}
 
@@ -204,14 +203,14 @@ def resume_booking_loads(spark: SparkSession, data_dir: str, cuts: Sequence[date
     unfinished = loads.ingest_bookings(stopped.snapshot(), batches["batch 2"])
     stopped.stage(unfinished.of(BOOKINGS.name), stopped.manifest())
 
-    restarted = Warehouse(spark, stopped.folder.path)
+    restarted = Warehouse(spark, stopped.folder.path, by_year=False)
     loads.load_booking_batches(restarted, batches)
     loads.load_booking_batches(restarted, first_batch)
     return accounts.booking_batch_figures(restarted)
 
 
 def _load_one_table(spark: SparkSession, data_dir: str, table: Table) -> Screening:
-    job = partial(loads.append_rows, table=table, feed_rows=open_folder(spark, data_dir)[feed_of(table).name])
+    job = partial(loads.append_rows, table=table, feed_rows=open_data(spark, data_dir)[feed_of(table).name])
     return private_warehouse(spark, data_dir).run(job, f"{table.name} {data_dir}").screenings[table]
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tripledger.frames import constants, union_all
 from tripledger.operators import loyalty, tiers
 from tripledger.plans import loyalty as jobs
-from tripledger.queries.workspace import AS_OF, cut_by_arrival, private_warehouse
+from tripledger.queries.workspace import AS_OF, cut_by_arrival, open_data, private_warehouse
 from tripledger.schema import BOOKINGS
-from tripledger.sources.files import open_folder
 
 
 def booking_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +19,7 @@ def booking_cashback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bookings that lead to no client with a plan are left out. The amounts are before the wallet cap.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return loyalty.booking_cashback(db, db["bookings"]).select("booking_id", "client_id", "cashback_pct", "cashback")
 
 
@@ -30,7 +29,7 @@ def accrue_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     Every client gets a row with the number of bookings credited and the wallet before and after. The
     wallet stops at the cap, and is null if the opening balance or any credit is unknown.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return loyalty.accrue_wallets(db, db["bookings"]).select("client_id", "n_credited", "opening_wallet", "wallet")
 
 
@@ -40,7 +39,7 @@ def wallet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the statement that explains a wallet to its owner. ``capped`` marks the credits that did not
     fit in full.
     """
-    return loyalty.stored_ledger(open_folder(spark, data_dir))
+    return loyalty.stored_ledger(open_data(spark, data_dir))
 
 
 def cashback_lost_to_cap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def cashback_lost_to_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     This measures what the cap costs clients. Every plan gets a row; clients whose balance is unknown
     are only counted.
     """
-    return loyalty.cashback_lost_to_cap(open_folder(spark, data_dir))
+    return loyalty.cashback_lost_to_cap(open_data(spark, data_dir))
 
 
 def cashback_at_insert_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def cashback_at_insert_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     A booking earns at the tier in force when it arrives. Each valid booking with a client shows that
     tier and the ``change_seq`` that set it, which is null while the stored tier still holds.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return loyalty.cashback_at_insert_tier(db, db["booking_feed"], db["update_feed"])
 
 
@@ -69,7 +68,7 @@ def refresh_tiers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     and a client without bookings drops to the lowest.
     """
     warehouse = private_warehouse(spark, data_dir)
-    warehouse.run(lambda db: jobs.refresh_tiers(db, as_of))
+    jobs.run_tier_refresh(warehouse, as_of)
     return warehouse.snapshot()[jobs.LAST_TIER_REFRESH]
 
 
@@ -80,7 +79,7 @@ def ingest_across_tier_refresh(spark: SparkSession, data_dir: str, as_of: date =
     row with their bookings of each load, their tier after each refresh and their closing wallet.
     """
     warehouse = private_warehouse(spark, data_dir)
-    first, second = cut_by_arrival(open_folder(spark, data_dir)["booking_feed"], [as_of])
+    first, second = cut_by_arrival(open_data(spark, data_dir)["booking_feed"], [as_of])
     loads = jobs.run_loyalty_cycle(warehouse, {"first": first, "second": second}, as_of)
 
     credited = union_all(
@@ -107,7 +106,7 @@ def client_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     opens the next, and the last is marked ``is_current``.
     """
     warehouse = private_warehouse(spark, data_dir)
-    warehouse.run(lambda db: jobs.write_tier_history(db, open_folder(spark, data_dir)["update_feed"]))
+    warehouse.run(lambda db: jobs.write_tier_history(db, open_data(spark, data_dir)["update_feed"]))
     return warehouse.snapshot()[jobs.TIER_HISTORY]
 
 
@@ -117,7 +116,7 @@ def tier_migration_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     This shows how many clients the programme lifts or loses. Tiers are taken from spend alone, and each
     year with bookings accounts for all clients.
     """
-    return tiers.tier_migration_by_year(open_folder(spark, data_dir))
+    return tiers.tier_migration_by_year(open_data(spark, data_dir))
 
 
 def backfill_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.models import forecast, kinds, prices, recommendations, segments, tiers
-from tripledger.sources.files import open_folder
+from tripledger.queries.workspace import open_data
 
 HELD_OUT_FROM = date(2023, 1, 1)
 
@@ -18,7 +18,7 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str, held_out_from: d
     An unpriced booking is absent from revenue and makes a wallet unknown. ``role`` is 'missing' or
     'test'.
     """
-    return prices.estimate_missing_prices(open_folder(spark, data_dir), held_out_from)
+    return prices.estimate_missing_prices(open_data(spark, data_dir), held_out_from)
 
 
 def flag_unusual_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def flag_unusual_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     One mistyped price can fill a wallet or earn a tier. Flagged bookings get a ``reason`` for whoever
     looks into them.
     """
-    return prices.flag_unusual_bookings(open_folder(spark, data_dir))
+    return prices.flag_unusual_bookings(open_data(spark, data_dir))
 
 
 def infer_booking_kind(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
@@ -36,7 +36,7 @@ def infer_booking_kind(spark: SparkSession, data_dir: str, held_out_from: date =
     This lets reports by kind cover such bookings too. ``actual_kind`` is known only for the held-out
     ones.
     """
-    return kinds.infer_booking_kind(open_folder(spark, data_dir), held_out_from)
+    return kinds.infer_booking_kind(open_data(spark, data_dir), held_out_from)
 
 
 def predict_year_end_tier(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
@@ -45,7 +45,7 @@ def predict_year_end_tier(spark: SparkSession, data_dir: str, year: int = 2022)
     It finds the clients for whom an offer could make the difference. ``reached`` is what then really
     happened.
     """
-    return tiers.predict_year_end_tier(open_folder(spark, data_dir), year)
+    return tiers.predict_year_end_tier(open_data(spark, data_dir), year)
 
 
 def segment_clients(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
@@ -53,7 +53,7 @@ def segment_clients(spark: SparkSession, data_dir: str, n_segments: int = 5) ->
 
     Segments are numbered from the lowest spend up. Clients without bookings belong to none.
     """
-    return segments.segment_clients(open_folder(spark, data_dir), n_segments)
+    return segments.segment_clients(open_data(spark, data_dir), n_segments)
 
 
 def recommend_providers(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
@@ -61,7 +61,7 @@ def recommend_providers(spark: SparkSession, data_dir: str, held_out_from: date
 
     Suggestions follow where the client and others have travelled; ``position`` 1 is the best.
     """
-    return recommendations.recommend_providers(open_folder(spark, data_dir), held_out_from)
+    return recommendations.recommend_providers(open_data(spark, data_dir), held_out_from)
 
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
@@ -70,4 +70,4 @@ def forecast_monthly_revenue(spark: SparkSession, data_dir: str, held_out_from:
     The months start at ``held_out_from``, and the providers are those that were booked in the year
     before.
     """
-    return forecast.forecast_monthly_revenue(open_folder(spark, data_dir), held_out_from)
+    return forecast.forecast_monthly_revenue(open_data(spark, data_dir), held_out_from)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators import providers
 from tripledger.operators.admission import judge_details
-from tripledger.sources.files import open_folder
+from tripledger.queries.workspace import open_data
 
 
 def provider_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,13 +15,13 @@ def provider_services(spark: SparkSession, data_dir: str) -> DataFrame:
     Every booking is listed once. ``provider_found`` tells a missing provider from one whose services
     are unknown.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return providers.provider_services(db, db["bookings"].select("booking_id", "provider_id"))
 
 
 def first_providers(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Show what the providers with the lowest ids sell."""
-    return providers.first_providers(open_folder(spark, data_dir), n)
+    return providers.first_providers(open_data(spark, data_dir), n)
 
 
 def consolidate_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def consolidate_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike a load, this neither validates the rows nor tests the present provider. Every booking is
     listed with its first and last provider and ``n_moves``; moves can cancel out.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     bookings = providers.before_and_after(db["bookings"], providers.consolidate_providers(db, db["detail_feed"]))
     return bookings.select("booking_id", "old_provider_id", "new_provider_id", "n_moves")
 
@@ -41,7 +41,7 @@ def consolidation_revenue_shift(spark: SparkSession, data_dir: str) -> DataFrame
     Each provider with bookings is listed with its bookings, trips and revenue before and after. Moves
     only redistribute, so the totals stay the same.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return providers.revenue_shift(db["bookings"], judge_details(db, db["detail_feed"]))
 
 
@@ -52,4 +52,4 @@ def minimum_provider_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds ``needed``, its providers now, and the size and ids of the team, which are null if there is
     none.
     """
-    return providers.minimum_provider_cover(open_folder(spark, data_dir))
+    return providers.minimum_provider_cover(open_data(spark, data_dir))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.database import Changes
 from tripledger.operators import audits, checks, validation
-from tripledger.queries.workspace import empty_warehouse
+from tripledger.queries.workspace import empty_warehouse, open_data
 from tripledger.schema import BOOKING_FEED, BOOKINGS, quarantine_of
-from tripledger.sources.files import open_folder
 
 
 def coerce_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +16,7 @@ def coerce_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row is kept. A date or number that cannot be read or does not fit becomes null, and ``failed``
     lists those columns. Ranges, keys and parents are not looked at.
     """
-    typed, failures = validation.coerce_rows(open_folder(spark, data_dir)["booking_feed"], BOOKINGS)
+    typed, failures = validation.coerce_rows(open_data(spark, data_dir)["booking_feed"], BOOKINGS)
     empty_warehouse(spark).run(lambda _: Changes().append(quarantine_of(BOOKING_FEED), failures))
     return typed
 
@@ -28,7 +27,7 @@ def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per missing value, by target table and column. ``was_empty`` tells a blank field from an
     absent one.
     """
-    return checks.check_required(open_folder(spark, data_dir))
+    return checks.check_required(open_data(spark, data_dir))
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per offending plan or provider, with the text as it was sent. Spelling must match to the
     letter.
     """
-    return checks.check_domains(open_folder(spark, data_dir)).select("seq", "table_name", "column_name", "raw_value")
+    return checks.check_domains(open_data(spark, data_dir)).select("seq", "table_name", "column_name", "raw_value")
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per offending number. It is judged, and shown, as its column would store it after rounding.
     """
-    return checks.check_ranges(open_folder(spark, data_dir))
+    return checks.check_ranges(open_data(spark, data_dir))
 
 
 def check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per text that is too long or number that is too large, with the length of what was sent.
     """
-    return checks.check_widths(open_folder(spark, data_dir))
+    return checks.check_widths(open_data(spark, data_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     the key. A row with other faults could never be loaded, so it neither takes a key nor conflicts with
     one.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return checks.check_primary_keys(db, feeds=db)
 
 
@@ -73,7 +72,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per dangling value. Parents that are still in a feed do not count, so this shows what
     depends on them.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return checks.check_foreign_keys(db, feeds=db)
 
 
@@ -83,7 +82,7 @@ def check_booking_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``reason`` is the first missing link on the way to a cashback rate: 'no_trip', 'no_client' or
     'no_plan'.
     """
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return checks.check_booking_owner(db, db["booking_feed"])
 
 
@@ -93,7 +92,7 @@ def check_provider_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     Later moves and corrections can undo what was true at load time. Rows are counted per kind and
     booking, with the ``reason`` 'no_booking', 'no_provider' or 'not_capable'.
     """
-    return audits.check_provider_capability(open_folder(spark, data_dir))
+    return audits.check_provider_capability(open_data(spark, data_dir))
 
 
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Run it on tables that were adopted or restored without a load. Every rule gets a row, with 0 if it
     holds.
     """
-    return audits.audit_tables(open_folder(spark, data_dir))
+    return audits.audit_tables(open_data(spark, data_dir))
 
 
 def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +110,4 @@ def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the view for spotting a sender that has started to go wrong. A row may count under several
     sorts of fault; ``n_valid`` counts those with none.
     """
-    return checks.quality_scorecard(open_folder(spark, data_dir))
+    return checks.quality_scorecard(open_data(spark, data_dir))

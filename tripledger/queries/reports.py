@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators import reports
 from tripledger.plans import publishing
-from tripledger.queries.workspace import empty_warehouse
-from tripledger.sources.files import open_folder
+from tripledger.queries.workspace import empty_warehouse, open_data
 
 
 def clients_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +14,7 @@ def clients_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Clients without a tier make a row of their own, whose count is 0.
     """
-    return reports.clients_per_tier(open_folder(spark, data_dir))
+    return reports.clients_per_tier(open_data(spark, data_dir))
 
 
 def clients_with_all_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +23,7 @@ def clients_with_all_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     The activity, the hotel and the transport may belong to different trips. The rows are those of the
     clients table.
     """
-    return reports.clients_with_all_kinds(open_folder(spark, data_dir))
+    return reports.clients_with_all_kinds(open_data(spark, data_dir))
 
 
 def clients_with_every_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def clients_with_every_activity(spark: SparkSession, data_dir: str) -> DataFrame
 
     Every client's row is extended by ``n_owned``, ``n_required`` and ``qualifies``.
     """
-    return reports.clients_with_every_activity(open_folder(spark, data_dir))
+    return reports.clients_with_every_activity(open_data(spark, data_dir))
 
 
 def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Revenue belongs to the year in which a booking was made, whenever the service takes place.
     """
-    return reports.revenue_by_year(open_folder(spark, data_dir))
+    return reports.revenue_by_year(open_data(spark, data_dir))
 
 
 def provider_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def provider_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Providers that were never booked are absent, and bookings without a provider share one row.
     """
-    return reports.provider_revenue(open_folder(spark, data_dir))
+    return reports.provider_revenue(open_data(spark, data_dir))
 
 
 def revenue_by_kind_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def revenue_by_kind_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     A booking of several kinds falls under one combination, such as 'HT', so the parts add up to the
     year's revenue. Bookings that still lack details fall under 'none'.
     """
-    return reports.revenue_by_kind_mix(open_folder(spark, data_dir))
+    return reports.revenue_by_kind_mix(open_data(spark, data_dir))
 
 
 def top_wallet_clients(spark: SparkSession, data_dir: str, tier: str = "ELITE") -> DataFrame:
@@ -65,7 +64,7 @@ def top_wallet_clients(spark: SparkSession, data_dir: str, tier: str = "ELITE")
 
     Wallets are capped, so many clients can tie; all of them are listed.
     """
-    return reports.top_wallet_clients(open_folder(spark, data_dir), tier)
+    return reports.top_wallet_clients(open_data(spark, data_dir), tier)
 
 
 def activity_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def activity_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     Activities whose booking is on no stored trip are left out. The name is null for a trip without a
     client.
     """
-    return reports.activity_listing(open_folder(spark, data_dir))
+    return reports.activity_listing(open_data(spark, data_dir))
 
 
 def client_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def client_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     Only clients with bookings appear. Those whose total is unknown come first, and equal totals go by
     client id.
     """
-    return reports.client_spend_ranking(open_folder(spark, data_dir))
+    return reports.client_spend_ranking(open_data(spark, data_dir))
 
 
 def client_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +90,7 @@ def client_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the overview for support staff. Every client is listed, with their wallet.
     """
-    return reports.client_portfolios(open_folder(spark, data_dir))
+    return reports.client_portfolios(open_data(spark, data_dir))
 
 
 def trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,18 +99,18 @@ def trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     Each activity, hotel stay and transport is one line, and ``position`` numbers the lines of a trip by
     date.
     """
-    return reports.trip_itineraries(open_folder(spark, data_dir))
+    return reports.trip_itineraries(open_data(spark, data_dir))
 
 
 def trip_bookings(spark: SparkSession, data_dir: str, trip_id: int | None = None) -> DataFrame:
     """Fetch the stored bookings of one trip, by default of every trip that the booking feed names."""
-    db = open_folder(spark, data_dir)
+    db = open_data(spark, data_dir)
     return reports.trip_bookings(db, db["booking_feed"] if trip_id is None else trip_id)
 
 
 def client_status(spark: SparkSession, data_dir: str, client_id: int | None = None) -> DataFrame:
     """Show a client's wallet and tier, by default every client's."""
-    return reports.client_status(open_folder(spark, data_dir), client_id)
+    return reports.client_status(open_data(spark, data_dir), client_id)
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +119,4 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     The reports come from one state of the tables and appear together, so their totals can be checked
     against each other.
     """
-    return publishing.publish_reports(open_folder(spark, data_dir), empty_warehouse(spark))
+    return publishing.publish_reports(open_data(spark, data_dir), empty_warehouse(spark))

@@ -22,9 +22,8 @@ from tripledger.operators.details import detail_rows
 from tripledger.operators.reports import client_portfolios, client_status
 from tripledger.operators.spend import client_spend
 from tripledger.plans.amendments import CLIENT_VERSIONS
-from tripledger.queries.workspace import AS_OF, empty_warehouse, private_warehouse
+from tripledger.queries.workspace import AS_OF, empty_warehouse, open_data, private_warehouse
 from tripledger.schema import BOOKING_FEED, DETAIL_FEED, UPDATE_FEED, Feed, quarantine_of
-from tripledger.sources.files import open_folder
 from tripledger.sources.scratch import new_folder
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming import awaiting, crossings, loads, revenue
@@ -48,7 +47,7 @@ def stream_bookings(spark: SparkSession, data_dir: str, n_batches: int = N_BATCH
     """
     warehouse = private_warehouse(spark, data_dir)
     opening = warehouse.manifest().version
-    backlog = _in_order(BOOKING_FEED, open_folder(spark, data_dir)["booking_feed"], "seq", n_batches)
+    backlog = _in_order(BOOKING_FEED, open_data(spark, data_dir)["booking_feed"], "seq", n_batches)
     db = _catch_up(warehouse, loads.stream_bookings, n_batches, backlog)
     added = client_spend(warehouse.added_since(opening)["bookings"], db["trips"])
     return (
@@ -66,7 +65,7 @@ def stream_details(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHE
     """
     warehouse = private_warehouse(spark, data_dir)
     opening = warehouse.manifest().version
-    backlog = _in_order(DETAIL_FEED, open_folder(spark, data_dir)["detail_feed"], "seq", n_batches)
+    backlog = _in_order(DETAIL_FEED, open_data(spark, data_dir)["detail_feed"], "seq", n_batches)
     db = _catch_up(warehouse, loads.stream_details, n_batches, backlog)
     marks = [
         detail_rows(warehouse.added_since(opening)).select("booking_id", *constants(n_accepted=1)),
@@ -83,7 +82,7 @@ def stream_insert_log(spark: SparkSession, data_dir: str, n_batches: int = N_BAT
     The tables end as ``replay_insert_log`` would leave them, and the result is their
     ``client_portfolios``.
     """
-    backlog = _in_order(loads.INSERT_LOG, loads.insert_log(open_folder(spark, data_dir)), "seq", n_batches)
+    backlog = _in_order(loads.INSERT_LOG, loads.insert_log(open_data(spark, data_dir)), "seq", n_batches)
     return client_portfolios(_catch_up(private_warehouse(spark, data_dir), loads.stream_insert_log, n_batches, backlog))
 
 
@@ -93,7 +92,7 @@ def stream_client_updates(spark: SparkSession, data_dir: str, n_batches: int = N
     Each cell remembers the ``seq`` that set it, so a late or repeated update cannot overwrite a newer
     one.
     """
-    backlog = Backlog(UPDATE_FEED, open_folder(spark, data_dir)["update_feed"], shuffled_parts("seq", n_batches))
+    backlog = Backlog(UPDATE_FEED, open_data(spark, data_dir)["update_feed"], shuffled_parts("seq", n_batches))
     db = _catch_up(private_warehouse(spark, data_dir), loads.stream_client_updates, n_batches, backlog)
     return client_status(db).join(db[CLIENT_VERSIONS], "client_id", "left")
 
@@ -106,7 +105,7 @@ def stream_tier_crossings(
     A client can be told at once instead of at the next refresh. There is at most one signal per client
     and tier, with the spend that it was reached at.
     """
-    backlog = _in_order(BOOKING_FEED, open_folder(spark, data_dir)["booking_feed"], "seq", n_batches)
+    backlog = _in_order(BOOKING_FEED, open_data(spark, data_dir)["booking_feed"], "seq", n_batches)
     start = partial(crossings.stream_tier_crossings, as_of=as_of)
     return _catch_up(private_warehouse(spark, data_dir), start, n_batches, backlog)[crossings.TIER_SIGNALS]
 
@@ -117,7 +116,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, n_batches: int = N_
     This is a live figure that needs no stored table. A booking id counts once, and a late booking still
     counts on the day it was made.
     """
-    backlog = _in_order(BOOKING_FEED, open_folder(spark, data_dir)["booking_feed"], "seq", n_batches)
+    backlog = _in_order(BOOKING_FEED, open_data(spark, data_dir)["booking_feed"], "seq", n_batches)
     return _catch_up(empty_warehouse(spark), revenue.stream_daily_revenue, n_batches, backlog)[revenue.DAILY_REVENUE]
 
 
@@ -127,7 +126,7 @@ def stream_bookings_awaiting_details(spark: SparkSession, data_dir: str, n_batch
     A booking row is ``overdue`` if no detail row for its id arrives in the 48 hours from its own
     arrival, so that staff can chase it. The others show how many came and when the first did.
     """
-    source, warehouse = open_folder(spark, data_dir), empty_warehouse(spark)
+    source, warehouse = open_data(spark, data_dir), empty_warehouse(spark)
     backlogs = [_in_order(feed, source[feed.name], "received_at", n_batches) for feed in (BOOKING_FEED, DETAIL_FEED)]
     _catch_up(warehouse, awaiting.stream_bookings_awaiting_details, n_batches, *backlogs)
     warehouse.run(awaiting.close_waits)

@@ -1,4 +1,4 @@
-"""What the queries share: their default dates and their private warehouses."""
+"""What the queries share: their input, their default dates and their private warehouses."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.database import Database
 from tripledger.functions.times import wall_clock
+from tripledger.sources.files import open_folder
 from tripledger.sources.scratch import new_folder
 from tripledger.sources.warehouse import Warehouse
 
@@ -17,9 +19,14 @@ from tripledger.sources.warehouse import Warehouse
 AS_OF = date(2023, 12, 1)
 
 
+def open_data(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> Database:
+    """The tables and feeds of a data folder. If that is a warehouse, the tables are its current ones."""
+    return open_folder(spark, data_dir, file_format).with_tables(Warehouse(spark, data_dir).snapshot())
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
-    """A new warehouse in the shared folder."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+    """A new warehouse in the shared folder. It is read too few times for partitioning to pay."""
+    return Warehouse(spark, new_folder(spark, "warehouse"), by_year=False)
 
 
 def private_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

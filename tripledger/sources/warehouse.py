@@ -23,11 +23,12 @@ from os import PathLike
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripledger.database import Change, Changes, Database
 from tripledger.frames import local_frame, union_all
 from tripledger.operators.keyed import updated_rows, upsert_by_key, without_keys
-from tripledger.schema import TABLES
+from tripledger.schema import BOOKINGS, TABLES
 from tripledger.session import in_parallel
 from tripledger.sources.files import table_path
 from tripledger.sources.folders import Folder
@@ -40,6 +41,8 @@ REWRITE_BYTES = 8 * 2**20
 MAX_CHANGED_SHARE = 0.25
 # Beyond this many appended folders, the smaller half is merged into the next append.
 MAX_PARTS = 32
+# The partition column of bookings, and how the names of the folders that have it end.
+_YEAR, _BY_YEAR = "booked_year", "-by-year"
 
 JobChanges = TypeVar("JobChanges", bound=Changes)
 
@@ -53,6 +56,10 @@ class StoredTable:
     changed: str | None = None
     key: list[str] = field(default_factory=list)
 
+    def located_in(self, root: Folder) -> StoredTable:
+        """The same table with full paths, for use outside its own warehouse."""
+        return replace(self, parts=[*map(root.locate, self.parts)], changed=self.changed and root.locate(self.changed))
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -78,12 +85,18 @@ class Manifest:
 
 
 class Warehouse:
-    """Reads the committed tables under ``root`` and commits changes to them."""
+    """Reads the committed tables under ``root`` and commits changes to them.
+
+    Bookings are written ``by_year`` unless that is turned off. Either layout can always be read.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | PathLike, rewrite_bytes: int = REWRITE_BYTES):
+    def __init__(
+        self, spark: SparkSession, root: str | PathLike, *, rewrite_bytes: int = REWRITE_BYTES, by_year: bool = True
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self._rewrite_bytes = rewrite_bytes
+        self._by_year = by_year
         self._last_seen = Manifest()
 
     def create_tables(self) -> Warehouse:
@@ -95,12 +108,14 @@ class Warehouse:
         return self
 
     def adopt(self, data_folder: str) -> Warehouse:
-        """Start an empty warehouse from the eight tables of a data folder, without copying them."""
+        """Start an empty warehouse from the eight tables of a data folder or another warehouse, without copying."""
         base = self.manifest()
         if base.version:
             raise FileExistsError(f"{self.folder.path} already holds a warehouse")
-        source = Folder(self.spark, data_folder).path
-        self._publish(base, {name: StoredTable(TABLES[name].ddl, [table_path(source, name)]) for name in TABLES})
+        source = Warehouse(self.spark, data_folder)
+        tables = {name: StoredTable(TABLES[name].ddl, [table_path(source.folder.path, name)]) for name in TABLES}
+        tables |= {name: table.located_in(source.folder) for name, table in source.manifest().tables.items()}
+        self._publish(base, {name: tables[name] for name in TABLES})
         return self
 
     def manifest(self, version: int | None = None) -> Manifest:
@@ -127,6 +142,10 @@ class Warehouse:
                 return self.snapshot(version)
         raise KeyError(f"no commit has the label {label!r}")
 
+    def bookings_since(self, year: int) -> DataFrame:
+        """The current bookings made in ``year`` or later. The partitions of earlier years are not read."""
+        return self._rows(self.manifest().tables[BOOKINGS.name], year).where(F.year("booked_at") >= year)
+
     def added_since(self, version: int) -> Database:
         """The rows that each table holds now and did not hold in an earlier version.
 
@@ -191,14 +210,22 @@ class Warehouse:
         present = (f"{table}/{part}" for table in tables for part in self.folder.names(table))
         return [self.folder.locate(path) for path in present if path not in used]
 
-    def _rows(self, table: StoredTable) -> DataFrame:
-        rows = self._scan(table, *table.parts)
+    def _rows(self, table: StoredTable, from_year: int | None = None) -> DataFrame:
+        rows = self._scan(table, *table.parts, from_year=from_year)
         return upsert_by_key(rows, self._scan(table, table.changed), table.key) if table.changed else rows
 
-    def _scan(self, table: StoredTable, *folders: str) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*map(self.folder.locate, folders))
+    def _scan(self, table: StoredTable, *folders: str, from_year: int | None = None) -> DataFrame:
+        """Plain folders share one scan, while Spark needs one for each partitioned folder."""
+        scans, plain = [], []
+        for path in map(self.folder.locate, folders):
+            if path.endswith(_BY_YEAR):
+                years = self.spark.read.schema(f"{table.ddl}, {_YEAR} int").parquet(path)
+                scans.append((years.where(F.col(_YEAR) >= from_year) if from_year else years).drop(_YEAR))
+            else:
+                plain.append(path)
+        if plain:
+            scans.append(self.spark.read.schema(table.ddl).parquet(*plain))
+        return union_all(scans) if scans else local_frame(self.spark, [], table.ddl)
 
     def _stage_table(self, name: str, changes: Changes, base: Manifest) -> StoredTable:
         """Write as little as will do: the new rows, the changed rows, or else the whole table."""
@@ -238,8 +265,10 @@ class Warehouse:
     def _write(self, name: str, rows: DataFrame) -> str:
         if name in TABLES and rows.dtypes != [(column.name, column.type) for column in TABLES[name].fields]:
             raise ValueError(f"{name} is declared as ({TABLES[name].ddl}), not as {rows.schema.simpleString()}")
-        path = f"tables/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder.locate(path))
+        path, writer = f"tables/{name}/{uuid.uuid4().hex}", rows.write
+        if name == BOOKINGS.name and self._by_year:
+            path, writer = path + _BY_YEAR, rows.withColumn(_YEAR, F.year("booked_at")).write.partitionBy(_YEAR)
+        writer.parquet(self.folder.locate(path))
         return path
 
     def _publish(
