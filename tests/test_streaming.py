@@ -1,5 +1,6 @@
 """Streams equal their batch form wherever batches are cut, across restarts and repeated batches."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -78,6 +79,18 @@ def test_a_running_stream_ignores_stale_and_repeated_updates(spark, write_folder
     assert tuples(db["quarantine_update_feed"], "seq", "violations") == [(4, ["malformed:wallet"])]
 
 
+def test_a_delivery_of_old_files_is_not_skipped(spark, database, tmp_path):
+    rows = database(booking_feed=feed(samples.booking(1, 1), samples.booking(2, 1)))["booking_feed"]
+    warehouse, inbox = Warehouse(spark, tmp_path / "warehouse"), Inbox(spark, tmp_path / "inbox", BOOKING_FEED.ddl)
+    inbox.deliver(rows.where("seq = 1"))
+    revenue.stream_daily_revenue(warehouse, inbox.stream()).awaitTermination()
+    inbox.deliver(rows.where("seq = 2"))
+    for file in (tmp_path / "inbox").rglob("*.parquet"):
+        os.utime(file, (1, 1))
+    revenue.stream_daily_revenue(warehouse, inbox.stream()).awaitTermination()
+    assert tuples(warehouse.snapshot()[revenue.DAILY_REVENUE], "n_bookings") == [(2,)]
+
+
 @pytest.mark.parametrize("ahead", ["booking_feed", "detail_feed"])
 def test_waits_are_judged_alike_whichever_stream_runs_ahead(spark, database, tmp_path, ahead):
     def at(hours: float, booking_id: int) -> dict:

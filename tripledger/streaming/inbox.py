@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tripledger.sources.folders import Folder
 
+# By default Spark would skip a delivery whose files were written a week before the newest it has seen.
+_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Inbox:
     """Deliveries of rows with the schema ``ddl`` under ``path``."""
@@ -27,7 +30,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """All deliveries, past and future, under the declared schema."""
-        return self._spark.readStream.schema(self._ddl).option("recursiveFileLookup", "true").parquet(self._folder.path)
+        return self._spark.readStream.schema(self._ddl).options(**_STREAM_OPTIONS).parquet(self._folder.path)
 
     def deliver(self, rows: DataFrame) -> None:
         """Let ``rows`` arrive as one delivery."""
