@@ -1,6 +1,7 @@
 """The physical plans do what the design relies on: prune, push down, and leave stored tables unshuffled."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,9 @@ from tests.comparison import physical_plan, tuples
 from tripledger import Changes, Warehouse, open_folder
 from tripledger.operators import reports, spend
 from tripledger.operators.lookups import look_up_owner, look_up_provider, tables_for
-from tripledger.settings import MAX_BROADCAST_ROWS
+from tripledger.operators.sizes import for_reuse, is_tiny
+from tripledger.operators.skew import has_hot_keys
+from tripledger.settings import MAX_BROADCAST_ROWS, TINY_TABLE_BYTES
 
 
 @pytest.fixture
@@ -32,6 +35,24 @@ def test_only_a_counted_small_batch_is_broadcast_and_it_shuffles_nothing(db, con
     assert tuples(small) == tuples(large)
 
 
+def test_planning_for_tiny_tables_runs_no_job(spark, db, configure):
+    configure({TINY_TABLE_BYTES: 2**20})
+    jobs, batch = spark.sparkContext.statusTracker(), db["booking_feed"]
+    spark.sparkContext.setJobGroup("planning", "choosing plans")
+    assert not has_hot_keys(for_reuse(look_up_owner(batch, tables_for(db, batch))), "client_id")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs.getJobIdsForGroup("planning") == []
+
+
+def test_a_large_table_behind_a_tiny_one_is_still_cut_down_to_the_batch(db, odd_dir, configure):
+    configure({TINY_TABLE_BYTES: Path(odd_dir, "trips.parquet").stat().st_size + 1})
+    assert is_tiny(db["trips"]) and not is_tiny(db["trips"].join(db["travellers"], "client_id"))
+    trip = db["trips"].join(db["travellers"], "client_id").first()
+    stored = tables_for(db, db["trips"].select("trip_id").where(f"trip_id = {trip.trip_id}"))
+    assert stored["trips"] is db["trips"]
+    assert tuples(stored["travellers"], "client_id") == [(trip.client_id,)]
+
+
 def test_a_small_batch_filters_a_changed_table_before_its_changes_are_merged_in(db, odd_dir, warehouse_of):
     warehouse = warehouse_of(odd_dir, rewrite_bytes=0)
     warehouse.run(lambda _: Changes().update("bookings", db["bookings"].select("booking_id", "provider_id").limit(3)))

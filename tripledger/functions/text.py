@@ -20,7 +20,9 @@ def plain_words(text: Column | str) -> Column:
     """The words of a text in lower case without accents, one space apart. Hyphens stay in words."""
     folded = F.translate(F.lower(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
     unmarked = F.regexp_replace(folded, r"[\u0300-\u036f]", "")
-    return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}-]+", " "))
+    # Translating is slow, and text of one byte per character has no accents.
+    plain = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(unmarked)
+    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}-]+", " "))
 
 
 def mailbox(email: Column | str) -> Column:
