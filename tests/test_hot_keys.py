@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan, tuples
 from tripledger.frames import local_frame
-from tripledger.operators.components import with_component
-from tripledger.operators.ordered import OrderedGroups, with_position
-from tripledger.operators.skew import flag_first_arrivals, has_hot_keys, large_keys, per_key
+from tripledger.scaling.components import with_component
+from tripledger.scaling.ordered import OrderedGroups, with_position
+from tripledger.scaling.skew import flag_first_arrivals, has_hot_keys, large_keys, per_key
 from tripledger.settings import MAX_GROUP_ROWS
 
 
@@ -72,7 +72,7 @@ def test_positions_run_on_across_partitions(skewed, configure):
 
 @pytest.mark.parametrize("hot_keys", [False, True])
 def test_first_arrivals(skewed, monkeypatch, hot_keys):
-    monkeypatch.setattr("tripledger.operators.skew._SALTS", 16)
+    monkeypatch.setattr("tripledger.scaling.skew._SALTS", 16)
     flagged = flag_first_arrivals(skewed, "owner", F.isnotnull("amount"), hot_keys=hot_keys)
     assert (flagged.where("claim = 0").count() < 20) == hot_keys
     assert flagged.count() == 3000

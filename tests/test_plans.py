@@ -9,8 +9,9 @@ from tests.comparison import physical_plan, tuples
 from tripledger import Changes, Warehouse, open_folder
 from tripledger.operators import reports, spend
 from tripledger.operators.lookups import look_up_owner, look_up_provider, tables_for
-from tripledger.operators.sizes import for_reuse, is_tiny
-from tripledger.operators.skew import has_hot_keys
+from tripledger.operators.totals import merge_totals
+from tripledger.scaling.sizes import for_reuse, is_tiny
+from tripledger.scaling.skew import has_hot_keys
 from tripledger.settings import MAX_BROADCAST_ROWS, TINY_TABLE_BYTES
 
 
@@ -61,6 +62,15 @@ def test_a_small_batch_filters_a_changed_table_before_its_changes_are_merged_in(
     assert "BroadcastHashJoin" in next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
 
 
+def test_a_small_increment_is_merged_without_shuffling_the_stored_totals(spark, db):
+    groups = ("nullif(id, 0) AS provider_id", "2023 AS year", "1L AS n_bookings", "2.50 AS revenue")
+    stored, increment = (spark.range(first, last).selectExpr(*groups) for first, last in ((0, 1000), (-1, 2)))
+    merged = merge_totals(stored, increment, ["provider_id", "year"])
+    assert "Exchange hashpartitioning" not in physical_plan(merged)
+    expected = [(None, 2, "updated"), (-1, 1, "inserted"), (1, 2, "updated")]
+    assert tuples(merged, "provider_id", "n_bookings", "action") == expected
+
+
 def test_recent_bookings_are_read_without_the_partitions_of_earlier_years(spark, db, odd_dir, warehouse_of, tmp_path):
     warehouse = warehouse_of(odd_dir, rewrite_bytes=0)
     warehouse.compact(["bookings"])

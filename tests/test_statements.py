@@ -35,7 +35,7 @@ def runs(request, spark):
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
     names = [case["name"] for case in cases if case["runs"] == request.param]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        patch.setattr("tripledger.operators.skew._TOLERATED_PARTITIONS", 0)
+        patch.setattr("tripledger.scaling.skew._TOLERATED_PARTITIONS", 0)
         yield data_dir, {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 

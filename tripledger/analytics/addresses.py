@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tripledger.database import Database
 from tripledger.frames import union_all
 from tripledger.functions.text import plain_words
-from tripledger.operators.components import with_component
 from tripledger.operators.details import detail_rows
-from tripledger.operators.skew import per_key
+from tripledger.scaling.components import with_component
+from tripledger.scaling.skew import per_key
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripledger.database import Database
 from tripledger.frames import union_all
-from tripledger.operators.skew import per_key
+from tripledger.scaling.skew import per_key
 from tripledger.sources.scratch import materialize
 
 MAX_WIDTH = 32

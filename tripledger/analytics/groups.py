@@ -11,9 +11,9 @@ from tripledger.database import Database
 from tripledger.frames import union_all
 from tripledger.functions.money import amount
 from tripledger.functions.text import mailbox
-from tripledger.operators.components import star_edges, with_component
-from tripledger.operators.skew import per_key
 from tripledger.operators.spend import qualifying_spend
+from tripledger.scaling.components import star_edges, with_component
+from tripledger.scaling.skew import per_key
 from tripledger.schema import KINDS
 from tripledger.sources.scratch import materialize
 

@@ -16,8 +16,9 @@ from tripledger.queries.catalog import QUERIES
 from tripledger.schema import BOOKING_FEED, DETAIL_FEED, INSERT_FEEDS, MASTER_FEED, UPDATE_FEED
 from tripledger.sources.files import delivered_feeds, export_tables, open_folder, save_table
 from tripledger.sources.folders import Folder
+from tripledger.sources.manifest import Manifest
 from tripledger.sources.scripts import read_script
-from tripledger.sources.warehouse import Manifest, Warehouse
+from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.awaiting import close_waits, stream_bookings_awaiting_details
 from tripledger.streaming.crossings import stream_tier_crossings
 from tripledger.streaming.inbox import Inbox

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripledger.frames import local_frame
-from tripledger.operators.keyed import update_by_key, upsert_by_key
+from tripledger.scaling.keyed import update_by_key, upsert_by_key
 from tripledger.schema import PROVIDERS, TABLES
 
 # Spark plans a call as an outer join, so an unknown provider gives null.

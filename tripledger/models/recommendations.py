@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tripledger.database import Database
 from tripledger.frames import stacked
 from tripledger.functions.times import booked_before
-from tripledger.operators.components import with_component
-from tripledger.operators.ordered import OrderedGroups
-from tripledger.operators.skew import per_key
 from tripledger.operators.spend import owned_bookings
+from tripledger.scaling.components import with_component
+from tripledger.scaling.ordered import OrderedGroups
+from tripledger.scaling.skew import per_key
 from tripledger.sources.scratch import materialize
 
 # Two providers belong together if they share trips this many times more often than by chance.

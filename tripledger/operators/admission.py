@@ -23,8 +23,6 @@ from tripledger.functions.logic import first_true, is_true
 from tripledger.functions.money import cashback
 from tripledger.operators.consolidation import consolidate
 from tripledger.operators.lookups import found, look_up, look_up_owner, look_up_provider, working_set
-from tripledger.operators.sizes import is_small, spread
-from tripledger.operators.skew import flag_first_arrivals, has_hot_keys
 from tripledger.operators.validation import (
     NO_TARGET,
     complete_validation,
@@ -34,6 +32,8 @@ from tripledger.operators.validation import (
     validate,
     value_of,
 )
+from tripledger.scaling.sizes import is_small, spread
+from tripledger.scaling.skew import flag_first_arrivals, has_hot_keys
 from tripledger.schema import (
     BOOKING_FEED,
     BOOKINGS,
@@ -122,7 +122,7 @@ def judge_details(db: Database, feed_rows: DataFrame, turn: Column | None = None
 
     Rows are taken in the order of the unique expression ``turn``, by default ``seq``. Whether the
     provider sells a row's kind depends on the moves that earlier rows caused, so that test is part
-    of the consolidation. The providers are null for a refused row. No address is shuffled here.
+    of the consolidation. The providers are null for a refused row. No address goes through a join.
     """
     refusal = first_true(
         {"invalid": F.col("faults") != "", "no_booking": ~found(BOOKINGS), "no_provider": ~found(PROVIDERS)}

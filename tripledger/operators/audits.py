@@ -13,7 +13,7 @@ from tripledger.functions.conversion import stored_violations
 from tripledger.functions.logic import first_true
 from tripledger.operators.details import detail_rows
 from tripledger.operators.lookups import found, look_up, look_up_provider
-from tripledger.operators.skew import per_key
+from tripledger.scaling.skew import per_key
 from tripledger.schema import BOOKINGS, PROVIDERS, TABLES, Table
 
 _FINDING = ("column_name", "rule", "n_violations")

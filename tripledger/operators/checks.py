@@ -15,9 +15,9 @@ from tripledger.frames import constants, stacked, union_all
 from tripledger.functions.conversion import RULES, converted, feed_violations
 from tripledger.functions.logic import any_of, first_true
 from tripledger.operators.lookups import found, look_up, look_up_owner, tables_for
-from tripledger.operators.sizes import for_reuse
-from tripledger.operators.skew import per_key
 from tripledger.operators.validation import is_for, rows_for, validate
+from tripledger.scaling.sizes import for_reuse
+from tripledger.scaling.skew import per_key
 from tripledger.schema import CLIENTS, INSERT_FEEDS, PLANS, TABLES, TRIPS, Feed, Field, Table
 from tripledger.session import in_parallel
 

@@ -25,8 +25,8 @@ from tripledger.functions.services import kind_mask, overlaps
 from tripledger.kernels.trip_walk import UNKNOWN_SERVICES, walk_trips
 from tripledger.operators.large_trips import walk_in_passes
 from tripledger.operators.lookups import SINCE
-from tripledger.operators.sizes import for_reuse, is_tiny
-from tripledger.operators.skew import large_keys, per_key
+from tripledger.scaling.sizes import for_reuse, is_tiny
+from tripledger.scaling.skew import large_keys, per_key
 from tripledger.sources.scratch import materialize
 
 _MOVE_COLUMNS = ("turn", "booking_id", "step", "capable", "provider_before", "provider_after")

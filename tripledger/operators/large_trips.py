@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripledger.frames import constants, union_all
 from tripledger.functions.logic import is_true
 from tripledger.functions.services import KIND_BITS, overlaps
-from tripledger.operators.keyed import update_by_key
+from tripledger.scaling.keyed import update_by_key
 from tripledger.settings import max_group_rows
 from tripledger.sources.scratch import materialize
 

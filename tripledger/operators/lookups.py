@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.operators.sizes import is_small, is_tiny
+from tripledger.scaling.sizes import is_small, is_tiny
 from tripledger.schema import BOOKINGS, CLIENTS, PLANS, PROVIDERS, TABLES, TRIPS, Table
 
 SINCE = "since"

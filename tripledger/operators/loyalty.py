@@ -17,11 +17,11 @@ from tripledger.frames import constants, union_all
 from tripledger.functions.logic import is_true
 from tripledger.functions.money import WALLET_CAP, amount, capped, cashback, earned_tier, from_cents, strict_sum
 from tripledger.functions.times import month_start
-from tripledger.operators.ordered import OrderedGroups
 from tripledger.operators.rate_card import RateCard
-from tripledger.operators.skew import has_hot_keys
 from tripledger.operators.tiers import tier_changes
 from tripledger.operators.validation import valid_rows
+from tripledger.scaling.ordered import OrderedGroups
+from tripledger.scaling.skew import has_hot_keys
 from tripledger.schema import BOOKINGS
 from tripledger.sources.scratch import materialize
 

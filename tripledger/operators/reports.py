@@ -12,10 +12,10 @@ from tripledger.frames import union_all
 from tripledger.functions.money import AMOUNT
 from tripledger.functions.services import ALL_KINDS, KIND_BITS, kind_letters, overlaps
 from tripledger.operators.details import booking_kinds, detail_rows
-from tripledger.operators.ordered import OrderedGroups, with_position
-from tripledger.operators.skew import has_hot_keys, per_key
 from tripledger.operators.spend import client_spend
 from tripledger.operators.totals import revenue_totals
+from tripledger.scaling.ordered import OrderedGroups, with_position
+from tripledger.scaling.skew import has_hot_keys, per_key
 from tripledger.schema import BOOKINGS
 
 

@@ -13,8 +13,8 @@ from tripledger.frames import stacked, union_all
 from tripledger.functions.conversion import converted
 from tripledger.functions.money import TIER_THRESHOLDS, amount, earned_tier
 from tripledger.operators.lookups import found, look_up
-from tripledger.operators.ordered import OrderedGroups
 from tripledger.operators.spend import qualifying_spend, yearly_spend
+from tripledger.scaling.ordered import OrderedGroups
 from tripledger.schema import CLIENTS, PLANS
 
 

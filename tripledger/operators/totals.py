@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.logic import add_known
 from tripledger.functions.money import AMOUNT
-from tripledger.operators.keyed import join_on_key
+from tripledger.scaling.keyed import join_on_key, narrowed_to
 
 
 def revenue_totals(bookings: DataFrame, *groups: Column | str) -> DataFrame:
@@ -20,7 +20,7 @@ def revenue_totals(bookings: DataFrame, *groups: Column | str) -> DataFrame:
 def merge_totals(stored: DataFrame, increment: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of just the groups in ``increment``, with ``action`` 'inserted' or 'updated'."""
     known = stored.withColumnsRenamed({"n_bookings": "stored_bookings", "revenue": "stored_revenue"})
-    return join_on_key(increment, known, key, "left").select(
+    return join_on_key(increment, narrowed_to(known, increment, key), key, "left").select(
         *key,
         add_known(F.col("n_bookings"), F.col("stored_bookings")).alias("n_bookings"),
         add_known(F.col("revenue"), F.col("stored_revenue")).cast(AMOUNT).alias("revenue"),

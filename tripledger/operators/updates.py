@@ -12,6 +12,7 @@ from tripledger.functions.logic import true_names
 from tripledger.operators.admission import Screening, is_accepted, outcome_of
 from tripledger.operators.lookups import found, look_up, tables_for
 from tripledger.operators.validation import rows_for, validate
+from tripledger.scaling.keyed import narrowed_to
 from tripledger.schema import BOOKINGS, CLIENTS, MASTER_FEED, PLANS, PROVIDERS, UPDATE_FEED
 from tripledger.sources.scratch import materialize
 
@@ -57,12 +58,12 @@ def merge_client_updates(clients: DataFrame, versions: DataFrame, screening: Scr
         winning_seq = F.greatest(f"new_{cell}_seq", f"{cell}_seq")
         value = F.when(F.equal_null(winning_seq, f"{cell}_seq"), F.col(cell)).otherwise(F.col(f"new_{cell}"))
         merged += [value.alias(cell), winning_seq.alias(f"{cell}_seq")]
+    accepted = screening.rows.where(is_accepted())
     return (
-        screening.rows.where(is_accepted())
-        .groupBy("client_id")
+        accepted.groupBy("client_id")
         .agg(*latest)
-        .join(clients, "client_id")
-        .join(versions, "client_id", "left")
+        .join(narrowed_to(clients, accepted, ["client_id"]), "client_id")
+        .join(narrowed_to(versions, accepted, ["client_id"]), "client_id", "left")
         .select("client_id", *merged)
     )
 

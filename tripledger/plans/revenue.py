@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Changes, Database
-from tripledger.operators.keyed import join_on_key
 from tripledger.operators.totals import merge_totals, revenue_totals
 from tripledger.plans.loads import ingest_bookings
+from tripledger.scaling.keyed import join_on_key
 from tripledger.schema import BOOKINGS
 from tripledger.sources.scratch import materialize
 

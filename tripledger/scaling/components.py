@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.kernels.union_find import label_nodes
-from tripledger.operators.skew import per_key
+from tripledger.scaling.skew import per_key
 from tripledger.settings import max_group_rows
 from tripledger.sources.scratch import materialize
 

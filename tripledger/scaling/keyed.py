@@ -1,4 +1,4 @@
-"""Changing rows by key. Both sides hold each key at most once, so these joins have no hot keys.
+"""Finding and changing rows by key. A table, and a set of changes to it, hold each key at most once.
 
 A key of one column is never null. A key of several columns names a group, such as a provider and
 a year, and null is a value like any other there.
@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.logic import all_of
+from tripledger.scaling.sizes import is_small, is_tiny, source_bytes
+
+# A table must be this many times larger than a batch for a filtered scan of it to be worth the extra steps.
+_LOPSIDED = 20
 
 
 def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -23,6 +27,15 @@ def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table to join ``batch`` to. If it is far larger, a small batch filters its scan and spares it a shuffle."""
+    if is_tiny(table) or source_bytes(table) <= _LOPSIDED * source_bytes(batch) or not is_small(batch):
+        return table
+    # Unlike the key itself, its hash is one value and never null.
+    key_hash = F.xxhash64(*key)
+    return F.broadcast(table.where(key_hash.isin(F.broadcast(batch.select(key_hash)))))
+
+
 def update_by_key(rows: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
     """Set the columns of ``cells`` on the rows with a matching key. Null is a legal new value."""
     new_names = {column: f"new_{column}" for column in cells.columns if column not in key}

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tripledger.frames import local_frame
 from tripledger.functions.logic import add_known, any_of
-from tripledger.operators.skew import has_hot_keys
+from tripledger.scaling.skew import has_hot_keys
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
 

@@ -8,15 +8,18 @@ from tripledger.settings import max_broadcast_rows, tiny_table_bytes
 from tripledger.sources.scratch import materialize
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` are read from. Spark has listed the files, so this runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether one task could take the whole of each table that ``rows`` are read from.
 
-    The answer comes from the file sizes that Spark has already listed, so it costs no job. Counting
-    such rows or sampling them for hot keys would take longer than the worst plan for them does.
+    Counting such rows, or sampling them for hot keys, would take longer than the worst plan for them does.
     """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    limit = tiny_table_bytes(rows.sparkSession)
-    return all(tables.apply(index).stats().sizeInBytes() < limit for index in range(tables.size()))
+    return source_bytes(rows) < tiny_table_bytes(rows.sparkSession)
 
 
 def is_small(batch: DataFrame) -> bool:

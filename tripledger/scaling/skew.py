@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.operators.sizes import is_tiny
+from tripledger.scaling.sizes import is_tiny
 from tripledger.settings import max_group_rows, shuffle_partitions
 
 # A key with exactly ``max_group_rows`` rows shows up about this often in the sample.

@@ -14,11 +14,10 @@ warehouse; any number may read.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from os import PathLike
 from typing import TypeVar
 
@@ -27,17 +26,19 @@ from pyspark.sql import functions as F
 
 from tripledger.database import Change, Changes, Database
 from tripledger.frames import local_frame, union_all
-from tripledger.operators.keyed import updated_rows, upsert_by_key, without_keys
+from tripledger.scaling.keyed import updated_rows, upsert_by_key, without_keys
 from tripledger.schema import BOOKINGS, TABLES
 from tripledger.session import in_parallel
 from tripledger.sources.files import table_path
 from tripledger.sources.folders import Folder
+from tripledger.sources.manifest import Manifest, StoredTable
 
 logger = logging.getLogger(__name__)
 
 # Below this size a changed table is simply written again.
 REWRITE_BYTES = 8 * 2**20
-# A larger one is written again once its changed rows reach this share of its size.
+# A larger one is written again once its changed rows reach this share of its size, or once writing
+# them over and over has cost as much as writing the table would.
 MAX_CHANGED_SHARE = 0.25
 # Beyond this many appended folders, the smaller half is merged into the next append.
 MAX_PARTS = 32
@@ -47,43 +48,6 @@ _YEAR, _BY_YEAR = "booked_year", "-by-year"
 JobChanges = TypeVar("JobChanges", bound=Changes)
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """The folders of one table. Rows in ``changed`` stand in for those of ``parts`` with their key."""
-
-    ddl: str
-    parts: list[str]
-    changed: str | None = None
-    key: list[str] = field(default_factory=list)
-
-    def located_in(self, root: Folder) -> StoredTable:
-        """The same table with full paths, for use outside its own warehouse."""
-        return replace(self, parts=[*map(root.locate, self.parts)], changed=self.changed and root.locate(self.changed))
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One state of the warehouse. ``done`` holds the last batch that each labelled job committed."""
-
-    version: int = 0
-    label: str | None = None
-    done: dict[str, int] = field(default_factory=dict)
-    tables: dict[str, StoredTable] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, text: str) -> Manifest:
-        content = json.loads(text)
-        tables = {name: StoredTable(**table) for name, table in content.pop("tables").items()}
-        return cls(**content, tables=tables)
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), indent=1)
-
-    def changed_since(self, earlier: Manifest) -> list[str]:
-        """The tables that were created, written to or dropped after an earlier state."""
-        return [name for name in earlier.tables | self.tables if earlier.tables.get(name) != self.tables.get(name)]
-
-
 class Warehouse:
     """Reads the committed tables under ``root`` and commits changes to them.
 
@@ -156,7 +120,7 @@ class Warehouse:
         def added_rows(name: str) -> DataFrame:
             now = current[name]
             then = earlier.get(name, StoredTable(now.ddl, []))
-            if now.changed is then.changed is None and set(then.parts) <= set(now.parts):
+            if not now.changed and set(then.parts) <= set(now.parts):
                 return self._scan(now, *(part for part in now.parts if part not in then.parts))
             return self._rows(now).exceptAll(self._rows(then))
 
@@ -256,11 +220,14 @@ class Warehouse:
         if change.mode == "update":
             touched = updated_rows(self._scan(table, *table.parts), change.rows, change.key)
             rows = rows.unionByName(without_keys(touched, earlier, change.key))
-        return replace(table, changed=self._write(change.table, rows), key=list(change.key))
+        changed = self._write(change.table, rows)
+        amended_bytes = table.amended_bytes + self.folder.size(changed)
+        return replace(table, changed=changed, key=list(change.key), amended_bytes=amended_bytes)
 
     def _worth_rewriting(self, table: StoredTable) -> bool:
         changed_bytes = self.folder.size(table.changed) if table.changed else 0
-        return sum(map(self.folder.size, table.parts)) <= max(self._rewrite_bytes, changed_bytes / MAX_CHANGED_SHARE)
+        affordable = max(self._rewrite_bytes, changed_bytes / MAX_CHANGED_SHARE, table.amended_bytes)
+        return sum(map(self.folder.size, table.parts)) <= affordable
 
     def _write(self, name: str, rows: DataFrame) -> str:
         if name in TABLES and rows.dtypes != [(column.name, column.type) for column in TABLES[name].fields]:

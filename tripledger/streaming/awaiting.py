@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.database import Changes, Database
 from tripledger.frames import constants, stacked, union_all
 from tripledger.functions.logic import is_true
-from tripledger.operators.ordered import OrderedGroups
+from tripledger.scaling.ordered import OrderedGroups
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import start_job
 

@@ -15,6 +15,7 @@ from tripledger.functions.times import booked_since_new_year
 from tripledger.operators.spend import qualifying_spend
 from tripledger.operators.tiers import tier_crossings
 from tripledger.plans.loads import ingest_bookings
+from tripledger.scaling.keyed import narrowed_to
 from tripledger.schema import BOOKINGS
 from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
@@ -39,13 +40,14 @@ def stream_tier_crossings(
 def signal_crossings(db: Database, feed_rows: DataFrame, as_of: date) -> Changes:
     """One batch: the load of its bookings, their signals and their owners' new spend."""
     load, spend_table = ingest_bookings(db, feed_rows), _spend_table(as_of)
-    purchases = materialize(
+    counted = (
         load.screenings[BOOKINGS]
         .accepted(BOOKINGS, "seq", "client_id")
         .where(booked_since_new_year(as_of) & F.isnotnull("price"))
-        .join(db[spend_table], "client_id", "left")
-        .select("client_id", "seq", "booking_id", "price", amount("spend").alias("opening_spend"))
+        .select("client_id", "seq", "booking_id", "price")
     )
+    with_spend = counted.join(narrowed_to(db[spend_table], counted, ["client_id"]), "client_id", "left")
+    purchases = materialize(with_spend.select(*counted.columns, amount("spend").alias("opening_spend")))
     spend = purchases.groupBy("client_id").agg(amount(F.max("opening_spend") + F.sum("price")).alias("spend"))
     return load.append(TIER_SIGNALS, tier_crossings(purchases)).upsert(spend_table, spend, ["client_id"])
 
