@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import physical_plan, tuples
 from tripledger import Changes, Warehouse, open_folder
-from tripledger.operators import reports, spend
+from tripledger.operators import admission, reports, spend
 from tripledger.operators.lookups import look_up_owner, look_up_provider, tables_for
 from tripledger.operators.totals import merge_totals
 from tripledger.scaling.sizes import for_reuse, is_tiny
@@ -36,6 +36,12 @@ def test_only_a_counted_small_batch_is_broadcast_and_it_shuffles_nothing(db, con
     assert tuples(small) == tuples(large)
 
 
+def test_screening_a_small_batch_of_bookings_takes_one_shuffle(db, monkeypatch):
+    monkeypatch.setattr(admission, "materialize", lambda rows: rows)
+    screened = admission.screen_bookings(db, db["booking_feed"]).rows
+    assert physical_plan(screened).count("Exchange hashpartitioning") == 1
+
+
 def test_planning_for_tiny_tables_runs_no_job(spark, db, configure):
     configure({TINY_TABLE_BYTES: 2**20})
     jobs, batch = spark.sparkContext.statusTracker(), db["booking_feed"]

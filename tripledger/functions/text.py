@@ -19,12 +19,15 @@ _UNACCENTED = {
 def plain_words(text: Column | str) -> Column:
     """The words of a text in lower case without accents, one space apart. Hyphens stay in words."""
     folded = F.translate(F.lower(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    unmarked = F.regexp_replace(folded, r"[\u0300-\u036f]", "")
-    # Translating is slow, and text of one byte per character has no accents.
-    plain = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(unmarked)
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}-]+", " "))
+    unmarked = _lowered_if_ascii(text).otherwise(F.regexp_replace(folded, r"\p{InCombiningDiacriticalMarks}", ""))
+    return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}-]+", " "))
 
 
 def mailbox(email: Column | str) -> Column:
     """A mail address without outer spaces and with A to Z in lower case. Other letters keep their case."""
-    return F.translate(F.trim(email), ascii_uppercase, ascii_lowercase)
+    return F.trim(_lowered_if_ascii(email).otherwise(F.translate(email, ascii_uppercase, ascii_lowercase)))
+
+
+def _lowered_if_ascii(text: Column | str) -> Column:
+    """The start of a ``when``: most text is ASCII, which can do without the much slower ``translate``."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text))

@@ -7,7 +7,6 @@ price, taken as normal around a level set by the kind, the party size and the pr
 
 from __future__ import annotations
 
-from collections import Counter
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
@@ -27,9 +26,7 @@ _PRIOR_BOOKINGS = 10
 # Before any booking is seen, a kind that a provider does not sell counts this much of one that it does.
 _UNSOLD_WEIGHT = 0.1
 _MIN_VARIANCE = 0.01
-
-# Training figures by kind and service mask. A kind's figures over all services are under the mask None.
-KindFigures = dict[tuple[str, int | None], Row]
+_SERVICE_MASKS = range(ALL_KINDS + 1)
 
 
 def infer_booking_kind(db: Database, test_from: date) -> DataFrame:
@@ -48,7 +45,7 @@ def infer_booking_kind(db: Database, test_from: date) -> DataFrame:
     is_training = (kinds > 0) & booked_before(test_from)
 
     figures = _kind_figures(bookings.where(is_training))
-    residuals = {kind: _price_residual(figures.get((kind, None))) for kind in KINDS}
+    residuals = {kind: _price_residual(figures.get(kind)) for kind in KINDS}
     providers = _provider_figures(bookings.where(is_training), residuals)
     variance = F.greatest(F.coalesce(F.avg("own_variance"), F.lit(1)), F.lit(_MIN_VARIANCE))
 
@@ -65,15 +62,16 @@ def infer_booking_kind(db: Database, test_from: date) -> DataFrame:
     )
 
 
-def _kind_figures(training: DataFrame) -> KindFigures:
-    """Counts, and the line of log price over party size. Three kinds and eight masks bound the result."""
-    figures = training.rollup("actual_kind", "sells").agg(
-        F.count("*").alias("n_bookings"),
+def _kind_figures(training: DataFrame) -> dict[str, Row]:
+    """Per kind that occurs: its bookings ``by_services`` mask, and its line of log price over party size."""
+    figures = training.groupBy("kinds").agg(
+        kind_letters(F.col("kinds")).alias("kind"),
+        F.array(*(F.count_if(F.col("sells") == mask) for mask in _SERVICE_MASKS)).alias("by_services"),
         F.avg("log_price").alias("mean_price"),
         F.avg("party").alias("mean_party"),
         F.zeroifnull(F.regr_slope("log_price", "party")).alias("slope"),
     )
-    return {(row.actual_kind, row.sells): row for row in figures.collect()}
+    return {row.kind: row for row in figures.collect()}
 
 
 def _price_residual(line: Row | None) -> Column:
@@ -83,12 +81,12 @@ def _price_residual(line: Row | None) -> Column:
     return F.col("log_price") - line.mean_price - line.slope * (F.col("party") - line.mean_party)
 
 
-def _share_under_services(kind: str, figures: KindFigures) -> Column:
+def _share_under_services(kind: str, figures: dict[str, Row]) -> Column:
     """The share of a kind among the bookings of providers that sell what a booking's provider ``sells``."""
-    counts = Counter({cell: row.n_bookings for cell, row in figures.items()})
     shares = []
-    for sells in range(ALL_KINDS + 1):
-        weights = {k: counts[k, sells] + (1 if sells & bit else _UNSOLD_WEIGHT) for k, bit in KIND_BITS.items()}
+    for sells in _SERVICE_MASKS:
+        seen = {k: row.by_services[sells] for k, row in figures.items()}
+        weights = {k: seen.get(k, 0) + (1 if sells & bit else _UNSOLD_WEIGHT) for k, bit in KIND_BITS.items()}
         shares.append(weights[kind] / sum(weights.values()))
     return F.lit(shares)[F.col("sells")]
 

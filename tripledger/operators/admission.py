@@ -33,7 +33,7 @@ from tripledger.operators.validation import (
     value_of,
 )
 from tripledger.scaling.sizes import is_small, spread
-from tripledger.scaling.skew import flag_first_arrivals, has_hot_keys
+from tripledger.scaling.skew import claim_of, flag_first_arrivals, has_hot_keys
 from tripledger.schema import (
     BOOKING_FEED,
     BOOKINGS,
@@ -159,7 +159,9 @@ def _screen_keyed(db: Database, feed_rows: DataFrame, table: Table, check_parent
     A refused row claims no key, so a later correction of it gets in.
     """
     if is_small(feed_rows):
-        batch, stored, hot_keys = spread(feed_rows), working_set(db, feed_rows), False
+        # The lookups are broadcast, so the one shuffle may as well come first and share out the validation.
+        batch = feed_rows.repartition(claim_of(feed_rows, table.key))
+        stored, hot_keys = working_set(db, feed_rows), False
     else:
         batch, stored, hot_keys = feed_rows, db, has_hot_keys(feed_rows, table.key)
 

@@ -157,6 +157,7 @@ def monthly_loyalty(db: Database, cap: Decimal = WALLET_CAP) -> DataFrame:
     so_far = all_years.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         plans.client_totals(db["bookings"], db["trips"], month=month_start("booked_at"))
+        .repartition("client_id")
         .join(db["travellers"], "client_id", "left_semi")
         .withColumn("year", F.year("month"))
         .withColumn("spent", from_cents(F.sum("spend_cents").over(earlier_this_year)))

@@ -52,23 +52,28 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
     return grouped.withColumns({column: F.greatest(column, column) for column in key})
 
 
+def claim_of(rows: DataFrame, key: str) -> Column:
+    """The key that a row competes for. Rows without one are spread by their ``seq`` instead."""
+    return F.coalesce(key, F.col("seq").cast(rows.schema[key].dataType))
+
+
 def flag_first_arrivals(rows: DataFrame, key: str, eligible: Column, *, hot_keys: bool) -> DataFrame:
     """Add ``is_first``: true for the eligible row with the lowest ``seq`` of each key.
 
     The result is partitioned by a new column ``claim``, which is the key wherever ``is_first``
-    holds, so a join on it needs no further shuffle. Rows that are out of the race are spread by
-    their ``seq`` instead. With ``hot_keys``, rows first compete within a salted share of their key
-    and only the winners stay in the race, so no task sees a whole key.
+    holds, so a join on it needs no further shuffle. Without ``hot_keys``, rows that are already
+    partitioned by ``claim_of`` are not shuffled at all. With them, rows first compete within a
+    salted share of their key and only the winners keep their claim, so no task sees a whole key.
     """
     seq, in_race = F.col("seq"), F.col("in_race")
 
     def leads(*group: Column | str) -> Column:
         return in_race & (seq == F.min(F.when(in_race, seq)).over(Window.partitionBy(*group)))
 
-    rows = rows.withColumn("in_race", eligible)
+    rows, claim = rows.withColumn("in_race", eligible), claim_of(rows, key)
     if hot_keys:
         rows = rows.withColumn("in_race", leads(key, F.pmod(F.xxhash64(seq), _SALTS)))
-    claim = F.when(in_race, F.col(key)).otherwise(seq.cast(rows.schema[key].dataType))
+        claim = F.when(in_race, claim).otherwise(seq.cast(rows.schema[key].dataType))
     return rows.withColumn("claim", claim).withColumn("is_first", leads("claim")).drop("in_race")
 
 
