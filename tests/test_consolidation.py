@@ -9,14 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparison import tuples
-from tests.row_model import Agency, replayed
+from tests.comparison import assert_same_tables, tuples
+from tests.row_model import Agency, loaded_parents_first, replayed
 from tests.samples import PLANS, booking, client, detail_request, feed, provider, trip
 from tripledger.kernels import trip_walk
 from tripledger.operators import consolidation
 from tripledger.operators.admission import screen_details
 from tripledger.operators.providers import before_and_after, consolidate_providers
-from tripledger.plans.loads import replay_log
+from tripledger.plans.loads import load_feeds, replay_log
 from tripledger.schema import SERVICE_CODES
 from tripledger.settings import MAX_GROUP_ROWS
 
@@ -89,34 +89,62 @@ LARGE_TRIPS = {
 }
 
 
-@pytest.mark.parametrize("shape", LARGE_TRIPS)
-def test_a_split_trip_gives_the_same_moves_and_no_task_gets_all_of_it(database, configure, monkeypatch, shape):
-    random, limit, groups = Random(shape), 128, []
-    tables = {
-        "providers": SELLERS,
-        "bookings": [booking(n, 1, random.randrange(10)) for n in range(300)],
-        "detail_feed": feed(*(detail_request(random.choice("AHT"), n) for n in LARGE_TRIPS[shape](random))),
-    }
-    agency, expected = Agency(tables), []
+def moves_one_at_a_time(tables: dict) -> list[tuple]:
+    """The seq and both providers of each request, from the row-at-a-time model."""
+    agency, moves = Agency(tables), []
     for request in tables["detail_feed"]:
         row = agency.find("bookings", request["booking_id"])
         before = row["provider_id"]
         agency.consolidate(row, request["kind"])
-        expected.append((request["seq"], before, row["provider_id"]))
+        moves.append((request["seq"], before, row["provider_id"]))
+    return moves
 
-    walk = consolidation._walk
+
+@pytest.fixture
+def groups(monkeypatch) -> list[int]:
+    """Fills with the number of requests in each shard that gets walked."""
+    walk, sizes = consolidation._walk, []
 
     def measured_walk(events, test_capability):
-        groups.extend(row["count"] for row in events.where("kind > 0").groupBy("trip_id", "shard").count().collect())
+        sizes.extend(row["count"] for row in events.where("kind > 0").groupBy("trip_id", "shard").count().collect())
         return walk(events, test_capability)
 
     monkeypatch.setattr(consolidation, "_walk", measured_walk)
+    return sizes
+
+
+@pytest.mark.parametrize("shape", LARGE_TRIPS)
+def test_a_split_trip_gives_the_same_moves_and_no_task_gets_all_of_it(database, configure, groups, shape):
+    random, limit = Random(shape), 128
+    tables = {
+        "providers": SELLERS,
+        "bookings": [booking(n, 1, random.randrange(10)) for n in range(300)],
+        "detail_feed": feed(*(detail_request(random.choice("AHT"), n) for n in LARGE_TRIPS[shape](random))),
+    }
     configure({MAX_GROUP_ROWS: limit, "spark.sql.execution.arrow.maxRecordsPerBatch": 17})
     db = database(**tables)
-    assert tuples(consolidate_providers(db, db["detail_feed"]), "turn", "provider_before", "provider_after") == expected
+    moves = consolidate_providers(db, db["detail_feed"])
+    assert tuples(moves, "turn", "provider_before", "provider_after") == moves_one_at_a_time(tables)
     assert len(groups) > 1 and max(groups) <= 2 * limit
 
 
+def test_all_copies_of_a_resent_request_are_answered_but_few_are_walked(database, configure, groups):
+    runs = [("T", 0, 1001), ("H", 1, 1), ("T", 0, 600), ("T", 2, 4), ("A", 0, 5), ("H", 0, 6), ("T", 3, 802)]
+    tables = {
+        "providers": SELLERS,
+        "bookings": [booking(n, 1, seller) for n, seller in enumerate([T3, HT, AHT, T, T2, AH])],
+        "detail_feed": feed(*(detail_request(kind, n) for kind, n, copies in runs for _ in range(copies))),
+    }
+    configure({MAX_GROUP_ROWS: 128})
+    db = database(**tables)
+    moves = consolidate_providers(db, db["detail_feed"])
+    assert tuples(moves, "turn", "provider_before", "provider_after") == moves_one_at_a_time(tables)
+    assert len(groups) == 1 and groups[0] < 64
+
+    after = db.apply(load_feeds(db, {"detail_feed": db["detail_feed"]}))
+    assert_same_tables(after, loaded_parents_first(tables | {"master_feed": [], "booking_feed": []}))
+
+
 def test_a_split_trip_whose_bookings_arrive_between_the_requests(database, configure):
     random = Random(5)
     ids, seqs = random.sample(range(200), 200), random.sample(range(500), 500)

@@ -9,7 +9,8 @@ that Spark shuffles by trip and sorts, and ``trip_walk`` streams over it. An eve
 * ``kind``: the bit of the requested kind, or 0 for the booking itself, and
 * ``turn``: when it happens, null for a booking that is there from the start.
 
-Trips that are too large for one task are split by ``large_trips``, with exactly the same result.
+Trips that are too large for one task are shortened by ``resent_requests`` and split by
+``large_trips``, with exactly the same result.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tripledger.functions.services import kind_mask, overlaps
 from tripledger.kernels.trip_walk import UNKNOWN_SERVICES, walk_trips
 from tripledger.operators.large_trips import walk_in_passes
 from tripledger.operators.lookups import SINCE
+from tripledger.operators.resent_requests import walk_without_echoes
 from tripledger.scaling.sizes import for_reuse, is_tiny
 from tripledger.scaling.skew import large_keys, per_key
 from tripledger.sources.scratch import materialize
@@ -70,7 +72,8 @@ def answer_requests(events: DataFrame, *, test_capability: bool) -> DataFrame:
     large_trips = large_keys(events, "trip_id")
     if not is_tiny(events) and not large_trips.isEmpty():
         large_trips = materialize(large_trips)
-        moves.extend(walk_in_passes(events.join(large_trips, "trip_id", "left_semi"), walk))
+        their_events = events.join(large_trips, "trip_id", "left_semi")
+        moves.append(walk_without_echoes(their_events, partial(walk_in_passes, walk=walk)))
         events = events.join(large_trips, "trip_id", "left_anti")
     moves.append(walk(events.select("*", *constants(shard=0, is_copy=False))))
     return union_all(part.select(*_MOVE_COLUMNS) for part in moves)

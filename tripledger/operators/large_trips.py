@@ -15,8 +15,7 @@ A request only ever takes the provider of one of its trip's lowest bookings, whi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,22 +34,22 @@ _SAMPLES_PER_PASS = 64
 _STEPS_PER_PASS = 2**40
 
 
-def walk_in_passes(events: DataFrame, walk: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+def walk_in_passes(events: DataFrame, walk: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The answers of ``walk`` for large trips, pass by pass. Most trips need only one."""
-    for first_step in count(0, _STEPS_PER_PASS):
-        step = F.col("step") + first_step
+    passes = []
+    while True:
+        step = F.col("step") + len(passes) * _STEPS_PER_PASS
         events = materialize(_mark_eventful(events))
         horizons = materialize(_horizons(events))
         cuts = materialize(_cuts(events, horizons))
         if cuts.isEmpty():
-            yield walk(_shards(events, horizons)).withColumn("step", step)
-            return
+            return union_all([*passes, walk(_shards(events, horizons)).withColumn("step", step)])
 
         timed = events.drop("is_eventful").join(cuts, "trip_id", "left")
         is_later = is_true(F.col("turn") > F.col("cut"))
         now = materialize(_mark_eventful(timed.where(~is_later).drop("cut")))
         moves = materialize(walk(_shards(now, materialize(_horizons(now)))))
-        yield moves.withColumn("step", step)
+        passes.append(moves.withColumn("step", step))
 
         reached = moves.groupBy("booking_id").agg(
             F.max_by("provider_after", "step").alias("provider_id"), F.max_by("sells", "step").alias("sells")
