@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
-from tripledger.frames import constants, union_all
 from tripledger.operators.totals import merge_totals, revenue_totals
 from tripledger.operators.validation import valid_rows
 from tripledger.schema import BOOKINGS
@@ -24,20 +23,30 @@ _KEY = ("booked_on", "provider_id")
 
 
 def stream_daily_revenue(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the daily totals current from booking rows that arrive in ``seq`` order.
+    """Keep the daily totals current from booking rows that arrive in ``seq`` order."""
+    return start_job(warehouse, "daily_revenue", new_bookings(stream), _add_to_totals, interval)
 
-    ``dropDuplicates`` would keep any one of a batch's rows for an id, not the first. So it only
-    announces the ids that are new, and the batch job picks their first valid row.
-    """
-    rows = valid_rows(stream, BOOKINGS, "seq").select("booking_id", "seq", "booked_at", "provider_id", "price")
-    new_ids = rows.select("booking_id").dropDuplicates().select("*", *constants(is_new=True))
-    return start_job(warehouse, "daily_revenue", union_all([rows, new_ids]), _add_new_bookings, interval)
 
+def new_bookings(stream: DataFrame) -> DataFrame:
+    """The first valid row of each booking id, once, in the micro-batch that brings it.
 
-def _add_new_bookings(db: Database, batch: DataFrame) -> Changes:
-    """Count each new booking id once, on its own day however long ago that is."""
+    ``dropDuplicates`` would keep any one of a batch's rows for an id, and shuffle all its copies to
+    one task. An aggregate picks the first and combines copies on the map side. It reports an id in
+    every batch that names it, but only in the first do all its rows have the same batch time.
+    """
     first_values = (F.min_by(column, "seq").alias(column) for column in ("booked_at", "provider_id", "price"))
-    new = batch.groupBy("booking_id").agg(F.bool_or("is_new").alias("is_new"), *first_values).where("is_new")
-    increment = revenue_totals(new, F.col("booked_at").cast("date").alias("booked_on"), "provider_id")
+    return (
+        valid_rows(stream, BOOKINGS, "seq")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("booking_id")
+        .agg(*first_values, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _add_to_totals(db: Database, bookings: DataFrame) -> Changes:
+    """Count each booking on its own day, however long ago that is."""
+    increment = revenue_totals(bookings, F.col("booked_at").cast("date").alias("booked_on"), "provider_id")
     merged = merge_totals(db.or_empty(DAILY_REVENUE, increment.schema), increment, _KEY)
     return Changes().upsert(DAILY_REVENUE, materialize(merged.drop("action")), _KEY)

@@ -39,6 +39,7 @@ def start_job(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_batch)
+        .outputMode("update")
         .option("checkpointLocation", warehouse.folder.locate(f"streams/{name}"))
         .trigger(**trigger)
         .start()
