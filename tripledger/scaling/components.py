@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.kernels.union_find import label_nodes
+from tripledger.scaling.salting import salted_join
 from tripledger.scaling.skew import per_key
 from tripledger.settings import max_group_rows
 from tripledger.sources.scratch import materialize
@@ -49,11 +50,8 @@ def _labels(edges: DataFrame, level: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("best.node", "best.rank").alias("pick"))
     )
-    contracted = (
-        edges.join(picks.toDF("a", "pick_a"), "a")
-        .join(picks.toDF("b", "pick_b"), "b")
-        .select("pick_a", "pick_b")
-        .toDF("a", "b")
-    )
-    above = _labels(contracted, level + 1).withColumnRenamed("node", "pick")
-    return materialize(picks.join(above, "pick", "left").select("node", F.coalesce("label", "pick").alias("label")))
+    half_contracted = salted_join(edges, picks.toDF("a", "pick_a"), ["a"], spread_by=["b"])
+    contracted = salted_join(half_contracted, picks.toDF("b", "pick_b"), ["b"], spread_by=["a"])
+    above = _labels(contracted.select("pick_a", "pick_b").toDF("a", "b"), level + 1).withColumnRenamed("node", "pick")
+    labelled = salted_join(picks, above, ["pick"], spread_by=["node"], how="left")
+    return materialize(labelled.select("node", F.coalesce("label", "pick").alias("label")))

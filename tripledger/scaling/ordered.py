@@ -17,13 +17,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tripledger.frames import local_frame
 from tripledger.functions.logic import add_known, any_of
+from tripledger.scaling.salting import Total
 from tripledger.scaling.skew import has_hot_keys
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
 
-# One of F.sum, F.min and F.max, and what it is taken over.
-Total = tuple[Callable[[Column | str], Column], Column | str]
-
 # How each aggregate combines the total of the other blocks with the total inside a block.
 _COMBINE = {F.sum: add_known, F.min: F.least, F.max: F.greatest}
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripledger.settings import max_broadcast_rows, tiny_table_bytes
 from tripledger.sources.scratch import materialize
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that ``rows`` are read from. Spark has listed the files, so this runs no job."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    """The size of all tables that ``rows`` are read from. Spark has listed the files, so this runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(table.stats().sizeInBytes() for table in tables.values())
 
 
 def is_tiny(rows: DataFrame) -> bool:
-    """Whether one task could take the whole of each table that ``rows`` are read from.
+    """Whether one task could take all the tables that ``rows`` are read from.
 
     Counting such rows, or sampling them for hot keys, would take longer than the worst plan for them does.
     """
@@ -27,6 +29,11 @@ def is_small(batch: DataFrame) -> bool:
     return is_tiny(batch) or batch.count() <= max_broadcast_rows(batch.sparkSession)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Narrow rows as a join side: broadcast if there are few enough of them, and otherwise left to be shuffled."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def for_reuse(rows: DataFrame) -> DataFrame:
     """Rows that several steps read: stored once, unless they are so tiny that computing them again is quicker."""
     return rows if is_tiny(rows) else materialize(rows)

@@ -37,8 +37,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output that is kept."""
-    return f"{shared_root(spark)}/tripledger/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for output that lasts as long as the application."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
