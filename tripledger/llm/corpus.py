@@ -72,11 +72,11 @@ def group_of(n_groups: int) -> Column:
     return F.pmod(F.xxhash64(*DOCUMENT), n_groups)
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
-    """A column function from a kernel that maps texts to one value each. It gets a few megabytes at a time."""
+def text_function(kernel: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int) -> Callable:
+    """A column function from a kernel that maps texts to one value each. It gets about ``slice_bytes`` at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts, slice_bytes)])
 
     return F.arrow_udf(apply, return_type)
 

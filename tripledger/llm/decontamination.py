@@ -20,9 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripledger.frames import union_all
-from tripledger.llm.corpus import DOCUMENT, count_groups, readable_text, texts_of, without_documents
+from tripledger.llm.corpus import DOCUMENT, count_groups, texts_of, whole_text, without_documents
 from tripledger.llm.kernels.edit_match import find_items, index_items
-from tripledger.llm.kernels.text import slices
+from tripledger.llm.kernels.text import SMALL_SLICE_BYTES, slices
 from tripledger.scaling.keyed import join_on_key
 from tripledger.sources.scratch import materialize
 
@@ -41,8 +41,8 @@ def find_benchmark_items(
     """
     if not 0 <= max_error_rate < 1:
         raise ValueError("max_error_rate must be at least 0 and below 1")
-    texts = texts_of(docs).withColumn("text", readable_text())
-    items = benchmark.select("item_id", readable_text().alias("text"))
+    texts = texts_of(docs)
+    items = benchmark.select("item_id", whole_text().alias("text"))
     n_blocks = count_groups(items, block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
     return union_all(_search(texts, items.where(block == own).distinct(), max_error_rate) for own in range(n_blocks))
@@ -71,7 +71,7 @@ def _search(texts: DataFrame, items: DataFrame, max_error_rate: float) -> DataFr
     arrow_schema = to_arrow_schema(schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], SMALL_SLICE_BYTES)):
             if found := list(find_items(rows["text"], index.value)):
                 holders, *figures = map(list, zip(*found, strict=True))
                 yield pa.record_batch([*rows.drop_columns("text").take(holders).columns, *figures], schema=arrow_schema)

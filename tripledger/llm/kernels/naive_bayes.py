@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripledger.llm.kernels.text import folded_characters, group_sums, offsets_of, slices
+from tripledger.llm.kernels.text import SMALL_SLICE_BYTES, folded_characters, group_sums, offsets_of, slices
 
 UNDETERMINED = "und"
 
@@ -41,10 +41,12 @@ def count_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     """A task's ``count`` for each ``cell`` of the matrix of languages by buckets, from rows of ``lang`` and ``text``."""
     counts = np.zeros((len(languages), 2**hash_bits), np.int64)
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-        for language in pc.unique(rows["lang"]).to_pylist():
-            for buckets, _ in ngram_rows(rows["text"].filter(pc.equal(rows["lang"], language)), max_order, hash_bits):
-                counts[languages.index(language)] += np.bincount(buckets, minlength=2**hash_bits)
+    for batch in batches:
+        for language in pc.unique(batch["lang"]).to_pylist():
+            texts, own = batch["text"].filter(pc.equal(batch["lang"], language)), counts[languages.index(language)]
+            for rows in slices(texts, SMALL_SLICE_BYTES):
+                for buckets, _ in ngram_rows(texts[rows], max_order, hash_bits):
+                    own += np.bincount(buckets, minlength=len(own))
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 

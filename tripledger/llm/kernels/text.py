@@ -11,7 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2 * 2**20
+# Kernels that work on each different word once take large slices of a batch. Those that make several
+# numbers of every character take small ones, whose arrays stay in the processor's cache.
+LARGE_SLICE_BYTES = 4 * 2**20
+SMALL_SLICE_BYTES = 2**18
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -25,13 +28,22 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Runs of rows that each hold one text and at most ``max_bytes`` more."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def readable(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD in place of any bytes that are not UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()], texts.type)
+    return texts
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, which are runs of anything but ASCII white space, and their offsets."""
     parts = pc.ascii_split_whitespace(texts)
@@ -48,7 +60,7 @@ def encoded(values: pa.Array, offsets: np.ndarray) -> Tokens:
 
 def folded_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the texts in lower case, each text between two spaces, and their offsets."""
-    padded = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ").to_pylist()
+    padded = [f" {text} " for text in pc.utf8_lower(readable(texts)).to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     return points, offsets_of(np.fromiter(map(len, padded), np.int64, len(padded)))
 

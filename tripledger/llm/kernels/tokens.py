@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripledger.llm.kernels.text import Tokens, encoded, from_blobs, group_sums, offsets_of, slices, split_words
+from tripledger.llm.kernels.text import (
+    LARGE_SLICE_BYTES,
+    Tokens,
+    encoded,
+    from_blobs,
+    group_sums,
+    offsets_of,
+    slices,
+    split_words,
+)
 
 Tokenize = Callable[[pa.Array], Tokens]
 
@@ -16,9 +25,6 @@ Tokenize = Callable[[pa.Array], Tokens]
 END_WORD = ""
 END_BYTE = 0xFF
 
-# Larger slices hold more copies of each token, which are then counted or looked up once.
-_SLICE_BYTES = 4 * 2**20
-
 
 def words_and_end(texts: pa.Array) -> Tokens:
     """Each text's words with A to Z in lower case, and then ``END_WORD``."""
@@ -71,4 +77,4 @@ def weigh_tokens(batches: Iterator[pa.RecordBatch], tokenize: Tokenize, frequent
 
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES))
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], LARGE_SLICE_BYTES))

@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.llm.corpus import across_cores, readable_text, text_function, texts_of
+from tripledger.llm.corpus import across_cores, text_function, texts_of, whole_text
 from tripledger.llm.kernels.naive_bayes import UNDETERMINED, classify, count_ngrams
+from tripledger.llm.kernels.text import SMALL_SLICE_BYTES
 
 MAX_ORDER = 4
 HASH_BITS = 17
@@ -40,8 +41,10 @@ class LanguageClassifier:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         model = spark.sparkContext.broadcast(vars(self))
-        score = text_function(lambda texts: classify(texts, **model.value), "lang_pred string, score double")
-        return score(readable_text(text))
+        score = text_function(
+            lambda texts: classify(texts, **model.value), "lang_pred string, score double", SMALL_SLICE_BYTES
+        )
+        return score(whole_text(text))
 
 
 def train_classifier(
@@ -51,7 +54,7 @@ def train_classifier(
 
     Raises ValueError if there are so many languages that the matrix would exceed ``MAX_MODEL_BYTES``.
     """
-    labelled = docs.select(F.col("lang").cast("string").alias("lang"), readable_text().alias("text"))
+    labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & _has_letter())
     max_languages = MAX_MODEL_BYTES // (4 * 2**hash_bits)
     n_docs = dict(labelled.groupBy("lang").count().take(max_languages + 1))

@@ -39,7 +39,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: in
         own, remembered = shared.value
         return encode_by_word(texts, own, end_id, remembered) if by_word else encode_texts(texts, own, end_id)
 
-    return text_function(encode, "binary")(readable_text(text))
+    return text_function(encode, "binary", 2 * 2**20)(readable_text(text))
 
 
 def pack_documents(

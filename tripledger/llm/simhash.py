@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tripledger.frames import union_all
 from tripledger.llm.corpus import DOCUMENT, keep_once, text_function, texts_of
 from tripledger.llm.kernels.fingerprints import bucket_links, finer_masks, fingerprints, split_bits
+from tripledger.llm.kernels.text import SMALL_SLICE_BYTES
 from tripledger.scaling.components import with_component
 from tripledger.scaling.salting import salted_join, with_group_totals
 from tripledger.sources.scratch import materialize
@@ -73,7 +74,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     A to Z count in lower case, and words are runs of anything but ASCII white space. Every shingle
     votes with its XXH64, repeats too. A shorter text is one shingle, and one without words gives zero.
     """
-    return text_function(partial(fingerprints, shingle_words=shingle_words), "long")(text)
+    return text_function(partial(fingerprints, shingle_words=shingle_words), "long", SMALL_SLICE_BYTES)(text)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:

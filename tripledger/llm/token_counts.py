@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tripledger.llm.corpus import text_function, texts_of
 from tripledger.llm.kernels.automaton import WORD_START, build_automaton, count_text_pieces
+from tripledger.llm.kernels.text import LARGE_SLICE_BYTES
 
 
 def word_piece_vocabulary(entries: Iterable[str]) -> list[bytes]:
@@ -44,7 +45,6 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
     A null or empty text has no tokens, and repeated rows are each reported.
     """
     automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(vocabulary))
-    count = text_function(
-        lambda texts: count_text_pieces(texts, automaton.value), "n_words long, n_tokens long, n_unknown long"
-    )
+    figures = "n_words long, n_tokens long, n_unknown long"
+    count = text_function(lambda texts: count_text_pieces(texts, automaton.value), figures, LARGE_SLICE_BYTES)
     return texts_of(docs).select("doc_id", count(F.col("text")).alias("counts")).select("doc_id", "counts.*")
