@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -14,10 +15,16 @@ from tests.comparison import records
 from tests.llm.corpora import ODD_ROWS, frame, prose, stored_rows
 from tripledger.llm import queries
 from tripledger.llm.corpus import tokenizer_file
+from tripledger.llm.kernels.encoding import encode_by_word, encode_texts
 from tripledger.llm.kernels.sum_of_squares import Piece, SumOfSquares, pack
 from tripledger.llm.packing import assemble_sequences, pack_documents
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+
+
 def ids_of(rows, name=queries.PACKING_TOKENIZER):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
@@ -56,6 +63,12 @@ def test_every_id_lies_in_one_piece_and_only_small_gaps_remain(sizes, min_cut):
     assert all(0 <= gap < 32 for gap in gaps) and all(gap < (min_cut or 32) for gap in gaps[:-1])
 
 
+@settings(deadline=None)
+@given(st.lists(st.text(st.sampled_from("aZéÑßİµЖΣ's.,-1 \n\u0301\xa0") | st.characters(codec="utf-8")), min_size=1))
+def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, texts):
+    assert encode_by_word(pa.array(texts), tokenizer, 2, {}).equals(encode_texts(pa.array(texts), tokenizer, 2))
+
+
 def test_the_query_covers_all_ids_with_little_padding(spark, medium_dir):
     pieces, ids = records(queries.packing(spark, medium_dir)), dict(ids_of(stored_rows(medium_dir)))
     reached = Counter()

@@ -36,11 +36,6 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def readable_text(text: Column | str = "text") -> Column:
-    """``whole_text`` for code that decodes it: bytes that are not UTF-8 count as U+FFFD."""
-    return F.make_valid_utf8(whole_text(text))
-
-
 def is_held_out(n_folds: int, fold: int) -> Column:
     """Whether a document lies in a fold: crc32 of its id as text, modulo ``n_folds``. A null id lies in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

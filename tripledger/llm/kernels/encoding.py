@@ -1,50 +1,76 @@
-"""Turning texts into token ids with a ready-made tokenizer, encoding each different word only once."""
+"""Turning texts into token ids with a ready-made tokenizer.
 
-from __future__ import annotations
+Some byte-level tokenizers drop white space, ignore case, and end a word at a full stop or comma. With
+those, each different word is encoded only once, and the bytes of a *plain* one, of everyday letters
+alone, go straight to the tokenizer's model. Any other tokenizer gets whole texts.
+"""
 
-from itertools import chain
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tripledger.llm.kernels.text import encoded, offsets_of, split_words, to_blobs
+from tripledger.llm.kernels.text import encoded, offsets_of, readable, split_words, to_blobs
 
 _WORDS_PER_CALL = 256
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_WORD_LENGTH = 32
-_PROBE = "  One word,\tthen  ANOTHER's 12\r\n\x0b\x0cété.\n"
+# The Latin and Cyrillic letters whose lower case is one letter again.
+_PLAIN_LETTERS = "".join(
+    letter for letter in map(chr, (*range(0x180), *range(0x400, 0x460))) if letter.isalpha() and len(letter.lower()) == 1
+)
+_PROBE = f"  One word,\tthen  ANOTHER's 12.\r\n\x0b\x0cÉté... {_PLAIN_LETTERS}.,\n, End."
 
 
-def ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a tokenizer encodes a text as it does the text's words one by one."""
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split()))
-    return whole == list(chain(*words))
+def can_encode_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether ``encode_by_word`` gives the tokenizer's own ids for a text with every case that it relies on."""
+    added = (f"a {token.content} b{token.content}." for token in tokenizer.get_added_tokens_decoder().values())
+    probes = pa.array([_PROBE, *added])
+    return encode_by_word(probes, tokenizer, 0, {}).equals(encode_texts(probes, tokenizer, 0))
 
 
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> pa.Array:
     """Each text's ids and then ``end_id``, as little-endian unsigned 32-bit numbers."""
-    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    return pa.array([np.array([*encoding.ids, end_id], "<u4").tobytes() for encoding in encodings], pa.binary())
+    ids = ([*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for text in readable(texts).to_pylist())
+    return pa.array([np.array(own, "<u4").tobytes() for own in ids], pa.binary())
 
 
 def encode_by_word(texts: pa.Array, tokenizer: Tokenizer, end_id: int, remembered: dict[str, bytes]) -> pa.Array:
-    """``encode_texts`` for a tokenizer that ignores white space, with a bounded memory of encoded words."""
-    distinct, codes, offsets = encoded(*split_words(texts))
-    words = distinct.to_numpy(zero_copy_only=False)
-    ids = np.fromiter(map(remembered.get, words), object, len(words))
-    unknown = np.flatnonzero(np.equal(ids, None))
-    ids[unknown] = _encode_words(words[unknown], tokenizer).to_numpy(zero_copy_only=False)
-    for place in unknown[: _MAX_REMEMBERED_WORDS - len(remembered)].tolist():
-        if len(words[place]) <= _MAX_REMEMBERED_WORD_LENGTH:
-            remembered[words[place]] = ids[place]
-
-    parts = pa.array([*ids, end_id.to_bytes(4, "little")], pa.binary()).take(np.insert(codes, offsets[1:], len(ids)))
-    _, ends, data = parts.buffers()
+    """The result of ``encode_texts``, put together word by word with a bounded memory of encoded words."""
+    words, codes, offsets = encoded(*split_words(readable(texts).cast(pa.string())))
+    endings = pc.utf8_ltrim(words, _PLAIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(endings, ".,"), "")
+    heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, ".,")), words)
+    tails = pc.if_else(is_plain, endings, "")
+    word_ids = pc.binary_join_element_wise(*(_recalled(own, tokenizer, remembered) for own in (heads, tails)), b"")
+
+    with_end = pa.concat_arrays([word_ids, pa.array([end_id.to_bytes(4, "little")])])
+    _, ends, data = with_end.take(np.insert(codes, offsets[1:], len(words))).buffers()
     text_offsets = np.frombuffer(ends, np.int32)[offsets + np.arange(len(offsets))]
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(text_offsets), data])
 
 
+def _recalled(parts: pa.Array, tokenizer: Tokenizer, remembered: dict[str, bytes]) -> pa.Array:
+    """The ids of each part of a word, encoded only if they are not remembered."""
+    coded = parts.dictionary_encode()
+    words = coded.dictionary.to_numpy(zero_copy_only=False)
+    ids = np.fromiter(map(remembered.get, words), object, len(words))
+    is_new = np.equal(ids, None)
+    is_plain = pc.binary_length(pc.utf8_ltrim(coded.dictionary, _PLAIN_LETTERS)).to_numpy() == 0
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    for chosen, encoder in ((is_new & is_plain, bare), (is_new & ~is_plain, tokenizer)):
+        ids[chosen] = _encode_words(words[chosen], encoder).to_numpy(zero_copy_only=False)
+
+    is_short = pc.binary_length(coded.dictionary).to_numpy() <= _MAX_REMEMBERED_WORD_LENGTH
+    kept = np.flatnonzero(is_new & is_short)[: _MAX_REMEMBERED_WORDS - len(remembered)]
+    remembered.update(zip(words[kept], ids[kept], strict=True))
+    return pa.array(ids, pa.binary()).take(coded.indices)
+
+
 def _encode_words(words: np.ndarray, tokenizer: Tokenizer) -> pa.Array:
     ids, sizes = [], [np.zeros(0, np.int64)]
     for first in range(0, len(words), _WORDS_PER_CALL):

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripledger.llm.corpus import count_groups, group_of, readable_text, text_function, texts_of
-from tripledger.llm.kernels.encoding import encode_by_word, encode_texts, ignores_white_space
+from tripledger.llm.corpus import count_groups, group_of, text_function, texts_of, whole_text
+from tripledger.llm.kernels.encoding import can_encode_by_word, encode_by_word, encode_texts
 from tripledger.llm.kernels.sum_of_squares import ID_BYTES, pack_lane
+from tripledger.llm.kernels.text import LARGE_SLICE_BYTES
 
 CAPACITY = 4096
 MIN_CUT = 16
@@ -31,7 +32,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: in
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = ignores_white_space(tokenizer)
+    by_word = can_encode_by_word(tokenizer)
     # A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -39,7 +40,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: in
         own, remembered = shared.value
         return encode_by_word(texts, own, end_id, remembered) if by_word else encode_texts(texts, own, end_id)
 
-    return text_function(encode, "binary", 2 * 2**20)(readable_text(text))
+    return text_function(encode, "binary", LARGE_SLICE_BYTES)(whole_text(text))
 
 
 def pack_documents(
