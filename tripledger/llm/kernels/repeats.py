@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripledger.llm.kernels.text import combine, encoded, from_blobs, offsets_of, room_left, split_words, to_blobs, xxh64
+from tripledger.llm.kernels.text import combine, from_blobs, group_sums, offsets_of, split_words, to_blobs, xxh64
+
+_STRETCH_WORDS = 2**15
 
 
 class Level(NamedTuple):
@@ -33,25 +35,24 @@ class Block:
 
     def __init__(self, docs: pa.Table):
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.words = encoded(*split_words(self.docs["text"].combine_chunks()))
+        self.words, self.offsets = split_words(self.docs["text"].combine_chunks())
 
     def questions(self, starts: np.ndarray, level: Level, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bucket and name of each different window, in sending order, and which one begins at each start."""
-        word_hashes = xxh64(self.words.distinct, 0)
-
-        def window_hashes(lane: int) -> np.ndarray:
-            return _doubled(combine(word_hashes, lane)[self.words.codes], level.length)[starts]
-
-        first = window_hashes(0)
-        placed = ((first >> 32) * np.uint64(n_buckets) >> 32 << 32) | (first & 0xFFFFFFFF)
-        keys = [placed, window_hashes(1)] if level.final else [placed]
+        is_needed = _covered(starts, level.length, len(self.words))
+        needed, places = self.words.filter(is_needed).dictionary_encode(), np.cumsum(is_needed, dtype=np.int32)[starts] - 1
+        word_hashes, codes = xxh64(needed.dictionary, 0), needed.indices.to_numpy()
+        keys = [_window_hashes(combine(word_hashes, lane), codes, level.length)[places] for lane in range(1 + level.final)]
+        # The upper half of the first hash chooses the bucket and gives way to its number, by which names then sort.
+        upper = keys[0].view("<u4")[1::2]
+        upper %= n_buckets
         examples, which = _distinct(keys)
-        halves = np.column_stack([key[examples] for key in keys]).astype("<u8").view("<u4")
+        halves = np.column_stack([key[examples] for key in keys]).view("<u4")
         return halves[:, 1], np.delete(halves, 1, axis=1), which
 
     def repeated(self, answers: pa.Table, level: Level, n_buckets: int) -> np.ndarray:
         """For each word, whether the level's window that starts there also starts somewhere else."""
-        is_repeated = np.zeros(len(self.words.codes), bool)
+        is_repeated = np.zeros(len(self.words), bool)
         if answers.num_rows:
             payloads = answers.sort_by("bucket")["payload"]
             starts = np.flatnonzero(np.unpackbits(from_blobs(payloads[:1], "u1")[0]))
@@ -63,7 +64,7 @@ class Block:
 def ask(docs: pa.Table, answers: pa.Table | None, previous: Level | None, level: Level, n_buckets: int) -> pa.Table:
     """A block's messages about the windows both of whose halves were repeated. None if there are no such windows."""
     block, block_id = Block(docs), docs["block"][0].as_py()
-    is_candidate = room_left(block.words.offsets) >= level.length
+    is_candidate = _fitting(block.offsets, level.length)
     if previous is not None:
         halves = block.repeated(answers, previous, n_buckets)
         is_candidate &= halves & np.roll(halves, previous.length - level.length)
@@ -83,20 +84,17 @@ def answer(questions: pa.Table, level: Level) -> pa.Table:
     if questions["bucket"][0].as_py() < 0:
         return questions
     names, offsets = from_blobs(questions["payload"], level.name_type)
-    which = _distinct(list(names.T))[1]
+    keys = [np.ascontiguousarray(names[:, 1:]).view("<u8")[:, 0], names[:, 0]] if level.final else [names[:, 0]]
+    which = _distinct(keys)[1]
     return questions.drop_columns("payload").append_column("payload", to_blobs(np.bincount(which)[which] > 1, offsets))
 
 
 def cut(docs: pa.Table, answers: pa.Table, level: Level, n_buckets: int) -> pa.Table:
     """A block's documents without the words that a repeated window covers."""
     block = Block(docs)
-    distinct, codes, offsets = block.words
-    starts = np.flatnonzero(block.repeated(answers, level, n_buckets))
-    edges = np.zeros(len(codes) + 1, np.int8)
-    edges[starts] += 1
-    edges[starts + level.length] -= 1
-    is_kept = np.cumsum(edges[:-1]) == 0
-    kept_offsets = offsets_of(is_kept)[offsets]
+    offsets, starts = block.offsets, np.flatnonzero(block.repeated(answers, level, n_buckets))
+    is_kept = ~_covered(starts, level.length, len(block.words))
+    kept_offsets = offsets_of(group_sums(is_kept, offsets))
 
     owners = np.searchsorted(offsets, starts, "right") - 1
     opens = (np.diff(starts, prepend=0) > level.length) | (np.diff(owners, prepend=-1) > 0)
@@ -106,12 +104,35 @@ def cut(docs: pa.Table, answers: pa.Table, level: Level, n_buckets: int) -> pa.T
         "doc_id": block.docs["doc_id"],
         "n_words": np.diff(offsets),
         "n_removed": np.diff(offsets) - np.diff(kept_offsets),
-        "kept_text": pc.binary_join(pa.ListArray.from_arrays(kept_offsets, distinct.take(codes[is_kept])), " "),
+        "kept_text": pc.binary_join(pa.ListArray.from_arrays(kept_offsets, block.words.filter(is_kept)), " "),
         "removed_spans": pa.ListArray.from_arrays(np.searchsorted(starts[opens], offsets), spans),
     }
     return pa.table(result)
 
 
+def _fitting(offsets: np.ndarray, length: int) -> np.ndarray:
+    """For each word, whether a window of this length from there stays within its document."""
+    n_words = np.diff(offsets)
+    n_starts = np.maximum(n_words - length + 1, 0)
+    return np.repeat(np.tile([True, False], len(n_words)), np.column_stack([n_starts, n_words - n_starts]).ravel())
+
+
+def _covered(starts: np.ndarray, length: int, n_words: int) -> np.ndarray:
+    """For each word, whether it lies in one of the windows."""
+    edges = np.zeros(n_words + length, np.int8)
+    edges[starts] = 1
+    return np.cumsum(edges - np.roll(edges, length), dtype=np.int32)[:n_words] > 0
+
+
+def _window_hashes(word_hashes: np.ndarray, codes: np.ndarray, length: int) -> np.ndarray:
+    """``_doubled`` for a long run of coded words, in stretches whose arrays stay in the processor's cache."""
+    hashes, stretch = np.empty(len(codes), "<u8"), max(_STRETCH_WORDS, length)
+    for first in range(0, len(codes), stretch):
+        own = hashes[first : first + stretch]
+        own[:] = _doubled(word_hashes.take(codes[first : first + stretch + length]), length)[: len(own)]
+    return hashes
+
+
 def _doubled(word_hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each position, made from those of its two halves."""
     if length == 1:
@@ -123,12 +144,13 @@ def _doubled(word_hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """One row for each different combination of the keys, in their order, and each row's rank among those."""
-    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
-    is_first = np.zeros(len(order), bool)
-    is_first[:1] = True
-    for key in keys:
-        ordered = key[order]
-        is_first[1:] |= ordered[1:] != ordered[:-1]
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(is_first) - 1
+    order = np.argsort(keys[0])
+    changes = [np.diff(key[order]) != 0 for key in keys]
+    # The first key nearly always settles the order, and sorting by it alone is several times quicker.
+    if any((later & ~changes[0]).any() for later in changes[1:]):
+        order = np.lexsort(keys[::-1])
+        changes = [np.diff(key[order]) != 0 for key in keys]
+    is_first = np.r_[True, np.logical_or.reduce(changes)][: len(order)]
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(is_first, dtype=np.int32) - 1
     return order[is_first], ranks

@@ -95,11 +95,6 @@ def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def room_left(offsets: np.ndarray) -> np.ndarray:
-    """For each value, how many its group has from there on."""
-    return np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
-
-
 def to_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each group of values, or of a matrix's rows, as one binary value."""
     width = values.itemsize * int(np.prod(values.shape[1:]))
