@@ -35,6 +35,19 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def sizes_returned(monkeypatch, module, name: str) -> list[int]:
+    """A list that fills with the row counts of the DataFrames that a module's function returns from now on."""
+    function, sizes = getattr(module, name), []
+
+    def measured(*arguments):
+        result = function(*arguments)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(module, name, measured)
+    return sizes
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table and feed of a data folder."""
     connection = duckdb.connect()

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.comparison import physical_plan, tuples
 from tripledger.frames import local_frame
 from tripledger.scaling.components import with_component
+from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.ordered import OrderedGroups, with_position
+from tripledger.scaling.salting import salted_join, with_group_totals
 from tripledger.scaling.skew import flag_first_arrivals, has_hot_keys, large_keys, per_key
 from tripledger.settings import MAX_GROUP_ROWS
 
@@ -94,6 +96,33 @@ def test_a_join_with_per_key_totals_can_be_split_by_adaptive_execution(spark, co
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.fixture
+def without_adaptive_help(configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1, MAX_GROUP_ROWS: 100})
+
+
+def largest_partition(rows) -> int:
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_and_null_keys_of_a_join_are_spread(spark, without_adaptive_help, how):
+    rows = spark.range(3000).selectExpr("id AS seq", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 200 END AS owner")
+    lookup = spark.range(150).selectExpr("id AS owner", "-id AS detail")
+    for joined in (
+        join_lookup(rows, lookup, "owner", spread_by="seq", how=how),
+        salted_join(rows, lookup, ["owner"], spread_by=["seq"], how=how),
+    ):
+        assert tuples(joined) == tuples(rows.join(lookup, "owner", how))
+        assert largest_partition(joined) < 800
+
+
+def test_group_totals_equal_a_window_but_keep_a_hot_key_apart(skewed, without_adaptive_help):
+    totals = with_group_totals(skewed, ["owner"], spread_by=["seq"], total=(F.sum, "amount"), last=(F.max, "seq"))
+    expected = tuples(skewed, "*", "sum(amount) OVER (PARTITION BY owner)", "max(seq) OVER (PARTITION BY owner)")
+    assert tuples(totals) == expected and largest_partition(totals) < 800
+
+
 @pytest.mark.parametrize("limit", [100, 100_000])
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, configure, limit):
     configure({MAX_GROUP_ROWS: limit})

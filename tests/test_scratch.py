@@ -22,7 +22,7 @@ def test_a_scope_frees_its_own_tables_and_nothing_else(spark, tmp_path):
 
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["theirs.txt"]
     assert earlier.count() == 3
-    assert new_folder(session, "export").startswith(str(tmp_path))
+    assert new_folder(session, "export").startswith(f"file:{tmp_path}/tripledger/scratch-")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -13,6 +13,7 @@ from tripledger.functions.money import amount
 from tripledger.functions.text import mailbox
 from tripledger.operators.spend import qualifying_spend
 from tripledger.scaling.components import star_edges, with_component
+from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.skew import per_key
 from tripledger.schema import KINDS
 from tripledger.sources.scratch import materialize
@@ -44,7 +45,8 @@ def provider_substitution_groups(db: Database) -> DataFrame:
         .where(F.contains("services", "kind"))
         .select("kind", "provider_id")
     )
-    links = star_edges(db["bookings"].join(sellers, "provider_id"), ["trip_id", "kind"], "provider_id")
+    sales = join_lookup(db["bookings"], sellers, "provider_id", spread_by="booking_id")
+    links = star_edges(sales, ["trip_id", "kind"], "provider_id")
     edges = links.select(*(F.concat("kind", end).alias(end) for end in "ab"))
     members = with_component(sellers.withColumn("seller", F.concat("kind", "provider_id")), "seller", edges)
     return _with_group_figures(members, "provider_id").select("kind", "provider_id", "group_id", "group_size")

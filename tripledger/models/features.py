@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from tripledger.database import Database
 from tripledger.functions.services import kind_mask
 from tripledger.operators.details import booking_kinds
+from tripledger.scaling.joins import join_lookup
 from tripledger.schema import BOOKINGS
 from tripledger.sources.scratch import materialize
 
 
 def described_bookings(db: Database) -> DataFrame:
     """Every booking with the masks of its ``kinds`` and of what its provider ``sells``; 0 if unknown."""
+    providers = db["providers"].withColumn("sells", kind_mask(F.col("services")))
     return materialize(
-        db["bookings"]
+        join_lookup(db["bookings"], providers, "provider_id", spread_by="booking_id", how="left")
         .join(booking_kinds(db), "booking_id", "left")
-        .join(db["providers"].withColumn("sells", kind_mask(F.col("services"))), "provider_id", "left")
         .select(*BOOKINGS.columns, "kinds", "sells")
         .fillna(0, ["kinds", "sells"])
     )

@@ -18,6 +18,7 @@ from tripledger.functions.logic import choose
 from tripledger.functions.services import ALL_KINDS, KIND_BITS, kind_letters
 from tripledger.functions.times import booked_before
 from tripledger.models.features import described_bookings
+from tripledger.scaling.joins import join_lookup
 from tripledger.schema import KINDS
 from tripledger.sources.scratch import materialize
 
@@ -55,8 +56,7 @@ def infer_booking_kind(db: Database, test_from: date) -> DataFrame:
         return F.struct((F.ln(prior) - F.zeroifnull(misfit)).alias("score"), *constants(kind=kind))
 
     return (
-        bookings.where(~is_training)
-        .join(providers, "provider_id", "left")
+        join_lookup(bookings.where(~is_training), providers, "provider_id", spread_by="booking_id", how="left")
         .withColumn("variance", providers.agg(variance).scalar())
         .select("booking_id", "actual_kind", F.greatest(*map(scored, KINDS))["kind"].alias("predicted_kind"))
     )

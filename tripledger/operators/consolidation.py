@@ -27,7 +27,9 @@ from tripledger.kernels.trip_walk import UNKNOWN_SERVICES, walk_trips
 from tripledger.operators.large_trips import walk_in_passes
 from tripledger.operators.lookups import SINCE
 from tripledger.operators.resent_requests import walk_without_echoes
-from tripledger.scaling.sizes import for_reuse, is_tiny
+from tripledger.scaling.joins import join_lookup
+from tripledger.scaling.ranges import is_far_larger, near_keys
+from tripledger.scaling.sizes import for_reuse, is_small, is_tiny
 from tripledger.scaling.skew import large_keys, per_key
 from tripledger.sources.scratch import materialize
 
@@ -41,8 +43,11 @@ def consolidate(db: Database, requests: DataFrame, *, test_capability: bool) ->
     ``provider_id`` and ``services``. Only their trips are walked. See ``answer_requests`` for the result.
     """
     providers = db["providers"].withColumnRenamed(SINCE, "provider_since")
-    is_touched = F.col("trip_id").isin(per_key(requests, ["trip_id"]))
-    bookings = db["bookings"].where(is_touched).join(providers, "provider_id", "left")
+    touched = _on_trips_of(db["bookings"], requests)
+    if not is_tiny(providers):
+        # Stored, these bookings show how few they are, and only their providers are read.
+        touched = materialize(touched)
+    bookings = join_lookup(touched, providers, "provider_id", spread_by="booking_id", how="left")
     # A booking that arrives along the way is a candidate once both it and its provider are there.
     arrivals = (name if name in bookings.columns else F.lit(None) for name in (SINCE, "provider_since"))
     events = trip_events(bookings, requests, arrival=F.greatest(*arrivals))
@@ -88,6 +93,15 @@ def final_providers(moves: DataFrame) -> DataFrame:
     )
 
 
+def _on_trips_of(bookings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ids, and any arrival, of the bookings on the trips that have requests."""
+    trips = per_key(requests, ["trip_id"])
+    if is_far_larger(bookings, requests) and is_small(requests):
+        bookings, trips = near_keys(bookings, requests, "trip_id"), F.broadcast(requests.select("trip_id"))
+    needed = (name for name in ("booking_id", "trip_id", "provider_id", SINCE) if name in bookings.columns)
+    return bookings.where(F.col("trip_id").isin(trips)).select(*needed)
+
+
 def _walk(events: DataFrame, test_capability: bool) -> DataFrame:
     """Walk each ``shard`` of each trip. A request that several shards hold is answered once."""
     answers = (

@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
+from tripledger.scaling.ranges import is_far_larger, near_keys
 from tripledger.scaling.sizes import is_small, is_tiny
+from tripledger.scaling.skew import nulls_spread
 from tripledger.schema import BOOKINGS, CLIENTS, PLANS, PROVIDERS, TABLES, TRIPS, Table
 
 SINCE = "since"
 # Rows that do not name a client or a provider themselves reach one through this table.
 _REACHED_THROUGH = {CLIENTS.name: TRIPS.name, PROVIDERS.name: BOOKINGS.name}
+# Columns by which the many rows that name no parent can be spread over a join's tasks.
+_ROW_IDENTITIES = ("seq", "turn", "booking_id", "trip_id")
 
 
 def look_up(rows: DataFrame, db: Database, parent: Table, *columns: Column | str, on: str | None = None) -> DataFrame:
@@ -27,6 +31,9 @@ def look_up(rows: DataFrame, db: Database, parent: Table, *columns: Column | str
     """
     stored = db[parent.name]
     is_match = F.col(on or parent.key) == F.col("parent_key")
+    spread_by = next((name for name in _ROW_IDENTITIES if name in rows.columns), None)
+    if on is None and parent is not PLANS and spread_by:
+        is_match = (nulls_spread(parent.key, spread_by) == F.col("parent_key")) & F.isnotnull(parent.key)
     if SINCE in stored.columns:
         columns = (*columns, SINCE)
         is_match &= F.coalesce(SINCE, "seq") <= F.col("seq")
@@ -62,14 +69,16 @@ def working_set(db: Database, batch: DataFrame) -> Database:
     An outer join from a batch to a large table shuffles that table, however few rows the batch has.
     Here the batch's keys are broadcast instead and filter the table as it is scanned. Keys are unique,
     so at most one row per row of the batch is left, and those are broadcast back. Tiny tables stay whole.
+    Of a table far larger than the batch, only the parts near those keys are read at all.
     """
 
     @cache
     def reachable(name: str) -> DataFrame:
         key = TABLES[name].key
         referrers = batch if key in batch.columns else reachable(_REACHED_THROUGH[name])
+        table = near_keys(db[name], referrers, key) if is_far_larger(db[name], batch) else db[name]
         # Catalyst pushes an IN subquery below the joins of a table with changed rows, but not a semi join.
-        return F.broadcast(db[name].where(F.col(key).isin(F.broadcast(referrers.select(key)))))
+        return F.broadcast(table.where(F.col(key).isin(F.broadcast(referrers.select(key)))))
 
     def open_table(name: str) -> DataFrame:
         return db[name] if name == PLANS.name or is_tiny(db[name]) else reachable(name)

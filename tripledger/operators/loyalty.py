@@ -20,6 +20,7 @@ from tripledger.functions.times import month_start
 from tripledger.operators.rate_card import RateCard
 from tripledger.operators.tiers import tier_changes
 from tripledger.operators.validation import valid_rows
+from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.ordered import OrderedGroups
 from tripledger.scaling.skew import has_hot_keys
 from tripledger.schema import BOOKINGS
@@ -34,7 +35,8 @@ def rates(db: Database) -> DataFrame:
 def trip_owners(db: Database) -> DataFrame:
     """The trips that lead to a client with a plan, with that client's ``opening_wallet`` and rate."""
     clients = db["travellers"].join(rates(db), "tier").withColumnRenamed("wallet", "opening_wallet")
-    return db["trips"].join(clients.select("client_id", "opening_wallet", "cashback_pct"), "client_id")
+    terms = clients.select("client_id", "opening_wallet", "cashback_pct")
+    return join_lookup(db["trips"], terms, "client_id", spread_by="trip_id")
 
 
 def with_cashback(bookings: DataFrame) -> DataFrame:

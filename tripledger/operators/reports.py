@@ -14,6 +14,7 @@ from tripledger.functions.services import ALL_KINDS, KIND_BITS, kind_letters, ov
 from tripledger.operators.details import booking_kinds, detail_rows
 from tripledger.operators.spend import client_spend
 from tripledger.operators.totals import revenue_totals
+from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.ordered import OrderedGroups, with_position
 from tripledger.scaling.skew import has_hot_keys, per_key
 from tripledger.schema import BOOKINGS
@@ -130,7 +131,8 @@ def trip_itineraries(db: Database) -> DataFrame:
         F.greatest("first_date", "second_date").alias("ends_on"),
         F.col("first_address").alias("address"),
     )
-    bookings = db["bookings"].join(db["providers"].withColumnRenamed("name", "provider_name"), "provider_id", "left")
+    providers = db["providers"].withColumnRenamed("name", "provider_name")
+    bookings = join_lookup(db["bookings"], providers, "provider_id", spread_by="booking_id", how="left")
     columns = (*details.columns, "provider_name", "client_name")
     stops = OrderedGroups.of(
         details.join(bookings, "booking_id").join(_named_trips(db), "trip_id").select("trip_id", *columns),
@@ -176,7 +178,8 @@ def client_status(db: Database, client_id: int | None = None) -> DataFrame:
 
 def _named_trips(db: Database) -> DataFrame:
     name = F.concat_ws("", "last_name", F.lit(" "), "first_name")
-    return db["trips"].join(db["travellers"].select("client_id", name.alias("client_name")), "client_id", "left")
+    clients = db["travellers"].select("client_id", name.alias("client_name"))
+    return join_lookup(db["trips"], clients, "client_id", spread_by="trip_id", how="left")
 
 
 def _roll_up_to_clients(db: Database, per_booking: DataFrame, combine: Column) -> DataFrame:

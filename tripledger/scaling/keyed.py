@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.logic import all_of
-from tripledger.scaling.sizes import is_small, is_tiny, source_bytes
-
-# A table must be this many times larger than a batch for a filtered scan of it to be worth the extra steps.
-_LOPSIDED = 20
+from tripledger.scaling.ranges import is_far_larger, near_keys
+from tripledger.scaling.sizes import is_small
 
 
 def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -29,8 +27,10 @@ def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A table to join ``batch`` to. If it is far larger, a small batch filters its scan and spares it a shuffle."""
-    if is_tiny(table) or source_bytes(table) <= _LOPSIDED * source_bytes(batch) or not is_small(batch):
+    if not is_far_larger(table, batch) or not is_small(batch):
         return table
+    if [data_type for _, data_type in batch.select(*key).dtypes] == ["bigint"]:
+        table = near_keys(table, batch, *key)
     # Unlike the key itself, its hash is one value and never null.
     key_hash = F.xxhash64(*key)
     return F.broadcast(table.where(key_hash.isin(F.broadcast(batch.select(key_hash)))))

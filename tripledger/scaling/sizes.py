@@ -29,6 +29,14 @@ def is_small(batch: DataFrame) -> bool:
     return is_tiny(batch) or batch.count() <= max_broadcast_rows(batch.sparkSession)
 
 
+def large_groups(batch: DataFrame, column: str) -> set:
+    """Those of a column's few values whose rows are not ``is_small``, from a single count."""
+    if is_tiny(batch):
+        return set()
+    large = batch.groupBy(column).count().where(F.col("count") > max_broadcast_rows(batch.sparkSession))
+    return {row[column] for row in large.collect()}
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Narrow rows as a join side: broadcast if there are few enough of them, and otherwise left to be shuffled."""
     return F.broadcast(rows) if is_small(rows) else rows

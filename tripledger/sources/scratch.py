@@ -64,7 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context not in _application_folders:
-        _application_folders[context] = Folder(spark, shared_root(spark)).make_transient("tripledger/scratch")
-    return _application_folders[context]
+    folders, root = _application_folders.setdefault(spark.sparkContext, {}), shared_root(spark)
+    if root not in folders:
+        folders[root] = Folder(spark, root).make_transient("tripledger/scratch")
+    return folders[root]
