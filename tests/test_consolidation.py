@@ -9,11 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparison import assert_same_tables, tuples
+from tests.comparison import assert_same_tables, sizes_returned, tuples
 from tests.row_model import Agency, loaded_parents_first, replayed
 from tests.samples import PLANS, booking, client, detail_request, feed, provider, trip
 from tripledger.kernels import trip_walk
-from tripledger.operators import consolidation
+from tripledger.operators import consolidation, large_trips
 from tripledger.operators.admission import screen_details
 from tripledger.operators.providers import before_and_after, consolidate_providers
 from tripledger.plans.loads import load_feeds, replay_log
@@ -128,6 +128,20 @@ def test_a_split_trip_gives_the_same_moves_and_no_task_gets_all_of_it(database,
     assert len(groups) > 1 and max(groups) <= 2 * limit
 
 
+def test_a_trip_that_needs_many_passes_is_stored_only_a_few_times(database, configure, monkeypatch, groups):
+    random = Random(3)
+    tables = {
+        "providers": SELLERS,
+        "bookings": [booking(n, 1 + n // 900, random.randrange(10)) for n in range(1200)],
+        "detail_feed": feed(*(detail_request(random.choice("AHT"), n) for n in reversed(range(1200)))),
+    }
+    configure({MAX_GROUP_ROWS: 128})
+    db, stored = database(**tables), sizes_returned(monkeypatch, large_trips, "materialize")
+    moves = consolidate_providers(db, db["detail_feed"])
+    assert tuples(moves, "turn", "provider_before", "provider_after") == moves_one_at_a_time(tables)
+    assert len(groups) > 6 and sum(stored) < 4.5 * 2400
+
+
 def test_all_copies_of_a_resent_request_are_answered_but_few_are_walked(database, configure, groups):
     runs = [("T", 0, 1001), ("H", 1, 1), ("T", 0, 600), ("T", 2, 4), ("A", 0, 5), ("H", 0, 6), ("T", 3, 802)]
     tables = {

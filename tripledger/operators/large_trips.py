@@ -7,15 +7,16 @@ A request only ever takes the provider of one of its trip's lowest bookings, whi
 * A booking above the second anchor of every kind, the *horizon*, is never chosen either. Such
   bookings only follow, so they are spread over shards. Each shard gets a copy of the anchors and
   of the few *leading* bookings below the horizon.
-* If the leading bookings, or a single booking, still have too many events, the trip is cut in
-  time, and a further pass continues from the providers that the first one left.
+* If the leading bookings, or a single booking, still have too many events, the trip is cut once into
+  *slices* of time, which are walked one after the other. Between two slices that concern it, a booking
+  *rests* with the provider it has reached, and can be an anchor. A pass writes only its own bookings.
 
 ``consolidation`` describes the events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ from tripledger.scaling.keyed import update_by_key
 from tripledger.settings import max_group_rows
 from tripledger.sources.scratch import materialize
 
+Walk = Callable[[DataFrame], DataFrame]
+
+_HOLDER = ("provider_id", "sells")
+_BOOKING = ("trip_id", "booking_id", *_HOLDER)
 _NO_HORIZON = 2**63 - 1
 # A cut in time is placed at this many sampled events, which sizes a pass to within about an eighth.
 _SAMPLES_PER_PASS = 64
@@ -34,28 +39,78 @@ _SAMPLES_PER_PASS = 64
 _STEPS_PER_PASS = 2**40
 
 
-def walk_in_passes(events: DataFrame, walk: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The answers of ``walk`` for large trips, pass by pass. Most trips need only one."""
-    passes = []
-    while True:
-        step = F.col("step") + len(passes) * _STEPS_PER_PASS
-        events = materialize(_mark_eventful(events))
-        horizons = materialize(_horizons(events))
-        cuts = materialize(_cuts(events, horizons))
-        if cuts.isEmpty():
-            return union_all([*passes, walk(_shards(events, horizons)).withColumn("step", step)])
-
-        timed = events.drop("is_eventful").join(cuts, "trip_id", "left")
-        is_later = is_true(F.col("turn") > F.col("cut"))
-        now = materialize(_mark_eventful(timed.where(~is_later).drop("cut")))
+def walk_in_passes(events: DataFrame, walk: Walk) -> DataFrame:
+    """The answers of ``walk`` for large trips. Most of them need only one pass."""
+    events = materialize(_mark_eventful(events))
+    horizons = materialize(_horizons(events))
+    cuts = materialize(_cuts(events, horizons))
+    passes = [walk(_shards(events, horizons.join(cuts, "trip_id", "left_anti")))]
+    if not cuts.isEmpty():
+        passes += _walk_slices(events.join(cuts, "trip_id"), walk)
+    return union_all(moves.withColumn("step", F.col("step") + n * _STEPS_PER_PASS) for n, moves in enumerate(passes))
+
+
+def _walk_slices(events: DataFrame, walk: Walk) -> Iterator[DataFrame]:
+    """The answers for events that carry their trip's ``cuts``, slice by slice."""
+    own_slice = F.size(F.filter("cuts", lambda cut: cut < F.col("turn")))
+    sliced = events.where(F.isnotnull("turn")).withColumn("slice", own_slice).drop("cuts")
+    timed = materialize(sliced.sortWithinPartitions("slice"))
+    opening = events.where(F.isnull("turn")).select(*_BOOKING)
+    next_slice = F.lead("slice").over(Window.partitionBy("booking_id").orderBy("slice"))
+    present = union_all([opening.withColumn("slice", F.lit(-1)), timed]).select("booking_id", "slice").distinct()
+    visits = materialize(present.withColumn("due", next_slice).sortWithinPartitions("slice"))
+
+    def put_to_rest(bookings: DataFrame, number: int) -> DataFrame:
+        """The bookings of a slice with the next one in which they are ``due``; null if there is none."""
+        due = bookings.join(visits.where(F.col("slice") == number), "booking_id").select(*_BOOKING, "due")
+        return materialize(due.sortWithinPartitions("due"))
+
+    resting = [put_to_rest(opening, -1)]
+    lowest = materialize(_lowest_sellers(resting[0]))
+
+    def events_between(first: int, last: int) -> DataFrame:
+        is_due = is_true(F.col("due").between(first, last))
+        woken = union_all(resting).where(F.col("due").between(first, last)).select("*", *constants(is_eventful=True))
+        bookings = union_all([woken, lowest.where(~is_due)]).drop("due").select("*", *constants(kind=0))
+        return union_all([timed.where(F.col("slice").between(first, last)).drop("slice"), bookings])
+
+    last_slice = timed.agg(F.max("slice")).first()[0]
+    for number in range(last_slice + 1):
+        # New anchors may let all that remains be walked at once. Testing for that reads it all, so it is done rarely.
+        if number.bit_count() == 1 and number < last_slice:
+            remaining = events_between(number, last_slice)
+            horizons = materialize(_horizons(remaining))
+            if _cuts(remaining, horizons).isEmpty():
+                yield walk(_shards(remaining, horizons))
+                return
+        now = events_between(number, number)
         moves = materialize(walk(_shards(now, materialize(_horizons(now)))))
-        passes.append(moves.withColumn("step", step))
+        yield moves
+        if number < last_slice:
+            reached = moves.groupBy("booking_id").agg(
+                F.max_by("provider_after", "step").alias("provider_id"), F.max_by("sells", "step").alias("sells")
+            )
+            resting.append(put_to_rest(update_by_key(now.where("kind = 0"), reached, ["booking_id"]), number))
+            still_resting = lowest.where(~is_true(F.col("due") == number))
+            lowest = materialize(_lowest_sellers(still_resting.unionByName(resting[-1])))
+
+
+def _lowest_sellers(resting: DataFrame) -> DataFrame:
+    """The resting bookings that can be anchors: per trip, ``due`` slice and kind, the lowest of two sellers."""
+    lowest_first = Window.partitionBy("trip_id", "due", "kind").orderBy("booking_id")
+    return (
+        _by_kind(resting.groupBy("trip_id", "due", *_HOLDER).agg(F.min("booking_id").alias("booking_id")))
+        .withColumn("place", F.row_number().over(lowest_first))
+        .where("place <= 2")
+        .select(*resting.columns)
+        .distinct()
+    )
 
-        reached = moves.groupBy("booking_id").agg(
-            F.max_by("provider_after", "step").alias("provider_id"), F.max_by("sells", "step").alias("sells")
-        )
-        bookings = now.where("kind = 0").drop("turn", "is_eventful").join(cuts, "trip_id", "left_semi")
-        events = union_all([timed.where(is_later).drop("cut"), update_by_key(bookings, reached, ["booking_id"])])
+
+def _by_kind(sellers: DataFrame) -> DataFrame:
+    """A row for each ``kind`` that a row's provider sells."""
+    every_kind = F.explode(F.lit(list(KIND_BITS.values())))
+    return sellers.withColumn("kind", every_kind).where(overlaps(F.col("sells"), F.col("kind")))
 
 
 def _mark_eventful(events: DataFrame) -> DataFrame:
@@ -97,8 +152,7 @@ def _anchors_by_kind(events: DataFrame) -> DataFrame:
         events.where("kind = 0")
         .groupBy("trip_id", "provider_id", "sells")
         .agg(F.min(F.when(F.isnull("is_eventful"), F.col("booking_id"))).alias("anchor"))
-        .withColumn("kind", F.explode(F.lit(list(KIND_BITS.values()))))
-        .where(overlaps(F.col("sells"), F.col("kind")))
+        .transform(_by_kind)
         .withColumn("place", F.row_number().over(lowest_first))
         .where("place <= 2")
     )
@@ -110,7 +164,7 @@ def _anchors_by_kind(events: DataFrame) -> DataFrame:
 
 
 def _cuts(events: DataFrame, horizons: DataFrame) -> DataFrame:
-    """The last turn of this pass, for trips with too many events that must share a task."""
+    """The turns that end a slice, as ``cuts``, for trips with too many events that must share a task."""
     limit = max_group_rows(events.sparkSession)
     n_samples = min(limit, _SAMPLES_PER_PASS)
     # The leading bookings share one lane, and every other booking has its own.
@@ -120,9 +174,9 @@ def _cuts(events: DataFrame, horizons: DataFrame) -> DataFrame:
         .sample(n_samples / limit, seed=1)
         .join(horizons, "trip_id")
         .withColumn("place", F.row_number().over(Window.partitionBy("trip_id", lane).orderBy("turn")))
-        .where(F.col("place") == n_samples)
+        .where(F.col("place") % n_samples == 0)
         .groupBy("trip_id")
-        .agg(F.min("turn").alias("cut"))
+        .agg(F.collect_set("turn").alias("cuts"))
     )
 
 
