@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tests.comparison import connect, records, tuples
+from tests.comparison import connect, records, sizes_returned, tuples
 from tests.samples import booking, detail
 from tripledger.analytics import addresses, bundles
 from tripledger.queries import analytics
@@ -31,9 +31,24 @@ def test_bundles_with_wide_trips_equal_brute_force(database):
     assert len(found) == len(expected) and set(found) == expected
 
 
-def test_a_trip_with_every_provider_is_not_expanded_into_pairs(spark):
+def test_a_trip_with_every_provider_is_not_expanded_into_pairs(spark, monkeypatch):
     uses = spark.range(2000).selectExpr("explode(array(-1, id DIV 2)) AS trip_id", "id AS item")
-    assert bundles._pairs(uses, [], min_trips=2).count() == 2000
+    proposed = sizes_returned(monkeypatch, bundles, "_pairs_in_slices")
+    pairs = bundles._frequent_pairs(uses, [], bundles._wide_baskets(uses, []), min_trips=2)
+    assert tuples(pairs) == [(low, low + 1, 2) for low in range(0, 2000, 2)]
+    assert proposed == [1000]
+
+
+def test_overlapping_wide_trips_store_only_the_occurrences_of_frequent_pairs(database, monkeypatch):
+    random = Random(2)
+    trips = [sorted(random.sample(range(1000), 100)) for _ in range(60)]
+    rows = [(trip_id, provider_id) for trip_id, used in enumerate(trips) for provider_id in used]
+    counts = Counter(pair for used in trips for pair in combinations(used, 2))
+    stored = sizes_returned(monkeypatch, bundles, "materialize")
+    found = bundles.provider_bundles(database(bookings=[booking(n, *row) for n, row in enumerate(rows)]))
+    pairs = tuples(found.where("provider_3 IS NULL"), "provider_1", "provider_2", "n_trips")
+    assert pairs == sorted((*pair, n) for pair, n in counts.items() if n >= 5)
+    assert sum(n for *_, n in pairs) in stored and max(stored) <= len(rows) < counts.total() / 40
 
 
 def test_address_variants_join_their_place_and_neighbours_stay_apart(database):

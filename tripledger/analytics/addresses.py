@@ -12,6 +12,8 @@ spelling, so a slip that lies between two real places cannot merge them.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,19 +26,27 @@ from tripledger.scaling.skew import per_key
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
 
-# A variant has at most this many rows, plus this share of the rows of the spelling it joins.
-STRAY_ROWS = 2
-STRAY_SHARE = 0.02
-# In a spelling shorter than this, one letter is too much of the whole to be a slip.
-MIN_SLIP_CHARS = 8
-# Fewer words than this do not name a place that a note could follow.
-MIN_PLACE_WORDS = 3
-
 # A spelling as it travels with its forms. In this order, the greatest is the commonest.
 _SPELLING = ("n_rows", "n_chars", "spelling_id")
 
 
-def match_address_variants(db: Database) -> DataFrame:
+@dataclass(frozen=True)
+class Tolerances:
+    """When one spelling counts as a variant of another."""
+
+    # A variant has at most this many rows, plus this share of the rows of the spelling it joins.
+    stray_rows: int = 2
+    stray_share: float = 0.02
+    # In a spelling shorter than this, one letter is too much of the whole to be a slip.
+    min_slip_chars: int = 8
+    # Fewer words than this do not name a place that a note could follow.
+    min_place_words: int = 3
+
+
+TOLERANCES = Tolerances()
+
+
+def match_address_variants(db: Database, tolerances: Tolerances = TOLERANCES) -> DataFrame:
     """One row per distinct address in the detail tables, with the place it stands for.
 
     ``place`` is the place's commonest address and ``place_id`` a hash of that. ``n_rows`` counts
@@ -50,7 +60,8 @@ def match_address_variants(db: Database) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .withColumn("spelling", F.coalesce(F.nullif(plain_words("address"), F.lit("")), "address"))
     ).withColumn("spelling_id", F.xxhash64("spelling"))
-    members = materialize(with_component(addresses.drop("spelling"), "spelling_id", _variant_links(addresses)))
+    links = _variant_links(addresses, tolerances)
+    members = materialize(with_component(addresses.drop("spelling"), "spelling_id", links))
     places = per_key(
         members,
         ["component"],
@@ -63,7 +74,7 @@ def match_address_variants(db: Database) -> DataFrame:
     )
 
 
-def _variant_links(addresses: DataFrame) -> DataFrame:
+def _variant_links(addresses: DataFrame, tolerances: Tolerances) -> DataFrame:
     """Edges from each variant ``a`` to the spelling ``b`` that it joins."""
     spellings = (
         addresses.groupBy("spelling_id", "spelling")
@@ -71,13 +82,13 @@ def _variant_links(addresses: DataFrame) -> DataFrame:
         # Each row is about to become one per letter, which adaptive execution cannot foresee.
         .repartition(shuffle_partitions(addresses.sparkSession), "spelling_id")
     )
-    stems = _stems(spellings)
+    stems = _stems(spellings, tolerances.min_place_words)
 
     # Few spellings can be one letter longer than a given text, so these windows stay small. A stem
     # may be shared by any number, so it asks once, without a spelling, and the answer is joined back.
     commonest = F.max(F.struct(*_SPELLING)).over(Window.partitionBy("form"))
     answered = materialize(
-        union_all([_slips(spellings), stems.select("form").distinct()])
+        union_all([_slips(spellings, tolerances.min_slip_chars), stems.select("form").distinct()])
         .withColumn("usual", commonest)
         .where(~F.equal_null("spelling_id", "usual.spelling_id"))
     )
@@ -85,30 +96,30 @@ def _variant_links(addresses: DataFrame) -> DataFrame:
     by_note = stems.join(answered.where(F.isnull("spelling_id")).select("form", "usual"), "form")
     return (
         union_all([by_slip, by_note])
-        .where(F.col("n_rows") <= STRAY_ROWS + STRAY_SHARE * F.col("usual.n_rows"))
+        .where(F.col("n_rows") <= tolerances.stray_rows + tolerances.stray_share * F.col("usual.n_rows"))
         .groupBy(F.col("spelling_id").alias("a"))
         .agg(F.max("usual")["spelling_id"].alias("b"))
     )
 
 
-def _slips(spellings: DataFrame) -> DataFrame:
+def _slips(spellings: DataFrame, min_slip_chars: int) -> DataFrame:
     """The ``form`` of each spelling as it is, and of it without each of its letters."""
     at, n_chars = F.col("at"), F.col("n_chars")
     is_digit = F.substr("spelling", at + 1, F.lit(1)).between("0", "9")
     shortened = F.concat(F.left("spelling", at), F.substr("spelling", at + 2))
     return (
         spellings.withColumn("at", F.explode(F.sequence(F.lit(0), n_chars)))
-        .where((at == n_chars) | ((n_chars >= MIN_SLIP_CHARS) & ~is_digit))
+        .where((at == n_chars) | ((n_chars >= min_slip_chars) & ~is_digit))
         .select(*_SPELLING, F.xxhash64(shortened).alias("form"))
     )
 
 
-def _stems(spellings: DataFrame) -> DataFrame:
+def _stems(spellings: DataFrame, min_place_words: int) -> DataFrame:
     """The ``form`` of each spelling without its last word, without its last two, and so on."""
     stem = F.array_join(F.slice("words", 1, "n_kept"), " ")
     return (
         spellings.withColumn("words", F.split("spelling", " "))
-        .where(F.size("words") > MIN_PLACE_WORDS)
-        .withColumn("n_kept", F.explode(F.sequence(F.lit(MIN_PLACE_WORDS), F.size("words") - 1)))
+        .where(F.size("words") > min_place_words)
+        .withColumn("n_kept", F.explode(F.sequence(F.lit(min_place_words), F.size("words") - 1)))
         .select(*_SPELLING, F.xxhash64(stem).alias("form"))
     )

@@ -7,6 +7,9 @@ Pairing is quadratic in the width of a basket, so it is done directly only up to
 items. For wider ones a prefix filter applies: a pair that occurs ``min_trips`` times also occurs
 outside any ``min_trips - 1`` baskets. Each item therefore sets its widest baskets aside. They
 propose no pairs, and are only searched for the pairs that other baskets proposed.
+
+Proposed pairs are counted as they are made and are never stored. Only for the pairs that turn out
+frequent are the trips found again, to grow triples from.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripledger.database import Database
 from tripledger.frames import union_all
+from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.skew import per_key
 from tripledger.sources.scratch import materialize
 
@@ -26,12 +30,13 @@ def provider_bundles(db: Database, min_trips: int = 5) -> DataFrame:
     """The sets of two or three providers, ids ascending, that at least ``min_trips`` trips use."""
     uses = db["bookings"].select("trip_id", F.col("provider_id").alias("item")).dropna()
     # A provider with too few bookings has too few trips, and bookings can be counted without a distinct.
-    uses = materialize(uses.join(_frequent(uses, ["item"], min_trips), "item", "left_semi").distinct())
+    busy = _counted(uses, ["item"]).where(F.col("n_trips") >= min_trips).select("item")
+    uses = materialize(join_lookup(uses, busy, "item", spread_by="trip_id").distinct())
 
-    pair_uses = materialize(_pairs(uses, [], min_trips))
-    pairs = materialize(_frequent(pair_uses, ["low", "high"], min_trips))
-    stems = pair_uses.join(pairs, ["low", "high"], "left_semi").withColumnsRenamed({"low": "stem", "high": "item"})
-    triples = _frequent(_pairs(materialize(stems), ["stem"], min_trips), ["stem", "low", "high"], min_trips)
+    wide = _wide_baskets(uses, [])
+    pairs = materialize(_frequent_pairs(uses, [], wide, min_trips))
+    stems = materialize(_occurrences(pairs, uses, wide).withColumnsRenamed({"low": "stem", "high": "item"}))
+    triples = _frequent_pairs(stems, ["stem"], _wide_baskets(stems, ["stem"]), min_trips)
     return union_all(
         [
             triples.withColumnsRenamed({"stem": "provider_1", "low": "provider_2", "high": "provider_3"}),
@@ -40,32 +45,64 @@ def provider_bundles(db: Database, min_trips: int = 5) -> DataFrame:
     )
 
 
-def _frequent(uses: DataFrame, itemset: list[str], min_trips: int) -> DataFrame:
-    return per_key(uses, itemset, F.count("*").alias("n_trips")).where(F.col("n_trips") >= min_trips)
+def _counted(uses: DataFrame, itemset: list[str]) -> DataFrame:
+    return per_key(uses, itemset, F.count("*").alias("n_trips"))
 
 
-def _pairs(uses: DataFrame, stem: list[str], min_trips: int) -> DataFrame:
-    """Items ``low`` and ``high`` of one basket: all occurrences of every pair that can be frequent.
+def _wide_baskets(uses: DataFrame, stem: list[str]) -> DataFrame:
+    """The baskets with more than ``MAX_WIDTH`` items. A basket is a trip together with the ``stem`` columns."""
+    widths = uses.groupBy("trip_id", *stem).agg(F.count("*").alias("width"))
+    return materialize(widths.where(F.col("width") > MAX_WIDTH))
 
-    A basket is a trip together with the ``stem`` columns.
-    """
-    basket = ["trip_id", *stem]
-    wide = materialize(uses.groupBy(*basket).agg(F.count("*").alias("width")).where(F.col("width") > MAX_WIDTH))
+
+def _frequent_pairs(uses: DataFrame, stem: list[str], wide: DataFrame, min_trips: int) -> DataFrame:
+    """The ``stem``, ``low``, ``high`` and ``n_trips`` of the items that share at least ``min_trips`` baskets."""
+    basket, pair, is_frequent = ["trip_id", *stem], [*stem, "low", "high"], F.col("n_trips") >= min_trips
     if wide.isEmpty():
-        return _as(uses, "low").join(_as(uses, "high"), basket).where("low < high")
+        return _counted(_paired(uses, basket), pair).where(is_frequent)
 
     place = F.row_number().over(Window.partitionBy(*stem, "item").orderBy(F.desc("width"), "trip_id"))
     widest = uses.join(wide, basket).withColumn("place", place).where(F.col("place") < min_trips)
     aside = materialize(widest.select(*uses.columns))
     kept = materialize(uses.join(aside, uses.columns, "left_anti"))
+    candidates = _counted(_pairs_in_slices(kept, basket, wide), pair)
+
+    trips_aside = per_key(aside, [*stem, "item"], F.collect_list("trip_id").alias("aside"))
+    for side in ("low", "high"):
+        candidates = candidates.join(_as(trips_aside, side), [*stem, side], "left")
+        candidates = candidates.withColumn(f"{side}_aside", F.coalesce("aside", F.array())).drop("aside")
+    # A basket that one of the two items set aside counts if the other one is in it too.
+    other_item = F.when(F.array_contains("low_aside", F.col("trip_id")), F.col("high")).otherwise(F.col("low"))
+    searched = (
+        candidates.withColumn("trip_id", F.explode_outer(F.array_union("low_aside", "high_aside")))
+        .withColumn("item", other_item)
+        .join(uses.join(wide, basket), [*basket, "item"], "left")
+    )
+    return searched.groupBy(*pair).agg((F.max("n_trips") + F.count("width")).alias("n_trips")).where(is_frequent)
+
 
-    proposed = materialize(_pairs_in_slices(kept, basket, wide))
-    candidates = materialize(proposed.select(*stem, "low", "high").distinct())
-    found = (
-        candidates.join(_as(aside, one), [*stem, one]).join(_as(searched, other), [*basket, other], "left_semi")
-        for one, other, searched in (("low", "high", uses), ("high", "low", kept))
+def _occurrences(pairs: DataFrame, uses: DataFrame, wide: DataFrame) -> DataFrame:
+    """``trip_id``, ``low`` and ``high`` for each trip that has one of the pairs.
+
+    Narrow trips are paired again. Of the wide ones, a pair searches those of the item that has fewer.
+    """
+    in_narrow = _paired(uses.join(wide, "trip_id", "left_anti"), ["trip_id"]).join(pairs, ["low", "high"], "left_semi")
+    wide_uses = uses.join(wide, "trip_id", "left_semi")
+    n_wide = _counted(wide_uses, ["item"])
+    low_is_rarer = F.col("n_low") <= F.col("n_high")
+    in_wide = (
+        pairs.join(n_wide.toDF("low", "n_low"), "low")
+        .join(n_wide.toDF("high", "n_high"), "high")
+        .withColumn("item", F.when(low_is_rarer, F.col("low")).otherwise(F.col("high")))
+        .join(wide_uses, "item")
+        .withColumn("item", F.when(low_is_rarer, F.col("high")).otherwise(F.col("low")))
+        .join(wide_uses, ["trip_id", "item"], "left_semi")
     )
-    return union_all([proposed, *found])
+    return union_all(found.select("trip_id", "low", "high") for found in (in_narrow, in_wide))
+
+
+def _paired(uses: DataFrame, basket: list[str]) -> DataFrame:
+    return _as(uses, "low").join(_as(uses, "high"), basket).where("low < high")
 
 
 def _pairs_in_slices(uses: DataFrame, basket: list[str], wide: DataFrame) -> DataFrame:
