@@ -1,14 +1,19 @@
 """The models beat simple baselines on held-out bookings, never see them, and cope with odd rows."""
 
 import math
+from collections import defaultdict
 from datetime import datetime
+from random import Random
+from statistics import mean
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import samples, scores
 from tests.comparison import assert_same_rows, connect, records, tuples
 from tests.samples import booking, detail
-from tripledger.models.prices import flag_unusual_bookings
+from tripledger import open_folder
+from tripledger.models.slips import flag_unusual_bookings
 from tripledger.queries import models
 
 OWNED = "bookings JOIN trips USING (trip_id) JOIN travellers USING (client_id)"
@@ -154,3 +159,45 @@ def test_planted_slips_are_flagged_and_real_groups_are_not(database):
     assert len(scored) == len(rows) and all(row["score"] >= 0 for row in scored)
     flagged = {row["booking_id"]: row["reason"] for row in scored if row["flagged"]}
     assert flagged == {row["booking_id"]: reason for reason, row in planted.items()}
+
+
+def test_most_slips_planted_among_generated_bookings_are_flagged_and_few_others(spark, medium_dir, database):
+    random, rows, cases = Random(1), pq.read_table(f"{medium_dir}/bookings.parquet").to_pylist(), {}
+    for row in rows:
+        can_change = row["price"] and row["price"] < 9000 and row["adults"] and row["adults"] < 10
+        weights = [97, 1, 1, 1] if can_change else [1, 0, 0, 0]
+        (case,) = random.choices(["untouched", "head count", "price", "group"], weights)
+        children = row["children"] or 0
+        if case == "head count":
+            row["adults"] *= 11
+        elif case == "price":
+            row["price"] *= 10
+        elif case == "group":
+            row.update(adults=row["adults"] * 11, children=children * 11, price=row["price"] * 6)
+        cases[row["booking_id"]] = case
+    db = open_folder(spark, medium_dir).with_tables({"bookings": database(bookings=rows)["bookings"]})
+    flags = defaultdict(list)
+    for booking_id, flagged in tuples(flag_unusual_bookings(db), "booking_id", "flagged"):
+        flags[cases[booking_id]].append(flagged)
+    shares = {case: mean(own) for case, own in flags.items()}
+    assert min(shares["head count"], shares["price"]) >= 0.8, shares
+    assert shares["untouched"] < 0.01 and shares["group"] < 0.1, shares
+
+
+@pytest.mark.parametrize(
+    ("model", "key"), [(models.predict_year_end_tier, "client_id"), (models.forecast_monthly_revenue, "provider_id")]
+)
+def test_a_booking_from_long_ago_still_counts(spark, write_folder, model, key):
+    random, learned = Random(1), SHAPES[model][0]
+    moments = [datetime(year, month, 1) for year in (2020, 2021, 2022) for month in (3, 9)]
+    recent = [
+        booking(100 * owner + n, owner, owner, random.randrange(200 * owner), booked_at=moment)
+        for owner in range(1, 40)
+        for n, moment in enumerate(moments)
+    ]
+    parents = {"travellers": [*map(samples.client, range(40))], "trips": [samples.trip(n, n) for n in range(40)]}
+    without, with_old = (
+        tuples(model(spark, write_folder(**parents, bookings=recent + old)).where(f"{key} = 20"), learned)
+        for old in ([], [booking(1, 20, 20, 4000, booked_at=datetime(2012, 3, 1))])
+    )
+    assert with_old[-1][0] != pytest.approx(without[-1][0], rel=1e-4, abs=0)

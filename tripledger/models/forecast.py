@@ -2,7 +2,8 @@
 
 Most providers have too few bookings a month to show a season or a trend of their own. So the
 agency's total is forecast first, from its season and growth, and is then shared out by each
-provider's recent share of revenue. Only the agency's totals per month and price band are collected.
+provider's share of revenue. Every earlier booking counts, older ones for less. Only the agency's
+totals by price band, calendar month and three ages are collected, however long the history.
 
 Months are counted from the first one to forecast, so those of the history are negative.
 """
@@ -21,38 +22,49 @@ from tripledger.frames import stacked
 from tripledger.functions.money import amount
 from tripledger.functions.times import months_since
 
-HISTORY_YEARS = 4
 # Each year further back counts this much of the one after it.
-_DECAY = 0.8
+DECAY = 0.8
 # Prices above this percentile count as that, so that a typing slip does not become a forecast.
-_PRICE_PERCENTILE = 0.999
-# That percentile is found to within one band. Each spans this much log price, so there are under 300.
+PRICE_PERCENTILE = 0.999
+# Last year's growth is believed only within these factors.
+GROWTH_LIMITS = (0.8, 1.25)
+
+# The percentile is found to within one band. Each spans this much log price, so there are under 300.
 _BAND_WIDTH = 0.05
-_GROWTH_LIMITS = (0.8, 1.25)
+_LAST_YEAR, _YEAR_BEFORE, _OLDER = range(3)
 
 
-def forecast_monthly_revenue(db: Database, start: date, n_months: int = 9) -> DataFrame:
-    """``forecast`` and ``actual`` revenue from the month of ``start`` on, learned from earlier months.
+def forecast_monthly_revenue(
+    db: Database,
+    start: date,
+    n_months: int = 9,
+    decay: float = DECAY,
+    price_percentile: float = PRICE_PERCENTILE,
+    growth_limits: tuple[float, float] = GROWTH_LIMITS,
+) -> DataFrame:
+    """``forecast`` and ``actual`` revenue from the month of ``start`` on, learned from all earlier months.
 
     The providers are those with a booking in the twelve months before.
     """
     ahead, price = F.col("ahead"), F.col("price")
     bookings = (
         db["bookings"]
+        .where(F.isnotnull("provider_id"))
         .withColumn("ahead", months_since(start, "booked_at"))
-        .where(F.isnotnull("provider_id") & (ahead >= -12 * HISTORY_YEARS))
+        .withColumn("years_back", F.when(ahead < 0, F.floor((-ahead - 1) / 12)))
+        .withColumn("weight", F.pow(decay, "years_back"))
     )
-    ceiling, totals = _capped_totals(bookings.where(ahead < 0))
+    ceiling, totals = _capped_totals(bookings.where(ahead < 0), price_percentile)
     counted = F.least(F.zeroifnull(price.cast("double")), F.lit(ceiling))
-
-    weighted_total = sum(revenue * _DECAY ** _years_back(month) for month, revenue in totals.items()) or 1.0
-    weighted = F.when(ahead < 0, counted * _DECAY ** F.floor((-ahead - 1) / 12))
     providers = bookings.groupBy("provider_id").agg(
         F.bool_or(ahead.between(-12, -1)).alias("is_active"),
-        (F.sum(weighted) / weighted_total).alias("share"),
+        (F.sum(counted * F.col("weight")) / (totals.total() or 1.0)).alias("share"),
         *(F.sum(F.when(ahead == month, price)).alias(f"actual_{month}") for month in range(n_months)),
     )
-    months = ((F.lit(month), f"actual_{month}", F.lit(_agency_forecast(totals, month))) for month in range(n_months))
+    months = (
+        (F.lit(month), f"actual_{month}", F.lit(_agency_forecast(totals, month, decay, growth_limits)))
+        for month in range(n_months)
+    )
     return (
         providers.where("is_active")
         .select("provider_id", "share", stacked(["ahead", "actual", "agency_total"], *months))
@@ -65,34 +77,27 @@ def forecast_monthly_revenue(db: Database, start: date, n_months: int = 9) -> Da
     )
 
 
-def _capped_totals(history: DataFrame) -> tuple[float, Counter]:
-    """The ceiling on prices, and the revenue of each month with prices cut off at it, from one scan."""
-    price_band = F.ceil(F.log1p("price") / _BAND_WIDTH)
-    cells = history.where("price > 0").groupBy(price_band, "ahead").agg(F.count("*"), F.sum("price")).collect()
-    n_below = _PRICE_PERCENTILE * sum(n_bookings for _, _, n_bookings, _ in cells)
+def _capped_totals(history: DataFrame, price_percentile: float) -> tuple[float, Counter]:
+    """The ceiling on prices, and the weighted revenue by age and month of the year with prices cut off at it."""
+    price_band, age = F.ceil(F.log1p("price") / _BAND_WIDTH), F.least("years_back", F.lit(_OLDER))
+    sums = (F.count("*").alias("n_bookings"), F.sum("weight"), F.sum(F.col("weight") * F.col("price")))
+    cells = history.where("price > 0").groupBy(price_band, age, F.pmod("ahead", 12)).agg(*sums).collect()
+    n_below = price_percentile * sum(cell.n_bookings for cell in cells)
     ceiling, totals = 0.0, Counter()
-    for band, month, n_bookings, revenue in sorted(cells):
+    for band, own_age, month, n_bookings, weight, revenue in sorted(cells):
         if n_below > 0:
             ceiling = math.expm1(band * _BAND_WIDTH)
         n_below -= n_bookings
-        totals[month] += min(float(revenue), n_bookings * ceiling)
+        totals[own_age, month] += min(revenue, weight * ceiling)
     return ceiling, totals
 
 
-def _years_back(month: int) -> int:
-    """0 for the last twelve months before the start, 1 for the twelve before those, and so on."""
-    return (-month - 1) // 12
-
-
-def _agency_forecast(totals: Counter, month: int) -> float:
-    """Last year's total, grown at half the last growth rate, times the calendar month's usual share."""
-    by_year = Counter()
-    for past, revenue in totals.items():
-        by_year[_years_back(past)] += revenue
-    last, before = by_year[0], by_year[1]
+def _agency_forecast(totals: Counter, month: int, decay: float, growth_limits: tuple[float, float]) -> float:
+    """Last year's total, grown at half the last growth rate, times the calendar month's weighted share of all years."""
+    last, before = (sum(totals[age, own] for own in range(12)) for age in (_LAST_YEAR, _YEAR_BEFORE))
     if not last:
         return 0.0
-    low, high = _GROWTH_LIMITS
-    growth = min(high, max(low, last / before)) ** 0.5 if before else 1.0
-    season = sum(revenue for past, revenue in totals.items() if (month - past) % 12 == 0) / totals.total()
+    low, high = growth_limits
+    growth = min(high, max(low, last * decay / before)) ** 0.5 if before else 1.0
+    season = sum(totals[age, month % 12] for age in (_LAST_YEAR, _YEAR_BEFORE, _OLDER)) / totals.total()
     return last * growth ** (1 + month // 12) * season

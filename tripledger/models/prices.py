@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.functions.logic import first_true
 from tripledger.functions.services import ALL_KINDS
 from tripledger.functions.times import booked_before
 from tripledger.models.features import described_bookings, one_hot, with_features
+from tripledger.scaling.joins import join_lookup
+from tripledger.scaling.sizes import broadcast_if_small
 from tripledger.sources.scratch import materialize
 
 # Stands for a head count that is not known.
@@ -27,14 +28,10 @@ _UNKNOWN = -1
 # A provider's level is judged as if it also had this many perfectly ordinary bookings.
 _PRIOR_BOOKINGS = 1.0
 # No booking pulls its provider's level by more than this, in log units, so slips do little harm.
-_MAX_PULL = 1.5
-# The median absolute value of a standard normal variable.
-_NORMAL_MAD = 0.6745
-# Deviations below this, in log units, are never remarkable, even where all other prices agree.
-_MIN_SPREAD = 0.1
+MAX_PULL = 1.5
 
 
-def with_expected_price(bookings: DataFrame, is_training: Column) -> DataFrame:
+def with_expected_price(bookings: DataFrame, is_training: Column, max_pull: float = MAX_PULL) -> DataFrame:
     """Add ``expected_price`` to ``described_bookings``, learned from the prices of the training rows."""
     profile = {
         "mix": F.col("kinds"),
@@ -49,65 +46,26 @@ def with_expected_price(bookings: DataFrame, is_training: Column) -> DataFrame:
     if profiles.where("weight > 0").isEmpty():
         return bookings.withColumn("expected_price", F.lit(0.0))
 
-    rows = rows.join(materialize(_predict(profiles).select(*profile, "prediction")), list(profile))
-    pull = F.greatest(F.lit(-_MAX_PULL), F.least(F.lit(_MAX_PULL), F.col("label") - F.col("prediction")))
+    rows = rows.join(broadcast_if_small(materialize(_predict(profiles).select(*profile, "prediction"))), list(profile))
+    pull = F.greatest(F.lit(-max_pull), F.least(F.lit(max_pull), F.col("label") - F.col("prediction")))
     level = F.sum(pull) / (F.count("*") + _PRIOR_BOOKINGS)
     levels = materialize(rows.where(F.isnotnull("label")).groupBy("provider_id").agg(level.alias("level")))
     expected = F.exp(F.col("prediction") + F.zeroifnull("level"))
-    return rows.join(levels, "provider_id", "left").select(*bookings.columns, expected.alias("expected_price"))
+    levelled = join_lookup(rows, levels, "provider_id", spread_by="booking_id", how="left")
+    return levelled.select(*bookings.columns, expected.alias("expected_price"))
 
 
-def estimate_missing_prices(db: Database, test_from: date) -> DataFrame:
+def estimate_missing_prices(db: Database, test_from: date, max_pull: float = MAX_PULL) -> DataFrame:
     """Estimates for unpriced bookings, and for the bookings from ``test_from`` on, which are held out."""
     is_training, is_missing = booked_before(test_from), F.isnull("price")
     role = F.when(is_missing, "missing").otherwise("test")
     return (
-        with_expected_price(described_bookings(db), is_training)
+        with_expected_price(described_bookings(db), is_training, max_pull)
         .where(is_missing | ~is_training)
         .select("booking_id", role.alias("role"), "price", F.col("expected_price").alias("estimate"))
     )
 
 
-def flag_unusual_bookings(db: Database, threshold: float = 5.0) -> DataFrame:
-    """Every booking with a ``score``, in standard deviations, and a ``reason`` if it is ``flagged``.
-
-    The score is the distance between the price and the expected price. A large party that pays
-    accordingly is a group and passes. One that pays as a small party would has a slip in its head
-    count, and without a price the size of the party is all there is to score.
-    """
-    measured = with_expected_price(described_bookings(db), is_training=F.lit(True)).withColumns(
-        {
-            "price_gap": F.ln((F.col("price") + 0.01) / (F.col("expected_price") + 0.01)),
-            "party": F.ln(F.coalesce("adults", F.lit(1)) + F.zeroifnull("children")),
-            "has_one_kind": F.bit_count("kinds") == 1,
-        }
-    )
-    # Prices are less predictable where the kind is unclear. This table has two rows at most.
-    typical_gap = F.percentile_approx(F.abs("price_gap"), 0.5, 1000) / _NORMAL_MAD
-    norms = measured.groupBy("has_one_kind").agg(
-        F.greatest(typical_gap, F.lit(_MIN_SPREAD)).alias("price_spread"),
-        F.avg("party").alias("usual_party"),
-        F.greatest(F.stddev_pop("party"), F.lit(_MIN_SPREAD)).alias("party_spread"),
-    )
-    party_score = F.greatest(F.col("party") - F.col("usual_party"), F.lit(0)) / F.col("party_spread")
-    score = F.coalesce(F.abs("price_gap") / F.col("price_spread"), party_score)
-    reason = first_true(
-        {
-            "zero_price": F.col("price") == 0,
-            "price_too_high": F.col("price_gap") > 0,
-            "head_count": party_score >= threshold,
-            "price_too_low": F.lit(True),
-        }
-    )
-    verdict = {"score": score, "flagged": score >= threshold, "reason": F.when(score >= threshold, reason)}
-    return (
-        measured.join(F.broadcast(norms), "has_one_kind")
-        .withColumns(verdict)
-        .join(db["trips"], "trip_id", "left")
-        .select("booking_id", "client_id", "provider_id", "price", "adults", "children", "expected_price", *verdict)
-    )
-
-
 def _predict(profiles: DataFrame) -> DataFrame:
     """Add each profile's ``prediction`` of the log price, also for those without training rows."""
     adults, children = F.col("n_adults"), F.col("n_children")

@@ -1,8 +1,8 @@
 """Recommending providers that a client has not booked yet.
 
 Clients return to destinations, and most providers serve one. The tables name no destinations, so
-they are learned: each provider is linked to the one it most often shares a trip with, beyond
-chance, and the linked providers form a destination. A provider's score for a client is the chance
+they are learned by passing labels back and forth between providers and their trips. Every booking
+takes part, at a cost that is linear in the bookings. A provider's score for a client is the chance
 that it serves the client's next trip, the larger of
 
 * its share of all trips, which favours the providers that serve everywhere, and
@@ -21,23 +21,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
-from tripledger.frames import stacked
 from tripledger.functions.times import booked_before
 from tripledger.operators.spend import owned_bookings
-from tripledger.scaling.components import with_component
+from tripledger.scaling.joins import join_lookup
+from tripledger.scaling.keyed import update_by_key
 from tripledger.scaling.ordered import OrderedGroups
-from tripledger.scaling.skew import per_key
+from tripledger.scaling.salting import salted_join, with_group_totals
+from tripledger.scaling.sizes import is_small
 from tripledger.sources.scratch import materialize
 
-# Two providers belong together if they share trips this many times more often than by chance.
-_MIN_LIFT = 3
+# A label stands out on a trip if it is this many times more common there than among all trips.
+MIN_LIFT = 9.0
+N_PROPAGATIONS = 2
+
 # The name of the ranking of all providers, beside those of the destinations.
 _EVERYWHERE = "all"
 # A client who knows very many providers reads a ranking in pages of this length, in different tasks.
 _PAGE = 10_000
 
 
-def recommend_providers(db: Database, train_before: date, n: int = 5) -> DataFrame:
+def recommend_providers(
+    db: Database, train_before: date, n: int = 5, min_lift: float = MIN_LIFT, n_propagations: int = N_PROPAGATIONS
+) -> DataFrame:
     """For each client with bookings before ``train_before``, ``n`` new providers by ``position``."""
     uses = materialize(
         owned_bookings(db)
@@ -45,15 +50,17 @@ def recommend_providers(db: Database, train_before: date, n: int = 5) -> DataFra
         .select("client_id", "trip_id", "provider_id")
         .distinct()
     )
-    rankings = _rankings(uses)
+    rankings = _rankings(destinations(uses, min_lift, n_propagations))
     depth, page_start = F.col("n_known") + n, F.col("page_start")
     best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "provider_id")
-    return (
-        _habits(uses, rankings)
+    wanted = (
+        materialize(_habits(uses, rankings))
         .withColumn("page_start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
         .repartition("client_id", "ranking", "page_start")
         .withColumn("place", F.explode(F.sequence(page_start, F.least(page_start + _PAGE - 1, depth))))
-        .join(rankings, ["ranking", "place"])
+    )
+    return (
+        _join_shared(wanted, rankings, ["ranking", "place"])
         .groupBy("client_id", "provider_id")
         .agg(F.max(F.col("weight") * F.col("n_trips")).alias("score"))
         .join(uses, ["client_id", "provider_id"], "left_anti")
@@ -62,55 +69,72 @@ def recommend_providers(db: Database, train_before: date, n: int = 5) -> DataFra
     )
 
 
-def _rankings(uses: DataFrame) -> DataFrame:
+def destinations(uses: DataFrame, min_lift: float = MIN_LIFT, n_propagations: int = N_PROPAGATIONS) -> DataFrame:
+    """Each provider's ``n_trips`` and the ``label`` of its destination, from distinct pairs of trip and provider.
+
+    Providers start with their own id as label. A trip takes the commonest label that stands out on it,
+    which those of providers that serve everywhere do not; of equal ones, the more widely used. A provider
+    then takes the label that most of its trips have, beyond chance.
+    """
+    n_trips = F.count("*").alias("n_trips")
+    labelled = materialize(uses.groupBy("provider_id").agg(n_trips, F.col("provider_id").alias("label")))
+    widths = uses.groupBy("trip_id").agg(F.count("*").alias("width")).where("width > 1")
+    shared = materialize(join_lookup(uses.select("trip_id", "provider_id"), widths, "trip_id", spread_by="provider_id"))
+    n_uses, n_votes, share = uses.count(), F.col("count"), F.col("share")
+    for _ in range(n_propagations):
+        weighed = with_group_totals(labelled, ["label"], spread_by=["provider_id"], label_uses=(F.sum, "n_trips"))
+        offers = weighed.select("provider_id", "label", F.try_divide("label_uses", F.lit(n_uses)).alias("share"))
+        stands_out = n_votes >= min_lift * F.col("width") * share
+        trips = (
+            join_lookup(shared, offers, "provider_id", spread_by="trip_id")
+            .groupBy("trip_id", "width", "label", "share")
+            .count()
+            .groupBy("trip_id")
+            .agg(F.max(F.struct(stands_out, n_votes, "share", "label")).alias("best"))
+            .select("trip_id", "best.label", "best.share")
+        )
+        chosen = (
+            join_lookup(shared, trips, "trip_id", spread_by="provider_id")
+            .groupBy("provider_id", "label", "share")
+            .count()
+            .join(labelled.drop("label"), "provider_id")
+            .groupBy("provider_id")
+            .agg(F.max(F.struct(n_votes - F.col("n_trips") * share, "label"))["label"].alias("label"))
+        )
+        labelled = materialize(update_by_key(labelled, chosen, ["provider_id"]))
+    return labelled
+
+
+def _rankings(providers: DataFrame) -> DataFrame:
     """Each provider's ``n_trips``, and its ``place`` in the overall ``ranking`` and in its destination's."""
-    providers = materialize(uses.groupBy("provider_id").agg(F.count("*").alias("n_trips")))
-    listed = with_component(providers, "provider_id", _closest_partners(uses, providers)).select(
-        F.explode(F.array(F.col("component").cast("string"), F.lit(_EVERYWHERE))).alias("ranking"),
+    listed = providers.select(
+        F.explode(F.array(F.col("label").cast("string"), F.lit(_EVERYWHERE))).alias("ranking"),
         (-F.col("n_trips")).alias("fewer_trips"),
-        *providers.columns,
+        "provider_id",
+        "n_trips",
     )
     ranked = OrderedGroups.of(materialize(listed), "ranking", ["fewer_trips", "provider_id"])
     return materialize(ranked.so_far(place=(F.sum, F.lit(1))).rows.drop("fewer_trips"))
 
 
-def _closest_partners(uses: DataFrame, providers: DataFrame) -> DataFrame:
-    """An edge from each provider ``a`` to its closest partner ``b``.
-
-    A trip is not expanded into all its pairs. One of its providers, chosen by hash, is paired with
-    each of the others, so every booking takes part at a cost that is linear in the bookings.
-    """
-    hub = F.min_by("provider_id", F.xxhash64("trip_id", "provider_id"))
-    trips = materialize(uses.groupBy("trip_id").agg(hub.alias("hub")))
-    shared = F.col("count")
-    lift = shared / F.col("trips_a") / F.col("trips_b") * trips.count()
-    return (
-        uses.join(trips, "trip_id")
-        .where("provider_id <> hub")
-        .select(stacked(["a", "b"], ("provider_id", "hub"), ("hub", "provider_id")))
-        .groupBy("a", "b")
-        .count()
-        .join(providers.toDF("a", "trips_a"), "a")
-        .join(providers.toDF("b", "trips_b"), "b")
-        .where(lift >= _MIN_LIFT)
-        .groupBy("a")
-        .agg(F.max(F.struct(shared / F.sqrt("trips_b"), "b"))["b"].alias("b"))
-    )
+def _join_shared(rows: DataFrame, rankings: DataFrame, key: list[str]) -> DataFrame:
+    """Join clients' rows to a table about the rankings, whose first entries nearly all clients ask for."""
+    if is_small(rankings):
+        return rows.join(F.broadcast(rankings), key)
+    return salted_join(rows, rankings, key, spread_by=["client_id"])
 
 
 def _habits(uses: DataFrame, rankings: DataFrame) -> DataFrame:
     """Per client and ranking: ``n_known`` providers, and the ``weight`` that turns trips into a score."""
     visits = materialize(
-        uses.groupBy("client_id", "provider_id")
-        .count()
-        .join(rankings, "provider_id")
+        join_lookup(uses, rankings, "provider_id", spread_by="trip_id")
         .groupBy("client_id", "ranking")
-        .agg(F.sum("count").alias("n_uses"), F.count("*").alias("n_known"))
+        .agg(F.count("*").alias("n_uses"), F.count_distinct("provider_id").alias("n_known"))
     )
     overall = visits.where(F.col("ranking") == _EVERYWHERE).select("client_id", F.col("n_uses").alias("client_uses"))
     weight = F.col("n_uses") / F.col("client_uses") / F.col("ranking_uses")
     return (
-        visits.join(overall, "client_id")
-        .join(per_key(rankings, ["ranking"], F.sum("n_trips").alias("ranking_uses")), "ranking")
+        _join_shared(visits, rankings.groupBy("ranking").agg(F.sum("n_trips").alias("ranking_uses")), ["ranking"])
+        .join(overall, "client_id")
         .select("client_id", "ranking", "n_known", weight.alias("weight"))
     )

@@ -23,11 +23,11 @@ from tripledger.sources.scratch import materialize
 # Each axis and the measure that it is made from.
 _AXES = {"x": "n_trips", "y": "n_bookings", "z": "spend"}
 # Clients this close together, in standard deviations, train as one weighted point.
-_CELL_SIZE = 0.1
+CELL_SIZE = 0.1
 _RESTARTS = 3
 
 
-def segment_clients(db: Database, n_segments: int = 5) -> DataFrame:
+def segment_clients(db: Database, n_segments: int = 5, cell_size: float = CELL_SIZE) -> DataFrame:
     """Each booking client's trips, bookings, spend and ``segment``; segment 0 spends the least."""
     clients = materialize(
         client_spend(db["bookings"], db["trips"])
@@ -36,7 +36,7 @@ def segment_clients(db: Database, n_segments: int = 5) -> DataFrame:
     )
     points = _with_axes(clients)
     options = []
-    for segment, centre in enumerate(_centres(points, n_segments)):
+    for segment, centre in enumerate(_centres(points, n_segments, cell_size)):
         distance = sum_of((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre, strict=True))
         options.append(F.struct(distance.alias("distance"), *constants(segment=segment)))
     return points.select(*clients.columns, F.array_min(F.array(*options))["segment"].alias("segment"))
@@ -54,9 +54,9 @@ def _with_axes(clients: DataFrame) -> DataFrame:
     )
 
 
-def _centres(points: DataFrame, k: int) -> list[list[float]]:
+def _centres(points: DataFrame, k: int, cell_size: float) -> list[list[float]]:
     """The best of several k-means solutions, ordered by the last axis."""
-    grid = points.groupBy(*(F.floor(F.col(axis) / _CELL_SIZE).alias(f"cell_{axis}") for axis in _AXES))
+    grid = points.groupBy(*(F.floor(F.col(axis) / cell_size).alias(f"cell_{axis}") for axis in _AXES))
     cells = materialize(grid.agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in _AXES)))
     if cells.isEmpty():
         return [[0.0] * len(_AXES)]

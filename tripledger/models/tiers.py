@@ -20,24 +20,25 @@ from tripledger.models.features import with_features
 from tripledger.operators.spend import client_spend
 from tripledger.sources.scratch import materialize
 
+# All earlier bookings show a client's habits. Each half-year further back counts this much of the one after it.
+DECAY = 0.8
+
 _THRESHOLD = min(TIER_THRESHOLDS.values())
-# Half-years that a prediction looks back on, besides the current one.
-_LOOKBACK = 4
 _THIS_YEAR, _LAST_YEAR = 0, -2
 
 
-def predict_year_end_tier(db: Database, year: int) -> DataFrame:
+def predict_year_end_tier(db: Database, year: int, decay: float = DECAY) -> DataFrame:
     """Each client's ``probability``, as seen on 1 July, of exceeding the first threshold in ``year``.
 
     ``reached`` is the true outcome, for comparison; nothing is learned from it.
     """
     half = F.floor(months_since(date(year, 1, 1), "booked_at") / 6)
-    relevant = db["bookings"].where(half.between(_LAST_YEAR - _LOOKBACK, _THIS_YEAR + 1))
+    relevant = db["bookings"].where(half <= _THIS_YEAR + 1)
     views = materialize(
         db["travellers"]
         .join(client_spend(relevant, db["trips"], half=half), "client_id", "left")
         .groupBy("client_id")
-        .agg(_view_from(_LAST_YEAR).alias("last_year"), _view_from(_THIS_YEAR).alias("this_year"))
+        .agg(_view_from(_LAST_YEAR, decay).alias("last_year"), _view_from(_THIS_YEAR, decay).alias("this_year"))
     )
     is_decided = F.col("half_year_spend") > _THRESHOLD
     examples = _with_inputs(views.select("last_year.*").where(~is_decided))
@@ -46,17 +47,20 @@ def predict_year_end_tier(db: Database, year: int) -> DataFrame:
     return clients.select("client_id", "half_year_spend", "reached", probability.alias("probability"))
 
 
-def _view_from(now: int) -> Column:
+def _view_from(now: int, decay: float) -> Column:
     """What is known of a client at the end of the half ``now``, and whether that year ``reached`` a tier."""
 
     def total(measure: str, first: int, last: int) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("half").between(first, last), F.col(measure))))
 
+    def decayed(measure: str, last: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("half") <= last, F.col(measure) * F.pow(decay, last - F.col("half")))))
+
     return F.struct(
         amount(total("spend", now, now)).alias("half_year_spend"),
-        total("spend", now - _LOOKBACK, now - 1).cast("double").alias("earlier_spend"),
+        decayed("spend", now - 1).alias("earlier_spend"),
         total("n_trips", now, now).alias("half_year_trips"),
-        total("n_trips", now - _LOOKBACK, now).alias("all_trips"),
+        decayed("n_trips", now).alias("all_trips"),
         (total("spend", now, now + 1) > _THRESHOLD).alias("reached"),
     )
 

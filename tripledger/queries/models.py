@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.models import forecast, kinds, prices, recommendations, segments, tiers
+from tripledger.models import forecast, kinds, prices, recommendations, segments, slips, tiers
 from tripledger.queries.workspace import open_data
 
 HELD_OUT_FROM = date(2023, 1, 1)
@@ -21,13 +21,13 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str, held_out_from: d
     return prices.estimate_missing_prices(open_data(spark, data_dir), held_out_from)
 
 
-def flag_unusual_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_unusual_bookings(spark: SparkSession, data_dir: str, threshold: float = slips.THRESHOLD) -> DataFrame:
     """Score every booking by how implausible its price or head count is, and flag the worst.
 
     One mistyped price can fill a wallet or earn a tier. Flagged bookings get a ``reason`` for whoever
     looks into them.
     """
-    return prices.flag_unusual_bookings(open_data(spark, data_dir))
+    return slips.flag_unusual_bookings(open_data(spark, data_dir), threshold)
 
 
 def infer_booking_kind(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
