@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import suppress
 from copy import deepcopy
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
@@ -50,39 +51,61 @@ class Agency:
 
     def __init__(self, tables: dict[str, list[dict]]):
         self.tables = {name: deepcopy(tables.get(name, [])) for name in TABLES}
-        self.rejected = {name: [] for name in FEEDS}
+        self.rejected = {name: {} for name in FEEDS}
 
     def find(self, table: str, key) -> dict:
         """The row with this key, or an empty one."""
         return next((row for row in self.tables[table] if row[TABLES[table].key] == key), {})
 
     def offer(self, feed: str, raw: dict) -> None:
-        """Insert a feed row with its side effects, or note its ``seq`` as rejected."""
+        """Insert a feed row with its side effects, or note under its ``seq`` why it is rejected."""
         table = target_of(feed, raw)
         try:
             if table is None:
                 raise ValueError("no target")
             self.insert(table, {field.name: convert(field, raw.get(field.source)) for field in table.fields})
-        except ValueError:
-            self.rejected[feed].append(raw["seq"])
+        except ValueError as refusal:
+            self.rejected[feed][raw["seq"]] = str(refusal)
 
     def insert(self, table: Table, row: dict) -> None:
-        if table.key and self.find(table.name, row[table.key]):
-            raise ValueError("key taken")
-        if any(row[f.name] is not None and not self.find(f.parent, row[f.name]) for f in table.foreign_keys):
-            raise ValueError("unknown parent")
-        if table.name == "bookings":
-            self.credit(row)
-        elif not table.key:
+        """Add a valid row with its side effects, or raise ValueError with the reason for refusing it."""
+        references = (field for field in table.foreign_keys if row[field.name] is not None)
+        dangling = [field.name for field in references if not self.find(field.parent, row[field.name])]
+        if not table.key:
             booking = self.find("bookings", row["booking_id"])
             seller = self.find("providers", booking.get("provider_id"))
-            if not seller or (seller["services"] is not None and table.tag not in seller["services"]):
-                raise ValueError("no capable provider")
+            if not seller:
+                raise ValueError("no_provider" if booking else "no_booking")
+            if seller["services"] is not None and table.tag not in seller["services"]:
+                raise ValueError("not_capable")
             self.consolidate(booking, table.tag)
+        elif "provider_id" in dangling:
+            raise ValueError("unknown_provider")
+        elif table.name == "bookings" and not self.find("subscription_plans", self.owner_of(row).get("tier")):
+            raise ValueError("no_owner")
+        elif dangling:
+            raise ValueError("unknown_parent")
+        elif self.find(table.name, row[table.key]):
+            raise ValueError("duplicate")
+        elif table.name == "bookings":
+            self.credit(row)
         self.tables[table.name].append(row)
 
+    def update(self, raw: dict) -> None:
+        """Apply a row of the update feed, unless it is refused."""
+        column = raw["column_name"]
+        table = TABLES["bookings" if column == "provider_id" else "travellers"]
+        if column in ("wallet", "tier", "provider_id"):
+            with suppress(ValueError):
+                value, parent = convert(table[column], raw[column]), table[column].parent
+                if value is None or not parent or self.find(parent, value):
+                    self.find(table.name, raw[table.key])[column] = value
+
+    def owner_of(self, booking: dict) -> dict:
+        return self.find("travellers", self.find("trips", booking["trip_id"]).get("client_id"))
+
     def credit(self, booking: dict) -> None:
-        owner = self.find("travellers", self.find("trips", booking["trip_id"]).get("client_id"))
+        owner = self.owner_of(booking)
         plan = self.find("subscription_plans", owner.get("tier"))
         if not plan:
             raise ValueError("no owner")

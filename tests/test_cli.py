@@ -124,6 +124,19 @@ def test_archiving_purging_and_tearing_down(run, root):
     assert run("teardown", root).count("absent") == 8
 
 
+def test_a_closed_period_warns_of_tiers_without_a_plan_and_a_reset_undoes_it(spark, run, write_folder, tmp_path):
+    root, opening = tmp_path / "warehouse", write_folder(**OPENING | {"subscription_plans": PLANS[::2]})
+    run("init", root, "--adopt", opening)
+    delivery = write_folder(booking_feed=feed(booking(3, 1, price=6000)))
+    printed = run("close-period", root, delivery, tmp_path / "reports", "--as-of", "2023-12-31")
+    assert "revenue_by_year 2 6200.00" in printed and "1 clients hold the tier PLUS" in printed
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run("reset", root, tmp_path / "nowhere")
+    assert clients(spark, root) == [(1, 120, "PLUS"), (2, 0, "BASIC")]
+    run("reset", root, opening)
+    assert clients(spark, root) == [(1, 2, "BASIC"), (2, 10, "ELITE")]
+
+
 def test_an_audit_fails_if_a_rule_is_broken(run, root, write_folder, tmp_path):
     assert run("audit", root).endswith("rules hold")
     run("init", tmp_path / "broken", "--adopt", write_folder(trips=[trip(1, 5)]))

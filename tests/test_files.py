@@ -56,7 +56,7 @@ def test_broken_statements_are_quarantined_and_spare_their_neighbours(spark, tmp
     lines = [
         "prompt the day's activities",
         "INSERT INTO activity_bookings VALUES(1, '2023-01-02', 'first') ;",
-        "INSERT INTO activity_bookings VALUES (2, '2023-01-02', 'never closed);",
+        "INSERT INTO activity_bookings VALUES (2, '2023-01-02', never quoted);",
         "INSERT INTO ACTIVITY_BOOKINGS values (NULL,",
         "    '2023-01-02', ''); -- spread over two lines",
         "",
@@ -66,19 +66,23 @@ def test_broken_statements_are_quarantined_and_spare_their_neighbours(spark, tmp
         "INSERT INTO activity_bookings VALUES (6.5, '2023-01-02', 'half an id');",
         "INSERT INTO vouchers VALUES (7);",
         "INSERT INTO activity_bookings VALUES (8, '2023-01-02', 'NULL');",
+        "INSERT INTO activity_bookings VALUES ('nine', '2023-01-02', 'no id');",
+        "INSERT INTO activity_bookings VALUES (10, '2023-01-02', 'never closed);",
     ]
     (tmp_path / "script.sql").write_text("\r\n".join(lines))
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     warehouse.run(lambda _: import_table(read_script(spark, str(tmp_path / "script.sql")), ACTIVITIES))
     db = warehouse.snapshot()
-    assert tuples(db[ACTIVITIES.name], "booking_id", "address") == [(None, None), (1, "first"), (8, "NULL")]
+    loaded = [(None, None), (1, "first"), (7, "half an id"), (8, "NULL")]
+    assert tuples(db[ACTIVITIES.name], "booking_id", "address") == loaded
     assert [row[1:] for row in tuples(db[QUARANTINED_STATEMENTS], "seq", "reason", "text")] == [
         ("not_a_statement", lines[2]),
         ("not_a_statement", lines[6]),
         ("not_convertible", lines[7]),
         ("fits_no_table", lines[8]),
-        ("fits_no_table", lines[9]),
         ("fits_no_table", lines[10]),
+        ("not_convertible", lines[12]),
+        ("not_a_statement", lines[13]),
     ]
 
 

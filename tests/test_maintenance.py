@@ -7,6 +7,7 @@ from itertools import islice
 import pytest
 
 from tests.comparison import assert_same_rows, records, tuples
+from tests.samples import booking, feed, provider
 from tripledger import open_folder
 from tripledger.plans import accounts, amendments, retention
 from tripledger.plans.loyalty import refresh_tiers
@@ -35,6 +36,17 @@ def test_applying_changes_twice_leaves_the_same_table_and_quarantine(
         assert tuples(db[table].drop(*changed)) == tuples(source[table].drop(*changed))
 
 
+def test_a_resent_older_provider_update_does_not_win(spark, write_folder, warehouse_of):
+    updates = feed(*({"column_name": "provider_id", "booking_id": 1, "provider_id": n} for n in (1, 2)))
+    sellers = [provider(1, "H"), provider(2, "H")]
+    data_dir = write_folder(providers=sellers, bookings=[booking(1, 1)], update_feed=updates)
+    rows, warehouse, held = open_folder(spark, data_dir)["update_feed"], warehouse_of(data_dir), []
+    for seq in (1, 2, 1):
+        warehouse.run(partial(amendments.update_booking_providers, update_rows=rows.where(f"seq = {seq}")))
+        held += tuples(warehouse.snapshot()["bookings"], "provider_id")
+    assert held == [(1,), (2,), (2,)]
+
+
 def test_every_update_is_either_accepted_or_quarantined_once(spark, odd_dir, warehouse_of):
     rows, warehouse = open_folder(spark, odd_dir)["update_feed"], warehouse_of(odd_dir)
     load = warehouse.run(partial(amendments.apply_updates, update_rows=rows))

@@ -36,7 +36,7 @@ def build_parser() -> ArgumentParser:
 
 def _add_loading_jobs(add_job: Callable[[Callable], ArgumentParser]) -> None:
     add_job(commands.init).add_argument("--adopt", metavar="DATA", help="start from this folder's Parquet tables")
-    for command in (commands.build, commands.update, commands.upsert_clients, commands.merge_revenue):
+    for command in (commands.build, commands.reset, commands.update, commands.upsert_clients, commands.merge_revenue):
         _add_data_folder(add_job(command))
 
     load = add_job(commands.load)
@@ -64,6 +64,10 @@ def _add_periodic_jobs(add_job: Callable[[Callable], ArgumentParser]) -> None:
     add_job(commands.backfill_loyalty)
     add_job(commands.summarise_revenue)
     add_job(commands.publish).add_argument("output", help="the warehouse folder for the reports")
+    close = add_job(commands.close_period)
+    _add_data_folder(close)
+    close.add_argument("output", help="the warehouse folder for the reports")
+    close.add_argument("--as-of", type=date.fromisoformat, required=True, metavar="DATE", help="the period's last day")
     _add_data_folder(add_job(commands.export))
     add_job(commands.archive).add_argument("--before", type=datetime.fromisoformat, required=True, metavar="DATE")
     add_job(commands.purge).add_argument("tables", nargs="+", choices=TABLES, metavar="TABLE")
@@ -100,7 +104,7 @@ def _add_parameter(parser: ArgumentParser, parameter: inspect.Parameter) -> None
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=value_type.fromisoformat if value_type in (date, datetime) else value_type,
-        nargs="+" if container is Sequence else None,
+        nargs="*" if container is Sequence else None,
         default=parameter.default,
         help="default: %(default)s",
     )

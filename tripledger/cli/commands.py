@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import sys
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators.audits import audit_tables
-from tripledger.plans import accounts, amendments, imports, loads, loyalty, retention, revenue
+from tripledger.operators.tiers import without_plan
+from tripledger.plans import accounts, amendments, closing, imports, loads, loyalty, retention, revenue
 from tripledger.plans.build import build_database
 from tripledger.plans.publishing import publish_reports
 from tripledger.queries.catalog import QUERIES
@@ -69,17 +70,19 @@ def load(
 
 
 def retry(spark: SparkSession, warehouse: str) -> None:
-    """Offer the quarantined bookings that lacked a trip, client or provider again."""
-    _show_outcomes(_open(spark, warehouse).run(loads.retry_rejected_bookings))
+    """Offer the quarantined bookings, and then the detail rows, that lacked a parent again."""
+    target = _open(spark, warehouse)
+    retries = {BOOKING_FEED: loads.retry_rejected_bookings, DETAIL_FEED: loads.retry_rejected_details}
+    retried = (target.run(job) for feed, job in retries.items() if loads.has_retryable_rows(target.snapshot(), feed))
+    _show_outcomes(reduce(loads.Load.then, retried, loads.Load()))
 
 
 def run_script(
     spark: SparkSession, warehouse: str, script: str, table_name: list[tuple[str, str]], label: str | None
 ) -> None:
     """Apply scripts of INSERT statements in their order, with every rule and side effect."""
-    target = _open(spark, warehouse)
-    job = partial(imports.run_script, script=read_script(spark, script, dict(table_name)), received_at=datetime.now())
-    _show_outcomes(target.run(job, label or f"script {Folder(spark, script).path}"))
+    target, statements = _open(spark, warehouse), read_script(spark, script, dict(table_name))
+    _show_outcomes(imports.apply_scripts(target, statements, label or f"script {Folder(spark, script).path}"))
 
 
 def update(spark: SparkSession, warehouse: str, data: str, file_format: str) -> None:
@@ -122,6 +125,16 @@ def refresh_tiers(spark: SparkSession, warehouse: str, as_of: date) -> None:
     target = _open(spark, warehouse)
     loyalty.run_tier_refresh(target, as_of)
     _show_counts(target.snapshot()[loyalty.LAST_TIER_REFRESH], "old_tier", "new_tier")
+    _warn_of_missing_plans(target)
+
+
+def close_period(spark: SparkSession, warehouse: str, data: str, output: str, file_format: str, as_of: date) -> None:
+    """Apply a delivery's updates and inserts, refresh the tiers and publish the reports, each once."""
+    target, feeds = _open(spark, warehouse), delivered_feeds(spark, data, file_format)
+    if not feeds:
+        sys.exit(f"{data} holds no feed in {file_format} format")
+    _show(closing.close_period(target, feeds, Warehouse(spark, output), as_of).orderBy("report"))
+    _warn_of_missing_plans(target)
 
 
 def tier_history(spark: SparkSession, warehouse: str, data: str, file_format: str) -> None:
@@ -170,11 +183,16 @@ def compact(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
 
 
 def teardown(spark: SparkSession, warehouse: str) -> None:
-    """Empty and drop the eight tables, children first."""
+    """Empty and drop the eight tables, children first, and then all else that the warehouse remembers."""
     for step in retention.teardown_steps(_open(spark, warehouse)):
         print(f"{step.table_name}: {step.status}")
 
 
+def reset(spark: SparkSession, warehouse: str, data: str, file_format: str) -> None:
+    """Tear a warehouse down and build it again from typed tables."""
+    retention.reset_database(_open(spark, warehouse), open_folder(spark, data, file_format))
+
+
 def audit(spark: SparkSession, warehouse: str) -> None:
     """Test the stored rows against every declared rule, and fail if one is broken."""
     findings = audit_tables(_open(spark, warehouse).snapshot()).collect()
@@ -220,6 +238,12 @@ def _open(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
+def _warn_of_missing_plans(warehouse: Warehouse) -> None:
+    db = warehouse.snapshot()
+    for tier, n_clients in without_plan(db, db["travellers"]).groupBy("tier").count().collect():
+        print(f"Warning: {n_clients} clients hold the tier {tier}, which has no plan; their bookings will be refused")
+
+
 def _deliver(rows: DataFrame, output: str | None, output_format: str) -> None:
     if output:
         save_table(rows, output, output_format)

@@ -19,7 +19,7 @@ RULES = ("null_key", "malformed", "required", "width", "range", "list")
 # Accepted shapes: yyyy-MM-dd, the same with an optional HH:mm:ss, and plain decimal numbers.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 _TEMPORAL_SHAPES = {"date": _DAY, "timestamp_ntz": f"{_DAY}(?: {_TIME})?"}
 
 
@@ -39,6 +39,11 @@ def converted(field: Field) -> Column:
     return F.when(_well_formed(field), parsed(field))
 
 
+def converted_id(text: Column) -> Column:
+    """An id that arrives as text, rounded like any number; null if it is malformed or overflows."""
+    return F.when(text.rlike(rf"\A{NUMBER}\z"), text.try_cast("decimal(19,0)").try_cast("bigint"))
+
+
 def parsed(field: Field) -> Column:
     """The date or number in a feed column whose text is known to be well formed."""
     raw = F.col(field.source)
@@ -96,4 +101,4 @@ def _declared_rules(field: Field, value: Column, missing: Column) -> dict[str, C
 
 @cache
 def _well_formed(field: Field) -> Column:
-    return F.col(field.source).rlike(rf"\A{_TEMPORAL_SHAPES.get(field.type, _NUMBER)}\z")
+    return F.col(field.source).rlike(rf"\A{_TEMPORAL_SHAPES.get(field.type, NUMBER)}\z")

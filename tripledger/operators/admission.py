@@ -80,8 +80,8 @@ class Screening:
         return quarantine_rows(self.rows.where(~is_accepted()), self.feed, F.col("outcome"))
 
 
-def screen_master(db: Database, feed_rows: DataFrame, table: Table) -> Screening:
-    """Screen the master feed's rows for one table: plans, clients, providers or trips."""
+def screen_master(db: Database, feed_rows: DataFrame, table: Table, *, small: bool) -> Screening:
+    """Screen the master feed's rows for plans, clients, providers or trips, told whether those are ``is_small``."""
 
     def check_parents(rows: DataFrame, stored: Database) -> tuple[DataFrame, dict[str, Column]]:
         refusals = {}
@@ -91,7 +91,8 @@ def screen_master(db: Database, feed_rows: DataFrame, table: Table) -> Screening
             refusals[f"unknown_{field.name.removesuffix('_id')}"] = converted(field).isNotNull() & ~found(parent)
         return rows, refusals
 
-    return Screening(MASTER_FEED, materialize(_screen_keyed(db, rows_for(feed_rows, table), table, check_parents)))
+    screened = _screen_keyed(db, rows_for(feed_rows, table), table, check_parents, small)
+    return Screening(MASTER_FEED, materialize(screened))
 
 
 def screen_bookings(db: Database, feed_rows: DataFrame) -> Screening:
@@ -106,8 +107,8 @@ def screen_bookings(db: Database, feed_rows: DataFrame) -> Screening:
         "client_id": F.when(accepted, F.col("client_id")),
         "cashback": F.when(accepted, cashback(value_of(BOOKINGS["price"]), F.col("cashback_pct"))),
     }
-    screened = _screen_keyed(db, feed_rows, BOOKINGS, check_parents).withColumns(credit).drop("cashback_pct")
-    return Screening(BOOKING_FEED, materialize(screened))
+    screened = _screen_keyed(db, feed_rows, BOOKINGS, check_parents, is_small(feed_rows))
+    return Screening(BOOKING_FEED, materialize(screened.withColumns(credit).drop("cashback_pct")))
 
 
 def screen_details(db: Database, feed_rows: DataFrame, turn: Column | None = None) -> Screening:
@@ -153,12 +154,14 @@ def _with_turn(feed_rows: DataFrame, turn: Column | None) -> DataFrame:
     return feed_rows.withColumn("turn", F.col("seq") if turn is None else turn)
 
 
-def _screen_keyed(db: Database, feed_rows: DataFrame, table: Table, check_parents: ParentCheck) -> DataFrame:
+def _screen_keyed(
+    db: Database, feed_rows: DataFrame, table: Table, check_parents: ParentCheck, small: bool
+) -> DataFrame:
     """Validate rows for a table with a key, and add their ``outcome``.
 
     A refused row claims no key, so a later correction of it gets in.
     """
-    if is_small(feed_rows):
+    if small:
         # The lookups are broadcast, so the one shuffle may as well come first and share out the validation.
         batch = feed_rows.repartition(claim_of(feed_rows, table.key))
         stored, hot_keys = working_set(db, feed_rows), False

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,9 +13,10 @@ from tripledger.frames import stacked, union_all
 from tripledger.functions.conversion import converted
 from tripledger.functions.money import TIER_THRESHOLDS, amount, earned_tier
 from tripledger.operators.lookups import found, look_up
-from tripledger.operators.spend import qualifying_spend, yearly_spend
+from tripledger.operators.spend import client_spend, qualifying_spend, yearly_spend
+from tripledger.operators.validation import valid_rows
 from tripledger.scaling.ordered import OrderedGroups
-from tripledger.schema import CLIENTS, PLANS
+from tripledger.schema import BOOKINGS, CLIENTS, PLANS, PROVIDERS
 
 
 def refreshed_tiers(db: Database, as_of: date, thresholds: Mapping[str, int] = TIER_THRESHOLDS) -> DataFrame:
@@ -28,6 +29,27 @@ def refreshed_tiers(db: Database, as_of: date, thresholds: Mapping[str, int] = T
     )
 
 
+def without_plan(db: Database, clients: DataFrame, withdrawn: Sequence[str] = ()) -> DataFrame:
+    """The clients whose ``tier`` is not that of a stored plan, the ``withdrawn`` ones aside. They cannot book."""
+    # The key of a plan is one of three listed tiers.
+    remaining = F.broadcast(db[PLANS.name].where(~F.col("tier").isin(*withdrawn)))
+    return clients.join(remaining, "tier", "left_anti")
+
+
+def check_tier_plans(db: Database, booking_rows: DataFrame, as_of: date, withdrawn: Sequence[str] = ()) -> DataFrame:
+    """The clients whom a refresh would leave ``without_plan``, and how many of their booking rows that would block."""
+    stranded = without_plan(db, refreshed_tiers(db, as_of), withdrawn)
+    blocked = (
+        look_up(valid_rows(booking_rows, BOOKINGS, "seq"), db, PROVIDERS)
+        .where(F.isnull("provider_id") | found(PROVIDERS))
+        .transform(client_spend, db["trips"])
+        .select("client_id", "n_bookings")
+    )
+    return stranded.join(blocked, "client_id", "left").select(
+        "client_id", "spend", "old_tier", F.col("tier").alias("new_tier"), F.zeroifnull("n_bookings").alias("n_blocked")
+    )
+
+
 def tier_changes(db: Database, update_rows: DataFrame) -> DataFrame:
     """The update rows that set a client's tier to a stored plan or to null, copies once."""
     changes = update_rows.where("column_name = 'tier' AND client_id IS NOT NULL").select(

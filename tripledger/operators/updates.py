@@ -80,12 +80,16 @@ def screen_provider_updates(db: Database, update_rows: DataFrame) -> Screening:
     return Screening(UPDATE_FEED, materialize(screened))
 
 
-def winning_providers(screening: Screening) -> DataFrame:
-    """The new ``provider_id`` and the ``winning_seq`` of each booking with an accepted update."""
+def winning_providers(versions: DataFrame, screening: Screening) -> DataFrame:
+    """The new ``provider_id`` and ``winning_seq`` of each booking with an update newer than that in ``versions``."""
+    accepted = screening.rows.where(is_accepted())
+    earlier = narrowed_to(versions, accepted, ["booking_id"]).withColumnRenamed("winning_seq", "earlier_seq")
     return (
-        screening.rows.where(is_accepted())
-        .groupBy("booking_id")
+        accepted.groupBy("booking_id")
         .agg(F.max_by("provider_id", "seq").alias("provider_id"), F.max("seq").alias("winning_seq"))
+        .join(earlier, "booking_id", "left")
+        .where("earlier_seq IS NULL OR earlier_seq < winning_seq")
+        .drop("earlier_seq")
     )
 
 

@@ -15,6 +15,8 @@ from tripledger.sources.scratch import materialize
 
 # The seq of the update that last set each client's wallet and tier.
 CLIENT_VERSIONS = "client_versions"
+# The same for each booking's provider.
+BOOKING_VERSIONS = "booking_versions"
 
 
 def apply_updates(db: Database, update_rows: DataFrame) -> Load:
@@ -40,10 +42,16 @@ def update_clients(db: Database, update_rows: DataFrame) -> Load:
 
 
 def update_booking_providers(db: Database, update_rows: DataFrame) -> Load:
-    """Set the provider of the bookings that the rows name. Deliveries must be applied in ``seq`` order."""
+    """Set the provider of the bookings that the rows name. An update older than what a booking has seen is ignored."""
     screening = updates.screen_provider_updates(db, update_rows)
-    providers = updates.winning_providers(screening).select("booking_id", "provider_id")
-    return Load(_quarantine_once(db, screening).update(BOOKINGS.name, providers), {BOOKINGS: screening})
+    versions = db.or_empty(BOOKING_VERSIONS, "booking_id bigint, winning_seq bigint")
+    winners = materialize(updates.winning_providers(versions, screening))
+    changes = (
+        _quarantine_once(db, screening)
+        .update(BOOKINGS.name, winners.select("booking_id", "provider_id"))
+        .upsert(BOOKING_VERSIONS, winners.select(*versions.columns), ["booking_id"])
+    )
+    return Load(changes, {BOOKINGS: screening})
 
 
 def upsert_clients(db: Database, master_rows: DataFrame) -> Load:

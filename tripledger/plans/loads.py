@@ -6,7 +6,7 @@ another provider. A rejected row has no effect but to be kept, raw, in its feed'
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ from tripledger.operators.consolidation import final_providers
 from tripledger.operators.lookups import SINCE
 from tripledger.operators.loyalty import closing_wallets
 from tripledger.operators.validation import rows_for
+from tripledger.scaling.sizes import is_small, large_groups
 from tripledger.schema import (
     BOOKING_FEED,
     BOOKINGS,
@@ -39,16 +40,18 @@ from tripledger.schema import (
     PLANS,
     PROVIDERS,
     TRIPS,
+    Feed,
     Table,
     quarantine_of,
 )
 from tripledger.session import in_parallel
+from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 
 # Tables of one wave do not depend on each other and are screened side by side.
 _MASTER_WAVES = ((PLANS, PROVIDERS), (CLIENTS,), (TRIPS,))
-# A later delivery of parents can lift these objections to a booking.
-RETRYABLE = ("unknown_provider", "no_owner")
+# Later parents or updates can lift these objections.
+RETRYABLE = {BOOKING_FEED: ("unknown_provider", "no_owner"), DETAIL_FEED: ("no_booking", "no_provider")}
 
 
 class Load(Changes):
@@ -69,7 +72,7 @@ def append_rows(db: Database, table: Table, feed_rows: DataFrame) -> Load:
         return ingest_bookings(db, feed_rows)
     if table in DETAIL_TABLES:
         return ingest_details(db, rows_for(feed_rows, table), tables=[table])
-    return _admit(screen_master(db, feed_rows, table), [table])
+    return _admit(screen_master(db, feed_rows, table, small=is_small(rows_for(feed_rows, table))), [table])
 
 
 def ingest_bookings(db: Database, feed_rows: DataFrame) -> Load:
@@ -114,11 +117,31 @@ def load_booking_batches(warehouse: Warehouse, batches: Mapping[str, DataFrame])
 
 def retry_rejected_bookings(db: Database) -> Load:
     """Offer quarantined bookings that lacked a parent again; only those still rejected stay."""
-    name = quarantine_of(BOOKING_FEED)
-    if name not in db:
+    return _retry(db, BOOKING_FEED, ingest_bookings)
+
+
+def retry_rejected_details(db: Database) -> Load:
+    """Offer quarantined detail rows that lacked a booking or provider again; only those still rejected stay.
+
+    They are taken in ``seq`` order across all kinds. Rows of separate script runs can share a ``seq``.
+    """
+    return _retry(db, DETAIL_FEED, partial(ingest_details, turn=F.struct("seq", "received_at")))
+
+
+def has_retryable_rows(db: Database, feed: Feed) -> bool:
+    """Whether the quarantine of the booking or detail feed holds any row that a retry would offer."""
+    return quarantine_of(feed) in db and not db[quarantine_of(feed)].where(_is_retryable(feed)).isEmpty()
+
+
+def _is_retryable(feed: Feed) -> Column:
+    return F.col("reason").isin(*RETRYABLE[feed])
+
+
+def _retry(db: Database, feed: Feed, ingest: Callable[[Database, DataFrame], Load]) -> Load:
+    if not has_retryable_rows(db, feed):
         return Load()
-    retryable = F.col("reason").isin(*RETRYABLE)
-    retry = ingest_bookings(db, db[name].where(retryable).select(*BOOKING_FEED.columns).distinct())
+    name, retryable = quarantine_of(feed), _is_retryable(feed)
+    retry = ingest(db, materialize(db[name].where(retryable).select(*feed.columns).distinct()))
     return Load(Changes().replace(name, db[name].where(~retryable))).then(retry)
 
 
@@ -129,14 +152,19 @@ def _admit(screening: Screening, tables: Sequence[Table], side_effects: Iterable
     return Load(changes + side_effects, dict.fromkeys(tables or [None], screening))
 
 
+def _append_master(db: Database, feed_rows: DataFrame, large_tags: set[str], table: Table) -> Load:
+    return _admit(screen_master(db, feed_rows, table, small=table.tag not in large_tags), [table])
+
+
 def _deliver(db: Database, feeds: Mapping[str, DataFrame], stamps: list[Column], detail_turn: Column) -> Load:
     whole = Load()
     if MASTER_FEED.name in feeds:
         rows = feeds[MASTER_FEED.name]
         has_target = F.col(MASTER_FEED.selector).isin(*(table.tag for table in MASTER_TABLES))
         whole = _admit(screen_strays(MASTER_FEED, rows, has_target), tables=[])
+        large = large_groups(rows.where(has_target), MASTER_FEED.selector)
         for wave in _MASTER_WAVES:
-            for step in in_parallel(db.spark, partial(append_rows, db, feed_rows=rows), wave):
+            for step in in_parallel(db.spark, partial(_append_master, db, rows, large), wave):
                 db, whole = _with_new_rows(db, step, stamps), whole.then(step)
     if BOOKING_FEED.name in feeds:
         step = ingest_bookings(db, feeds[BOOKING_FEED.name])

@@ -38,12 +38,17 @@ def standard_reports(db: Database) -> dict[str, DataFrame]:
     }
 
 
-def publish_reports(db: Database, output: Warehouse) -> DataFrame:
-    """Replace the reports in ``output`` and their manifest, all in one commit, and return the manifest."""
+def publish_reports(db: Database, output: Warehouse, label: str | None = None) -> DataFrame:
+    """Replace the reports in ``output`` and their manifest, all in one commit, and return the manifest.
+
+    If a commit with this ``label`` is already done, nothing is written and that commit's manifest is returned.
+    """
     base = output.manifest()
+    if label in base.done:
+        return output.snapshot_after(label)[REPORT_MANIFEST]
     written = output.stage(Changes.replacing(standard_reports(db)), base)
     figures = Changes().replace(REPORT_MANIFEST, report_manifest(output.read(written)))
-    output.commit(base, written | output.stage(figures, base))
+    output.commit(base, written | output.stage(figures, base), label)
     return output.snapshot()[REPORT_MANIFEST]
 
 

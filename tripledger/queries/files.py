@@ -1,4 +1,4 @@
-"""Exchanging the tables as files."""
+"""Exchanging the tables as files and scripts."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators.profile import profile_columns
-from tripledger.queries.workspace import open_data
+from tripledger.plans import imports
+from tripledger.queries.workspace import empty_warehouse, open_data
 from tripledger.session import in_parallel
-from tripledger.sources.files import FORMATS, export_tables, open_folder
+from tripledger.sources.files import FORMATS, export_tables, open_folder, table_path
 from tripledger.sources.scratch import new_folder
+from tripledger.sources.scripts import parse_scripts
+
+SCRIPT_LINES = "line_id bigint, script_id bigint, line string"
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str = "bookings", file_format: str = "parquet") -> DataFrame:
@@ -28,3 +32,15 @@ def load_table_files(spark: SparkSession, data_dir: str, formats: Sequence[str]
     in_parallel(spark, lambda file_format: export_tables(source, folder, file_format), formats)
     copies = {file_format: open_folder(spark, folder, file_format) for file_format in formats}
     return profile_columns(copies).withColumnRenamed("copy", "file_format")
+
+
+def run_insert_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scripts in the table ``insert_scripts`` against an empty warehouse, and show what each statement did.
+
+    A statement sees only the rows accepted before it. It is 'unreadable' unless it is an insert that fits
+    one of the eight tables. An accepted one shows its first value and its characters of text, a booking
+    also the wallet that it left, and a detail row the provider.
+    """
+    script = parse_scripts(spark.read.schema(SCRIPT_LINES).parquet(table_path(data_dir, "insert_scripts")))
+    load = imports.apply_scripts(empty_warehouse(spark), script, f"scripts {data_dir}")
+    return imports.statement_effects(script, load)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.database import Database
 from tripledger.operators.admission import Screening, is_accepted
 from tripledger.operators.validation import value_of
-from tripledger.plans import accounts, build, loads, revenue
+from tripledger.plans import accounts, amendments, build, closing, loads, revenue
 from tripledger.queries.workspace import cut_by_arrival, empty_warehouse, open_data, private_warehouse
+from tripledger.scaling.joins import join_lookup
 from tripledger.schema import (
     ACTIVITIES,
-    BOOKING_FEED,
     BOOKINGS,
     CLIENTS,
     HOTELS,
@@ -29,6 +30,7 @@ from tripledger.schema import (
 from tripledger.sources.warehouse import Warehouse
 
 MONTHLY_CUTS = (date(2023, 11, 1), date(2023, 12, 1))
+PERIOD_END = date(2023, 12, 31)
 
 
 def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def replay_insert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     row the provider.
     """
     job = partial(loads.replay_log, feeds=open_data(spark, data_dir))
-    return accounts.row_effects(private_warehouse(spark, data_dir).run(job, f"replay {data_dir}"))
+    return accounts.row_effects(private_warehouse(spark, data_dir).run(job, f"replay {data_dir}")).drop("outcome")
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,8 @@ def ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = private_warehouse(spark, data_dir)
     job = partial(loads.ingest_bookings, feed_rows=open_data(spark, data_dir)["booking_feed"])
     screening = warehouse.run(job, f"bookings {data_dir}").screenings[BOOKINGS]
-    with_wallets = screening.rows.join(warehouse.snapshot()["travellers"], "client_id", "left")
+    clients = warehouse.snapshot()["travellers"]
+    with_wallets = join_lookup(screening.rows, clients, "client_id", spread_by="seq", how="left")
     return with_wallets.select("seq", "booking_id", "outcome", "client_id", "cashback", "wallet")
 
 
@@ -164,15 +167,37 @@ def retry_rejected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = open_data(spark, data_dir), private_warehouse(spark, data_dir)
     for name in ("booking_feed", "master_feed"):
         warehouse.run(partial(loads.load_feeds, feeds={name: feeds[name]}), name)
-    first = warehouse.snapshot()[quarantine_of(BOOKING_FEED)].select("seq", "reason")
-    second = warehouse.run(loads.retry_rejected_bookings).screenings[BOOKINGS].rows
-    return (
-        second.join(first, "seq")
-        .withColumnsRenamed({"reason": "first_outcome", "outcome": "second_outcome"})
-        .select("seq", "booking_id", "first_outcome", "second_outcome", "client_id", "cashback")
+    retried = _both_outcomes(warehouse, loads.retry_rejected_bookings, BOOKINGS)
+    return retried.select("seq", "booking_id", "first_outcome", "second_outcome", "client_id", "cashback")
+
+
+def retry_rejected_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load detail rows, then their late bookings and provider corrections, then retry the quarantine.
+
+    This gives a recovered booking its hotel, activity and transport rows back. Only retried rows are
+    listed, with both outcomes and, if they got in this time, the provider on both sides of their move.
+    """
+    feeds, warehouse = open_data(spark, data_dir), private_warehouse(spark, data_dir)
+    warehouse.run(partial(loads.ingest_details, feed_rows=feeds["detail_feed"]), "details")
+    parents = {name: feeds[name] for name in ("master_feed", "booking_feed")}
+    warehouse.run(partial(loads.load_feeds, feeds=parents), "parents")
+    warehouse.run(partial(amendments.update_booking_providers, update_rows=feeds["update_feed"]))
+    return _both_outcomes(warehouse, loads.retry_rejected_details, HOTELS).select(
+        "seq", "kind", "booking_id", "first_outcome", "second_outcome", "provider_before", "provider_after"
     )
 
 
+def close_period(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """Apply the corrections, load the inserts, refresh the tiers and publish the reports, in one run.
+
+    Every client gets a row with their tiers around the refresh, their closing wallet, what the published
+    reports say of them, and how many providers they end up with. ``is_new`` marks those that the load added.
+    """
+    warehouse, reports = private_warehouse(spark, data_dir), empty_warehouse(spark)
+    closing.close_period(warehouse, open_data(spark, data_dir), reports, as_of)
+    return closing.closing_statement(warehouse, reports, as_of)
+
+
 def merge_revenue_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise revenue per provider and year, then merge the booking feed into that summary.
 
@@ -209,6 +234,12 @@ def resume_booking_loads(spark: SparkSession, data_dir: str, cuts: Sequence[date
     return accounts.booking_batch_figures(restarted)
 
 
+def _both_outcomes(warehouse: Warehouse, retry: Callable[[Database], loads.Load], table: Table) -> DataFrame:
+    """Run a retry, and return its screened rows with their ``first_outcome`` and ``second_outcome``."""
+    first = warehouse.snapshot()[quarantine_of(feed_of(table))].select("seq", F.col("reason").alias("first_outcome"))
+    return warehouse.run(retry).screenings[table].rows.withColumnRenamed("outcome", "second_outcome").join(first, "seq")
+
+
 def _load_one_table(spark: SparkSession, data_dir: str, table: Table) -> Screening:
     job = partial(loads.append_rows, table=table, feed_rows=open_data(spark, data_dir)[feed_of(table).name])
     return private_warehouse(spark, data_dir).run(job, f"{table.name} {data_dir}").screenings[table]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,18 @@ def refresh_tiers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return warehouse.snapshot()[jobs.LAST_TIER_REFRESH]
 
 
+def check_tier_plans(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, withdrawn: Sequence[str] = ("PLUS",)
+) -> DataFrame:
+    """Before plans are ``withdrawn``, list the clients whom a tier refresh would put on a tier without a plan.
+
+    Such a client's bookings are refused as having no owner. ``n_blocked`` counts the rows of the booking
+    feed to which that would happen. Nothing is changed.
+    """
+    db = open_data(spark, data_dir)
+    return tiers.check_tier_plans(db, db["booking_feed"], as_of, withdrawn)
+
+
 def ingest_across_tier_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load the bookings received before ``as_of`` and then the rest, refreshing tiers after each.
 

@@ -13,7 +13,6 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tripledger.frames import local_frame
 from tripledger.functions.logic import add_known, any_of
@@ -104,29 +103,18 @@ class OrderedGroups:
         return replace(self, frame=joined.withColumns(combined).select(*rows.columns, *totals))
 
 
-def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``position``, from 1 without gaps, in an order that has no ties. No task sees all rows."""
+def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number the rows from 1 without gaps, in an order that has no ties. No task sees all rows.
+
+    One size per shuffle partition is collected and broadcast.
+    """
     ranges = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    return number_blocks(ranges, ["block"], "position").select("position", *rows.columns)
-
-
-def number_blocks(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
-    """Number stored rows from 1, block after block, given a ``serial`` that counts up within each.
-
-    There must be only about one block per task, as their sizes are collected and broadcast. Each
-    row also gets its block's ``first_serial``.
-    """
-    sizes = rows.groupBy(*block).agg(F.min("serial").alias("first_serial"), F.count("*").alias("block_size"))
-    blocks = sorted(sizes.collect())
-    starts = accumulate((entry.block_size for entry in blocks), initial=1)
-    offsets = local_frame(
-        rows.sparkSession,
-        [(*entry, start - entry.first_serial) for entry, start in zip(blocks, starts, strict=False)],
-        StructType([*sizes.schema, StructField("shift", LongType())]),
-    )
-    numbered = rows.join(F.broadcast(offsets), list(block)).withColumn(name, F.col("serial") + F.col("shift"))
-    return numbered.drop("block_size", "shift")
+    blocks = sorted(ranges.groupBy("block").agg(F.min("serial"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in blocks), initial=1)
+    shifts = [(block, start - first_serial) for (block, first_serial, _), start in zip(blocks, starts, strict=False)]
+    shifted = ranges.join(F.broadcast(local_frame(rows.sparkSession, shifts, "block int, shift bigint")), "block")
+    return shifted.select((F.col("serial") + F.col("shift")).alias(name), *rows.columns)

@@ -28,12 +28,16 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of the warehouse. ``done`` holds the last batch that each labelled job committed."""
+    """One state of the warehouse. ``done`` holds the last batch that each labelled job committed.
+
+    ``generation`` counts how often the warehouse has been cleared.
+    """
 
     version: int = 0
     label: str | None = None
     done: dict[str, int] = field(default_factory=dict)
     tables: dict[str, StoredTable] = field(default_factory=dict)
+    generation: int = 0
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:

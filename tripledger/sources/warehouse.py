@@ -5,8 +5,8 @@ So a job never overwrites anything: Spark writes its output to new folders, and
 then names the folders that make up each table and the jobs that are already done::
 
     manifests/00000007.json    one per commit; the highest number is the current state
-    tables/<table>/<id>/       Parquet files, written once
-    streams/<job>/             Structured Streaming checkpoints
+    tables/<table>/<id>/       Parquet files, written once and each sorted by the table's key
+    streams/<job>/             Structured Streaming checkpoints; after the n-th teardown, <job>.n
 
 A job that stops before its manifest appears has changed nothing. One writer at a time may use a
 warehouse; any number may read.
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tripledger.database import Change, Changes, Database
 from tripledger.frames import local_frame, union_all
-from tripledger.scaling.keyed import updated_rows, upsert_by_key, without_keys
+from tripledger.scaling.keyed import narrowed_to, updated_rows, upsert_by_key, without_keys
+from tripledger.scaling.sizes import is_tiny
 from tripledger.schema import BOOKINGS, TABLES
 from tripledger.session import in_parallel
 from tripledger.sources.files import table_path
@@ -44,6 +45,8 @@ MAX_CHANGED_SHARE = 0.25
 MAX_PARTS = 32
 # The partition column of bookings, and how the names of the folders that have it end.
 _YEAR, _BY_YEAR = "booked_year", "-by-year"
+# The label of the commits of a teardown. Only its last commit, which clears all labels, takes it away again.
+TEARDOWN = "teardown"
 
 JobChanges = TypeVar("JobChanges", bound=Changes)
 
@@ -65,7 +68,7 @@ class Warehouse:
 
     def create_tables(self) -> Warehouse:
         """Create those of the eight tables that are missing, empty and under their declared schemas."""
-        base = self.manifest()
+        base = self._writable_manifest()
         missing = {name: StoredTable(table.ddl, []) for name, table in TABLES.items() if name not in base.tables}
         if missing:
             self._publish(base, base.tables | missing)
@@ -73,8 +76,8 @@ class Warehouse:
 
     def adopt(self, data_folder: str) -> Warehouse:
         """Start an empty warehouse from the eight tables of a data folder or another warehouse, without copying."""
-        base = self.manifest()
-        if base.version:
+        base = self._writable_manifest()
+        if base.tables:
             raise FileExistsError(f"{self.folder.path} already holds a warehouse")
         source = Warehouse(self.spark, data_folder)
         tables = {name: StoredTable(TABLES[name].ddl, [table_path(source.folder.path, name)]) for name in TABLES}
@@ -101,9 +104,13 @@ class Warehouse:
 
     def snapshot_after(self, label: str) -> Database:
         """The tables as the latest commit with this label left them."""
+        return self.snapshot(self.version_of(label))
+
+    def version_of(self, label: str) -> int:
+        """The number of the latest commit with this label."""
         for version in range(self.manifest().version, 0, -1):
             if self.manifest(version).label == label:
-                return self.snapshot(version)
+                return version
         raise KeyError(f"no commit has the label {label!r}")
 
     def bookings_since(self, year: int) -> DataFrame:
@@ -132,7 +139,7 @@ class Warehouse:
         A labelled job runs once per ``batch`` number: if that one or a later one is done, the job
         is skipped and the result is None.
         """
-        base = self.manifest()
+        base = self._writable_manifest()
         if label in base.done and batch <= base.done[label]:
             logger.info("Skipping %r, batch %d: it is already committed", label, batch)
             return None
@@ -154,25 +161,52 @@ class Warehouse:
         return Database(self.spark, tables, lambda name: self._rows(tables[name]))
 
     def compact(self, names: Iterable[str]) -> None:
-        """Write each table as one folder of the warehouse's own, adopted files included."""
-        self.run(lambda db: Changes.replacing({name: db[name] for name in names}))
+        """Write each table as one folder of the warehouse's own, adopted files included.
+
+        A table with a key gets a range of it per file, so that lookups can skip whole files.
+        """
+
+        def in_key_ranges(name: str, rows: DataFrame) -> DataFrame:
+            key = name in TABLES and TABLES[name].key
+            return rows.repartitionByRange(key) if key and not is_tiny(rows) else rows
 
-    def truncate(self, name: str) -> None:
+        self.run(lambda db: Changes.replacing({name: in_key_ranges(name, db[name]) for name in names}))
+
+    def truncate(self, name: str, label: str | None = None) -> None:
         """Leave a table with its schema but no rows."""
         base = self.manifest()
-        self._publish(base, base.tables | {name: StoredTable(base.tables[name].ddl, [])})
+        self._publish(base, base.tables | {name: StoredTable(base.tables[name].ddl, [])}, label)
 
-    def drop(self, name: str) -> None:
+    def drop(self, name: str, label: str | None = None) -> None:
         """Take a table out of the warehouse. Its files stay, for readers of earlier versions."""
         base = self.manifest()
-        self._publish(base, {other: table for other, table in base.tables.items() if other != name})
+        self._publish(base, {other: table for other, table in base.tables.items() if other != name}, label)
+
+    def clear(self) -> None:
+        """Drop every table and forget every finished job and all progress of streams, as in a new warehouse."""
+        base = self.manifest()
+        if base.tables or base.done:
+            self._write_manifest(base, Manifest(base.version + 1, TEARDOWN, generation=base.generation + 1))
+
+    def stream_checkpoint(self, job: str) -> str:
+        """Where a streaming job keeps its progress. After ``clear`` that is a new place."""
+        generation = self.manifest().generation
+        return self.folder.locate(f"streams/{job}.{generation}" if generation else f"streams/{job}")
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention policy to deal with."""
         used = {path for table in self.manifest().tables.values() for path in (*table.parts, table.changed)}
         tables = (f"tables/{name}" for name in self.folder.names("tables"))
         present = (f"{table}/{part}" for table in tables for part in self.folder.names(table))
-        return [self.folder.locate(path) for path in present if path not in used]
+        jobs = {self.folder.locate(f"streams/{name}"): name.split(".")[0] for name in self.folder.names("streams")}
+        outdated = [path for path, job in jobs.items() if path != self.stream_checkpoint(job)]
+        return [self.folder.locate(path) for path in present if path not in used] + outdated
+
+    def _writable_manifest(self) -> Manifest:
+        manifest = self.manifest()
+        if TEARDOWN in manifest.done:
+            raise ValueError(f"the teardown of {self.folder.path} is unfinished; run it again first")
+        return manifest
 
     def _rows(self, table: StoredTable, from_year: int | None = None) -> DataFrame:
         rows = self._scan(table, *table.parts, from_year=from_year)
@@ -218,7 +252,8 @@ class Warehouse:
         earlier = self._scan(table, table.changed) if table.changed else self._scan(table)
         rows = change.applied_to(earlier)
         if change.mode == "update":
-            touched = updated_rows(self._scan(table, *table.parts), change.rows, change.key)
+            stored = narrowed_to(self._scan(table, *table.parts), change.rows, change.key)
+            touched = updated_rows(stored, change.rows, change.key)
             rows = rows.unionByName(without_keys(touched, earlier, change.key))
         changed = self._write(change.table, rows)
         amended_bytes = table.amended_bytes + self.folder.size(changed)
@@ -232,16 +267,21 @@ class Warehouse:
     def _write(self, name: str, rows: DataFrame) -> str:
         if name in TABLES and rows.dtypes != [(column.name, column.type) for column in TABLES[name].fields]:
             raise ValueError(f"{name} is declared as ({TABLES[name].ddl}), not as {rows.schema.simpleString()}")
-        path, writer = f"tables/{name}/{uuid.uuid4().hex}", rows.write
+        path, partitions = f"tables/{name}/{uuid.uuid4().hex}", []
         if name == BOOKINGS.name and self._by_year:
-            path, writer = path + _BY_YEAR, rows.withColumn(_YEAR, F.year("booked_at")).write.partitionBy(_YEAR)
-        writer.parquet(self.folder.locate(path))
+            path, partitions, rows = path + _BY_YEAR, [_YEAR], rows.withColumn(_YEAR, F.year("booked_at"))
+        if name in TABLES and TABLES[name].key:
+            rows = rows.sortWithinPartitions(*partitions, TABLES[name].key)
+        rows.write.partitionBy(*partitions).parquet(self.folder.locate(path))
         return path
 
     def _publish(
         self, base: Manifest, tables: dict[str, StoredTable], label: str | None = None, batch: int = 0
     ) -> None:
-        manifest = Manifest(base.version + 1, label, base.done | ({label: batch} if label else {}), tables)
+        done = base.done | ({label: batch} if label else {})
+        self._write_manifest(base, Manifest(base.version + 1, label, done, tables, base.generation))
+
+    def _write_manifest(self, base: Manifest, manifest: Manifest) -> None:
         self.folder.create_text(_manifest_name(manifest.version), manifest.to_json())
         self._last_seen = manifest
         changed = ", ".join(manifest.changed_since(base))

@@ -1,7 +1,7 @@
 """Live revenue per provider and booking day, straight from the raw booking stream.
 
-A booking can be sent again years later, so every id seen so far is kept in Spark's state store.
-Recognising a repeat then costs the same however long the stream has been running.
+A booking can be sent again years later, so the ids counted so far are kept, in a table of their own.
+It changes in the same commit as the totals, and a batch reads only the parts of it near its own ids.
 """
 
 from __future__ import annotations
@@ -13,40 +13,32 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.database import Changes, Database
 from tripledger.operators.totals import merge_totals, revenue_totals
 from tripledger.operators.validation import valid_rows
+from tripledger.scaling.keyed import narrowed_to, without_keys
 from tripledger.schema import BOOKINGS
 from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import start_job
 
 DAILY_REVENUE = "daily_revenue"
+COUNTED_BOOKINGS = "counted_bookings"
 _KEY = ("booked_on", "provider_id")
 
 
 def stream_daily_revenue(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the daily totals current from booking rows that arrive in ``seq`` order."""
-    return start_job(warehouse, "daily_revenue", new_bookings(stream), _add_to_totals, interval)
+    return start_job(warehouse, "daily_revenue", valid_rows(stream, BOOKINGS, "seq"), _count_batch, interval)
 
 
-def new_bookings(stream: DataFrame) -> DataFrame:
-    """The first valid row of each booking id, once, in the micro-batch that brings it.
-
-    ``dropDuplicates`` would keep any one of a batch's rows for an id, and shuffle all its copies to
-    one task. An aggregate picks the first and combines copies on the map side. It reports an id in
-    every batch that names it, but only in the first do all its rows have the same batch time.
-    """
+def _count_batch(db: Database, valid: DataFrame) -> Changes:
+    """Count the first row of each id that is new, on its own day, however long ago that is."""
     first_values = (F.min_by(column, "seq").alias(column) for column in ("booked_at", "provider_id", "price"))
-    return (
-        valid_rows(stream, BOOKINGS, "seq")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("booking_id")
-        .agg(*first_values, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    counted = narrowed_to(db.or_empty(COUNTED_BOOKINGS, "booking_id bigint"), valid, ["booking_id"])
+    bookings = materialize(without_keys(valid.groupBy("booking_id").agg(*first_values), counted, ["booking_id"]))
 
-
-def _add_to_totals(db: Database, bookings: DataFrame) -> Changes:
-    """Count each booking on its own day, however long ago that is."""
     increment = revenue_totals(bookings, F.col("booked_at").cast("date").alias("booked_on"), "provider_id")
     merged = merge_totals(db.or_empty(DAILY_REVENUE, increment.schema), increment, _KEY)
-    return Changes().upsert(DAILY_REVENUE, materialize(merged.drop("action")), _KEY)
+    return (
+        Changes()
+        .append(COUNTED_BOOKINGS, bookings.select("booking_id").sortWithinPartitions("booking_id"))
+        .upsert(DAILY_REVENUE, materialize(merged.drop("action")), _KEY)
+    )

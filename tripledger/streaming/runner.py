@@ -40,7 +40,7 @@ def start_job(
     return (
         stream.writeStream.foreachBatch(apply_batch)
         .outputMode("update")
-        .option("checkpointLocation", warehouse.folder.locate(f"streams/{name}"))
+        .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .trigger(**trigger)
         .start()
     )
