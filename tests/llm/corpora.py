@@ -36,7 +36,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\x0c"),
     (4, "12345 ... !!!"),
     (5, "One"),
-    (6, "naïve CAFÉ İ 😀😀 中文\x00\x1c <|endoftext|> é"),
+    (6, "naïve\u00a0CAFÉ İ 😀😀 中文\x00\x1c <|endoftext|> e\u0301"),
     (7, prose("long", 30_000)),
     (8, "x" * 20_000),
     (9, prose("twice", 60)),

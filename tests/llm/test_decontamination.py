@@ -73,7 +73,8 @@ def test_edited_items_are_found_across_benchmark_blocks(spark):
 
 def test_odd_rows_and_odd_items(spark):
     ending = " ".join(prose("long", 30_000).split()[-30:])
-    items = [(1, None), (2, ""), (3, "?!"), (None, prose("no id", 40)), (4, ending), (4, ending), (5, prose("twice", 30))]
+    wordless = [(1, None), (2, ""), (3, "?!")]
+    items = [*wordless, (None, prose("no id", 40)), (4, ending), (4, ending), (5, prose("twice", 30))]
     rows = [*ODD_ROWS, (20, "他说今天天气很好我们去公园散步吧")]
     docs, benchmark = frame(spark, rows), benchmark_of(spark, [*items, (6, "今天天气真好，我们去公园散步")])
     report = tuples(contamination_report(docs, benchmark), "doc_id", "contaminated", "matches.item_id")

@@ -56,7 +56,7 @@ def test_odd_rows_get_a_learned_language_or_none(spark, classifier):
     docs = frame(spark, rows)
     found = tuples(identify_languages(docs, classifier))
     assert classifier.languages == ["de", "en", "ru"] and len(found) == len(rows)
-    assert [(doc_id, score) for doc_id, lang, score in found if lang == "und"] == [(own, 0) for own in (None, 1, 2, 3, 4)]
+    assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0) for doc_id in (None, 1, 2, 3, 4)]
     assert [lang for doc_id, lang, _ in found if doc_id in (7, 9, 20, 21)] == ["en", "en", "en", "ru", "de"]
     with_letters = [row for row in records(docs) if any(map(str.isalpha, row["text"] or ""))]
     assert_same_rows(records(drop_unidentified(docs, classifier, min_score=0)), with_letters)

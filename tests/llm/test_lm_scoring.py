@@ -82,8 +82,10 @@ def test_odd_rows_are_scored_and_noise_costs_more_than_prose(spark):
     for doc_id, text in rows:
         own = [counts[token] for token in [*words_of(text, lower=True), None]]
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
-        expected[doc_id, text] = doc_id, doc_id in (20, 21), len(own), sum(map(bool, own)), counts.total(), round(base, 4)
-    assert Counter((*list(row.values())[:5], round(row["base_score"], 4)) for row in scores) == Counter(expected.values())
+        n_known = sum(map(bool, own))
+        expected[doc_id, text] = doc_id, doc_id in (20, 21), len(own), n_known, counts.total(), round(base, 4)
+    rounded = [(*list(row.values())[:5], round(row["base_score"], 4)) for row in scores]
+    assert Counter(rounded) == Counter(expected.values())
     bits = {row["doc_id"]: row["bits_per_byte"] for row in scores}
     assert bits[20] < 2 and bits[21] > 6
 

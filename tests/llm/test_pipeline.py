@@ -46,7 +46,8 @@ def test_each_stage_drops_its_own_cases_and_hands_on_whole_rows(spark, tmp_path)
 
 def test_a_run_packs_exactly_the_clean_documents(spark, tmp_path):
     clean = [(doc_id, prose(doc_id, 300, lang), lang) for doc_id, lang in enumerate(["en", "de", "ru"] * 4, 10)]
-    flawed = [(1, *clean[0][1:]), (30, f" {clean[1][1]}\n", None), (31, f"{ITEM} {prose(31, 99)}", "en"), (32, "7", "en")]
+    copies = [(1, *clean[0][1:]), (30, f" {clean[1][1]}\n", None)]
+    flawed = [*copies, (31, f"{ITEM} {prose(31, 99)}", "en"), (32, "7", "en")]
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, clean + flawed, [(1, ITEM)]))
     assert tuples(pieces.where("start = 0"), "doc_id") == [row[:1] for row in clean]
 

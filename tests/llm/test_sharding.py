@@ -29,7 +29,9 @@ def buckets_of(rows, limit, prefix=""):
 
 
 def described(buckets, limit):
-    return [(int(f"1{bits}", 2), len(bits), len(own), weight(own), weight(own) > limit) for bits, own in buckets.items()]
+    return [
+        (int(f"1{bits}", 2), len(bits), len(own), weight(own), weight(own) > limit) for bits, own in buckets.items()
+    ]
 
 
 def plain_rows(ids):

@@ -33,7 +33,7 @@ def groups_of(nodes, links):
 
 
 def groups_within(prints, max_distance):
-    return groups_of(prints, (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance))
+    return groups_of(prints, ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= max_distance))
 
 
 def components(rows):

@@ -60,7 +60,8 @@ def _weigh_upwards(decisions: DataFrame, depth: int) -> list[DataFrame]:
     """The nodes of each depth from 0 on, with their counts and their ``share`` of the mixture."""
     log_pe = log_kt(F.col("zeros"), F.col("ones"))
     leaves = decisions.groupBy(*_NODE).agg(
-        F.sum(F.col("n_train") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n_train") * F.col("bit")).alias("ones")
+        F.sum(F.col("n_train") * (1 - F.col("bit"))).alias("zeros"),
+        F.sum(F.col("n_train") * F.col("bit")).alias("ones"),
     )
     levels = [materialize(leaves).withColumns({"log_pw": log_pe, "share": F.lit(1.0)})]
     for own_depth in reversed(range(depth)):

@@ -49,7 +49,9 @@ def finer_masks(varying: pa.Array, max_distance: int) -> pa.Array:
     return pa.array(np.array(masks, np.uint64).view(np.int64).tolist(), pa.list_(pa.int64()))
 
 
-def within_budgets(differences: np.ndarray, starts: np.ndarray, chains: np.ndarray, budgets: Sequence[int]) -> np.ndarray:
+def within_budgets(
+    differences: np.ndarray, starts: np.ndarray, chains: np.ndarray, budgets: Sequence[int]
+) -> np.ndarray:
     """The indices of the pairs whose differences stay within budget along the whole chain from their start."""
     viable = np.arange(len(differences))
     for length, budget in enumerate(budgets):
@@ -60,7 +62,7 @@ def within_budgets(differences: np.ndarray, starts: np.ndarray, chains: np.ndarr
 def bucket_links(
     batches: Iterator[pa.RecordBatch], chains: np.ndarray, budgets: Sequence[int], max_distance: int
 ) -> Iterator[pa.RecordBatch]:
-    """For rows of a chain's ``start`` and a bucket's ``members``: edges from ``a`` to ``b`` that connect linked members.
+    """Edges from ``a`` to ``b`` that connect the linked ``members`` of each bucket, whose chains begin at ``start``.
 
     Members that are already connected are not compared again, and each gets at most one edge.
     """

@@ -39,7 +39,7 @@ def ngram_rows(texts: pa.Array, max_order: int, hash_bits: int) -> Iterator[tupl
 def count_ngrams(
     batches: Iterator[pa.RecordBatch], languages: list[str], max_order: int, hash_bits: int
 ) -> Iterator[pa.RecordBatch]:
-    """A task's ``count`` for each ``cell`` of the matrix of languages by buckets, from rows of ``lang`` and ``text``."""
+    """A task's ``count`` for each ``cell`` of the matrix of languages by buckets, from ``lang`` and ``text``."""
     counts = np.zeros((len(languages), 2**hash_bits), np.int64)
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():

@@ -40,9 +40,11 @@ class Block:
     def questions(self, starts: np.ndarray, level: Level, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bucket and name of each different window, in sending order, and which one begins at each start."""
         is_needed = _covered(starts, level.length, len(self.words))
-        needed, places = self.words.filter(is_needed).dictionary_encode(), np.cumsum(is_needed, dtype=np.int32)[starts] - 1
+        needed = self.words.filter(is_needed).dictionary_encode()
+        places = np.cumsum(is_needed, dtype=np.int32)[starts] - 1
         word_hashes, codes = xxh64(needed.dictionary, 0), needed.indices.to_numpy()
-        keys = [_window_hashes(combine(word_hashes, lane), codes, level.length)[places] for lane in range(1 + level.final)]
+        seeds = (0, 1) if level.final else (0,)
+        keys = [_window_hashes(combine(word_hashes, seed), codes, level.length)[places] for seed in seeds]
         # The upper half of the first hash chooses the bucket and gives way to its number, by which names then sort.
         upper = keys[0].view("<u4")[1::2]
         upper %= n_buckets

@@ -88,7 +88,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, max
     is_crowded = (F.col("size") > max_bucket) & (F.bit_count("varying") > max_distance)
     while True:
         measured = materialize(_with_bucket_figures(entries).where("size > 1"))
-        buckets.append(measured.where(~is_crowded).groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members")))
+        small = measured.where(~is_crowded)
+        buckets.append(small.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members")))
         if measured.where(is_crowded).isEmpty():
             break
         entries = _split_further(measured.where(is_crowded), max_distance)
