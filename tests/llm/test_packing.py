@@ -15,14 +15,14 @@ from tests.comparison import records
 from tests.llm.corpora import ODD_ROWS, frame, prose, stored_rows
 from tripledger.llm import queries
 from tripledger.llm.corpus import tokenizer_file
-from tripledger.llm.kernels.encoding import encode_by_word, encode_texts
+from tripledger.llm.kernels.encoding import Encoder
 from tripledger.llm.kernels.sum_of_squares import Piece, SumOfSquares, pack
 from tripledger.llm.packing import assemble_sequences, pack_documents
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+def encoder():
+    return Encoder(Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER)), 2, "<u4", {})
 
 
 def ids_of(rows, name=queries.PACKING_TOKENIZER):
@@ -65,8 +65,8 @@ def test_every_id_lies_in_one_piece_and_only_small_gaps_remain(sizes, min_cut):
 
 @settings(deadline=None)
 @given(st.lists(st.text(st.sampled_from("aZéÑßİµЖΣ's.,-1 \n\u0301\xa0") | st.characters(codec="utf-8")), min_size=1))
-def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, texts):
-    assert encode_by_word(pa.array(texts), tokenizer, 2, {}).equals(encode_texts(pa.array(texts), tokenizer, 2))
+def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, texts):
+    assert encoder.can_go_by_word() and encoder.by_word(pa.array(texts)).equals(encoder.whole(pa.array(texts)))
 
 
 def test_the_query_covers_all_ids_with_little_padding(spark, medium_dir):
@@ -83,7 +83,7 @@ def test_the_query_covers_all_ids_with_little_padding(spark, medium_dir):
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_come_back_whole_from_several_lanes(spark, name):
-    rows = [*ODD_ROWS, (20, "ΟΔΟΣ ́a it 's x\x85   ﬁ 1²"), *((n, prose(n, n)) for n in range(21, 60))]
+    rows = [*ODD_ROWS, (20, "ΟΔΟΣ \u0301a it 's\u2003x\x85 \u00a0 ﬁ 1²"), *((n, prose(n, n)) for n in range(21, 60))]
     pieces = records(pack_documents(frame(spark, rows), tokenizer_file(name), 2, capacity=256, lane_bytes=50_000))
     sequences_of(pieces, 256)
     found = Counter(
@@ -91,13 +91,15 @@ def test_odd_rows_come_back_whole_from_several_lanes(spark, name):
         for piece in pieces
         for placed in enumerate(np.frombuffer(piece["ids"], "<u4").tolist(), piece["start"])
     )
-    assert found == Counter((doc_id, len(own), *placed) for doc_id, own in ids_of(rows, name) for placed in enumerate(own))
+    expected = ((doc_id, len(own), *placed) for doc_id, own in ids_of(rows, name) for placed in enumerate(own))
+    assert found == Counter(expected)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     docs = frame(spark, [(1, "a " * 12), (2, "a " * 7), (3, "a " * 14)])
     pieces = pack_documents(docs, tokenizer_file(queries.PACKING_TOKENIZER), 2, capacity=16, min_cut=None)
-    sequences = {row["n_tokens"]: np.frombuffer(row["ids"], "<u4") for row in records(assemble_sequences(pieces, 7, 16))}
+    assembled = records(assemble_sequences(pieces, pad_id=7, capacity=16))
+    sequences = {row["n_tokens"]: np.frombuffer(row["ids"], "<u4") for row in assembled}
     assert {n_tokens: ids[n_tokens - 1 :].tolist() for n_tokens, ids in sequences.items()} == {
         13: [2, 7, 7, 7],
         8: [2],

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.llm.kernels.text import slices
+from tripledger.llm.kernels.text import LARGE_SLICE_BYTES, slices
 from tripledger.scaling.sizes import broadcast_if_small, is_tiny, source_bytes
 from tripledger.sources.files import table_path
 from tripledger.sources.scratch import materialize
@@ -19,6 +19,7 @@ from tripledger.sources.scratch import materialize
 DOCUMENT = ("doc_id", "text_hash")
 
 _MAX_BYTES_TO_SPREAD = 64 * 2**20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -43,11 +44,21 @@ def is_held_out(n_folds: int, fold: int) -> Column:
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """The ``DOCUMENT`` columns, a ``text`` that is never null, and ``more``. All other columns are left behind."""
+    limit_arrow_batches(docs.sparkSession)
     text = whole_text()
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return across_cores(docs.select(doc_id, F.xxhash64(text).alias("text_hash"), text.alias("text"), *more))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session sets its own limit, let it send texts to Python a few megabytes at a time.
+
+    By default a batch of texts takes tens of megabytes, several times over and outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, LARGE_SLICE_BYTES)
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Share a small table of few files out for costly work, since each row group keeps only one core busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -7,6 +7,8 @@ alone, go straight to the tokenizer's model. Any other tokenizer gets whole text
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,66 +18,70 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tripledger.llm.kernels.text import encoded, offsets_of, readable, split_words, to_blobs
 
 _WORDS_PER_CALL = 256
-_MAX_REMEMBERED_WORDS = 600_000
+_MAX_REMEMBERED_WORDS = 400_000
 _MAX_REMEMBERED_WORD_LENGTH = 32
 # The Latin and Cyrillic letters whose lower case is one letter again.
 _PLAIN_LETTERS = "".join(
-    letter for letter in map(chr, (*range(0x180), *range(0x400, 0x460))) if letter.isalpha() and len(letter.lower()) == 1
+    own for own in map(chr, (*range(0x180), *range(0x400, 0x460))) if own.isalpha() and len(own.lower()) == 1
 )
 _PROBE = f"  One word,\tthen  ANOTHER's 12.\r\n\x0b\x0cÉté... {_PLAIN_LETTERS}.,\n, End."
 
 
-def can_encode_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether ``encode_by_word`` gives the tokenizer's own ids for a text with every case that it relies on."""
-    added = (f"a {token.content} b{token.content}." for token in tokenizer.get_added_tokens_decoder().values())
-    probes = pa.array([_PROBE, *added])
-    return encode_by_word(probes, tokenizer, 0, {}).equals(encode_texts(probes, tokenizer, 0))
-
-
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> pa.Array:
-    """Each text's ids and then ``end_id``, as little-endian unsigned 32-bit numbers."""
-    ids = ([*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for text in readable(texts).to_pylist())
-    return pa.array([np.array(own, "<u4").tobytes() for own in ids], pa.binary())
-
-
-def encode_by_word(texts: pa.Array, tokenizer: Tokenizer, end_id: int, remembered: dict[str, bytes]) -> pa.Array:
-    """The result of ``encode_texts``, put together word by word with a bounded memory of encoded words."""
-    words, codes, offsets = encoded(*split_words(readable(texts).cast(pa.string())))
-    endings = pc.utf8_ltrim(words, _PLAIN_LETTERS)
-    is_plain = pc.equal(pc.ascii_ltrim(endings, ".,"), "")
-    heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, ".,")), words)
-    tails = pc.if_else(is_plain, endings, "")
-    word_ids = pc.binary_join_element_wise(*(_recalled(own, tokenizer, remembered) for own in (heads, tails)), b"")
-
-    with_end = pa.concat_arrays([word_ids, pa.array([end_id.to_bytes(4, "little")])])
-    _, ends, data = with_end.take(np.insert(codes, offsets[1:], len(words))).buffers()
-    text_offsets = np.frombuffer(ends, np.int32)[offsets + np.arange(len(offsets))]
-    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(text_offsets), data])
-
-
-def _recalled(parts: pa.Array, tokenizer: Tokenizer, remembered: dict[str, bytes]) -> pa.Array:
-    """The ids of each part of a word, encoded only if they are not remembered."""
-    coded = parts.dictionary_encode()
-    words = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = np.fromiter(map(remembered.get, words), object, len(words))
-    is_new = np.equal(ids, None)
-    is_plain = pc.binary_length(pc.utf8_ltrim(coded.dictionary, _PLAIN_LETTERS)).to_numpy() == 0
-    bare = Tokenizer(tokenizer.model)
-    bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-    for chosen, encoder in ((is_new & is_plain, bare), (is_new & ~is_plain, tokenizer)):
-        ids[chosen] = _encode_words(words[chosen], encoder).to_numpy(zero_copy_only=False)
-
-    is_short = pc.binary_length(coded.dictionary).to_numpy() <= _MAX_REMEMBERED_WORD_LENGTH
-    kept = np.flatnonzero(is_new & is_short)[: _MAX_REMEMBERED_WORDS - len(remembered)]
-    remembered.update(zip(words[kept], ids[kept], strict=True))
-    return pa.array(ids, pa.binary()).take(coded.indices)
-
-
-def _encode_words(words: np.ndarray, tokenizer: Tokenizer) -> pa.Array:
-    ids, sizes = [], [np.zeros(0, np.int64)]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        group = words[first : first + _WORDS_PER_CALL].tolist()
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
-    return to_blobs(np.array(ids, "<u4"), offsets_of(np.concatenate(sizes)))
+class Encoder(NamedTuple):
+    """Encodes each text as its ids and then ``end_id``, in one binary value of numbers of ``id_type``."""
+
+    tokenizer: Tokenizer
+    end_id: int
+    id_type: str
+    # The ids of words seen earlier, up to a fixed number of them.
+    remembered: dict[str, bytes]
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        """Give the tokenizer each text as it is."""
+        ids = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in readable(texts).to_pylist())
+        return pa.array([np.array([*own, self.end_id], self.id_type).tobytes() for own in ids], pa.binary())
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        """Put the texts' ids together from those of their words."""
+        words, codes, offsets = encoded(*split_words(readable(texts).cast(pa.string())))
+        endings = pc.utf8_ltrim(words, _PLAIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, ".,"), "")
+        heads = self._recalled(pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, ".,")), words))
+        word_ids = pc.binary_join_element_wise(heads, self._recalled(pc.if_else(is_plain, endings, "")), b"")
+
+        with_end = pa.concat_arrays([word_ids, pa.array([np.array(self.end_id, self.id_type).tobytes()])])
+        _, ends, data = with_end.take(np.insert(codes, offsets[1:], len(words))).buffers()
+        text_offsets = np.frombuffer(ends, np.int32)[offsets + np.arange(len(offsets))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(text_offsets), data])
+
+    def can_go_by_word(self) -> bool:
+        """Whether ``by_word`` agrees with ``whole`` on a text with every case that it relies on."""
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([_PROBE, *(f"a {token} b{token}." for token in added)])
+        return self.by_word(probes).equals(self.whole(probes))
+
+    def _recalled(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part of a word, encoded only if they are not remembered."""
+        coded = parts.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self.remembered.get, words), object, len(words))
+        is_new = np.equal(ids, None)
+        is_plain = pc.binary_length(pc.utf8_ltrim(coded.dictionary, _PLAIN_LETTERS)).to_numpy() == 0
+        bare = Tokenizer(self.tokenizer.model)
+        bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        for chosen, tokenizer in ((is_new & is_plain, bare), (is_new & ~is_plain, self.tokenizer)):
+            ids[chosen] = self._encode_words(words[chosen], tokenizer).to_numpy(zero_copy_only=False)
+
+        is_short = pc.binary_length(coded.dictionary).to_numpy() <= _MAX_REMEMBERED_WORD_LENGTH
+        kept = np.flatnonzero(is_new & is_short)[: _MAX_REMEMBERED_WORDS - len(self.remembered)]
+        self.remembered.update(zip(words[kept], ids[kept], strict=True))
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def _encode_words(self, words: np.ndarray, tokenizer: Tokenizer) -> pa.Array:
+        ids, sizes = [np.zeros(0, self.id_type)], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            group = words[first : first + _WORDS_PER_CALL].tolist()
+            encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, self.id_type))
+            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
+        return to_blobs(np.concatenate(ids), offsets_of(np.concatenate(sizes)))

@@ -9,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ID_BYTES = 4
+from tripledger.llm.kernels.text import offsets_of, to_blobs
+
+# How pieces and sequences hold their ids.
+ID_TYPE = np.dtype("<u4")
 
 
 class Piece(NamedTuple):
@@ -81,18 +84,18 @@ def top_up(windows: list[list[Piece]], capacity: int, min_cut: int) -> list[list
     return windows
 
 
-def pack_lane(docs: pa.Table, n_lanes: int, capacity: int, min_cut: int | None) -> pa.Table:
-    """The pieces of a lane's documents, which arrive in the order of ``arrival``."""
-    order = pc.sort_indices(docs["arrival"]).to_numpy()
-    ids = docs["ids"].to_numpy(zero_copy_only=False)[order]
-    sizes, lane = [len(own) // ID_BYTES for own in ids], docs["lane"][0].as_py()
+def pack_lane(docs: pa.Table, id_type: str, n_lanes: int, capacity: int, min_cut: int | None) -> pa.Table:
+    """The pieces of a lane's documents, which arrive in the order of ``arrival`` with ``ids`` of ``id_type``."""
+    order, lane = pc.sort_indices(docs["arrival"]).to_numpy(), docs["lane"][0].as_py()
+    ids = [np.frombuffer(own.as_buffer(), id_type) for own in docs["ids"]]
     placed = []
-    for number, window in enumerate(pack(sizes, capacity, min_cut)):
+    for number, window in enumerate(pack([len(ids[row]) for row in order], capacity, min_cut)):
         offset = 0
-        for piece in window:
-            placed.append((*piece, sizes[piece.row], number * n_lanes + lane, offset))
-            offset += piece.length
+        for turn, start, length in window:
+            placed.append((order[turn], start, length, len(ids[order[turn]]), number * n_lanes + lane, offset))
+            offset += length
     rows, *figures = np.array(placed, np.int64).T
     columns = dict(zip(("start", "length", "doc_tokens", "sequence_id", "offset"), figures, strict=True))
-    own_ids = [ids[row][start * ID_BYTES : (start + length) * ID_BYTES] for row, start, length, *_ in placed]
-    return pa.table({"doc_id": docs["doc_id"].take(order[rows]), **columns, "ids": pa.array(own_ids, pa.binary())})
+    own_ids = np.concatenate([ids[row][start : start + length] for row, start, length, *_ in placed], dtype=ID_TYPE)
+    blobs = to_blobs(own_ids, offsets_of(columns["length"]))
+    return pa.table({"doc_id": docs["doc_id"].take(rows), **columns, "ids": blobs})

@@ -28,10 +28,11 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Runs of rows that each hold one text and at most ``max_bytes`` more."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+def slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    """Even runs of rows that each hold one text and at most about ``slice_bytes`` more."""
+    ends = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    n_slices = max(1, round(ends[-1] / slice_bytes))
+    cuts = np.flatnonzero(np.diff(ends[:-1] * n_slices // max(ends[-1], 1))) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.llm.corpus import across_cores, text_function, texts_of, whole_text
+from tripledger.llm.corpus import across_cores, limit_arrow_batches, text_function, texts_of, whole_text
 from tripledger.llm.kernels.naive_bayes import UNDETERMINED, classify, count_ngrams
 from tripledger.llm.kernels.text import SMALL_SLICE_BYTES
 
@@ -40,6 +40,7 @@ class LanguageClassifier:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        limit_arrow_batches(spark)
         model = spark.sparkContext.broadcast(vars(self))
         score = text_function(
             lambda texts: classify(texts, **model.value), "lang_pred string, score double", SMALL_SLICE_BYTES
@@ -62,6 +63,7 @@ def train_classifier(
         raise ValueError(f"more than {max_languages} languages need fewer than {hash_bits} hash bits")
     languages = sorted(n_docs)
 
+    limit_arrow_batches(docs.sparkSession)
     cells = (
         across_cores(labelled)
         .mapInArrow(lambda batches: count_ngrams(batches, languages, max_order, hash_bits), "cell long, count long")

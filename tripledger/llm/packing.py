@@ -7,15 +7,17 @@ arrive there, by their hash, so sources are mixed and a repeated task gives the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripledger.llm.corpus import count_groups, group_of, text_function, texts_of, whole_text
-from tripledger.llm.kernels.encoding import can_encode_by_word, encode_by_word, encode_texts
-from tripledger.llm.kernels.sum_of_squares import ID_BYTES, pack_lane
-from tripledger.llm.kernels.text import LARGE_SLICE_BYTES
+from tripledger.llm.corpus import count_groups, group_of, texts_of
+from tripledger.llm.kernels.encoding import Encoder
+from tripledger.llm.kernels.sum_of_squares import ID_TYPE, pack_lane
+from tripledger.llm.kernels.text import LARGE_SLICE_BYTES, slices
 
 CAPACITY = 4096
 MIN_CUT = 16
@@ -24,25 +26,6 @@ LANE_BYTES = 16 * 2**20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def token_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """A text's ids and then ``end_id``, as little-endian unsigned 32-bit numbers in one binary value.
-
-    ``tokenizer_path`` names a JSON file of the ``tokenizers`` library. Executors need not see it.
-    """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_word = can_encode_by_word(tokenizer)
-    # A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        own, remembered = shared.value
-        return encode_by_word(texts, own, end_id, remembered) if by_word else encode_texts(texts, own, end_id)
-
-    return text_function(encode, "binary", LARGE_SLICE_BYTES)(whole_text(text))
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -53,24 +36,26 @@ def pack_documents(
 ) -> DataFrame:
     """Place every id of every row in exactly one sequence of at most ``capacity`` ids.
 
-    A document is cut where it exceeds a sequence. At the end of a lane, the emptiest open sequences
-    are also cut up to fill the other gaps of at least ``min_cut`` ids; None leaves those gaps.
+    A document's ids are those of the ``tokenizers`` file at ``tokenizer_path``, which executors need not
+    see, and then ``end_id``. It is cut where it exceeds a sequence. At the end of a lane, the emptiest
+    open sequences are also cut up to fill the other gaps of at least ``min_cut`` ids; None leaves those gaps.
 
     Returns one row per piece: ``doc_id``, ``start`` in its document, ``length``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` in the sequence, and ``ids`` as ``token_ids`` gives them. A null or empty
-    text is its ``end_id`` alone. Repeated rows are each packed.
+    ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian unsigned 32-bit numbers.
+    A null or empty text is its ``end_id`` alone. Repeated rows are each packed.
     """
     if capacity < 1 or (min_cut is not None and min_cut < 1):
         raise ValueError("capacity and min_cut must be positive")
-    texts = texts_of(docs)
+    tokenizer, texts = Tokenizer.from_file(tokenizer_path), texts_of(docs)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # Ids cross the network in two bytes each if they fit.
+    id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
     n_lanes = count_groups(texts, lane_bytes)
-    tokenized = texts.select(
-        group_of(n_lanes).alias("lane"),
-        F.xxhash64("text_hash", "doc_id").alias("arrival"),
-        "doc_id",
-        token_ids(docs.sparkSession, F.col("text"), tokenizer_path, end_id).alias("ids"),
-    )
-    return tokenized.groupBy("lane").applyInArrow(lambda lane: pack_lane(lane, n_lanes, capacity, min_cut), _PIECES)
+    arrival = F.xxhash64("text_hash", "doc_id").alias("arrival")
+    dealt = texts.select(group_of(n_lanes).alias("lane"), arrival, "doc_id", "text")
+    lanes = _tokenized(dealt, Encoder(tokenizer, end_id, id_type, remembered={})).groupBy("lane")
+    return lanes.applyInArrow(lambda lane: pack_lane(lane, id_type, n_lanes, capacity, min_cut), _PIECES)
 
 
 def padded_length(n_tokens: Column, capacity: int = CAPACITY) -> Column:
@@ -84,6 +69,19 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY)
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda earlier, ids: F.concat(earlier, ids))
-    n_bytes = (ID_BYTES * padded_length(F.col("n_tokens"), capacity)).cast("int")
-    padded = F.rpad(joined, n_bytes, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    n_bytes = (ID_TYPE.itemsize * padded_length(F.col("n_tokens"), capacity)).cast("int")
+    padded = F.rpad(joined, n_bytes, F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little")))
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
+
+
+def _tokenized(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """Replace ``text`` with its ``ids``."""
+    encode = Encoder.by_word if encoder.can_go_by_word() else Encoder.whole
+    # A worker keeps its copy of a broadcast between tasks, and with it the words that it remembers.
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(encoder))
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in (batch[part] for batch in batches for part in slices(batch["text"], LARGE_SLICE_BYTES)):
+            yield own.drop_columns("text").append_column("ids", encode(Encoder(*shared.value), own["text"]))
+
+    return rows.mapInArrow(tokenize, f"{rows.drop('text').schema.toDDL()}, ids binary")
