@@ -20,8 +20,8 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def tiny_table_bytes(spark: SparkSession) -> int:
-    """The size on disk below which a table is neither counted nor searched for hot keys."""
-    return int(spark.conf.get(TINY_TABLE_BYTES, str(4 * 2**20)))
+    """The size on disk, of all their tables together, below which rows are neither counted nor searched for hot keys."""
+    return int(spark.conf.get(TINY_TABLE_BYTES, str(8 * 2**20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
