@@ -60,8 +60,11 @@ def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
 
 def write_shards(docs: DataFrame, directory: DataFrame, path: str) -> DataFrame:
     """Write one Parquet file per filled shard, in ``shard_id=N`` under a new folder, and return the written table."""
-    assigned = assign_shards(docs, directory)
-    assigned.repartition(directory.count(), "shard_id").write.partitionBy("shard_id").parquet(path)
+    assigned, n_tasks = assign_shards(docs, directory), directory.count()
+    # Each task takes the shards that start in an equal range of hashes. Hashing their ids would give some several.
+    first_hash = F.col("shard_id") / F.pow(2, F.length(hash_prefix())) - 1
+    task = F.floor(first_hash * n_tasks).cast("int")
+    assigned.repartitionById(n_tasks, task).write.partitionBy("shard_id").parquet(path)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
