@@ -7,6 +7,7 @@ per name. A message with a negative bucket is a block's note to itself and says
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ import pyarrow.compute as pc
 
 from tripledger.llm.kernels.text import combine, from_blobs, group_sums, offsets_of, split_words, to_blobs, xxh64
 
-_STRETCH_WORDS = 2**15
+_STRETCH_WORDS = 2**14
+_LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
 class Level(NamedTuple):
@@ -35,16 +37,14 @@ class Block:
 
     def __init__(self, docs: pa.Table):
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.words, self.offsets = split_words(self.docs["text"].combine_chunks())
+        self.words, self.offsets = split_words(self.docs["text"].combine_chunks().cast(pa.string()))
 
     def questions(self, starts: np.ndarray, level: Level, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bucket and name of each different window, in sending order, and which one begins at each start."""
         is_needed = _covered(starts, level.length, len(self.words))
-        needed = self.words.filter(is_needed).dictionary_encode()
         places = np.cumsum(is_needed, dtype=np.int32)[starts] - 1
-        word_hashes, codes = xxh64(needed.dictionary, 0), needed.indices.to_numpy()
         seeds = (0, 1) if level.final else (0,)
-        keys = [_window_hashes(combine(word_hashes, seed), codes, level.length)[places] for seed in seeds]
+        keys = list(_window_hashes(self.words.filter(is_needed), places, level.length, seeds))
         # The upper half of the first hash chooses the bucket and gives way to its number, by which names then sort.
         upper = keys[0].view("<u4")[1::2]
         upper %= n_buckets
@@ -126,12 +126,27 @@ def _covered(starts: np.ndarray, length: int, n_words: int) -> np.ndarray:
     return np.cumsum(edges - np.roll(edges, length), dtype=np.int32)[:n_words] > 0
 
 
-def _window_hashes(word_hashes: np.ndarray, codes: np.ndarray, length: int) -> np.ndarray:
-    """``_doubled`` for a long run of coded words, in stretches whose arrays stay in the processor's cache."""
-    hashes, stretch = np.empty(len(codes), "<u8"), max(_STRETCH_WORDS, length)
-    for first in range(0, len(codes), stretch):
-        own = hashes[first : first + stretch]
-        own[:] = _doubled(word_hashes.take(codes[first : first + stretch + length]), length)[: len(own)]
+def _window_hashes(words: pa.Array, starts: np.ndarray, length: int, seeds: tuple[int, ...]) -> np.ndarray:
+    """For each seed, a hash of each window. Words are taken in stretches whose arrays stay in the processor's cache."""
+    hashes, stretch = np.empty((len(seeds), len(starts)), "<u8"), max(_STRETCH_WORDS, length)
+    firsts = np.arange(0, len(words) + stretch, stretch, dtype=starts.dtype)
+    for first, (low, high) in zip(firsts.tolist(), pairwise(np.searchsorted(starts, firsts)), strict=False):
+        word_hashes = _word_hashes(words[first : first + stretch + length])
+        for own, seed in zip(hashes, seeds, strict=True):
+            own[low:high] = _doubled(combine(word_hashes, seed), length)[starts[low:high] - first]
+    return hashes
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word. One of up to 16 bytes is read as two numbers, which is much quicker than a call for it."""
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1]
+    sizes, places, raw = np.diff(ends), ends[:-1] - ends[0], data[ends[0] : ends[-1]].to_pybytes() + bytes(16)
+    from_each_byte = np.ndarray(len(raw) - 7, "<u8", raw, strides=1)
+    hashes = sizes.astype(np.uint64)
+    for skipped in (0, 8):
+        hashes = combine(hashes, from_each_byte[places + skipped] & _LOW_BYTES.take(sizes - skipped, mode="clip"))
+    hashes[sizes > 16] = xxh64(words.filter(sizes > 16), 0)
     return hashes
 
 

@@ -49,8 +49,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, which are runs of anything but ASCII white space, and their offsets."""
     parts = pc.ascii_split_whitespace(texts)
     is_word = pc.greater(pc.binary_length(parts.values), 0)
-    offsets = offsets_of(is_word.to_numpy(zero_copy_only=False))[parts.offsets.to_numpy()]
-    return parts.values.filter(is_word), offsets
+    offsets, blanks = parts.offsets.to_numpy(), np.flatnonzero(~is_word.to_numpy(zero_copy_only=False))
+    return parts.values.filter(is_word), offsets - np.searchsorted(blanks, offsets)
 
 
 def encoded(values: pa.Array, offsets: np.ndarray) -> Tokens:
