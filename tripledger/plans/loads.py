@@ -138,9 +138,9 @@ def _is_retryable(feed: Feed) -> Column:
 
 
 def _retry(db: Database, feed: Feed, ingest: Callable[[Database, DataFrame], Load]) -> Load:
-    if not has_retryable_rows(db, feed):
-        return Load()
     name, retryable = quarantine_of(feed), _is_retryable(feed)
+    if name not in db:
+        return Load()
     retry = ingest(db, materialize(db[name].where(retryable).select(*feed.columns).distinct()))
     return Load(Changes().replace(name, db[name].where(~retryable))).then(retry)
 
