@@ -20,7 +20,7 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def tiny_table_bytes(spark: SparkSession) -> int:
-    """The size on disk, of all their tables together, below which rows are neither counted nor searched for hot keys."""
+    """The total size of their tables below which rows are neither counted nor searched for hot keys."""
     return int(spark.conf.get(TINY_TABLE_BYTES, str(8 * 2**20)))
 
 
