@@ -84,6 +84,7 @@ def test_the_query_covers_all_ids_with_little_padding(spark, medium_dir):
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_come_back_whole_from_several_lanes(spark, name):
     rows = [*ODD_ROWS, (20, "ΟΔΟΣ \u0301a it 's\u2003x\x85 \u00a0 ﬁ 1²"), *((n, prose(n, n)) for n in range(21, 60))]
+    rows += [(60, prose("resent", 20))] * 400
     pieces = records(pack_documents(frame(spark, rows), tokenizer_file(name), 2, capacity=256, lane_bytes=50_000))
     sequences_of(pieces, 256)
     found = Counter(

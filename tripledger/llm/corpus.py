@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Callable
 
@@ -67,17 +66,6 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def count_groups(texts: DataFrame, group_bytes: int) -> int:
-    """How many even groups the rows need for each to hold about ``group_bytes``. Rows count a little beside texts."""
-    total = texts.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()[0]
-    return max(1, math.ceil((total or 0) / group_bytes))
-
-
-def group_of(n_groups: int) -> Column:
-    """One of ``n_groups`` for each document. Copies of a text are spread like any other rows."""
-    return F.pmod(F.xxhash64(*DOCUMENT), n_groups)
-
-
 def text_function(kernel: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int) -> Callable:
     """A column function from a kernel that maps texts to one value each. It gets about ``slice_bytes`` at a time."""
 
@@ -92,6 +80,11 @@ def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return _join_listed(docs, listed, "left_anti")
 
 
+def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose document is in a stored table with the ``DOCUMENT`` columns."""
+    return _join_listed(docs, listed, "left_semi")
+
+
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of each document that stays. ``verdicts`` has the ``DOCUMENT`` columns, ``kept`` and ``n_rows``.
 
@@ -101,7 +94,7 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     ordinary, repeated = without_documents(docs, exceptions), exceptions.where("kept")
     if repeated.isEmpty():
         return ordinary
-    rows = _join_listed(docs, repeated, "left_semi").select(F.struct("*").alias("row"))
+    rows = only_documents(docs, repeated).select(F.struct("*").alias("row"))
     single = rows.groupBy("row.doc_id", F.xxhash64(whole_text("row.text"))).agg(F.any_value("row").alias("row"))
     return ordinary.union(single.select("row.*"))
 

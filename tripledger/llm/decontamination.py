@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripledger.frames import union_all
-from tripledger.llm.corpus import DOCUMENT, count_groups, texts_of, whole_text, without_documents
+from tripledger.llm.corpus import DOCUMENT, texts_of, whole_text, without_documents
+from tripledger.llm.dealing import count_groups
 from tripledger.llm.kernels.edit_match import find_items, index_items
 from tripledger.llm.kernels.text import SMALL_SLICE_BYTES, slices
 from tripledger.scaling.keyed import join_on_key

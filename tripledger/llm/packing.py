@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripledger.llm.corpus import count_groups, group_of, texts_of
+from tripledger.llm.corpus import texts_of
+from tripledger.llm.dealing import deal
 from tripledger.llm.kernels.encoding import Encoder
 from tripledger.llm.kernels.sum_of_squares import ID_TYPE, pack_lane
 from tripledger.llm.kernels.text import LARGE_SLICE_BYTES, slices
@@ -46,14 +47,14 @@ def pack_documents(
     """
     if capacity < 1 or (min_cut is not None and min_cut < 1):
         raise ValueError("capacity and min_cut must be positive")
-    tokenizer, texts = Tokenizer.from_file(tokenizer_path), texts_of(docs)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # Ids cross the network in two bytes each if they fit.
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
-    n_lanes = count_groups(texts, lane_bytes)
+    texts, n_lanes = deal(texts_of(docs), lane_bytes)
     arrival = F.xxhash64("text_hash", "doc_id").alias("arrival")
-    dealt = texts.select(group_of(n_lanes).alias("lane"), arrival, "doc_id", "text")
+    dealt = texts.select(F.col("group").alias("lane"), arrival, "doc_id", "text")
     lanes = _tokenized(dealt, Encoder(tokenizer, end_id, id_type, remembered={})).groupBy("lane")
     return lanes.applyInArrow(lambda lane: pack_lane(lane, id_type, n_lanes, capacity, min_cut), _PIECES)
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripledger.frames import local_frame
-from tripledger.llm.corpus import count_groups, group_of, texts_of
+from tripledger.llm.corpus import texts_of
+from tripledger.llm.dealing import deal
 from tripledger.llm.kernels.repeats import Level, answer, ask, cut
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
@@ -86,9 +87,9 @@ class _Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int) -> _Blocks:
-        texts, n_partitions = texts_of(docs), shuffle_partitions(docs.sparkSession)
-        n_blocks = max(count_groups(texts, block_bytes), n_partitions)
-        dealt = texts.select(group_of(n_blocks).alias("block"), "doc_id", "text")
+        n_partitions = shuffle_partitions(docs.sparkSession)
+        texts, n_blocks = deal(texts_of(docs), block_bytes, min_groups=n_partitions)
+        dealt = texts.select(F.col("group").alias("block"), "doc_id", "text")
         return cls(dealt.repartition(n_partitions, "block").groupBy("block"), n_buckets=n_blocks)
 
     def count(self, level: Level, survivors: tuple[Level, DataFrame] | None) -> tuple[Level, DataFrame]:
