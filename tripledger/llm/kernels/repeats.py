@@ -1,8 +1,11 @@
-"""The work of one block of documents, and of one bucket of window names, at one level of doubling.
+"""The work of a block of documents, a bucket of window names or a relay between them, at one level of doubling.
 
-Both exchange *messages*: rows of ``block``, ``bucket`` and ``payload``. A block's question to a
+They exchange *messages*: rows of ``block``, ``bucket`` and ``payload``. A block's question to a
 bucket holds the sorted, distinct names of its candidate windows there, and the answer holds one flag
 per name. A message with a negative bucket is a block's note to itself and says where those windows start.
+
+A relay is a bucket to its blocks and a block to its buckets. It is sent *keys*: names whose first
+64 bits still hold the number of their bucket as the upper half.
 """
 
 from __future__ import annotations
@@ -31,6 +34,18 @@ class Level(NamedTuple):
         """What tells the windows of one bucket apart: 96 bits for a verdict, 32 where a mix-up is harmless."""
         return np.dtype(("<u4", (3 if self.final else 1,)))
 
+    @property
+    def key_type(self) -> np.dtype:
+        """A name together with its bucket."""
+        return np.dtype(("<u8", (2 if self.final else 1,)))
+
+
+class Routes(NamedTuple):
+    """The number of buckets, and how many blocks and buckets a relay serves. None stands for no relays."""
+
+    n_buckets: int
+    relay_width: int | None
+
 
 class Block:
     """The words of a block's documents, in an order that a repeated task finds again."""
@@ -39,8 +54,8 @@ class Block:
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.words, self.offsets = split_words(self.docs["text"].combine_chunks().cast(pa.string()))
 
-    def questions(self, starts: np.ndarray, level: Level, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bucket and name of each different window, in sending order, and which one begins at each start."""
+    def questions(self, starts: np.ndarray, level: Level, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each different window, in sending order, and which one begins at each start."""
         is_needed = _covered(starts, level.length, len(self.words))
         places = np.cumsum(is_needed, dtype=np.int32)[starts] - 1
         seeds = (0, 1) if level.final else (0,)
@@ -49,8 +64,7 @@ class Block:
         upper = keys[0].view("<u4")[1::2]
         upper %= n_buckets
         examples, which = _distinct(keys)
-        halves = np.column_stack([key[examples] for key in keys]).view("<u4")
-        return halves[:, 1], np.delete(halves, 1, axis=1), which
+        return np.column_stack([key[examples] for key in keys]), which
 
     def repeated(self, answers: pa.Table, level: Level, n_buckets: int) -> np.ndarray:
         """For each word, whether the level's window that starts there also starts somewhere else."""
@@ -58,27 +72,35 @@ class Block:
         if answers.num_rows:
             payloads = answers.sort_by("bucket")["payload"]
             starts = np.flatnonzero(np.unpackbits(from_blobs(payloads[:1], "u1")[0]))
-            which = self.questions(starts, level, n_buckets)[2]
-            is_repeated[starts] = (from_blobs(payloads[1:], "?")[0] | (np.bincount(which) > 1))[which]
+            is_repeated[starts] = _repeated_anywhere(payloads[1:], self.questions(starts, level, n_buckets)[1])
         return is_repeated
 
 
-def ask(docs: pa.Table, answers: pa.Table | None, previous: Level | None, level: Level, n_buckets: int) -> pa.Table:
+def ask(docs: pa.Table, answers: pa.Table | None, previous: Level | None, level: Level, routes: Routes) -> pa.Table:
     """A block's messages about the windows both of whose halves were repeated. None if there are no such windows."""
     block, block_id = Block(docs), docs["block"][0].as_py()
     is_candidate = _fitting(block.offsets, level.length)
     if previous is not None:
-        halves = block.repeated(answers, previous, n_buckets)
+        halves = block.repeated(answers, previous, routes.n_buckets)
         is_candidate &= halves & np.roll(halves, previous.length - level.length)
-    buckets, names, _ = block.questions(np.flatnonzero(is_candidate), level, n_buckets)
-    asked, sizes = np.unique(buckets, return_counts=True)
-    note = pa.array([np.packbits(is_candidate).tobytes()])
-    messages = {
-        "block": np.full(len(asked) + 1, block_id),
-        "bucket": np.r_[-1 - block_id, asked.astype(np.int64)],
-        "payload": pa.concat_arrays([note, to_blobs(names, offsets_of(sizes))]),
-    }
-    return pa.table(messages) if len(asked) else pa.table(messages).slice(0, 0)
+    keys, _ = block.questions(np.flatnonzero(is_candidate), level, routes.n_buckets)
+    questions = _to_relays(block_id, keys, routes) if routes.relay_width else _to_buckets(block_id, keys)
+    note = pa.table({"block": [block_id], "bucket": [-1 - block_id], "payload": [np.packbits(is_candidate).tobytes()]})
+    return pa.concat_tables([note, questions]) if len(keys) else questions
+
+
+def pass_on(questions: pa.Table, level: Level) -> pa.Table:
+    """A relay's own questions, which name each window once however many of its blocks did. A note stays behind."""
+    relay = questions["bucket"][0].as_py()
+    return questions.slice(0, 0) if relay < 0 else _to_buckets(relay, _merged(questions, level)[0])
+
+
+def pass_back(questions: pa.Table, answers: pa.Table, level: Level) -> pa.Table:
+    """A relay's answers to its blocks, given those of its buckets. A note passes unchanged."""
+    if questions["bucket"][0].as_py() < 0:
+        return questions
+    _, which, offsets = _merged(questions, level)
+    return _replies(questions, _repeated_anywhere(answers.sort_by("bucket")["payload"], which), offsets)
 
 
 def answer(questions: pa.Table, level: Level) -> pa.Table:
@@ -88,7 +110,7 @@ def answer(questions: pa.Table, level: Level) -> pa.Table:
     names, offsets = from_blobs(questions["payload"], level.name_type)
     keys = [np.ascontiguousarray(names[:, 1:]).view("<u8")[:, 0], names[:, 0]] if level.final else [names[:, 0]]
     which = _distinct(keys)[1]
-    return questions.drop_columns("payload").append_column("payload", to_blobs(np.bincount(which)[which] > 1, offsets))
+    return _replies(questions, np.bincount(which)[which] > 1, offsets)
 
 
 def cut(docs: pa.Table, answers: pa.Table, level: Level, n_buckets: int) -> pa.Table:
@@ -112,6 +134,40 @@ def cut(docs: pa.Table, answers: pa.Table, level: Level, n_buckets: int) -> pa.T
     return pa.table(result)
 
 
+def _to_buckets(sender: int, keys: np.ndarray) -> pa.Table:
+    halves = keys.view("<u4")
+    return _messages(sender, halves[:, 1], np.delete(halves, 1, axis=1))
+
+
+def _to_relays(block_id: int, keys: np.ndarray, routes: Routes) -> pa.Table:
+    """A block's relays are numbered in the order of their buckets, so its keys stay in sending order."""
+    first_relay = block_id // routes.relay_width * routes.n_buckets
+    return _messages(block_id, first_relay + (keys[:, 0] >> 32).astype(np.int64) // routes.relay_width, keys)
+
+
+def _messages(sender: int, receivers: np.ndarray, entries: np.ndarray) -> pa.Table:
+    """One message for each run of entries with the same receiver."""
+    asked, sizes = np.unique(receivers, return_counts=True)
+    payloads = to_blobs(entries, offsets_of(sizes))
+    return pa.table({"block": np.full(len(asked), sender), "bucket": asked.astype(np.int64), "payload": payloads})
+
+
+def _replies(questions: pa.Table, flags: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return questions.drop_columns("payload").append_column("payload", to_blobs(flags, offsets))
+
+
+def _merged(questions: pa.Table, level: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys that a relay was sent, in sending order, which one each entry is, and the offsets."""
+    keys, offsets = from_blobs(questions["payload"], level.key_type)
+    examples, which = _distinct(list(keys.T))
+    return keys[examples], which, offsets
+
+
+def _repeated_anywhere(answers: pa.ChunkedArray, which: np.ndarray) -> np.ndarray:
+    """For each entry, whether its window is repeated elsewhere, as the answers say, or among the entries."""
+    return (from_blobs(answers, "?")[0] | (np.bincount(which) > 1))[which]
+
+
 def _fitting(offsets: np.ndarray, length: int) -> np.ndarray:
     """For each word, whether a window of this length from there stays within its document."""
     n_words = np.diff(offsets)

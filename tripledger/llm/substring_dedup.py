@@ -8,10 +8,15 @@ Documents are dealt once into blocks of bounded size, and windows are counted in
 hash. A level is one round trip between the two. A block names each of its different windows once,
 so a passage in a third of all documents costs one entry per block. Positions never travel: answers
 come back in the order of the questions. That makes the first level about four bytes per word.
+
+If each of n blocks wrote to each of n buckets, a huge corpus would end up with one message per word.
+Beyond ``max_fan_out`` blocks, the questions therefore pass through n relays, each of which merges
+those of √n blocks for √n buckets. At 100 TB a task then still sends under 4,000 messages.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import count
 
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from tripledger.frames import local_frame
 from tripledger.llm.corpus import texts_of
 from tripledger.llm.dealing import deal
-from tripledger.llm.kernels.repeats import Level, answer, ask, cut
+from tripledger.llm.kernels.repeats import Level, Routes, answer, ask, cut, pass_back, pass_on
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
 
@@ -29,6 +34,7 @@ WINDOW = 35
 # Nearly all shorter windows repeat in a large corpus, so counting them would rule nothing out.
 SHORTEST_LEVEL = 8
 BLOCK_BYTES = 8 * 2**20
+MAX_FAN_OUT = 4096
 
 _MESSAGES = "block long, bucket long, payload binary"
 _RESULT = """doc_id long, n_words long, n_removed long, kept_text string,
@@ -36,19 +42,23 @@ _RESULT = """doc_id long, n_words long, n_removed long, kept_text string,
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW, shortest_level: int = SHORTEST_LEVEL, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window: int = WINDOW,
+    shortest_level: int = SHORTEST_LEVEL,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start anywhere else.
 
     Words are runs of anything but ASCII white space. Windows are judged on the input, and every
     occurrence goes, also within one document. Doubling ends at ``window``, since longer repeats
-    cover no further word. ``shortest_level`` and ``block_bytes`` only choose the plan.
+    cover no further word. ``shortest_level``, ``block_bytes`` and ``max_fan_out`` only choose the plan.
 
     Returns for every row ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the other words, joined
     by spaces) and ``removed_spans`` (word positions from 0, end exclusive). A null or empty text has
     no words. Repeated rows repeat each other, and each is reported.
     """
-    blocks = _Blocks.of(docs, block_bytes)
+    blocks = _Blocks.of(docs, block_bytes, max_fan_out)
     survivors = None
     for length in level_lengths(window, shortest_level):
         survivors = blocks.count(Level(length, final=length == window), survivors)
@@ -83,30 +93,45 @@ class _Blocks:
     """The documents by block. All levels of one query read the same shuffle of them."""
 
     docs: GroupedData
-    n_buckets: int
+    routes: Routes
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int) -> _Blocks:
+    def of(cls, docs: DataFrame, block_bytes: int, max_fan_out: int = MAX_FAN_OUT) -> _Blocks:
         n_partitions = shuffle_partitions(docs.sparkSession)
         texts, n_blocks = deal(texts_of(docs), block_bytes, min_groups=n_partitions)
         dealt = texts.select(F.col("group").alias("block"), "doc_id", "text")
-        return cls(dealt.repartition(n_partitions, "block").groupBy("block"), n_buckets=n_blocks)
+        relay_width = math.ceil(math.sqrt(n_blocks)) if n_blocks > max_fan_out else None
+        return cls(dealt.repartition(n_partitions, "block").groupBy("block"), Routes(n_blocks, relay_width))
 
     def count(self, level: Level, survivors: tuple[Level, DataFrame] | None) -> tuple[Level, DataFrame]:
         """Count the windows of a level whose halves survived the level before, or all if there is none."""
-        n_buckets = self.n_buckets
+        routes = self.routes
         if survivors is None:
-            questions = self.docs.applyInArrow(lambda docs: ask(docs, None, None, level, n_buckets), _MESSAGES)
+            questions = self.docs.applyInArrow(lambda docs: ask(docs, None, None, level, routes), _MESSAGES)
         else:
             previous, earlier = survivors
             questions = self.docs.cogroup(earlier.groupBy("block")).applyInArrow(
-                lambda docs, answers: ask(docs, answers, previous, level, n_buckets), _MESSAGES
+                lambda docs, answers: ask(docs, answers, previous, level, routes), _MESSAGES
             )
-        return level, questions.groupBy("bucket").applyInArrow(lambda asked: answer(asked, level), _MESSAGES)
+        return level, _relayed(questions, level) if routes.relay_width else _answered(questions, level)
 
     def cut(self, survivors: tuple[Level, DataFrame]) -> DataFrame:
         """The documents without the windows that survived a final level."""
-        (level, last), n_buckets = survivors, self.n_buckets
+        (level, last), n_buckets = survivors, self.routes.n_buckets
         return self.docs.cogroup(last.groupBy("block")).applyInArrow(
             lambda docs, answers: cut(docs, answers, level, n_buckets), _RESULT
         )
+
+
+def _answered(questions: DataFrame, level: Level) -> DataFrame:
+    """The answers to questions that are addressed to buckets."""
+    return questions.groupBy("bucket").applyInArrow(lambda asked: answer(asked, level), _MESSAGES)
+
+
+def _relayed(questions: DataFrame, level: Level) -> DataFrame:
+    """The answers to questions that are addressed to relays. Both directions read the same shuffle of them."""
+    relays = questions.repartition(shuffle_partitions(questions.sparkSession), "bucket").groupBy("bucket")
+    merged = relays.applyInArrow(lambda asked: pass_on(asked, level), _MESSAGES)
+    return relays.cogroup(_answered(merged, level).groupBy("block")).applyInArrow(
+        lambda asked, answers: pass_back(asked, answers, level), _MESSAGES
+    )
