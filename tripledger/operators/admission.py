@@ -32,7 +32,7 @@ from tripledger.operators.validation import (
     validate,
     value_of,
 )
-from tripledger.scaling.sizes import is_small, spread
+from tripledger.scaling.sizes import is_small, is_tiny, spread
 from tripledger.scaling.skew import claim_of, flag_first_arrivals, has_hot_keys
 from tripledger.schema import (
     BOOKING_FEED,
@@ -163,7 +163,8 @@ def _screen_keyed(
     """
     if small:
         # The lookups are broadcast, so the one shuffle may as well come first and share out the validation.
-        batch = feed_rows.repartition(claim_of(feed_rows, table.key))
+        # A tiny delivery is validated sooner than it is shuffled.
+        batch = feed_rows.coalesce(1) if is_tiny(feed_rows) else feed_rows.repartition(claim_of(feed_rows, table.key))
         stored, hot_keys = working_set(db, feed_rows), False
     else:
         batch, stored, hot_keys = feed_rows, db, has_hot_keys(feed_rows, table.key)

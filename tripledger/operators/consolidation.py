@@ -95,9 +95,10 @@ def final_providers(moves: DataFrame) -> DataFrame:
 
 def _on_trips_of(bookings: DataFrame, requests: DataFrame) -> DataFrame:
     """The ids, and any arrival, of the bookings on the trips that have requests."""
-    trips = per_key(requests, ["trip_id"])
+    are_few = is_tiny(requests)
     if is_far_larger(bookings, requests) and is_small(requests):
-        bookings, trips = near_keys(bookings, requests, "trip_id"), F.broadcast(requests.select("trip_id"))
+        bookings, are_few = near_keys(bookings, requests, "trip_id"), True
+    trips = F.broadcast(requests.select("trip_id")) if are_few else per_key(requests, ["trip_id"])
     needed = (name for name in ("booking_id", "trip_id", "provider_id", SINCE) if name in bookings.columns)
     return bookings.where(F.col("trip_id").isin(trips)).select(*needed)
 
