@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # A join whose partitions are measured to fit in memory need not sort them.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A Python worker whose connection stalls would hold its job up for good. Ending it lets Spark repeat the task.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "600",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
     # A load generates more classes than the default cache holds, and every batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column makes building a plan several times slower.
