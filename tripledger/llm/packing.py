@@ -7,18 +7,13 @@ arrive there, by their hash, so sources are mixed and a repeated task gives the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tripledger.llm.corpus import texts_of
 from tripledger.llm.dealing import deal
-from tripledger.llm.kernels.encoding import Encoder
 from tripledger.llm.kernels.sum_of_squares import ID_TYPE, pack_lane
-from tripledger.llm.kernels.text import LARGE_SLICE_BYTES, slices
+from tripledger.llm.tokenizing import load_encoder, tokenizing_step
 
 CAPACITY = 4096
 MIN_CUT = 16
@@ -47,15 +42,12 @@ def pack_documents(
     """
     if capacity < 1 or (min_cut is not None and min_cut < 1):
         raise ValueError("capacity and min_cut must be positive")
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # Ids cross the network in two bytes each if they fit.
-    id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
+    encoder = load_encoder(tokenizer_path, end_id)
+    tokenize, id_type = tokenizing_step(docs.sparkSession, encoder), encoder.id_type
     texts, n_lanes = deal(texts_of(docs), lane_bytes)
     arrival = F.xxhash64("text_hash", "doc_id").alias("arrival")
     dealt = texts.select(F.col("group").alias("lane"), arrival, "doc_id", "text")
-    lanes = _tokenized(dealt, Encoder(tokenizer, end_id, id_type, remembered={})).groupBy("lane")
+    lanes = dealt.mapInArrow(tokenize, "lane long, arrival long, doc_id long, ids binary").groupBy("lane")
     return lanes.applyInArrow(lambda lane: pack_lane(lane, id_type, n_lanes, capacity, min_cut), _PIECES)
 
 
@@ -73,16 +65,3 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY)
     n_bytes = (ID_TYPE.itemsize * padded_length(F.col("n_tokens"), capacity)).cast("int")
     padded = F.rpad(joined, n_bytes, F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little")))
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
-
-
-def _tokenized(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    """Replace ``text`` with its ``ids``."""
-    encode = Encoder.by_word if encoder.can_go_by_word() else Encoder.whole
-    # A worker keeps its copy of a broadcast between tasks, and with it the words that it remembers.
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(encoder))
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in (batch[part] for batch in batches for part in slices(batch["text"], LARGE_SLICE_BYTES)):
-            yield own.drop_columns("text").append_column("ids", encode(Encoder(*shared.value), own["text"]))
-
-    return rows.mapInArrow(tokenize, f"{rows.drop('text').schema.toDDL()}, ids binary")
