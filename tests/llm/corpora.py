@@ -30,6 +30,11 @@ def prose(seed: object, n_words: int, lang: str = "en") -> str:
     return "".join(word + rng.choices((" ", ". ", ".\n"), (12, 2, 1))[0] for word in words).rstrip()
 
 
+def long_text() -> str:
+    """One text of over two megabytes."""
+    return " ".join([prose("very long", 6_000)] * 60)
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
