@@ -8,23 +8,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.llm.alignment import align_documents, count_pairs, load_tokenizers, rate_alignments
 from tripledger.llm.corpus import is_held_out, read_table, tokenizer_file, whole_text
 from tripledger.llm.decontamination import contamination_report
 from tripledger.llm.exact_dedup import exact_duplicates
 from tripledger.llm.language_id import identify_languages, train_classifier
 from tripledger.llm.lm_scoring import score_documents
 from tripledger.llm.packing import pack_documents
+from tripledger.llm.records import write_records
 from tripledger.llm.secret_scan import FORMS, scan_secrets
 from tripledger.llm.sharding import build_directory, hash_prefix, write_shards
 from tripledger.llm.simhash import near_duplicates
 from tripledger.llm.substring_dedup import remove_repeated_passages
 from tripledger.llm.token_counts import count_tokens, read_vocabulary
 from tripledger.scaling.sizes import broadcast_if_small
-from tripledger.sources.scratch import new_folder
+from tripledger.sources.scratch import materialize, new_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+END_OF_RECORD = 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +117,23 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' ids as record files, and read back each one's place, length and the CRC-32 of its ids."""
+    folder, tokenizer = new_folder(spark, "records"), tokenizer_file(PACKING_TOKENIZER)
+    written = write_records(read_table(spark, data_dir), folder, tokenizer, END_OF_RECORD)
+    return written.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, groups and links under two tokenizers, how usual those links are, and a SHA-256."""
+    tokenizers = load_tokenizers(*map(tokenizer_file, ALIGNED_TOKENIZERS))
+    aligned = align_documents(read_table(spark, data_dir), tokenizers, as_text=True)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    alignments = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    rated = rate_alignments(alignments, count_pairs(alignments))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     """An array of structs as one string: fields joined by colons, and elements by commas."""
     return F.array_join(F.transform(structs, lambda own: F.concat_ws(":", *(own[field] for field in fields))), ",")
