@@ -60,11 +60,11 @@ def test_a_large_table_behind_a_tiny_one_is_still_cut_down_to_the_batch(db, odd_
     assert tuples(stored["travellers"], "client_id") == [(trip.client_id,)]
 
 
-def test_a_small_batch_filters_a_changed_table_before_its_changes_are_merged_in(db, odd_dir, warehouse_of):
+def test_a_small_batch_filters_an_updated_table_as_it_is_scanned(db, odd_dir, warehouse_of):
     warehouse = warehouse_of(odd_dir, rewrite_bytes=0)
     warehouse.run(lambda _: Changes().update("bookings", db["bookings"].select("booking_id", "provider_id").limit(3)))
     steps = physical_plan(tables_for(warehouse.snapshot(), db["detail_feed"])["bookings"]).splitlines()
-    scan = next(number for number, step in enumerate(steps) if "/bookings.parquet" in step)
+    scan = next(number for number, step in enumerate(steps) if "/tables/bookings/" in step)
     assert "BroadcastHashJoin" in next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
 
 

@@ -1,24 +1,111 @@
 """A small batch reads only the parts of the stored tables that lie near its keys."""
 
 import re
-from functools import partial
+from random import Random
 
-from tests.comparison import physical_plan, tuples
+import pytest
+
+from tests.comparison import bytes_read, physical_plan, tuples
 from tests.samples import PLANS, booking, client, detail_request, feed, provider, trip
-from tripledger import Changes, open_folder
+from tripledger import Changes, Warehouse, open_folder
 from tripledger.frames import local_frame
+from tripledger.operators.admission import screen_bookings
 from tripledger.operators.lookups import tables_for
+from tripledger.operators.reports import trip_bookings
 from tripledger.plans.loads import replay_log
-from tripledger.scaling.ranges import MAX_RANGES, near_keys
-from tripledger.schema import BOOKINGS
+from tripledger.scaling import ranges
+from tripledger.scaling.ranges import MAX_LISTED_KEYS, MAX_LISTS, MAX_RANGES, near_keys
+from tripledger.schema import BOOKINGS, CLIENTS, TRIPS
+from tripledger.sources.layout import Layout
+
+
+@pytest.fixture
+def counted_reads(configure):
+    """Let ``bytes_read`` count what Parquet asks for."""
+    # Vectored reads would bypass the counters. They fetch exact ranges, so their substitute must not read ahead.
+    configure({"parquet.hadoop.vectored.io.enabled": False})
+    configure({"fs.file.impl.disable.cache": True, "io.file.buffer.size": 512})
+    # Each split reads a footer, so these small files are not split.
+    configure({"spark.sql.files.minPartitionNum": 1})
+
 
+def generated(spark, table, n_rows, **values):
+    """Rows whose columns are expressions of their number, ``id``; the others are null."""
+    columns = (f"CAST({values.get(field.name, 'NULL')} AS {field.type}) AS {field.name}" for field in table.fields)
+    return spark.range(n_rows).selectExpr(*columns)
 
-def bytes_read(spark) -> int:
-    """All that this process has read from files so far, which in local mode includes the executors."""
-    return sum(own.getBytesRead() for own in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
+@pytest.mark.parametrize("list_length", [10, 128])
+def test_the_longest_key_list_gives_exactly_its_rows(spark, configure, tmp_path, list_length):
+    configure({"spark.sql.parquet.pushdown.inFilterThreshold": list_length})
+    spark.range(-9, 50_000).write.parquet(str(tmp_path / "ids"))
+    wanted = sorted(Random(1).sample(range(-9, 50_000), min(MAX_LISTED_KEYS, MAX_LISTS * list_length) - 2))
+    keys = local_frame(spark, [(key,) for key in (None, -(2**63), *wanted, 2**63 - 1)], "id bigint")
+    assert tuples(near_keys(spark.read.parquet(str(tmp_path / "ids")), keys, "id")) == [(key,) for key in wanted]
 
-def test_the_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark):
+
+def bytes_to_screen_scattered_bookings(spark, write_folder, folder, n_rows: int, n_keys: int) -> int:
+    """Every table has ``n_rows``. Half of the batch's booking ids are taken, and all its ids lie far apart."""
+    random = Random(n_rows)
+    ids = [2 * own + n % 2 for n, own in enumerate(random.sample(range(n_rows), n_keys))]
+    rows = feed(*(booking(own, random.randrange(n_rows)) for own in ids))
+    data_dir, anyone = write_folder(subscription_plans=PLANS, booking_feed=rows), f"pmod(xxhash64(id), {n_rows})"
+    tables = {
+        "travellers": generated(spark, CLIENTS, n_rows, client_id="id", wallet="id % 999", tier="'PLUS'"),
+        "trips": generated(spark, TRIPS, n_rows, trip_id="id", client_id=anyone),
+        "bookings": generated(spark, BOOKINGS, n_rows, booking_id="2 * id", booked_at="'2023-01-01'"),
+    }
+    warehouse = Warehouse(spark, folder).adopt(data_dir)
+    warehouse.run(lambda _: Changes.replacing(tables))
+
+    before = bytes_read(spark)
+    screening = screen_bookings(warehouse.snapshot(), open_folder(spark, data_dir)["booking_feed"])
+    n_bytes = bytes_read(spark) - before
+    expected = sorted((own, "accepted" if own % 2 else "duplicate") for own in ids)
+    assert tuples(screening.rows, "booking_id", "outcome") == expected
+    return n_bytes
+
+
+def test_scattered_ids_read_less_than_thrice_as_much_of_tenfold_tables(spark, write_folder, tmp_path, counted_reads):
+    small, large = (
+        bytes_to_screen_scattered_bookings(spark, write_folder, tmp_path / str(n_rows), n_rows, n_keys=200)
+        for n_rows in (200_000, 2_000_000)
+    )
+    assert large < 3 * small, (small, large)
+
+
+def test_a_few_trips_skip_most_bookings_although_ids_do_not_follow_trips(spark, tmp_path, counted_reads):
+    scattered = {"trip_id": "pmod(xxhash64(id), 4000)", "price": "pmod(hash(id), 99999)", "provider_id": "hash(id, 1)"}
+    bookings = generated(spark, BOOKINGS, 400_000, booking_id="id", booked_at="'2023-01-01'", **scattered)
+    warehouse = Warehouse(spark, tmp_path, rewrite_bytes=0, file_rows=12_500)
+    warehouse.run(lambda _: Changes().replace("bookings", bookings))
+
+    def share_read(*trip_ids):
+        wanted = local_frame(spark, [(own,) for own in trip_ids], "trip_id bigint")
+        expected, before = tuples(bookings.where(bookings.trip_id.isin(*trip_ids))), bytes_read(spark)
+        assert tuples(trip_bookings(warehouse.snapshot(), wanted)) == expected != []
+        (part,) = warehouse.manifest().tables["bookings"].parts
+        return (bytes_read(spark) - before) / warehouse.folder.size(part)
+
+    # A trip has a hundred bookings, so nearly every range of ids holds one of them.
+    assert share_read(7, 3333) > 0.8
+    warehouse.compact(["bookings"], Layout(trip_bands=16))
+    assert share_read(7, 3333) < 0.25
+
+
+def test_bloom_filters_find_a_short_trip_among_files_that_all_span_it(spark, tmp_path, counted_reads):
+    scattered = {"trip_id": "pmod(xxhash64(id), 100000)", "price": "pmod(hash(id), 99999)", "provider_id": "hash(id)"}
+    bookings = generated(spark, BOOKINGS, 200_000, booking_id="id", booked_at="'2023-01-01'", **scattered)
+    warehouse = Warehouse(spark, tmp_path, file_rows=5000)
+    warehouse.run(lambda _: Changes().replace("bookings", bookings))
+    (part,), wanted = warehouse.manifest().tables["bookings"].parts, bookings.first().trip_id
+    before = bytes_read(spark)
+    assert tuples(trip_bookings(warehouse.snapshot(), wanted)) == tuples(bookings.where(f"trip_id = {wanted}"))
+    assert bytes_read(spark) - before < 0.4 * warehouse.folder.size(part)
+
+
+def test_the_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_LISTED_KEYS", MAX_RANGES)
     clusters = [1000 * cluster + step for cluster in range(MAX_RANGES - 2) for step in (0, 2)]
     keys = local_frame(spark, [(key,) for key in (None, -(2**63), *clusters, 2**63 - 1)], "id bigint")
     assert tuples(near_keys(spark.range(-9, 50_000), keys, "id")) == [
@@ -27,7 +114,7 @@ def test_the_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark):
     assert near_keys(spark.range(9), keys.where("id IS NULL"), "id").isEmpty()
 
 
-def test_a_batch_of_recent_ids_reads_about_as_much_of_a_tenfold_table(spark, write_folder, warehouse_of, configure):
+def test_screening_recent_ids_reads_about_as_much_of_a_tenfold_table(spark, write_folder, warehouse_of, counted_reads):
     data_dir = write_folder(
         subscription_plans=PLANS,
         travellers=[client(1)],
@@ -38,10 +125,6 @@ def test_a_batch_of_recent_ids_reads_about_as_much_of_a_tenfold_table(spark, wri
     )
     source, readings = open_folder(spark, data_dir), []
     feeds = {name: source[name] for name in ("booking_feed", "detail_feed")}
-    # Vectored reads would bypass the counters.
-    configure({"parquet.hadoop.vectored.io.enabled": False})
-    # Each split reads a footer and each dictionary is read whole, so both are kept in proportion to these small tables.
-    configure({"spark.sql.files.minPartitionNum": 1, "parquet.dictionary.page.size": 2**16})
     for n_bookings in (240_000, 2_400_000):
         older = spark.range(0, n_bookings, 1, 2).selectExpr(
             "-1000 * id + sign(id) * abs(hash(id) % 999)",
@@ -51,14 +134,15 @@ def test_a_batch_of_recent_ids_reads_about_as_much_of_a_tenfold_table(spark, wri
             "abs(hash(id) % 3)",
         )
         typed = older.select(*(older[n].cast(field.type).alias(field.name) for n, field in enumerate(BOOKINGS.fields)))
-        warehouse = warehouse_of(data_dir, rewrite_bytes=0)
+        warehouse = warehouse_of(data_dir)
         warehouse.run(lambda _, rows=typed: Changes().replace("bookings", rows))
         plan = physical_plan(tables_for(warehouse.snapshot(), feeds["booking_feed"])["bookings"])
-        assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(booking_id,0\)", plan)
+        assert re.search(r"PushedFilters: \[[^]]*In\(booking_id, \[0,1\]\)", plan)
 
         before = bytes_read(spark)
-        load = warehouse.run(partial(replay_log, feeds=feeds))
+        load = replay_log(warehouse.snapshot(), feeds)
         readings.append(bytes_read(spark) - before)
+        warehouse.run(lambda _, load=load: load)
         assert tuples(load.screenings[BOOKINGS].rows, "seq", "outcome") == [(1, "accepted"), (2, "duplicate")]
         assert warehouse.snapshot()["hotel_bookings"].count() == 2
     assert readings[1] < 1.5 * readings[0], readings

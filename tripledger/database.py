@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -9,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripledger.frames import local_frame
+from tripledger.frames import local_frame, union_all
 from tripledger.scaling.keyed import update_by_key, upsert_by_key
 from tripledger.schema import PROVIDERS, TABLES
 
@@ -68,6 +69,12 @@ class Changes:
         """Only the changes to one table."""
         return Changes(change for change in self if change.table == table)
 
+    def applied_to(self, current: DataFrame | None) -> DataFrame:
+        """A table after these changes, which must all be to it."""
+        for change in self:
+            current = change.applied_to(current)
+        return current
+
     def append(self, table: str, rows: DataFrame) -> Changes:
         """Add rows; where the table has a key, theirs must be free."""
         return self + [Change(table, "append", rows)]
@@ -86,10 +93,20 @@ class Changes:
 
 
 class Database(Mapping[str, DataFrame]):
-    """Tables by name. Each is opened on first use, so a job lists only the files it reads."""
-
-    def __init__(self, spark: SparkSession, names: Iterable[str], open_table: Callable[[str], DataFrame]):
+    """Tables by name. Each is opened on first use, so a job lists only the files it reads.
+
+    ``buckets`` names the tables that are hashed by their key, with their numbers of partitions.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        names: Iterable[str],
+        open_table: Callable[[str], DataFrame],
+        buckets: Mapping[str, int] | None = None,
+    ):
         self.spark = spark
+        self._buckets = buckets or {}
         self._tables: dict[str, DataFrame | None] = dict.fromkeys(names)
         self._open_table = open_table
 
@@ -125,11 +142,16 @@ class Database(Mapping[str, DataFrame]):
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Database:
         """This database with some tables added or exchanged."""
-        return Database(self.spark, [*self, *tables], lambda name: tables[name] if name in tables else self[name])
+        return Database(self.spark, [*self, *tables], ChainMap(dict(tables), self).__getitem__, self._buckets)
+
+    def with_rows(self, name: str, rows: DataFrame) -> Database:
+        """This database with more rows in one table. Spark keeps a partitioning that both sides of a union have."""
+        return self.with_tables({name: union_all([self[name], self.hashed_like(name, rows, TABLES[name].key)])})
+
+    def hashed_like(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` partitioned by ``column`` as a table is by its key, if that is in buckets."""
+        return rows.repartition(self._buckets[name], column) if name in self._buckets else rows
 
     def apply(self, changes: Changes) -> Database:
         """The tables as they would be after ``changes``. Nothing is computed or written."""
-        changed: dict[str, DataFrame] = {}
-        for change in changes:
-            changed[change.table] = change.applied_to(self.with_tables(changed).get(change.table))
-        return self.with_tables(changed)
+        return self.with_tables({name: changes.of(name).applied_to(self.get(name)) for name in changes.tables})

@@ -12,11 +12,12 @@ from tripledger.frames import union_all
 from tripledger.functions.money import AMOUNT
 from tripledger.functions.services import ALL_KINDS, KIND_BITS, kind_letters, overlaps
 from tripledger.operators.details import booking_kinds, detail_rows
+from tripledger.operators.lookups import on_trips_of
 from tripledger.operators.spend import client_spend
 from tripledger.operators.totals import revenue_totals
 from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.ordered import OrderedGroups, with_position
-from tripledger.scaling.skew import has_hot_keys, per_key
+from tripledger.scaling.skew import has_hot_keys
 from tripledger.schema import BOOKINGS
 
 
@@ -164,7 +165,7 @@ def client_portfolios(db: Database) -> DataFrame:
 def trip_bookings(db: Database, trips: int | DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The bookings of one trip id, or of all trips in a DataFrame's ``trip_id`` column."""
     if isinstance(trips, DataFrame):
-        bookings = db["bookings"].join(per_key(trips, ["trip_id"]), "trip_id", "left_semi")
+        bookings = on_trips_of(db["bookings"], trips)
     else:
         bookings = db["bookings"].where(F.col("trip_id") == trips)
     return bookings.select(*(columns or BOOKINGS.columns))

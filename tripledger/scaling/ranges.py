@@ -1,20 +1,26 @@
 """Letting a scan skip what a small batch cannot need.
 
 Parquet keeps the least and greatest value of every row group and page, and the warehouse writes its
-tables sorted by key. A few ranges that cover a batch's keys can be pushed down to those statistics,
-which a join with the keys cannot.
+tables sorted by key. A batch's keys, or a few ranges that cover them, can be pushed down to those
+statistics and to Bloom filters, which a join with the keys cannot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.logic import any_of
 from tripledger.scaling.sizes import is_tiny, source_bytes
 
+MAX_LISTED_KEYS = 4096
+# Spark takes seconds to compile a filter of many more lists.
+MAX_LISTS = 128
 MAX_RANGES = 16
+# Parquet tests a list up to this long value by value. Of a longer one it uses only the two ends.
+_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
 # A table must be this many times larger than a batch for a filtered scan of it to be worth the extra steps.
 _LOPSIDED = 20
 
@@ -25,11 +31,31 @@ def is_far_larger(table: DataFrame, batch: DataFrame) -> bool:
 
 
 def near_keys(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` within at most ``MAX_RANGES`` ranges that hold every integer ``key`` of ``referrers``.
+    """The rows of ``table`` at or near an integer ``key`` of ``referrers``, which must be few enough to broadcast.
 
-    The ranges leave out the widest gaps between the keys. ``referrers`` must be few enough to broadcast.
+    Up to a few thousand keys are pushed down one by one. More are covered by ranges that leave out their widest gaps.
     """
     keys = np.unique(referrers.select(key).dropna().toArrow()[key].to_numpy())
+    length = int(table.sparkSession.conf.get(_LIST_LENGTH)) or 1
+    if len(keys) <= min(MAX_LISTED_KEYS, MAX_LISTS * length):
+        lists = (", ".join(f"{own}L" for own in keys[first : first + length]) for first in range(0, len(keys), length))
+        return table.where(_either([f"{key} IN ({listed})" for listed in lists]))
     widest_gaps = np.argsort(np.diff(keys.view(np.uint64)), kind="stable")[::-1][: MAX_RANGES - 1]
-    runs = (run for run in np.split(keys, np.sort(widest_gaps) + 1) if len(run))
-    return table.where(any_of([F.lit(False), *(F.col(key).between(int(run[0]), int(run[-1])) for run in runs)]))
+    runs = np.split(keys, np.sort(widest_gaps) + 1)
+    return table.where(_either([f"{key} BETWEEN {run[0]}L AND {run[-1]}L" for run in runs]))
+
+
+def consecutive_parts(rows: DataFrame, order: str, n_parts: int) -> Column:
+    """A part number that cuts ``rows`` into about equal, consecutive ranges of the column ``order``; null for null."""
+    shares = [number / n_parts for number in range(1, n_parts)]
+    cuts = shares and rows.agg(F.percentile_approx(order, shares, 100 * n_parts).cast("array<string>")).first()[0]
+    is_past = (F.col(order) > F.lit(cut).cast(rows.schema[order].dataType) for cut in cuts or ())
+    return sum((condition.cast("int") for condition in is_past), F.lit(0))
+
+
+def _either(conditions: Sequence[str]) -> str:
+    """Conditions joined by OR as a balanced tree, since Spark and Parquet both walk it recursively."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({_either(conditions[:half])} OR {_either(conditions[half:])})"

@@ -5,25 +5,31 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field, replace
 
+from tripledger.sources.control import ControlTotals
 from tripledger.sources.folders import Folder
+from tripledger.sources.layout import Layout
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The folders of one table. Rows in ``changed`` stand in for those of ``parts`` with their key.
+    """The folders of one table, and the names of the ``retired`` files in them, whose rows were written anew.
 
-    ``amended_bytes`` is the size of all versions of ``changed`` since the table was last written whole.
+    ``totals`` is None as long as the table holds rows that no write of the warehouse has counted.
     """
 
     ddl: str
     parts: list[str]
-    changed: str | None = None
-    key: list[str] = field(default_factory=list)
-    amended_bytes: int = 0
+    retired: list[str] = field(default_factory=list)
+    layout: Layout = Layout()
+    totals: ControlTotals | None = None
+
+    def emptied(self) -> StoredTable:
+        """The same table without rows."""
+        return StoredTable(self.ddl, [], layout=self.layout, totals=ControlTotals())
 
     def located_in(self, root: Folder) -> StoredTable:
         """The same table with full paths, for use outside its own warehouse."""
-        return replace(self, parts=[*map(root.locate, self.parts)], changed=self.changed and root.locate(self.changed))
+        return replace(self, parts=[*map(root.locate, self.parts)])
 
 
 @dataclass(frozen=True)
@@ -41,8 +47,11 @@ class Manifest:
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
+        def stored_table(layout: dict, totals: dict | None, **plain) -> StoredTable:
+            return StoredTable(**plain, layout=Layout(**layout), totals=totals and ControlTotals(**totals))
+
         content = json.loads(text)
-        tables = {name: StoredTable(**table) for name, table in content.pop("tables").items()}
+        tables = {name: stored_table(**table) for name, table in content.pop("tables").items()}
         return cls(**content, tables=tables)
 
     def to_json(self) -> str:

@@ -5,46 +5,51 @@ So a job never overwrites anything: Spark writes its output to new folders, and
 then names the folders that make up each table and the jobs that are already done::
 
     manifests/00000007.json    one per commit; the highest number is the current state
-    tables/<table>/<id>/       Parquet files, written once and each sorted by the table's key
+    tables/<table>/<id>/       Parquet files, written once and arranged as ``layout`` describes
     streams/<job>/             Structured Streaming checkpoints; after the n-th teardown, <job>.n
 
-A job that stops before its manifest appears has changed nothing. One writer at a time may use a
-warehouse; any number may read.
+An update writes the files that hold its keys again and retires the old ones, so a table is always
+read by a plain scan. A job that stops before its manifest appears has changed nothing. One writer at
+a time may use a warehouse; any number may read.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from os import PathLike
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.database import Change, Changes, Database
+from tripledger.database import Changes, Database
 from tripledger.frames import local_frame, union_all
-from tripledger.scaling.keyed import narrowed_to, updated_rows, upsert_by_key, without_keys
-from tripledger.scaling.sizes import is_tiny
+from tripledger.scaling.keyed import join_on_key, narrowed_to
+from tripledger.scaling.sizes import source_bytes
 from tripledger.schema import BOOKINGS, TABLES
 from tripledger.session import in_parallel
+from tripledger.sources.control import counted, observed
 from tripledger.sources.files import table_path
 from tripledger.sources.folders import Folder
+from tripledger.sources.layout import YEAR, Layout, arranged, save, scan_buckets
 from tripledger.sources.manifest import Manifest, StoredTable
 
 logger = logging.getLogger(__name__)
 
 # Below this size a changed table is simply written again.
 REWRITE_BYTES = 8 * 2**20
-# A larger one is written again once its changed rows reach this share of its size, or once writing
-# them over and over has cost as much as writing the table would.
-MAX_CHANGED_SHARE = 0.25
+# The most rows of one file, and so about the most that changing one key of a larger table writes again.
+FILE_ROWS = 2**22
+# Rows that come from this many times ``rewrite_bytes`` are shuffled into key ranges as they are written.
+_RANGE_FACTOR = 8
 # Beyond this many appended folders, the smaller half is merged into the next append.
 MAX_PARTS = 32
-# The partition column of bookings, and how the names of the folders that have it end.
-_YEAR, _BY_YEAR = "booked_year", "-by-year"
+# How the names of folders end that are partitioned by year.
+_BY_YEAR = "-by-year"
 # The label of the commits of a teardown. Only its last commit, which clears all labels, takes it away again.
 TEARDOWN = "teardown"
 
@@ -58,18 +63,25 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | PathLike, *, rewrite_bytes: int = REWRITE_BYTES, by_year: bool = True
+        self,
+        spark: SparkSession,
+        root: str | PathLike,
+        *,
+        rewrite_bytes: int = REWRITE_BYTES,
+        file_rows: int = FILE_ROWS,
+        by_year: bool = True,
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self._rewrite_bytes = rewrite_bytes
+        self._file_rows = file_rows
         self._by_year = by_year
         self._last_seen = Manifest()
 
     def create_tables(self) -> Warehouse:
         """Create those of the eight tables that are missing, empty and under their declared schemas."""
         base = self._writable_manifest()
-        missing = {name: StoredTable(table.ddl, []) for name, table in TABLES.items() if name not in base.tables}
+        missing = {name: StoredTable(TABLES[name].ddl, []).emptied() for name in TABLES if name not in base.tables}
         if missing:
             self._publish(base, base.tables | missing)
         return self
@@ -115,23 +127,15 @@ class Warehouse:
 
     def bookings_since(self, year: int) -> DataFrame:
         """The current bookings made in ``year`` or later. The partitions of earlier years are not read."""
-        return self._rows(self.manifest().tables[BOOKINGS.name], year).where(F.year("booked_at") >= year)
+        return self._scan(self.manifest().tables[BOOKINGS.name], from_year=year).where(F.year("booked_at") >= year)
 
     def added_since(self, version: int) -> Database:
-        """The rows that each table holds now and did not hold in an earlier version.
+        """The rows that each table holds now and did not hold in an earlier version. Shared files are not read."""
+        return self._surplus(self.manifest(), self.manifest(version))
 
-        Of a table that has only been appended to, just the new folders are read.
-        """
-        earlier, current = self.manifest(version).tables, self.manifest().tables
-
-        def added_rows(name: str) -> DataFrame:
-            now = current[name]
-            then = earlier.get(name, StoredTable(now.ddl, []))
-            if not now.changed and set(then.parts) <= set(now.parts):
-                return self._scan(now, *(part for part in now.parts if part not in then.parts))
-            return self._rows(now).exceptAll(self._rows(then))
-
-        return Database(self.spark, current, added_rows)
+    def removed_since(self, version: int) -> Database:
+        """The rows that each table held in an earlier version and holds no more, or holds with other values."""
+        return self._surplus(self.manifest(version), self.manifest())
 
     def run(self, job: Callable[[Database], JobChanges], label: str | None = None, batch: int = 0) -> JobChanges | None:
         """Commit the changes that ``job`` derives from the current tables, and return them.
@@ -158,24 +162,29 @@ class Warehouse:
 
     def read(self, tables: Mapping[str, StoredTable]) -> Database:
         """The rows of committed or staged tables."""
-        return Database(self.spark, tables, lambda name: self._rows(tables[name]))
+        buckets = {name: table.layout.buckets for name, table in tables.items() if table.layout.buckets}
+        return Database(self.spark, tables, lambda name: self._scan(tables[name]), buckets)
 
-    def compact(self, names: Iterable[str]) -> None:
+    def compact(self, names: Iterable[str], layout: Layout | None = None) -> None:
         """Write each table as one folder of the warehouse's own, adopted files included.
 
-        A table with a key gets a range of it per file, so that lookups can skip whole files.
+        A new ``layout`` also holds for all later writes to those tables.
         """
+        base, names = self._writable_manifest(), list(names)
+        for name in names if layout else ():
+            if (layout.buckets and not _key_of(name)) or (layout.trip_bands and name != BOOKINGS.name):
+                raise ValueError(f"{name} cannot have {layout}")
 
-        def in_key_ranges(name: str, rows: DataFrame) -> DataFrame:
-            key = name in TABLES and TABLES[name].key
-            return rows.repartitionByRange(key) if key and not is_tiny(rows) else rows
+        def write_anew(name: str) -> StoredTable:
+            table = base.tables[name]
+            return self._append(name, replace(table.emptied(), layout=layout or table.layout), self._scan(table))
 
-        self.run(lambda db: Changes.replacing({name: in_key_ranges(name, db[name]) for name in names}))
+        self.commit(base, dict(zip(names, in_parallel(self.spark, write_anew, names), strict=True)))
 
     def truncate(self, name: str, label: str | None = None) -> None:
         """Leave a table with its schema but no rows."""
         base = self.manifest()
-        self._publish(base, base.tables | {name: StoredTable(base.tables[name].ddl, [])}, label)
+        self._publish(base, base.tables | {name: base.tables[name].emptied()}, label)
 
     def drop(self, name: str, label: str | None = None) -> None:
         """Take a table out of the warehouse. Its files stay, for readers of earlier versions."""
@@ -195,7 +204,7 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention policy to deal with."""
-        used = {path for table in self.manifest().tables.values() for path in (*table.parts, table.changed)}
+        used = {path for table in self.manifest().tables.values() for path in table.parts}
         tables = (f"tables/{name}" for name in self.folder.names("tables"))
         present = (f"{table}/{part}" for table in tables for part in self.folder.names(table))
         jobs = {self.folder.locate(f"streams/{name}"): name.split(".")[0] for name in self.folder.names("streams")}
@@ -208,72 +217,101 @@ class Warehouse:
             raise ValueError(f"the teardown of {self.folder.path} is unfinished; run it again first")
         return manifest
 
-    def _rows(self, table: StoredTable, from_year: int | None = None) -> DataFrame:
-        rows = self._scan(table, *table.parts, from_year=from_year)
-        return upsert_by_key(rows, self._scan(table, table.changed), table.key) if table.changed else rows
-
-    def _scan(self, table: StoredTable, *folders: str, from_year: int | None = None) -> DataFrame:
-        """Plain folders share one scan, while Spark needs one for each partitioned folder."""
+    def _scan(self, table: StoredTable, *, from_year: int | None = None, with_file: bool = False) -> DataFrame:
+        """A table's rows, perhaps with the name of their ``file``. A filter on that keeps Spark from opening others."""
         scans, plain = [], []
-        for path in map(self.folder.locate, folders):
-            if path.endswith(_BY_YEAR):
-                years = self.spark.read.schema(f"{table.ddl}, {_YEAR} int").parquet(path)
-                scans.append((years.where(F.col(_YEAR) >= from_year) if from_year else years).drop(_YEAR))
+        for path in map(self.folder.locate, table.parts):
+            if table.layout.buckets:
+                scans.append(scan_buckets(self.spark, path, table.ddl, table.layout.buckets))
+            elif path.endswith(_BY_YEAR):
+                years = self.spark.read.schema(f"{table.ddl}, {YEAR} int").parquet(path)
+                scans.append((years.where(F.col(YEAR) >= from_year) if from_year else years).drop(YEAR))
             else:
                 plain.append(path)
         if plain:
             scans.append(self.spark.read.schema(table.ddl).parquet(*plain))
-        return union_all(scans) if scans else local_frame(self.spark, [], table.ddl)
+        if not scans:
+            return local_frame(self.spark, [], f"{table.ddl}, file string" if with_file else table.ddl)
+        if not with_file and not table.retired:
+            return union_all(scans)
+        named = union_all(scan.withColumn("file", F.col("_metadata.file_name")) for scan in scans)
+        current = named.where(~F.col("file").isin(table.retired))
+        return current if with_file else current.drop("file")
+
+    def _surplus(self, own: Manifest, other: Manifest) -> Database:
+        def unshared(table: StoredTable, partner: StoredTable) -> list[DataFrame]:
+            shared = replace(table, parts=[part for part in table.parts if part in partner.parts])
+            alone = replace(table, parts=[part for part in table.parts if part not in partner.parts])
+            scans = [self._scan(alone)] if alone.parts else []
+            if files := sorted(set(partner.retired) - set(table.retired)):
+                scans.append(self._rows_of_files(shared, files))
+            return scans
+
+        def surplus_rows(name: str) -> DataFrame:
+            table = own.tables[name]
+            partner = other.tables.get(name, table.emptied())
+            rows = union_all(unshared(table, partner) or [self._scan(table.emptied())])
+            return rows.exceptAll(union_all(others)) if (others := unshared(partner, table)) else rows
+
+        return Database(self.spark, own.tables, surplus_rows)
+
+    def _rows_of_files(self, table: StoredTable, files: list[str]) -> DataFrame:
+        named = self._scan(table if files else table.emptied(), with_file=True)
+        return named.where(F.col("file").isin(files)).drop("file")
 
     def _stage_table(self, name: str, changes: Changes, base: Manifest) -> StoredTable:
-        """Write as little as will do: the new rows, the changed rows, or else the whole table."""
-        table = base.tables.get(name)
-        modes = {change.mode for change in changes}
+        """Write as little as will do: the new rows, the files with changed rows, or else the whole table."""
+        table, modes = base.tables.get(name), {change.mode for change in changes}
+        key = next((change.key for change in changes if change.key), ())
         if table and modes == {"append"}:
-            return self._append(name, table, union_all(change.rows for change in changes))
-        if not table or "replace" in modes or self._worth_rewriting(table):
-            rows = self.read(base.tables).apply(changes)[name]
-            ddl = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
-            return StoredTable(ddl, [self._write(name, rows)])
-        for change in changes:
-            table = self._append(name, table, change.rows) if change.mode == "append" else self._amend(table, change)
-        return table
-
-    def _append(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
-        parts = table.parts
-        if len(parts) >= MAX_PARTS:
-            by_size = sorted(parts, key=self.folder.size, reverse=True)
-            parts, smaller = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
-            rows = self._scan(table, *smaller).unionByName(rows)
-        return replace(table, parts=[*parts, self._write(name, rows)])
-
-    def _amend(self, table: StoredTable, change: Change) -> StoredTable:
-        """Write the rows that an update or upsert touches, together with those changed earlier."""
-        earlier = self._scan(table, table.changed) if table.changed else self._scan(table)
-        rows = change.applied_to(earlier)
-        if change.mode == "update":
-            stored = narrowed_to(self._scan(table, *table.parts), change.rows, change.key)
-            touched = updated_rows(stored, change.rows, change.key)
-            rows = rows.unionByName(without_keys(touched, earlier, change.key))
-        changed = self._write(change.table, rows)
-        amended_bytes = table.amended_bytes + self.folder.size(changed)
-        return replace(table, changed=changed, key=list(change.key), amended_bytes=amended_bytes)
-
-    def _worth_rewriting(self, table: StoredTable) -> bool:
-        changed_bytes = self.folder.size(table.changed) if table.changed else 0
-        affordable = max(self._rewrite_bytes, changed_bytes / MAX_CHANGED_SHARE, table.amended_bytes)
-        return sum(map(self.folder.size, table.parts)) <= affordable
-
-    def _write(self, name: str, rows: DataFrame) -> str:
+            return self._append(name, table, changes.applied_to(None))
+        if table and "replace" not in modes and sum(map(self.folder.size, table.parts)) > self._rewrite_bytes:
+            return self._rewrite_touched(name, table, changes, key)
+        rows = changes.applied_to(table and self._scan(table))
+        ddl = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+        return self._append(name, replace(table or StoredTable(ddl, []), ddl=ddl).emptied(), rows, key)
+
+    def _rewrite_touched(self, name: str, table: StoredTable, changes: Changes, key: Sequence[str]) -> StoredTable:
+        keys = union_all(change.rows.select(*key) for change in changes if change.key)
+        located = narrowed_to(self._scan(table, with_file=True).select(*key, "file"), keys, key)
+        touched = join_on_key(located, keys, key, "left_semi").select("file").distinct()
+        files = [row.file for row in touched.collect()]
+        if not files and all(change.mode == "update" for change in changes):
+            return table
+        old_rows = self._rows_of_files(table, files)
+        totals = table.totals and table.totals - counted(name, old_rows)
+        rest = self._without_spent_parts(replace(table, retired=[*table.retired, *files], totals=totals))
+        return self._append(name, rest, changes.applied_to(old_rows), key)
+
+    def _without_spent_parts(self, table: StoredTable) -> StoredTable:
+        """Let go of the folders whose files are all retired."""
+        parts, present, retired = [], set(), set(table.retired)
+        for part in table.parts:
+            files = {path.rpartition("/")[2] for path in self._scan(StoredTable(table.ddl, [part])).inputFiles()}
+            if not files <= retired:
+                parts, present = [*parts, part], present | files
+        return replace(table, parts=parts, retired=sorted(retired & present))
+
+    def _append(self, name: str, table: StoredTable, rows: DataFrame, key: Sequence[str] = ()) -> StoredTable:
+        """The table with one more folder, which holds ``rows``."""
         if name in TABLES and rows.dtypes != [(column.name, column.type) for column in TABLES[name].fields]:
             raise ValueError(f"{name} is declared as ({TABLES[name].ddl}), not as {rows.schema.simpleString()}")
-        path, partitions = f"tables/{name}/{uuid.uuid4().hex}", []
-        if name == BOOKINGS.name and self._by_year:
-            path, partitions, rows = path + _BY_YEAR, [_YEAR], rows.withColumn(_YEAR, F.year("booked_at"))
-        if name in TABLES and TABLES[name].key:
-            rows = rows.sortWithinPartitions(*partitions, TABLES[name].key)
-        rows.write.partitionBy(*partitions).parquet(self.folder.locate(path))
-        return path
+        parts, totals, key = table.parts, table.totals if name in TABLES else None, key or _key_of(name)
+        if len(parts) >= MAX_PARTS:
+            by_size = sorted(parts, key=self.folder.size, reverse=True)
+            parts, merged = by_size[: MAX_PARTS // 2], self._scan(replace(table, parts=by_size[MAX_PARTS // 2 :]))
+            rows, totals = merged.unionByName(rows), totals and totals - counted(name, merged)
+
+        by_year = name == BOOKINGS.name and self._by_year and not table.layout.buckets
+        path = f"tables/{name}/{uuid.uuid4().hex}{_BY_YEAR if by_year else ''}"
+        is_large = bool(key) and source_bytes(rows) > _RANGE_FACTOR * self._rewrite_bytes
+        rows = arranged(rows, key, table.layout, by_year=by_year, is_large=is_large)
+        write = partial(save, path=self.folder.locate(path), key=key, layout=table.layout, file_rows=self._file_rows)
+        if totals:
+            totals += observed(name, rows, write)
+        else:
+            write(rows)
+        return replace(table, parts=[*parts, path], totals=totals)
 
     def _publish(
         self, base: Manifest, tables: dict[str, StoredTable], label: str | None = None, batch: int = 0
@@ -298,5 +336,9 @@ class Warehouse:
         return version
 
 
+def _key_of(name: str) -> tuple[str, ...]:
+    return (TABLES[name].key,) if name in TABLES and TABLES[name].key else ()
+
+
 def _manifest_name(version: int) -> str:
     return f"manifests/{version:08d}.json"
