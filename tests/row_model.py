@@ -91,15 +91,17 @@ class Agency:
             self.credit(row)
         self.tables[table.name].append(row)
 
-    def update(self, raw: dict) -> None:
-        """Apply a row of the update feed, unless it is refused."""
+    def update(self, raw: dict) -> dict:
+        """Apply a row of the update feed and return the row that it changed, or an empty one if it is refused."""
         column = raw["column_name"]
         table = TABLES["bookings" if column == "provider_id" else "travellers"]
-        if column in ("wallet", "tier", "provider_id"):
+        if column in ("wallet", "tier", "provider_id") and (row := self.find(table.name, raw.get(table.key))):
             with suppress(ValueError):
-                value, parent = convert(table[column], raw[column]), table[column].parent
+                value, parent = convert(table[column], raw.get(column)), table[column].parent
                 if value is None or not parent or self.find(parent, value):
-                    self.find(table.name, raw[table.key])[column] = value
+                    row[column] = value
+                    return row
+        return {}
 
     def owner_of(self, booking: dict) -> dict:
         return self.find("travellers", self.find("trips", booking["trip_id"]).get("client_id"))
@@ -150,3 +152,21 @@ def loaded_parents_first(tables: dict[str, list[dict]]) -> Agency:
                 if target_of(feed, raw) is table:
                     agency.offer(feed, raw)
     return agency
+
+
+def replayed_with_updates(tables: dict[str, list[dict]]) -> tuple[Agency, list[tuple]]:
+    """The agency after all four feeds in arrival order, and each row's verdict, wallet, tier and provider."""
+    agency, effects = Agency(tables), []
+    log = {(raw["seq"], rank): (feed, raw) for rank, feed in enumerate(FEEDS) for raw in tables.get(feed, [])}
+    for (seq, _), (feed, raw) in sorted(log.items()):
+        shown, rejected = {}, agency.rejected[feed]
+        if feed != "update_feed":
+            agency.offer(feed, raw)
+        elif not (shown := agency.update(raw)):
+            rejected[seq] = "refused"
+        if feed == "booking_feed" and seq not in rejected:
+            shown = agency.owner_of(raw)
+        if feed == "detail_feed" and seq not in rejected:
+            shown = agency.find("bookings", raw["booking_id"])
+        effects.append((feed, seq, seq not in rejected, *map(shown.get, ("wallet", "tier", "provider_id"))))
+    return agency, effects

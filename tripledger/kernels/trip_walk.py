@@ -16,6 +16,10 @@ import pyarrow as pa
 
 # The mask of a provider with null services: it passes the capability test but is never chosen.
 UNKNOWN_SERVICES = 1 << 30
+# The mask of a booking without a provider, whatever its ``provider_id``. It is never chosen and makes no request.
+NO_PROVIDER = 1 << 29
+# The kind of an event that gives its booking its own provider, with no test and no choice.
+REASSIGN = 1 << 8
 MAX_LOCKSTEP_EVENTS = 64
 _ANY_KIND = -1
 
@@ -40,9 +44,8 @@ def walk_trips(batches: Iterator[pa.RecordBatch], test_capability: bool) -> Iter
     """Answer the requests among events sorted by trip, shard and turn. ``step`` counts a shard's events."""
     for rows in _whole_shards(batches):
         trip = np.cumsum(_starts_shard(rows)) - 1
-        provider_ids, first_rows, provider = np.unique(rows["provider_id"], return_index=True, return_inverse=True)
+        provider, provider_ids, sells = _numbered(rows["provider_id"].to_numpy(), rows["sells"].to_numpy())
         events = Events(trip, rows["booking_id"].to_numpy(), rows["kind"].to_numpy(), provider)
-        sells = rows["sells"].to_numpy()[first_rows]
         providers = Providers(sells, np.where(test_capability & (sells != UNKNOWN_SERVICES), sells, _ANY_KIND))
 
         before, after = provider.copy(), provider.copy()
@@ -86,6 +89,8 @@ def walk_in_lockstep(events: Events, providers: Providers) -> tuple[np.ndarray,
         fits = sells_kind & (offer != before[asking]) & (added_at[asked] < asking)
         moved, first_fit = np.unique(asking[fits], return_index=True)
         holder[slot[moved]] = offer[fits][first_fit]
+        reassigned = now[events.kind[now] == REASSIGN]
+        holder[slot[reassigned]] = events.provider[reassigned]
         after[now] = holder[slot[now]]
     return before, after
 
@@ -98,7 +103,10 @@ def walk_one_by_one(events: Events, providers: Providers) -> tuple[list[int], li
         if trip_no != open_trip:
             trip, open_trip = Trip(sells), trip_no
         current = trip.provider_of[booking] if kind else provider
-        chosen = trip.alternative(current, kind) if accepts[current] & kind else current
+        if kind == REASSIGN:
+            chosen = provider
+        else:
+            chosen = trip.alternative(current, kind) if accepts[current] & kind else current
         if chosen != current or not kind:
             trip.assign(booking, chosen)
         before.append(current)
@@ -156,6 +164,15 @@ class Trip:
                 heappush(offers, (booking, provider))
 
 
+def _numbered(ids: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each event's provider as a number, and by number the id and the mask. The last stands for no provider."""
+    has_provider = masks != NO_PROVIDER
+    distinct, first_rows, numbers = np.unique(ids[has_provider], return_index=True, return_inverse=True)
+    provider = np.full(len(ids), len(distinct))
+    provider[has_provider] = numbers
+    return provider, np.append(distinct, 0), np.append(masks[has_provider][first_rows], np.int32(NO_PROVIDER))
+
+
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The same rows, regrouped so that no shard of a trip is cut in two."""
     held_back = []

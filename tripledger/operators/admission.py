@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tripledger.frames import constants, union_all
 from tripledger.functions.conversion import converted
 from tripledger.functions.logic import first_true, is_true
 from tripledger.functions.money import cashback
-from tripledger.operators.consolidation import consolidate
+from tripledger.operators.consolidation import consolidate, consolidate_between_updates
 from tripledger.operators.lookups import found, look_up, look_up_owner, look_up_provider, working_set
 from tripledger.operators.validation import (
     NO_TARGET,
@@ -95,12 +96,12 @@ def screen_master(db: Database, feed_rows: DataFrame, table: Table, *, small: bo
     return Screening(MASTER_FEED, materialize(screened))
 
 
-def screen_bookings(db: Database, feed_rows: DataFrame) -> Screening:
-    """Screen bookings. Accepted rows get their ``client_id``, ``opening_wallet`` and ``cashback``."""
+def screen_bookings(db: Database, feed_rows: DataFrame, tier_updates: DataFrame | None = None) -> Screening:
+    """Screen bookings. Accepted rows get their ``client_id``, ``tier``, ``opening_wallet`` and ``cashback``."""
 
     def check_parents(rows: DataFrame, stored: Database) -> tuple[DataFrame, dict[str, Column]]:
         refusals = {"unknown_provider": F.isnotnull("provider_id") & ~found(PROVIDERS), "no_owner": ~found(PLANS)}
-        return look_up_owner(look_up(rows, stored, PROVIDERS), stored).drop("tier"), refusals
+        return look_up_owner(look_up(rows, stored, PROVIDERS), stored, tier_updates), refusals
 
     accepted = is_accepted()
     credit = {
@@ -111,14 +112,18 @@ def screen_bookings(db: Database, feed_rows: DataFrame) -> Screening:
     return Screening(BOOKING_FEED, materialize(screened.withColumns(credit).drop("cashback_pct")))
 
 
-def screen_details(db: Database, feed_rows: DataFrame, turn: Column | None = None) -> Screening:
+def screen_details(
+    db: Database, feed_rows: DataFrame, turn: Column | None = None, provider_updates: DataFrame | None = None
+) -> Screening:
     """Screen activity, hotel and transport rows, and add the columns of ``judge_details``."""
-    verdicts = judge_details(db, feed_rows, turn).drop("booking_id")
+    verdicts = judge_details(db, feed_rows, turn, provider_updates).drop("booking_id")
     rows = _with_turn(feed_rows, turn).join(verdicts, "turn")
     return Screening(DETAIL_FEED, materialize(complete_validation(rows, *DETAIL_TABLES)))
 
 
-def judge_details(db: Database, feed_rows: DataFrame, turn: Column | None = None) -> DataFrame:
+def judge_details(
+    db: Database, feed_rows: DataFrame, turn: Column | None = None, provider_updates: DataFrame | None = None
+) -> DataFrame:
     """Per detail row: ``turn``, ``booking_id``, ``faults``, ``outcome``, and ``step`` and providers of its move.
 
     Rows are taken in the order of the unique expression ``turn``, by default ``seq``. Whether the
@@ -129,11 +134,16 @@ def judge_details(db: Database, feed_rows: DataFrame, turn: Column | None = None
         {"invalid": F.col("faults") != "", "no_booking": ~found(BOOKINGS), "no_provider": ~found(PROVIDERS)}
     )
     batch, stored = (spread(feed_rows), working_set(db, feed_rows)) if is_small(feed_rows) else (feed_rows, db)
-    rows = look_up_provider(validate(_with_turn(batch, turn), *DETAIL_TABLES), stored).withColumn("outcome", refusal)
-    verdict = ("turn", "booking_id", "faults", "outcome")
-    located = materialize(rows.select(*verdict, "kind", "trip_id", "provider_id", "services"))
+    answer = partial(consolidate, test_capability=True)
+    if provider_updates is not None:
+        # An update can lead to a provider outside the batch's working set.
+        stored = stored.with_tables({PROVIDERS.name: db[PROVIDERS.name]})
+        answer = partial(consolidate_between_updates, updates=provider_updates)
+    rows = look_up_provider(validate(_with_turn(batch, turn), *DETAIL_TABLES), stored, provider_updates)
+    verdict, request = ("turn", "booking_id", "faults", "outcome"), ("kind", "trip_id", "provider_id", "services")
+    located = materialize(rows.withColumn("outcome", refusal).select(*verdict, *request))
     capable = F.col("capable")
-    answered = consolidate(db, located.where(F.isnull("outcome")), test_capability=True).select(
+    answered = answer(db, located.where(F.isnull("outcome"))).select(
         "turn",
         "booking_id",
         "step",
@@ -172,7 +182,7 @@ def _screen_keyed(
     rows, refusals = check_parents(validate(batch, table), stored)
     rows = rows.withColumn("outcome", outcome_of({"invalid": F.col("faults") != "", **refusals}))
     rows = flag_first_arrivals(rows, table.key, is_accepted(), hot_keys=hot_keys)
-    rows = look_up(rows, stored, table, on="claim")
+    rows = look_up(stored.hashed_like(table.name, rows, "claim"), stored, table, on="claim")
     is_duplicate = is_accepted() & (found(table) | ~F.col("is_first"))
     rows = rows.withColumn("outcome", F.when(is_duplicate, "duplicate").otherwise(F.col("outcome")))
     return rows.drop("claim", "is_first", *(f"has_{parent.tag}" for parent in TABLES.values()))

@@ -6,7 +6,7 @@ order, while different trips are independent. Bookings and requests become one t
 that Spark shuffles by trip and sorts, and ``trip_walk`` streams over it. An event has
 
 * ``trip_id``, ``booking_id``, that booking's ``provider_id`` and the mask of what it ``sells``,
-* ``kind``: the bit of the requested kind, or 0 for the booking itself, and
+* ``kind``: the bit of the requested kind, 0 for the booking itself, or ``REASSIGN`` for a provider update, and
 * ``turn``: when it happens, null for a booking that is there from the start.
 
 Trips that are too large for one task are shortened by ``resent_requests`` and split by
@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from tripledger.database import Database
 from tripledger.frames import constants, union_all
 from tripledger.functions.services import kind_mask, overlaps
-from tripledger.kernels.trip_walk import UNKNOWN_SERVICES, walk_trips
+from tripledger.kernels.trip_walk import NO_PROVIDER, REASSIGN, UNKNOWN_SERVICES, walk_trips
 from tripledger.operators.large_trips import walk_in_passes
-from tripledger.operators.lookups import SINCE
+from tripledger.operators.lookups import SINCE, on_trips_of
 from tripledger.operators.resent_requests import walk_without_echoes
 from tripledger.scaling.joins import join_lookup
-from tripledger.scaling.ranges import is_far_larger, near_keys
-from tripledger.scaling.sizes import for_reuse, is_small, is_tiny
-from tripledger.scaling.skew import large_keys, per_key
+from tripledger.scaling.sizes import for_reuse, is_tiny
+from tripledger.scaling.skew import large_keys
 from tripledger.sources.scratch import materialize
 
 _MOVE_COLUMNS = ("turn", "booking_id", "step", "capable", "provider_before", "provider_after")
@@ -42,26 +41,47 @@ def consolidate(db: Database, requests: DataFrame, *, test_capability: bool) ->
     ``requests`` has ``turn``, ``kind``, ``booking_id`` and that booking's ``trip_id``, non-null
     ``provider_id`` and ``services``. Only their trips are walked. See ``answer_requests`` for the result.
     """
-    providers = db["providers"].withColumnRenamed(SINCE, "provider_since")
-    touched = _on_trips_of(db["bookings"], requests)
-    if not is_tiny(providers):
-        # Stored, these bookings show how few they are, and only their providers are read.
-        touched = materialize(touched)
-    bookings = join_lookup(touched, providers, "provider_id", spread_by="booking_id", how="left")
-    # A booking that arrives along the way is a candidate once both it and its provider are there.
-    arrivals = (name if name in bookings.columns else F.lit(None) for name in (SINCE, "provider_since"))
-    events = trip_events(bookings, requests, arrival=F.greatest(*arrivals))
+    events = trip_events(_candidates(db, requests), requests, arrival=F.col("arrival"))
     return answer_requests(for_reuse(events), test_capability=test_capability)
 
 
+def consolidate_between_updates(db: Database, requests: DataFrame, updates: DataFrame) -> DataFrame:
+    """As ``consolidate`` with the capability test, while ``updates`` set the ``provider_id`` of some bookings.
+
+    Here ``turn`` must be ``seq``, and a request carries the provider that its booking had from its latest
+    update. An update follows the request with its own ``seq``. A null provider leaves the trip one offer fewer.
+    """
+    firsts = updates.groupBy("booking_id").agg(F.min("seq").alias("first_update"))
+    candidates = _candidates(db, requests).withColumn("arrival", F.col("arrival").cast("long"))
+    bookings = for_reuse(candidates.join(firsts, "booking_id", "left"))
+    located = updates.join(bookings.where(F.isnotnull("first_update")).select("booking_id", "trip_id"), "booking_id")
+    served = join_lookup(located, db["providers"], "provider_id", spread_by="seq", how="left")
+
+    arrival = F.when(F.col("arrival") > F.col("first_update"), F.col("first_update")).otherwise(F.col("arrival"))
+    events = union_all(
+        [
+            _events(bookings, arrival, F.lit(0)),
+            _events(requests, F.col("turn"), kind_mask(F.col("kind"))),
+            _events(served, F.col("seq"), F.lit(REASSIGN)),
+        ]
+    )
+    turn = F.struct(F.col("turn").alias("seq"), (F.col("kind") == REASSIGN).alias("is_update"))
+    events = for_reuse(events.withColumn("turn", F.when(F.isnotnull("turn"), turn)))
+    answers = answer_requests(events, test_capability=True)
+    return answers.where("NOT turn.is_update").withColumn("turn", F.col("turn.seq"))
+
+
 def trip_events(bookings: DataFrame, requests: DataFrame, arrival: Column | None = None) -> DataFrame:
     """The events for requests and for bookings, which also carry their provider's ``services``."""
+    placed = _events(bookings.dropna(subset=["trip_id", "provider_id"]), F.lit(arrival), F.lit(0))
+    return _events(requests, F.col("turn"), kind_mask(F.col("kind"))).unionByName(placed)
+
+
+def sold_kinds() -> Column:
+    """What the walk knows of the provider of a row with ``provider_id`` and ``services``."""
     services = F.col("services")
-    sells = F.when(services.isNull(), UNKNOWN_SERVICES).otherwise(kind_mask(services))
-    shared = ("trip_id", "booking_id", "provider_id", sells.alias("sells"))
-    turn = F.lit(None) if arrival is None else arrival
-    placed = bookings.dropna(subset=["trip_id", "provider_id"]).select(*shared, turn.alias("turn"), *constants(kind=0))
-    return requests.select(*shared, "turn", kind_mask(F.col("kind")).alias("kind")).unionByName(placed)
+    known = F.when(services.isNull(), UNKNOWN_SERVICES).otherwise(kind_mask(services))
+    return F.when(F.isnull("provider_id"), NO_PROVIDER).otherwise(known)
 
 
 def answer_requests(events: DataFrame, *, test_capability: bool) -> DataFrame:
@@ -93,14 +113,23 @@ def final_providers(moves: DataFrame) -> DataFrame:
     )
 
 
-def _on_trips_of(bookings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The ids, and any arrival, of the bookings on the trips that have requests."""
-    are_few = is_tiny(requests)
-    if is_far_larger(bookings, requests) and is_small(requests):
-        bookings, are_few = near_keys(bookings, requests, "trip_id"), True
-    trips = F.broadcast(requests.select("trip_id")) if are_few else per_key(requests, ["trip_id"])
-    needed = (name for name in ("booking_id", "trip_id", "provider_id", SINCE) if name in bookings.columns)
-    return bookings.where(F.col("trip_id").isin(trips)).select(*needed)
+def _candidates(db: Database, requests: DataFrame) -> DataFrame:
+    """The bookings on the trips that have requests, with their provider's ``services`` and any ``arrival``."""
+    providers = db["providers"].withColumnRenamed(SINCE, "provider_since")
+    needed = (name for name in ("booking_id", "trip_id", "provider_id", SINCE) if name in db["bookings"].columns)
+    touched = on_trips_of(db["bookings"], requests).select(*needed)
+    if not is_tiny(providers):
+        # Stored, these bookings show how few they are, and only their providers are read.
+        touched = materialize(touched)
+    bookings = join_lookup(touched, providers, "provider_id", spread_by="booking_id", how="left")
+    # A booking that arrives along the way is a candidate once both it and its provider are there.
+    arrivals = (name if name in bookings.columns else F.lit(None) for name in (SINCE, "provider_since"))
+    return bookings.withColumn("arrival", F.greatest(*arrivals))
+
+
+def _events(rows: DataFrame, turn: Column, kind: Column) -> DataFrame:
+    seller = F.zeroifnull("provider_id").alias("provider_id"), sold_kinds().alias("sells")
+    return rows.select("trip_id", "booking_id", *seller, turn.alias("turn"), kind.alias("kind"))
 
 
 def _walk(events: DataFrame, test_capability: bool) -> DataFrame:

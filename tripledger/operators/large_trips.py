@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripledger.frames import constants, union_all
 from tripledger.functions.logic import is_true
 from tripledger.functions.services import KIND_BITS, overlaps
+from tripledger.kernels.trip_walk import REASSIGN
 from tripledger.scaling.keyed import update_by_key
 from tripledger.settings import max_group_rows
 from tripledger.sources.scratch import materialize
@@ -149,7 +150,7 @@ def _anchors_by_kind(events: DataFrame) -> DataFrame:
     """
     lowest_first = Window.partitionBy("trip_id", "kind").orderBy(F.asc_nulls_last("anchor"))
     two_sellers = (
-        events.where("kind = 0")
+        events.where(F.col("kind").isin(0, REASSIGN))
         .groupBy("trip_id", "provider_id", "sells")
         .agg(F.min(F.when(F.isnull("is_eventful"), F.col("booking_id"))).alias("anchor"))
         .transform(_by_kind)

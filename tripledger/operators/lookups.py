@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
+from tripledger.scaling.ordered import as_updated
 from tripledger.scaling.ranges import is_far_larger, near_keys
 from tripledger.scaling.sizes import is_small, is_tiny
-from tripledger.scaling.skew import nulls_spread
+from tripledger.scaling.skew import nulls_spread, per_key
 from tripledger.schema import BOOKINGS, CLIENTS, PLANS, PROVIDERS, TABLES, TRIPS, Table
 
 SINCE = "since"
@@ -50,19 +51,38 @@ def found(parent: Table) -> Column:
     return F.col(f"has_{parent.tag}")
 
 
-def look_up_owner(rows: DataFrame, db: Database) -> DataFrame:
-    """Follow ``trip_id`` to the trip, its client and their plan, for the wallet and the rate to credit."""
+def look_up_owner(rows: DataFrame, db: Database, tier_updates: DataFrame | None = None) -> DataFrame:
+    """Follow ``trip_id`` to the trip, its client and their plan, for the wallet and the rate to credit.
+
+    ``tier_updates``, of ``client_id``, ``seq`` and ``tier``, govern the rows that come after them.
+    """
     rows = look_up(rows, db, TRIPS, "client_id")
     rows = look_up(rows, db, CLIENTS, F.col("wallet").alias("opening_wallet"), "tier")
+    if tier_updates is not None:
+        rows = as_updated(rows, tier_updates, "client_id", "tier")
     return look_up(rows, db, PLANS, "cashback_pct")
 
 
-def look_up_provider(rows: DataFrame, db: Database) -> DataFrame:
-    """Follow ``booking_id`` to the booking's trip, its provider and that provider's ``services``."""
+def look_up_provider(rows: DataFrame, db: Database, provider_updates: DataFrame | None = None) -> DataFrame:
+    """Follow ``booking_id`` to the booking's trip, its provider and that provider's ``services``.
+
+    ``provider_updates``, of ``booking_id``, ``seq`` and ``provider_id``, govern the rows that come after them.
+    """
     rows = look_up(rows, db, BOOKINGS, "trip_id", "provider_id")
+    if provider_updates is not None:
+        rows = as_updated(rows, provider_updates, "booking_id", "provider_id")
     return look_up(rows, db, PROVIDERS, "services")
 
 
+def on_trips_of(bookings: DataFrame, referrers: DataFrame) -> DataFrame:
+    """The bookings on the trips that some rows name. The ids of a few trips are pushed down to the scan."""
+    are_few = is_tiny(referrers)
+    if is_far_larger(bookings, referrers) and is_small(referrers):
+        bookings, are_few = near_keys(bookings, referrers, "trip_id"), True
+    trips = F.broadcast(referrers.select("trip_id")) if are_few else per_key(referrers, ["trip_id"])
+    return bookings.where(F.col("trip_id").isin(trips))
+
+
 def working_set(db: Database, batch: DataFrame) -> Database:
     """The keyed tables cut down to the rows that lookups from a batch can reach. It must be ``is_small``.
 
@@ -77,7 +97,6 @@ def working_set(db: Database, batch: DataFrame) -> Database:
         key = TABLES[name].key
         referrers = batch if key in batch.columns else reachable(_REACHED_THROUGH[name])
         table = near_keys(db[name], referrers, key) if is_far_larger(db[name], batch) else db[name]
-        # Catalyst pushes an IN subquery below the joins of a table with changed rows, but not a semi join.
         return F.broadcast(table.where(F.col(key).isin(F.broadcast(referrers.select(key)))))
 
     def open_table(name: str) -> DataFrame:

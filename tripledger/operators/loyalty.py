@@ -86,6 +86,29 @@ def wallet_ledger(
     return running.rows.select(*credits.columns, capped(uncapped, cap).alias("balance"), was_cut.alias("capped"))
 
 
+def corrected_ledger(credits: DataFrame, updates: DataFrame, cap: Decimal = WALLET_CAP) -> DataFrame:
+    """Per credit and update: ``client_id``, ``seq``, ``is_update``, and the ``wallet`` and ``tier`` just after it.
+
+    Both carry the client's ``opening_wallet`` and ``tier``. An update sets its ``column_name`` to ``new_wallet``
+    or ``new_tier``, after a credit with the same ``seq``. A new balance restarts the capped sum, even an unknown one.
+    """
+    shared, cell = ("client_id", "seq", "opening_wallet", "tier"), F.col("column_name")
+    entries = [
+        credits.select(*shared, "cashback", *constants(is_update=False)),
+        updates.select(*shared, "column_name", "new_wallet", "new_tier", *constants(is_update=True)),
+    ]
+    is_unknown = F.isnull("cashback") & ~F.col("is_update")
+    running = (
+        OrderedGroups.of(union_all(entries), "client_id", ["seq", "is_update"])
+        .so_far(tier_update=(F.max, F.when(cell == "tier", F.struct("seq", "new_tier"))))
+        .since_restart(cell == "wallet", ["new_wallet"], earned=amount("cashback"), n_unknown=is_unknown.cast("int"))
+    )
+    base = F.when(F.isnull("restart"), F.col("opening_wallet")).otherwise(F.col("restart.new_wallet"))
+    wallet = capped(F.when(F.col("n_unknown") == 0, base + F.col("earned")), cap)
+    tier = F.when(F.isnull("tier_update"), F.col("tier")).otherwise(F.col("tier_update.new_tier"))
+    return running.rows.select("client_id", "seq", "is_update", wallet.alias("wallet"), tier.alias("tier"))
+
+
 def stored_ledger(db: Database, cap: Decimal = WALLET_CAP) -> DataFrame:
     """The ledger of all stored bookings, credited in id order on top of the stored wallets."""
     credits = booking_cashback(db, db["bookings"]).select("client_id", "booking_id", "cashback", "opening_wallet")

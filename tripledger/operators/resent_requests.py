@@ -39,7 +39,7 @@ def _mark_echoes(timed: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("trip_id", "block").orderBy("turn", "kind")
     in_run = Window.partitionBy("trip_id", "block", "run").orderBy("turn")
     whole_run = in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    request, place = F.struct("booking_id", "kind"), F.row_number().over(in_run)
+    request, place = F.struct("booking_id", "kind", "provider_id", "sells"), F.row_number().over(in_run)
     second, third = (F.nth_value("turn", n).over(in_run) for n in (2, 3))
     n_walked = 4 - F.count("*").over(whole_run) % 2
     return (

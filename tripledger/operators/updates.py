@@ -9,7 +9,7 @@ from tripledger.database import Database
 from tripledger.frames import constants
 from tripledger.functions.conversion import converted, feed_violations
 from tripledger.functions.logic import true_names
-from tripledger.operators.admission import Screening, is_accepted, outcome_of
+from tripledger.operators.admission import Screening, is_accepted, outcome_of, screen_strays
 from tripledger.operators.lookups import found, look_up, tables_for
 from tripledger.operators.validation import rows_for, validate
 from tripledger.scaling.keyed import narrowed_to
@@ -93,6 +93,11 @@ def winning_providers(versions: DataFrame, screening: Screening) -> DataFrame:
     )
 
 
+def screen_stray_updates(update_rows: DataFrame) -> Screening:
+    """Refuse the updates that name no known column, copies once."""
+    return screen_strays(UPDATE_FEED, update_rows.distinct(), F.col("column_name").isin(*CLIENT_CELLS, BOOKING_CELL))
+
+
 def screen_client_upserts(db: Database, master_rows: DataFrame) -> Screening:
     """Screen whole client rows that may replace stored ones, so a taken key is no objection."""
     outcome = outcome_of(

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripledger.database import Changes, Database
 from tripledger.operators import updates
-from tripledger.operators.admission import Screening, screen_strays
+from tripledger.operators.admission import Screening
 from tripledger.plans.loads import Load
-from tripledger.schema import BOOKINGS, CLIENTS, UPDATE_FEED, quarantine_of
+from tripledger.schema import BOOKINGS, CLIENTS, quarantine_of
 from tripledger.session import in_parallel
 from tripledger.sources.scratch import materialize
 
@@ -23,18 +22,17 @@ def apply_updates(db: Database, update_rows: DataFrame) -> Load:
     """Apply a whole delivery of the update feed. Rows that name no known column are quarantined."""
     jobs = (update_clients, update_booking_providers)
     clients, bookings = in_parallel(db.spark, lambda job: job(db, update_rows), jobs)
-    is_known = F.col("column_name").isin(*updates.CLIENT_CELLS, updates.BOOKING_CELL)
-    strays = screen_strays(UPDATE_FEED, update_rows.distinct(), is_known)
-    return clients.then(bookings).then(Load(_quarantine_once(db, strays), {None: strays}))
+    strays = updates.screen_stray_updates(update_rows)
+    return clients.then(bookings).then(Load(quarantine_once(db, strays), {None: strays}))
 
 
 def update_clients(db: Database, update_rows: DataFrame) -> Load:
     """Apply wallet and tier updates. One that is older than what a cell has seen is ignored."""
     screening = updates.screen_client_updates(db, update_rows)
-    versions = db.or_empty(CLIENT_VERSIONS, "client_id bigint, wallet_seq bigint, tier_seq bigint")
+    versions = client_versions(db)
     merged = materialize(updates.merge_client_updates(db["travellers"], versions, screening))
     changes = (
-        _quarantine_once(db, screening)
+        quarantine_once(db, screening)
         .update(CLIENTS.name, merged.select("client_id", *updates.CLIENT_CELLS))
         .upsert(CLIENT_VERSIONS, merged.select(*versions.columns), ["client_id"])
     )
@@ -44,24 +42,44 @@ def update_clients(db: Database, update_rows: DataFrame) -> Load:
 def update_booking_providers(db: Database, update_rows: DataFrame) -> Load:
     """Set the provider of the bookings that the rows name. An update older than what a booking has seen is ignored."""
     screening = updates.screen_provider_updates(db, update_rows)
-    versions = db.or_empty(BOOKING_VERSIONS, "booking_id bigint, winning_seq bigint")
+    versions = booking_versions(db)
     winners = materialize(updates.winning_providers(versions, screening))
     changes = (
-        _quarantine_once(db, screening)
+        quarantine_once(db, screening)
         .update(BOOKINGS.name, winners.select("booking_id", "provider_id"))
         .upsert(BOOKING_VERSIONS, winners.select(*versions.columns), ["booking_id"])
     )
     return Load(changes, {BOOKINGS: screening})
 
 
+def provider_changes(before: Database, after: Database) -> DataFrame:
+    """Every booking's ``old_provider_id`` and ``provider_id``, and the ``winning_seq`` of any update of it."""
+    return (
+        before["bookings"]
+        .selectExpr("booking_id", "provider_id AS old_provider_id")
+        .join(after["bookings"].select("booking_id", "provider_id"), "booking_id")
+        .join(booking_versions(after), "booking_id", "left")
+    )
+
+
 def upsert_clients(db: Database, master_rows: DataFrame) -> Load:
     """Merge a delivery of whole client rows: known keys are replaced, new ones inserted."""
     screening = updates.screen_client_upserts(db, master_rows)
-    changes = _quarantine_once(db, screening).upsert(CLIENTS.name, updates.latest_clients(screening), ["client_id"])
+    changes = quarantine_once(db, screening).upsert(CLIENTS.name, updates.latest_clients(screening), ["client_id"])
     return Load(changes, {CLIENTS: screening})
 
 
-def _quarantine_once(db: Database, screening: Screening) -> Changes:
+def client_versions(db: Database) -> DataFrame:
+    """Per updated client, ``wallet_seq`` and ``tier_seq``."""
+    return db.or_empty(CLIENT_VERSIONS, "client_id bigint, wallet_seq bigint, tier_seq bigint")
+
+
+def booking_versions(db: Database) -> DataFrame:
+    """Per updated booking, ``winning_seq``."""
+    return db.or_empty(BOOKING_VERSIONS, "booking_id bigint, winning_seq bigint")
+
+
+def quarantine_once(db: Database, screening: Screening) -> Changes:
     """Quarantine the rejected rows, unless an earlier run already has."""
     name, rejected = quarantine_of(screening.feed), screening.rejected()
     return Changes().append(name, rejected.join(db[name], "seq", "left_anti") if name in db else rejected)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Change, Changes, Database
-from tripledger.frames import union_all
 from tripledger.functions.logic import choose
 from tripledger.operators.admission import (
     Screening,
@@ -45,9 +44,11 @@ from tripledger.schema import (
     quarantine_of,
 )
 from tripledger.session import in_parallel
+from tripledger.sources.deliveries import Delivery
 from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 
+QUARANTINED_RECORDS = "quarantine_records"
 # Tables of one wave do not depend on each other and are screened side by side.
 _MASTER_WAVES = ((PLANS, PROVIDERS), (CLIENTS,), (TRIPS,))
 # Later parents or updates can lift these objections.
@@ -66,29 +67,48 @@ class Load(Changes):
         return Load(self + later, self.screenings | later.screenings)
 
 
+FeedJob = Callable[[Database, Mapping[str, DataFrame]], Load]
+
+
+def admit(screening: Screening, tables: Sequence[Table], side_effects: Iterable[Change] = ()) -> Load:
+    """Append screened rows to their ``tables`` or to the quarantine."""
+    changes = Changes().append(quarantine_of(screening.feed), screening.rejected())
+    for table in tables:
+        changes = changes.append(table.name, screening.accepted(table))
+    return Load(changes + side_effects, dict.fromkeys(tables or [None], screening))
+
+
 def append_rows(db: Database, table: Table, feed_rows: DataFrame) -> Load:
     """Load the rows that a feed holds for one table, with that table's side effects."""
     if table is BOOKINGS:
         return ingest_bookings(db, feed_rows)
     if table in DETAIL_TABLES:
         return ingest_details(db, rows_for(feed_rows, table), tables=[table])
-    return _admit(screen_master(db, feed_rows, table, small=is_small(rows_for(feed_rows, table))), [table])
+    return admit(screen_master(db, feed_rows, table, small=is_small(rows_for(feed_rows, table))), [table])
 
 
 def ingest_bookings(db: Database, feed_rows: DataFrame) -> Load:
     """Append the acceptable bookings and credit their cashback at each owner's present tier."""
-    screening = screen_bookings(db, feed_rows)
+    return admit_bookings(screen_bookings(db, feed_rows))
+
+
+def admit_bookings(screening: Screening) -> Load:
+    """The changes that screened bookings amount to, credits included."""
     wallets = closing_wallets(screening.rows.where(is_accepted()))
-    return _admit(screening, [BOOKINGS], side_effects=Changes().update(CLIENTS.name, wallets))
+    return admit(screening, [BOOKINGS], side_effects=Changes().update(CLIENTS.name, wallets))
 
 
 def ingest_details(
     db: Database, feed_rows: DataFrame, *, turn: Column | None = None, tables: Sequence[Table] = DETAIL_TABLES
 ) -> Load:
     """Append the acceptable activity, hotel and transport rows and consolidate their trips."""
-    screening = screen_details(db, feed_rows, turn)
+    return admit_details(screen_details(db, feed_rows, turn), tables)
+
+
+def admit_details(screening: Screening, tables: Sequence[Table] = DETAIL_TABLES) -> Load:
+    """The changes that screened detail rows amount to, moves included."""
     providers = final_providers(screening.rows).select("booking_id", "provider_id")
-    return _admit(screening, tables, side_effects=Changes().update(BOOKINGS.name, providers))
+    return admit(screening, tables, side_effects=Changes().update(BOOKINGS.name, providers))
 
 
 def load_feeds(db: Database, feeds: Mapping[str, DataFrame]) -> Load:
@@ -106,6 +126,16 @@ def replay_log(db: Database, feeds: Mapping[str, DataFrame]) -> Load:
     return _deliver(db, feeds, stamps=[F.col("seq").alias(SINCE)], detail_turn=F.col("seq"))
 
 
+def load_delivery(db: Database, delivery: Delivery, job: FeedJob = load_feeds) -> Load:
+    """Give the sound records of some files to ``job``, and quarantine the broken ones in the same commit."""
+    return job(db, delivery.feeds).then(Load(Changes().append(QUARANTINED_RECORDS, delivery.broken())))
+
+
+def as_replayed(db: Database, step: Load) -> Database:
+    """The tables as the later feeds of a log must see them: with the stamped rows of an earlier one."""
+    return _with_new_rows(db, step, [F.col("seq").alias(SINCE)])
+
+
 def load_booking_batches(warehouse: Warehouse, batches: Mapping[str, DataFrame]) -> dict[str, Load | None]:
     """Commit labelled batches of bookings in their order, and return the load of each.
 
@@ -145,15 +175,8 @@ def _retry(db: Database, feed: Feed, ingest: Callable[[Database, DataFrame], Loa
     return Load(Changes().replace(name, db[name].where(~retryable))).then(retry)
 
 
-def _admit(screening: Screening, tables: Sequence[Table], side_effects: Iterable[Change] = ()) -> Load:
-    changes = Changes().append(quarantine_of(screening.feed), screening.rejected())
-    for table in tables:
-        changes = changes.append(table.name, screening.accepted(table))
-    return Load(changes + side_effects, dict.fromkeys(tables or [None], screening))
-
-
 def _append_master(db: Database, feed_rows: DataFrame, large_tags: set[str], table: Table) -> Load:
-    return _admit(screen_master(db, feed_rows, table, small=table.tag not in large_tags), [table])
+    return admit(screen_master(db, feed_rows, table, small=table.tag not in large_tags), [table])
 
 
 def _deliver(db: Database, feeds: Mapping[str, DataFrame], stamps: list[Column], detail_turn: Column) -> Load:
@@ -161,7 +184,7 @@ def _deliver(db: Database, feeds: Mapping[str, DataFrame], stamps: list[Column],
     if MASTER_FEED.name in feeds:
         rows = feeds[MASTER_FEED.name]
         has_target = F.col(MASTER_FEED.selector).isin(*(table.tag for table in MASTER_TABLES))
-        whole = _admit(screen_strays(MASTER_FEED, rows, has_target), tables=[])
+        whole = admit(screen_strays(MASTER_FEED, rows, has_target), tables=[])
         large = large_groups(rows.where(has_target), MASTER_FEED.selector)
         for wave in _MASTER_WAVES:
             for step in in_parallel(db.spark, partial(_append_master, db, rows, large), wave):
@@ -176,5 +199,6 @@ def _deliver(db: Database, feeds: Mapping[str, DataFrame], stamps: list[Column],
 
 def _with_new_rows(db: Database, step: Load, stamps: list[Column]) -> Database:
     """The tables as later steps must see them. Those read no wallets, so credits need not be applied."""
-    new_rows = {table.name: screening.accepted(table, *stamps) for table, screening in step.screenings.items()}
-    return db.with_tables({name: union_all([db[name], rows]) for name, rows in new_rows.items()})
+    for table in filter(None, step.screenings):
+        db = db.with_rows(table.name, step.screenings[table].accepted(table, *stamps))
+    return db

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripledger.database import Database
 from tripledger.operators.admission import Screening, is_accepted
 from tripledger.operators.validation import value_of
-from tripledger.plans import accounts, amendments, build, closing, loads, revenue
+from tripledger.plans import accounts, amendments, build, changelog, closing, loads, reconciliation, revenue
 from tripledger.queries.workspace import cut_by_arrival, empty_warehouse, open_data, private_warehouse
 from tripledger.scaling.joins import join_lookup
 from tripledger.schema import (
@@ -27,6 +27,7 @@ from tripledger.schema import (
     feed_of,
     quarantine_of,
 )
+from tripledger.session import in_parallel
 from tripledger.sources.warehouse import Warehouse
 
 MONTHLY_CUTS = (date(2023, 11, 1), date(2023, 12, 1))
@@ -55,7 +56,7 @@ def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = private_warehouse(spark, data_dir)
     before = warehouse.snapshot()
     load = warehouse.run(partial(loads.load_feeds, feeds=open_data(spark, data_dir)), f"load {data_dir}")
-    return accounts.load_summary(before, warehouse.snapshot(), load)
+    return accounts.load_summary(before, warehouse, load)
 
 
 def replay_insert_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,36 @@ def replay_insert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.row_effects(private_warehouse(spark, data_dir).run(job, f"replay {data_dir}")).drop("outcome")
 
 
+def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the inserts and updates of all four feeds in arrival order, and show what each row did.
+
+    A corrected wallet, tier or provider governs the rows after it. An accepted booking or client update shows
+    the client's wallet and tier just after it, an accepted detail row or provider update the booking's provider.
+    """
+    job = partial(changelog.replay_changes, feeds=open_data(spark, data_dir))
+    return private_warehouse(spark, data_dir).run(job, f"changes {data_dir}").effects().drop("outcome")
+
+
+def reconcile_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply one delivery in bulk and in arrival order, and list the rows on which the two results disagree.
+
+    On the left, all updates come before the inserts, as in ``close_period``. On the right they are interleaved,
+    as in ``replay_change_log``. The list shows what choosing the cheaper bulk load changes.
+    """
+    feeds = open_data(spark, data_dir)
+    update = partial(amendments.apply_updates, update_rows=feeds["update_feed"])
+    load, replay = (partial(job, feeds=feeds) for job in (loads.load_feeds, changelog.replay_changes))
+
+    def after(jobs: Sequence[Callable]) -> Database:
+        warehouse = private_warehouse(spark, data_dir)
+        for job in jobs:
+            warehouse.run(job)
+        return warehouse.snapshot()
+
+    left, right = in_parallel(spark, after, [(update, load), (replay,)])
+    return reconciliation.reconcile(left, right, empty_warehouse(spark))
+
+
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the master feed's plans, clients, providers and trips together, and show each row's outcome.
 

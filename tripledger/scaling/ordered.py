@@ -14,9 +14,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripledger.frames import local_frame
+from tripledger.frames import local_frame, union_all
 from tripledger.functions.logic import add_known, any_of
 from tripledger.scaling.salting import Total
+from tripledger.scaling.sizes import for_reuse
 from tripledger.scaling.skew import has_hot_keys
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
@@ -78,6 +79,17 @@ class OrderedGroups:
         """Add totals over the rows after each row in its group."""
         return self._scan(totals, F.desc, last_row=-1)
 
+    def since_restart(self, restarts: Column, carried: Sequence[str], **terms: Column) -> OrderedGroups:
+        """A segmented scan: add running sums of non-null ``terms`` that begin again after each row that ``restarts``.
+
+        ``restart`` gets the columns ``carried`` of the latest such row, and is null before the first. A
+        segment's sum is the plain running sum less what that was at its restart, so it may span any blocks.
+        """
+        plain = self.so_far(**{name: (F.sum, term) for name, term in terms.items()})
+        marked = plain.so_far(restart=(F.max, F.when(restarts, F.struct(*self.order, *carried, *terms))))
+        sums = {name: F.col(name) - F.zeroifnull(f"restart.{name}") for name in terms}
+        return replace(marked, frame=marked.frame.withColumns(sums))
+
     def _scan(self, totals: Mapping[str, Total], direction: Callable[[str], Column], last_row: int) -> OrderedGroups:
         def running(partition: Sequence[str], order: Sequence[str], end: int) -> WindowSpec:
             ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
@@ -103,6 +115,19 @@ class OrderedGroups:
         return replace(self, frame=joined.withColumns(combined).select(*rows.columns, *totals))
 
 
+def as_updated(rows: DataFrame, updates: DataFrame, key: str, column: str) -> DataFrame:
+    """An as-of join: give ``column`` the value, null included, of the key's last update with a lower ``seq``.
+
+    Rows and updates are merged into one sequence per key, along which the latest update is carried forward.
+    """
+    rows, marks = for_reuse(rows), updates.select(key, "seq", column, F.lit(True).alias("is_update"))
+    merged = OrderedGroups.of(union_all([rows.where(F.isnotnull(key)), marks]), key, ["seq", "is_update"])
+    carried = merged.so_far(latest=(F.max, F.when(F.col("is_update"), F.struct("seq", column)))).rows
+    value = F.when(F.isnull("latest"), F.col(column)).otherwise(F.col("latest")[column])
+    updated = carried.where(F.isnull("is_update")).withColumn(column, value).select(*rows.columns)
+    return updated.unionByName(rows.where(F.isnull(key)))
+
+
 def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number the rows from 1 without gaps, in an order that has no ties. No task sees all rows.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tripledger.database import Database
 from tripledger.schema import FEEDS, TABLES, Feed, Table
@@ -38,7 +38,12 @@ FORMATS = tuple(_READ_OPTIONS)
 
 def load_table(spark: SparkSession, table: Table | Feed, path: str, file_format: str = "parquet") -> DataFrame:
     """Scan a table or feed. A record that does not fit the schema fails the read."""
-    return spark.read.schema(table.ddl).options(**_READ_OPTIONS[file_format]).format(file_format).load(path)
+    return reader(spark, file_format).schema(table.ddl).load(path)
+
+
+def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+    """A reader for files as ``save_table`` writes them."""
+    return spark.read.options(**_READ_OPTIONS[file_format]).format(file_format)
 
 
 def save_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
