@@ -1,4 +1,4 @@
-"""The only code that runs in Python workers: two small steps that SQL cannot express.
+"""The only code that runs in Python workers: three small steps that SQL cannot express.
 
 Spark partitions, bounds and sorts their input and hands it over as Arrow batches. They import
 nothing from the rest of the package and travel inside the task, so executors need not install it.

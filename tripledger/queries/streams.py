@@ -21,13 +21,14 @@ from tripledger.functions.money import amount
 from tripledger.operators.details import detail_rows
 from tripledger.operators.reports import client_portfolios, client_status
 from tripledger.operators.spend import client_spend
-from tripledger.plans.amendments import CLIENT_VERSIONS
+from tripledger.plans.amendments import CLIENT_VERSIONS, provider_changes
 from tripledger.queries.workspace import AS_OF, empty_warehouse, open_data, private_warehouse
+from tripledger.scaling.ranges import consecutive_parts
 from tripledger.schema import BOOKING_FEED, DETAIL_FEED, UPDATE_FEED, Feed, quarantine_of
 from tripledger.sources.scratch import new_folder
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming import awaiting, crossings, loads, revenue
-from tripledger.streaming.inbox import Inbox, consecutive_parts, shuffled_parts
+from tripledger.streaming.inbox import Inbox, shuffled_parts
 
 N_BATCHES = 3
 
@@ -97,6 +98,20 @@ def stream_client_updates(spark: SparkSession, data_dir: str, n_batches: int = N
     return client_status(db).join(db[CLIENT_VERSIONS], "client_id", "left")
 
 
+def stream_provider_updates(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Stream the update feed in out of order, and show each booking's provider before and after.
+
+    ``winning_seq`` names the update that decided a booking, and ``n_refused`` counts those that named an
+    unknown provider. The bookings end as ``update_booking_providers`` would leave them.
+    """
+    source = open_data(spark, data_dir)
+    backlog = Backlog(UPDATE_FEED, source["update_feed"], shuffled_parts("seq", n_batches))
+    db = _catch_up(private_warehouse(spark, data_dir), loads.stream_provider_updates, n_batches, backlog)
+    refused = db[quarantine_of(UPDATE_FEED)].where("reason = 'unknown_provider'")
+    counts = refused.groupBy("booking_id").agg(F.count("*").alias("n_refused"))
+    return provider_changes(source, db).join(counts, "booking_id", "left").fillna(0, ["n_refused"])
+
+
 def stream_tier_crossings(
     spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES, as_of: date = AS_OF
 ) -> DataFrame:

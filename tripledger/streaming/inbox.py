@@ -32,11 +32,15 @@ class Inbox:
         """All deliveries, past and future, under the declared schema."""
         return self._spark.readStream.schema(self._ddl).options(**_STREAM_OPTIONS).parquet(self._folder.path)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Let ``rows`` arrive as one delivery."""
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._folder.locate(f"_{name}"))
-        self._folder.rename(f"_{name}", name)
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
+        """Let ``rows`` arrive as one delivery, under a ``name`` that is still free or a random one."""
+        draft = uuid.uuid4().hex
+        rows.write.parquet(self._folder.locate(f"_{draft}"))
+        self._folder.rename(f"_{draft}", name or draft)
+
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that have arrived, in ascending order."""
+        return [name for name in self._folder.names("") if not name.startswith("_")]
 
     def deliver_in_parts(self, rows: DataFrame, part: Column, n_parts: int) -> Iterator[int]:
         """Split a backlog by ``part``, from 0 up, and let one part arrive per step of the iterator."""
@@ -50,14 +54,6 @@ class Inbox:
             yield number
 
 
-def consecutive_parts(rows: DataFrame, order: str, n_parts: int) -> Column:
-    """A part number that cuts ``rows`` into about equal, consecutive ranges of the column ``order``."""
-    shares = [number / n_parts for number in range(1, n_parts)]
-    cuts = shares and rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0]
-    is_past = (F.col(order) > F.lit(cut).cast(rows.schema[order].dataType) for cut in cuts or ())
-    return sum((condition.cast("int") for condition in is_past), F.lit(0))
-
-
 def shuffled_parts(order: str, n_parts: int) -> Column:
     """A part number that has nothing to do with the order of the column, but is repeatable."""
     return F.pmod(F.xxhash64(order), n_parts)

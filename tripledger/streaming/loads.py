@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
 from tripledger.frames import constants, union_all
-from tripledger.plans.amendments import update_clients
-from tripledger.plans.loads import ingest_bookings, ingest_details, replay_log
+from tripledger.plans.amendments import update_booking_providers, update_clients
+from tripledger.plans.loads import ingest_bookings, replay_log
 from tripledger.schema import INSERT_FEEDS, Feed
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.runner import start_job
+from tripledger.streaming.trip_state import TripState
 
 # The three insert feeds as one. ``feed`` says which of them a row belongs to.
 INSERT_LOG = Feed("insert_log", ("feed", *dict.fromkeys(column for feed in INSERT_FEEDS for column in feed.payload)))
@@ -32,8 +33,11 @@ def stream_bookings(warehouse: Warehouse, stream: DataFrame, interval: str | Non
 
 
 def stream_details(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append detail rows and consolidate providers as the rows arrive in ``seq`` order."""
-    return start_job(warehouse, "details", stream, ingest_details, interval)
+    """Append detail rows and consolidate providers as the rows arrive in ``seq`` order.
+
+    The rows are judged from Spark's state store, not from the stored bookings; ``trip_state`` says how.
+    """
+    return TripState(warehouse, "details").start(stream, interval)
 
 
 def stream_insert_log(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -46,6 +50,11 @@ def stream_client_updates(warehouse: Warehouse, stream: DataFrame, interval: str
     return start_job(warehouse, "client_updates", stream, update_clients, interval)
 
 
+def stream_provider_updates(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep the bookings' providers current from updates that arrive in any order, possibly repeatedly."""
+    return start_job(warehouse, "provider_updates", stream, update_booking_providers, interval)
+
+
 def _replay_batch(db: Database, log: DataFrame) -> Changes:
     feeds = {feed.name: log.where(F.col("feed") == feed.name).select(*feed.columns) for feed in INSERT_FEEDS}
     return replay_log(db, feeds)

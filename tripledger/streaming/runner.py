@@ -19,6 +19,11 @@ from tripledger.sources.warehouse import Warehouse
 BatchJob = Callable[[Database, DataFrame], Changes]
 
 
+def label_of(name: str) -> str:
+    """The label of a streaming job's commits."""
+    return f"stream {name}"
+
+
 def start_job(
     warehouse: Warehouse, name: str, stream: DataFrame, job: BatchJob, interval: str | None = None
 ) -> StreamingQuery:
@@ -34,7 +39,7 @@ def start_job(
             # Jobs read their batch many times, while the stream's source and state must be run
             # exactly once per batch, even for one that is then skipped.
             rows = materialize(arrived, warehouse.spark)
-            warehouse.run(lambda db: job(db, rows), f"stream {name}", batch)
+            warehouse.run(lambda db: job(db, rows), label_of(name), batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
