@@ -3,30 +3,43 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby
 from operator import itemgetter
 
 from tests.row_model import Agency, convert
-from tripledger.schema import TABLES, Field, Table
+from tripledger.schema import TABLES, TIERS, Field, Table
 
 NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 TOKEN = re.compile(rf"--[^\n]*|/\*.*?(?:\*/|\Z)|'(?:[^']|'')*+(?:'|\Z)|{NUMBER}(?!\w)|\w+|.", re.DOTALL | re.ASCII)
 SKIPPED = re.compile(r"(?<![^\n])[ \t]*(prompt|set|column)(?=[ \t\r\n]|\Z)[^\n]*", re.IGNORECASE | re.ASCII)
+OPENER = re.compile(r"begin|declare|create (or replace )?(procedure|function|trigger)", re.IGNORECASE | re.ASCII)
+SLASH_LINE = re.compile(r"\n[ \t\r]*/[ \t\r]*(?=\n|\Z)")
 
 
-def statements_of(text: str) -> Iterator[tuple[int, list[str]]]:
-    """Each statement's line, counted from 0, and its tokens."""
+def is_blank(token: str) -> bool:
+    return token in " \t\r\n" or token[:2] in ("--", "/*")
+
+
+def statements_of(text: str, blocks: bool = False) -> Iterator[tuple[int, list[str] | str]]:
+    """Each statement's line, counted from 0, and its tokens. A block has 'refresh' or 'skipped' in their place."""
     at, line, first_line, tokens = 0, 0, 0, []
     while at < len(text):
         skipped = None if tokens else SKIPPED.match(text, at)
         token = (skipped or TOKEN.match(text, at))[0]
-        if not (skipped or token in " \t\r\n" or token[:2] in ("--", "/*") or (token == ";" and not tokens)):
+        if not (skipped or is_blank(token) or (token == ";" and not tokens)):
             first_line = first_line if tokens else line
             tokens.append(token)
         at, line = at + len(token), line + token.count("\n")
-        if tokens and (token == ";" or at == len(text)):
+        if blocks and len(tokens) < 5 and OPENER.fullmatch(" ".join(tokens)):
+            slash = SLASH_LINE.search(text, at)
+            body_end, end = slash.span() if slash else (len(text), len(text))
+            words = [own.lower() for own in tokens + TOKEN.findall(text[at:body_end]) if not is_blank(own)]
+            yield first_line, "refresh" if slash and words == ["begin", "refresh_tiers", ";", "end", ";"] else "skipped"
+            at, line, tokens = end, line + text.count("\n", at, end), []
+        elif tokens and (token == ";" or at == len(text)):
             yield first_line, tokens
             tokens = []
 
@@ -72,12 +85,32 @@ def effects(agency: Agency, table: Table | None, values: list[str | None]) -> tu
     return "accepted", str(row[table.columns[0]]), n_chars, wallet, provider_id
 
 
-def run_scripts(lines: list[dict]) -> tuple[Agency, list[tuple]]:
-    """The agency that the scripts make from nothing, and a row for each statement."""
-    agency, rows = Agency({}), []
+def refresh(agency: Agency) -> tuple[str, int | None]:
+    """Reset the tiers by the spend since 2023, unless one has no plan: the outcome, and how many changed."""
+    spend, clients = Counter(), agency.tables["travellers"]
+    owners = {row["trip_id"]: row["client_id"] for row in agency.tables["trips"]}
+    for row in agency.tables["bookings"]:
+        spend[owners.get(row["trip_id"])] += (row["price"] or 0) * (row["booked_at"].year >= 2023)
+    earned = [TIERS[(spend[row["client_id"]] > 5000) + (spend[row["client_id"]] > 10_000)] for row in clients]
+    if not all(agency.find("subscription_plans", tier) for tier in set(earned)):
+        return "failed", None
+    n_changed = sum(row["tier"] != tier for row, tier in zip(clients, earned, strict=True))
+    for row, tier in zip(clients, earned, strict=True):
+        row["tier"] = tier
+    return "refreshed", n_changed
+
+
+def run_scripts(lines: list[dict], blocks: bool = False, tables: dict | None = None) -> tuple[Agency, list[tuple]]:
+    """The agency that the scripts make from ``tables`` or from nothing, and a row for each statement."""
+    agency, rows = Agency(tables or {}), []
     for script_id, own in groupby(sorted(lines, key=itemgetter("script_id", "line_id")), itemgetter("script_id")):
         line_ids, texts = zip(*((line["line_id"], line["line"]) for line in own), strict=True)
-        for position, (line, tokens) in enumerate(statements_of("\n".join(texts)), start=1):
-            table, values = as_insert(tokens)
-            rows.append((script_id, position, line_ids[line], table and table.name, *effects(agency, table, values)))
+        for position, (line, tokens) in enumerate(statements_of("\n".join(texts), blocks), start=1):
+            place = script_id, position, line_ids[line]
+            if isinstance(tokens, str):
+                outcome, n_changed = refresh(agency) if tokens == "refresh" else ("skipped", None)
+                rows.append((*place, None, outcome, None, None, None, None, n_changed))
+            else:
+                table, values = as_insert(tokens)
+                rows.append((*place, table and table.name, *effects(agency, table, values), None))
     return agency, rows

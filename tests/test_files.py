@@ -12,7 +12,7 @@ from tripledger import Warehouse, open_folder
 from tripledger.plans.imports import QUARANTINED_STATEMENTS, import_table, run_script
 from tripledger.schema import ACTIVITIES, BOOKINGS, CLIENTS, TRANSPORTS, TRIPS
 from tripledger.sources.files import FORMATS, load_table, save_table
-from tripledger.sources.scripts import insert_statements, read_script
+from tripledger.sources.scripts import FRENCH_REFRESH_ROUTINE, insert_statements, read_script
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -89,7 +89,9 @@ def test_broken_statements_are_quarantined_and_spare_their_neighbours(spark, tmp
 def test_running_scripts_applies_every_rule_in_file_and_line_order(spark, tmp_path):
     (tmp_path / "scripts").mkdir()
     (tmp_path / "scripts" / "1.sql").write_text(
-        "INSERT INTO subscription_plans VALUES ('PLUS', 12.5, 4);\n"
+        "CREATE OR REPLACE TRIGGER note AFTER INSERT ON trips\nBEGIN\n  INSERT INTO trips VALUES (1, NULL);\nEND;\n/\n"
+        "INSERT INTO subscription_plans VALUES ('PLUS', 12.5, 4);\n/\n"
+        "INSERT INTO subscription_plans VALUES ('BASIC', 2, 1);\n"
         "INSERT INTO Guests VALUES (1, 'D''Or', 'Aël', 'a@mail.example', NULL, '', 1.00, 'PLUS', '2021-03-04');\n"
         "INSERT INTO providers VALUES (1, 'Rail', 'T');\n"
         "INSERT INTO PRESTATAIRE VALUES (2, 'Bed and bus', 'HT');\n"
@@ -100,11 +102,12 @@ def test_running_scripts_applies_every_rule_in_file_and_line_order(spark, tmp_pa
         "INSERT INTO bookings VALUES (1, '2021-03-05 08:00:00', 200, 1, 0, 1, 1);\n"
         "INSERT INTO bookings VALUES (2, '2021-03-05', 50, 2, 0, 1, 2);\n"
         "INSERT INTO transport_bookings VALUES (1, '2021-04-01', '2021-04-08', 'Quai', 'Gare');\n"
+        f"BEGIN\n\t{FRENCH_REFRESH_ROUTINE};\nEND;\n/\n"
     )
     warehouse = Warehouse(spark, tmp_path / "warehouse").create_tables()
     script = read_script(spark, str(tmp_path / "scripts"), {"GUESTS": "travellers"})
     warehouse.run(partial(run_script, script=script, received_at=RECEIVED))
     db = warehouse.snapshot()
-    assert tuples(db["travellers"], "last_name", "city", "wallet") == [("D'Or", None, 11)]
+    assert tuples(db["travellers"], "last_name", "city", "wallet", "tier") == [("D'Or", None, 11, "BASIC")]
     assert tuples(db["bookings"], "booking_id", "provider_id") == [(1, 2), (2, 2)]
     assert tuples(db["quarantine_booking_feed"], "booking_id", "reason") == [(9, "no_owner")]

@@ -1,5 +1,8 @@
 """Reading and running scripts, against a model that reads one character at a time. The broken scripts are made up."""
 
+from collections import Counter
+from datetime import date
+from itertools import groupby
 from random import Random
 
 import pyarrow as pa
@@ -8,15 +11,17 @@ import pytest
 
 from tests import script_model
 from tests.comparison import assert_same_rows, assert_same_tables, records, tuples
+from tests.samples import PLANS, booking, client, trip
 from tripledger import Warehouse
 from tripledger.frames import local_frame
 from tripledger.plans import imports
 from tripledger.queries.files import SCRIPT_LINES, run_insert_script
 from tripledger.schema import ACTIVITIES
-from tripledger.settings import MAX_GROUP_ROWS
+from tripledger.settings import MAX_GROUP_ROWS, TINY_TABLE_BYTES
 from tripledger.sources.scripts import parse_scripts
-from tripledger.sources.statements import read_lines
+from tripledger.sources.statements import Grammar, read_lines
 
+PLACE = ("script_id", "position", "line_id")
 TRIP = "INSERT INTO trips VALUES ({}, NULL);".format
 SCRAPS = (
     *("'", "''", "--", "/*", "*/", "/", "*", "-", ";", ";", " ", "\t", "\r", "\x0b", "\u2028", "\n", "\n", "\n", "x"),
@@ -37,7 +42,7 @@ def parsed(spark, lines: list[dict], **options):
 
 def test_the_generated_scripts_give_the_outcomes_of_the_model(spark, small_dir):
     _, expected = script_model.run_scripts(pq.read_table(f"{small_dir}/insert_scripts.parquet").to_pylist())
-    assert_same_rows(records(run_insert_script(spark, small_dir)), expected)
+    assert_same_rows(records(run_insert_script(spark, small_dir)), [row[:-1] for row in expected])
 
 
 def test_no_scripts_give_no_rows(spark, tmp_path):
@@ -88,11 +93,76 @@ def test_any_number_of_statements_inside_quoted_text_give_no_row(spark):
 def test_a_quote_left_open_is_quarantined_line_by_line(spark):
     lines = ["INSERT INTO providers VALUES (1, 'open, NULL);", *map(TRIP, range(2, 400))]
     script = parsed(spark, lines_of("\n".join([TRIP(1), *lines]), TRIP(400)), max_statement_bytes=1000)
-    expected = [(1, "1", None), (2, None, "too_long"), (3, "400", None)]
+    expected = [(1, "1", None), (2, None, "not_a_statement"), (3, "400", None)]
     assert tuples(script.statements, "seq", "values[0]", "flaw") == expected
     assert [text for _, text in tuples(script.unreadable(), "line_id", "text")] == lines
 
 
+def test_no_length_of_a_remark_or_value_changes_an_outcome_or_makes_a_huge_row(spark, configure, tmp_path):
+    configure({TINY_TABLE_BYTES: 2**30})
+    filler = "\n".join(["; -- " + "x" * 2**16] * (17 * 16))
+    scripts = (
+        f"INSERT INTO trips /* {filler} */ VALUES (1, NULL);",
+        f"INSERT INTO activity_bookings VALUES (1, '2023-01-02', '{filler}');",
+        TRIP("2" + "\n" * 500),
+        "INSERT INTO trips VALUES (3" + ",\nNULL" * 500 + ");",
+    )
+    script = parsed(spark, lines_of(*scripts))
+    effects = imports.statement_effects(script, imports.apply_scripts(Warehouse(spark, tmp_path), script, "long"))
+    assert [row[1:] for row in tuples(effects, "script_id", "table_name", "outcome")] == [
+        ("trips", "accepted"),
+        ("activity_bookings", "invalid"),
+        ("trips", "accepted"),
+        (None, "unreadable"),
+    ]
+    assert max(tuples(script.statements, "length(to_json(struct(*)))")) < (2**18,)
+
+
+def test_jumbled_blocks_are_found_as_the_model_finds_them(spark):
+    words = ("begin", "Declare", "create ", "CREATE\nor ", " replace\n", "function", "trigger_", "\n/\n", "\n /\r\n")
+    phrases = ("create/*\n*/or--\nREPLACE\n\nprocedure", "BEGIN refresh_tiers;", "end\n;", "\n/*\n'\n*/", "END;\n/\n")
+    random, call = Random(2), ";begin/*\n;\n*/Refresh_Tiers -- now\n;end;\n\n/\n"
+    scripts = ("".join(random.choices([*SCRAPS, *words * 2, *phrases, call], k=size)) for size in (9000, *range(120)))
+    lines = lines_of(*scripts)
+    _, expected = script_model.run_scripts(lines, blocks=True)
+    kind = "CASE WHEN is_refresh THEN 'refreshed' WHEN flaw = 'skipped' THEN flaw END"
+    found = tuples(parsed(spark, lines, grammar=Grammar(blocks=True)).statements, *PLACE, "table_name", kind)
+    assert found == [(*row[:4], row[4] if row[4] in ("refreshed", "skipped") else None) for row in expected]
+    assert min(Counter(row[-1] for row in found).values()) > 30
+
+
+def test_refreshes_between_inserts_equal_the_model_with_a_plan_missing(spark, write_folder, warehouse_of, configure):
+    configure({TINY_TABLE_BYTES: 2**22})
+    random, call = Random(3), "BEGIN refresh_tiers; END;\n/"
+    person = "INSERT INTO travellers VALUES ({0}, 'Roc', 'Zoé', 'z@mail.example', NULL, NULL, 1, {1}, '2020-01-01');"
+    journey = "INSERT INTO trips VALUES ({0}, {0});"
+    purchase = "INSERT INTO bookings VALUES ({}, '{}', {}, 1, 0, {}, NULL);"
+
+    def anything() -> str:
+        client_id, day = random.randrange(25), random.choice(("2022-12-31", "2023-01-01", "2031-01-01"))
+        newcomer = (person + journey).format(client_id, random.choice(("NULL", "NULL", "'BASIC'", "'PLUS'")))
+        booked = purchase.format(random.randrange(400), day, random.choice((100, 2500, 5000, 10001)), client_id)
+        return random.choices((call, newcomer, booked), (2, 1, 4))[0]
+
+    # While PLUS has no plan, refreshes fail whenever some client's spend lies in its range.
+    parts = [*(anything() for _ in range(150)), "INSERT INTO subscription_plans VALUES ('PLUS', 1, 5);"]
+    lines = lines_of("\n".join(parts), "\n".join(anything() for _ in range(150)), call[:-2])
+    stored = {
+        "subscription_plans": [PLANS[0], PLANS[2]],
+        "travellers": [client(1), client(2, None)],
+        "trips": [trip(1, 1), trip(2, 2)],
+        "bookings": [booking(-1, 1, price="10000.01"), booking(-2, 2, price="5000")],
+    }
+    agency, expected = script_model.run_scripts(lines, blocks=True, tables=stored)
+    script, warehouse = parsed(spark, lines, grammar=Grammar(blocks=True)), warehouse_of(write_folder(**stored))
+    run = imports.apply_scripts(warehouse, script, "scripts", date(2023, 6, 1))
+    assert_same_rows(records(imports.statement_effects(script, run)), expected)
+    assert_same_tables(warehouse.snapshot(), agency)
+    quarantined = tuples(warehouse.snapshot()[imports.QUARANTINED_STATEMENTS], "bigint(script)", *PLACE[1:])
+    assert quarantined == [row[:3] for row in expected if row[4] not in ("accepted", "refreshed")]
+    assert len(list(groupby(row[4] for row in expected if row[4] in ("refreshed", "failed")))) > 3
+
+
 @pytest.mark.parametrize("split_bytes", [50, 2**20])
 def test_lines_are_numbered_within_their_file_across_splits(spark, configure, tmp_path, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})

@@ -43,4 +43,4 @@ def run_insert_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     script = parse_scripts(spark.read.schema(SCRIPT_LINES).parquet(table_path(data_dir, "insert_scripts")))
     load = imports.apply_scripts(empty_warehouse(spark), script, f"scripts {data_dir}")
-    return imports.statement_effects(script, load)
+    return imports.statement_effects(script, load).drop("n_changed")
