@@ -39,16 +39,18 @@ def _add_loading_jobs(add_job: Callable[[Callable], ArgumentParser]) -> None:
     for command in (commands.build, commands.reset, commands.update, commands.upsert_clients, commands.merge_revenue):
         _add_data_folder(add_job(command))
 
-    load = add_job(commands.load)
-    _add_data_folder(load)
+    load, replay = add_job(commands.load), add_job(commands.replay)
+    for job in (load, replay):
+        _add_data_folder(job)
+        job.add_argument("--label", help="a load with this label runs only once (default: the data folder)")
     load.add_argument("--in-arrival-order", action="store_true", help="go by seq instead of loading parents first")
-    load.add_argument("--label", help="a load with this label runs only once (default: the data folder)")
     add_job(commands.retry)
 
     script = add_job(commands.run_script)
     script.add_argument("script", help="a script file, or a folder of them")
     _add_pairs(script, "--table-name", "NAME=TABLE", "another name that the scripts use for a table")
     script.add_argument("--label", help="a script with this label runs only once (default: its path)")
+    _add_as_of(script)
 
     stream = add_job(commands.stream)
     stream.add_argument("job", choices=commands.STREAMS)
@@ -71,13 +73,20 @@ def _add_periodic_jobs(add_job: Callable[[Callable], ArgumentParser]) -> None:
     _add_data_folder(add_job(commands.export))
     add_job(commands.archive).add_argument("--before", type=datetime.fromisoformat, required=True, metavar="DATE")
     add_job(commands.purge).add_argument("tables", nargs="+", choices=TABLES, metavar="TABLE")
-    add_job(commands.compact).add_argument("tables", nargs="+", metavar="TABLE")
+    compact = add_job(commands.compact)
+    compact.add_argument("tables", nargs="+", metavar="TABLE")
+    layout = compact.add_mutually_exclusive_group()
+    layout.add_argument("--buckets", type=int, metavar="N", help="hash the key into N buckets, for large loads")
+    layout.add_argument("--trip-bands", type=int, metavar="N", help="cluster bookings into N ranges of trips")
     add_job(commands.teardown)
 
 
 def _add_inspections(add_job: Callable[[Callable], ArgumentParser]) -> None:
     for command in (commands.audit, commands.history, commands.unused_folders):
         add_job(command)
+    reconcile = add_job(commands.reconcile)
+    reconcile.add_argument("other", help="the warehouse to compare it with")
+    reconcile.add_argument("output", help="the warehouse folder for the differences")
     sql = add_job(commands.sql)
     sql.add_argument("statement", help="a query in Spark SQL")
     sql.add_argument("--version", type=int, help="read an earlier state of the warehouse")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -10,13 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators.audits import audit_tables
 from tripledger.operators.tiers import without_plan
-from tripledger.plans import accounts, amendments, closing, imports, loads, loyalty, retention, revenue
+from tripledger.plans import (
+    accounts,
+    amendments,
+    changelog,
+    closing,
+    imports,
+    loads,
+    loyalty,
+    reconciliation,
+    retention,
+    revenue,
+)
 from tripledger.plans.build import build_database
 from tripledger.plans.publishing import publish_reports
 from tripledger.queries.catalog import QUERIES
-from tripledger.schema import BOOKING_FEED, DETAIL_FEED, INSERT_FEEDS, MASTER_FEED, UPDATE_FEED
+from tripledger.schema import BOOKING_FEED, DETAIL_FEED, FEEDS, INSERT_FEEDS, MASTER_FEED, UPDATE_FEED, Feed
+from tripledger.sources.deliveries import read_delivery
 from tripledger.sources.files import delivered_feeds, export_tables, open_folder, save_table
 from tripledger.sources.folders import Folder
+from tripledger.sources.layout import Layout
 from tripledger.sources.manifest import Manifest
 from tripledger.sources.scripts import read_script
 from tripledger.sources.warehouse import Warehouse
@@ -29,6 +43,7 @@ from tripledger.streaming.loads import (
     stream_client_updates,
     stream_details,
     stream_insert_log,
+    stream_provider_updates,
 )
 from tripledger.streaming.revenue import stream_daily_revenue
 
@@ -38,6 +53,7 @@ STREAMS = {
     "details": (stream_details, [DETAIL_FEED]),
     "insert-log": (stream_insert_log, [INSERT_LOG]),
     "client-updates": (stream_client_updates, [UPDATE_FEED]),
+    "provider-updates": (stream_provider_updates, [UPDATE_FEED]),
     "tier-crossings": (stream_tier_crossings, [BOOKING_FEED]),
     "daily-revenue": (stream_daily_revenue, [BOOKING_FEED]),
     "awaiting-details": (stream_bookings_awaiting_details, [BOOKING_FEED, DETAIL_FEED]),
@@ -61,12 +77,24 @@ def build(spark: SparkSession, warehouse: str, data: str, file_format: str) -> N
 def load(
     spark: SparkSession, warehouse: str, data: str, file_format: str, in_arrival_order: bool, label: str | None
 ) -> None:
-    """Load the insert feeds that a data folder holds, as one commit."""
-    feeds = delivered_feeds(spark, data, file_format)
-    if not any(feed.name in feeds for feed in INSERT_FEEDS):
-        sys.exit(f"{data} holds no insert feed in {file_format} format")
-    job = partial(loads.replay_log if in_arrival_order else loads.load_feeds, feeds=feeds)
-    _show_outcomes(_open(spark, warehouse).run(job, label or f"load {Folder(spark, data).path}"))
+    """Load the insert feeds that a data folder holds, as one commit. A broken CSV or JSON record is set aside."""
+    job = loads.replay_log if in_arrival_order else loads.load_feeds
+    _load_delivery(spark, warehouse, data, file_format, INSERT_FEEDS, job, label)
+
+
+def replay(spark: SparkSession, warehouse: str, data: str, file_format: str, label: str | None) -> None:
+    """Apply a data folder's inserts and updates in arrival order, so that a correction governs the rows after it."""
+    _load_delivery(spark, warehouse, data, file_format, FEEDS.values(), changelog.replay_changes, label)
+
+
+def reconcile(spark: SparkSession, warehouse: str, other: str, output: str) -> None:
+    """Compare the eight tables with those of another warehouse, write the differences, and fail if there are any."""
+    sides = (_open(spark, root).snapshot() for root in (warehouse, other))
+    summary = reconciliation.reconcile(*sides, Warehouse(spark, output))
+    if not summary.isEmpty():
+        _show_counts(summary, "table_name", "changed")
+        sys.exit(f"The warehouses differ; {output} lists the rows")
+    print("The warehouses hold the same rows")
 
 
 def retry(spark: SparkSession, warehouse: str) -> None:
@@ -78,11 +106,11 @@ def retry(spark: SparkSession, warehouse: str) -> None:
 
 
 def run_script(
-    spark: SparkSession, warehouse: str, script: str, table_name: list[tuple[str, str]], label: str | None
+    spark: SparkSession, warehouse: str, script: str, table_name: list[tuple[str, str]], label: str | None, as_of: date
 ) -> None:
-    """Apply scripts of INSERT statements in their order, with every rule and side effect."""
+    """Apply scripts of INSERT statements and tier refreshes in their order, with every rule and side effect."""
     target, statements = _open(spark, warehouse), read_script(spark, script, dict(table_name))
-    _show_outcomes(imports.apply_scripts(target, statements, label or f"script {Folder(spark, script).path}"))
+    _show_outcomes(imports.apply_scripts(target, statements, label or f"script {Folder(spark, script).path}", as_of))
 
 
 def update(spark: SparkSession, warehouse: str, data: str, file_format: str) -> None:
@@ -177,9 +205,12 @@ def purge(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
         print(f"{step.table_name}: {step.status} {detail}")
 
 
-def compact(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
-    """Write tables anew as one folder each, which makes them quicker to read."""
-    _open(spark, warehouse).compact(tables)
+def compact(
+    spark: SparkSession, warehouse: str, tables: list[str], buckets: int | None, trip_bands: int | None
+) -> None:
+    """Write tables anew as one folder each, which makes them quicker to read, perhaps in another layout."""
+    layout = None if buckets is None and trip_bands is None else Layout(buckets or 0, trip_bands or 0)
+    _open(spark, warehouse).compact(tables, layout)
 
 
 def teardown(spark: SparkSession, warehouse: str) -> None:
@@ -238,6 +269,25 @@ def _open(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
+def _load_delivery(
+    spark: SparkSession,
+    warehouse: str,
+    data: str,
+    file_format: str,
+    feeds: Collection[Feed],
+    job: loads.FeedJob,
+    label: str | None,
+) -> None:
+    delivery = read_delivery(spark, data, [file_format], feeds)
+    if not delivery.feeds:
+        sys.exit(f"{data} holds no {'feed' if UPDATE_FEED in feeds else 'insert feed'} in {file_format} format")
+    load_it = partial(loads.load_delivery, delivery=delivery, job=job)
+    result = _open(spark, warehouse).run(load_it, label or f"load {Folder(spark, data).path}")
+    _show_outcomes(result)
+    if result is not None and (n_broken := delivery.broken().count()):
+        print(f"Warning: {n_broken} broken records are in {loads.QUARANTINED_RECORDS}")
+
+
 def _warn_of_missing_plans(warehouse: Warehouse) -> None:
     db = warehouse.snapshot()
     for tier, n_clients in without_plan(db, db["travellers"]).groupBy("tier").count().collect():
