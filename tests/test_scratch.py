@@ -5,14 +5,19 @@ from types import SimpleNamespace
 import pytest
 
 from tripledger.session import in_parallel
-from tripledger.sources.scratch import materialize, new_folder, scratch_scope, shared_root
+from tripledger.sources.scratch import materialize, materialize_in_turn, new_folder, scratch_scope, shared_root
 
 
-def test_a_scope_frees_its_own_tables_and_nothing_else(spark, tmp_path):
+@pytest.fixture
+def session(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    own.conf.set("spark.checkpoint.dir", str(tmp_path))
+    return own
+
+
+def test_a_scope_frees_its_own_tables_and_nothing_else(spark, session, tmp_path):
     earlier = materialize(spark.range(3))
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
     (tmp_path / "theirs.txt").write_text("not ours")
 
     with scratch_scope(session):
@@ -25,6 +30,16 @@ def test_a_scope_frees_its_own_tables_and_nothing_else(spark, tmp_path):
     assert new_folder(session, "export").startswith(f"file:{tmp_path}/tripledger/scratch-")
 
 
+def test_steps_in_turn_keep_only_the_latest_result(session, tmp_path):
+    def add_one(rows):
+        n_tables.append(len(list(tmp_path.rglob("*.parquet"))))
+        return materialize(rows).selectExpr("id + 1 AS id")
+
+    n_tables = []
+    result = materialize_in_turn(session.range(0, 1, 1, 1), [add_one] * 3)
+    assert (result.first().id, n_tables, len(list(tmp_path.rglob("*.parquet")))) == (3, [0, 1, 1], 1)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

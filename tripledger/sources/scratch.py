@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -47,9 +47,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _current_folder(spark), spark)
+
+
+def materialize_in_turn(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Give each step the stored result of the one before. Once its own is stored, all earlier tables are freed."""
+    spark = rows.sparkSession
+    lasting = _current_folder(spark)
+    with ExitStack() as held:
+        for number, step in enumerate(steps, start=1):
+            with held.pop_all(), scratch_scope(spark):
+                is_last = number == len(steps)
+                folder = lasting if is_last else held.enter_context(Folder(spark, lasting).temporary("step"))
+                rows = _stored(step(rows), folder, spark)
+    return rows
 
 
 @contextmanager
@@ -63,6 +74,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     folders, root = _application_folders.setdefault(spark.sparkContext, {}), shared_root(spark)
     if root not in folders:
