@@ -10,6 +10,7 @@ A relay is a bucket to its blocks and a block to its buckets. It is sent *keys*:
 
 from __future__ import annotations
 
+from hashlib import sha256
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from tripledger.llm.kernels.text import combine, from_blobs, group_sums, offsets_of, split_words, to_blobs, xxh64
 
 _STRETCH_WORDS = 2**14
+_MAX_DIGESTED_WORDS = 128
 _LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
@@ -31,7 +33,7 @@ class Level(NamedTuple):
 
     @property
     def name_type(self) -> np.dtype:
-        """What tells the windows of one bucket apart: 96 bits for a verdict, 32 where a mix-up is harmless."""
+        """What tells the windows of one bucket apart: 96 bits of SHA-256, or 32 cheap ones if not final."""
         return np.dtype(("<u4", (3 if self.final else 1,)))
 
     @property
@@ -58,8 +60,8 @@ class Block:
         """The key of each different window, in sending order, and which one begins at each start."""
         is_needed = _covered(starts, level.length, len(self.words))
         places = np.cumsum(is_needed, dtype=np.int32)[starts] - 1
-        seeds = (0, 1) if level.final else (0,)
-        keys = list(_window_hashes(self.words.filter(is_needed), places, level.length, seeds))
+        windows = self.words.filter(is_needed), places, level.length
+        keys = list(_window_digests(*windows).T.copy()) if level.final else [_window_hashes(*windows)]
         # The upper half of the first hash chooses the bucket and gives way to its number, by which names then sort.
         upper = keys[0].view("<u4")[1::2]
         upper %= n_buckets
@@ -182,17 +184,37 @@ def _covered(starts: np.ndarray, length: int, n_words: int) -> np.ndarray:
     return np.cumsum(edges - np.roll(edges, length), dtype=np.int32)[:n_words] > 0
 
 
-def _window_hashes(words: pa.Array, starts: np.ndarray, length: int, seeds: tuple[int, ...]) -> np.ndarray:
-    """For each seed, a hash of each window. Words are taken in stretches whose arrays stay in the processor's cache."""
-    hashes, stretch = np.empty((len(seeds), len(starts)), "<u8"), max(_STRETCH_WORDS, length)
+def _window_hashes(words: pa.Array, starts: np.ndarray, length: int) -> np.ndarray:
+    """A quick hash of each window. Words are taken in stretches whose arrays stay in the processor's cache.
+
+    Texts can be made to collide under it, which only leaves more candidates for the next level.
+    """
+    hashes, stretch = np.empty(len(starts), "<u8"), max(_STRETCH_WORDS, length)
     firsts = np.arange(0, len(words) + stretch, stretch, dtype=starts.dtype)
     for first, (low, high) in zip(firsts.tolist(), pairwise(np.searchsorted(starts, firsts)), strict=False):
         word_hashes = _word_hashes(words[first : first + stretch + length])
-        for own, seed in zip(hashes, seeds, strict=True):
-            own[low:high] = _doubled(combine(word_hashes, seed), length)[starts[low:high] - first]
+        hashes[low:high] = _doubled(word_hashes, length)[starts[low:high] - first]
     return hashes
 
 
+def _window_digests(words: pa.Array, starts: np.ndarray, length: int) -> np.ndarray:
+    """Two numbers from the SHA-256 of each window's bytes; for a long window, of the digests of its halves."""
+    if length > _MAX_DIGESTED_WORDS:
+        half = (length + 1) // 2
+        halves, which = np.unique(np.column_stack([starts, starts + length - half]), return_inverse=True)
+        firsts = 32 * np.arange(len(starts))
+        return _digests(_window_digests(words, halves, half)[which].tobytes(), firsts, firsts + 32)
+    bounds = offsets_of(pc.binary_length(words).to_numpy() + 1)
+    (spaced,) = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+    return _digests(spaced.as_buffer().to_pybytes(), bounds[starts], bounds[starts + length] - 1)
+
+
+def _digests(data: bytes, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    spans = zip(memoryview(firsts), memoryview(ends), strict=True)
+    digests = np.fromiter((sha256(data[first:end]).digest() for first, end in spans), "S16", len(firsts))
+    return digests.view("<u8").reshape(-1, 2)
+
+
 def _word_hashes(words: pa.Array) -> np.ndarray:
     """A hash of each word. One of up to 16 bytes is read as two numbers, which is much quicker than a call for it."""
     _, offsets, data = words.buffers()

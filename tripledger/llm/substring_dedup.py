@@ -56,7 +56,8 @@ def remove_repeated_passages(
 
     Returns for every row ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the other words, joined
     by spaces) and ``removed_spans`` (word positions from 0, end exclusive). A null or empty text has
-    no words. Repeated rows repeat each other, and each is reported.
+    no words. Repeated rows repeat each other, and each is reported. A long text stays in one block, which
+    needs about twenty times its size in memory.
     """
     blocks = _Blocks.of(docs, block_bytes, max_fan_out)
     survivors = None
