@@ -41,14 +41,6 @@ def split_bits(bits: int, n_segments: int) -> list[int]:
     return [sum(1 << int(place) for place in segment) for segment in np.array_split(places, n_segments)]
 
 
-def finer_masks(varying: pa.Array, max_distance: int) -> pa.Array:
-    """For each set of bits in which a bucket varies, the masks that also fix one of its segments."""
-    masks = [
-        [(~bits | segment) % 2**64 for segment in split_bits(bits, max_distance + 1)] for bits in varying.to_pylist()
-    ]
-    return pa.array(np.array(masks, np.uint64).view(np.int64).tolist(), pa.list_(pa.int64()))
-
-
 def within_budgets(
     differences: np.ndarray, starts: np.ndarray, chains: np.ndarray, budgets: Sequence[int]
 ) -> np.ndarray:

@@ -19,13 +19,12 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.frames import union_all
 from tripledger.llm.corpus import DOCUMENT, keep_once, text_function, texts_of
-from tripledger.llm.kernels.fingerprints import bucket_links, finer_masks, fingerprints, split_bits
+from tripledger.llm.kernels.fingerprints import bucket_links, fingerprints, split_bits
 from tripledger.llm.kernels.text import SMALL_SLICE_BYTES
 from tripledger.scaling.components import with_component
 from tripledger.scaling.salting import salted_join, with_group_totals
@@ -105,7 +104,8 @@ def near_duplicates(
     Returns one row per document: the ``DOCUMENT`` columns, ``n_rows``, ``fingerprint``, ``component_id`` (the
     group's smallest id), ``group_size`` and ``kept``, which holds for one document with that id. Texts
     without words have fingerprint zero and link like any other. Repeated rows are reported once, and
-    each counts in ``group_size``. A null id names a group only if that has no other.
+    each counts in ``group_size``. A null id names a group only if that has no other. Every shingle of
+    a long text votes, which takes some thirty times its size in memory.
     """
     prints = materialize(
         texts_of(docs)
@@ -149,12 +149,16 @@ def _with_bucket_figures(entries: DataFrame) -> DataFrame:
 
 def _split_further(crowded: DataFrame, max_distance: int) -> DataFrame:
     """Entries for finer buckets. Linked members agree on one of ``max_distance`` + 1 segments of the varying bits."""
+    varying, n_segments = F.col("varying"), max_distance + 1
+    own_bits = F.filter(F.array(*(_bits(1 << place) for place in range(64))), lambda bit: varying.bitwiseAND(bit) != 0)
 
-    @F.arrow_udf("array<long>")
-    def masks(varying: pa.Array) -> pa.Array:
-        return finer_masks(varying, max_distance)
+    def also_fixing(segment: int) -> Column:
+        members = F.filter(own_bits, lambda _, rank: rank % n_segments == segment)
+        return F.aggregate(members, F.bitwise_not(varying), lambda mask, bit: mask.bitwiseOR(bit))
 
-    return crowded.select("fingerprint", "start", F.explode(masks("varying")).alias("mask")).distinct()
+    masks = crowded.select("varying").distinct().withColumn("masks", F.array(*map(also_fixing, range(n_segments))))
+    entries = salted_join(crowded, masks, ["varying"], spread_by=["fingerprint"])
+    return entries.select("fingerprint", "start", F.explode("masks").alias("mask")).distinct()
 
 
 def _bits(mask: int) -> Column:
