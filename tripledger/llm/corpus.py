@@ -41,9 +41,10 @@ def is_held_out(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+def texts_of(docs: DataFrame, *more: Column, for_python: bool = True) -> DataFrame:
     """The ``DOCUMENT`` columns, a ``text`` that is never null, and ``more``. All other columns are left behind."""
-    limit_arrow_batches(docs.sparkSession)
+    if for_python:
+        limit_arrow_batches(docs.sparkSession)
     text = whole_text()
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return across_cores(docs.select(doc_id, F.xxhash64(text).alias("text_hash"), text.alias("text"), *more))

@@ -65,7 +65,7 @@ def chunk_recipes(docs: DataFrame, digest: Digest = F.xxhash64) -> DataFrame:
     ``recipe`` lists (position, digest, variant) of its chunks and is empty for a null or empty text.
     ``n_rows`` says how often the row is repeated.
     """
-    texts = texts_of(docs).withColumn("text_sha256", F.sha2("text", 256))
+    texts = texts_of(docs, for_python=False).withColumn("text_sha256", F.sha2("text", 256))
     occurrences = texts.select(
         *DOCUMENT, "text_sha256", F.posexplode_outer(content_chunks(F.col("text"))).alias("position", "chunk")
     ).withColumn("digest", digest(F.col("chunk")))
@@ -89,6 +89,7 @@ def exact_duplicates(docs: DataFrame, digest: Digest = F.xxhash64) -> DataFrame:
     Returns one row per document: the ``DOCUMENT`` columns, ``n_rows``, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256``. Null and empty texts form one group. Repeated rows are reported
     once, and each counts in ``group_size``. A null id stays only if its group has no other.
+    A long text is cut up where it is read, and only its chunks travel.
     """
     groups = with_group_totals(
         materialize(chunk_recipes(docs, digest)),

@@ -2,7 +2,7 @@
 
 Patterns find the secrets of a known form. Every other long run of key-like characters is a
 *candidate*. It is assigned to the narrowest character class that holds it, and is a secret if the
-Shannon entropy of some window reaches that class's threshold and no allow-list entry excuses it.
+Shannon entropy of some window reaches that class's threshold and no allow-list entry touches that window.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
@@ -55,20 +56,28 @@ FORMS = (
 
 WINDOW = 20
 # Narrowest first. Each threshold is about two standard deviations below the entropy of WINDOW random characters.
+# Letters alone get a stricter one, since long words come close.
 CHARACTER_CLASSES = (
     CharacterClass("hex", hexdigits, 3.0),
+    CharacterClass("capitals", ascii_uppercase, 3.55),
+    CharacterClass("letters", ascii_lowercase, 3.55),
     CharacterClass("upper", ascii_uppercase + digits, 3.45),
     CharacterClass("lower", ascii_lowercase + digits, 3.45),
     CharacterClass("base64", ascii_letters + digits + "+/_-", 3.7),
 )
-# Candidates that are varied but harmless: UUIDs, documented placeholders, runs of the alphabet, and
-# words, numbers, names and paths, in which letters never touch digits and capitals only start words.
+_LONG_WORD = r"[a-z]{20}|[A-Z]{20}"
+_UNPRONOUNCEABLE = r"(?i:[b-df-hj-np-tv-z]{5})"
+# What is varied but harmless. First whole candidates of words, numbers, names and paths, in which letters never
+# touch digits, capitals only start words, and long words can be spoken. Then UUIDs, documented placeholders
+# and runs of the alphabet, which excuse only themselves.
 ALLOW_LIST = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
+    rf"^(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z][a-z]?[A-Z]))(?!(?=.*({_LONG_WORD})).*{_UNPRONOUNCEABLE}).+",
+    r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"(?i)example|placeholder|dummy",
-    r"(?i)abcdefgh|12345678",
-    r"^(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z][a-z]?[A-Z]))",
+    r"(?i)abcdefgh(ijklmnopqrstuvwxyz)?|12345678",
 )
+# A candidate is scanned this many windows at a time, up to the first block with a random one.
+_BLOCK_WINDOWS = 128
 
 
 def scan_secrets(
@@ -83,12 +92,12 @@ def scan_secrets(
     A form's span is its whole match. A candidate's span is the whole candidate, and its kind is
     ``entropy_`` and the name of its class. The allow list never hides a form's span. Spans are
     ordered by start, ties as in ``forms`` and then entropy. A null or empty text has none, and
-    repeated rows are each reported.
+    repeated rows are each reported. A text or candidate of any length is scanned whole, in linear time.
     """
     text = F.col("text")
     found = [*(_form_spans(text, form) for form in forms), _entropy_spans(text, classes, allow_list, window)]
     ranked = F.sort_array(F.concat(*(_ranked(spans, rank) for rank, spans in enumerate(found))))
-    return texts_of(docs).select("doc_id", ranked["span"].alias("spans"))
+    return texts_of(docs, for_python=False).select("doc_id", ranked["span"].alias("spans"))
 
 
 def peak_entropy(value: Column, alphabet: Column, window: int = WINDOW) -> Column:
@@ -132,14 +141,19 @@ def _form_spans(text: Column, form: SecretForm) -> Column:
 
 def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], window: int) -> Column:
     def judge(match: Column) -> Column:
+        # No block reaches across a line feed, so no window holds anything that is allowed.
+        suspect = reduce(lambda value, pattern: F.regexp_replace(value, pattern, "\n"), allow_list, match["value"])
+        overlapping = f"(?=(.{{{window},{window + _BLOCK_WINDOWS - 1}}})).{{1,{_BLOCK_WINDOWS}}}"
+
         def span_if_random(own: Column) -> Column:
-            is_random = peak_entropy(match["value"], own["alphabet"], window) >= own["min_entropy"]
-            return F.when(is_random, _span(F.concat(F.lit("entropy_"), own["name"]), match))
+            def is_random(block: Column) -> Column:
+                is_varied = F.log2(F.size(F.array_distinct(F.split(block, "")))) >= own["min_entropy"]
+                return F.when(is_varied, peak_entropy(block, own["alphabet"], window) >= own["min_entropy"])
+
+            span = _span(F.concat(F.lit("entropy_"), own["name"]), match)
+            return F.when(F.exists(F.regexp_extract_all(suspect, F.lit(overlapping)), is_random), span)
 
-        is_allowed = F.lit(False)
-        for pattern in allow_list:
-            is_allowed |= match["value"].rlike(pattern)
-        return F.when(~is_allowed, bind(_narrowest_class(match["value"], classes), span_if_random))
+        return bind(_narrowest_class(match["value"], classes), span_if_random)
 
     characters = _character_set("".join(own.alphabet for own in classes))
     return F.array_compact(F.transform(_matches(text, f"(?<!{characters}){characters}{{{window},}}"), judge))
