@@ -1,17 +1,20 @@
 """Naive Bayes against a count of its n-grams in plain Python, and on held-out documents."""
 
+import base64
 import math
+import random
 import re
 import zlib
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, records, tuples
+from tests.comparison import assert_same_rows, physical_plan, records, tuples
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, frame, prose
 from tripledger.llm import queries
-from tripledger.llm.corpus import read_table
+from tripledger.llm.corpus import is_held_out, read_table
 from tripledger.llm.language_id import drop_unidentified, identify_languages, train_classifier
 
 LABELLED = "lang string, text string"
@@ -36,6 +39,23 @@ def test_held_out_documents_are_identified(spark, medium_dir):
     assert len(hits) > 200 and sum(hits) > 0.98 * len(hits)
 
 
+def test_foreign_scripts_and_junk_go_and_held_out_prose_stays(spark, medium_dir):
+    docs, held_out, rng = read_table(spark, medium_dir), is_held_out(4, 2), random.Random(1)
+    model = train_classifier(docs.where(~held_out))
+    junk = [
+        "今天天气很好，我们一起去公园散步，然后在湖边喝茶。",
+        "Σήμερα ο καιρός είναι πολύ καλός και πάμε στο πάρκο.",
+        "الطقس جميل اليوم وسنذهب معا إلى الحديقة",
+        *(base64.b64encode(rng.randbytes(size)).decode() for size in (60, 3000)),
+        *(" ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(size)) for size in (10, 500)),
+    ]
+    assert tuples(drop_unidentified(frame(spark, list(enumerate(junk))), model), "doc_id") == []
+    with_letters = docs.where(held_out & F.col("text").rlike(r"\p{L}"))
+    kept = drop_unidentified(with_letters, model)
+    assert kept.count() >= 0.99 * with_letters.count() > 200
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
+
+
 def test_posteriors_equal_the_definition(spark):
     training, texts = [("x", "Abba, ab 12 é"), ("x", "baba"), ("y", "cab-cab ba")], ["ab", "BA c", "a", "é...b"]
     counts = {lang: Counter(gram for own, text in training if own == lang for gram in ngrams(text)) for lang in "xy"}
@@ -48,31 +68,31 @@ def test_posteriors_equal_the_definition(spark):
         best = max(joint, key=joint.get)
         expected.append((doc_id, best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-4)))
     model = train_classifier(frame(spark, training, LABELLED), hash_bits=20, smoothing=2)
-    assert tuples(identify_languages(frame(spark, list(enumerate(texts))), model)) == expected
+    assert tuples(identify_languages(frame(spark, list(enumerate(texts))), model).drop("fit")) == expected
 
 
 def test_odd_rows_get_a_learned_language_or_none(spark, classifier):
     rows = [*ODD_ROWS, (20, prose("new", 4, "ru").upper()), (21, prose("new", 4, "de"))]
     docs = frame(spark, rows)
-    found = tuples(identify_languages(docs, classifier))
+    found = tuples(identify_languages(docs, classifier).drop("fit"))
     assert classifier.languages == ["de", "en", "ru"] and len(found) == len(rows)
     assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0) for doc_id in (None, 1, 2, 3, 4)]
     assert [lang for doc_id, lang, _ in found if doc_id in (7, 9, 20, 21)] == ["en", "en", "en", "ru", "de"]
     with_letters = [row for row in records(docs) if any(map(str.isalpha, row["text"] or ""))]
-    assert_same_rows(records(drop_unidentified(docs, classifier, min_score=0)), with_letters)
+    assert_same_rows(records(drop_unidentified(docs, classifier, min_score=0, min_fit=0)), with_letters)
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     model = train_classifier(frame(spark, [("b", "same text"), ("a", "same text")], LABELLED))
     docs = frame(spark, [(1, "same")])
-    assert tuples(identify_languages(docs, model)) == [(1, "a", 0.5)]
+    assert tuples(identify_languages(docs, model).drop("fit")) == [(1, "a", 0.5)]
     assert drop_unidentified(docs, model).isEmpty()
 
 
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     docs = frame(spark, [(1, "some words"), (2, "42"), (3, None)]).withColumn("lang", F.lit(None))
     model = train_classifier(docs)
-    assert tuples(identify_languages(docs, model)) == [(1, "und", 0), (2, "und", 0), (3, "und", 0)]
+    assert tuples(identify_languages(docs, model).drop("fit")) == [(1, "und", 0), (2, "und", 0), (3, "und", 0)]
     assert tuples(drop_unidentified(docs, model), "doc_id") == [(1,)]
 
 

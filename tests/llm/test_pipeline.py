@@ -36,7 +36,7 @@ def test_each_stage_drops_its_own_cases_and_hands_on_whole_rows(spark, tmp_path)
         dropped[name] = [own for (own,) in Counter(tuples(docs, "doc_id")) - Counter(tuples(kept, "doc_id"))]
         docs = kept
     assert dropped == {
-        "language_id": [None, 1, 2, 3, 4],
+        "language_id": [None, 1, 2, 3, 4, 6],
         "exact_dedup": [-(2**63), 9],
         "simhash_near_dedup": [21],
         "decontamination": [22],

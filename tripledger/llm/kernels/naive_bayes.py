@@ -14,6 +14,8 @@ UNDETERMINED = "und"
 
 # 2^32 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Every text starts this many nats ahead of the background, so that one rare word cannot condemn a short one.
+_BENEFIT_OF_DOUBT = 20
 
 
 def ngram_rows(texts: pa.Array, max_order: int, hash_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,12 +56,18 @@ def count_ngrams(
 def classify(
     texts: pa.Array, languages: list[str], log_priors: np.ndarray, log_probabilities: np.ndarray, max_order: int
 ) -> pa.Array:
-    """For each text, the most probable ``lang_pred`` and its posterior probability as ``score``."""
+    """For each text, the most probable ``lang_pred``, its posterior probability as ``score``, and its ``fit``."""
     hash_bits = log_probabilities.shape[1].bit_length() - 1
     evidence, has_letters = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
     for buckets, offsets in ngram_rows(texts, max_order, hash_bits):
         has_letters |= np.diff(offsets) > 0
-        evidence += np.column_stack([group_sums(own.take(buckets), offsets) for own in log_probabilities])
-    posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-    best = pa.array([*languages, UNDETERMINED]).take(np.where(has_letters, evidence.argmax(axis=1), len(languages)))
-    return pa.StructArray.from_arrays([best, posterior * has_letters], ["lang_pred", "score"])
+        of_order = np.column_stack([group_sums(own.take(buckets), offsets) for own in log_probabilities])
+        evidence += of_order
+    posterior, winner = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1), evidence.argmax(axis=1)
+
+    # The longest n-grams have their share of a language's probability. The background spreads it over all buckets.
+    n_longest, background = np.diff(offsets), -np.log(max_order * 2**hash_bits)
+    advantage = of_order[np.arange(len(texts)), winner] - n_longest * background
+    fit = 1 / (1 + np.exp(-(advantage + _BENEFIT_OF_DOUBT) / (n_longest + 1)))
+    best = pa.array([*languages, UNDETERMINED]).take(np.where(has_letters, winner, len(languages)))
+    return pa.StructArray.from_arrays([best, posterior * has_letters, fit * has_letters], ["lang_pred", "score", "fit"])

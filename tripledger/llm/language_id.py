@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.frames import constants
 from tripledger.llm.corpus import across_cores, limit_arrow_batches, text_function, texts_of, whole_text
 from tripledger.llm.kernels.naive_bayes import UNDETERMINED, classify, count_ngrams
 from tripledger.llm.kernels.text import SMALL_SLICE_BYTES
@@ -21,6 +22,7 @@ MAX_ORDER = 4
 HASH_BITS = 17
 SMOOTHING = 0.1
 MIN_SCORE = 0.65
+MIN_FIT = 0.5
 MAX_MODEL_BYTES = 128 * 2**20
 
 
@@ -34,17 +36,19 @@ class LanguageClassifier:
     max_order: int
 
     def predict(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``, its posterior probability. Of tied languages the first wins.
+        """A struct of ``lang_pred``, its posterior ``score``, and ``fit``. Of tied languages the first wins.
 
-        A text that is null or has no letter gives ``und`` and 0, and so does any text if no language was learned.
+        The posterior only compares the learned languages, and is near 1 for almost any long text. ``fit``, from
+        0 to 1, weighs the winner against random characters per n-gram, and is above one half if the winner
+        explains the text better. A text of any length is scored whole. One that is null or has no letter gives
+        ``und`` and zeros, and so does any text if no language was learned.
         """
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+            return F.struct(*constants(lang_pred=UNDETERMINED, score=0.0, fit=0.0))
         limit_arrow_batches(spark)
         model = spark.sparkContext.broadcast(vars(self))
-        score = text_function(
-            lambda texts: classify(texts, **model.value), "lang_pred string, score double", SMALL_SLICE_BYTES
-        )
+        prediction = "lang_pred string, score double, fit double"
+        score = text_function(lambda texts: classify(texts, **model.value), prediction, SMALL_SLICE_BYTES)
         return score(whole_text(text))
 
 
@@ -79,19 +83,23 @@ def train_classifier(
 
 
 def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
-    """For every row, repeated ones too: ``doc_id``, ``lang_pred`` and ``score``, from its text alone."""
+    """For every row, repeated ones too: ``doc_id``, ``lang_pred``, ``score`` and ``fit``, from its text alone."""
     prediction = classifier.predict(docs.sparkSession, F.col("text"))
     return texts_of(docs).select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")
 
 
-def drop_unidentified(docs: DataFrame, classifier: LanguageClassifier, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns, whose text is in some learned language with a score above ``min_score``.
+def drop_unidentified(
+    docs: DataFrame, classifier: LanguageClassifier, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT
+) -> DataFrame:
+    """The rows, with all their columns, whose text has a score above ``min_score`` and a fit above ``min_fit``.
 
+    That drops texts that lie between two learned languages, texts in other scripts, and encoded data.
     A classifier that has learned nothing cannot judge, and rejects only the texts without a letter.
     """
     if not classifier.languages:
         return docs.where(_has_letter())
-    return across_cores(docs).where(classifier.predict(docs.sparkSession, F.col("text"))["score"] > min_score)
+    prediction = classifier.predict(docs.sparkSession, F.col("text"))
+    return across_cores(docs).where((prediction["score"] > min_score) & (prediction["fit"] > min_fit))
 
 
 def _has_letter() -> Column:

@@ -114,7 +114,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and its probability, with a quarter held out from training."""
     docs, held_out = read_table(spark, data_dir), is_held_out(n_folds=4, fold=2)
     predictions = identify_languages(docs, train_classifier(docs.where(~held_out)))
-    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "fit")
 
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
