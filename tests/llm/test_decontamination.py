@@ -13,6 +13,7 @@ from tests.llm.corpora import ODD_ROWS, frame, prose, stored_rows
 from tripledger.frames import local_frame
 from tripledger.llm import queries
 from tripledger.llm.decontamination import contamination_report, drop_contaminated, find_benchmark_items
+from tripledger.llm.kernels import edit_match
 from tripledger.llm.kernels.edit_match import find_items, index_items, myers_search
 
 SENTENCES = st.lists(st.lists(st.sampled_from(["a", "B", "ab,", "ba", "-"]), max_size=25).map(" ".join), max_size=5)
@@ -57,7 +58,28 @@ def test_the_pieces_lose_no_match(texts, items, percent):
     assert list(found) == list(all_matches(enumerate(texts), list(enumerate(items)), percent))
 
 
-def test_edited_items_are_found_across_benchmark_blocks(spark):
+@settings(deadline=None, max_examples=30)
+@given(SENTENCES, st.lists(st.lists(st.sampled_from("abcdef"), max_size=14).map(" ".join), min_size=20, max_size=25))
+def test_pieces_that_avoid_a_template_lose_no_match(noise, endings):
+    items = [f"{ending[:4 * (n % 2)]} a b a ba ab {ending}" for n, ending in enumerate(endings)]
+    texts = [f"{items[n].replace('c', 'x', n % 3)} {own}" for n, own in enumerate(noise)]
+    index = index_items(pa.table({"item_id": range(len(items)), "text": items}), 0.2)
+    found = find_items(pa.array(texts, pa.string()), index)
+    assert list(found) == list(all_matches(enumerate(texts), list(enumerate(items)), 20))
+
+
+@pytest.mark.parametrize("n_own_words", [20, 4])
+def test_a_phrase_that_thousands_of_items_share_sends_no_clean_text_to_verification(monkeypatch, n_own_words):
+    phrase, verified = "Which of the following is true", []
+    items = [" ".join([phrase, *(f"w{n}x{place}" for place in range(n_own_words))]) for n in range(5000)]
+    texts = [f"{prose(n, 150)} {phrase} {prose(-n, 150)}" for n in range(20)] + [f"so {items[77]}"]
+    monkeypatch.setattr(edit_match, "myers_search", lambda *given: verified.append(given) or myers_search(*given))
+    index = index_items(pa.table({"item_id": range(len(items)), "text": items}), 0.2)
+    assert list(find_items(pa.array(texts), index)) == [(20, 77, 0, 7 + n_own_words)]
+    assert len(verified) == 1
+
+
+def test_edited_items_are_found_by_the_query_and_in_a_benchmark_too_large_to_broadcast(spark, tmp_path):
     rng, items, rows = random.Random(1), [(item_id, prose(item_id, 20 + item_id)) for item_id in range(6)], []
     for doc_id in range(40):
         leak = rng.choice(items)[1].upper().split()
@@ -70,6 +92,11 @@ def test_edited_items_are_found_across_benchmark_blocks(spark):
     assert 25 < len(expected) < 40
     assert_same_rows(tuples(found, "doc_id", "item_id", "distance", "end_word"), expected)
 
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark_of(spark, items).write.parquet(str(tmp_path / "benchmark.parquet"))
+    reported = tuples(queries.decontamination(spark, str(tmp_path)).where("contaminated"), "doc_id", "matches")
+    assert reported == [(doc_id, ":".join(map(str, match))) for doc_id, *match in expected]
+
 
 def test_odd_rows_and_odd_items(spark):
     ending = " ".join(prose("long", 30_000).split()[-30:])
@@ -83,6 +110,8 @@ def test_odd_rows_and_odd_items(spark):
     assert flagged == [(None, [None]), (7, [4]), (9, [5]), (9, [5]), (20, [6])]
     clean = [row for row in records(docs) if row["doc_id"] not in (7, 9, 20) and row["text"] != prose("no id", 40)]
     assert_same_rows(records(drop_contaminated(docs, benchmark)), clean)
+    by_join = find_benchmark_items(docs, benchmark, block_bytes=300)
+    assert tuples(by_join) == tuples(find_benchmark_items(docs, benchmark))
     assert drop_contaminated(docs, benchmark_of(spark, [])).count() == len(rows)
 
 

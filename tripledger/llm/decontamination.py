@@ -5,30 +5,35 @@ Split into k + 1 pieces, it then has at least one piece intact in any match. Eve
 for exact hits of all pieces, and only the surroundings of a hit are verified with Myers' bit-parallel
 edit distance. Words are runs of letters and digits, so case, punctuation and layout never count as errors.
 
-The items go to the texts, which are not shuffled. A benchmark too large to broadcast is measured
-and then taken in blocks, each with its own pass over the corpus.
+The items go to the texts, which are not shuffled. Of a benchmark that is measured to be too large for
+that, only a bitmap of fixed size goes, and the hits that it lets through are joined to the pieces.
+Either way the corpus is searched once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripledger.frames import union_all
 from tripledger.llm.corpus import DOCUMENT, texts_of, whole_text, without_documents
 from tripledger.llm.dealing import count_groups
-from tripledger.llm.kernels.edit_match import find_items, index_items
+from tripledger.llm.kernels.edit_match import as_matches, find_items, index_items, piece_keys, possible_keys
 from tripledger.llm.kernels.text import SMALL_SLICE_BYTES, slices
 from tripledger.scaling.keyed import join_on_key
+from tripledger.scaling.salting import salted_join
 from tripledger.sources.scratch import materialize
 
 MAX_ERROR_RATE = 0.2
 BLOCK_BYTES = 8 * 2**20
+# The bitmap has this many numbers of 64 bits, 32 MiB in all.
+_BITMAP_SIZE = 2**22
 
 
 def find_benchmark_items(
@@ -38,15 +43,18 @@ def find_benchmark_items(
 
     Returns the ``DOCUMENT`` columns, ``item_id``, the least ``distance`` in words, and ``end_word``, the
     number of words up to the end of that match; of equally good matches, the first. A null text, or
-    one without words, neither holds an item nor is found anywhere.
+    one without words, neither holds an item nor is found anywhere. A long text is searched whole, in some
+    fifty times its size of memory. ``block_bytes``, the most that is broadcast, only chooses the plan.
     """
     if not 0 <= max_error_rate < 1:
         raise ValueError("max_error_rate must be at least 0 and below 1")
     texts = texts_of(docs)
     items = benchmark.select("item_id", whole_text().alias("text"))
-    n_blocks = count_groups(items, block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
-    return union_all(_search(texts, items.where(block == own).distinct(), max_error_rate) for own in range(n_blocks))
+    item_type, n_blocks = dict(items.dtypes)["item_id"], count_groups(items, block_bytes)
+    schema = StructType.fromDDL(f"doc_id long, text_hash long, item_id {item_type}, distance long, end_word long")
+    if n_blocks == 1:
+        return _search_by_broadcast(texts, items.distinct(), max_error_rate, schema)
+    return _search_by_join(texts, items.distinct(), max_error_rate, schema, n_blocks)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, max_error_rate: float = MAX_ERROR_RATE) -> DataFrame:
@@ -64,19 +72,58 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_error_rate: flo
     return without_documents(docs, find_benchmark_items(docs, benchmark, max_error_rate))
 
 
-def _search(texts: DataFrame, items: DataFrame, max_error_rate: float) -> DataFrame:
-    """The stored matches of one bounded block of items."""
+def _search_by_broadcast(texts: DataFrame, items: DataFrame, max_error_rate: float, schema: StructType) -> DataFrame:
+    """The stored matches of items that fit one block."""
     index = texts.sparkSession.sparkContext.broadcast(index_items(items.toArrow(), max_error_rate))
-    item_type = dict(items.dtypes)["item_id"]
-    schema = StructType.fromDDL(f"doc_id long, text_hash long, item_id {item_type}, distance long, end_word long")
     arrow_schema = to_arrow_schema(schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], SMALL_SLICE_BYTES)):
-            if found := list(find_items(rows["text"], index.value)):
-                holders, *figures = map(list, zip(*found, strict=True))
-                yield pa.record_batch([*rows.drop_columns("text").take(holders).columns, *figures], schema=arrow_schema)
+            yield from as_matches(rows.select(DOCUMENT), list(find_items(rows["text"], index.value)), arrow_schema)
 
     matches = materialize(texts.mapInArrow(search, schema))
     index.destroy()
     return matches
+
+
+def _search_by_join(
+    texts: DataFrame, items: DataFrame, max_error_rate: float, schema: StructType, n_blocks: int
+) -> DataFrame:
+    """The stored matches of any number of items. A text meets only those that it shares a piece with."""
+    items = materialize(items.withColumn("serial", F.monotonically_increasing_id()))
+    cut = partial(piece_keys, max_error_rate=max_error_rate)
+    pieces = materialize(items.mapInArrow(cut, "serial long, key long, length long"))
+    suspects = materialize(_with_possible_keys(texts, pieces).withColumn("row", F.monotonically_increasing_id()))
+    hits = salted_join(suspects.select("row", F.explode("keys").alias("key")), pieces, ["key"], spread_by=["row"])
+    met = salted_join(materialize(hits.select("row", "serial").distinct()), items, ["serial"], spread_by=["row"])
+    # Even a text that quotes the whole benchmark gets no more than a block of it in one row.
+    blocks = met.groupBy("row", F.pmod(F.xxhash64("serial"), n_blocks))
+    cases = suspects.join(blocks.agg(F.collect_list(F.struct("item_id", "text")).alias("items")), "row")
+    arrow_schema = to_arrow_schema(schema)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, listed in enumerate(batch["items"]):
+                index = index_items(pa.Table.from_struct_array(listed.values), max_error_rate, filter_bits=0)
+                found += [(row, *match[1:]) for match in find_items(batch["text"][row : row + 1], index)]
+            yield from as_matches(batch.select(DOCUMENT), found, arrow_schema)
+
+    return materialize(cases.select(*DOCUMENT, "text", "items").mapInArrow(verify, schema))
+
+
+def _with_possible_keys(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The texts that may hold a piece, with the ``keys`` of those pieces and a few others."""
+    bit = F.expr("shiftleft(1L, int(key & 63))")
+    cells = pieces.groupBy(F.pmod(F.shiftright("key", 6), _BITMAP_SIZE)).agg(F.bit_or(bit)).toArrow()
+    bitmap = np.zeros(_BITMAP_SIZE, np.uint64)
+    bitmap[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
+    key_lengths = {row.length for row in pieces.select("length").distinct().collect()}
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], SMALL_SLICE_BYTES)):
+            keys = possible_keys(rows["text"], key_lengths, shared.value)
+            yield rows.append_column("keys", keys).filter(keys.value_lengths().to_numpy() > 0)
+
+    return texts.mapInArrow(sieve, f"{texts.schema.toDDL()}, keys array<long>")

@@ -5,15 +5,22 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
-from tripledger.llm.kernels.text import combine, folded_characters, offsets_of
+from tripledger.llm.kernels.text import combine, folded_characters, group_sums, offsets_of
 
 # A longer piece is looked up by this many of its words. They are intact whenever it is.
 _MAX_KEY_WORDS = 8
 _FILTER_BITS = 22
+# So many consecutive words belong to a template if they stand in more than so many places among the items.
+_TEMPLATE_WORDS, _MAX_OWN_PLACES = 4, 16
+# Pieces avoid an item's templates if each then still gets this many other words.
+_MIN_OWN_WORDS = 2
+# Candidates are taken in portions with about this many words of items.
+_PORTION_WORDS = 2**20
 # Scripts that are written without spaces, so that each character counts as a word: Thai and Lao, kana and Han.
 _UNSPACED = ((0x0E00, 0x0EFF), (0x3040, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF))
 
@@ -33,23 +40,30 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(np.flatnonzero(is_start), offsets)
 
 
-def index_items(items: pa.Table, max_error_rate: float) -> dict:
-    """Split each item into one piece more than it may have errors, so that any match holds one piece intact."""
+def index_items(items: pa.Table, max_error_rate: float, filter_bits: int = _FILTER_BITS) -> dict:
+    """Split each item into one piece more than it may have errors, so that any match holds one piece intact.
+
+    The cuts share out the words that are the item's own, since a piece of a template would fit thousands of items.
+    """
     words, offsets = word_hashes(items["text"].combine_chunks())
     sizes = np.diff(offsets)
     budgets = np.minimum(np.floor(np.round(sizes * max_error_rate, 9)).astype(np.int64), sizes - 1)
-    owners = np.repeat(np.arange(len(sizes)), budgets + 1)
-    ranks, n_pieces = np.arange(len(owners)) - offsets_of(budgets + 1)[owners], budgets[owners] + 1
-    places = ranks * sizes[owners] // n_pieces
-    lengths = np.minimum((ranks + 1) * sizes[owners] // n_pieces - places, _MAX_KEY_WORDS)
+    owners, ranks = _unfolded(budgets + 1)
+
+    is_own = ~_in_template(words)
+    is_own |= np.repeat(group_sums(is_own, offsets) < _MIN_OWN_WORDS * (budgets + 1), sizes)
+    n_own = group_sums(is_own, offsets)
+    firsts = np.flatnonzero(is_own)[offsets_of(n_own)[owners] + ranks * n_own[owners] // (budgets[owners] + 1)]
+    ends = np.minimum(np.append(firsts[1:], len(words)), offsets[owners + 1])
+    places, lengths = firsts - offsets[owners], np.minimum(ends - firsts, _MAX_KEY_WORDS)
 
     key_lengths, keys = set(lengths.tolist()), np.zeros(len(owners), np.uint64)
     for length, hashes in _window_hashes(words, key_lengths):
-        keys[lengths == length] = hashes[(offsets[owners] + places)[lengths == length]]
-    may_be_key = np.zeros(2**_FILTER_BITS, bool)
-    may_be_key[keys >> (64 - _FILTER_BITS)] = True
+        keys[lengths == length] = hashes[firsts[lengths == length]]
+    may_be_key = np.zeros(2**filter_bits, bool)
+    may_be_key[keys & (len(may_be_key) - 1)] = True
     order = np.argsort(keys)
-    pieces = {"keys": keys[order], "owners": owners[order], "places": places[order]}
+    pieces = {"keys": keys[order], "owners": owners[order], "places": places[order], "lengths": lengths[order]}
     whole_items = {"ids": items["item_id"].to_pylist(), "words": words, "offsets": offsets, "budgets": budgets}
     return pieces | whole_items | {"key_lengths": key_lengths, "may_be_key": may_be_key}
 
@@ -57,19 +71,40 @@ def index_items(items: pa.Table, max_error_rate: float) -> dict:
 def find_items(texts: pa.Array, index: dict) -> Iterator[tuple[int, object, int, int]]:
     """Each text's row, with the id, least distance and first such end of every item that it holds."""
     words, offsets = word_hashes(texts)
-    for row, hits in groupby(_piece_hits(words, offsets, index), key=lambda hit: hit[0]):
-        text = words[offsets[row] : offsets[row + 1]]
-        beginnings = defaultdict(set)
-        for _, position, first, stop in hits:
-            for item, place in zip(index["owners"][first:stop], index["places"][first:stop], strict=True):
-                beginnings[item].add(int(position - place))
-        for item, starts in sorted(beginnings.items()):
-            pattern = index["words"][index["offsets"][item] : index["offsets"][item + 1]].tolist()
-            budget = int(index["budgets"][item])
-            regions = _merged((max(start - budget, 0), start + len(pattern) + budget) for start in sorted(starts))
-            distance, end = min(myers_search(pattern, text[low:high].tolist(), low) for low, high in regions)
-            if distance <= budget:
-                yield row, index["ids"][item], distance, end
+    for (row, item), candidates in groupby(sorted(set(_candidates(words, offsets, index))), itemgetter(0, 1)):
+        text, budget = words[offsets[row] : offsets[row + 1]], int(index["budgets"][item])
+        pattern = index["words"][index["offsets"][item] : index["offsets"][item + 1]].tolist()
+        regions = _merged((max(start - budget, 0), start + len(pattern) + budget) for _, _, start in candidates)
+        distance, end = min(myers_search(pattern, text[low:high].tolist(), low) for low, high in regions)
+        if distance <= budget:
+            yield row, index["ids"][item], distance, end
+
+
+def as_matches(documents: pa.RecordBatch, found: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """What ``find_items`` found, if anything, with the columns of each row's document in place of its number."""
+    if found:
+        rows, *figures = map(list, zip(*found, strict=True))
+        yield pa.record_batch([*documents.take(rows).columns, *figures], schema=schema)
+
+
+def piece_keys(batches: Iterable[pa.RecordBatch], max_error_rate: float) -> Iterator[pa.RecordBatch]:
+    """The ``key`` and ``length`` of each piece of the items, with the ``serial`` of its item."""
+    for batch in batches:
+        index = index_items(pa.Table.from_batches([batch]), max_error_rate, filter_bits=0)
+        pieces = {"key": index["keys"].view(np.int64), "length": index["lengths"]}
+        yield pa.record_batch({"serial": batch["serial"].take(index["owners"]), **pieces})
+
+
+def possible_keys(texts: pa.Array, key_lengths: set[int], bitmap: np.ndarray) -> pa.Array:
+    """For each text, the different hashes of its windows whose low bits are set in a bitmap of 64-bit numbers."""
+    words, offsets = word_hashes(texts)
+    found = [np.zeros((0, 2), np.int64)]
+    for _, hashes in _window_hashes(words, key_lengths):
+        positions = np.flatnonzero(bitmap[hashes >> 6 & len(bitmap) - 1] >> (hashes & 63) & 1)
+        rows = np.searchsorted(offsets, positions, "right") - 1
+        found.append(np.column_stack([rows, hashes[positions].view(np.int64)]))
+    rows, keys = np.unique(np.concatenate(found), axis=0).T
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), keys)
 
 
 def myers_search(pattern: Sequence, text: Sequence, origin: int = 0) -> tuple[int, int]:
@@ -94,15 +129,54 @@ def myers_search(pattern: Sequence, text: Sequence, origin: int = 0) -> tuple[in
     return best
 
 
-def _piece_hits(words: np.ndarray, offsets: np.ndarray, index: dict) -> list[tuple[int, int, int, int]]:
-    """In order: a row, a position in its text, and the range of the pieces that stand there."""
-    hits = []
+def _in_template(words: np.ndarray) -> np.ndarray:
+    """For each word of some items, whether it lies in a phrase that many of them share."""
+    ((_, hashes),) = _window_hashes(words, {_TEMPLATE_WORDS})
+    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    starts_one = counts[which] > _MAX_OWN_PLACES
+    return np.logical_or.reduce([np.roll(starts_one, step) for step in range(_TEMPLATE_WORDS)])
+
+
+def _candidates(words: np.ndarray, offsets: np.ndarray, index: dict) -> Iterator[tuple[int, int, int]]:
+    """A row, an item and where it would start in the text, for each piece hit that enough other words support.
+
+    In a match with k errors, all but k words of the item stand within k places of where the intact piece puts them.
+    """
+    sizes, places = np.diff(index["offsets"]), None
     for _, hashes in _window_hashes(words, index["key_lengths"]):
-        positions = np.flatnonzero(index["may_be_key"][hashes >> (64 - _FILTER_BITS)])
+        positions = np.flatnonzero(index["may_be_key"][hashes & (len(index["may_be_key"]) - 1)])
         first, stop = (np.searchsorted(index["keys"], hashes[positions], side) for side in ("left", "right"))
-        rows = np.searchsorted(offsets, positions, "right") - 1
-        hits += map(tuple, np.column_stack([rows, positions - offsets[rows], first, stop])[first < stop].tolist())
-    return sorted(hits)
+        for hit, rank in _in_portions(stop - first):
+            places = np.sort(_placed(words, np.arange(len(words)))) if places is None else places
+            items, starts = index["owners"][first[hit] + rank], positions[hit] - index["places"][first[hit] + rank]
+            budgets, n_missing = index["budgets"][items], np.zeros(len(items), np.int64)
+            for own, place in _in_portions(sizes[items]):
+                wanted, due = index["words"][index["offsets"][items[own]] + place], starts[own] + place
+                low, high = (_placed(wanted, np.maximum(due + shift, 0)) for shift in (-budgets[own], budgets[own] + 1))
+                nearest = places.take(np.searchsorted(places, low), mode="clip")
+                n_missing += np.bincount(own[(nearest < low) | (nearest >= high)], minlength=len(items))
+            rows = np.searchsorted(offsets, positions[hit], "right") - 1
+            yield from map(tuple, np.column_stack([rows, items, starts - offsets[rows]])[n_missing <= budgets].tolist())
+
+
+def _placed(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Numbers that sort by half of a word's hash and then by its position."""
+    return words << 32 | positions.astype(np.uint64)
+
+
+def _unfolded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and beside it the numbers from 0."""
+    indices = np.repeat(np.arange(len(counts)), counts)
+    return indices, np.arange(len(indices)) - offsets_of(counts)[indices]
+
+
+def _in_portions(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``_unfolded``, a bounded part at a time."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _PORTION_WORDS)) + 1
+    for first, end in pairwise([0, *cuts, len(counts)]):
+        indices, ranks = _unfolded(counts[first:end])
+        if len(indices):
+            yield first + indices, ranks
 
 
 def _window_hashes(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
