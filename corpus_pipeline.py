@@ -2,11 +2,14 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return rows of ``docs`` unchanged, whatever other columns those have. A null text counts as
-empty, a null id is an id like any other, and an empty table stays empty.
+empty, a null id is an id like any other, and an empty table stays empty. A text of any length is taken
+whole by one task, which needs up to some fifty times its size in memory.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.llm.corpus import read_table
@@ -15,11 +18,14 @@ from tripledger.llm.exact_dedup import drop_exact_duplicates
 from tripledger.llm.language_id import drop_unidentified, train_classifier
 from tripledger.llm.queries import packed_pieces
 from tripledger.llm.simhash import drop_near_duplicates
-from tripledger.sources.scratch import materialize
+from tripledger.sources.scratch import materialize_in_turn
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows, and drop the texts that have no letter or no clear language."""
+    """Learn the languages from the labelled rows, and drop the texts that are not clearly in one of them.
+
+    A text on which two languages tie goes. Repeated rows each count in training, and share their fate.
+    """
     return drop_unidentified(docs, train_classifier(docs))
 
 
@@ -34,12 +40,18 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``, even a slightly edited one."""
+    """Drop the documents that hold an item of the folder's ``benchmark``, even a slightly edited one.
+
+    It does not matter which of several items matches best. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a sequence of at most 4096."""
+    """One row per piece of a document, with its ids and its place in a sequence of at most 4096.
+
+    Repeated rows are each packed. Ties between places are settled as ``pack_documents`` says.
+    """
     return packed_pieces(docs)
 
 
@@ -54,7 +66,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_in_turn(read_table(spark, sf_dir), steps)

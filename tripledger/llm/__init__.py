@@ -7,6 +7,7 @@ Unless its own docstring says more, odd input is treated like this:
 - A *document* is an id together with a text. Rows that agree in both are *repeated rows*. Rows that
   share an id but not a text are different documents.
 - Other columns are never read, whatever they are called. The ``drop_*`` functions hand them on.
+- A text of any length is taken whole. One task holds it, and needs a multiple of its size in memory.
 - An empty table gives an empty result with the usual columns.
 
 Nothing else in the library depends on this package.

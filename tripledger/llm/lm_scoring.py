@@ -23,7 +23,8 @@ def score_documents(
 ) -> DataFrame:
     """Score all texts under models learned from the rows for which ``held_out`` is not true.
 
-    Both models read A to Z in lower case, and an end mark after each text. Returns per document:
+    Both models read A to Z in lower case, and an end mark after each text. A long text is scored whole,
+    in one task. Returns per document:
 
     - ``doc_id`` and ``held_out``;
     - by context-tree weighting over ``depth`` bytes of context: ``score``, the log10 probability of the

@@ -38,7 +38,8 @@ def pack_documents(
 
     Returns one row per piece: ``doc_id``, ``start`` in its document, ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian unsigned 32-bit numbers.
-    A null or empty text is its ``end_id`` alone. Repeated rows are each packed.
+    A null or empty text is its ``end_id`` alone. Repeated rows are each packed. Of fill levels that tie, a piece
+    takes the highest. A long text is tokenized whole, in some fifty times its size of memory.
     """
     if capacity < 1 or (min_cut is not None and min_cut < 1):
         raise ValueError("capacity and min_cut must be positive")

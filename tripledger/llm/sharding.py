@@ -34,6 +34,7 @@ def build_directory(
     empty ones too. A document weighs the UTF-8 bytes of its text, a null one nothing. Rows are hashed
     by ``doc_id``, or by their text if that is null. Rows with one hash, such as repeated rows, cannot
     be parted: if they alone exceed the limit, they get a bucket of their own that is ``oversized``.
+    So does a single text that is longer than the limit.
     """
     entries = materialize(docs.select(_hash_key().alias("key"), F.octet_length(whole_text()).alias("n_bytes")))
     if directory is None:

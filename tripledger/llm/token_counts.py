@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
 
     Words are runs of anything but ASCII white space, of any length. Each is cut from the left into
     the longest pieces that match. A word on which that gets stuck is unknown and counts as one token.
-    A null or empty text has no tokens, and repeated rows are each reported.
+    A null or empty text has no tokens, and repeated rows are each reported. A long text is counted whole, in
+    one task.
     """
     automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(vocabulary))
     figures = "n_words long, n_tokens long, n_unknown long"
