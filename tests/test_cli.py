@@ -1,5 +1,6 @@
 """The command line, driven as an operator would."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from tests.samples import PLANS, booking, client, detail, feed, provider, trip
 from tripledger import Warehouse, open_folder
 from tripledger.cli import main
 from tripledger.schema import BOOKING_FEED
+from tripledger.settings import TINY_TABLE_BYTES
 from tripledger.streaming.inbox import Inbox
 
 OPENING = {
@@ -54,6 +56,26 @@ def test_deliveries_are_loaded_once_and_late_parents_free_the_quarantine(spark,
     assert run("history", root).endswith("5 - travellers, last_tier_refresh")
 
 
+def test_a_damaged_log_is_replayed_into_buckets_and_reconciled(spark, run, root, write_folder, tmp_path, configure):
+    configure({TINY_TABLE_BYTES: 2**22})
+    twin, differences, delivery = (tmp_path / name for name in ("twin", "differences", "delivery"))
+    run("init", twin, "--adopt", root)
+    run("compact", root, "travellers", "bookings", "--buckets", 3)
+    assert run("reconcile", root, twin, differences) == "The warehouses hold the same rows"
+
+    correction, purchase = feed({"column_name": "wallet", "client_id": 1, "wallet": "7"}, booking(3, 1))
+    delivery.mkdir()
+    (delivery / "update_feed.json").write_text(json.dumps(correction, default=str))
+    # The second record is cut off on purpose.
+    (delivery / "booking_feed.json").write_text(json.dumps(purchase, default=str) + '\n{"seq": 3, "boo')
+    assert run("replay", root, delivery, "--format", "json").endswith("1 broken records are in quarantine_records")
+    assert clients(spark, root) == [(1, 9, "BASIC"), (2, 0, "ELITE")]
+    with pytest.raises(SystemExit, match="differ"):
+        run("reconcile", root, twin, differences)
+    summary = tuples(Warehouse(spark, differences).snapshot()["reconciliation"])
+    assert summary == [("bookings", "3", 1, 0, None), ("travellers", "1", 1, 1, "wallet")]
+
+
 def test_updates_and_merges(spark, run, root, write_folder):
     data = write_folder(
         update_feed=feed({"column_name": "wallet", "client_id": 1, "wallet": "7"}, {"column_name": "city"}),

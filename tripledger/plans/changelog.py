@@ -26,6 +26,7 @@ from tripledger.operators.updates import CLIENT_CELLS
 from tripledger.plans import amendments
 from tripledger.plans.loads import Load, admit, as_replayed, replay_log
 from tripledger.scaling.joins import join_lookup
+from tripledger.scaling.keyed import without_keys
 from tripledger.schema import (
     BOOKING_FEED,
     BOOKINGS,
@@ -35,6 +36,7 @@ from tripledger.schema import (
     FEEDS,
     MASTER_FEED,
     UPDATE_FEED,
+    quarantine_of,
 )
 from tripledger.session import in_parallel
 from tripledger.sources.scratch import materialize
@@ -52,7 +54,7 @@ class Replay(Load):
     def effects(self) -> DataFrame:
         """Per ``feed`` and ``seq``: the ``outcome``, and the ``wallet``, ``tier`` or ``provider_id`` just after it.
 
-        Updates that an earlier run had already applied or overtaken are not listed.
+        Updates that an earlier run had already applied, overtaken or rejected are not listed.
         """
         effects = [trace.withColumn("outcome", F.lit(ACCEPTED)) for trace in self._traces]
         for screening in dict.fromkeys(self.screenings.values()):
@@ -71,6 +73,8 @@ def replay_changes(db: Database, feeds: Mapping[str, DataFrame]) -> Replay:
     rows = {name: feeds[name] if name in feeds else local_frame(db.spark, [], own.ddl) for name, own in FEEDS.items()}
     master = replay_log(db, {MASTER_FEED.name: rows[MASTER_FEED.name]})
     db, update_rows = as_replayed(db, master), rows[UPDATE_FEED.name]
+    if quarantine_of(UPDATE_FEED) in db:
+        update_rows = materialize(without_keys(update_rows, db[quarantine_of(UPDATE_FEED)], ["seq"]))
 
     client_screening = updates.screen_client_updates(db, update_rows)
     client_updates = materialize(_new_client_updates(db, client_screening))
@@ -92,7 +96,7 @@ def replay_changes(db: Database, feeds: Mapping[str, DataFrame]) -> Replay:
     inserts = master.then(bookings).then(admit(details, DETAIL_TABLES))
     booking_versions = provider_updates.groupBy("booking_id").agg(F.max("seq").alias("winning_seq"))
     changes = (
-        (inserts + amendments.quarantine_once(db, all_updates))
+        inserts.append(quarantine_of(UPDATE_FEED), all_updates.rejected())
         .update(CLIENTS.name, _last_values(ledger, "client_id", *CLIENT_CELLS))
         .update(BOOKINGS.name, _last_values(assignments, "booking_id", "provider_id"))
         .upsert(amendments.CLIENT_VERSIONS, _client_versions(client_updates), ["client_id"])
