@@ -1,6 +1,7 @@
 """Extendible hashing against splitting one bucket at a time."""
 
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -73,3 +74,13 @@ def test_the_query_puts_a_small_corpus_into_one_shard(spark, small_dir):
     rows = stored_rows(small_dir)
     expected = [(row[0], weight([row]), 1, "", len(rows), weight(rows), False) for row in rows]
     assert_same_rows(records(queries.sharding(spark, small_dir)), expected)
+
+
+def test_the_query_reads_several_shards_back(spark, small_dir):
+    rows, shards = stored_rows(small_dir), Counter()
+    placed = records(queries.sharding(spark, small_dir, max_shard_bytes=50_000))
+    for row in placed:
+        shards[row["shard_id"]] += row["n_bytes"]
+    assert sorted(row["doc_id"] for row in placed) == sorted(doc_id for doc_id, _ in rows) and len(shards) > 4
+    assert all(row["shard_bytes"] == shards[row["shard_id"]] for row in placed)
+    assert all(row["shard_bytes"] <= 50_000 or row["shard_docs"] == 1 for row in placed)

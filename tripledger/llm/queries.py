@@ -17,7 +17,7 @@ from tripledger.llm.lm_scoring import score_documents
 from tripledger.llm.packing import pack_documents
 from tripledger.llm.records import write_records
 from tripledger.llm.secret_scan import FORMS, scan_secrets
-from tripledger.llm.sharding import build_directory, hash_prefix, write_shards
+from tripledger.llm.sharding import MAX_SHARD_BYTES, build_directory, hash_prefix, write_shards
 from tripledger.llm.simhash import near_duplicates
 from tripledger.llm.substring_dedup import remove_repeated_passages
 from tripledger.llm.token_counts import count_tokens, read_vocabulary
@@ -64,10 +64,10 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir), is_held_out(n_folds=7, fold=2))
 
 
-def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharding(spark: SparkSession, data_dir: str, max_shard_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Write the documents as shards of at most 64 MiB, and list from the written files where each one went."""
     docs = read_table(spark, data_dir)
-    directory = build_directory(docs)
+    directory = build_directory(docs, max_shard_bytes)
     written = write_shards(docs, directory, new_folder(spark, "shards"))
     placed = written.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), "shard_id")
     return placed.join(broadcast_if_small(directory), "shard_id").select(
