@@ -1,7 +1,9 @@
 """The detail stream answers from its state where it can, and gives the model's tables whatever else happens."""
 
 from functools import partial
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
@@ -60,9 +62,9 @@ class Rig:
         for raw in self.tables["detail_feed"][first - 1 : last]:
             self.agency.offer("detail_feed", raw)
 
-    def run(self, first: int, last: int) -> None:
+    def run(self, first: int, last: int, **options) -> None:
         self.deliver(first, last)
-        stream_details(self.warehouse, self.inbox.stream()).awaitTermination()
+        stream_details(self.warehouse, self.inbox.stream(), **options).awaitTermination()
 
     def correct_providers(self) -> None:
         self.warehouse.run(partial(update_booking_providers, update_rows=self.source["update_feed"]))
@@ -105,6 +107,26 @@ def test_no_row_is_looked_up_and_other_jobs_changes_reach_the_state_as_a_small_l
     assert (full, same_epoch, after_removal) == ((1, 60), 1, (2, 56)) and 6 < n_changed <= 15
 
 
+def test_between_two_settlements_no_batch_opens_the_bookings(rig):
+    own = rig(agency_tables(requests_for(range(70), 300), update_feed=CORRECTIONS))
+    own.run(1, 100, settle_every=3)
+    (path,) = (Path(urlparse(file).path) for file in own.source["bookings"].inputFiles())
+    content = path.read_bytes()
+    # Spoilt on purpose, so that any scan would fail.
+    path.write_bytes(bytes(len(content)))
+    own.run(101, 200, settle_every=3)
+    path.write_bytes(content)
+    own.run(201, 250, settle_every=3)
+    assert_same_tables(own.warehouse.snapshot(), own.agency)
+
+    own.run(251, 300, settle_every=3)
+    assert not own.warehouse.snapshot()[trip_state.PENDING_MOVES].isEmpty()
+    own.correct_providers()
+    own.warehouse.run(trip_state.settle_moves)
+    assert_same_tables(own.warehouse.snapshot(), own.agency)
+    assert own.warehouse.snapshot()[trip_state.PENDING_MOVES].isEmpty()
+
+
 def test_only_rows_of_a_large_trip_or_one_with_a_dangling_provider_are_looked_up(rig, monkeypatch):
     monkeypatch.setattr(trip_state, "MAX_TRIP_BOOKINGS", 10)
     special = [booking(BASE + n, 15, n % 7) for n in range(60, 75)] + [booking(BASE + n, 16, n - 70) for n in (75, 79)]

@@ -46,6 +46,7 @@ from tripledger.streaming.loads import (
     stream_provider_updates,
 )
 from tripledger.streaming.revenue import stream_daily_revenue
+from tripledger.streaming.trip_state import settle_moves
 
 # Each streaming job, and the feeds that it reads.
 STREAMS = {
@@ -134,13 +135,19 @@ def merge_revenue(spark: SparkSession, warehouse: str, data: str, file_format: s
     _show_counts(revenue.summary_with_actions(target.snapshot()), "year", "action")
 
 
-def stream(spark: SparkSession, warehouse: str, job: str, inboxes: str, interval: str | None, as_of: date) -> None:
+def stream(
+    spark: SparkSession, warehouse: str, job: str, inboxes: str, interval: str | None, as_of: date, settle_every: int
+) -> None:
     """Start or resume a streaming job."""
     start, feeds = STREAMS[job]
-    if start is stream_tier_crossings:
-        start = partial(start, as_of=as_of)
+    options = {stream_tier_crossings: {"as_of": as_of}, stream_details: {"settle_every": settle_every}}.get(start, {})
     sources = [Inbox(spark, f"{inboxes}/{feed.name}", feed.ddl).stream() for feed in feeds]
-    start(_open(spark, warehouse), *sources, interval=interval).awaitTermination()
+    start(_open(spark, warehouse), *sources, interval=interval, **options).awaitTermination()
+
+
+def settle(spark: SparkSession, warehouse: str) -> None:
+    """Write the moves that a details stream with --settle-every has left pending to the bookings."""
+    _open(spark, warehouse).run(settle_moves)
 
 
 def end_waits(spark: SparkSession, warehouse: str) -> None:

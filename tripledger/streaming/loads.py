@@ -32,12 +32,16 @@ def stream_bookings(warehouse: Warehouse, stream: DataFrame, interval: str | Non
     return start_job(warehouse, "bookings", stream, ingest_bookings, interval)
 
 
-def stream_details(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_details(
+    warehouse: Warehouse, stream: DataFrame, interval: str | None = None, *, settle_every: int = 1
+) -> StreamingQuery:
     """Append detail rows and consolidate providers as the rows arrive in ``seq`` order.
 
-    The rows are judged from Spark's state store, not from the stored bookings; ``trip_state`` says how.
+    The rows are judged from Spark's state store, not from the stored bookings; ``trip_state`` says how. With
+    ``settle_every`` above 1, the stored providers lag by fewer batches than that: run ``settle_moves`` before any
+    other job that relies on them.
     """
-    return TripState(warehouse, "details").start(stream, interval)
+    return TripState(warehouse, "details", settle_every).start(stream, interval)
 
 
 def stream_insert_log(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

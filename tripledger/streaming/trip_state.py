@@ -8,6 +8,9 @@ the same answers. A full load begins an *epoch*.
 The state only ever spares work. Rows that it does not answer, such as those of a very large trip, are
 judged against the tables. So are all rows once it is *stale*: because another job changed the bookings
 while the stream ran, or one key got too many rows. The next start then begins a new epoch.
+
+Writing moves to the bookings costs the files that hold them. A job can therefore collect its moves as
+*pending* and *settle* them only every so often. The batches in between do not open the bookings at all.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.database import Database
+from tripledger.database import Changes, Database
 from tripledger.frames import constants, local_frame, union_all
 from tripledger.functions.logic import first_true
 from tripledger.functions.services import kind_mask
@@ -28,8 +31,9 @@ from tripledger.kernels.held_trips import NOT_HELD, OVERRUN, ROUTED, TripFinder,
 from tripledger.operators.admission import Screening, is_accepted, screen_details
 from tripledger.operators.consolidation import sold_kinds
 from tripledger.operators.validation import validate
-from tripledger.plans.loads import Load, admit_details, ingest_details
+from tripledger.plans.loads import Load, admit, admit_details, ingest_details
 from tripledger.scaling.joins import join_lookup
+from tripledger.scaling.keyed import narrowed_to
 from tripledger.schema import BOOKINGS, DETAIL_FEED, DETAIL_TABLES, PROVIDERS
 from tripledger.session import configured
 from tripledger.settings import max_group_rows
@@ -41,11 +45,13 @@ from tripledger.streaming.runner import label_of, start_job
 
 logger = logging.getLogger(__name__)
 
+PENDING_MOVES = "pending_moves"
 GROUP_BOOKINGS = 1000
 # A request reads its whole group, so a trip with more bookings than this is left to the tables.
 MAX_TRIP_BOOKINGS = 10_000
 
 _HELD = ("epoch", "version", "booking_id", "trip_group", "trip_id", "provider_id", "sells")
+_MOVE = ("provider_before", "provider_after")
 _ANSWERS = "seq bigint, outcome string, provider_before bigint, provider_after bigint"
 # RocksDB keeps the state off the heap, and a batch then uploads only what it changed.
 _STORE_SETTINGS = {
@@ -57,32 +63,49 @@ _STORE_SETTINGS = {
 _starting = Lock()
 
 
+def settle_moves(db: Database) -> Changes:
+    """Write the pending moves to the bookings, except where another job has given a booking a provider since."""
+    if PENDING_MOVES not in db or db[PENDING_MOVES].isEmpty():
+        return Changes()
+    turn = F.struct("batch", "seq")
+    ends = F.min_by("provider_before", turn).alias("provider_id"), F.max_by("provider_after", turn).alias("reached")
+    moves = db[PENDING_MOVES].groupBy("booking_id").agg(*ends)
+    valid = moves.join(narrowed_to(db[BOOKINGS.name], moves, ["booking_id"]), ["booking_id", "provider_id"])
+    cells = materialize(valid.selectExpr("booking_id", "reached AS provider_id"))
+    return Changes().update(BOOKINGS.name, cells).replace(PENDING_MOVES, db[PENDING_MOVES].limit(0))
+
+
 class TripState:
-    """The state of the streaming job ``name``, brought up to date with the warehouse."""
+    """The state of the streaming job ``name``, which settles its moves in every ``settle_every``-th batch."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self._warehouse, self._name, self._spark = warehouse, name, warehouse.spark
+    def __init__(self, warehouse: Warehouse, name: str, settle_every: int = 1):
+        if settle_every < 1:
+            raise ValueError("settle_every must be positive")
+        self._warehouse, self._name, self._spark, self._settle_every = warehouse, name, warehouse.spark, settle_every
         self._notes = Folder(self._spark, warehouse.stream_checkpoint(f"{name}_state"))
         self._loads = Inbox(self._spark, self._notes.locate("loads"), _longs(*_HELD))
         self._max_rows = max_group_rows(self._spark)
         # The name of a load says which version it reflects, and the epoch and number of groups that it belongs to.
         latest = max(self._loads.deliveries(), default="0-0-0")
         self._version, self._epoch, self._n_groups = map(int, latest.split("-"))
-        with scratch_scope(self._spark):
-            self._catch_up()
 
     def start(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
-        """Start or resume the job on a stream of the detail feed."""
+        """Bring the state up to date with the warehouse, and start or resume the job on the detail feed."""
+        with scratch_scope(self._spark):
+            self._catch_up()
         # A query takes its store from the session as it starts, so the settings are needed only for that moment.
         with _starting, configured(self._spark, _STORE_SETTINGS):
             return start_job(self._warehouse, self._name, self._with_answers(stream), self._load_batch, interval)
 
     def _catch_up(self) -> None:
         """Deliver the bookings that the state lacks."""
-        db, synced = self._warehouse.snapshot(), max(self._version, self._last_commit())
+        synced = max(self._version, self._last_commit())
         is_sound = self._epoch > 0 and not self._notes.exists(f"stale/{self._epoch}")
         if is_sound and self._is_unchanged_since(synced):
             return
+        if (pending := settle_moves(self._warehouse.snapshot())).tables:
+            self._warehouse.run(lambda _: pending)
+        db = self._warehouse.snapshot()
         if is_sound and not self._has_lost_rows(synced):
             bookings = self._warehouse.added_since(synced)[BOOKINGS.name]
         else:
@@ -140,17 +163,21 @@ class TripState:
         if not self._can_trust(batch):
             logger.warning("The state of %r is stale. Until a restart, rows are judged against the tables", self._name)
             self._notes.make(f"stale/{self._epoch}")
-            return ingest_details(db, raw)
-
-        answers = batch.where(F.isnotnull("outcome")).select("seq", "outcome", "provider_before", "provider_after")
-        refusal = first_true({"invalid": F.col("faults") != "", "no_booking": F.isnull("booking_id")})
-        moves = {name: F.when(is_accepted(), F.col(name)) for name in ("provider_before", "provider_after")}
-        verdict = {"outcome": F.coalesce(refusal, "outcome"), "step": F.col("seq"), **moves}
-        judged = materialize(validate(raw, *DETAIL_TABLES).join(answers, "seq", "left").withColumns(verdict))
-        rows, unanswered = [judged.where(F.isnotnull("outcome"))], judged.where(F.isnull("outcome"))
-        if not unanswered.isEmpty():
-            rows.append(screen_details(db, materialize(unanswered.select(*DETAIL_FEED.columns))).rows)
-        return admit_details(Screening(DETAIL_FEED, union_all(rows)))
+            settled = settle_moves(db)
+            return Load(settled).then(ingest_details(db.apply(settled), raw))
+
+        judged = materialize(_judged(raw, batch))
+        answered, unanswered = judged.where(F.isnotnull("outcome")), judged.where(F.isnull("outcome"))
+        number, is_complete = self._warehouse.manifest().done.get(label_of(self._name), -1) + 1, unanswered.isEmpty()
+        if is_complete and (number + 1) % self._settle_every:
+            moves = answered.where("provider_after <> provider_before").select("seq", "booking_id", *_MOVE)
+            pending = Changes().append(PENDING_MOVES, moves.withColumn("batch", F.lit(number)))
+            return admit(Screening(DETAIL_FEED, answered), DETAIL_TABLES, pending)
+
+        settled, rows = settle_moves(db), [answered]
+        if not is_complete:
+            rows.append(screen_details(db.apply(settled), materialize(unanswered.select(*DETAIL_FEED.columns))).rows)
+        return Load(settled).then(admit_details(Screening(DETAIL_FEED, union_all(rows))))
 
     def _can_trust(self, batch: DataFrame) -> bool:
         """Whether the state held exactly the current bookings when it answered this batch."""
@@ -182,5 +209,14 @@ class TripState:
         return min(n_bookings, math.ceil(self._max_rows / 8))
 
 
+def _judged(raw: DataFrame, batch: DataFrame) -> DataFrame:
+    """Raw rows as ``screen_details`` gives them, except that the ``outcome`` of an unanswered one is null."""
+    answers = batch.where(F.isnotnull("outcome")).select("seq", "outcome", *_MOVE)
+    refusal = first_true({"invalid": F.col("faults") != "", "no_booking": F.isnull("booking_id")})
+    moves = {name: F.when(is_accepted(), F.col(name)) for name in _MOVE}
+    verdict = {"outcome": F.coalesce(refusal, "outcome"), "step": F.col("seq"), **moves}
+    return validate(raw, *DETAIL_TABLES).join(answers, "seq", "left").withColumns(verdict)
+
+
 def _longs(*names: str) -> str:
     return ", ".join(f"`{name}` bigint" for name in names)
