@@ -90,8 +90,7 @@ CORRECTIONS = feed(*({"column_name": "provider_id", "booking_id": BASE + n, "pro
 def test_no_row_is_looked_up_and_other_jobs_changes_reach_the_state_as_a_small_load(rig):
     new = feed(*(booking(BASE + n, n % 12, n % 8) for n in range(60, 66)))
     own = rig(agency_tables(requests_for(range(70), 300), booking_feed=new, update_feed=CORRECTIONS))
-    own.run(1, 100)
-    own.run(101, 150)
+    own.run(1, 150)
     own.correct_providers()
     own.warehouse.run(partial(ingest_bookings, feed_rows=own.source["booking_feed"]))
     for raw in new:

@@ -142,7 +142,8 @@ class Database(Mapping[str, DataFrame]):
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Database:
         """This database with some tables added or exchanged."""
-        return Database(self.spark, [*self, *tables], ChainMap(dict(tables), self).__getitem__, self._buckets)
+        buckets = ChainMap(tables._buckets, self._buckets) if isinstance(tables, Database) else self._buckets
+        return Database(self.spark, [*self, *tables], ChainMap(tables, self).__getitem__, buckets)
 
     def with_rows(self, name: str, rows: DataFrame) -> Database:
         """This database with more rows in one table. Spark keeps a partitioning that both sides of a union have."""

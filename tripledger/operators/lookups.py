@@ -35,6 +35,9 @@ def look_up(rows: DataFrame, db: Database, parent: Table, *columns: Column | str
     spread_by = next((name for name in _ROW_IDENTITIES if name in rows.columns), None)
     if on is None and parent is not PLANS and spread_by:
         is_match = (nulls_spread(parent.key, spread_by) == F.col("parent_key")) & F.isnotnull(parent.key)
+    if on is not None:
+        # Rows that are already hashed into more partitions than the table has buckets would make Spark shuffle it.
+        rows = db.hashed_like(parent.name, rows, on)
     if SINCE in stored.columns:
         columns = (*columns, SINCE)
         is_match &= F.coalesce(SINCE, "seq") <= F.col("seq")

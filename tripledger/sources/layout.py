@@ -60,7 +60,9 @@ def arranged(rows: DataFrame, key: Sequence[str], layout: Layout, *, by_year: bo
 
 def save(rows: DataFrame, path: str, key: Sequence[str], layout: Layout, file_rows: int) -> None:
     """Write ``arranged`` rows to a new folder."""
-    writer = rows.write.format("parquet").option("maxRecordsPerFile", file_rows)
+    # The warehouse's manifest says that a folder is complete, so it needs no marker of its own.
+    writer = rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer = writer.option("maxRecordsPerFile", file_rows)
     if key:
         # A dictionary is read whole for a single page, and ids repeat too rarely to gain from one.
         plain_ids = {f"parquet.enable.dictionary#{name}": False for name in rows.columns if name.endswith("_id")}

@@ -50,6 +50,7 @@ _RANGE_FACTOR = 8
 MAX_PARTS = 32
 # How the names of folders end that are partitioned by year.
 _BY_YEAR = "-by-year"
+_FILE = "_file_name"
 # The label of the commits of a teardown. Only its last commit, which clears all labels, takes it away again.
 TEARDOWN = "teardown"
 
@@ -218,7 +219,7 @@ class Warehouse:
         return manifest
 
     def _scan(self, table: StoredTable, *, from_year: int | None = None, with_file: bool = False) -> DataFrame:
-        """A table's rows, perhaps with the name of their ``file``. A filter on that keeps Spark from opening others."""
+        """A table's rows, perhaps with the name of their file. A filter on that keeps Spark from opening others."""
         scans, plain = [], []
         for path in map(self.folder.locate, table.parts):
             if table.layout.buckets:
@@ -231,12 +232,12 @@ class Warehouse:
         if plain:
             scans.append(self.spark.read.schema(table.ddl).parquet(*plain))
         if not scans:
-            return local_frame(self.spark, [], f"{table.ddl}, file string" if with_file else table.ddl)
+            return local_frame(self.spark, [], f"{table.ddl}, {_FILE} string" if with_file else table.ddl)
         if not with_file and not table.retired:
             return union_all(scans)
-        named = union_all(scan.withColumn("file", F.col("_metadata.file_name")) for scan in scans)
-        current = named.where(~F.col("file").isin(table.retired))
-        return current if with_file else current.drop("file")
+        named = union_all(scan.withColumn(_FILE, F.col("_metadata.file_name")) for scan in scans)
+        current = named.where(~F.col(_FILE).isin(table.retired))
+        return current if with_file else current.drop(_FILE)
 
     def _surplus(self, own: Manifest, other: Manifest) -> Database:
         def unshared(table: StoredTable, partner: StoredTable) -> list[DataFrame]:
@@ -257,7 +258,7 @@ class Warehouse:
 
     def _rows_of_files(self, table: StoredTable, files: list[str]) -> DataFrame:
         named = self._scan(table if files else table.emptied(), with_file=True)
-        return named.where(F.col("file").isin(files)).drop("file")
+        return named.where(F.col(_FILE).isin(files)).drop(_FILE)
 
     def _stage_table(self, name: str, changes: Changes, base: Manifest) -> StoredTable:
         """Write as little as will do: the new rows, the files with changed rows, or else the whole table."""
@@ -273,9 +274,9 @@ class Warehouse:
 
     def _rewrite_touched(self, name: str, table: StoredTable, changes: Changes, key: Sequence[str]) -> StoredTable:
         keys = union_all(change.rows.select(*key) for change in changes if change.key)
-        located = narrowed_to(self._scan(table, with_file=True).select(*key, "file"), keys, key)
-        touched = join_on_key(located, keys, key, "left_semi").select("file").distinct()
-        files = [row.file for row in touched.collect()]
+        located = narrowed_to(self._scan(table, with_file=True).select(*key, _FILE), keys, key)
+        touched = join_on_key(located, keys, key, "left_semi").select(_FILE).distinct()
+        files = [row[_FILE] for row in touched.collect()]
         if not files and all(change.mode == "update" for change in changes):
             return table
         old_rows = self._rows_of_files(table, files)

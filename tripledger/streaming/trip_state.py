@@ -36,7 +36,7 @@ from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.keyed import narrowed_to
 from tripledger.schema import BOOKINGS, DETAIL_FEED, DETAIL_TABLES, PROVIDERS
 from tripledger.session import configured
-from tripledger.settings import max_group_rows
+from tripledger.settings import max_group_rows, shuffle_partitions
 from tripledger.sources.folders import Folder
 from tripledger.sources.scratch import materialize, scratch_scope
 from tripledger.sources.warehouse import Warehouse
@@ -50,6 +50,7 @@ GROUP_BOOKINGS = 1000
 # A request reads its whole group, so a trip with more bookings than this is left to the tables.
 MAX_TRIP_BOOKINGS = 10_000
 
+_PARTITION_GROUPS = 1000
 _HELD = ("epoch", "version", "booking_id", "trip_group", "trip_id", "provider_id", "sells")
 _MOVE = ("provider_before", "provider_after")
 _ANSWERS = "seq bigint, outcome string, provider_before bigint, provider_after bigint"
@@ -93,8 +94,11 @@ class TripState:
         """Bring the state up to date with the warehouse, and start or resume the job on the detail feed."""
         with scratch_scope(self._spark):
             self._catch_up()
-        # A query takes its store from the session as it starts, so the settings are needed only for that moment.
-        with _starting, configured(self._spark, _STORE_SETTINGS):
+        # Every partition has stores of its own, which each batch opens and commits, so there are no more than needed.
+        n_needed = max(self._spark.sparkContext.defaultParallelism, self._n_groups // _PARTITION_GROUPS)
+        partitions = {"spark.sql.shuffle.partitions": str(min(n_needed, shuffle_partitions(self._spark)))}
+        # A query takes these from the session as it starts, so they are needed only for that moment.
+        with _starting, configured(self._spark, _STORE_SETTINGS | partitions):
             return start_job(self._warehouse, self._name, self._with_answers(stream), self._load_batch, interval)
 
     def _catch_up(self) -> None:
