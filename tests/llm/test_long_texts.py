@@ -36,5 +36,5 @@ def test_the_end_of_a_long_text_counts_everywhere(spark, tmp_path):
     assert [by_id["simhash_dedup"][own]["component_id"] for own in (2, 3, 4, 6)] == [1, 1, 4, 6]
     assert by_id["token_counts"][3]["n_words"] == n_words + own_words
     assert by_id["language_id"][4]["lang_pred"] == "ru"
-    assert sorted(by_id["all"]) == [1, 4, 6, 8]
-    assert sum(row["length"] for row in results[-1] if row["doc_id"] == 1) == by_id["all"][1]["doc_tokens"] > n_words
+    assert sorted(by_id["all"]) == [2, 4, 6, 8]
+    assert sum(row["length"] for row in results[-1] if row["doc_id"] == 2) == by_id["all"][2]["doc_tokens"] > n_words
