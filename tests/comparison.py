@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.row_model import Agency
-from tripledger import Database
+from tripledger import Database, Warehouse
 from tripledger.queries.sql import statement
 from tripledger.schema import FEEDS, TABLES, quarantine_of
 
@@ -53,6 +53,18 @@ def sizes_returned(monkeypatch, module, name: str) -> list[int]:
     return sizes
 
 
+def fail_once_after(monkeypatch, method: str) -> None:
+    """Make the next call of a warehouse method do its work and then fail, as a crash would."""
+    original = getattr(Warehouse, method)
+
+    def crashing(*args, **kwargs):
+        original(*args, **kwargs)
+        monkeypatch.setattr(Warehouse, method, original)
+        raise RuntimeError("power cut")
+
+    monkeypatch.setattr(Warehouse, method, crashing)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table and feed of a data folder."""
     connection = duckdb.connect()

@@ -132,6 +132,17 @@ def test_a_stream_catches_up_on_its_inbox(spark, run, root, database, tmp_path):
     assert tuples(Warehouse(spark, root).snapshot()["tier_signals"], "tier", "spend") == [("PLUS", 5001)]
 
 
+def test_pending_credits_are_exported_at_once_and_stored_by_a_command(spark, run, root, database, tmp_path):
+    rows = database(booking_feed=feed(booking(3, 2, price=50)))["booking_feed"]
+    Inbox(spark, tmp_path / "inboxes" / "booking_feed", BOOKING_FEED.ddl).deliver(rows)
+    run("stream", root, "bookings", tmp_path / "inboxes", "--settle-every", "9")
+    run("export", root, tmp_path / "files")
+    assert tuples(spark.read.parquet(str(tmp_path / "files" / "travellers.parquet")), "wallet") == [(0,), (5,)]
+    assert clients(spark, root)[1] == (2, 0, "ELITE")
+    run("settle", root)
+    assert clients(spark, root)[1] == (2, 5, "ELITE")
+
+
 def test_an_export_builds_a_second_warehouse_that_can_be_published(spark, run, root, tmp_path):
     run("export", root, tmp_path / "files", "--format", "csv")
     run("build", tmp_path / "second", tmp_path / "files", "--format", "csv")

@@ -15,8 +15,10 @@ from tripledger.operators.reports import trip_bookings
 from tripledger.plans.loads import replay_log
 from tripledger.scaling import ranges
 from tripledger.scaling.ranges import MAX_LISTED_KEYS, MAX_LISTS, MAX_RANGES, near_keys
-from tripledger.schema import BOOKINGS, CLIENTS, TRIPS
+from tripledger.schema import BOOKING_FEED, BOOKINGS, CLIENTS, TRIPS
 from tripledger.sources.layout import Layout
+from tripledger.streaming.inbox import Inbox
+from tripledger.streaming.loads import stream_bookings
 
 
 @pytest.fixture
@@ -44,8 +46,11 @@ def test_the_longest_key_list_gives_exactly_its_rows(spark, configure, tmp_path,
     assert tuples(near_keys(spark.read.parquet(str(tmp_path / "ids")), keys, "id")) == [(key,) for key in wanted]
 
 
-def bytes_to_screen_scattered_bookings(spark, write_folder, folder, n_rows: int, n_keys: int) -> int:
-    """Every table has ``n_rows``. Half of the batch's booking ids are taken, and all its ids lie far apart."""
+def bytes_for_scattered_bookings(spark, write_folder, folder, n_rows: int, n_keys: int) -> dict[str, int]:
+    """What ``screening`` a batch reads, and what its whole micro-batch has ``read`` and ``written`` if it is unpaid.
+
+    Every table has ``n_rows``. Half of the batch's booking ids are taken, and all its ids lie far apart.
+    """
     random = Random(n_rows)
     ids = [2 * own + n % 2 for n, own in enumerate(random.sample(range(n_rows), n_keys))]
     rows = feed(*(booking(own, random.randrange(n_rows)) for own in ids))
@@ -63,15 +68,23 @@ def bytes_to_screen_scattered_bookings(spark, write_folder, folder, n_rows: int,
     n_bytes = bytes_read(spark) - before
     expected = sorted((own, "accepted" if own % 2 else "duplicate") for own in ids)
     assert tuples(screening.rows, "booking_id", "outcome") == expected
-    return n_bytes
+
+    inbox = Inbox(spark, folder / "inbox", BOOKING_FEED.ddl)
+    inbox.deliver(open_folder(spark, data_dir)["booking_feed"])
+    before, stored = bytes_read(spark), warehouse.folder.size("tables")
+    stream_bookings(warehouse, inbox.stream(), settle_every=2).awaitTermination()
+    whole_batch = {"read": bytes_read(spark) - before, "written": warehouse.folder.size("tables") - stored}
+    assert warehouse.snapshot()["bookings"].count() == n_rows + n_keys // 2
+    return {"screening": n_bytes, **whole_batch}
 
 
 def test_scattered_ids_read_less_than_thrice_as_much_of_tenfold_tables(spark, write_folder, tmp_path, counted_reads):
     small, large = (
-        bytes_to_screen_scattered_bookings(spark, write_folder, tmp_path / str(n_rows), n_rows, n_keys=200)
+        bytes_for_scattered_bookings(spark, write_folder, tmp_path / str(n_rows), n_rows, n_keys=200)
         for n_rows in (200_000, 2_000_000)
     )
-    assert large < 3 * small, (small, large)
+    for figure, growth in (("screening", 3), ("read", 3), ("written", 1.2)):
+        assert large[figure] < growth * small[figure], (small, large)
 
 
 def test_a_few_trips_skip_most_bookings_although_ids_do_not_follow_trips(spark, tmp_path, counted_reads):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import row_model, samples
-from tests.comparison import assert_matches_sql, assert_same_tables, tuples
+from tests.comparison import assert_matches_sql, assert_same_tables, fail_once_after, tuples
 from tests.samples import RECEIVED, client, feed
 from tripledger import Warehouse, open_folder
 from tripledger.queries import streams
@@ -17,18 +17,6 @@ from tripledger.streaming import awaiting, loads, revenue
 from tripledger.streaming.inbox import Inbox
 
 
-def fail_once_after(monkeypatch, method: str) -> None:
-    """Make the next call of a warehouse method do its work and then fail, as a crash would."""
-    original = getattr(Warehouse, method)
-
-    def crashing(*args, **kwargs):
-        original(*args, **kwargs)
-        monkeypatch.setattr(Warehouse, method, original)
-        raise RuntimeError("power cut")
-
-    monkeypatch.setattr(Warehouse, method, crashing)
-
-
 @pytest.mark.parametrize(
     ("start", "source"), [(loads.stream_bookings, BOOKING_FEED), (loads.stream_details, DETAIL_FEED)]
 )

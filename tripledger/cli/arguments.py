@@ -56,7 +56,7 @@ def _add_loading_jobs(add_job: Callable[[Callable], ArgumentParser]) -> None:
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("inboxes", help="the folder with a subfolder of deliveries for each feed that the job reads")
     stream.add_argument("--interval", help="keep running at this pace, such as '1 minute' (default: catch up and stop)")
-    stream.add_argument("--settle-every", type=int, default=1, metavar="N", help="write moves every N detail batches")
+    stream.add_argument("--settle-every", type=int, default=1, metavar="N", help="credit or move every N batches")
     _add_as_of(stream)
     add_job(commands.settle)
     add_job(commands.end_waits)

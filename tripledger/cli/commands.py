@@ -9,6 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripledger.database import Changes, Database
 from tripledger.operators.audits import audit_tables
 from tripledger.operators.tiers import without_plan
 from tripledger.plans import (
@@ -24,6 +25,7 @@ from tripledger.plans import (
     revenue,
 )
 from tripledger.plans.build import build_database
+from tripledger.plans.credits import settle_credits
 from tripledger.plans.publishing import publish_reports
 from tripledger.queries.catalog import QUERIES
 from tripledger.schema import BOOKING_FEED, DETAIL_FEED, FEEDS, INSERT_FEEDS, MASTER_FEED, UPDATE_FEED, Feed
@@ -90,7 +92,7 @@ def replay(spark: SparkSession, warehouse: str, data: str, file_format: str, lab
 
 def reconcile(spark: SparkSession, warehouse: str, other: str, output: str) -> None:
     """Compare the eight tables with those of another warehouse, write the differences, and fail if there are any."""
-    sides = (_open(spark, root).snapshot() for root in (warehouse, other))
+    sides = (_as_settled(spark, root) for root in (warehouse, other))
     summary = reconciliation.reconcile(*sides, Warehouse(spark, output))
     if not summary.isEmpty():
         _show_counts(summary, "table_name", "changed")
@@ -140,14 +142,15 @@ def stream(
 ) -> None:
     """Start or resume a streaming job."""
     start, feeds = STREAMS[job]
-    options = {stream_tier_crossings: {"as_of": as_of}, stream_details: {"settle_every": settle_every}}.get(start, {})
+    pace = {"settle_every": settle_every}
+    options = {stream_tier_crossings: {"as_of": as_of}, stream_bookings: pace, stream_details: pace}.get(start, {})
     sources = [Inbox(spark, f"{inboxes}/{feed.name}", feed.ddl).stream() for feed in feeds]
     start(_open(spark, warehouse), *sources, interval=interval, **options).awaitTermination()
 
 
 def settle(spark: SparkSession, warehouse: str) -> None:
-    """Write the moves that a details stream with --settle-every has left pending to the bookings."""
-    _open(spark, warehouse).run(settle_moves)
+    """Write the credits and moves that streams with --settle-every have left pending to the wallets and bookings."""
+    _open(spark, warehouse).run(_settlement)
 
 
 def end_waits(spark: SparkSession, warehouse: str) -> None:
@@ -190,12 +193,12 @@ def summarise_revenue(spark: SparkSession, warehouse: str) -> None:
 
 def publish(spark: SparkSession, warehouse: str, output: str) -> None:
     """Write the eight standard reports from one state of the tables."""
-    _show(publish_reports(_open(spark, warehouse).snapshot(), Warehouse(spark, output)).orderBy("report"))
+    _show(publish_reports(_as_settled(spark, warehouse), Warehouse(spark, output)).orderBy("report"))
 
 
 def export(spark: SparkSession, warehouse: str, data: str, file_format: str) -> None:
     """Write the eight tables to a new data folder."""
-    export_tables(_open(spark, warehouse).snapshot(), data, file_format)
+    export_tables(_as_settled(spark, warehouse), data, file_format)
 
 
 def archive(spark: SparkSession, warehouse: str, before: datetime) -> None:
@@ -276,6 +279,16 @@ def _open(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
+def _settlement(db: Database) -> Changes:
+    return settle_credits(db) + settle_moves(db)
+
+
+def _as_settled(spark: SparkSession, root: str) -> Database:
+    """The tables with all that is pending. The warehouse is only read, so its stream may keep running."""
+    db = _open(spark, root).snapshot()
+    return db.apply(_settlement(db))
+
+
 def _load_delivery(
     spark: SparkSession,
     warehouse: str,

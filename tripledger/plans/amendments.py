@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tripledger.database import Changes, Database
 from tripledger.operators import updates
 from tripledger.operators.admission import Screening
+from tripledger.plans.credits import after_settling
 from tripledger.plans.loads import Load
 from tripledger.schema import BOOKINGS, CLIENTS, quarantine_of
 from tripledger.session import in_parallel
@@ -26,6 +27,7 @@ def apply_updates(db: Database, update_rows: DataFrame) -> Load:
     return clients.then(bookings).then(Load(_quarantine_once(db, strays), {None: strays}))
 
 
+@after_settling
 def update_clients(db: Database, update_rows: DataFrame) -> Load:
     """Apply wallet and tier updates. One that is older than what a cell has seen is ignored."""
     screening = updates.screen_client_updates(db, update_rows)
@@ -62,6 +64,7 @@ def provider_changes(before: Database, after: Database) -> DataFrame:
     )
 
 
+@after_settling
 def upsert_clients(db: Database, master_rows: DataFrame) -> Load:
     """Merge a delivery of whole client rows: known keys are replaced, new ones inserted."""
     screening = updates.screen_client_upserts(db, master_rows)

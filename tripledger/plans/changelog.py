@@ -24,6 +24,7 @@ from tripledger.operators.admission import ACCEPTED, Screening, is_accepted, scr
 from tripledger.operators.loyalty import corrected_ledger
 from tripledger.operators.updates import CLIENT_CELLS
 from tripledger.plans import amendments
+from tripledger.plans.credits import settle_credits
 from tripledger.plans.loads import Load, admit, as_replayed, replay_log
 from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.keyed import without_keys
@@ -71,8 +72,8 @@ def replay_changes(db: Database, feeds: Mapping[str, DataFrame]) -> Replay:
     what its cell has seen in an earlier run changes nothing, so a resent balance cannot wipe out later credits.
     """
     rows = {name: feeds[name] if name in feeds else local_frame(db.spark, [], own.ddl) for name, own in FEEDS.items()}
-    master = replay_log(db, {MASTER_FEED.name: rows[MASTER_FEED.name]})
-    db, update_rows = as_replayed(db, master), rows[UPDATE_FEED.name]
+    settled, master = settle_credits(db), replay_log(db, {MASTER_FEED.name: rows[MASTER_FEED.name]})
+    db, update_rows = as_replayed(db.apply(settled), master), rows[UPDATE_FEED.name]
     if quarantine_of(UPDATE_FEED) in db:
         update_rows = materialize(without_keys(update_rows, db[quarantine_of(UPDATE_FEED)], ["seq"]))
 
@@ -106,7 +107,7 @@ def replay_changes(db: Database, feeds: Mapping[str, DataFrame]) -> Replay:
         trace.withColumn("feed", F.when(F.col("is_update"), UPDATE_FEED.name).otherwise(feed.name))
         for trace, feed in ((ledger, BOOKING_FEED), (assignments, DETAIL_FEED))
     ]
-    return Replay(changes, inserts.screenings | {UPDATE_FEED: all_updates}, traces)
+    return Replay(settled + changes, inserts.screenings | {UPDATE_FEED: all_updates}, traces)
 
 
 def _new_client_updates(db: Database, screening: Screening) -> DataFrame:

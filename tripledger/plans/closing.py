@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.database import Changes
 from tripledger.frames import constants
 from tripledger.operators.spend import owned_bookings
 from tripledger.plans.amendments import apply_updates
+from tripledger.plans.credits import settle_credits
 from tripledger.plans.loads import load_feeds
 from tripledger.plans.loyalty import LAST_TIER_REFRESH, run_tier_refresh
 from tripledger.plans.publishing import publish_reports
@@ -27,7 +27,8 @@ def close_period(warehouse: Warehouse, feeds: Mapping[str, DataFrame], output: W
     Each stage is one commit, labelled with ``as_of``, and one that is already done is skipped.
     """
     updates = feeds.get(UPDATE_FEED.name)
-    warehouse.run(lambda db: Changes() if updates is None else apply_updates(db, updates), _label(as_of, "updates"))
+    correct = settle_credits if updates is None else partial(apply_updates, update_rows=updates)
+    warehouse.run(correct, _label(as_of, "updates"))
     warehouse.run(partial(load_feeds, feeds=feeds), _label(as_of, "inserts"))
     run_tier_refresh(warehouse, as_of, _label(as_of, "tiers"))
     closing = warehouse.version_of(_label(as_of, "tiers"))

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.database import Changes, Database
 from tripledger.frames import constants, union_all
 from tripledger.plans.amendments import update_booking_providers, update_clients
+from tripledger.plans.credits import after_settling, ingest_bookings_unpaid
 from tripledger.plans.loads import ingest_bookings, replay_log
 from tripledger.schema import INSERT_FEEDS, Feed
 from tripledger.sources.warehouse import Warehouse
-from tripledger.streaming.runner import start_job
+from tripledger.streaming.runner import running_batch, start_job
 from tripledger.streaming.trip_state import TripState
 
 # The three insert feeds as one. ``feed`` says which of them a row belongs to.
@@ -27,9 +28,22 @@ def insert_log(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(tagged).select(*INSERT_LOG.columns)
 
 
-def stream_bookings(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append bookings and credit wallets as booking rows arrive in ``seq`` order."""
-    return start_job(warehouse, "bookings", stream, ingest_bookings, interval)
+def stream_bookings(
+    warehouse: Warehouse, stream: DataFrame, interval: str | None = None, *, settle_every: int = 1
+) -> StreamingQuery:
+    """Append bookings and credit wallets as booking rows arrive in ``seq`` order.
+
+    Only every ``settle_every``-th batch writes to the wallets. The others merely append, and leave their
+    cashback pending as ``plans.credits`` describes.
+    """
+    if settle_every < 1:
+        raise ValueError("settle_every must be positive")
+
+    def load_batch(db: Database, rows: DataFrame) -> Changes:
+        is_due = (running_batch(warehouse, "bookings") + 1) % settle_every == 0
+        return after_settling(ingest_bookings)(db, rows) if is_due else ingest_bookings_unpaid(db, rows)
+
+    return start_job(warehouse, "bookings", stream, load_batch, interval)
 
 
 def stream_details(

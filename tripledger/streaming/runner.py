@@ -24,6 +24,11 @@ def label_of(name: str) -> str:
     return f"stream {name}"
 
 
+def running_batch(warehouse: Warehouse, name: str) -> int:
+    """The number, from 0, of the batch that the job ``name`` commits next."""
+    return warehouse.manifest().done.get(label_of(name), -1) + 1
+
+
 def start_job(
     warehouse: Warehouse, name: str, stream: DataFrame, job: BatchJob, interval: str | None = None
 ) -> StreamingQuery:

@@ -41,7 +41,7 @@ from tripledger.sources.folders import Folder
 from tripledger.sources.scratch import materialize, scratch_scope
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.inbox import Inbox
-from tripledger.streaming.runner import label_of, start_job
+from tripledger.streaming.runner import label_of, running_batch, start_job
 
 logger = logging.getLogger(__name__)
 
@@ -172,7 +172,7 @@ class TripState:
 
         judged = materialize(_judged(raw, batch))
         answered, unanswered = judged.where(F.isnotnull("outcome")), judged.where(F.isnull("outcome"))
-        number, is_complete = self._warehouse.manifest().done.get(label_of(self._name), -1) + 1, unanswered.isEmpty()
+        number, is_complete = running_batch(self._warehouse, self._name), unanswered.isEmpty()
         if is_complete and (number + 1) % self._settle_every:
             moves = answered.where("provider_after <> provider_before").select("seq", "booking_id", *_MOVE)
             pending = Changes().append(PENDING_MOVES, moves.withColumn("batch", F.lit(number)))
