@@ -37,16 +37,17 @@ from tripledger.sources.manifest import Manifest
 from tripledger.sources.scripts import read_script
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.awaiting import close_waits, stream_bookings_awaiting_details
+from tripledger.streaming.changelog import stream_change_log
 from tripledger.streaming.crossings import stream_tier_crossings
 from tripledger.streaming.inbox import Inbox
 from tripledger.streaming.loads import (
-    INSERT_LOG,
     stream_bookings,
     stream_client_updates,
     stream_details,
     stream_insert_log,
     stream_provider_updates,
 )
+from tripledger.streaming.logs import CHANGE_LOG, INSERT_LOG
 from tripledger.streaming.revenue import stream_daily_revenue
 from tripledger.streaming.trip_state import settle_moves
 
@@ -55,6 +56,7 @@ STREAMS = {
     "bookings": (stream_bookings, [BOOKING_FEED]),
     "details": (stream_details, [DETAIL_FEED]),
     "insert-log": (stream_insert_log, [INSERT_LOG]),
+    "change-log": (stream_change_log, [CHANGE_LOG]),
     "client-updates": (stream_client_updates, [UPDATE_FEED]),
     "provider-updates": (stream_provider_updates, [UPDATE_FEED]),
     "tier-crossings": (stream_tier_crossings, [BOOKING_FEED]),

@@ -27,8 +27,9 @@ from tripledger.scaling.ranges import consecutive_parts
 from tripledger.schema import BOOKING_FEED, DETAIL_FEED, UPDATE_FEED, Feed, quarantine_of
 from tripledger.sources.scratch import new_folder
 from tripledger.sources.warehouse import Warehouse
-from tripledger.streaming import awaiting, crossings, loads, revenue
+from tripledger.streaming import awaiting, changelog, crossings, loads, revenue
 from tripledger.streaming.inbox import Inbox, shuffled_parts
+from tripledger.streaming.logs import CHANGE_LOG, INSERT_LOG
 
 N_BATCHES = 3
 
@@ -83,10 +84,21 @@ def stream_insert_log(spark: SparkSession, data_dir: str, n_batches: int = N_BAT
     The tables end as ``replay_insert_log`` would leave them, and the result is their
     ``client_portfolios``.
     """
-    backlog = _in_order(loads.INSERT_LOG, loads.insert_log(open_data(spark, data_dir)), "seq", n_batches)
+    backlog = _in_order(INSERT_LOG, INSERT_LOG.merge(open_data(spark, data_dir)), "seq", n_batches)
     return client_portfolios(_catch_up(private_warehouse(spark, data_dir), loads.stream_insert_log, n_batches, backlog))
 
 
+def stream_change_log(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Stream the inserts and updates of all four feeds in as one log, and show the journal of what each row did.
+
+    A corrected wallet, tier or provider governs the rows after it, in its own batch and in all later ones.
+    The tables and the result are those of ``replay_change_log``.
+    """
+    backlog = _in_order(CHANGE_LOG, CHANGE_LOG.merge(open_data(spark, data_dir)), "seq", n_batches)
+    db = _catch_up(private_warehouse(spark, data_dir), changelog.stream_change_log, n_batches, backlog)
+    return db[changelog.CHANGE_JOURNAL].drop("outcome")
+
+
 def stream_client_updates(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Stream the update feed in out of order, and show each client's values and who set them.
 

@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
-from tripledger.frames import constants, union_all
 from tripledger.plans.amendments import update_booking_providers, update_clients
 from tripledger.plans.credits import after_settling, ingest_bookings_unpaid
 from tripledger.plans.loads import ingest_bookings, replay_log
-from tripledger.schema import INSERT_FEEDS, Feed
 from tripledger.sources.warehouse import Warehouse
+from tripledger.streaming.logs import INSERT_LOG
 from tripledger.streaming.runner import running_batch, start_job
 from tripledger.streaming.trip_state import TripState
 
-# The three insert feeds as one. ``feed`` says which of them a row belongs to.
-INSERT_LOG = Feed("insert_log", ("feed", *dict.fromkeys(column for feed in INSERT_FEEDS for column in feed.payload)))
-
-
-def insert_log(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of the three insert feeds in the layout of ``INSERT_LOG``."""
-    tagged = (feeds[feed.name].select("*", *constants(feed=feed.name)) for feed in INSERT_FEEDS)
-    return union_all(tagged).select(*INSERT_LOG.columns)
-
 
 def stream_bookings(
     warehouse: Warehouse, stream: DataFrame, interval: str | None = None, *, settle_every: int = 1
@@ -74,5 +61,4 @@ def stream_provider_updates(warehouse: Warehouse, stream: DataFrame, interval: s
 
 
 def _replay_batch(db: Database, log: DataFrame) -> Changes:
-    feeds = {feed.name: log.where(F.col("feed") == feed.name).select(*feed.columns) for feed in INSERT_FEEDS}
-    return replay_log(db, feeds)
+    return replay_log(db, INSERT_LOG.split(log))
