@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, physical_plan, records, tuples
 from tests.llm.corpora import ODD_ROWS, frame, long_text
-from tripledger.llm.merkle import build_manifest
+from tripledger.llm.merkle import build_manifest, load_manifest
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 # Their order by UTF-8 bytes is not that by UTF-16 units.
@@ -90,9 +90,30 @@ def test_an_audit_of_odd_rows_fails_exactly_the_changed_and_lost_ones(spark):
     assert sorted(doc_id for doc_id, *_, verified in expected if not verified) == [1, 5, 6]
 
 
-def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
+def test_a_saved_manifest_proves_chosen_rows_and_shows_added_ones_and_lost_repeats(spark, tmp_path):
+    rows = [(n, "web", LANGS[n % 3], n, f"text {n}") for n in range(40)] + [(None, None, None, None, "twice")] * 2
+    built = build_manifest(frame(spark, rows, SCHEMA), fanout=3, partition_leaves=3)
+    built.save(str(tmp_path))
+    with pytest.raises(FileExistsError):
+        built.save(str(tmp_path))
+    with pytest.raises(ValueError, match="does not have the root"):
+        load_manifest(spark, str(tmp_path), trusted_root=digest("another dataset"))
+
+    expected = whole_manifest(rows, fanout=3)
+    manifest = load_manifest(spark, str(tmp_path), trusted_root=expected[0][3])
+    wanted = frame(spark, [(own, "ignored") for own in (7, 7, 39, 99, None)], "doc_id long, leaf string")
+    assert_same_rows(proofs_in(manifest.proofs(wanted)), [proof for proof in expected if proof[0] in (7, 39)])
+
+    edited, added = (*rows[0][:4], "edited"), (99, "web", "en", 3, "new")
+    found = manifest.differences(frame(spark, [edited, *rows[1:-1], added], SCHEMA))
+    counts = {rows[0]: (1, 0), edited: (0, 1), added: (0, 1), rows[-1]: (2, 1)}
+    assert_same_rows(tuples(found), [(row[0], leaf_of(row), *own) for row, own in counts.items()])
+
+
+def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark, tmp_path):
     row = (1, None, None, None, None)
     lone = build_manifest(frame(spark, [row], SCHEMA))
     assert proofs_in(lone.proofs()) == [(1, *[digest("1:1----")] * 3, ())]
-    empty = build_manifest(frame(spark, [], SCHEMA))
+    build_manifest(frame(spark, [], SCHEMA)).save(str(tmp_path))
+    empty = load_manifest(spark, str(tmp_path))
     assert empty.root() is None and empty.audit(frame(spark, [row], SCHEMA)).isEmpty()

@@ -11,23 +11,27 @@ Digests are lowercase hex SHA-256, and are hashed as that text. Everything runs
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.frames import constants, union_all
 from tripledger.llm.arrays import bind
 from tripledger.scaling.ordered import OrderedGroups
 from tripledger.scaling.salting import salted_join, with_group_totals
 from tripledger.settings import shuffle_partitions
+from tripledger.sources.folders import Folder
 from tripledger.sources.scratch import materialize
 
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 PARTITION_LEAVES = 1024
 
 _PARTITION = ("tree", "partition")
+_HEADER = "manifest.json"
 
 
 @dataclass(frozen=True)
@@ -54,9 +58,38 @@ class Manifest:
         """The digest of the whole dataset; None if it has no rows."""
         return self.upper.agg(F.any_value("root")).first()[0]
 
-    def proofs(self) -> DataFrame:
-        """Per row: ``doc_id``, ``leaf``, its group's ``subroot``, ``root``, and the ``path`` from leaf to root."""
-        return _with_paths(self.leaves.drop("id"), self.upper, self.shape).drop("tree")
+    def save(self, path: str) -> None:
+        """Write the manifest to a new folder, for ``load_manifest``. Its header, which names the root, appears last."""
+        folder = Folder(self.leaves.sparkSession, path)
+        if folder.names(""):
+            raise FileExistsError(f"{folder.path} is not empty")
+        self.leaves.write.parquet(folder.locate("leaves"))
+        self.upper.write.parquet(folder.locate("upper"))
+        header = {"root": self.root(), "columns": list(self.columns), "shape": asdict(self.shape)}
+        folder.create_text(_HEADER, json.dumps(header, indent=1))
+
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Per row: ``doc_id``, ``leaf``, its group's ``subroot``, ``root``, and the ``path`` from leaf to root.
+
+        Given rows with the ``wanted`` non-null ``doc_id``, only those are proved, and only their partitions hashed.
+        """
+        leaves = self.leaves.drop("id")
+        if wanted is None:
+            return _with_paths(leaves, self.upper, self.shape).drop("tree")
+        ids, located = wanted.select("doc_id"), leaves.withColumn("partition", _partition_of(self.shape))
+        needed = located.join(ids, "doc_id", "left_semi").select(*_PARTITION).distinct()
+        neighbours = located.join(needed, list(_PARTITION), "left_semi").select(*leaves.columns)
+        return _with_paths(neighbours, self.upper, self.shape).drop("tree").join(ids, "doc_id", "left_semi")
+
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Each ``doc_id`` and ``leaf`` of which the manifest has ``n_listed`` rows, but ``docs`` has ``n_found``.
+
+        Unlike an ``audit``, this also shows added rows and lost repeats. A changed row appears with both its leaves.
+        """
+        sides = {"n_listed": self.leaves, "n_found": _leaves(docs, self.columns)}
+        marked = union_all(rows.select("doc_id", "leaf", *constants(side=name)) for name, rows in sides.items())
+        counts = (F.count_if(F.col("side") == name).alias(name) for name in sides)
+        return marked.groupBy("doc_id", "leaf").agg(*counts).where("n_listed <> n_found")
 
     def audit(self, docs: DataFrame) -> DataFrame:
         """The ``proofs``, with the ``folded_root`` to which each leads the row in ``docs``, and whether ``verified``.
@@ -111,6 +144,21 @@ def build_manifest(
     return Manifest(leaves, materialize(upper), columns, shape)
 
 
+def load_manifest(spark: SparkSession, path: str, trusted_root: str | None = None) -> Manifest:
+    """A saved manifest. It must name the ``trusted_root``, by default the one in its header.
+
+    Whoever can alter a dataset may be able to replace its manifest too, so pass a root that was published elsewhere.
+    An ``audit`` then verifies only rows that really hash to it.
+    """
+    folder = Folder(spark, path)
+    header = json.loads(folder.read_text(_HEADER))
+    leaves, upper = (spark.read.parquet(folder.locate(name)) for name in ("leaves", "upper"))
+    root = trusted_root or header["root"]
+    if set(upper.agg(F.min("root"), F.max("root")).first()) != {root}:
+        raise ValueError(f"the manifest in {folder.path} does not have the root {root}")
+    return Manifest(leaves, upper, header["columns"], Shape(**header["shape"]))
+
+
 def leaf_digest(columns: Sequence[str]) -> Column:
     """The hash of a row. Each value is ``-`` if null, and otherwise its byte count, a colon and itself as text."""
     texts = (F.col(name).cast("string") for name in columns)
@@ -141,11 +189,15 @@ def _placed(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(counted.rows.withColumn("place", F.col("place") - 1))
 
 
+def _partition_of(shape: Shape) -> Column:
+    return _div(F.col("place"), shape.fanout**shape.levels)
+
+
 def _partitions(leaves: DataFrame, shape: Shape) -> DataFrame:
     """One row per ``tree`` and ``partition``, with its leaves in order as ``members``."""
     member = F.struct("place", *leaves.drop("tree", "place").columns)
     return (
-        leaves.withColumn("partition", _div(F.col("place"), shape.fanout**shape.levels))
+        leaves.withColumn("partition", _partition_of(shape))
         # Narrow rows cause much hashing here, so adaptive execution must not merge the tasks.
         .repartition(shuffle_partitions(leaves.sparkSession), *_PARTITION)
         .groupBy(*_PARTITION)
