@@ -5,10 +5,13 @@ import struct
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_rows, records, tuples
@@ -91,6 +94,32 @@ def test_a_file_that_lost_its_last_record_fails_the_read_and_a_used_folder_is_re
         write_records(docs, str(tmp_path), tokenizer_path, 1)
 
 
+def test_one_pass_lists_every_damaged_record_and_their_neighbours_stay_readable(spark, tmp_path, tokenizer_path):
+    written = write_records(frame(spark, [(n, "one") for n in range(9)]), str(tmp_path), tokenizer_path, 1, 2**20, 90)
+    assert written.damaged().isEmpty()
+    # Each file holds three records of 30 bytes. The damage is made up for the test.
+    flipped, shortened, emptied = sorted(Path(tmp_path, "records").iterdir())
+    flipped.write_bytes(bytes(byte ^ (at == 30) for at, byte in enumerate(flipped.read_bytes())))
+    shortened.write_bytes(shortened.read_bytes()[:-1])
+    emptied.write_bytes(b"")
+
+    assert tuples(written.damaged(), "doc_id") == [(1,), (5,), (6,), (7,), (8,)]
+    sound = written.index().join(written.damaged(), "record", "left_anti")
+    assert sequences(records(written.read(sound))) == ids_of([(n, "one") for n in (0, 2, 3, 4)], tokenizer_path)
+
+
+def test_a_shuffled_read_opens_each_file_once_and_a_lost_file_is_damage(tmp_path, monkeypatch):
+    rows = pa.table({"lane": [0] * 200, "doc_id": range(200), "ids": [struct.pack("<H", n) for n in range(200)]})
+    entries = pa.Table.from_batches(framing.write_lanes(rows.to_batches(), f"file:{tmp_path}", "<u2", 1400))
+    files, order = Mock(wraps=LocalFileSystem()), Random(1).choices(range(200), k=150)
+    monkeypatch.setattr(framing, "_locate", lambda folder: (files, folder))
+
+    (fetched,) = framing.fetch(entries.take(order).to_batches(), str(tmp_path))
+    assert sequences(fetched.to_pylist()) == [(n, (n,)) for n in order]
+    assert files.open_input_file.call_count == 4
+    assert sum(map(len, framing.find_damage(entries.to_batches(), str(tmp_path / "elsewhere")))) == 200
+
+
 def test_a_repeated_task_leaves_the_same_files_whatever_its_batches(tmp_path):
     rows = pa.table({"lane": [3] * 9, "doc_id": range(9), "ids": [bytes(2 * n) for n in range(9)]})
 

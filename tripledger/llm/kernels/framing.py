@@ -10,6 +10,7 @@ The length has a checksum of its own, so that a damaged one is never used to fin
 
 from __future__ import annotations
 
+import io
 import struct
 import uuid
 import zlib
@@ -113,14 +114,26 @@ def write_lanes(
 
 def fetch(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """For each index entry its ``record`` and ``start``, and the ``doc_id`` and 32-bit ``ids`` that its file holds."""
-    files, root = _locate(folder)
-    for batch in batches:
-        portion = np.cumsum(batch["n_bytes"].to_numpy()) // _FETCH_BYTES
-        for entries in _cut(batch, np.diff(portion) > 0):
-            records = [record for run in _adjacent_runs(entries) for record in _read_run(files, root, run)]
-            doc_ids = pa.array((own.doc_id for own in records), pa.int64())
-            ids = pa.array((own.ids.astype("<u4").tobytes() for own in records), pa.binary())
-            yield entries.select(["record", "start"]).append_column("doc_id", doc_ids).append_column("ids", ids)
+    for entries, blobs in _stored_bytes(batches, folder):
+        records = [_listed_record(blob, entry) for blob, entry in zip(blobs, entries.to_pylist(), strict=True)]
+        doc_ids = pa.array((own.doc_id for own in records), pa.int64())
+        ids = pa.array((own.ids.astype("<u4").tobytes() for own in records), pa.binary())
+        yield entries.select(["record", "start"]).append_column("doc_id", doc_ids).append_column("ids", ids)
+
+
+def find_damage(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The index entries whose record ``fetch`` would refuse, with the ``problem``."""
+
+    def problem_of(blob: bytes, entry: dict) -> str | None:
+        try:
+            _listed_record(blob, entry)
+        except CorruptRecord as error:
+            return str(error)
+        return None
+
+    for entries, blobs in _stored_bytes(batches, folder):
+        problems = pa.array(map(problem_of, blobs, entries.to_pylist()), pa.string())
+        yield entries.append_column("problem", problems).filter(problems.is_valid())
 
 
 def _framed(batches: Iterable[pa.RecordBatch], id_type: str, file_bytes: int) -> Iterator[_Framed]:
@@ -134,24 +147,44 @@ def _framed(batches: Iterable[pa.RecordBatch], id_type: str, file_bytes: int) ->
             n_bytes, n_tokens = n_bytes + len(data), n_tokens + len(ids)
 
 
-def _adjacent_runs(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Entries whose records follow each other in one file, and so take a single read."""
-    offsets, sizes = entries["offset"].to_numpy(), entries["n_bytes"].to_numpy()
-    other_file = pc.not_equal(entries["file"][1:], entries["file"][:-1]).to_numpy(zero_copy_only=False)
-    return _cut(entries, other_file | (np.diff(offsets) != sizes[:-1]))
+def _stored_bytes(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Portions of the entries with the bytes at their places. In any order, a portion opens each file once."""
+    files, root = _locate(folder)
+    for batch in batches:
+        portion = np.cumsum(batch["n_bytes"].to_numpy()) // _FETCH_BYTES
+        for entries in _cut(batch, np.diff(portion) > 0):
+            order = pc.sort_indices(entries, [("file", "ascending"), ("offset", "ascending")]).to_numpy()
+            blobs = [blob for own in _by_file(entries.take(order)) for blob in _read_places(files, root, own)]
+            yield entries, [blobs[place] for place in np.argsort(order)]
 
 
-def _read_run(files: FileSystem, root: str, run: pa.RecordBatch) -> list[Record]:
-    name, offset = run["file"][0].as_py(), run["offset"][0].as_py()
-    with files.open_input_file(f"{root}/{name}") as file:
-        data = file.read_at(pc.sum(run["n_bytes"]).as_py(), offset)
+def _read_places(files: FileSystem, root: str, entries: pa.RecordBatch) -> list[bytes]:
+    """What one file has at the places of ascending entries, which is nothing if it is gone. Neighbours share a read."""
     try:
-        records = list(records_in(pa.BufferReader(data)))
+        file = files.open_input_file(f"{root}/{entries['file'][0]}")
+    except FileNotFoundError:
+        return [b""] * len(entries)
+    blobs = []
+    with file:
+        for run in _cut(entries, np.diff(entries["offset"].to_numpy()) != entries["n_bytes"].to_numpy()[:-1]):
+            sizes, offset = run["n_bytes"].to_pylist(), min(run["offset"][0].as_py(), file.size())
+            blobs += map(io.BytesIO(file.read_at(sum(sizes), offset)).read, sizes)
+    return blobs
+
+
+def _listed_record(blob: bytes, entry: dict) -> Record:
+    place = f"{entry['file']}, from byte {entry['offset']}"
+    try:
+        records = list(records_in(io.BytesIO(blob)))
     except CorruptRecord as error:
-        raise CorruptRecord(f"{name}, from byte {offset}: {error}") from None
-    if [own.doc_id for own in records] != run["doc_id"].to_pylist():
-        raise CorruptRecord(f"{name}, from byte {offset}: these are not the records that the index lists")
-    return records
+        raise CorruptRecord(f"{place}: {error}") from None
+    if [own.doc_id for own in records] != [entry["doc_id"]]:
+        raise CorruptRecord(f"{place}: the record that the index lists is not there")
+    return records[0]
+
+
+def _by_file(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return _cut(entries, pc.not_equal(entries["file"][1:], entries["file"][:-1]).to_numpy(zero_copy_only=False))
 
 
 def _cut(batch: pa.RecordBatch, is_gap: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ Tasks reach the files through Arrow's file systems: a shared mount, HDFS, S3, Go
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripledger.llm.corpus import DOCUMENT, texts_of
 from tripledger.llm.dealing import deal
-from tripledger.llm.kernels.framing import ENTRIES, fetch, write_lanes
+from tripledger.llm.kernels.framing import ENTRIES, fetch, find_damage, write_lanes
 from tripledger.llm.tokenizing import load_encoder, tokenizing_step
 from tripledger.scaling.ordered import OrderedGroups
 from tripledger.settings import shuffle_partitions
@@ -60,14 +61,21 @@ class RecordFiles:
         """As ``read``, in a random order that ``seed`` fixes. Only the index is shuffled, not the ids."""
         return self._fetch(entries, F.xxhash64(F.lit(seed), "record"), F.col("record"))
 
+    def damaged(self) -> DataFrame:
+        """The rows of the ``index`` that would fail a read, each with its ``problem``. All others can still be read."""
+        index = self.index()
+        return self._visit(index, find_damage, f"{index.schema.toDDL()}, problem string", F.col("record"))
+
     def _fetch(self, entries: DataFrame | None, *order: Column) -> DataFrame:
         wanted = self.index() if entries is None else entries
-        # An entry stands for thousands of bytes, so adaptive execution must not merge the tasks.
-        ordered = wanted.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
-        folder = Folder(self.spark, self.path).locate("records")
-        fetched = ordered.mapInArrow(partial(fetch, folder=folder), "record long, start long, doc_id long, ids binary")
+        fetched = self._visit(wanted, fetch, "record long, start long, doc_id long, ids binary", *order)
         return fetched.selectExpr("record", "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "ids")
 
+    def _visit(self, entries: DataFrame, kernel: Callable, schema: str, *order: Column) -> DataFrame:
+        # An entry stands for thousands of bytes, so adaptive execution must not merge the tasks.
+        ordered = entries.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
+        return ordered.mapInArrow(partial(kernel, folder=Folder(self.spark, self.path).locate("records")), schema)
+
 
 def write_records(
     docs: DataFrame,
