@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan, tuples
+from tests.samples import PLANS, booking, client, detail, trip
 from tripledger.frames import local_frame
-from tripledger.scaling.components import with_component
+from tripledger.operators.loyalty import booking_cashback
+from tripledger.operators.reports import activity_listing
+from tripledger.operators.spend import owned_bookings
+from tripledger.scaling.components import star_edges, with_component
 from tripledger.scaling.joins import join_lookup
 from tripledger.scaling.ordered import OrderedGroups, with_position
 from tripledger.scaling.salting import salted_join, with_group_totals
@@ -117,6 +121,26 @@ def test_hot_and_null_keys_of_a_join_are_spread(spark, without_adaptive_help, ho
         assert largest_partition(joined) < 800
 
 
+def test_a_trip_with_half_of_all_bookings_reaches_its_client_in_many_tasks(database, without_adaptive_help):
+    db = database(
+        subscription_plans=PLANS,
+        travellers=[client(n) for n in range(50)],
+        trips=[trip(n, n % 50) for n in range(200)],
+        bookings=[booking(n, n % 2 and n % 200) for n in range(3000)],
+        activity_bookings=[detail("A", n) for n in range(3000)],
+    )
+    for joined in (owned_bookings(db), booking_cashback(db, db["bookings"]), activity_listing(db)):
+        assert tuples(joined, "booking_id") == [(n,) for n in range(3000)]
+        assert largest_partition(joined) < 1000
+
+
+def test_the_star_of_a_hot_group_is_made_in_many_tasks(skewed, without_adaptive_help):
+    edges = star_edges(skewed.union(skewed).replace(7, None, "owner"), ["owner"], "seq")
+    plain = tuples(skewed.where("owner <> 7"), "owner", "seq", "min(seq) OVER (PARTITION BY owner)")
+    assert tuples(edges) == [(owner, a, b) for owner, a, b in plain if a != b]
+    assert largest_partition(edges) < 800
+
+
 def test_group_totals_equal_a_window_but_keep_a_hot_key_apart(skewed, without_adaptive_help):
     totals = with_group_totals(skewed, ["owner"], spread_by=["seq"], total=(F.sum, "amount"), last=(F.max, "seq"))
     expected = tuples(skewed, "*", "sum(amount) OVER (PARTITION BY owner)", "max(seq) OVER (PARTITION BY owner)")

@@ -22,7 +22,7 @@ from tripledger.frames import union_all
 from tripledger.functions.text import plain_words
 from tripledger.operators.details import detail_rows
 from tripledger.scaling.components import with_component
-from tripledger.scaling.skew import per_key
+from tripledger.scaling.salting import salted_join
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
 
@@ -62,14 +62,12 @@ def match_address_variants(db: Database, tolerances: Tolerances = TOLERANCES) ->
     ).withColumn("spelling_id", F.xxhash64("spelling"))
     links = _variant_links(addresses, tolerances)
     members = materialize(with_component(addresses.drop("spelling"), "spelling_id", links))
-    places = per_key(
-        members,
-        ["component"],
+    places = members.groupBy("component").agg(
         F.max_by("address", F.struct("n_rows", -F.length("address"), "address")).alias("place"),
         F.sum("n_rows").alias("place_rows"),
         F.count("*").alias("n_variants"),
     )
-    return members.join(places, "component").select(
+    return salted_join(members, places, ["component"], spread_by=["address"]).select(
         "address", F.xxhash64("place").alias("place_id"), "place", "n_rows", "place_rows", "n_variants"
     )
 

@@ -14,7 +14,7 @@ from tripledger.functions.text import mailbox
 from tripledger.operators.spend import qualifying_spend
 from tripledger.scaling.components import star_edges, with_component
 from tripledger.scaling.joins import join_lookup
-from tripledger.scaling.skew import per_key
+from tripledger.scaling.salting import salted_join
 from tripledger.schema import KINDS
 from tripledger.sources.scratch import materialize
 
@@ -56,4 +56,5 @@ def _with_group_figures(members: DataFrame, member_id: str, *figures: Column) ->
     """Add each component's lowest id as ``group_id``, its ``group_size`` and any further aggregates."""
     members = materialize(members)
     basics = (F.min(member_id).alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(per_key(members, ["component"], *basics, *figures), "component")
+    groups = members.groupBy("component").agg(*basics, *figures)
+    return salted_join(members, groups, ["component"], spread_by=[member_id])

@@ -46,7 +46,7 @@ def with_cashback(bookings: DataFrame) -> DataFrame:
 
 def booking_cashback(db: Database, bookings: DataFrame) -> DataFrame:
     """The *credits* of the bookings that have an owner: the columns of ``trip_owners`` and ``cashback``."""
-    return with_cashback(bookings.join(trip_owners(db), "trip_id"))
+    return with_cashback(join_lookup(bookings, trip_owners(db), "trip_id", spread_by="booking_id"))
 
 
 def closing_wallets(credits: DataFrame, cap: Decimal = WALLET_CAP) -> DataFrame:

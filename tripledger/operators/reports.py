@@ -103,12 +103,8 @@ def top_wallet_clients(db: Database, tier: str = "ELITE") -> DataFrame:
 
 def activity_listing(db: Database) -> DataFrame:
     """Every activity row of a stored booking and trip, with the client's name if there is one."""
-    return (
-        db["activity_bookings"]
-        .join(db["bookings"], "booking_id")
-        .join(_named_trips(db), "trip_id")
-        .select("booking_id", "activity_date", "address", "client_name")
-    )
+    activities = db["activity_bookings"].join(db["bookings"], "booking_id")
+    return _with_client_name(db, activities).select("booking_id", "activity_date", "address", "client_name")
 
 
 def client_spend_ranking(db: Database, purchases: DataFrame | None = None) -> DataFrame:
@@ -136,7 +132,7 @@ def trip_itineraries(db: Database) -> DataFrame:
     bookings = join_lookup(db["bookings"], providers, "provider_id", spread_by="booking_id", how="left")
     columns = (*details.columns, "provider_name", "client_name")
     stops = OrderedGroups.of(
-        details.join(bookings, "booking_id").join(_named_trips(db), "trip_id").select("trip_id", *columns),
+        _with_client_name(db, details.join(bookings, "booking_id")).select("trip_id", *columns),
         key="trip_id",
         order=["starts_on", "ends_on", "booking_id", "kind", "address"],
         has_ties=True,
@@ -147,7 +143,8 @@ def trip_itineraries(db: Database) -> DataFrame:
 
 def client_portfolios(db: Database) -> DataFrame:
     """Every client's wallet, and how many trips, bookings, detail rows and providers they have."""
-    bookings = db["bookings"].join(booking_kinds(db), "booking_id", "left").join(db["trips"], "trip_id")
+    with_kinds = db["bookings"].join(booking_kinds(db), "booking_id", "left")
+    bookings = join_lookup(with_kinds, db["trips"], "trip_id", spread_by="booking_id", origin=db["bookings"])
     # Each trip adds one row without a booking, so that one aggregation also counts the empty trips.
     totals = (
         union_all([bookings, db["trips"]])
@@ -177,10 +174,12 @@ def client_status(db: Database, client_id: int | None = None) -> DataFrame:
     return clients if client_id is None else clients.where(F.col("client_id") == client_id)
 
 
-def _named_trips(db: Database) -> DataFrame:
+def _with_client_name(db: Database, rows: DataFrame) -> DataFrame:
+    """Those rows of stored bookings that have a trip, with its ``client_name`` if there is one."""
     name = F.concat_ws("", "last_name", F.lit(" "), "first_name")
     clients = db["travellers"].select("client_id", name.alias("client_name"))
-    return join_lookup(db["trips"], clients, "client_id", spread_by="trip_id", how="left")
+    trips = join_lookup(db["trips"], clients, "client_id", spread_by="trip_id", how="left")
+    return join_lookup(rows, trips, "trip_id", spread_by="booking_id", origin=db["bookings"])
 
 
 def _roll_up_to_clients(db: Database, per_booking: DataFrame, combine: Column) -> DataFrame:

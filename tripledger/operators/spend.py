@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripledger.database import Database
 from tripledger.functions.money import AMOUNT, amount
 from tripledger.functions.times import booked_since_new_year
+from tripledger.scaling.joins import join_lookup
 
 
 def client_spend(bookings: DataFrame, trips: DataFrame, **periods: Column) -> DataFrame:
@@ -43,4 +44,4 @@ def yearly_spend(db: Database) -> DataFrame:
 
 def owned_bookings(db: Database) -> DataFrame:
     """The bookings whose trip names a client, with that ``client_id``."""
-    return db["bookings"].join(db["trips"].where(F.isnotnull("client_id")), "trip_id")
+    return join_lookup(db["bookings"], db["trips"].where(F.isnotnull("client_id")), "trip_id", spread_by="booking_id")

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.kernels.union_find import label_nodes
-from tripledger.scaling.salting import salted_join
-from tripledger.scaling.skew import per_key
+from tripledger.scaling.salting import salted_join, with_group_totals
 from tripledger.settings import max_group_rows
 from tripledger.sources.scratch import materialize
 
@@ -26,8 +25,8 @@ def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
 
     A member with a null in one of the ``group`` columns belongs to no group.
     """
-    hubs = per_key(members, group, F.min(node).alias("b"), F.max(node).alias("highest")).where("b < highest")
-    return members.join(hubs, list(group)).select(*group, F.col(node).alias("a"), "b").where("a <> b")
+    spokes = members.select(*group, F.col(node).alias("a")).dropna().distinct()
+    return with_group_totals(spokes, group, spread_by=["a"], b=(F.min, "a")).where("a <> b")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

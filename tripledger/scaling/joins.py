@@ -11,19 +11,23 @@ from tripledger.scaling.skew import hot_keys
 from tripledger.settings import shuffle_partitions
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join to a table with a few rows per key at most, such as from bookings to providers.
 
     A lookup that is tiny, or can be cut down to a small batch, is broadcast. Otherwise the rows of hot
     and null keys are spread by the column ``spread_by``, and only the hot keys' lookup rows are copied.
+    If ``rows`` are costly, name as their ``origin`` the table that gave them the key, to be examined instead.
     """
     if is_tiny(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    narrowed = narrowed_to(lookup, rows, [key])
+    origin = rows if origin is None else origin
+    narrowed = narrowed_to(lookup, origin, [key])
     if narrowed is not lookup:
         return rows.join(narrowed, key, how)
 
-    n_salts, is_hot = shuffle_partitions(rows.sparkSession), F.col(key).isin(hot_keys(rows, key))
+    n_salts, is_hot = shuffle_partitions(rows.sparkSession), F.col(key).isin(hot_keys(origin, key))
     salt = F.when(F.isnull(key) | is_hot, F.pmod(F.hash(spread_by), n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return rows.withColumn("salt", salt).join(lookup.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
