@@ -1,5 +1,6 @@
 """The building blocks for skewed data give the plain answer, and really do spread the work."""
 
+from datetime import date
 from itertools import pairwise
 from random import Random
 
@@ -7,17 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan, tuples
-from tests.samples import PLANS, booking, client, detail, trip
+from tests.samples import PLANS, booking, client, detail, detail_request, feed, provider, trip
+from tripledger import open_folder
 from tripledger.frames import local_frame
+from tripledger.operators.checks import check_foreign_keys, check_primary_keys
+from tripledger.operators.lookups import SINCE, look_up, look_up_owner, look_up_provider, tables_for
 from tripledger.operators.loyalty import booking_cashback
-from tripledger.operators.reports import activity_listing
+from tripledger.operators.reports import activity_listing, trip_bookings
 from tripledger.operators.spend import owned_bookings
+from tripledger.plans.retention import archive_old_trips
 from tripledger.scaling.components import star_edges, with_component
-from tripledger.scaling.joins import join_lookup
+from tripledger.scaling.joins import join_lookup, split_join
 from tripledger.scaling.ordered import OrderedGroups, with_position
 from tripledger.scaling.salting import salted_join, with_group_totals
 from tripledger.scaling.skew import flag_first_arrivals, has_hot_keys, large_keys, per_key
-from tripledger.settings import MAX_GROUP_ROWS
+from tripledger.schema import BOOKINGS, TRIPS
+from tripledger.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from tripledger.sources.layout import Layout
 
 
 @pytest.fixture
@@ -134,6 +141,81 @@ def test_a_trip_with_half_of_all_bookings_reaches_its_client_in_many_tasks(datab
         assert largest_partition(joined) < 1000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("crowded", ["0", "NULL", "999"])
+def test_exact_copies_with_a_known_null_or_unknown_key_are_joined_in_place(spark, without_adaptive_help, how, crowded):
+    rows = spark.range(0, 3000, 1, 8).selectExpr(f"if(id % 2 = 0, {crowded}, nullif(id % 200, 7)) AS owner")
+    lookup = spark.range(150).selectExpr("id AS owner", "-id AS detail")
+    joined = split_join(rows, lookup, "owner", how)
+    assert tuples(joined) == tuples(rows.join(lookup, "owner", how))
+    assert largest_partition(joined) < 800
+
+
+@pytest.fixture
+def crowded_dir(write_folder, without_adaptive_help, configure):
+    """Large feeds. Half of the bookings name trip 0, and half of the detail rows name booking 0."""
+    configure({MAX_BROADCAST_ROWS: 0})
+    return write_folder(
+        subscription_plans=PLANS,
+        travellers=[client(n, wallet=str(n)) for n in range(50)],
+        providers=[provider(n, "AHT"[n % 3]) for n in range(90)],
+        trips=[trip(n, n % 50) for n in range(200)],
+        bookings=[booking(n, n % 2 and n % 200, n % 90) for n in range(3000)],
+        booking_feed=feed(*(booking(n, n % 2 and n % 200) for n in range(3000)), first_seq=0),
+        detail_feed=feed(*(detail_request("A", n % 2 and n) for n in range(3000)), first_seq=0),
+    )
+
+
+def test_a_large_feed_reaches_hot_parents_and_their_parents_in_many_tasks(spark, crowded_dir):
+    db = open_folder(spark, crowded_dir)
+    purchases, requests = ((db[name], tables_for(db, db[name])) for name in ("booking_feed", "detail_feed"))
+    for joined, column, value_of in (
+        (look_up(*purchases, TRIPS, "client_id"), "client_id", lambda n: n % 50),
+        (look_up_owner(*purchases), "opening_wallet", lambda n: n % 50),
+        (look_up(*requests, BOOKINGS, "provider_id"), "provider_id", lambda n: n % 90),
+        (look_up_provider(*requests), "services", lambda n: "AHT"[n % 3]),
+    ):
+        assert tuples(joined, "seq", column) == [(n, value_of(n % 2 and n)) for n in range(3000)]
+        assert largest_partition(joined) < 800
+
+
+def test_a_hot_parent_is_not_found_before_it_arrives_and_its_buckets_stay_in_place(spark, crowded_dir, warehouse_of):
+    warehouse, batch = warehouse_of(crowded_dir), open_folder(spark, crowded_dir)["booking_feed"]
+    warehouse.compact(["trips"], Layout(buckets=8))
+    db = warehouse.snapshot()
+    db = db.with_tables({"trips": db["trips"].withColumn(SINCE, F.when(F.col("trip_id") == 0, 1000))})
+    joined = look_up(batch, tables_for(db, batch), TRIPS, "client_id")
+    assert tuples(joined.where("NOT has_trip"), "seq", "client_id") == [(n, None) for n in range(0, 1000, 2)]
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 1
+    assert largest_partition(joined) < 800
+
+
+def test_the_checks_report_a_key_that_half_of_a_feed_names_from_many_tasks(spark, crowded_dir):
+    db = open_folder(spark, crowded_dir)
+    half = F.when(F.col("seq") % 2 == 0, -1).otherwise(F.col("trip_id"))
+    feeds = {"booking_feed": db["booking_feed"].repartition("seq").withColumns({"booking_id": half, "trip_id": half})}
+    dangling, repeated = check_foreign_keys(db, feeds), check_primary_keys(db, feeds).where("first_seq = 0")
+    for findings, first in ((dangling, 0), (repeated, 2)):
+        assert tuples(findings, "seq") == [(n,) for n in range(first, 3000, 2)]
+        assert largest_partition(findings) < 800
+
+
+def test_a_hot_trip_and_the_copies_of_a_detail_row_are_listed_and_archived_in_many_tasks(spark, crowded_dir):
+    db = open_folder(spark, crowded_dir)
+    columns = "if(id % 2 = 0, 0, id) AS booking_id", "date'2023-06-01' AS activity_date", "'Quai' AS address"
+    activities = spark.range(0, 3000, 1, 8).selectExpr(*columns)
+    db = db.with_tables({"activity_bookings": activities, "bookings": db["bookings"].repartition("booking_id")})
+    after = db.apply(archive_old_trips(db, date(2024, 1, 1)))
+    for rows, source in (
+        (activity_listing(db), activities),
+        (after["archived_activity_bookings"], activities),
+        (after["archived_bookings"], db["bookings"]),
+        (trip_bookings(db, db["booking_feed"]), db["bookings"]),
+    ):
+        assert tuples(rows, "booking_id") == tuples(source, "booking_id")
+        assert largest_partition(rows) < 800
+
+
 def test_the_star_of_a_hot_group_is_made_in_many_tasks(skewed, without_adaptive_help):
     edges = star_edges(skewed.union(skewed).replace(7, None, "owner"), ["owner"], "seq")
     plain = tuples(skewed.where("owner <> 7"), "owner", "seq", "min(seq) OVER (PARTITION BY owner)")

@@ -23,7 +23,7 @@ from tripledger.functions.conversion import converted
 from tripledger.functions.logic import first_true, is_true
 from tripledger.functions.money import cashback
 from tripledger.operators.consolidation import consolidate, consolidate_between_updates
-from tripledger.operators.lookups import found, look_up, look_up_owner, look_up_provider, working_set
+from tripledger.operators.lookups import WholeTables, found, look_up, look_up_owner, look_up_provider, working_set
 from tripledger.operators.validation import (
     NO_TARGET,
     complete_validation,
@@ -133,11 +133,14 @@ def judge_details(
     refusal = first_true(
         {"invalid": F.col("faults") != "", "no_booking": ~found(BOOKINGS), "no_provider": ~found(PROVIDERS)}
     )
-    batch, stored = (spread(feed_rows), working_set(db, feed_rows)) if is_small(feed_rows) else (feed_rows, db)
+    batch, stored = feed_rows, WholeTables(db, feed_rows)
+    if is_small(feed_rows):
+        batch, stored = spread(feed_rows), working_set(db, feed_rows)
+        if provider_updates is not None:
+            # An update can lead to a provider outside the batch's working set.
+            stored = stored.with_tables({PROVIDERS.name: db[PROVIDERS.name]})
     answer = partial(consolidate, test_capability=True)
     if provider_updates is not None:
-        # An update can lead to a provider outside the batch's working set.
-        stored = stored.with_tables({PROVIDERS.name: db[PROVIDERS.name]})
         answer = partial(consolidate_between_updates, updates=provider_updates)
     rows = look_up_provider(validate(_with_turn(batch, turn), *DETAIL_TABLES), stored, provider_updates)
     verdict, request = ("turn", "booking_id", "faults", "outcome"), ("kind", "trip_id", "provider_id", "services")
@@ -177,7 +180,7 @@ def _screen_keyed(
         batch = feed_rows.coalesce(1) if is_tiny(feed_rows) else feed_rows.repartition(claim_of(feed_rows, table.key))
         stored, hot_keys = working_set(db, feed_rows), False
     else:
-        batch, stored, hot_keys = feed_rows, db, has_hot_keys(feed_rows, table.key)
+        batch, stored, hot_keys = feed_rows, WholeTables(db, feed_rows), has_hot_keys(feed_rows, table.key)
 
     rows, refusals = check_parents(validate(batch, table), stored)
     rows = rows.withColumn("outcome", outcome_of({"invalid": F.col("faults") != "", **refusals}))

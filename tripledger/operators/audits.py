@@ -12,8 +12,7 @@ from tripledger.frames import constants, stacked, union_all
 from tripledger.functions.conversion import stored_violations
 from tripledger.functions.logic import first_true
 from tripledger.operators.details import detail_rows
-from tripledger.operators.lookups import found, look_up, look_up_provider
-from tripledger.scaling.skew import per_key
+from tripledger.operators.lookups import WholeTables, found, look_up
 from tripledger.schema import BOOKINGS, PROVIDERS, TABLES, Table
 
 _FINDING = ("column_name", "rule", "n_violations")
@@ -45,27 +44,30 @@ def check_provider_capability(db: Database) -> DataFrame:
         }
     )
     groups = detail_rows(db).groupBy("kind", "booking_id").agg(F.count("*").alias("n_rows"))
+    booked = look_up(groups, db, BOOKINGS, "provider_id")
     return (
-        look_up_provider(groups, db)
+        look_up(booked, WholeTables(db, db[BOOKINGS.name]), PROVIDERS, "services")
         .select("kind", "booking_id", reason.alias("reason"), "provider_id", "services", "n_rows")
         .where(F.isnotnull("reason"))
     )
 
 
 def _audit(db: Database, table: Table) -> Iterator[DataFrame]:
-    """The findings of one pass over a table's rows, and of one over its keys."""
+    """The findings of one pass over a table's rows, and of one over each of its key columns."""
     rows = db[table.name]
     broken = {(field.name, rule): test for field in table.fields for rule, test in stored_violations(field).items()}
+    if broken:
+        counts = rows.agg(*(F.count_if(broken[column, rule]).alias(f"{column}_{rule}") for column, rule in broken))
+        findings = ((F.lit(column), F.lit(rule), f"{column}_{rule}") for column, rule in broken)
+        yield counts.select(stacked(_FINDING, *findings))
+
     for field in table.foreign_keys:
-        parent = TABLES[field.parent]
-        # The parent is under audit too, so its keys may repeat.
-        parent_keys = db.with_tables({parent.name: per_key(db[parent.name], [parent.key])})
-        rows = look_up(rows, parent_keys, parent)
-        broken[field.name, "foreign_key"] = F.isnotnull(field.name) & ~found(parent)
-    counts = rows.agg(*(F.count_if(broken[column, rule]).alias(f"{column}_{rule}") for column, rule in broken))
-    findings = ((F.lit(column), F.lit(rule), f"{column}_{rule}") for column, rule in broken)
-    yield counts.select(stacked(_FINDING, *findings))
+        # Counted first, a hot key is one row of the join.
+        named = rows.groupBy(field.name).agg(F.count(field.name).alias("n_rows"))
+        dangling = named.join(db[field.parent], field.name, "left_anti")
+        n_violations = F.zeroifnull(F.sum("n_rows")).alias("n_violations")
+        yield dangling.agg(n_violations, *constants(column_name=field.name, rule="foreign_key"))
 
     if table.key:
         surplus = F.count(table.key) - F.count_distinct(table.key)
-        yield db[table.name].agg(surplus.alias("n_violations"), *constants(column_name=table.key, rule="unique"))
+        yield rows.agg(surplus.alias("n_violations"), *constants(column_name=table.key, rule="unique"))

@@ -16,6 +16,7 @@ from tripledger.functions.conversion import RULES, converted, feed_violations
 from tripledger.functions.logic import any_of, first_true
 from tripledger.operators.lookups import found, look_up, look_up_owner, tables_for
 from tripledger.operators.validation import is_for, rows_for, validate
+from tripledger.scaling.joins import split_join
 from tripledger.scaling.sizes import for_reuse
 from tripledger.scaling.skew import per_key
 from tripledger.schema import CLIENTS, INSERT_FEEDS, PLANS, TABLES, TRIPS, Feed, Field, Table
@@ -60,9 +61,9 @@ def check_foreign_keys(db: Database, feeds: Feeds) -> DataFrame:
         for field in dict.fromkeys(field for table in feed.targets for field in table.foreign_keys):
             parent = TABLES[field.parent]
             target = first_true({table.name: is_for(table) for table in feed.targets if field in table.fields})
-            keys = rows.select(target.alias("table_name"), "seq", converted(field).alias("value")).dropna()
-            dangling = look_up(keys, stored, parent, on="value").where(~found(parent))
-            value = F.col("value").cast("string").alias("missing_value")
+            keys = rows.select(target.alias("table_name"), "seq", converted(field).alias(parent.key)).dropna()
+            dangling = look_up(keys, stored, parent).where(~found(parent))
+            value = F.col(parent.key).cast("string").alias("missing_value")
             findings.append(dangling.select("table_name", "seq", *constants(column_name=field.name), value))
     return union_all(findings)
 
@@ -117,24 +118,23 @@ def _broken_cells(feeds: Feeds, rule: str, detail_name: str, detail: Callable[[F
 
 
 def _key_conflicts(db: Database, rows: DataFrame, table: Table) -> DataFrame:
-    valid_seq = F.when(F.col("faults") == "", F.col("seq")).alias("valid_seq")
-    claims = for_reuse(validate(rows, table).select("seq", converted(table[table.key]).alias("claim"), valid_seq))
-    contested = per_key(claims, ["claim"], F.min("valid_seq").alias("first_seq"), F.count("valid_seq").alias("n"))
+    key, valid_seq = table.key, F.when(F.col("faults") == "", F.col("seq")).alias("valid_seq")
+    claims = for_reuse(validate(rows, table).select("seq", converted(table[key]).alias(key), valid_seq))
+    contested = per_key(claims, [key], F.min("valid_seq").alias("first_seq"), F.count("valid_seq").alias("n"))
     reason = first_true(
         {
-            "null_key": F.isnull("claim"),
+            "null_key": F.isnull(key),
             "stored": F.isnotnull("valid_seq") & found(table),
             "repeated": F.col("valid_seq") > F.col("first_seq"),
         }
     )
     return (
-        look_up(claims, tables_for(db, rows), table, on="claim")
-        .join(contested.where("n > 1"), "claim", "left")
+        look_up(split_join(claims, contested.where("n > 1"), key, "left"), tables_for(db, rows), table)
         .where(reason.isNotNull())
         .select(
             *constants(table_name=table.name),
             "seq",
-            F.col("claim").cast("string").alias("key_value"),
+            F.col(key).cast("string").alias("key_value"),
             reason.alias("reason"),
             F.when(reason == "repeated", F.col("first_seq")).alias("first_seq"),
         )

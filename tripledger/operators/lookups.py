@@ -12,40 +12,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.database import Database
+from tripledger.scaling.joins import split_join
 from tripledger.scaling.ordered import as_updated
 from tripledger.scaling.ranges import is_far_larger, near_keys
 from tripledger.scaling.sizes import is_small, is_tiny
-from tripledger.scaling.skew import nulls_spread, per_key
+from tripledger.scaling.skew import hot_keys, per_key
 from tripledger.schema import BOOKINGS, CLIENTS, PLANS, PROVIDERS, TABLES, TRIPS, Table
 
 SINCE = "since"
 # Rows that do not name a client or a provider themselves reach one through this table.
 _REACHED_THROUGH = {CLIENTS.name: TRIPS.name, PROVIDERS.name: BOOKINGS.name}
-# Columns by which the many rows that name no parent can be spread over a join's tasks.
+# Columns by which the many rows that name no parent, or a hot one, can be spread over a join's tasks.
 _ROW_IDENTITIES = ("seq", "turn", "booking_id", "trip_id")
 
 
+class WholeTables(Database):
+    """The tables of ``db`` for lookups from a large ``batch``, which may name some of their keys very often."""
+
+    def __init__(self, db: Database, batch: DataFrame):
+        super().__init__(db.spark, db, db.__getitem__, db._buckets)
+        self._batch = batch
+
+    def hot_keys(self, table: Table) -> list:
+        """The keys of a table that a sample of the batch shows to be hot. Spark broadcasts a tiny table whole."""
+        if table is PLANS or is_tiny(self[table.name]):
+            return []
+
+        def reach(sample: DataFrame) -> DataFrame:
+            return look_up(sample, tables_for(self, sample), TABLES[_REACHED_THROUGH[table.name]], table.key)
+
+        return hot_keys(self._batch, table.key, None if table.key in self._batch.columns else reach)
+
+
 def look_up(rows: DataFrame, db: Database, parent: Table, *columns: Column | str, on: str | None = None) -> DataFrame:
     """Add ``columns`` of the ``parent`` row whose key is in ``on``, by default the column of that name.
 
     A flag such as ``has_trip`` says whether there is one. No row is lost or repeated.
     """
     stored = db[parent.name]
+    parents = stored.select(F.col(parent.key).alias("parent_key"), *columns, *{SINCE}.intersection(stored.columns))
     is_match = F.col(on or parent.key) == F.col("parent_key")
     spread_by = next((name for name in _ROW_IDENTITIES if name in rows.columns), None)
-    if on is None and parent is not PLANS and spread_by:
-        is_match = (nulls_spread(parent.key, spread_by) == F.col("parent_key")) & F.isnotnull(parent.key)
-    if on is not None:
-        # Rows that are already hashed into more partitions than the table has buckets would make Spark shuffle it.
-        rows = db.hashed_like(parent.name, rows, on)
-    if SINCE in stored.columns:
-        columns = (*columns, SINCE)
-        is_match &= F.coalesce(SINCE, "seq") <= F.col("seq")
-    parents = stored.select(F.col(parent.key).alias("parent_key"), *columns)
     if parent is PLANS:
         # The key of a plan is one of three listed tiers.
-        parents = F.broadcast(parents)
-    joined = rows.join(parents, is_match, "left")
+        joined = _join_parents(rows, F.broadcast(parents), is_match)
+    elif on is not None:
+        # Rows that are already hashed into more partitions than the table has buckets would make Spark shuffle it.
+        joined = _join_parents(db.hashed_like(parent.name, rows, on), parents, is_match)
+    elif spread_by is None:
+        joined = _join_parents(rows, parents, is_match)
+    else:
+        hot = db.hot_keys(parent) if isinstance(db, WholeTables) else []
+        joined = _join_spread(rows, parents, F.col(parent.key), spread_by, hot)
     return joined.withColumn(f"has_{parent.tag}", F.isnotnull("parent_key")).drop("parent_key", SINCE)
 
 
@@ -82,8 +100,9 @@ def on_trips_of(bookings: DataFrame, referrers: DataFrame) -> DataFrame:
     are_few = is_tiny(referrers)
     if is_far_larger(bookings, referrers) and is_small(referrers):
         bookings, are_few = near_keys(bookings, referrers, "trip_id"), True
-    trips = F.broadcast(referrers.select("trip_id")) if are_few else per_key(referrers, ["trip_id"])
-    return bookings.where(F.col("trip_id").isin(trips))
+    if are_few:
+        return bookings.where(F.col("trip_id").isin(F.broadcast(referrers.select("trip_id"))))
+    return split_join(bookings, per_key(referrers, ["trip_id"]), "trip_id", "left_semi").select(*bookings.columns)
 
 
 def working_set(db: Database, batch: DataFrame) -> Database:
@@ -110,4 +129,26 @@ def working_set(db: Database, batch: DataFrame) -> Database:
 
 def tables_for(db: Database, batch: DataFrame) -> Database:
     """The tables to look a batch up in: its working set if it is small, else the whole tables."""
-    return working_set(db, batch) if is_small(batch) else db
+    return working_set(db, batch) if is_small(batch) else WholeTables(db, batch)
+
+
+def _join_parents(rows: DataFrame, parents: DataFrame, is_match: Column) -> DataFrame:
+    if SINCE in parents.columns:
+        is_match &= F.coalesce(SINCE, "seq") <= F.col("seq")
+    return rows.join(parents, is_match, "left")
+
+
+def _join_spread(rows: DataFrame, parents: DataFrame, key: Column, spread_by: str, hot: list) -> DataFrame:
+    """Rows with a null or ``hot`` key pass the shuffled join under a hash, and the few hot parents are broadcast.
+
+    A salt would be a second join key, and a table in buckets would then have to be shuffled.
+    """
+    is_ordinary = key.isNotNull() & ~key.isin(hot)
+    place = F.when(is_ordinary, key).otherwise(F.xxhash64(spread_by))
+    joined = _join_parents(rows, parents, (place == F.col("parent_key")) & is_ordinary)
+    if not hot:
+        return joined
+    aliases = {name: f"ordinary_{name}" for name in parents.columns}
+    hot_parents = F.broadcast(parents.where(F.col("parent_key").isin(hot)))
+    both = _join_parents(joined.withColumnsRenamed(aliases), hot_parents, key == F.col("parent_key"))
+    return both.withColumns({name: F.coalesce(name, alias) for name, alias in aliases.items()}).drop(*aliases.values())

@@ -15,9 +15,9 @@ from tripledger.operators.details import booking_kinds, detail_rows
 from tripledger.operators.lookups import on_trips_of
 from tripledger.operators.spend import client_spend
 from tripledger.operators.totals import revenue_totals
-from tripledger.scaling.joins import join_lookup
+from tripledger.scaling.joins import join_lookup, split_join
 from tripledger.scaling.ordered import OrderedGroups, with_position
-from tripledger.scaling.skew import has_hot_keys
+from tripledger.scaling.skew import has_hot_keys, hot_keys
 from tripledger.schema import BOOKINGS
 
 
@@ -103,8 +103,8 @@ def top_wallet_clients(db: Database, tier: str = "ELITE") -> DataFrame:
 
 def activity_listing(db: Database) -> DataFrame:
     """Every activity row of a stored booking and trip, with the client's name if there is one."""
-    activities = db["activity_bookings"].join(db["bookings"], "booking_id")
-    return _with_client_name(db, activities).select("booking_id", "activity_date", "address", "client_name")
+    activities = _with_booking_and_client(db, db["activity_bookings"], db["bookings"])
+    return activities.select("booking_id", "activity_date", "address", "client_name")
 
 
 def client_spend_ranking(db: Database, purchases: DataFrame | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def trip_itineraries(db: Database) -> DataFrame:
     bookings = join_lookup(db["bookings"], providers, "provider_id", spread_by="booking_id", how="left")
     columns = (*details.columns, "provider_name", "client_name")
     stops = OrderedGroups.of(
-        _with_client_name(db, details.join(bookings, "booking_id")).select("trip_id", *columns),
+        _with_booking_and_client(db, details, bookings).select("trip_id", *columns),
         key="trip_id",
         order=["starts_on", "ends_on", "booking_id", "kind", "address"],
         has_ties=True,
@@ -174,6 +174,14 @@ def client_status(db: Database, client_id: int | None = None) -> DataFrame:
     return clients if client_id is None else clients.where(F.col("client_id") == client_id)
 
 
+def _with_booking_and_client(db: Database, details: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Those detail rows whose booking has a trip, with the columns of ``bookings`` and the ``client_name``."""
+    if hot := hot_keys(details, "booking_id"):
+        # The names come first here, since a later join by trip would gather the rows of a hot booking again.
+        return split_join(details, _with_client_name(db, bookings), "booking_id", hot=hot)
+    return _with_client_name(db, details.join(bookings, "booking_id"))
+
+
 def _with_client_name(db: Database, rows: DataFrame) -> DataFrame:
     """Those rows of stored bookings that have a trip, with its ``client_name`` if there is one."""
     name = F.concat_ws("", "last_name", F.lit(" "), "first_name")

@@ -12,7 +12,7 @@ from tripledger.database import Database
 from tripledger.frames import stacked, union_all
 from tripledger.functions.conversion import converted
 from tripledger.functions.money import TIER_THRESHOLDS, amount, earned_tier
-from tripledger.operators.lookups import found, look_up
+from tripledger.operators.lookups import found, look_up, tables_for
 from tripledger.operators.spend import client_spend, qualifying_spend, yearly_spend
 from tripledger.operators.validation import valid_rows
 from tripledger.scaling.ordered import OrderedGroups
@@ -40,7 +40,7 @@ def check_tier_plans(db: Database, booking_rows: DataFrame, as_of: date, withdra
     """The clients whom a refresh would leave ``without_plan``, and how many of their booking rows that would block."""
     stranded = without_plan(db, refreshed_tiers(db, as_of), withdrawn)
     blocked = (
-        look_up(valid_rows(booking_rows, BOOKINGS, "seq"), db, PROVIDERS)
+        look_up(valid_rows(booking_rows, BOOKINGS, "seq"), tables_for(db, booking_rows), PROVIDERS)
         .where(F.isnull("provider_id") | found(PROVIDERS))
         .transform(client_spend, db["trips"])
         .select("client_id", "n_bookings")

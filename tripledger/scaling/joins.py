@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.logic import is_true
 from tripledger.scaling.keyed import narrowed_to
 from tripledger.scaling.sizes import is_tiny
 from tripledger.scaling.skew import hot_keys
@@ -31,3 +32,19 @@ def join_lookup(
     salt = F.when(F.isnull(key) | is_hot, F.pmod(F.hash(spread_by), n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return rows.withColumn("salt", salt).join(lookup.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
+
+
+def split_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
+    """An inner, left, semi or anti join to a table with one row per key, in which hot keys are not shuffled at all.
+
+    Their rows meet a broadcast of their few lookup rows where they are read. Unlike a salt, that also works
+    for rows that are exact copies. With any hot key, both sides are read twice. If the ``hot`` keys of ``rows``
+    are already known, pass them.
+    """
+    hot = hot_keys(rows, key, with_null=True) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, key, how)
+    is_listed = F.col(key).isin([own for own in hot if own is not None])
+    is_hot = is_listed | F.isnull(key) if None in hot else is_listed
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_listed)), key, how)
+    return rows.where(~is_true(is_hot)).join(lookup, key, how).unionByName(in_place)

@@ -26,15 +26,19 @@ def large_keys(rows: DataFrame, key: str) -> DataFrame:
     return sample.groupBy(key).count().where(F.col("count") > limit).select(key)
 
 
-def hot_keys(rows: DataFrame, key: str, find_key: Callable[[DataFrame], DataFrame] | None = None) -> list:
-    """The non-null keys that are large and would also hold up a shuffle, so fewer than it has partitions.
+def hot_keys(
+    rows: DataFrame, key: str, find_key: Callable[[DataFrame], DataFrame] | None = None, *, with_null: bool = False
+) -> list:
+    """The keys that are large and would also hold up a shuffle, so fewer than it has partitions.
 
     If the key comes from a join, pass the rows before it and let ``find_key`` join just the sample.
+    Only ``with_null`` can None be among them.
     """
     if is_tiny(rows):
         return []
     sample, limit = _sample(rows)
-    counts = (find_key(sample) if find_key else sample).groupBy(key).agg(F.count(key).alias("n_rows"))
+    n_rows = F.count("*" if with_null else key).alias("n_rows")
+    counts = (find_key(sample) if find_key else sample).groupBy(key).agg(n_rows)
     per_partition = counts.agg(F.sum("n_rows")).scalar() / shuffle_partitions(rows.sparkSession)
     is_hot = F.col("n_rows") > F.greatest(F.lit(limit), _TOLERATED_PARTITIONS * per_partition)
     return [row[key] for row in counts.where(is_hot).collect()]
@@ -45,11 +49,6 @@ def has_hot_keys(rows: DataFrame, key: str, find_key: Callable[[DataFrame], Data
     return bool(hot_keys(rows, key, find_key))
 
 
-def nulls_spread(key: str, spread_by: str) -> Column:
-    """An integer key to shuffle a left join by: null becomes a hash. The join must also require a non-null key."""
-    return F.coalesce(key, F.xxhash64(spread_by))
-
-
 def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, for joining to a table in which some keys are hot.
 
