@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.database import Changes, Database
+from tripledger.database import Database
 from tripledger.operators.audits import audit_tables
 from tripledger.operators.tiers import without_plan
 from tripledger.plans import (
@@ -25,7 +25,7 @@ from tripledger.plans import (
     revenue,
 )
 from tripledger.plans.build import build_database
-from tripledger.plans.credits import settle_credits
+from tripledger.plans.moves import settle_all, settle_moves
 from tripledger.plans.publishing import publish_reports
 from tripledger.queries.catalog import QUERIES
 from tripledger.schema import BOOKING_FEED, DETAIL_FEED, FEEDS, INSERT_FEEDS, MASTER_FEED, UPDATE_FEED, Feed
@@ -49,7 +49,6 @@ from tripledger.streaming.loads import (
 )
 from tripledger.streaming.logs import CHANGE_LOG, INSERT_LOG
 from tripledger.streaming.revenue import stream_daily_revenue
-from tripledger.streaming.trip_state import settle_moves
 
 # Each streaming job, and the feeds that it reads.
 STREAMS = {
@@ -63,6 +62,8 @@ STREAMS = {
     "daily-revenue": (stream_daily_revenue, [BOOKING_FEED]),
     "awaiting-details": (stream_bookings_awaiting_details, [BOOKING_FEED, DETAIL_FEED]),
 }
+# The streaming jobs that can leave credits or moves pending.
+_PACED_STREAMS = (stream_bookings, stream_details, stream_insert_log, stream_tier_crossings)
 PRINTED_ROWS = 50
 
 
@@ -104,7 +105,7 @@ def reconcile(spark: SparkSession, warehouse: str, other: str, output: str) -> N
 
 def retry(spark: SparkSession, warehouse: str) -> None:
     """Offer the quarantined bookings, and then the detail rows, that lacked a parent again."""
-    target = _open(spark, warehouse)
+    target = _open_moved(spark, warehouse)
     retries = {BOOKING_FEED: loads.retry_rejected_bookings, DETAIL_FEED: loads.retry_rejected_details}
     retried = (target.run(job) for feed, job in retries.items() if loads.has_retryable_rows(target.snapshot(), feed))
     _show_outcomes(reduce(loads.Load.then, retried, loads.Load()))
@@ -114,7 +115,7 @@ def run_script(
     spark: SparkSession, warehouse: str, script: str, table_name: list[tuple[str, str]], label: str | None, as_of: date
 ) -> None:
     """Apply scripts of INSERT statements and tier refreshes in their order, with every rule and side effect."""
-    target, statements = _open(spark, warehouse), read_script(spark, script, dict(table_name))
+    target, statements = _open_moved(spark, warehouse), read_script(spark, script, dict(table_name))
     _show_outcomes(imports.apply_scripts(target, statements, label or f"script {Folder(spark, script).path}", as_of))
 
 
@@ -132,7 +133,7 @@ def upsert_clients(spark: SparkSession, warehouse: str, data: str, file_format:
 
 def merge_revenue(spark: SparkSession, warehouse: str, data: str, file_format: str) -> None:
     """Load a data folder's booking feed and add it to the revenue summary, which is made on first use."""
-    target, rows = _open(spark, warehouse), open_folder(spark, data, file_format)[BOOKING_FEED.name]
+    target, rows = _open_moved(spark, warehouse), open_folder(spark, data, file_format)[BOOKING_FEED.name]
     if revenue.REVENUE_SUMMARY not in target.snapshot():
         target.run(revenue.summarise_revenue)
     target.run(partial(revenue.ingest_and_merge_revenue, feed_rows=rows), f"bookings {Folder(spark, data).path}")
@@ -144,15 +145,19 @@ def stream(
 ) -> None:
     """Start or resume a streaming job."""
     start, feeds = STREAMS[job]
-    pace = {"settle_every": settle_every}
-    options = {stream_tier_crossings: {"as_of": as_of}, stream_bookings: pace, stream_details: pace}.get(start, {})
+    options = {"as_of": as_of} if start is stream_tier_crossings else {}
+    if start in _PACED_STREAMS:
+        options["settle_every"] = settle_every
+    elif settle_every != 1:
+        sys.exit(f"The {job} stream does not take --settle-every")
+    target = (_open_moved if start is stream_change_log else _open)(spark, warehouse)
     sources = [Inbox(spark, f"{inboxes}/{feed.name}", feed.ddl).stream() for feed in feeds]
-    start(_open(spark, warehouse), *sources, interval=interval, **options).awaitTermination()
+    start(target, *sources, interval=interval, **options).awaitTermination()
 
 
 def settle(spark: SparkSession, warehouse: str) -> None:
     """Write the credits and moves that streams with --settle-every have left pending to the wallets and bookings."""
-    _open(spark, warehouse).run(_settlement)
+    _open(spark, warehouse).run(settle_all)
 
 
 def end_waits(spark: SparkSession, warehouse: str) -> None:
@@ -170,7 +175,7 @@ def refresh_tiers(spark: SparkSession, warehouse: str, as_of: date) -> None:
 
 def close_period(spark: SparkSession, warehouse: str, data: str, output: str, file_format: str, as_of: date) -> None:
     """Apply a delivery's updates and inserts, refresh the tiers and publish the reports, each once."""
-    target, feeds = _open(spark, warehouse), delivered_feeds(spark, data, file_format)
+    target, feeds = _open_moved(spark, warehouse), delivered_feeds(spark, data, file_format)
     if not feeds:
         sys.exit(f"{data} holds no feed in {file_format} format")
     _show(closing.close_period(target, feeds, Warehouse(spark, output), as_of).orderBy("report"))
@@ -190,7 +195,7 @@ def backfill_loyalty(spark: SparkSession, warehouse: str) -> None:
 
 def summarise_revenue(spark: SparkSession, warehouse: str) -> None:
     """Compute the revenue summary afresh, after other jobs have added or moved bookings."""
-    _open(spark, warehouse).run(revenue.summarise_revenue)
+    _open_moved(spark, warehouse).run(revenue.summarise_revenue)
 
 
 def publish(spark: SparkSession, warehouse: str, output: str) -> None:
@@ -205,7 +210,7 @@ def export(spark: SparkSession, warehouse: str, data: str, file_format: str) ->
 
 def archive(spark: SparkSession, warehouse: str, before: datetime) -> None:
     """Move trips that were last booked before a date, and all their rows, to archive tables."""
-    target = _open(spark, warehouse)
+    target = _open_moved(spark, warehouse)
     target.run(partial(retention.archive_old_trips, cutoff=before))
     _show(retention.archive_report(target.snapshot()).orderBy("table_name"))
 
@@ -281,14 +286,18 @@ def _open(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
-def _settlement(db: Database) -> Changes:
-    return settle_credits(db) + settle_moves(db)
+def _open_moved(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse for a job that relies on the bookings' providers. Any pending moves are committed first."""
+    warehouse = _open(spark, root)
+    if (moves := settle_moves(warehouse.snapshot())).tables:
+        warehouse.run(lambda _: moves)
+    return warehouse
 
 
 def _as_settled(spark: SparkSession, root: str) -> Database:
     """The tables with all that is pending. The warehouse is only read, so its stream may keep running."""
     db = _open(spark, root).snapshot()
-    return db.apply(_settlement(db))
+    return db.apply(settle_all(db))
 
 
 def _load_delivery(
@@ -304,7 +313,7 @@ def _load_delivery(
     if not delivery.feeds:
         sys.exit(f"{data} holds no {'feed' if UPDATE_FEED in feeds else 'insert feed'} in {file_format} format")
     load_it = partial(loads.load_delivery, delivery=delivery, job=job)
-    result = _open(spark, warehouse).run(load_it, label or f"load {Folder(spark, data).path}")
+    result = _open_moved(spark, warehouse).run(load_it, label or f"load {Folder(spark, data).path}")
     _show_outcomes(result)
     if result is not None and (n_broken := delivery.broken().count()):
         print(f"Warning: {n_broken} broken records are in {loads.QUARANTINED_RECORDS}")

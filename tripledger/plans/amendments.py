@@ -9,6 +9,7 @@ from tripledger.operators import updates
 from tripledger.operators.admission import Screening
 from tripledger.plans.credits import after_settling
 from tripledger.plans.loads import Load
+from tripledger.plans.moves import after_moving
 from tripledger.schema import BOOKINGS, CLIENTS, quarantine_of
 from tripledger.session import in_parallel
 from tripledger.sources.scratch import materialize
@@ -41,6 +42,7 @@ def update_clients(db: Database, update_rows: DataFrame) -> Load:
     return Load(changes, {CLIENTS: screening})
 
 
+@after_moving
 def update_booking_providers(db: Database, update_rows: DataFrame) -> Load:
     """Set the provider of the bookings that the rows name. An update older than what a booking has seen is ignored."""
     screening = updates.screen_provider_updates(db, update_rows)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripledger.database import Changes, Database
 from tripledger.functions.money import AMOUNT, capped, strict_sum
-from tripledger.operators.admission import is_accepted, screen_bookings
+from tripledger.operators.admission import Screening, is_accepted, screen_bookings
 from tripledger.plans.loads import Load, admit
 from tripledger.scaling.keyed import narrowed_to
 from tripledger.schema import BOOKINGS, CLIENTS
@@ -32,8 +32,12 @@ PENDING_CREDITS = "pending_credits"
 def ingest_bookings_unpaid(db: Database, feed_rows: DataFrame) -> Load:
     """Append the acceptable bookings, and their cashback at each owner's present tier to the pending credits."""
     screening = screen_bookings(db, feed_rows)
-    owed = _per_client(screening.rows.where(is_accepted()))
-    return admit(screening, [BOOKINGS], side_effects=Changes().append(PENDING_CREDITS, owed))
+    return admit(screening, [BOOKINGS], side_effects=owe_credits(screening))
+
+
+def owe_credits(screening: Screening) -> Changes:
+    """Append the cashback of screened bookings to the pending credits."""
+    return Changes().append(PENDING_CREDITS, _per_client(screening.rows.where(is_accepted())))
 
 
 def settle_credits(db: Database) -> Changes:
@@ -46,12 +50,14 @@ def settle_credits(db: Database) -> Changes:
     return Changes().update(CLIENTS.name, wallets).replace(PENDING_CREDITS, pending.limit(0))
 
 
-def after_settling(job: Callable[..., Load]) -> Callable[..., Load]:
-    """A job that sees the wallets with all pending credits, and pays those in its own commit."""
+def after_settling(
+    job: Callable[..., Load], settle: Callable[[Database], Changes] = settle_credits
+) -> Callable[..., Load]:
+    """A job that sees the tables as ``settle`` leaves them, by default with all credits paid, and commits both."""
 
     @wraps(job)
     def settle_and_run(db: Database, *args, **kwargs) -> Load:
-        settled = settle_credits(db)
+        settled = settle(db)
         return Load(settled).then(job(db.apply(settled), *args, **kwargs))
 
     return settle_and_run

@@ -3,53 +3,81 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
+from tripledger.frames import union_all
 from tripledger.functions.money import amount
 from tripledger.functions.times import booked_since_new_year
 from tripledger.operators.spend import qualifying_spend
 from tripledger.operators.tiers import tier_crossings
+from tripledger.plans.credits import after_settling, ingest_bookings_unpaid
 from tripledger.plans.loads import ingest_bookings
-from tripledger.scaling.keyed import narrowed_to
+from tripledger.scaling.joins import join_lookup
 from tripledger.schema import BOOKINGS
 from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
-from tripledger.streaming.runner import start_job
+from tripledger.streaming.runner import settlement_clock, start_job
 
 TIER_SIGNALS = "tier_signals"
 
 
 def stream_tier_crossings(
-    warehouse: Warehouse, stream: DataFrame, interval: str | None = None, *, as_of: date
+    warehouse: Warehouse, stream: DataFrame, interval: str | None = None, *, as_of: date, settle_every: int = 1
 ) -> StreamingQuery:
     """Load bookings as they arrive in ``seq`` order, and append a signal for each tier earned.
 
     The stored bookings are summed once per year. From then on a batch touches only the running
     spend of its own clients, so this job must be the one that loads the warehouse's bookings.
+
+    Only every ``settle_every``-th batch writes to the wallets and the stored spend. The others merely
+    append, and still give their signals at once.
     """
-    spend_table = _spend_table(as_of)
+    is_due, spend_table = settlement_clock(warehouse, "tier_crossings", settle_every), _spend_table(as_of)
     warehouse.run(lambda db: Changes().replace(spend_table, qualifying_spend(db, as_of)), f"open {spend_table}")
-    return start_job(warehouse, "tier_crossings", stream, partial(signal_crossings, as_of=as_of), interval)
 
+    def load_batch(db: Database, rows: DataFrame) -> Changes:
+        return signal_crossings(db, rows, as_of, settle=is_due())
+
+    return start_job(warehouse, "tier_crossings", stream, load_batch, interval)
+
+
+def signal_crossings(db: Database, feed_rows: DataFrame, as_of: date, *, settle: bool = True) -> Changes:
+    """One batch: the load of its bookings, their signals and their owners' new spend.
 
-def signal_crossings(db: Database, feed_rows: DataFrame, as_of: date) -> Changes:
-    """One batch: the load of its bookings, their signals and their owners' new spend."""
-    load, spend_table = ingest_bookings(db, feed_rows), _spend_table(as_of)
+    Unless it is to ``settle``, the new totals are appended to a table of pending ones. Spend never falls, so the
+    highest total of a client is the current one.
+    """
+    load = (after_settling(ingest_bookings) if settle else ingest_bookings_unpaid)(db, feed_rows)
+    spend_table, pending_table = _spend_table(as_of), f"pending_{_spend_table(as_of)}"
+    has_pending = pending_table in db and not db[pending_table].isEmpty()
     counted = (
         load.screenings[BOOKINGS]
         .accepted(BOOKINGS, "seq", "client_id")
         .where(booked_since_new_year(as_of) & F.isnotnull("price"))
         .select("client_id", "seq", "booking_id", "price")
     )
-    with_spend = counted.join(narrowed_to(db[spend_table], counted, ["client_id"]), "client_id", "left")
+    with_spend = join_lookup(counted, db[spend_table], "client_id", spread_by="seq", how="left")
+    if has_pending:
+        latest = _highest(db[pending_table]).withColumnRenamed("spend", "latest")
+        with_spend = join_lookup(with_spend, latest, "client_id", spread_by="seq", how="left", origin=counted)
+        with_spend = with_spend.withColumn("spend", F.coalesce("latest", "spend"))
     purchases = materialize(with_spend.select(*counted.columns, amount("spend").alias("opening_spend")))
     spend = purchases.groupBy("client_id").agg(amount(F.max("opening_spend") + F.sum("price")).alias("spend"))
-    return load.append(TIER_SIGNALS, tier_crossings(purchases)).upsert(spend_table, spend, ["client_id"])
+
+    changes = load.append(TIER_SIGNALS, tier_crossings(purchases))
+    if not settle:
+        return changes.append(pending_table, spend)
+    if has_pending:
+        changes, spend = changes.replace(pending_table, spend.limit(0)), _highest(spend, db[pending_table])
+    return changes.upsert(spend_table, spend, ["client_id"])
+
+
+def _highest(*totals: DataFrame) -> DataFrame:
+    return union_all(totals).groupBy("client_id").agg(F.max("spend").alias("spend"))
 
 
 def _spend_table(as_of: date) -> str:

@@ -9,9 +9,10 @@ from tripledger.database import Changes, Database
 from tripledger.plans.amendments import update_booking_providers, update_clients
 from tripledger.plans.credits import after_settling, ingest_bookings_unpaid
 from tripledger.plans.loads import ingest_bookings, replay_log
+from tripledger.plans.moves import left_pending, settle_all, with_pending_moves
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.logs import INSERT_LOG
-from tripledger.streaming.runner import running_batch, start_job
+from tripledger.streaming.runner import settlement_clock, start_job
 from tripledger.streaming.trip_state import TripState
 
 
@@ -23,12 +24,10 @@ def stream_bookings(
     Only every ``settle_every``-th batch writes to the wallets. The others merely append, and leave their
     cashback pending as ``plans.credits`` describes.
     """
-    if settle_every < 1:
-        raise ValueError("settle_every must be positive")
+    is_due = settlement_clock(warehouse, "bookings", settle_every)
 
     def load_batch(db: Database, rows: DataFrame) -> Changes:
-        is_due = (running_batch(warehouse, "bookings") + 1) % settle_every == 0
-        return after_settling(ingest_bookings)(db, rows) if is_due else ingest_bookings_unpaid(db, rows)
+        return after_settling(ingest_bookings)(db, rows) if is_due() else ingest_bookings_unpaid(db, rows)
 
     return start_job(warehouse, "bookings", stream, load_batch, interval)
 
@@ -45,9 +44,23 @@ def stream_details(
     return TripState(warehouse, "details", settle_every).start(stream, interval)
 
 
-def stream_insert_log(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep all eight tables current from ``INSERT_LOG`` rows that arrive in ``seq`` order."""
-    return start_job(warehouse, "insert_log", stream, _replay_batch, interval)
+def stream_insert_log(
+    warehouse: Warehouse, stream: DataFrame, interval: str | None = None, *, settle_every: int = 1
+) -> StreamingQuery:
+    """Keep all eight tables current from ``INSERT_LOG`` rows that arrive in ``seq`` order.
+
+    Only every ``settle_every``-th batch writes to stored wallets and bookings. The others merely append, and
+    judge their rows as if the pending moves were written.
+    """
+    is_due = settlement_clock(warehouse, "insert_log", settle_every)
+
+    def load_batch(db: Database, log: DataFrame) -> Changes:
+        feeds = INSERT_LOG.split(log)
+        if is_due():
+            return after_settling(replay_log, settle_all)(db, feeds)
+        return left_pending(replay_log(with_pending_moves(db), feeds), warehouse.manifest().version)
+
+    return start_job(warehouse, "insert_log", stream, load_batch, interval)
 
 
 def stream_client_updates(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -58,7 +71,3 @@ def stream_client_updates(warehouse: Warehouse, stream: DataFrame, interval: str
 def stream_provider_updates(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the bookings' providers current from updates that arrive in any order, possibly repeatedly."""
     return start_job(warehouse, "provider_updates", stream, update_booking_providers, interval)
-
-
-def _replay_batch(db: Database, log: DataFrame) -> Changes:
-    return replay_log(db, INSERT_LOG.split(log))

@@ -29,6 +29,13 @@ def running_batch(warehouse: Warehouse, name: str) -> int:
     return warehouse.manifest().done.get(label_of(name), -1) + 1
 
 
+def settlement_clock(warehouse: Warehouse, name: str, settle_every: int) -> Callable[[], bool]:
+    """A test of whether the batch that the job ``name`` commits next is a ``settle_every``-th one."""
+    if settle_every < 1:
+        raise ValueError("settle_every must be positive")
+    return lambda: (running_batch(warehouse, name) + 1) % settle_every == 0
+
+
 def start_job(
     warehouse: Warehouse, name: str, stream: DataFrame, job: BatchJob, interval: str | None = None
 ) -> StreamingQuery:

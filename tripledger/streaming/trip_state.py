@@ -9,8 +9,8 @@ The state only ever spares work. Rows that it does not answer, such as those of
 judged against the tables. So are all rows once it is *stale*: because another job changed the bookings
 while the stream ran, or one key got too many rows. The next start then begins a new epoch.
 
-Writing moves to the bookings costs the files that hold them. A job can therefore collect its moves as
-*pending* and *settle* them only every so often. The batches in between do not open the bookings at all.
+Writing moves to the bookings costs the files that hold them. A job can therefore leave them pending, as
+``plans.moves`` describes. The batches between two settlements do not open the bookings at all.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.database import Changes, Database
+from tripledger.database import Database
 from tripledger.frames import constants, local_frame, union_all
 from tripledger.functions.logic import first_true
 from tripledger.functions.services import kind_mask
@@ -32,8 +32,8 @@ from tripledger.operators.admission import Screening, is_accepted, screen_detail
 from tripledger.operators.consolidation import sold_kinds
 from tripledger.operators.validation import validate
 from tripledger.plans.loads import Load, admit, admit_details, ingest_details
+from tripledger.plans.moves import PENDING_MOVES, note_moves, settle_moves
 from tripledger.scaling.joins import join_lookup
-from tripledger.scaling.keyed import narrowed_to
 from tripledger.schema import BOOKINGS, DETAIL_FEED, DETAIL_TABLES, PROVIDERS
 from tripledger.session import configured
 from tripledger.settings import max_group_rows, shuffle_partitions
@@ -41,11 +41,10 @@ from tripledger.sources.folders import Folder
 from tripledger.sources.scratch import materialize, scratch_scope
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming.inbox import Inbox
-from tripledger.streaming.runner import label_of, running_batch, start_job
+from tripledger.streaming.runner import label_of, settlement_clock, start_job
 
 logger = logging.getLogger(__name__)
 
-PENDING_MOVES = "pending_moves"
 GROUP_BOOKINGS = 1000
 # A request reads its whole group, so a trip with more bookings than this is left to the tables.
 MAX_TRIP_BOOKINGS = 10_000
@@ -64,25 +63,12 @@ _STORE_SETTINGS = {
 _starting = Lock()
 
 
-def settle_moves(db: Database) -> Changes:
-    """Write the pending moves to the bookings, except where another job has given a booking a provider since."""
-    if PENDING_MOVES not in db or db[PENDING_MOVES].isEmpty():
-        return Changes()
-    turn = F.struct("batch", "seq")
-    ends = F.min_by("provider_before", turn).alias("provider_id"), F.max_by("provider_after", turn).alias("reached")
-    moves = db[PENDING_MOVES].groupBy("booking_id").agg(*ends)
-    valid = moves.join(narrowed_to(db[BOOKINGS.name], moves, ["booking_id"]), ["booking_id", "provider_id"])
-    cells = materialize(valid.selectExpr("booking_id", "reached AS provider_id"))
-    return Changes().update(BOOKINGS.name, cells).replace(PENDING_MOVES, db[PENDING_MOVES].limit(0))
-
-
 class TripState:
     """The state of the streaming job ``name``, which settles its moves in every ``settle_every``-th batch."""
 
     def __init__(self, warehouse: Warehouse, name: str, settle_every: int = 1):
-        if settle_every < 1:
-            raise ValueError("settle_every must be positive")
-        self._warehouse, self._name, self._spark, self._settle_every = warehouse, name, warehouse.spark, settle_every
+        self._warehouse, self._name, self._spark = warehouse, name, warehouse.spark
+        self._is_due = settlement_clock(warehouse, name, settle_every)
         self._notes = Folder(self._spark, warehouse.stream_checkpoint(f"{name}_state"))
         self._loads = Inbox(self._spark, self._notes.locate("loads"), _longs(*_HELD))
         self._max_rows = max_group_rows(self._spark)
@@ -172,10 +158,9 @@ class TripState:
 
         judged = materialize(_judged(raw, batch))
         answered, unanswered = judged.where(F.isnotnull("outcome")), judged.where(F.isnull("outcome"))
-        number, is_complete = running_batch(self._warehouse, self._name), unanswered.isEmpty()
-        if is_complete and (number + 1) % self._settle_every:
-            moves = answered.where("provider_after <> provider_before").select("seq", "booking_id", *_MOVE)
-            pending = Changes().append(PENDING_MOVES, moves.withColumn("batch", F.lit(number)))
+        is_complete = unanswered.isEmpty()
+        if is_complete and not self._is_due():
+            pending = note_moves(answered, self._warehouse.manifest().version)
             return admit(Screening(DETAIL_FEED, answered), DETAIL_TABLES, pending)
 
         settled, rows = settle_moves(db), [answered]
@@ -193,7 +178,7 @@ class TripState:
 
     def _is_unchanged_since(self, version: int) -> bool:
         changed = self._warehouse.manifest().changed_since(self._warehouse.manifest(version))
-        return {BOOKINGS.name, PROVIDERS.name}.isdisjoint(changed)
+        return {BOOKINGS.name, PROVIDERS.name, PENDING_MOVES}.isdisjoint(changed)
 
     def _has_lost_rows(self, version: int) -> bool:
         """Whether a provider has changed or a booking has left its trip, which only a full load can convey."""
