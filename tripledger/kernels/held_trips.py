@@ -2,7 +2,8 @@
 
 A key of the state store is a *group* of about a thousand bookings, held as one block of integers, so
 Python is called once per touched group and not once per row. Input rows of ``kind`` 0 bring or replace a
-booking as of a warehouse ``version``. The others are requests.
+booking as of a warehouse ``version``. The others are requests. Groups are worked on as NumPy arrays, because
+at their size a pandas operation costs far more to call than to carry out.
 """
 
 from __future__ import annotations
@@ -11,10 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql.streaming import StatefulProcessor
 
-from tripledger.kernels.trip_walk import NO_PROVIDER, walk_trips
+from tripledger.kernels.trip_walk import NO_PROVIDER, Events, walk_events
 
 # As ``trip_group`` or ``sells`` of a booking: its trip is not held, and requests for it get no answer.
 NOT_HELD = -1
@@ -24,6 +24,9 @@ ROUTED = ["group", "seq", "booking_id", "kind"]
 # Requests for unknown bookings go to this many groups of their own, which are negative and hold nothing.
 _N_DEAD_ENDS = 64
 _OVERRUN_GROUP = -1 - _N_DEAD_ENDS
+_REQUEST = ("seq", "booking_id", "kind")
+# Places in a row of ``TripWalker.columns``.
+_BOOKING, _TRIP, _PROVIDER, _SELLS = range(4)
 
 
 class _HeldBookings(StatefulProcessor):
@@ -40,7 +43,7 @@ class _HeldBookings(StatefulProcessor):
     def close(self) -> None:
         """Spark commits the state; there is nothing else to release."""
 
-    def _take(self, chunks: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, pd.DataFrame, bool] | None:
+    def _take(self, chunks: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, bool] | None:
         """The bookings, newest last, the requests, and whether any booking is new; None if the rows are too many."""
         epoch, block = self._state.get() or (None, b"")
         values = np.frombuffer(block if epoch == self._epoch else b"", np.int64).reshape(-1, len(self.columns))
@@ -50,12 +53,15 @@ class _HeldBookings(StatefulProcessor):
                 taken.append(chunk)
         if n_rows > self._max_rows:
             return None
-        rows = pd.concat(taken)
-        news = rows[rows["kind"] == 0].sort_values("version")[self.columns].to_numpy(np.int64)
-        return pd.DataFrame(np.vstack([values, news]), columns=self.columns), rows[rows["kind"] > 0], len(news) > 0
+        rows = dict(zip(taken[0].columns, np.vstack([chunk.to_numpy(np.int64) for chunk in taken]).T, strict=True))
+        is_new = rows["kind"] == 0
+        by_version = np.argsort(rows["version"][is_new], kind="stable")
+        news = np.column_stack([rows[name] for name in self.columns])[is_new][by_version]
+        requests = np.column_stack([rows[name] for name in _REQUEST])[rows["kind"] > 0]
+        return np.vstack([values, news]), requests, len(news) > 0
 
-    def _hold(self, bookings: pd.DataFrame) -> None:
-        self._state.update((self._epoch, bookings[self.columns].to_numpy(np.int64).tobytes()))
+    def _hold(self, bookings: np.ndarray) -> None:
+        self._state.update((self._epoch, bookings.tobytes()))
 
 
 class TripFinder(_HeldBookings):
@@ -69,10 +75,10 @@ class TripFinder(_HeldBookings):
             return
         bookings, requests, has_news = taken
         if has_news:
-            self._hold(bookings := bookings.drop_duplicates("booking_id", keep="last"))
-        place = pd.Index(bookings["booking_id"]).get_indexer(requests["booking_id"])
-        groups = np.append(bookings["trip_group"].to_numpy(), -1 - key[0] % _N_DEAD_ENDS)[place]
-        yield requests.assign(group=groups)[(place < 0) | (groups != NOT_HELD)][ROUTED]
+            self._hold(bookings := _last_of_each(bookings, _BOOKING))
+        place = _places_of(requests, bookings)
+        groups = np.append(bookings[:, 1], -1 - key[0] % _N_DEAD_ENDS)[place]
+        yield pd.DataFrame(np.column_stack([groups, requests])[(place < 0) | (groups != NOT_HELD)], columns=ROUTED)
 
 
 class TripWalker(_HeldBookings):
@@ -88,28 +94,45 @@ class TripWalker(_HeldBookings):
             yield _refusals(pd.Series([0]), OVERRUN)
             return
         bookings, requests, has_news = taken
-        marks = bookings[bookings["sells"] == NOT_HELD].drop_duplicates("trip_id")
-        held = bookings[~bookings["trip_id"].isin(marks["trip_id"])].drop_duplicates("booking_id", keep="last")
-
-        located = requests[["seq", "booking_id", "kind"]].merge(held, on="booking_id")
-        has_provider = located["sells"] != NO_PROVIDER
-        answers = [_refusals(located["seq"][~has_provider], "no_provider")]
+        marks = _last_of_each(bookings[bookings[:, _SELLS] == NOT_HELD], _TRIP)
+        held = _last_of_each(bookings[~np.isin(bookings[:, _TRIP], marks[:, _TRIP])], _BOOKING)
+
+        requests = requests[np.argsort(requests[:, 0], kind="stable")]
+        place = _places_of(requests, held)
+        (seqs, _, kinds), place = requests[place >= 0].T, place[place >= 0]
+        outcomes, (before, after) = np.full(len(seqs), "no_provider", object), np.zeros((2, len(seqs)), np.int64)
+        has_provider = held[place, _SELLS] != NO_PROVIDER
         if has_provider.any():
-            moves = _walk(held, located[has_provider])
-            outcomes = np.where(moves["capable"], "accepted", "not_capable")
-            answers.append(moves.assign(seq=moves["turn"], outcome=outcomes)[answers[0].columns])
-            reached = moves.assign(provider_id=moves["provider_after"]).merge(held[["booking_id", "trip_id"]])
-            held = pd.concat([held, reached[self.columns]]).drop_duplicates("booking_id", keep="last")
+            asked = held[place[has_provider]]
+            moves = _walk(held, asked, kinds[has_provider])
+            outcomes[has_provider] = np.where(moves["capable"], "accepted", "not_capable")
+            before[has_provider], after[has_provider] = moves["provider_before"], moves["provider_after"]
+            asked[:, _PROVIDER], asked[:, _SELLS] = moves["provider_after"], moves["sells"]
+            held = _last_of_each(np.vstack([held, asked]), _BOOKING)
         if has_news or has_provider.any():
-            self._hold(pd.concat([marks, held]))
-        yield from (own for own in answers if len(own))
+            self._hold(np.vstack([marks, held]))
+        if len(seqs):
+            yield pd.DataFrame({"seq": seqs, "outcome": outcomes, "provider_before": before, "provider_after": after})
+
+
+def _last_of_each(rows: np.ndarray, column: int) -> np.ndarray:
+    return rows[::-1][np.unique(rows[::-1, column], return_index=True)[1]]
+
+
+def _places_of(requests: np.ndarray, bookings: np.ndarray) -> np.ndarray:
+    """The row of each request's booking, or -1."""
+    return pd.Index(bookings[:, _BOOKING]).get_indexer(requests[:, _REQUEST.index("booking_id")])
 
 
-def _walk(bookings: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-    present = bookings[bookings["trip_id"].isin(requests["trip_id"])].assign(seq=0, kind=0)
-    events = pd.concat([present, requests.sort_values("seq")]).sort_values("trip_id", kind="stable")
-    batch = pa.RecordBatch.from_pandas(events.assign(turn=events["seq"], shard=0, is_copy=False), preserve_index=False)
-    return pa.Table.from_batches(walk_trips([batch], test_capability=True)).to_pandas()
+def _walk(bookings: np.ndarray, asked: np.ndarray, kinds: np.ndarray) -> dict[str, np.ndarray]:
+    """Answer requests, given in their order as the rows of their bookings and their ``kinds``."""
+    present = bookings[np.isin(bookings[:, _TRIP], asked[:, _TRIP])]
+    rows, kinds = np.vstack([present, asked]), np.append(np.zeros(len(present), np.int64), kinds)
+    by_trip = np.argsort(rows[:, _TRIP], kind="stable")
+    booking, trip, provider, sells = rows[by_trip].T
+    events = Events(np.unique(trip, return_inverse=True)[1], booking, kinds[by_trip], provider)
+    of_requests = np.argsort(by_trip)[len(present) :]
+    return {name: values[of_requests] for name, values in walk_events(events, sells, test_capability=True).items()}
 
 
 def _refusals(seqs: pd.Series, outcome: str) -> pd.DataFrame:

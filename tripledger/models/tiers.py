@@ -76,6 +76,10 @@ def _with_chance(clients: DataFrame, examples: DataFrame) -> DataFrame:
     n_examples, n_reached = examples.agg(F.count("*"), F.count_if("reached")).first()
     if n_reached in (0, n_examples):
         return clients.withColumn("chance", F.lit((n_reached + 0.5) / (n_examples + 1)))
-    regression = LogisticRegression(regParam=1e-4, tol=1e-4, probabilityCol="chances")
+    regression = LogisticRegression(regParam=1e-4, tol=1e-4)
     model = regression.fit(examples.withColumn("label", F.col("reached").cast("double")))
-    return model.transform(clients).withColumn("chance", vector_to_array("chances")[1])
+    # The model's own transform would ship its training summary, and with that the session, to the tasks.
+    # A session cannot be serialised once it has observed metrics, as every write to a warehouse does.
+    inputs = vector_to_array("features")
+    terms = (inputs[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+    return clients.withColumn("chance", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

@@ -9,7 +9,7 @@ from tripledger.database import Changes, Database
 from tripledger.frames import constants, union_all
 from tripledger.functions.logic import true_names
 from tripledger.schema import TABLES, Table
-from tripledger.sources.warehouse import Warehouse
+from tripledger.sources.warehouse import Snapshot, Warehouse
 
 RECONCILIATION = "reconciliation"
 
@@ -20,7 +20,12 @@ def differences_of(table: Table) -> str:
 
 
 def reconcile(left: Database, right: Database, output: Warehouse) -> DataFrame:
-    """Write the ``differing_rows`` of all eight tables and their summary to ``output``, and return the summary."""
+    """Write the ``differing_rows`` of all eight tables and their summary to ``output``, and return the summary.
+
+    Files never change, so a folder that both sides read cannot hold a difference and is left out.
+    """
+    if isinstance(left, Snapshot) and isinstance(right, Snapshot):
+        left, right = left.apart_from(right), right.apart_from(left)
     base = output.manifest()
     differing = {differences_of(table): differing_rows(left[name], right[name]) for name, table in TABLES.items()}
     staged = output.stage(Changes.replacing(differing), base)
@@ -34,9 +39,13 @@ def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows that one ``side`` holds ``n_rows`` times more often than the other. Null equals only null.
 
     This is one aggregation and no join, so a row that is repeated without end is counted where it is read.
+    Sides that lie in the same buckets are not shuffled.
     """
-    signed = left.withColumn("sign", F.lit(1)).unionByName(right.withColumn("sign", F.lit(-1)))
-    unmatched = signed.groupBy(*left.columns).agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+    # Only under new names does Spark see that the columns of two tables are partitioned alike.
+    aliases = {name: f"compared_{name}" for name in left.columns}
+    sides = (rows.withColumnsRenamed(aliases).withColumn("sign", F.lit(n)) for rows, n in ((left, 1), (right, -1)))
+    balances = DataFrame.unionByName(*sides).groupBy(*aliases.values()).agg(F.sum("sign"))
+    unmatched = balances.toDF(*left.columns, "surplus").where("surplus <> 0")
     side = F.when(F.col("surplus") > 0, "left").otherwise("right")
     return unmatched.select(*left.columns, side.alias("side"), F.abs("surplus").alias("n_rows"))
 

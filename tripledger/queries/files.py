@@ -26,10 +26,10 @@ def load_table_files(spark: SparkSession, data_dir: str, formats: Sequence[str]
     """Export the eight tables in each format, read them back, and profile every column of each copy.
 
     The figures are rows, nulls, distinct values and characters. Equal figures in all formats show that
-    an export can be handed over without loss.
+    an export can be handed over without loss. The files are compressed, since plain text is many times the tables.
     """
     source, folder = open_data(spark, data_dir), new_folder(spark, "export")
-    in_parallel(spark, lambda file_format: export_tables(source, folder, file_format), formats)
+    in_parallel(spark, lambda file_format: export_tables(source, folder, file_format, compressed=True), formats)
     copies = {file_format: open_folder(spark, folder, file_format) for file_format in formats}
     return profile_columns(copies).withColumnRenamed("copy", "file_format")
 

@@ -18,7 +18,7 @@ from tripledger.schema import FEEDS, Feed
 from tripledger.session import in_parallel
 from tripledger.sources.files import FORMATS, reader, table_path
 from tripledger.sources.folders import Folder
-from tripledger.sources.scratch import materialize
+from tripledger.sources.scratch import materialize, packed_scratch
 
 # Where the text of a broken record may still show its seq: as the first CSV value, or under its JSON name.
 _SEQ_IN_TEXT = r'(?:\A"?|"seq"\s*:\s*)(-?[0-9]+)"?\s*(?:[,}]|\z)'
@@ -68,7 +68,8 @@ def _records(spark: SparkSession, feed: Feed, path: str, file_format: str, csv_h
     records = parsed.select("*", F.col("_metadata.file_path").alias("file"), *constants(file_format=file_format))
     if file_format != "parquet":
         # A parser judges only the columns that a query asks for, so all are parsed once and stored.
-        records = materialize(records)
+        with packed_scratch():
+            records = materialize(records)
     unstamped = F.when(F.isnull("seq") | F.isnull("received_at"), F.to_json(F.struct(*feed.columns)))
     legible_seq = F.regexp_extract("raw_text", _SEQ_IN_TEXT, 1).try_cast("bigint")
     return records.withColumns({"seq": F.coalesce("seq", legible_seq), "raw_text": F.coalesce("raw_text", unstamped)})

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.sources.folders import Folder
+from tripledger.sources.scratch import PACKED_PARQUET
 
 # By default Spark would skip a delivery whose files were written a week before the newest it has seen.
 _STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -35,7 +36,7 @@ class Inbox:
     def deliver(self, rows: DataFrame, name: str | None = None) -> None:
         """Let ``rows`` arrive as one delivery, under a ``name`` that is still free or a random one."""
         draft = uuid.uuid4().hex
-        rows.write.parquet(self._folder.locate(f"_{draft}"))
+        rows.write.options(**PACKED_PARQUET).parquet(self._folder.locate(f"_{draft}"))
         self._folder.rename(f"_{draft}", name or draft)
 
     def deliveries(self) -> list[str]:
@@ -45,7 +46,8 @@ class Inbox:
     def deliver_in_parts(self, rows: DataFrame, part: Column, n_parts: int) -> Iterator[int]:
         """Split a backlog by ``part``, from 0 up, and let one part arrive per step of the iterator."""
         name = uuid.uuid4().hex
-        rows.withColumn("part", part).write.partitionBy("part").parquet(self._folder.locate(f"_{name}"))
+        writer = rows.withColumn("part", part).write.options(**PACKED_PARQUET)
+        writer.partitionBy("part").parquet(self._folder.locate(f"_{name}"))
         for number in range(n_parts):
             if self._folder.exists(f"_{name}/part={number}"):
                 self._folder.rename(f"_{name}/part={number}", f"{name}-{number}")

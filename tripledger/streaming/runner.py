@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.database import Changes, Database
-from tripledger.sources.scratch import materialize, scratch_scope
+from tripledger.sources.scratch import materialize, packed_scratch, scratch_scope
 from tripledger.sources.warehouse import Warehouse
 
 BatchJob = Callable[[Database, DataFrame], Changes]
@@ -47,7 +47,7 @@ def start_job(
     """
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        with scratch_scope(warehouse.spark):
+        with scratch_scope(warehouse.spark), packed_scratch():
             # Jobs read their batch many times, while the stream's source and state must be run
             # exactly once per batch, even for one that is then skipped.
             rows = materialize(arrived, warehouse.spark)
