@@ -8,6 +8,8 @@ from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests import samples, scores
 from tests.comparison import assert_same_rows, connect, records, tuples
@@ -201,3 +203,17 @@ def test_a_booking_from_long_ago_still_counts(spark, write_folder, model, key):
         for old in ([], [booking(1, 20, 20, 4000, booked_at=datetime(2012, 3, 1))])
     )
     assert with_old[-1][0] != pytest.approx(without[-1][0], rel=1e-4, abs=0)
+
+
+def test_tiers_are_predicted_in_a_session_that_has_observed_metrics(spark, write_folder):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    # Of the clients who spend much by June, all go on to earn a tier.
+    bookings = [
+        booking(10 * n + place, n, price=4000 if n % 2 else 100, booked_at=datetime(year, month, 1))
+        for n in range(20)
+        for place, (year, month) in enumerate([(2021, 3), (2021, 9), (2022, 3)])
+    ]
+    trips = [samples.trip(n, n) for n in range(20)]
+    data_dir = write_folder(travellers=[samples.client(n) for n in range(20)], trips=trips, bookings=bookings)
+    chances = tuples(models.predict_year_end_tier(spark, data_dir), "client_id", "round(probability)")
+    assert chances == [(n, n % 2) for n in range(20)]
