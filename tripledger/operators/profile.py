@@ -21,7 +21,8 @@ _COLUMNS = [(table, field) for table in TABLES.values() for field in table.field
 def profile_columns(copies: Mapping[str, Database]) -> DataFrame:
     """Per ``copy``, table and column: rows, nulls, exact distinct values and characters of text.
 
-    The cells of all columns go through one aggregation, so every file is parsed once.
+    The cells of all columns go through one aggregation, so every file is parsed once. Numbers are grouped in
+    blocks of 64 with a bit for each, so that neighbouring ids, days or cents share one row of the shuffle.
     """
     unfolded = {table: _cells(table) for table in TABLES.values()}
     cells = union_all(
@@ -29,15 +30,16 @@ def profile_columns(copies: Mapping[str, Database]) -> DataFrame:
         for copy_no, db in enumerate(copies.values())
         for table in TABLES.values()
     )
-    n_cells, is_null = F.col("count"), F.isnull("number") & F.isnull("text")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("number").bitwiseAND(63).cast("int"))
+    n_cells, is_null = F.col("n_cells"), F.isnull("block") & F.isnull("text")
     figures = (
-        cells.groupBy("copy_no", "column_no", "number", "text")
-        .count()
+        cells.groupBy("copy_no", "column_no", F.shiftright("number", 6).alias("block"), "text")
+        .agg(F.count("*").alias("n_cells"), F.bit_or(bit).alias("seen"))
         .groupBy("copy_no", "column_no")
         .agg(
             F.sum(n_cells).alias("n_rows"),
             F.sum(F.when(is_null, n_cells)).alias("n_null"),
-            F.count_if(~is_null).alias("n_distinct"),
+            (F.count("text") + F.zeroifnull(F.sum(F.bit_count("seen")))).alias("n_distinct"),
             F.sum(F.char_length("text") * n_cells).alias("n_chars"),
         )
     )
