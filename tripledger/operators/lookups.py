@@ -15,7 +15,8 @@ from tripledger.database import Database
 from tripledger.scaling.joins import split_join
 from tripledger.scaling.ordered import as_updated
 from tripledger.scaling.ranges import is_far_larger, near_keys
-from tripledger.scaling.sizes import is_small, is_tiny
+from tripledger.scaling.sieves import sieve_of, sifted
+from tripledger.scaling.sizes import is_small, is_tiny, source_bytes
 from tripledger.scaling.skew import hot_keys, per_key
 from tripledger.schema import BOOKINGS, CLIENTS, PLANS, PROVIDERS, TABLES, TRIPS, Table
 
@@ -33,6 +34,15 @@ class WholeTables(Database):
         super().__init__(db.spark, db, db.__getitem__, db._buckets)
         self._batch = batch
 
+    def within_reach(self, table: Table) -> DataFrame:
+        """A table to look the batch up in. One that is larger and would be shuffled is sifted by the batch's keys."""
+        rows, key = self[table.name], table.key
+        is_named = (key, "bigint") in self._batch.dtypes
+        is_shuffled = is_named and table.name not in self._buckets and not is_tiny(rows)
+        if is_shuffled and source_bytes(rows) > source_bytes(self._batch):
+            return sifted(rows, sieve_of(self._batch, key), key)
+        return rows
+
     def hot_keys(self, table: Table) -> list:
         """The keys of a table that a sample of the batch shows to be hot. Spark broadcasts a tiny table whole."""
         if table is PLANS or is_tiny(self[table.name]):
@@ -49,7 +59,7 @@ def look_up(rows: DataFrame, db: Database, parent: Table, *columns: Column | str
 
     A flag such as ``has_trip`` says whether there is one. No row is lost or repeated.
     """
-    stored = db[parent.name]
+    stored = db.within_reach(parent) if isinstance(db, WholeTables) else db[parent.name]
     parents = stored.select(F.col(parent.key).alias("parent_key"), *columns, *{SINCE}.intersection(stored.columns))
     is_match = F.col(on or parent.key) == F.col("parent_key")
     spread_by = next((name for name in _ROW_IDENTITIES if name in rows.columns), None)
