@@ -48,7 +48,8 @@ def test_a_large_load_shuffles_no_bucketed_table_and_its_summary_is_observed(
     feeds, warehouse = open_folder(spark, odd_dir), warehouse_of(odd_dir, rewrite_bytes=0, file_rows=20)
     warehouse.compact(TABLES)
     admission.screen_bookings(warehouse.snapshot(), feeds["booking_feed"])
-    assert shuffled_tables(screening_plans.pop()) == (set(IN_BUCKETS), set(IN_BUCKETS))
+    # Without buckets, only the bookings are larger than the feed, and so meet a sieve before they are shuffled.
+    assert shuffled_tables(screening_plans.pop()) == (set(IN_BUCKETS), set(IN_BUCKETS) - {"bookings"})
 
     warehouse.compact(IN_BUCKETS, Layout(buckets=5))
     before = warehouse.snapshot()
