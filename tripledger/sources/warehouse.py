@@ -19,7 +19,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 from os import PathLike
 from typing import TypeVar
 
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from tripledger.database import Changes, Database
 from tripledger.frames import local_frame, union_all
 from tripledger.scaling.keyed import join_on_key, narrowed_to
-from tripledger.scaling.sizes import source_bytes
+from tripledger.scaling.sieves import held_back, sieve_of, sifted
+from tripledger.scaling.sizes import is_tiny, source_bytes
 from tripledger.schema import BOOKINGS, TABLES
 from tripledger.session import in_parallel
 from tripledger.sources.control import counted, observed
@@ -37,7 +38,7 @@ from tripledger.sources.files import table_path
 from tripledger.sources.folders import Folder
 from tripledger.sources.layout import YEAR, Layout, arranged, for_union, save, scan_buckets
 from tripledger.sources.manifest import Manifest, StoredTable
-from tripledger.sources.scratch import packed_scratch
+from tripledger.sources.scratch import materialize, packed_scratch, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +50,8 @@ FILE_ROWS = 2**22
 _RANGE_FACTOR = 8
 # About the most that one bucket holds when the warehouse chooses their number.
 BUCKET_BYTES = 32 * 2**20
+# A task that writes rows where it read them makes a file per bucket. With more buckets, those would be too small.
+MAX_UNSHUFFLED_BUCKETS = 128
 # Beyond this many appended folders, the smaller half is merged into the next append.
 MAX_PARTS = 32
 # How the names of folders end that are partitioned by year.
@@ -301,23 +304,39 @@ class Warehouse:
         if table and modes == {"append"}:
             return self._append(name, table, changes.applied_to(None))
         if table and "replace" not in modes and sum(map(self.folder.size, table.parts)) > self._rewrite_bytes:
-            return self._rewrite_touched(name, table, changes, key)
+            with scratch_scope(self.spark), packed_scratch():
+                return self._rewrite_touched(name, table, changes, key)
         rows = _changed(name, table, self._scan(table), changes) if table else changes.applied_to(None)
         ddl = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
         return self._append(name, replace(table or StoredTable(ddl, []), ddl=ddl).emptied(), rows, key)
 
     def _rewrite_touched(self, name: str, table: StoredTable, changes: Changes, key: Sequence[str]) -> StoredTable:
         keys = union_all(change.rows.select(*key) for change in changes if change.key)
-        located = narrowed_to(self._scan(table, with_file=True).select(*key, _FILE), keys, key)
+        held = self._scan(table, with_file=True).select(*key, _FILE)
+        located, can_sift = narrowed_to(held, keys, key), tuple(key) == _key_of(name)
+
+        @cache
+        def sieve() -> DataFrame:
+            return materialize(sieve_of(keys.to(held.select(*key).schema), *key))
+
+        def write_changed(target: StoredTable, rows: DataFrame, *, is_aligned: bool = False) -> StoredTable:
+            """Unless ``rows`` are read bucket by bucket, only those that may change are shuffled to their buckets."""
+            if is_aligned or not can_sift or not 0 < target.layout.buckets <= MAX_UNSHUFFLED_BUCKETS:
+                return self._append(name, target, _changed(name, target, rows, changes), key)
+            changed = _changed(name, target, sifted(rows, sieve(), *key), changes)
+            return self._append(name, target, held_back(rows, sieve(), *key).unionByName(changed), key, in_place=True)
+
         if table.layout.buckets:
             keys = keys.repartition(table.layout.buckets, *key)
+        elif can_sift and located is held and not is_tiny(keys):
+            located = sifted(held, sieve(), *key)
         touched = join_on_key(located, keys, key, "left_semi").select(_FILE).distinct()
         files = [row[_FILE] for row in touched.collect()]
         if not files and all(change.mode == "update" for change in changes):
             return table
         if self._takes_buckets(name, table) and 2 * len(files) > self._n_files(table):
             bucketed = self._emptied_for(table, sum(map(self.folder.size, table.parts)))
-            return self._append(name, bucketed, _changed(name, bucketed, self._scan(table), changes), key)
+            return write_changed(bucketed, self._scan(table), is_aligned=bool(table.layout.buckets))
         old_rows = self._rows_of_files(table, files)
         totals = table.totals and table.totals - counted(name, old_rows)
         rest = self._without_spent_parts(replace(table, retired=[*table.retired, *files], totals=totals))
@@ -347,20 +366,23 @@ class Warehouse:
                 parts, present = [*parts, part], present | files
         return replace(table, parts=parts, retired=sorted(retired & present))
 
-    def _append(self, name: str, table: StoredTable, rows: DataFrame, key: Sequence[str] = ()) -> StoredTable:
-        """The table with one more folder, which holds ``rows``."""
+    def _append(
+        self, name: str, table: StoredTable, rows: DataFrame, key: Sequence[str] = (), *, in_place: bool = False
+    ) -> StoredTable:
+        """The table with one more folder, which holds ``rows``. Written ``in_place``, they are not shuffled first."""
         if name in TABLES and rows.dtypes != [(column.name, column.type) for column in TABLES[name].fields]:
             raise ValueError(f"{name} is declared as ({TABLES[name].ddl}), not as {rows.schema.simpleString()}")
         parts, totals, key = table.parts, table.totals if name in TABLES else None, key or _key_of(name)
         if len(parts) >= MAX_PARTS:
             by_size = sorted(parts, key=self.folder.size, reverse=True)
             parts, merged = by_size[: MAX_PARTS // 2], self._scan(replace(table, parts=by_size[MAX_PARTS // 2 :]))
-            rows, totals = merged.unionByName(rows), totals and totals - counted(name, merged)
+            rows, totals, in_place = merged.unionByName(rows), totals and totals - counted(name, merged), False
 
         by_year = name == BOOKINGS.name and self._by_year and not table.layout.buckets
         path = f"tables/{name}/{uuid.uuid4().hex}{_BY_YEAR if by_year else ''}"
         is_large = bool(key) and source_bytes(rows) > _RANGE_FACTOR * self._rewrite_bytes
-        rows = arranged(rows, key, table.layout, by_year=by_year, is_large=is_large)
+        if not in_place:
+            rows = arranged(rows, key, table.layout, by_year=by_year, is_large=is_large)
         write = partial(save, path=self.folder.locate(path), key=key, layout=table.layout, file_rows=self._file_rows)
         if totals:
             totals += observed(name, rows, write)
