@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tripledger.frames import local_frame, union_all
 from tripledger.functions.logic import add_known, any_of
 from tripledger.scaling.salting import Total
-from tripledger.scaling.sizes import for_reuse
+from tripledger.scaling.sieves import held_back, sieve_of, sifted
+from tripledger.scaling.sizes import for_reuse, is_tiny
 from tripledger.scaling.skew import has_hot_keys
 from tripledger.settings import shuffle_partitions
 from tripledger.sources.scratch import materialize
@@ -119,13 +120,18 @@ def as_updated(rows: DataFrame, updates: DataFrame, key: str, column: str) -> Da
     """An as-of join: give ``column`` the value, null included, of the key's last update with a lower ``seq``.
 
     Rows and updates are merged into one sequence per key, along which the latest update is carried forward.
+    A sieve keeps the rows whose key is never updated out of that shuffle.
     """
     rows, marks = for_reuse(rows), updates.select(key, "seq", column, F.lit(True).alias("is_update"))
-    merged = OrderedGroups.of(union_all([rows.where(F.isnotnull(key)), marks]), key, ["seq", "is_update"])
+    keyed, unchanged = rows.where(F.isnotnull(key)), [rows.where(F.isnull(key))]
+    if not is_tiny(rows):
+        sieve = materialize(sieve_of(updates.select(F.col(key).cast(rows.schema[key].dataType)), key))
+        keyed, unchanged = sifted(keyed, sieve, key), [*unchanged, held_back(keyed, sieve, key)]
+    merged = OrderedGroups.of(union_all([keyed, marks]), key, ["seq", "is_update"])
     carried = merged.so_far(latest=(F.max, F.when(F.col("is_update"), F.struct("seq", column)))).rows
     value = F.when(F.isnull("latest"), F.col(column)).otherwise(F.col("latest")[column])
     updated = carried.where(F.isnull("is_update")).withColumn(column, value).select(*rows.columns)
-    return updated.unionByName(rows.where(F.isnull(key)))
+    return union_all([updated, *unchanged])
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
