@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import physical_plan, sizes_returned, tuples
 from tests.samples import booking
-from tripledger import Changes
+from tripledger import Changes, open_folder
 from tripledger.plans.reconciliation import differing_rows
 from tripledger.sources import warehouse as storage
 
@@ -34,3 +34,16 @@ def test_a_table_goes_into_buckets_without_a_shuffle_of_its_unchanged_rows(wareh
     differing = differing_rows(bookings, warehouse.snapshot()["bookings"])
     assert "Exchange" not in physical_plan(differing)
     assert differing.isEmpty()
+
+
+def test_some_files_of_several_folders_are_written_again_without_such_a_shuffle(
+    spark, warehouse, write_folder, monkeypatch
+):
+    set_providers(warehouse, dict.fromkeys(range(N_BOOKINGS), 2))
+    added = open_folder(spark, write_folder(bookings=[booking(N_BOOKINGS + n, n, 2) for n in range(100)]))["bookings"]
+    warehouse.run(lambda _: Changes().append("bookings", added))
+    changed, shuffled = {3: 5, N_BOOKINGS + 4: None}, sizes_returned(monkeypatch, storage, "_changed")
+    set_providers(warehouse, changed)
+    assert shuffled == [len(changed)]
+    expected = [(n, changed.get(n, 2)) for n in range(N_BOOKINGS + 100)]
+    assert tuples(warehouse.snapshot()["bookings"], "booking_id", "provider_id") == expected

@@ -340,7 +340,7 @@ class Warehouse:
         old_rows = self._rows_of_files(table, files)
         totals = table.totals and table.totals - counted(name, old_rows)
         rest = self._without_spent_parts(replace(table, retired=[*table.retired, *files], totals=totals))
-        return self._append(name, rest, _changed(name, rest, old_rows, changes), key)
+        return write_changed(rest, old_rows)
 
     def _takes_buckets(self, name: str, table: StoredTable) -> bool:
         return self._in_buckets and bool(_key_of(name)) and not table.layout.trip_bands
