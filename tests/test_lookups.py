@@ -1,9 +1,9 @@
 """A batch that is too large to broadcast still keeps the stored rows that it does not name out of its joins."""
 
 from tests.comparison import tuples
-from tests.samples import booking, detail_request, feed
+from tests.samples import booking, detail_request, feed, trip
 from tripledger.operators import lookups
-from tripledger.schema import BOOKINGS
+from tripledger.schema import BOOKINGS, TRIPS
 
 
 def test_a_large_batch_meets_only_the_stored_rows_that_it_names(database, monkeypatch):
@@ -22,3 +22,9 @@ def test_a_large_batch_meets_only_the_stored_rows_that_it_names(database, monkey
     expected = [(1, True, 6), (2, True, 6), (3, True, 5000), (4, False, None), (5, False, None)]
     assert tuples(rows, "seq", "has_booking", "trip_id") == expected
     assert n_parents == [2]
+
+
+def test_a_narrow_table_with_many_more_rows_than_the_batch_is_sifted_too(database, monkeypatch):
+    db = database(trips=[trip(n, 1) for n in range(100)], bookings=[booking(1, 5), booking(2, 500), booking(3, None)])
+    monkeypatch.setattr(lookups, "source_bytes", lambda rows: 1)
+    assert tuples(lookups.WholeTables(db, db["bookings"]).within_reach(TRIPS), "trip_id") == [(5,)]

@@ -25,6 +25,8 @@ SINCE = "since"
 _REACHED_THROUGH = {CLIENTS.name: TRIPS.name, PROVIDERS.name: BOOKINGS.name}
 # Columns by which the many rows that name no parent, or a hot one, can be spread over a join's tasks.
 _ROW_IDENTITIES = ("seq", "turn", "booking_id", "trip_id")
+# A narrow table may have fewer bytes than a batch. With this many times its rows, a sieve pays all the same.
+_OUTNUMBERING = 4
 
 
 class WholeTables(Database):
@@ -39,7 +41,7 @@ class WholeTables(Database):
         rows, key = self[table.name], table.key
         is_named = (key, "bigint") in self._batch.dtypes
         is_shuffled = is_named and table.name not in self._buckets and not is_tiny(rows)
-        if is_shuffled and source_bytes(rows) > source_bytes(self._batch):
+        if is_shuffled and self._is_larger(rows):
             return sifted(rows, sieve_of(self._batch, key), key)
         return rows
 
@@ -53,6 +55,9 @@ class WholeTables(Database):
 
         return hot_keys(self._batch, table.key, None if table.key in self._batch.columns else reach)
 
+    def _is_larger(self, rows: DataFrame) -> bool:
+        return source_bytes(rows) > source_bytes(self._batch) or rows.count() > _OUTNUMBERING * self._batch.count()
+
 
 def look_up(rows: DataFrame, db: Database, parent: Table, *columns: Column | str, on: str | None = None) -> DataFrame:
     """Add ``columns`` of the ``parent`` row whose key is in ``on``, by default the column of that name.
