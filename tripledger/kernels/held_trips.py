@@ -2,8 +2,8 @@
 
 A key of the state store is a *group* of about a thousand bookings, held as one block of integers, so
 Python is called once per touched group and not once per row. Input rows of ``kind`` 0 bring or replace a
-booking as of a warehouse ``version``. The others are requests. Groups are worked on as NumPy arrays, because
-at their size a pandas operation costs far more to call than to carry out.
+``block`` of bookings, each as of a warehouse version. The others are requests. Groups are worked on as NumPy
+arrays, because at their size a pandas operation costs far more to call than to carry out.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql.streaming import StatefulProcessor
 
 from tripledger.kernels.trip_walk import NO_PROVIDER, Events, walk_events
@@ -27,6 +28,23 @@ _OVERRUN_GROUP = -1 - _N_DEAD_ENDS
 _REQUEST = ("seq", "booking_id", "kind")
 # Places in a row of ``TripWalker.columns``.
 _BOOKING, _TRIP, _PROVIDER, _SELLS = range(4)
+# About the most bookings that a task holds while it packs them.
+_PACK_ROWS = 2**20
+
+
+def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a ``group`` and further integers as a few rows per group, with those integers in a ``block``.
+
+    Spark hands a stateful step its input row by row in Python, which costs more than the step itself does.
+    """
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        if (n_rows := n_rows + batch.num_rows) >= _PACK_ROWS:
+            yield _packed(np.vstack(waiting))
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield _packed(np.vstack(waiting))
 
 
 class _HeldBookings(StatefulProcessor):
@@ -47,18 +65,20 @@ class _HeldBookings(StatefulProcessor):
         """The bookings, newest last, the requests, and whether any booking is new; None if the rows are too many."""
         epoch, block = self._state.get() or (None, b"")
         values = np.frombuffer(block if epoch == self._epoch else b"", np.int64).reshape(-1, len(self.columns))
-        taken, n_rows = [], len(values)
+        brought, requests, n_rows = [], [], len(values)
         for chunk in chunks:
-            if (n_rows := n_rows + len(chunk)) <= self._max_rows:
-                taken.append(chunk)
+            rows = np.column_stack([chunk[name].to_numpy(np.int64) for name in _REQUEST])
+            is_request = rows[:, _REQUEST.index("kind")] > 0
+            blocks = b"".join(filter(None, chunk["block"].to_numpy()[~is_request]))
+            versioned = np.frombuffer(blocks, np.int64).reshape(-1, 1 + len(self.columns))
+            if (n_rows := n_rows + len(versioned) + is_request.sum()) <= self._max_rows:
+                brought.append(versioned)
+                requests.append(rows[is_request])
         if n_rows > self._max_rows:
             return None
-        rows = dict(zip(taken[0].columns, np.vstack([chunk.to_numpy(np.int64) for chunk in taken]).T, strict=True))
-        is_new = rows["kind"] == 0
-        by_version = np.argsort(rows["version"][is_new], kind="stable")
-        news = np.column_stack([rows[name] for name in self.columns])[is_new][by_version]
-        requests = np.column_stack([rows[name] for name in _REQUEST])[rows["kind"] > 0]
-        return np.vstack([values, news]), requests, len(news) > 0
+        news = np.vstack(brought)
+        by_version = np.argsort(news[:, 0], kind="stable")
+        return np.vstack([values, news[by_version, 1:]]), np.vstack(requests), len(news) > 0
 
     def _hold(self, bookings: np.ndarray) -> None:
         self._state.update((self._epoch, bookings.tobytes()))
@@ -115,6 +135,13 @@ class TripWalker(_HeldBookings):
             yield pd.DataFrame({"seq": seqs, "outcome": outcomes, "provider_before": before, "provider_after": after})
 
 
+def _packed(rows: np.ndarray) -> pa.RecordBatch:
+    rows = rows[np.argsort(rows[:, 0], kind="stable")]
+    groups, starts = np.unique(rows[:, 0], return_index=True)
+    blocks = [part.tobytes() for part in np.split(rows[:, 1:], starts[1:])]
+    return pa.record_batch([pa.array(groups), pa.array(blocks, pa.binary())], ["group", "block"])
+
+
 def _last_of_each(rows: np.ndarray, column: int) -> np.ndarray:
     return rows[::-1][np.unique(rows[::-1, column], return_index=True)[1]]
 

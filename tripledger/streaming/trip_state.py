@@ -27,7 +27,7 @@ from tripledger.database import Database
 from tripledger.frames import constants, local_frame, union_all
 from tripledger.functions.logic import first_true
 from tripledger.functions.services import kind_mask
-from tripledger.kernels.held_trips import NOT_HELD, OVERRUN, ROUTED, TripFinder, TripWalker
+from tripledger.kernels.held_trips import NOT_HELD, OVERRUN, ROUTED, TripFinder, TripWalker, pack_groups
 from tripledger.operators.admission import Screening, is_accepted, screen_details
 from tripledger.operators.consolidation import sold_kinds
 from tripledger.operators.validation import validate
@@ -137,15 +137,17 @@ class TripState:
             .where("faults = '' AND booking_id IS NOT NULL")
             .select("seq", "booking_id", kind_mask(F.col("kind")).cast("long").alias("kind"))
         )
-        by_booking = union_all([requests, held.select("version", *TripFinder.columns)])
-        routed = self._step(TripFinder, by_booking.withColumn("group", self._group("booking_id")), _longs(*ROUTED))
+        asked, by_booking = (rows.withColumn("group", self._group("booking_id")) for rows in (requests, held))
+        routed = self._step(TripFinder, asked, by_booking, _longs(*ROUTED))
         by_trip = held.where(F.col("trip_group") != NOT_HELD).withColumnRenamed("trip_group", "group")
-        answers = self._step(TripWalker, union_all([routed, by_trip]), _ANSWERS)
+        answers = self._step(TripWalker, routed, by_trip, _ANSWERS)
         return union_all([stream, answers, loads.where(F.isnull("booking_id")).select("version")])
 
-    def _step(self, processor: type, rows: DataFrame, schema: str) -> DataFrame:
+    def _step(self, processor: type, requests: DataFrame, bookings: DataFrame, schema: str) -> DataFrame:
+        gathered = bookings.select("group", "version", *processor.columns).fillna(0).repartition("group")
+        blocks = gathered.mapInArrow(pack_groups, "`group` bigint, block binary")
         # With a null in it, pandas would turn a column of ids into floats.
-        groups = rows.fillna(0).groupBy("group")
+        groups = union_all([requests, blocks]).fillna(0).groupBy("group")
         return groups.transformWithStateInPandas(processor(self._epoch, self._max_rows), schema, "Append", "None")
 
     def _load_batch(self, db: Database, batch: DataFrame) -> Load:
