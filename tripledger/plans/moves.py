@@ -39,7 +39,7 @@ def left_pending(load: Load, version: int) -> Changes:
     if bookings := load.screenings.get(BOOKINGS):
         changes += owe_credits(bookings)
     if details := next(filter(None, map(load.screenings.get, DETAIL_TABLES)), None):
-        changes += note_moves(details.rows, version)
+        changes += note_moves(details.effects, version)
     return changes
 
 
