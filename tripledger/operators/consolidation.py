@@ -29,7 +29,7 @@ from tripledger.operators.large_trips import walk_in_passes
 from tripledger.operators.lookups import SINCE, on_trips_of
 from tripledger.operators.resent_requests import walk_without_echoes
 from tripledger.scaling.joins import join_lookup
-from tripledger.scaling.sizes import for_reuse, is_tiny
+from tripledger.scaling.sizes import for_reuse, is_small, is_tiny
 from tripledger.scaling.skew import large_keys
 from tripledger.sources.scratch import materialize
 
@@ -40,10 +40,11 @@ def consolidate(db: Database, requests: DataFrame, *, test_capability: bool) ->
     """Apply requests to the bookings of ``db`` in the order of their unique ``turn``.
 
     ``requests`` has ``turn``, ``kind``, ``booking_id`` and that booking's ``trip_id``, non-null
-    ``provider_id`` and ``services``. Only their trips are walked. See ``answer_requests`` for the result.
+    ``provider_id`` and ``services``. They are read more than once, and hardly any trips but theirs are walked.
+    See ``answer_requests`` for the result.
     """
-    events = trip_events(_candidates(db, requests), requests, arrival=F.col("arrival"))
-    return answer_requests(for_reuse(events), test_capability=test_capability)
+    events = trip_events(_candidates(db, _touched(db, requests)), requests, arrival=F.col("arrival"))
+    return answer_requests(events, test_capability=test_capability)
 
 
 def consolidate_between_updates(db: Database, requests: DataFrame, updates: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def consolidate_between_updates(db: Database, requests: DataFrame, updates: Data
     update. An update follows the request with its own ``seq``. A null provider leaves the trip one offer fewer.
     """
     firsts = updates.groupBy("booking_id").agg(F.min("seq").alias("first_update"))
-    candidates = _candidates(db, requests).withColumn("arrival", F.col("arrival").cast("long"))
+    candidates = _candidates(db, _touched(db, requests)).withColumn("arrival", F.col("arrival").cast("long"))
     bookings = for_reuse(candidates.join(firsts, "booking_id", "left"))
     located = updates.join(bookings.where(F.isnotnull("first_update")).select("booking_id", "trip_id"), "booking_id")
     served = join_lookup(located, db["providers"], "provider_id", spread_by="seq", how="left")
@@ -120,15 +121,20 @@ def final_providers(moves: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(db: Database, requests: DataFrame) -> DataFrame:
-    """The bookings on the trips that have requests, with their provider's ``services`` and any ``arrival``."""
-    providers = db["providers"].withColumnRenamed(SINCE, "provider_since")
+def _touched(db: Database, requests: DataFrame) -> DataFrame:
+    """The bookings on the trips that have requests. Stored, they show how few they are."""
     needed = (name for name in ("booking_id", "trip_id", "provider_id", SINCE) if name in db["bookings"].columns)
-    touched = on_trips_of(db["bookings"], requests).select(*needed)
-    if not is_tiny(providers):
-        # Stored, these bookings show how few they are, and only their providers are read.
-        touched = materialize(touched)
-    bookings = join_lookup(touched, providers, "provider_id", spread_by="booking_id", how="left")
+    return for_reuse(on_trips_of(db["bookings"], requests, exactly=False).select(*needed))
+
+
+def _candidates(db: Database, touched: DataFrame) -> DataFrame:
+    """Add each provider's ``services`` and any ``arrival``. The result can be read again without a shuffle."""
+    needed = (name for name in ("provider_id", "services", SINCE) if name in db["providers"].columns)
+    providers = db["providers"].select(*needed).withColumnRenamed(SINCE, "provider_since")
+    if is_tiny(providers) or (not is_small(touched) and is_small(providers)):
+        bookings = touched.join(F.broadcast(providers), "provider_id", "left")
+    else:
+        bookings = materialize(join_lookup(touched, providers, "provider_id", spread_by="booking_id", how="left"))
     # A booking that arrives along the way is a candidate once both it and its provider are there.
     arrivals = (name if name in bookings.columns else F.lit(None) for name in (SINCE, "provider_since"))
     return bookings.withColumn("arrival", F.greatest(*arrivals))

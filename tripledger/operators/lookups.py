@@ -110,13 +110,18 @@ def look_up_provider(rows: DataFrame, db: Database, provider_updates: DataFrame
     return look_up(rows, db, PROVIDERS, "services")
 
 
-def on_trips_of(bookings: DataFrame, referrers: DataFrame) -> DataFrame:
-    """The bookings on the trips that some rows name. The ids of a few trips are pushed down to the scan."""
+def on_trips_of(bookings: DataFrame, referrers: DataFrame, *, exactly: bool = True) -> DataFrame:
+    """The bookings on the trips that some rows name. The ids of a few trips are pushed down to the scan.
+
+    Unless asked for ``exactly`` those, a sieve spares the bookings a shuffle and lets some other whole trips through.
+    """
     are_few = is_tiny(referrers)
     if is_far_larger(bookings, referrers) and is_small(referrers):
         bookings, are_few = near_keys(bookings, referrers, "trip_id"), True
     if are_few:
         return bookings.where(F.col("trip_id").isin(F.broadcast(referrers.select("trip_id"))))
+    if not exactly:
+        return sifted(bookings.where(F.isnotnull("trip_id")), sieve_of(referrers, "trip_id"), "trip_id")
     return split_join(bookings, per_key(referrers, ["trip_id"]), "trip_id", "left_semi").select(*bookings.columns)
 
 
