@@ -29,6 +29,7 @@ from tripledger.operators.large_trips import walk_in_passes
 from tripledger.operators.lookups import SINCE, on_trips_of
 from tripledger.operators.resent_requests import walk_without_echoes
 from tripledger.scaling.joins import join_lookup
+from tripledger.scaling.sieves import held_back, sieve_of, sifted
 from tripledger.scaling.sizes import for_reuse, is_small, is_tiny
 from tripledger.scaling.skew import large_keys
 from tripledger.sources.scratch import materialize
@@ -54,9 +55,14 @@ def consolidate_between_updates(db: Database, requests: DataFrame, updates: Data
     update. An update follows the request with its own ``seq``. A null provider leaves the trip one offer fewer.
     """
     firsts = updates.groupBy("booking_id").agg(F.min("seq").alias("first_update"))
-    candidates = _candidates(db, _touched(db, requests)).withColumn("arrival", F.col("arrival").cast("long"))
-    bookings = for_reuse(candidates.join(firsts, "booking_id", "left"))
-    located = updates.join(bookings.where(F.isnotnull("first_update")).select("booking_id", "trip_id"), "booking_id")
+    touched, unchanged = _touched(db, requests), []
+    if not is_tiny(touched):
+        # Few bookings are ever updated, and the others are neither shuffled nor stored again.
+        sieve = materialize(sieve_of(updates, "booking_id"))
+        touched, unchanged = sifted(touched, sieve, "booking_id"), [held_back(touched, sieve, "booking_id")]
+    updated = for_reuse(touched.join(firsts, "booking_id", "left"))
+    bookings = _candidates(db, union_all([updated, *unchanged])).withColumn("arrival", F.col("arrival").cast("long"))
+    located = updates.join(updated.where(F.isnotnull("first_update")).select("booking_id", "trip_id"), "booking_id")
     served = join_lookup(located, db["providers"], "provider_id", spread_by="seq", how="left")
 
     arrival = F.when(F.col("arrival") > F.col("first_update"), F.col("first_update")).otherwise(F.col("arrival"))
@@ -64,12 +70,11 @@ def consolidate_between_updates(db: Database, requests: DataFrame, updates: Data
         [
             _events(bookings, arrival, F.lit(0)),
             _events(requests, F.col("turn"), kind_mask(F.col("kind"))),
-            _events(served, F.col("seq"), F.lit(REASSIGN)),
+            for_reuse(_events(served, F.col("seq"), F.lit(REASSIGN))),
         ]
     )
     turn = F.struct(F.col("turn").alias("seq"), (F.col("kind") == REASSIGN).alias("is_update"))
-    events = for_reuse(events.withColumn("turn", F.when(F.isnotnull("turn"), turn)))
-    answers = answer_requests(events, test_capability=True)
+    answers = answer_requests(events.withColumn("turn", F.when(F.isnotnull("turn"), turn)), test_capability=True)
     return answers.where("NOT turn.is_update").withColumn("turn", F.col("turn.seq"))
 
 

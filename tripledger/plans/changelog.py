@@ -20,7 +20,7 @@ from tripledger.database import Change, Database
 from tripledger.frames import constants, local_frame, union_all
 from tripledger.functions.logic import choose, is_true
 from tripledger.operators import updates
-from tripledger.operators.admission import ACCEPTED, Screening, is_accepted, screen_bookings, screen_details
+from tripledger.operators.admission import ACCEPTED, Screening, is_accepted, screen_bookings, sift_details
 from tripledger.operators.loyalty import corrected_ledger
 from tripledger.operators.updates import CLIENT_CELLS
 from tripledger.plans import amendments
@@ -59,7 +59,7 @@ class Replay(Load):
         """
         effects = [trace.withColumn("outcome", F.lit(ACCEPTED)) for trace in self._traces]
         for screening in dict.fromkeys(self.screenings.values()):
-            untraced = screening.rows if screening.feed is MASTER_FEED else screening.rows.where(~is_accepted())
+            untraced = screening.effects if screening.feed is MASTER_FEED else screening.effects.where(~is_accepted())
             effects.append(untraced.select(*constants(feed=screening.feed.name), "seq", "outcome"))
         verdict = ("feed", "seq", "outcome", is_accepted().alias("accepted"))
         return union_all(effects).select(*verdict, "wallet", "tier", "provider_id")
@@ -86,7 +86,7 @@ def replay_changes(db: Database, feeds: Mapping[str, DataFrame]) -> Replay:
     def follow_providers() -> tuple[Screening, DataFrame, Screening]:
         screening = updates.screen_provider_updates(db, update_rows)
         new = materialize(_new_provider_updates(db, screening))
-        return screening, new, screen_details(db, rows[DETAIL_FEED.name], provider_updates=new)
+        return screening, new, sift_details(db, rows[DETAIL_FEED.name], provider_updates=new)
 
     steps = (follow_providers, lambda: materialize(corrected_ledger(credits, client_updates)))
     (provider_screening, provider_updates, details), ledger = in_parallel(db.spark, lambda step: step(), steps)
@@ -99,7 +99,7 @@ def replay_changes(db: Database, feeds: Mapping[str, DataFrame]) -> Replay:
     changes = (
         inserts.append(quarantine_of(UPDATE_FEED), all_updates.rejected())
         .update(CLIENTS.name, _last_values(ledger, "client_id", *CLIENT_CELLS))
-        .update(BOOKINGS.name, _last_values(assignments, "booking_id", "provider_id"))
+        .update(BOOKINGS.name, _last_values(assignments.where("may_change"), "booking_id", "provider_id"))
         .upsert(amendments.CLIENT_VERSIONS, _client_versions(client_updates), ["client_id"])
         .upsert(amendments.BOOKING_VERSIONS, booking_versions, ["booking_id"])
     )
@@ -134,9 +134,15 @@ def _client_versions(client_updates: DataFrame) -> DataFrame:
 
 
 def _assignments(details: Screening, provider_updates: DataFrame) -> DataFrame:
-    """The ``provider_id`` with which each accepted detail row and each update left its booking."""
-    moves = details.rows.where(is_accepted()).selectExpr("booking_id", "seq", "provider_after AS provider_id")
-    return union_all(rows.withColumn("is_update", F.lit(rows is not moves)) for rows in (moves, provider_updates))
+    """The ``provider_id`` with which each accepted detail row and each update left its booking.
+
+    Only those that ``may_change`` it bear on the booking's last provider.
+    """
+    moves = details.effects.where(is_accepted()).selectExpr(
+        "booking_id", "seq", "provider_after AS provider_id", "provider_after <> provider_before AS may_change"
+    )
+    updated = provider_updates.select("*", *constants(may_change=True, is_update=True))
+    return union_all([moves.withColumn("is_update", F.lit(False)), updated])
 
 
 def _last_values(trace: DataFrame, key: str, *columns: str) -> DataFrame:
